@@ -1,9 +1,16 @@
 """Calendar arithmetic on zoneless timestamps. The session's time zone never matters."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def midnight(day: date) -> Column:
+    """A date's 00:00, as a constant."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month, at 00:00."""
     return F.trunc(time, "month").cast("timestamp_ntz")

@@ -1,5 +1,7 @@
 """Packed values and relative times, as the Climate and Forecast (CF) conventions store them."""
 
+from itertools import chain
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ def unpack(stored: Column, packing: Column) -> Column:
 
 def decode_time(units: Column, amount: Column) -> Column:
     """The zoneless time ``amount`` of ``UNIT since DATE[ TIME]``; null if that can't be read."""
-    unit_lengths = F.create_map(*(F.lit(item) for pair in SECONDS_PER_UNIT.items() for item in pair))
+    unit_lengths = F.create_map(*map(F.lit, chain.from_iterable(SECONDS_PER_UNIT.items())))
     unit_length = F.try_element_at(unit_lengths, F.regexp_extract(units, _TIME_UNITS, 1))
     origin = F.regexp_extract(units, _TIME_UNITS, 2).try_cast("timestamp_ntz")
     seconds = (amount.cast("double") * unit_length).try_cast("decimal(18, 6)")

@@ -13,6 +13,11 @@ def nan_to_null(value: Column) -> Column:
     return F.nanvl(value, F.lit(None))
 
 
+def null_outside(value: Column, low: float, high: float) -> Column:
+    """The value if it lies from ``low`` to ``high``, else null."""
+    return F.when(value.between(low, high), value)
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, else 0, also where it is unknown."""
     return F.when(condition, 1).otherwise(0).cast("long")

@@ -1 +1 @@
-"""Jobs that store tables. Each takes its inputs and an output folder, and returns what it stored."""
+"""Jobs that store tables. Each takes its inputs and an output folder."""

@@ -2,16 +2,16 @@
 
 import logging
 from collections.abc import Callable
-from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from sunloam.functions.columns import quoted
 from sunloam.functions.coordinates import HOME_BOX, Box
 from sunloam.jobs import features
-from sunloam.operators.grid import stack
+from sunloam.jobs.features import CLIMATE, CROPS, DLI_GRID, MATRIX, SOLAR
+from sunloam.operators.grid import GapRule, stack
 from sunloam.operators.profile import shape
 from sunloam.plans.crops import checked_catalogue
 from sunloam.plans.matrix import SHIFTED, Pairing
@@ -26,25 +26,29 @@ log = logging.getLogger(__name__)
 
 
 def build_tables(
-    spark: SparkSession,
-    input_folder: str,
+    inputs: Inputs,
     output: str,
     box: Box | None = HOME_BOX,
-    start: date | None = SHIFTED.start,
+    pairing: Pairing = SHIFTED,
+    gaps: GapRule = "line",
 ) -> DataFrame:
     """Store the light grid and the solar, climate, matrix and crop tables; return their shapes.
 
-    A table is kept if an earlier run finished it from the same input files and parameters, and
-    built anew otherwise. ``start`` is the date before which the matrix leaves light out.
+    All inputs are checked before anything is written. A table is kept if an earlier run finished
+    it from the same input files and parameters, and is built anew otherwise. The matrix's start
+    date is part of ``pairing``.
     """
-    inputs = Inputs(spark, input_folder)
-    pixels, readings = inputs.light(), inputs.land()
-    catalogue = checked_catalogue(inputs.catalogue())
-    pairing = Pairing(SHIFTED.months, SHIFTED.ties, start)
-    light, land, entries = (
-        Folder(spark, inputs.path(name)).fingerprint()
-        for name in ("light_grid", "land_grid", "crop_catalogue")
+    spark = inputs.spark
+    pixels, readings, catalogue, light_files, land_files, crop_files = side_by_side(
+        spark,
+        inputs.light,
+        inputs.land,
+        lambda: checked_catalogue(inputs.catalogue()),
+        lambda: inputs.fingerprint("light_grid"),
+        lambda: inputs.fingerprint("land_grid"),
+        lambda: inputs.fingerprint("crop_catalogue"),
     )
+    light, land = (light_files, inputs.year, box), (land_files, inputs.year, box, gaps)
     tables: dict[str, DataFrame] = {}
 
     def step(name: str, recipe: Any, store: Callable[[], DataFrame]) -> Callable[[], None]:
@@ -55,17 +59,18 @@ def build_tables(
 
     side_by_side(
         spark,
-        step(features.SOLAR, (light, box), lambda: features.store_solar(pixels, output, box)),
-        step(features.CLIMATE, (land, box), lambda: features.store_climate(readings, output, box)),
-        step(features.CROPS, entries, lambda: features.store_crops(catalogue, output)),
+        step(SOLAR, light, lambda: features.store_solar(pixels, output, box)),
+        step(CLIMATE, land, lambda: features.store_climate(readings, output, box, gaps)),
+        step(CROPS, crop_files, lambda: features.store_crops(catalogue, output)),
     )
-    daily = features.dli_of(tables[features.SOLAR])
+    both = (light, land, pairing)
     side_by_side(
         spark,
-        step(features.DLI_GRID, (light, box), lambda: features.store_dli_grid(daily, output)),
-        step(features.MATRIX, (light, land, box, pairing), lambda: features.store_matrix(spark, output, pairing)),
+        step(DLI_GRID, light, lambda: features.store_dli_grid_of(tables[SOLAR], output)),
+        step(MATRIX, both, lambda: features.merge_stored_tables(spark, output, pairing)),
     )
-    return stack({name: table.agg(*shape(table)) for name, table in sorted(tables.items())}, "table_name")
+    shapes = {name: tables[name].agg(*shape(tables[name])) for name in sorted(tables)}
+    return stack(shapes, "table_name")
 
 
 def _keep_or_store(folder: Folder, recipe: str, store: Callable[[], DataFrame]) -> DataFrame:
@@ -73,7 +78,8 @@ def _keep_or_store(folder: Folder, recipe: str, store: Callable[[], DataFrame])
     if note is not None and note["recipe"] == recipe:
         log.info("keeping %s", folder.path)
         schema = StructType.fromJson(note["schema"])
-        return folder.spark.read.schema(schema).parquet(folder.path).select(*map(quoted, schema.names))
+        stored = folder.spark.read.schema(schema).parquet(folder.path)
+        return stored.select(*map(quoted, schema.names))
     log.info("building %s", folder.path)
     table = store()
     folder.write_json(FINISHED_NOTE, {"recipe": recipe, "schema": table.schema.jsonValue()})

@@ -35,9 +35,9 @@ def store_solar(pixels: DataFrame, output: str, box: Box | None = HOME_BOX) -> D
     return write_table(solar.solar_table(solar.daily_light(pixels, box)), f"{output}/{SOLAR}")
 
 
-def dli_of(solar_table: DataFrame) -> DataFrame:
-    """The daily light integral grid that a solar feature table was made from."""
-    return solar_table.withColumnRenamed("DLI_value", "DLI").select(*schemas.DLI_GRID)
+def store_dli_grid_of(solar_table: DataFrame, output: str) -> DataFrame:
+    """Store the daily light integral grid that a solar table holds, without rereading pixels."""
+    return store_dli_grid(solar_table.withColumnRenamed("DLI_value", "DLI"), output)
 
 
 def store_climate(
@@ -53,27 +53,28 @@ def store_crops(catalogue: DataFrame, output: str) -> DataFrame:
     return write_table(crops.crop_table(catalogue), f"{output}/{CROPS}")
 
 
-def store_matrix(
+def merge_stored_tables(
     spark: SparkSession, output: str, pairing: matrix.Pairing = matrix.SHIFTED
 ) -> DataFrame:
     """Merge the solar and climate tables stored in ``output``, after checking their columns."""
     solar_table = read_table(spark, f"{output}/{SOLAR}", schemas.SOLAR_FEATURES)
     climate_table = read_table(spark, f"{output}/{CLIMATE}", schemas.CLIMATE_FEATURES)
-    return store_matrix_of(solar_table, climate_table, output, pairing)
+    return store_matrix(solar_table, climate_table, output, pairing)
 
 
-def store_matrix_of(
+def store_matrix(
     solar_table: DataFrame, climate_table: DataFrame, output: str, pairing: matrix.Pairing
 ) -> DataFrame:
     """Store the matrix of two feature tables, sorted by latitude, longitude and time.
 
     Its shape and total nulls are counted while it is written, then logged and noted beside it.
     """
-    # Ranges of cells serve both the gradients' window and the order of the files.
-    pairs = matrix.pair_rows(solar_table, climate_table, pairing).repartitionByRange(*CELL)
+    pairs = matrix.pair_rows(solar_table, climate_table, pairing)
     if pairing.has_unique_keys:
         pairs = matrix.require_unique_keys(pairs)
-    ordered = matrix.fill_gradients(pairs).sortWithinPartitions(*CELL, "time")
+    # Ranges of cells serve both the gradients' window and the order of the files.
+    filled = matrix.fill_gradients(pairs.repartitionByRange(*CELL))
+    ordered = filled.sortWithinPartitions(*CELL, "time")
     counts = Observation()
     stored = write_table(ordered.observe(counts, *shape(ordered)), f"{output}/{MATRIX}")
     Folder(stored.sparkSession, f"{output}/{MATRIX}").write_json(SHAPE_NOTE, counts.get)

@@ -1,54 +1,67 @@
 """Jobs that start from delivered files. A bad file is listed with its reason and stops nothing."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunloam.functions.coordinates import HOME_BOX, Box
 from sunloam.jobs import features
-from sunloam.runtime import checkpoint, side_by_side
+from sunloam.operators.grid import stack
+from sunloam.operators.profile import shape
+from sunloam.runtime import cached, side_by_side
 from sunloam.sources import crop_sheets, grid_files, tiles
 from sunloam.sources.grid_files import LAND, LIGHT, Product
-from sunloam.sources.inputs import land_readings, light_pixels
+from sunloam.sources.inputs import Inputs, land_readings, light_pixels
 from sunloam.sources.tables import write_table
 
 
-def validate_grid_files(files: DataFrame, output: str, hdf5: bool = False) -> DataFrame:
-    """Store the verdict on every file of a download folder, and a quarantine list of the bad ones."""
-    verdicts = grid_files.inspect_files(files, [LIGHT, LAND], hdf5)
-    stored = write_table(verdicts, f"{output}/grid_file_verdicts")
-    write_table(grid_files.rejected_files(stored), f"{output}/quarantine")
-    return stored
+def validate_grid_files(
+    files: DataFrame, output: str, products: Sequence[Product] = (LIGHT, LAND)
+) -> DataFrame:
+    """Store the verdict on every downloaded file, and a quarantine list of the bad ones."""
+    inspected = grid_files.inspect_files(files, products)
+    verdicts = write_table(inspected, f"{output}/grid_file_verdicts")
+    write_table(grid_files.rejected_files(verdicts), f"{output}/quarantine")
+    return verdicts
 
 
-def ingest_grid_files(files: DataFrame, product: Product, output: str, hdf5: bool = False) -> DataFrame:
+def ingest_grid_files(files: DataFrame, product: Product, output: str) -> DataFrame:
     """Decode a product's files into its long table, and list the rejected ones.
 
-    The list comes from a pass over the headers alone, so decoded values are never held twice.
+    The list comes from a pass over the headers alone, so decoded values stream straight into the
+    table and are never held anywhere else.
     """
-    rows = grid_files.long_rows(grid_files.packed_blocks(files, product, hdf5=hdf5), product)
+    rows = grid_files.long_rows(grid_files.packed_blocks(files, product), product)
     stored, _ = side_by_side(
         files.sparkSession,
         lambda: write_table(rows, f"{output}/{product.name}_grid.parquet"),
-        lambda: _list_rejected(grid_files.inspect_files(files, [product], hdf5), product, output),
+        lambda: _list_rejected(grid_files.inspect_files(files, [product]), product, output),
     )
     return stored
 
 
 def solar_from_files(
-    files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LIGHT, hdf5: bool = False
+    files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LIGHT
 ) -> DataFrame:
-    """Store the solar table and the daily light integral grid of the light files."""
-    pixels = light_pixels(_rows_in_box(files, product, box, output, hdf5))
-    stored = features.store_solar(pixels, output, box)
-    features.store_dli_grid(features.dli_of(stored), output)
+    """Store the solar table and the daily light integral grid, opening each light file once."""
+    with cached(grid_files.packed_blocks(files, product, box)) as blocks:
+        _list_rejected(blocks, product, output)
+        pixels = light_pixels(grid_files.long_rows(blocks, product))
+        stored = features.store_solar(pixels, output, box)
+    features.store_dli_grid_of(stored, output)
     return stored
 
 
 def climate_from_files(
-    files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LAND, hdf5: bool = False
+    files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LAND
 ) -> DataFrame:
-    """Store the climate table of the land files. A month may be split over any number of them."""
-    readings = land_readings(_rows_in_box(files, product, box, output, hdf5))
-    return features.store_climate(readings, output, box)
+    """Store the climate table, opening each land file once. A month may be split over many."""
+    with cached(grid_files.packed_blocks(files, product, box)) as blocks:
+        _list_rejected(blocks, product, output)
+        readings = land_readings(grid_files.long_rows(blocks, product))
+        return features.store_climate(readings, output, box)
 
 
 def ingest_light_tiles(light_tiles: DataFrame, output: str) -> DataFrame:
@@ -59,25 +72,34 @@ def ingest_light_tiles(light_tiles: DataFrame, output: str) -> DataFrame:
 
 def ingest_crop_sheets(files: DataFrame, output: str) -> DataFrame:
     """Read catalogue sheets into one typed table, and list the rejected sheets and records."""
-    records = checkpoint(crop_sheets.split_sheets(files))
-    stored, _ = side_by_side(
-        files.sparkSession,
-        lambda: write_table(crop_sheets.accepted_records(records), f"{output}/crop_records"),
-        lambda: write_table(crop_sheets.rejected_records(records), f"{output}/rejected_crop_records"),
-    )
-    return stored
+    with cached(crop_sheets.split_sheets(files)) as records:
+        write_table(crop_sheets.rejected_records(records), f"{output}/rejected_crop_records")
+        return write_table(crop_sheets.accepted_records(records), f"{output}/crop_records")
 
 
 def crops_from_sheets(files: DataFrame, output: str) -> DataFrame:
-    """Store the crop table of all sheets together, so that a category has one code in all of them."""
+    """Store the crop table of all sheets together, so that a category has one code in all."""
     return features.store_crops(ingest_crop_sheets(files, output), output)
 
 
-def _rows_in_box(files: DataFrame, product: Product, box: Box | None, output: str, hdf5: bool) -> DataFrame:
-    """Open each file once, keep what lies in the box, and list the rejected ones."""
-    blocks = checkpoint(grid_files.packed_blocks(files, product, box, hdf5))
-    _list_rejected(blocks, product, output)
-    return grid_files.long_rows(blocks, product)
+def ingest_downloads(
+    downloads: Inputs, output: str, products: Sequence[Product] = (LIGHT, LAND)
+) -> DataFrame:
+    """Turn gridded files and sheets into a folder of input tables, and return their shapes.
+
+    A crop's id is a hash of its sheet and record number, so it stays when other sheets are added.
+    """
+
+    def catalogue() -> DataFrame:
+        records = ingest_crop_sheets(downloads.crop_files(), output)
+        entries = records.select(F.xxhash64("path", "record_no").alias("crop_id"), "*")
+        return write_table(entries.drop("path", "record_no"), f"{output}/crop_catalogue.parquet")
+
+    files = downloads.grid_files()
+    steps = {f"{one.name}_grid": partial(ingest_grid_files, files, one, output) for one in products}
+    steps["crop_catalogue"] = catalogue
+    tables = zip(steps, side_by_side(downloads.spark, *steps.values()))
+    return stack({name: table.agg(*shape(table)) for name, table in tables}, "table_name")
 
 
 def _list_rejected(verdicts: DataFrame, product: Product, output: str) -> None:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunloam.functions.columns import named
-from sunloam.functions.dates import month_label
 from sunloam.operators.series import GRID_KEYS, resample_monthly
+from sunloam.runtime import cached
 from sunloam.sources.schemas import LAND_VARIABLES
 from sunloam.sources.versioned import VersionedTable
 
@@ -30,7 +30,7 @@ def merge_land_readings(table: VersionedTable, delivery: str, readings: DataFram
     table.merge(
         delivery,
         rows,
-        month_label(F.col("valid_time")),
+        F.last_day("valid_time"),
         lambda all_rows: _highest_per_key(all_rows, _READING_KEY, ("received_at", *LAND_VARIABLES)),
     )
 
@@ -55,13 +55,13 @@ def _merge_light(table: VersionedTable, delivery: str, rows: DataFrame) -> None:
     table.merge(
         delivery,
         rows,
-        month_label(F.col("time")),
+        F.last_day("time"),
         lambda all_rows: _highest_per_key(all_rows, GRID_KEYS, ("received_at", "tile_id", "par")),
     )
 
 
 def merge_monthly_means(table: VersionedTable, delivery: str, readings: DataFrame) -> None:
-    """Add readings to stored monthly means. Sums and counts are kept, so no old reading is needed."""
+    """Add readings to stored monthly means, kept as sums and counts so that none is read twice."""
     totals: dict[str, Column] = {
         **{f"{name}_sum": F.sum(name) for name in LAND_VARIABLES},
         **{f"{name}_count": F.count(name) for name in LAND_VARIABLES},
@@ -77,7 +77,8 @@ def merge_monthly_means(table: VersionedTable, delivery: str, readings: DataFram
         }))
 
     rows = resample_monthly(readings, {**totals, "first_delivery": number, "last_delivery": number})
-    table.merge(delivery, rows, month_label(F.col("time")), add_up)
+    with cached(rows):
+        table.merge(delivery, rows, F.last_day("time"), add_up)
 
 
 def read_monthly_means(table: VersionedTable) -> DataFrame:

@@ -15,7 +15,7 @@ _SCALED = tuple(f"scaled_{name}" for name in TRAITS)
 
 
 def _described_cells(aligned: DataFrame) -> tuple[DataFrame, int]:
-    """The matrix's cells that have light, with their traits also in standard units; and their number."""
+    """The cells that have light, with their traits also in standard units, and their number."""
     lit_cells = aligned.where(F.isnotnull("Mean_Annual_DLI"))
     cells = checkpoint(per_cell(lit_cells, {name: F.max(name) for name in TRAITS}))
     count, *moments = cells.agg(

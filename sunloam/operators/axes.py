@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloam.functions.columns import constant_array
+from sunloam.operators.series import CELL
 
 # A row's place on the time, latitude and longitude axis, each counted from 0.
 POSITION = ("step", "row", "col")
@@ -53,7 +54,7 @@ class GridAxes:
         """Find the axes of ``grid``, and where along them ``value`` is observed, in one pass."""
         observed = F.isnotnull(value)
         found = (
-            grid.withColumns({f"seen_{axis}": F.when(observed, F.col(axis)) for axis in ("lat", "lon")})
+            grid.withColumns({f"seen_{axis}": F.when(observed, F.col(axis)) for axis in CELL})
             .groupingSets([["time"], ["lat"], ["lon"]], "time", "lat", "lon")
             .agg(F.min("seen_lat").alias("seen_lat"), F.min("seen_lon").alias("seen_lon"))
             .limit(max_values + 1)
@@ -74,7 +75,7 @@ class GridAxes:
 
     def coarsened(self, lat_factor: int, lon_factor: int) -> "GridAxes":
         """Merge successive lines into blocks from the lowest up; a last, short block is dropped."""
-        return replace(self, lats=_blocks(self.lats, lat_factor), lons=_blocks(self.lons, lon_factor))
+        return GridAxes(self.times, _blocks(self.lats, lat_factor), _blocks(self.lons, lon_factor))
 
     @property
     def observed_lats(self) -> list[bool]:

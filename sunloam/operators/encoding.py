@@ -54,7 +54,7 @@ class Dictionary:
             if self.is_small:
                 joined = encoded.join(F.broadcast(codes), entry == F.col("entry"), "left")
             else:
-                keyed, counted = encoded.withColumn("entry", entry), frame.withColumn("entry", entry)
+                keyed, counted = (rows.withColumn("entry", entry) for rows in (encoded, frame))
                 joined = salted_join(keyed, codes, ["entry"], frame.columns, "left", counted)
             code = F.coalesce("code", F.lit(MISSING_CODE))
             encoded = joined.withColumn(name, code).drop("entry", "code")
@@ -81,7 +81,8 @@ def _rank_by_range(categories: DataFrame) -> DataFrame:
     offsets = (
         ranges.groupBy("column_name", "range")
         .agg(F.count("category").alias("size"))
-        .select("column_name", "range", (F.sum("size").over(earlier) - F.col("size")).alias("offset"))
+        .withColumn("offset", F.sum("size").over(earlier) - F.col("size"))
+        .drop("size")
     )
     return (
         ranges.join(offsets, ["column_name", "range"])

@@ -32,7 +32,7 @@ def nearest_neighbours(
     count: int,
     leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
-    """For every point its ``count`` nearest others by Euclidean distance, or all if there are fewer.
+    """For every point its ``count`` nearest others by Euclidean distance, or all, if fewer.
 
     The result has ``ids``, ``rank``, the neighbour's ids prefixed ``other_``, and ``distance``.
     ``points`` is read three times, so it should be stored or checkpointed.
@@ -123,7 +123,9 @@ class _Splits:
             node = 2 * node + np.where(offset == 0, tiebreaks >= self.tiebreak[node], offset > 0)
         return node
 
-    def leaves_within(self, vectors: np.ndarray, radius: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def leaves_within(
+        self, vectors: np.ndarray, radius: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of a point's index and a leaf whose box is nearer to it than its radius."""
         point, node = np.arange(len(vectors)), np.ones(len(vectors), np.int64)
         gaps = np.zeros_like(vectors)
@@ -147,7 +149,7 @@ def _matrix(table: pa.Table | pa.RecordBatch, features: Sequence[str]) -> np.nda
 def _nearest(
     seekers: np.ndarray, residents: np.ndarray, itself: np.ndarray, count: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes and distances of each seeker's nearest residents. ``itself`` names one to skip, or -1."""
+    """Indexes and distances of each seeker's nearest residents, other than resident ``itself``."""
     count = min(count, len(residents))
     found = np.zeros((len(seekers), count), int)
     distances = np.zeros((len(seekers), count))
@@ -156,7 +158,8 @@ def _nearest(
     step = max(_DISTANCES_AT_ONCE // len(residents), 1)
     for start in range(0, len(seekers), step):
         part = slice(start, start + step)
-        squares = sum((ours[:, None] - theirs) ** 2 for ours, theirs in zip(seekers[part].T, residents.T))
+        by_axis = zip(seekers[part].T, residents.T)
+        squares = sum((ours[:, None] - theirs) ** 2 for ours, theirs in by_axis)
         squares[itself[part, None] == np.arange(len(residents))] = np.inf
         found[part] = np.argpartition(squares, count - 1, axis=1)[:, :count]
         distances[part] = np.sqrt(np.take_along_axis(squares, found[part], axis=1))

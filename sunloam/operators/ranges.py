@@ -18,7 +18,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunloam.functions.columns import constant_array
+from sunloam.functions.columns import constant_array, quoted
 from sunloam.operators.lookup import salted_join
 from sunloam.runtime import checkpoint
 
@@ -60,9 +60,7 @@ class Scale:
         """Add, under each key of ``columns``, the position of the column that it maps to."""
         for position, value in columns.items():
             frame = self._count_fences(frame, value, position)
-            if self._blocks is not None:
-                frame = self._place_in_block(frame, value, position)
-        return frame
+        return frame if self._blocks is None else self._place_in_blocks(frame, columns)
 
     def attach(self, frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Left-join a table that has one row per combination of the positions ``keys``."""
@@ -78,12 +76,15 @@ class Scale:
         """For each distinct span that any range holds, the sums of those ranges' ``weights``."""
         return self._sum_matches(spans, SPAN, ranges, RANGE, weights)
 
-    def least_around(self, spans: DataFrame, ranges: DataFrame, value: str, count: int) -> DataFrame:
-        """For each distinct span, an array of the ``count`` least ``value`` of the ranges that hold it."""
+    def least_around(
+        self, spans: DataFrame, ranges: DataFrame, value: str, count: int
+    ) -> DataFrame:
+        """For each distinct span, the ``count`` least ``value`` of the ranges that hold it."""
 
         def least_per(frame: DataFrame, group: Sequence[str]) -> DataFrame:
             place = F.row_number().over(Window.partitionBy(*group).orderBy(value))
-            return frame.withColumn("place", place).where(F.col("place") <= count).select(*group, value)
+            placed = frame.select(*group, value, place.alias("place"))
+            return placed.where(F.col("place") <= count).drop("place")
 
         per_key = least_per(self._keyed(least_per(ranges, RANGE), RANGE), _KEY)
         found = self._keyed(spans.select(*SPAN).distinct(), SPAN).join(per_key, list(_KEY))
@@ -113,13 +114,13 @@ class Scale:
             frame = frame.withColumn(name, F.explode(values))
         return frame
 
-    # ``x <= y`` holds if the highest binary digit in which ``x`` and ``y + 1`` differ is 0 in ``x``.
+    # x <= y holds if the highest binary digit in which x and y + 1 differ is 0 in x.
     # Each side lists the digits at which that could happen, keyed by the digits above.
     def _lesser_keys(self, name: str) -> Column:
-        return self._digit_keys(f"`{name}`", 0)
+        return self._digit_keys(quoted(name), 0)
 
     def _greater_keys(self, name: str) -> Column:
-        return self._digit_keys(f"`{name}` + 1", 1)
+        return self._digit_keys(f"{quoted(name)} + 1", 1)
 
     def _digit_keys(self, number: str, digit: int) -> Column:
         places = f"sequence(0, {self.size.bit_length() - 1})"
@@ -143,13 +144,17 @@ class Scale:
         sizes = dict(blocks.count().collect())
         before = accumulate((sizes.get(block, 0) for block in range(len(self._fences))), initial=0)
         return blocks.agg(F.collect_list("limit").alias("block_limits")).withColumn(
-            "limits_before", F.get(constant_array(list(before), "bigint"), F.col("block").cast("int"))
+            "limits_before", constant_array(list(before), "bigint")[F.col("block").cast("int")]
         )
 
-    def _place_in_block(self, frame: DataFrame, value: str, position: str) -> DataFrame:
-        blocks = self._blocks.withColumnRenamed("block", position)
-        below = F.size(F.filter("block_limits", lambda limit: limit < F.col(value)))
-        equal = F.array_contains("block_limits", F.col(value)).cast("int")
-        exact = F.coalesce(2 * (F.col("limits_before") + below) + equal, F.lit(0))
-        joined = salted_join(frame, blocks, [position], frame.columns, "left")
-        return joined.withColumn(position, exact).select(*frame.columns)
+    def _place_in_blocks(self, fenced: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+        """Turn block numbers into positions, by comparing each value with its block's limits."""
+        placed = fenced = checkpoint(fenced)
+        for position, value in columns.items():
+            blocks = self._blocks.withColumnRenamed("block", position)
+            below = F.expr(f"size(filter(block_limits, one -> one < {quoted(value)}))")
+            equal = F.array_contains("block_limits", F.col(value)).cast("int")
+            exact = F.zeroifnull(2 * (F.col("limits_before") + below) + equal)
+            joined = salted_join(placed, blocks, [position], fenced.columns, "left", fenced)
+            placed = joined.withColumn(position, exact).select(*fenced.columns)
+        return checkpoint(placed)

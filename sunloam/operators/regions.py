@@ -20,6 +20,8 @@ TILES_PER_BLOCK_SIDE = 32
 # A cell's number is row * _ROW_STRIDE + col, so numbers sort from south to north, then eastward.
 _ROW_STRIDE = 2**32
 
+_TILE = ("tile_row", "tile_col")
+
 
 def connected_regions(
     cells: DataFrame, layer: str, tile_side: int = TILE_SIDE, block_side: int = TILES_PER_BLOCK_SIDE
@@ -36,7 +38,7 @@ def connected_regions(
         "tile_col": F.floor(F.col("col") / tile_side),
     })
     labelled = checkpoint(
-        tiled.groupBy(layer, "tile_row", "tile_col").applyInArrow(
+        tiled.groupBy(layer, *_TILE).applyInArrow(
             _label_tile, StructType(tiled.schema.fields[:]).add("piece", LongType())
         )
     )
@@ -68,7 +70,7 @@ def _border_links(labelled: DataFrame, layer: str, tile_side: int) -> DataFrame:
         steps = F.array(on_border("row", offset, _ROW_STRIDE), on_border("col", offset, 1))
         return labelled.withColumn("step", F.explode(steps)).where(F.isnotnull("step"))
 
-    near = border_cells(tile_side - 1).select(layer, "step", "cell", "piece", "tile_row", "tile_col")
+    near = border_cells(tile_side - 1).select(layer, "step", "cell", "piece", *_TILE)
     far = border_cells(0).selectExpr(
         layer,
         "step",

@@ -20,7 +20,7 @@ _COUNTS = {
 }
 
 
-def area_summary(aligned: DataFrame, areas: DataFrame) -> DataFrame:
+def area_summary(areas: DataFrame, aligned: DataFrame) -> DataFrame:
     """One row per area: the main light, heat and drought figures over its cells of the matrix."""
     cells = per_cell(aligned, {name: F.max(name) for name in (_MEANS | _COUNTS).values()})
     figures = points_in_boxes(cells, areas).groupBy("area_id").agg(
@@ -28,10 +28,11 @@ def area_summary(aligned: DataFrame, areas: DataFrame) -> DataFrame:
         *(F.avg(source).alias(name) for name, source in _MEANS.items()),
         *(F.sum(source).alias(name) for name, source in _COUNTS.items()),
     )
-    return areas.select("area_id").join(figures, "area_id", "left").fillna(0, ["cell_count", *_COUNTS])
+    every_area = areas.select("area_id").join(figures, "area_id", "left")
+    return every_area.fillna(0, ["cell_count", *_COUNTS])
 
 
-def crop_environment_pairs(
+def candidate_pairs(
     areas: DataFrame, area_crops: DataFrame, crops: DataFrame, aligned: DataFrame
 ) -> DataFrame:
     """One row per area, candidate crop of that area and matrix row inside it, with all features.

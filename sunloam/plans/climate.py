@@ -54,17 +54,18 @@ def monthly_features(
         *(F.col(source).alias(name) for name, source in MOISTURES.items()),
     )
     temp, deep = F.col("Temp"), F.col("SWVL2")
-    warm_enough, moist_enough = thresholds.is_optimal_temp(temp), thresholds.is_optimal_moisture(deep)
+    good_temp = thresholds.is_optimal_temp(temp)
+    good_moisture = thresholds.is_optimal_moisture(deep)
     return values.withColumns({
         **{f"{name}_Gradient": gradient(F.col(name)) for name in TRENDED},
         **{f"{name}_Anomaly": anomaly(F.col(name)) for name in TRENDED},
         "Heat_Stress": flag(thresholds.is_hot(temp)),
         "Cold_Stress": flag(thresholds.is_cold(temp)),
-        "Optimal_Temp_Flag": flag(warm_enough),
+        "Optimal_Temp_Flag": flag(good_temp),
         "Vertical_Moisture_Gradient": F.col("SWVL1") - deep,
         "Deep_Drought_Flag": flag(thresholds.is_dry(deep)),
-        "Optimal_Deep_Moisture_Flag": flag(moist_enough),
-        "Joint_Suitability_Flag": flag(warm_enough & moist_enough),
+        "Optimal_Deep_Moisture_Flag": flag(good_moisture),
+        "Joint_Suitability_Flag": flag(good_temp & good_moisture),
     }).select(*CLIMATE_MONTHLY)
 
 
@@ -123,10 +124,13 @@ def climate_table(
     return _with_stability(annual).select(*CLIMATE_FEATURES)
 
 
-def annual_gdd(readings: DataFrame, thresholds: ClimateThresholds = CLIMATE_THRESHOLDS) -> DataFrame:
+def annual_gdd(
+    readings: DataFrame, thresholds: ClimateThresholds = CLIMATE_THRESHOLDS
+) -> DataFrame:
     """Growing degree days for every cell, gaps or not, with the number of months behind them."""
     months = resample_monthly(readings, {"Temp": celsius(F.avg("t2m"))})
-    return per_cell(months, {"GDD_Annual": total_gdd(thresholds), "observed_months": F.count("Temp")})
+    figures = {"GDD_Annual": total_gdd(thresholds), "observed_months": F.count("Temp")}
+    return per_cell(months, figures)
 
 
 def cell_statistics(monthly: DataFrame) -> DataFrame:
@@ -146,7 +150,9 @@ def cell_statistics(monthly: DataFrame) -> DataFrame:
     return per_cell(monthly, {"variables": variables}).select(*CELL, F.inline("variables"))
 
 
-def month_counts(monthly: DataFrame, thresholds: ClimateThresholds = CLIMATE_THRESHOLDS) -> DataFrame:
+def month_counts(
+    monthly: DataFrame, thresholds: ClimateThresholds = CLIMATE_THRESHOLDS
+) -> DataFrame:
     """One row per cell: its growing, hot, cold and well-watered months, and any stress at all."""
     return per_cell(monthly, {
         "growing_months": F.count_if(thresholds.is_growing(F.col("Temp"))),

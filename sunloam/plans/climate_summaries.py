@@ -1,4 +1,4 @@
-"""Regional climate statistics. Each summary is one row, also for an empty grid, and is unrounded."""
+"""Regional climate statistics. A summary is one row, also for an empty grid, and is unrounded."""
 
 from typing import Literal
 
@@ -81,7 +81,9 @@ def soil_temperature(monthly: DataFrame) -> DataFrame:
     All cells of the monthly features have the same months, so their means weigh alike.
     """
     cells = per_cell(monthly, {"mean": F.avg("SoilTemp_L2"), "std": F.stddev_pop("SoilTemp_L2")})
-    return cells.agg(F.avg("mean").alias("mean_soil_temp"), F.avg("std").alias("mean_soil_temp_std"))
+    return cells.agg(
+        F.avg("mean").alias("mean_soil_temp"), F.avg("std").alias("mean_soil_temp_std")
+    )
 
 
 def stability(cell_features: DataFrame) -> DataFrame:

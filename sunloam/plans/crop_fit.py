@@ -21,7 +21,7 @@ def _both_ranges(placed_crops: DataFrame) -> DataFrame:
 
 
 def crop_options(monthly: DataFrame, crops: DataFrame, max_fences: int = MAX_FENCES) -> DataFrame:
-    """For each cell and month, how many crops find its temperature optimal, and how many tolerable."""
+    """For each cell and month, how many crops find its temperature optimal or tolerable."""
     scale = Scale(crops, TEMPERATURE_COLUMNS, max_fences)
     every_position = monthly.sparkSession.range(scale.size).selectExpr("id AS start", "id AS end")
     ranges = _both_ranges(scale.place(crops, _OPTIMAL | _TOLERABLE))
@@ -35,7 +35,9 @@ def crop_options(monthly: DataFrame, crops: DataFrame, max_fences: int = MAX_FEN
     )
 
 
-def suitable_extent(monthly: DataFrame, crops: DataFrame, max_fences: int = MAX_FENCES) -> DataFrame:
+def suitable_extent(
+    monthly: DataFrame, crops: DataFrame, max_fences: int = MAX_FENCES
+) -> DataFrame:
     """For each crop, the cell-months and cells whose temperatures it prefers or tolerates.
 
     Sort a cell's months by temperature. A range that holds ``n > 0`` of them holds ``n - 1`` of the
@@ -45,28 +47,41 @@ def suitable_extent(monthly: DataFrame, crops: DataFrame, max_fences: int = MAX_
     scale = Scale(crops, TEMPERATURE_COLUMNS, max_fences)
     placed = scale.place(crops, _OPTIMAL | _TOLERABLE)
     warming = Window.partitionBy(*CELL).orderBy("this")
+    # Every month gives its own span and the step to the next; the warmest gives the whole year.
     spans = (
         scale.place(monthly.select(*CELL, "Temp"), {"this": "Temp"})
-        .withColumns({"coldest": F.first("this").over(warming), "next": F.lead("this").over(warming)})
+        .withColumns({"low": F.first("this").over(warming), "next": F.lead("this").over(warming)})
         .selectExpr(
-            "stack(2, this, this, 1, 1, 0,"
-            " nvl2(next, this, coldest), nvl(next, this), 0, nvl2(next, -1, 0), nvl2(next, 0, 1))"
-            " AS (start, end, months, cells, whole_years)"
+            """stack(3,
+                this, this,                   1,  1, 0,
+                this, next,                   0, -1, 0,
+                low,  nvl2(next, NULL, this), 0,  0, 1
+            ) AS (start, end, months, cells, whole_years)"""
         )
+        .dropna(subset="end")
+    )
+    held = checkpoint(
+        scale.sum_within(_both_ranges(placed), spans, ["months", "cells", "whole_years"])
     )
-    held = scale.sum_within(_both_ranges(placed), spans, ["months", "cells", "whole_years"])
-    optimal = held.select(*RANGE, "months", "cells").toDF(*_OPTIMAL, "optimal_cell_months", "optimal_cells")
-    tolerable = held.select(*RANGE, "months", "whole_years").toDF(*_TOLERABLE, "tolerable_cell_months", "year_round_cells")
-    counts = ("optimal_cell_months", "tolerable_cell_months", "optimal_cells", "year_round_cells")
-    return scale.attach(scale.attach(placed, optimal, list(_OPTIMAL)), tolerable, list(_TOLERABLE)).select(
-        "crop_id", *(F.zeroifnull(name).alias(name) for name in counts)
+    for ends, counts in (
+        (_OPTIMAL, {"months": "optimal_cell_months", "cells": "optimal_cells"}),
+        (_TOLERABLE, {"months": "tolerable_cell_months", "whole_years": "year_round_cells"}),
+    ):
+        lookup = held.select(*RANGE, *counts).toDF(*ends, *counts.values())
+        placed = scale.attach(placed, lookup, list(ends)).fillna(0, list(counts.values()))
+    return placed.select(
+        "crop_id",
+        "optimal_cell_months",
+        "tolerable_cell_months",
+        "optimal_cells",
+        "year_round_cells",
     )
 
 
 def best_crops(
     monthly: DataFrame, crops: DataFrame, count: int = 3, max_fences: int = MAX_FENCES
 ) -> DataFrame:
-    """For each cell, the ``count`` crops with the most months of optimal temperature and no drought.
+    """For each cell, the ``count`` crops with the most drought-free months of optimal temperature.
 
     Ties go to the wider absolute temperature range, then to the lower id.
 
@@ -91,7 +106,7 @@ def best_crops(
         scale.attach(months, reaches, ["start"])
         .withColumn("shortfall", F.explode(F.array_distinct("shortfall")))
         .withColumn("good", in_reach)
-        .select(*CELL, "start", F.array_max("good").alias("end"), F.size("good").alias("good_months"))
+        .selectExpr(*CELL, "start", "array_max(good) AS end", "size(good) AS good_months")
         .distinct()
     )
 

@@ -1,13 +1,15 @@
 """From the typed-in crop catalogue to a table of numeric tolerances."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunloam.functions.columns import quoted
-from sunloam.functions.stats import all_present
+from sunloam.functions.stats import null_outside
 from sunloam.functions.text import light_level, missing_to_null, parse_number
+from sunloam.operators.columns import map_columns, tidy_headers
 from sunloam.operators.encoding import Dictionary
 from sunloam.sources.catalogue import (
     CATEGORY_COLUMNS,
@@ -16,7 +18,6 @@ from sunloam.sources.catalogue import (
     NUMBER_COLUMNS,
     TEMPERATURE_COLUMNS,
     UNUSED_COLUMNS,
-    tidy_headers,
 )
 from sunloam.sources.schemas import SchemaError
 
@@ -63,22 +64,36 @@ def checked_catalogue(catalogue: DataFrame) -> DataFrame:
     return tidy
 
 
-def _cleaned(name: str, kind: str) -> Column:
-    """A catalogue column as a typed value: null if it is missing, unreadable or unbelievable."""
-    value = F.col(quoted(name))
-    if name in LIGHT_COLUMNS:
-        return light_level(value)
-    if name not in NUMBER_COLUMNS:
-        return missing_to_null(value) if kind == "string" else value
-    number = parse_number(value) if kind == "string" else F.nanvl(value.cast("double"), F.lit(None))
-    return F.when(number.between(*BELIEVABLE[name]), number) if name in BELIEVABLE else number
+def _clean(catalogue: DataFrame) -> DataFrame:
+    """Every column as a typed value: null if it is missing, unreadable or unbelievable."""
+    numbers = _present(catalogue, NUMBER_COLUMNS)
+    texts = [name for name, kind in catalogue.dtypes if kind == "string"]
+    typed = map_columns(catalogue, {
+        parse_number: numbers,
+        light_level: LIGHT_COLUMNS,
+        missing_to_null: [name for name in texts if name not in (*numbers, *LIGHT_COLUMNS)],
+    })
+    return typed.withColumns(
+        {name: _if_believable(name, F.col(name)) for name in _present(catalogue, BELIEVABLE)}
+    )
 
 
-def _clean(catalogue: DataFrame) -> DataFrame:
-    return catalogue.withColumns({name: _cleaned(name, kind) for name, kind in catalogue.dtypes})
+def _if_believable(name: str, number: Column) -> Column:
+    return null_outside(number, *BELIEVABLE[name]) if name in BELIEVABLE else number
+
 
+def _is_usable(name: str) -> Column:
+    """Whether the raw text of an essential column survives cleaning."""
+    text = F.col(name).cast("string")
+    value = light_level(text) if name in LIGHT_COLUMNS else _if_believable(name, parse_number(text))
+    return value.isNotNull()
 
-def _present(catalogue: DataFrame, names: Sequence[str]) -> list[str]:
+
+def _is_usable_crop() -> Column:
+    return reduce(and_, map(_is_usable, ESSENTIAL_COLUMNS))
+
+
+def _present(catalogue: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in names if name in catalogue.columns]
 
 
@@ -90,10 +105,11 @@ def crop_table(catalogue: DataFrame, coded: Sequence[str] = CATEGORY_COLUMNS) ->
     """
     wanted = checked_catalogue(catalogue).drop(*METADATA_COLUMNS, *UNUSED_COLUMNS)
     absent = [name for name in _LIMIT_COLUMNS if name not in wanted.columns]
-    entries = _clean(wanted).withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
-    crops = entries.where(all_present(ESSENTIAL_COLUMNS))
-    if categories := _present(entries, coded):
-        crops = Dictionary(entries, categories).encode(crops)
+    crops = _clean(wanted.where(_is_usable_crop()))
+    crops = crops.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
+    if categories := _present(wanted, coded):
+        all_entries = map_columns(wanted, {missing_to_null: categories})
+        crops = Dictionary(all_entries, categories).encode(crops)
     return crops.selectExpr(
         "*",
         *(f"double({high} - {low}) AS {name}" for name, (low, high) in WIDTHS.items()),
@@ -102,30 +118,29 @@ def crop_table(catalogue: DataFrame, coded: Sequence[str] = CATEGORY_COLUMNS) ->
 
 
 def temperature_limits(catalogue: DataFrame) -> DataFrame:
-    """``crop_id`` and the four temperatures of the crop table's crops, without encoding anything."""
-    entries = _clean(checked_catalogue(catalogue).select("crop_id", *ESSENTIAL_COLUMNS))
-    return entries.where(all_present(ESSENTIAL_COLUMNS)).drop(*LIGHT_COLUMNS)
+    """``crop_id`` and the four temperatures of the crop table's crops, with nothing encoded."""
+    entries = checked_catalogue(catalogue).select("crop_id", *ESSENTIAL_COLUMNS)
+    return _clean(entries.where(_is_usable_crop())).drop(*LIGHT_COLUMNS)
 
 
 def category_codes(catalogue: DataFrame) -> DataFrame:
-    """What each code of the crop table stands for, and how many entries and usable crops have it."""
+    """What each code of the crop table stands for, and how many entries and kept crops have it."""
     checked = checked_catalogue(catalogue)
     categories = _present(checked, CATEGORY_COLUMNS)
     counts = {"crop_count": F.count("*"), "kept_count": F.count_if("kept")}
-    entries = _clean(checked.select(*categories, *ESSENTIAL_COLUMNS))
-    dictionary = Dictionary(entries.withColumn("kept", all_present(ESSENTIAL_COLUMNS)), categories, counts)
+    judged = checked.withColumn("kept", _is_usable_crop())
+    entries = map_columns(judged, {missing_to_null: categories})
+    dictionary = Dictionary(entries, categories, counts)
     return dictionary.entries.select("column_name", "code", "category", *counts)
 
 
 def rejects(catalogue: DataFrame, ids: Sequence[str] = ("crop_id",)) -> DataFrame:
     """One row per essential value that makes cleaning drop its crop, with the reason."""
-    checked = checked_catalogue(catalogue)
-    kinds = dict(checked.dtypes)
     values = F.array(*(
         F.struct(
             F.lit(name).alias("column_name"),
             F.col(name).cast("string").alias("raw_value"),
-            _cleaned(name, kinds[name]).isNull().alias("unusable"),
+            _is_usable(name).alias("usable"),
         )
         for name in ESSENTIAL_COLUMNS
     ))
@@ -137,7 +152,8 @@ def rejects(catalogue: DataFrame, ids: Sequence[str] = ("crop_id",)) -> DataFram
         .otherwise("out_of_range")
     )
     return (
-        checked.select(*ids, F.inline(values))
-        .where("unusable")
+        checked_catalogue(catalogue)
+        .select(*ids, F.inline(values))
+        .where("NOT usable")
         .select(*ids, "column_name", "raw_value", reason.alias("reason"))
     )

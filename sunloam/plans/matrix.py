@@ -1,5 +1,6 @@
 """The agro-climate matrix: solar and climate features side by side for each cell and month."""
 
+import math
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -8,9 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunloam.functions.coordinates import tenths_half_even, tenths_half_up
-from sunloam.functions.dates import month_start, shift_days
+from sunloam.functions.dates import midnight, month_start, shift_days
 from sunloam.operators.series import CELL, GRID_KEYS, backfill, run_id
-from sunloam.plans.climate import GRADIENTS
+from sunloam.plans.climate import GRADIENTS, climate_table, monthly_features, monthly_means
+from sunloam.plans.solar import daily_light, solar_table
+from sunloam.runtime import side_by_side
 from sunloam.sources.schemas import MATRIX
 
 _TENTHS = {"half_even": tenths_half_even, "half_up": tenths_half_up}
@@ -49,7 +52,7 @@ class Pairing:
     def in_period(self) -> Column:
         if self.start is None:
             return F.lit(True)
-        return F.col("time") >= F.lit(self.start.isoformat()).cast("timestamp_ntz")
+        return F.col("time") >= midnight(self.start)
 
     def _keys(self, time: Column) -> dict[str, Column]:
         snapped = {axis: _TENTHS[self.ties](F.col(axis)) / 10 for axis in CELL}
@@ -66,7 +69,11 @@ ALIGNED = Pairing("same_month", "half_up")
 def pair_rows(solar: DataFrame, climate: DataFrame, pairing: Pairing) -> DataFrame:
     """Every pair of a solar and a climate row with equal keys. Unmatched rows vanish."""
     light = solar.withColumns(pairing.solar_keys()).where(pairing.in_period())
-    return light.join(climate.withColumns(pairing.climate_keys()), list(GRID_KEYS))
+    # For a nullable join key Spark pushes a not-null filter down to the land scan. That scan would
+    # then no longer be shared with the count of months that finds the complete cells.
+    never_null = {axis: F.coalesce(axis, F.lit(math.inf)) for axis in CELL}
+    land = climate.withColumns(pairing.climate_keys()).withColumns(never_null)
+    return light.join(land, list(GRID_KEYS))
 
 
 def fill_gradients(pairs: DataFrame) -> DataFrame:
@@ -74,21 +81,29 @@ def fill_gradients(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({name: backfill(F.col(name)) for name in GRADIENTS}).select(*MATRIX)
 
 
-def matrix(solar: DataFrame, climate: DataFrame, pairing: Pairing = ALIGNED) -> DataFrame:
-    """The 46-column matrix of the two feature tables."""
-    return fill_gradients(pair_rows(solar, climate, pairing))
+def full_extent_tables(pixels: DataFrame, readings: DataFrame) -> list[DataFrame]:
+    """The solar and the climate table of all the ground that the two grids cover."""
+    return side_by_side(
+        pixels.sparkSession,
+        lambda: solar_table(daily_light(pixels)),
+        lambda: climate_table(monthly_features(monthly_means(readings))),
+    )
+
+
+def aligned_matrix(pixels: DataFrame, readings: DataFrame) -> DataFrame:
+    """The aligned matrix of two grids as a plan, so a query computes only the columns it needs."""
+    return fill_gradients(pair_rows(*full_extent_tables(pixels, readings), ALIGNED))
 
 
 def require_unique_keys(pairs: DataFrame) -> DataFrame:
-    """Make the query fail at a repeated month and cell. The check shares the gradients' sort."""
-    later = F.lag("time").over(Window.partitionBy(*CELL).orderBy(F.desc("time")))
+    """Make the query fail at a repeated month and cell. The check shares the join's sort."""
+    counted = pairs.withColumn("copies", F.count("*").over(Window.partitionBy(*GRID_KEYS)))
     message = F.concat_ws(" ", F.lit("the matrix repeats the month and cell"), *GRID_KEYS)
-    checked = pairs.withColumn("repeated", F.col("time").eqNullSafe(later))
-    return checked.where(F.assert_true(~F.col("repeated"), message).isNull()).drop("repeated")
+    return counted.where(F.assert_true(F.col("copies") == 1, message).isNull()).drop("copies")
 
 
 def key_audit(solar: DataFrame, climate: DataFrame, pairing: Pairing = SHIFTED) -> DataFrame:
-    """One row per month: how many rows a pairing joins, loses and repeats, counted without joining."""
+    """One row per month: the rows that a pairing joins, loses and repeats, counted per key."""
 
     def keys(table: DataFrame, columns: dict[str, Column], is_solar: bool) -> DataFrame:
         return table.withColumns(columns).select(*GRID_KEYS, F.lit(is_solar).alias("is_solar"))

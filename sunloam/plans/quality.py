@@ -12,8 +12,8 @@ from sunloam.sources.schemas import LAND_VARIABLES
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
-# A rank error of at most 0.001.
-_QUANTILE_ACCURACY = 1000
+# A KLL sketch of this size has a rank error of about 0.0015.
+_QUANTILE_SKETCH_SIZE = 2000
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -35,7 +35,7 @@ def incomplete_latitudes(means: DataFrame) -> DataFrame:
 
 
 def backfilled_gradients(means: DataFrame) -> DataFrame:
-    """Changes since the previous calendar month for all cells; a gap takes the next known change."""
+    """Changes since the previous calendar month for all cells. A gap takes the next known one."""
     sources = TEMPERATURES | MOISTURES
     follows = gradient(month_number(F.col("time"))) == 1
     raw = {name: F.when(follows, gradient(F.col(sources[name]))) for name in TRENDED}
@@ -44,17 +44,19 @@ def backfilled_gradients(means: DataFrame) -> DataFrame:
     return (
         means.withColumns(raw)
         .withColumns(filled)
-        .select(*GRID_KEYS, *filled, sum(one.cast("int") for one in was_filled).alias("filled_count"))
+        .withColumn("filled_count", sum(one.cast("int") for one in was_filled))
+        .select(*GRID_KEYS, *filled, "filled_count")
     )
 
 
 def reading_quantiles(readings: DataFrame) -> DataFrame:
-    """Approximate percentiles of the raw readings, per month and variable, from mergeable sketches."""
+    """Approximate percentiles of the raw readings per month and variable, from small sketches."""
 
     def summary(name: str) -> Column:
-        quantiles = F.percentile_approx(name, list(QUANTILES.values()), _QUANTILE_ACCURACY)
         return F.struct(
-            F.lit(name).alias("variable"), F.count(name).alias("value_count"), quantiles.alias("at")
+            F.lit(name).alias("variable"),
+            F.count(name).alias("value_count"),
+            F.kll_sketch_agg_double(name, _QUANTILE_SKETCH_SIZE).alias("sketch"),
         )
 
     return (
@@ -62,8 +64,11 @@ def reading_quantiles(readings: DataFrame) -> DataFrame:
         .agg(F.array(*map(summary, LAND_VARIABLES)).alias("variables"))
         .select(month_label(F.col("month")).alias("year_month"), F.inline("variables"))
         .where(F.col("value_count") > 0)
-        .withColumns({name: F.col("at")[index] for index, name in enumerate(QUANTILES)})
-        .drop("at")
+        .withColumns({
+            name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank))
+            for name, rank in QUANTILES.items()
+        })
+        .drop("sketch")
     )
 
 

@@ -32,7 +32,8 @@ def cell_axes(pixels: DataFrame, pixels_per_side: int = PIXELS_PER_SIDE) -> Grid
 
 def dense_pixels(pixels: DataFrame) -> DataFrame:
     """Exactly one row per time and pixel: repeats are averaged and absent rows added as nulls."""
-    return regrid(pixels, "par", GridAxes.scan(pixels, "par")).select(*GRID_KEYS, "par", "row_count")
+    dense = regrid(pixels, "par", GridAxes.scan(pixels, "par"))
+    return dense.select(*GRID_KEYS, "par", "row_count")
 
 
 def light_cells(pixels: DataFrame) -> DataFrame:

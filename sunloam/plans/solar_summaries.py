@@ -46,7 +46,8 @@ def rise_and_fall(monthly_curve: DataFrame) -> DataFrame:
 
 def peak_breadth(monthly_curve: DataFrame, fraction: float = 0.5) -> DataFrame:
     """The peak of the light curve, and the number of months that reach ``fraction`` of it."""
-    shape = monthly_curve.agg(curve("mean_dli").alias("values"), F.max("mean_dli").alias("peak_dli"))
+    peak = F.max("mean_dli").alias("peak_dli")
+    shape = monthly_curve.agg(curve("mean_dli").alias("values"), peak)
     near_peak = F.filter("values", lambda value: value >= fraction * F.col("peak_dli"))
     return shape.select("peak_dli", F.size(near_peak).cast("long").alias("broad_peak_months"))
 

@@ -53,7 +53,9 @@ def stress_hours(
     })
 
 
-def drought_spells(means: DataFrame, thresholds: ClimateThresholds = CLIMATE_THRESHOLDS) -> DataFrame:
+def drought_spells(
+    means: DataFrame, thresholds: ClimateThresholds = CLIMATE_THRESHOLDS
+) -> DataFrame:
     """One row per cell and unbroken run of drought months, with its full length."""
     dry = thresholds.is_dry(F.col("swvl2"))
     return (

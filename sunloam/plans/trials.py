@@ -1,7 +1,6 @@
 """Field trials beside the crop that was grown and the conditions that it met."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sunloam.operators.lookup import salted_join
 from sunloam.operators.series import GRID_KEYS

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunloam.jobs import build, features
+from sunloam.jobs import build, features, reports
 from sunloam.models import similarity
 from sunloam.operators import profile
 from sunloam.operators.grid import stack
@@ -11,59 +11,62 @@ from sunloam.runtime import output_folder, side_by_side
 from sunloam.sources.inputs import Inputs
 
 
-def full_extent_tables(inputs: Inputs) -> list[DataFrame]:
-    """The solar and the climate table of all the ground covered, as plans that store nothing."""
-    return side_by_side(
-        inputs.spark,
-        lambda: solar.solar_table(solar.daily_light(inputs.light())),
-        lambda: climate.climate_table(climate.monthly_features(climate.monthly_means(inputs.land()))),
-    )
+def _grids(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    inputs = Inputs(spark, folder)
+    return inputs.light(), inputs.land()
 
 
-def aligned_matrix(inputs: Inputs) -> DataFrame:
-    """The aligned matrix as a plan, so that a query computes only the columns that it needs."""
-    return matrix.matrix(*full_extent_tables(inputs))
+def _aligned(spark: SparkSession, folder: str) -> DataFrame:
+    return matrix.aligned_matrix(*_grids(spark, folder))
 
 
 def agro_climate_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the home box's 46-column matrix, pairing each month's light with the month before's climate."""
-    inputs, output = Inputs(spark, folder), output_folder(spark, output)
-    pixels, readings = inputs.light(), inputs.land()
+    """Store the home box's 46-column matrix, in which light meets the month before's climate."""
+    pixels, readings = _grids(spark, folder)
+    output = output_folder(spark, output)
     side_by_side(
         spark,
         lambda: features.store_solar(pixels, output),
         lambda: features.store_climate(readings, output),
     )
-    return features.store_matrix(spark, output, matrix.SHIFTED)
+    return features.merge_stored_tables(spark, output, matrix.SHIFTED)
 
 
-def agro_climate_matrix_aligned(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the matrix of all the ground covered, pairing equal months, one row per cell and month."""
-    inputs, output = Inputs(spark, folder), output_folder(spark, output)
-    return features.store_matrix_of(*full_extent_tables(inputs), output, matrix.ALIGNED)
+def agro_climate_matrix_aligned(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Store the matrix of all the ground covered, with one row per cell and calendar month."""
+    tables = matrix.full_extent_tables(*_grids(spark, folder))
+    return features.store_matrix(*tables, output_folder(spark, output), matrix.ALIGNED)
 
 
 def build_feature_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Build the five stored tables of the home box, keeping those an earlier run finished."""
-    return build.build_tables(spark, folder, output_folder(spark, output))
+    """Build the five stored tables of the home box, keeping those that an earlier run finished."""
+    return build.build_tables(Inputs(spark, folder), output_folder(spark, output))
+
+
+def home_region_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the home box's map layers, curves and summary figures, and return the figures."""
+    return reports.store_report(*_grids(spark, folder), output_folder(spark, output))
 
 
 def merge_key_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the month shift and half-even rounding lose or repeat in the merge."""
-    return matrix.key_audit(*full_extent_tables(Inputs(spark, folder)))
+    return matrix.key_audit(*matrix.full_extent_tables(*_grids(spark, folder)))
 
 
 def null_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The values still missing in the aligned matrix, per column and in total."""
-    columns = profile.column_profile(aligned_matrix(Inputs(spark, folder)))
+    columns = profile.column_profile(_aligned(spark, folder))
     return columns.select("column_name", "null_count", "total_null_count", "row_count")
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The shape, column types and filled counts of the solar, climate and crop tables."""
-    inputs = Inputs(spark, folder)
     (solar_table, climate_table), crop_table = side_by_side(
-        spark, lambda: full_extent_tables(inputs), lambda: crops.crop_table(inputs.catalogue())
+        spark,
+        lambda: matrix.full_extent_tables(*_grids(spark, folder)),
+        lambda: crops.crop_table(Inputs(spark, folder).catalogue()),
     )
     tables = {
         "solar_features_full_extent": solar_table,
@@ -76,8 +79,7 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def grid_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The sizes and extents of both grids, before and after coarsening, cropping and cleaning."""
-    inputs = Inputs(spark, folder)
-    pixels, readings = inputs.light(), inputs.land()
+    pixels, readings = _grids(spark, folder)
     cells = solar.cell_axes(pixels)
     grids = {
         "light_grid": pixels,
@@ -91,20 +93,19 @@ def grid_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def growing_windows(spark: SparkSession, folder: str) -> DataFrame:
     """For each cell, the longest season in which temperature, moisture and light all suit crops."""
-    return matrix.growing_windows(aligned_matrix(Inputs(spark, folder)))
+    return matrix.growing_windows(_aligned(spark, folder))
 
 
 def area_climate_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The main light, heat and drought figures of every planning area."""
-    inputs = Inputs(spark, folder)
-    return areas.area_summary(aligned_matrix(inputs), inputs.areas())
+    return areas.area_summary(Inputs(spark, folder).areas(), _aligned(spark, folder))
 
 
 def climate_zones(spark: SparkSession, folder: str) -> DataFrame:
     """Six agro-climate zones, learned from heat, seasonality, moisture and light."""
-    return similarity.climate_zones(aligned_matrix(Inputs(spark, folder)))
+    return similarity.climate_zones(_aligned(spark, folder))
 
 
 def climate_analogues(spark: SparkSession, folder: str) -> DataFrame:
     """For each cell, the five cells with the most similar growing climate."""
-    return similarity.climate_analogues(aligned_matrix(Inputs(spark, folder)))
+    return similarity.climate_analogues(_aligned(spark, folder))

@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunloam.jobs import ingest, updates
+from sunloam.functions.dates import midnight
+from sunloam.jobs import features, ingest, updates
 from sunloam.operators.grid import stack
-from sunloam.runtime import output_folder
+from sunloam.runtime import output_folder, side_by_side
 from sunloam.sources.grid_files import LAND, LIGHT
 from sunloam.sources.inputs import LAND_AXES, Inputs
 from sunloam.sources.schemas import LIGHT_GRID
@@ -20,7 +21,7 @@ LATER_DELIVERY_FROM = date(2025, 10, 1)
 
 def _two_deliveries(inputs: Inputs, cut: date) -> dict[str, DataFrame]:
     readings = inputs.land_deliveries()
-    earlier = F.col("received_at") < F.lit(cut.isoformat()).cast("timestamp_ntz")
+    earlier = F.col("received_at") < midnight(cut)
     return {f"before-{cut}": readings.where(earlier), f"from-{cut}": readings.where(~earlier)}
 
 
@@ -42,24 +43,51 @@ def land_files_ingest(spark: SparkSession, folder: str, output: str | None = Non
     return ingest.ingest_grid_files(files, LAND, output_folder(spark, output))
 
 
-def solar_features_from_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def solar_features_from_files(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store the home box's solar table and light grid, straight from the satellite files."""
     return ingest.solar_from_files(Inputs(spark, folder).grid_files(), output_folder(spark, output))
 
 
-def climate_features_from_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def climate_features_from_files(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store the home box's climate table, straight from the hourly files."""
-    return ingest.climate_from_files(Inputs(spark, folder).grid_files(), output_folder(spark, output))
+    files = Inputs(spark, folder).grid_files()
+    return ingest.climate_from_files(files, output_folder(spark, output))
+
+
+def agro_climate_matrix_from_files(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Store the home box's solar table, climate table and matrix, straight from the files."""
+    files, output = Inputs(spark, folder).grid_files(), output_folder(spark, output)
+    side_by_side(
+        spark,
+        lambda: ingest.solar_from_files(files, output),
+        lambda: ingest.climate_from_files(files, output),
+    )
+    return features.merge_stored_tables(spark, output)
+
+
+def downloads_to_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Turn gridded files and catalogue sheets into input tables that all other jobs can read."""
+    return ingest.ingest_downloads(Inputs(spark, folder), output_folder(spark, output))
 
 
 def crop_csv_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Read catalogue sheets with differing, untidy headers into one stored, typed table."""
-    return ingest.ingest_crop_sheets(Inputs(spark, folder).crop_files(), output_folder(spark, output))
+    files = Inputs(spark, folder).crop_files()
+    return ingest.ingest_crop_sheets(files, output_folder(spark, output))
 
 
-def crop_features_from_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def crop_features_from_csv(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store the crop table, straight from the catalogue sheets."""
-    return ingest.crops_from_sheets(Inputs(spark, folder).crop_files(), output_folder(spark, output))
+    files = Inputs(spark, folder).crop_files()
+    return ingest.crops_from_sheets(files, output_folder(spark, output))
 
 
 def flatten_light_tiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -13,7 +13,9 @@ def climate_features(spark: SparkSession, folder: str, output: str | None = None
     return features.store_climate(Inputs(spark, folder).land(), output_folder(spark, output))
 
 
-def climate_features_full_extent(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def climate_features_full_extent(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store the climate feature table of all complete cells, wherever they lie."""
     readings = Inputs(spark, folder).land()
     return features.store_climate(readings, output_folder(spark, output), box=None, gaps="cell")
@@ -131,7 +133,8 @@ def soil_moisture_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def drought_summary(spark: SparkSession, folder: str) -> DataFrame:
     """How many cells have any root-zone drought, and how many have it in consecutive months."""
-    return climate_summaries.drought(climate.drought_exposure(climate_monthly_features(spark, folder)))
+    exposure = climate.drought_exposure(climate_monthly_features(spark, folder))
+    return climate_summaries.drought(exposure)
 
 
 def soil_temperature_summary(spark: SparkSession, folder: str) -> DataFrame:

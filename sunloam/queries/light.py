@@ -21,9 +21,12 @@ def solar_features(spark: SparkSession, folder: str, output: str | None = None)
     return features.store_solar(Inputs(spark, folder).light(), output_folder(spark, output))
 
 
-def solar_features_full_extent(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def solar_features_full_extent(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store the solar feature table of all the ground that the light grid covers."""
-    return features.store_solar(Inputs(spark, folder).light(), output_folder(spark, output), box=None)
+    pixels = Inputs(spark, folder).light()
+    return features.store_solar(pixels, output_folder(spark, output), box=None)
 
 
 def dli_grid_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from sunloam.plans.crops import temperature_limits
-from sunloam.queries.combined import aligned_matrix
+from sunloam.plans.matrix import aligned_matrix
 from sunloam.runtime import output_folder
 from sunloam.sources import schemas
 from sunloam.sources.inputs import Inputs
@@ -11,43 +11,53 @@ from sunloam.streaming import land, light, trials
 from sunloam.streaming.landing import catch_up, replay
 
 
-def _land_stream(spark: SparkSession, folder: str, output: str) -> DataFrame:
-    return replay(Inputs(spark, folder).land_deliveries(), schemas.LAND_DELIVERIES, output)
-
-
-def stream_land_monthly_means(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_land_monthly_means(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Monthly air and soil means, kept current while the readings stream in."""
-    output = output_folder(spark, output)
-    catch_up(land.keep_monthly_means(_land_stream(spark, folder, output), output))
-    return land.monthly_means(spark, output)
+    home = f"{output_folder(spark, output)}/monthly_means_stream"
+    readings = replay(Inputs(spark, folder), "land_grid", schemas.LAND_GRID, home)
+    catch_up(land.keep_monthly_means(readings, home))
+    return land.monthly_means(spark, home)
 
 
-def stream_daily_stress_alerts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_daily_stress_alerts(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Daily heat, cold and drought alerts per cell, with very late readings set aside."""
-    output = output_folder(spark, output)
-    catch_up(land.keep_daily_alerts(_land_stream(spark, folder, output), output))
-    return land.daily_alerts(spark, output)
+    home = f"{output_folder(spark, output)}/alerts_stream"
+    readings = replay(Inputs(spark, folder), "land_grid", schemas.LAND_DELIVERIES, home)
+    catch_up(land.keep_daily_alerts(readings, home))
+    return land.daily_alerts(spark, home)
 
 
-def stream_latest_soil_state(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_latest_soil_state(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Each cell's current root-zone moisture and last drought hour, from out-of-order readings."""
-    output = output_folder(spark, output)
-    catch_up(land.keep_soil_state(_land_stream(spark, folder, output), output))
-    return land.soil_state(spark, output)
+    home = f"{output_folder(spark, output)}/soil_state_stream"
+    readings = replay(Inputs(spark, folder), "land_grid", land.SOIL_READINGS, home)
+    catch_up(land.keep_soil_state(readings, home))
+    return land.soil_state(spark, home)
 
 
-def stream_light_files_dli(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_light_files_dli(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """The regional light curve, kept current while satellite files land."""
-    output = output_folder(spark, output)
-    files = replay(Inputs(spark, folder).grid_files(), schemas.FILES, output)
-    catch_up(light.keep_light_curve(files, output))
-    return light.light_curve(spark, output)
+    home = f"{output_folder(spark, output)}/light_files_stream"
+    files = replay(Inputs(spark, folder), "grid_files", schemas.FILES, home)
+    catch_up(light.keep_light_curve(files, home))
+    return light.light_curve(spark, home)
 
 
-def stream_trial_conditions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def stream_trial_conditions(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Every field report once, with the growing conditions of its month and cell."""
-    inputs, output = Inputs(spark, folder), output_folder(spark, output)
-    reports = replay(inputs.trials(), schemas.CROP_TRIALS, output)
+    inputs, home = Inputs(spark, folder), f"{output_folder(spark, output)}/trials_stream"
+    reports = replay(inputs, "crop_trials", schemas.CROP_TRIALS, home)
     crops = temperature_limits(inputs.catalogue())
-    catch_up(trials.keep_trial_conditions(reports, crops, aligned_matrix(inputs), output))
-    return trials.trial_conditions(spark, output)
+    aligned = aligned_matrix(inputs.light(), inputs.land())
+    catch_up(trials.keep_trial_conditions(reports, crops, aligned, home))
+    return trials.trial_conditions(spark, home)

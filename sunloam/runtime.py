@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.checkpoint.compress": "true",
+    # A monthly row is small but costly, so even a small shuffle is worth sharing among all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

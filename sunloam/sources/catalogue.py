@@ -1,8 +1,5 @@
 """The columns of the crop catalogue, by the part that they play."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
 # Codes, authorities and other names of a crop. They say nothing about what it needs.
 METADATA_COLUMNS = ("ecoportcode", "auth", "famname", "syno", "comname")
 
@@ -41,14 +38,3 @@ CATALOGUE_COLUMNS = (
     *NUMBER_COLUMNS,
     *LIGHT_COLUMNS,
 )
-
-
-def tidy_headers(frame: DataFrame) -> DataFrame:
-    """Trim and lower-case the column names, keeping the first of those that then are equal."""
-    first_place: dict[str, int] = {}
-    for place, name in enumerate(frame.columns):
-        first_place.setdefault(name.strip().lower(), place)
-    if list(first_place) == frame.columns:
-        return frame
-    numbered = frame.toDF(*(f"_{place}" for place in range(len(frame.columns))))
-    return numbered.select(*(F.col(f"_{place}").alias(name) for name, place in first_place.items()))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sunloam.functions.columns import constant_array
 from sunloam.functions.text import missing_to_null, parse_number
+from sunloam.operators.columns import map_columns
 from sunloam.sources.catalogue import CATALOGUE_COLUMNS, NUMBER_COLUMNS, TEMPERATURE_COLUMNS
 
 # A sheet's records are dealt out in blocks of this many, so a huge sheet is shared by many tasks.
@@ -20,70 +21,72 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def _fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        in_quotes = field.startswith('"') & field.endswith('"')
-        return F.when(in_quotes, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})")), unquoted)
-
-
 def split_sheets(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
     """One row per record: ``path``, ``record_no`` and ``values`` in the catalogue's column order.
 
     ``reason`` is null for an accepted record. A rejected sheet is one row without a ``record_no``.
     """
-    records, header = F.col("records"), F.col("header")
-    lacking = F.array_except(constant_array(TEMPERATURE_COLUMNS, "string"), header)
-    sheets = (
-        files.select("path", F.regexp_extract_all(F.decode("content", encoding), F.lit(_RECORD), 0).alias("records"))
-        .withColumn("header", F.transform(_fields(F.get(records, 0)), lambda name: F.lower(F.trim(name))))
-        .withColumns({
-            "width": F.size(header),
-            "places": F.transform(
-                constant_array(CATALOGUE_COLUMNS, "string"),
-                lambda name: (F.array_position(header, name) - 1).cast("int"),
-            ),
-            "reason": F.when(F.size(records) == 0, "the file is empty").when(
-                F.size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, ", "))
-            ),
-        })
-    )
-    readable = F.isnull("reason")
-    block_starts = F.when(readable, F.sequence(F.lit(1), F.size(records), F.lit(RECORDS_PER_BLOCK)))
-    blocks = (
-        sheets.withColumn("first_no", F.explode_outer(block_starts))
-        .withColumn("records", F.slice(records, F.col("first_no") + 1, RECORDS_PER_BLOCK))
-        .drop("header")
-        .repartition("path", "first_no")
-    )
+    text = F.decode("content", encoding)
+    sheets = files.select("path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
+    in_order = F.transform("places", lambda place: missing_to_null(F.get("fields", place)))
     too_long = F.when(F.size("fields") > F.col("width"), "more fields than the header")
     return (
-        blocks.select("*", F.posexplode_outer(records).alias("offset", "record"))
-        .where(F.isnotnull("record") | ~readable)
+        _deal_out(_read_headers(sheets))
         .withColumn("fields", _fields(F.col("record")))
-        .select(
-            "path",
-            (F.col("first_no") + F.col("offset")).cast("long").alias("record_no"),
-            F.transform("places", lambda place: missing_to_null(F.get("fields", place))).alias("values"),
-            F.coalesce("reason", too_long).alias("reason"),
-        )
+        .withColumns({"values": in_order, "reason": F.coalesce("reason", too_long)})
+        .select("path", "record_no", "values", "reason")
     )
 
 
 def accepted_records(records: DataFrame) -> DataFrame:
     """The accepted records under the catalogue's column names, with numbers as doubles."""
-    first = CATALOGUE_COLUMNS.index(NUMBER_COLUMNS[0])
-    numbers = F.transform(F.slice("values", first + 1, len(NUMBER_COLUMNS)), parse_number)
-    columns = (
-        f"numbers[{place - first}] AS {name}" if name in NUMBER_COLUMNS else f"values[{place}] AS {name}"
-        for place, name in enumerate(CATALOGUE_COLUMNS)
-    )
-    accepted = records.where(F.isnull("reason")).withColumn("numbers", numbers)
-    return accepted.selectExpr("path", "record_no", *columns)
+    columns = (f"values[{place}] AS {name}" for place, name in enumerate(CATALOGUE_COLUMNS))
+    texts = records.where(F.isnull("reason")).selectExpr("path", "record_no", *columns)
+    return map_columns(texts, {parse_number: NUMBER_COLUMNS})
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """The rejected sheets and records, with their reason."""
     return records.where(F.isnotnull("reason")).select("path", "record_no", "reason")
+
+
+def _read_headers(sheets: DataFrame) -> DataFrame:
+    """Add each header's ``width``, the ``places`` of the catalogue's columns and any ``reason``."""
+    names = F.transform(_fields(F.get("records", 0)), lambda name: F.lower(F.trim(name)))
+    places = F.transform(
+        constant_array(CATALOGUE_COLUMNS, "string"),
+        lambda name: (F.array_position("header", name) - 1).cast("int"),
+    )
+    lacking = F.array_except(constant_array(TEMPERATURE_COLUMNS, "string"), "header")
+    reason = F.when(F.size("records") == 0, "the file is empty").when(
+        F.size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, ", "))
+    )
+    return (
+        sheets.withColumn("header", names)
+        .withColumns({"width": F.size("header"), "places": places, "reason": reason})
+        .drop("header")
+    )
+
+
+def _deal_out(sheets: DataFrame) -> DataFrame:
+    """One row per ``record`` after the header of an accepted sheet, and one per rejected sheet."""
+    accepted = F.isnull("reason")
+    starts = F.when(accepted, F.sequence(F.lit(1), F.size("records"), F.lit(RECORDS_PER_BLOCK)))
+    return (
+        sheets.withColumn("first_no", F.explode_outer(starts))
+        .withColumn("records", F.slice("records", F.col("first_no") + 1, RECORDS_PER_BLOCK))
+        .repartition("path", "first_no")
+        .select("*", F.posexplode_outer("records").alias("offset", "record"))
+        .where(F.isnotnull("record") | ~accepted)
+        .withColumn("record_no", (F.col("first_no") + F.col("offset")).cast("long"))
+    )
+
+
+def _fields(record: Column) -> Column:
+    def unquoted(field: Column) -> Column:
+        inner = F.substring(field, 2, F.length(field) - 2)
+        in_quotes = field.startswith('"') & field.endswith('"')
+        return F.when(in_quotes, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+    after_commas = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    return F.transform(after_commas, unquoted)

@@ -16,6 +16,11 @@ class Folder:
     spark: SparkSession
     path: str
 
+    def has(self, name: str) -> bool:
+        """Whether it has an entry of that name."""
+        system, path = self._resolve(f"{self.path}/{name}")
+        return system.exists(path)
+
     def names(self) -> list[str]:
         """The names of its entries, sorted; none if the folder doesn't exist."""
         system, path = self._resolve(self.path)

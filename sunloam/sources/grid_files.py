@@ -5,7 +5,7 @@ into rows, unpacking values and decoding times is Spark's work, shared with the
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from sunloam.functions.columns import named
 from sunloam.functions.coordinates import Box
 from sunloam.functions.packing import decode_time
-from sunloam.sources.netcdf import UnreadableFile, UnsupportedFile, Variable, read_variables
+from sunloam.operators.series import GRID_KEYS
+from sunloam.sources.netcdf import RejectedFile, Variable, read_variables
 from sunloam.sources.schemas import LAND_VARIABLES
 from sunloam.sources.tiles import flatten
 
-# The most values of one variable in a block, and in a batch of blocks on its way to the JVM.
+# About the most values of one variable in a block, and in a batch of blocks.
 BLOCK_VALUES = 2**16
 
 _VERDICT = (
@@ -30,6 +32,8 @@ _VERDICT = (
     " time_units string, time_ends array<double>"
 )
 _BLOCK_AXES = "time_values array<double>, lats array<double>, lons array<double>"
+
+# The fields of a packing, each with the attribute that a file keeps it in.
 _PACKING = {"scale_factor": "scale_factor", "add_offset": "add_offset", "fill_value": "_FillValue"}
 
 
@@ -38,13 +42,15 @@ class Product:
     """A kind of gridded file.
 
     In ``pattern``, a star matches anything but a slash. ``axes`` names the file's time, latitude
-    and longitude, and ``variables`` maps the columns of the long table to its variables.
+    and longitude, and ``variables`` maps the columns of the long table to its variables. With
+    ``hdf5``, NetCDF-4 files are decoded too, which needs the ``netCDF4`` package.
     """
 
     name: str
     pattern: str
     axes: tuple[str, str, str]
     variables: Mapping[str, str]
+    hdf5: bool = False
 
     def matches(self, path: Column) -> Column:
         return path.rlike(rf"\A{'[^/]*'.join(map(re.escape, self.pattern.split('*')))}\z")
@@ -52,19 +58,12 @@ class Product:
 
 LIGHT = Product("light", "PARmm2025*.nc", ("time", "lat", "lon"), {"par": "PAR"})
 LAND = Product(
-    "land", "ST/*.nc", ("valid_time", "latitude", "longitude"), {name: name for name in LAND_VARIABLES}
+    "land", "ST/*.nc", ("valid_time", "latitude", "longitude"), {one: one for one in LAND_VARIABLES}
 )
 
 
-class _IncompleteFile(Exception):
-    """The file lacks a variable of its product."""
-
-
-_STATUSES = {UnsupportedFile: "unsupported", UnreadableFile: "unreadable", _IncompleteFile: "incomplete"}
-
-
-def inspect_files(files: DataFrame, products: Sequence[Product], hdf5: bool = False) -> DataFrame:
-    """One row per file: its ``product``, its ``status`` and the ``reason`` if it can't be ingested.
+def inspect_files(files: DataFrame, products: Sequence[Product]) -> DataFrame:
+    """One row per file: its ``product``, its ``status`` and any ``reason`` against ingesting it.
 
     The status is ``ok``, ``ignored``, ``unsupported``, ``unreadable`` or ``incomplete``. Sound
     files also get the lengths of their axes. No file stops the query.
@@ -76,29 +75,22 @@ def inspect_files(files: DataFrame, products: Sequence[Product], hdf5: bool = Fa
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for (path, content), name in zip(_contents(batch), batch["product"].to_pylist()):
-                verdict = _open(content, by_name[name], hdf5)[0] if name else {"status": "ignored"}
+            for (path, content), name in zip(_contents([batch]), batch["product"].to_pylist()):
+                verdict = _open(content, by_name[name])[0] if name else {"status": "ignored"}
                 rows.append({"path": path, "product": name, **verdict})
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     product = F.coalesce(*(F.when(one.matches(F.col("path")), one.name) for one in products))
-    named = files.select("path", product.alias("product"), F.when(product.isNotNull(), F.col("content")).alias("content"))
-    return _check_times(named.mapInArrow(inspect, schema)).select(
-        "path", "product", "status", "reason", "time_count", "lat_count", "lon_count"
-    )
-
-
-def rejected_files(verdicts: DataFrame) -> DataFrame:
-    """The files of a product that can't be ingested, from ``inspect_files`` or ``packed_blocks``."""
-    return verdicts.where(F.isnotnull("reason")).select("path", "status", "reason")
+    wanted = F.when(product.isNotNull(), F.col("content"))
+    sorted_files = files.select("path", product.alias("product"), wanted.alias("content"))
+    sound = F.col("status") == "ok"
+    lengths = {f"{axis}_count": F.when(sound, F.col(f"{axis}_count")) for axis in GRID_KEYS}
+    verdicts = _check_times(sorted_files.mapInArrow(inspect, schema))
+    return verdicts.select("path", "product", "status", "reason", *named(lengths))
 
 
 def packed_blocks(
-    files: DataFrame,
-    product: Product,
-    box: Box | None = None,
-    hdf5: bool = False,
-    block_values: int = BLOCK_VALUES,
+    files: DataFrame, product: Product, box: Box | None = None, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
     """The product's sound files as blocks of packed values, and a row for each rejected one.
 
@@ -107,25 +99,29 @@ def packed_blocks(
     packing = f"struct<{', '.join(f'{field} double' for field in _PACKING)}>"
     values = (f"{name} array<double>, {name}_packing {packing}" for name in product.variables)
     schema = StructType.fromDDL(", ".join([_VERDICT, _BLOCK_AXES, *values]))
-    arrow_schema = to_arrow_schema(schema)
+    arrow_schema, first_column = to_arrow_schema(schema), next(iter(product.variables))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, pending = [], 0
-            for path, content in _contents(batch):
-                verdict, variables = _open(content, product, hdf5)
-                for size, block in _blocks(variables, product, box, block_values) if variables else [(1, {})]:
-                    rows.append({"path": path, **verdict, **block})
-                    pending += size
-                    if pending >= block_values:
-                        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-                        rows, pending = [], 0
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        rows, pending = [], 0
+        for path, content in _contents(batches):
+            verdict, variables = _open(content, product)
+            for block in _blocks(variables, product, box, block_values) if variables else [{}]:
+                rows.append({"path": path, **verdict, **block})
+                pending += len(block[first_column]) if block else 1
+                if pending >= block_values:
+                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+                    rows, pending = [], 0
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     selected = files.where(product.matches(F.col("path"))).select("path", "content")
     return _check_times(selected.mapInArrow(cut, schema))
 
 
+def rejected_files(verdicts: DataFrame) -> DataFrame:
+    """The files that can't be ingested, from ``inspect_files`` or ``packed_blocks``."""
+    return verdicts.where(F.isnotnull("reason")).select("path", "status", "reason")
+
+
 def long_rows(blocks: DataFrame, product: Product) -> DataFrame:
     """One row per sound file, time and pixel: ``path``, the product's axes and its variables."""
     area = F.size("lats") * F.size("lons")
@@ -149,39 +145,48 @@ def _check_times(verdicts: DataFrame) -> DataFrame:
     }).drop("time_ends")
 
 
-def _contents(batch: pa.RecordBatch) -> Iterator[tuple[str, memoryview]]:
-    for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-        yield path, memoryview(content.as_buffer() or b"").cast("B")
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
+    for batch in batches:
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            yield path, memoryview(content.as_buffer() or b"").cast("B")
 
 
-def _open(content: memoryview, product: Product, hdf5: bool) -> tuple[dict[str, Any], dict[str, Variable]]:
+def _open(content: memoryview, product: Product) -> tuple[dict[str, Any], dict[str, Variable]]:
     """The verdict on a file and, if it is sound, its variables."""
     try:
-        variables = read_variables(content, hdf5)
-        if absent := [name for name in (*product.axes, *product.variables.values()) if name not in variables]:
-            raise _IncompleteFile(f"it lacks {', '.join(absent)}")
-        axes = [variables[name] for name in product.axes]
-        spanned = [axis.dimensions for axis in axes]
-        for name in product.variables.values():
-            if [(dimension,) for dimension in variables[name].dimensions] != spanned:
-                raise UnreadableFile(f"{name} doesn't lie on time, latitude and longitude")
-        if any(variables[name].values.dtype.kind not in "iuf" for name in (*product.axes, *product.variables.values())):
-            raise UnreadableFile("it has text in place of numbers")
-    except tuple(_STATUSES) as problem:
-        return {"status": _STATUSES[type(problem)], "reason": str(problem)}, {}
-    times, units = _doubles(axes[0].values[:]), axes[0].attributes.get("units")
-    return {
+        variables = read_variables(content, product.hdf5)
+        _check_layout(variables, product)
+    except RejectedFile as rejection:
+        return {"status": rejection.status, "reason": rejection.reason}, {}
+    time, lat, lon = (variables[name] for name in product.axes)
+    times, units = _doubles(time.values[:]), time.attributes.get("units")
+    verdict = {
         "status": "ok",
-        **{f"{name}_count": len(axis.values) for name, axis in zip(("time", "lat", "lon"), axes)},
+        "time_count": len(times),
+        "lat_count": len(lat.values),
+        "lon_count": len(lon.values),
         "time_units": units if isinstance(units, str) else None,
         "time_ends": [times.min(), times.max()] if len(times) else [],
-    }, variables
+    }
+    return verdict, variables
+
+
+def _check_layout(variables: Mapping[str, Variable], product: Product) -> None:
+    needed = (*product.axes, *product.variables.values())
+    if absent := [name for name in needed if name not in variables]:
+        raise RejectedFile("incomplete", f"it lacks {', '.join(absent)}")
+    if any(np.dtype(variables[name].values.dtype).kind not in "iuf" for name in needed):
+        raise RejectedFile("unreadable", "it has text in place of numbers")
+    spanned = [variables[name].dimensions for name in product.axes]
+    for name in product.variables.values():
+        if [(dimension,) for dimension in variables[name].dimensions] != spanned:
+            raise RejectedFile("unreadable", f"{name} doesn't lie on time, latitude and longitude")
 
 
 def _blocks(
     variables: Mapping[str, Variable], product: Product, box: Box | None, block_values: int
-) -> Iterator[tuple[int, dict[str, Any]]]:
-    """Runs of times, or for a large map bands of latitudes, each with its number of values."""
+) -> Iterator[dict[str, Any]]:
+    """A file's part of the box, cut into runs of times or, for a large map, bands of latitudes."""
     times, lats, lons = (_doubles(variables[name].values[:]) for name in product.axes)
     rows = _inside(lats, box.lat_min, box.lat_max) if box else range(len(lats))
     cols = _inside(lons, box.lon_min, box.lon_max) if box else range(len(lons))
@@ -196,8 +201,8 @@ def _blocks(
             block = {"time_values": times[during], "lats": lats[along], "lons": lons[across]}
             for column, name in product.variables.items():
                 block[column] = _doubles(variables[name].values[during, along, across]).ravel()
-                block[f"{column}_packing"] = _packing(variables[name])
-            yield len(times[during]) * len(lats[along]) * len(cols), block
+                block[f"{column}_packing"] = _packing(variables[name].attributes)
+            yield block
 
 
 def _inside(axis: np.ndarray, low: float, high: float) -> range:
@@ -205,9 +210,13 @@ def _inside(axis: np.ndarray, low: float, high: float) -> range:
     return range(places[0], places[-1] + 1) if len(places) else range(0)
 
 
-def _packing(variable: Variable) -> dict[str, float]:
-    found = {field: np.ravel(variable.attributes.get(name, [])) for field, name in _PACKING.items()}
-    return {field: float(value[0]) for field, value in found.items() if value.size and value.dtype.kind in "iuf"}
+def _packing(attributes: Mapping[str, Any]) -> dict[str, float]:
+    found = {field: np.ravel(attributes.get(name, "")) for field, name in _PACKING.items()}
+    return {
+        field: float(values[0])
+        for field, values in found.items()
+        if values.size and values.dtype.kind in "iuf"
+    }
 
 
 def _doubles(values: Any) -> np.ndarray:

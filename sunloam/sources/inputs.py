@@ -1,10 +1,14 @@
-"""A folder of input tables, each stored as ``NAME.parquet``."""
+"""A folder of inputs: tables stored as ``NAME.parquet``, or files as they were downloaded."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sunloam.functions.dates import midnight
 from sunloam.sources import schemas
+from sunloam.sources.folder import Folder
 from sunloam.sources.schemas import Schema, conform
 
 # The land supplier's names for the axes, and ours.
@@ -23,40 +27,39 @@ def land_readings(land_grid: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """Each method reads one table and checks its columns, so a bad delivery fails before any work."""
+    """Each method reads one input and checks its columns, so a bad one fails before any work.
+
+    Annual figures cover all the months that a job is given. For an archive of several years,
+    ``year`` restricts the two grids to one of them.
+    """
 
     spark: SparkSession
     folder: str
-
-    def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
-
-    def raw(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(table))
+    year: int | None = None
 
     def light(self) -> DataFrame:
         """Monthly radiation by pixel."""
-        return light_pixels(self.raw("light_grid"))
+        return self._in_year(light_pixels(self.raw("light_grid")))
 
     def land(self) -> DataFrame:
         """Hourly air and soil readings by cell."""
-        return land_readings(self.raw("land_grid"))
+        return self._in_year(land_readings(self.raw("land_grid")))
 
     def land_deliveries(self) -> DataFrame:
         """The readings under the supplier's names, with ensemble member and time of arrival."""
-        return conform(self.raw("land_grid"), schemas.LAND_DELIVERIES, "land_grid", ["number"])
+        return self.checked("land_grid", schemas.LAND_DELIVERIES)
 
     def light_tiles(self) -> DataFrame:
         """Reprocessed and newer light, as packed arrays."""
-        return self._checked("light_tiles", schemas.LIGHT_TILES)
+        return self.checked("light_tiles", schemas.LIGHT_TILES)
 
     def grid_files(self) -> DataFrame:
-        """A download folder of gridded files, one row per file."""
-        return self._checked("grid_files", schemas.FILES)
+        """The downloaded gridded files, one row per file."""
+        return self._files("grid_files", "*.nc")
 
     def crop_files(self) -> DataFrame:
-        """Catalogue sheets as CSV files, one row per file."""
-        return self._checked("crop_files", schemas.FILES)
+        """The catalogue sheets, one row per CSV file."""
+        return self._files("crop_files", "*.csv")
 
     def catalogue(self) -> DataFrame:
         """The crop catalogue as typed in. Its columns vary, so cleaning checks them."""
@@ -64,15 +67,38 @@ class Inputs:
 
     def trials(self) -> DataFrame:
         """Field ratings of how well a crop stood."""
-        return self._checked("crop_trials", schemas.CROP_TRIALS)
+        return self.checked("crop_trials", schemas.CROP_TRIALS)
 
     def areas(self) -> DataFrame:
         """The boxes that planners report on."""
-        return self._checked("planning_areas", schemas.PLANNING_AREAS)
+        return self.checked("planning_areas", schemas.PLANNING_AREAS)
 
     def area_crops(self) -> DataFrame:
         """The candidate crops of each area."""
-        return self._checked("area_crops", schemas.AREA_CROPS)
+        return self.checked("area_crops", schemas.AREA_CROPS)
 
-    def _checked(self, table: str, schema: Schema) -> DataFrame:
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def raw(self, table: str) -> DataFrame:
+        return self.spark.read.parquet(self.path(table))
+
+    def checked(self, table: str, schema: Schema) -> DataFrame:
         return conform(self.raw(table), schema, table)
+
+    def fingerprint(self, table: str) -> str:
+        """A value that changes with the table's files."""
+        return Folder(self.spark, self.path(table)).fingerprint()
+
+    def _files(self, table: str, name_pattern: str) -> DataFrame:
+        """Files kept as the rows of a table or, without that table, lying in the folder itself."""
+        folder = Folder(self.spark, self.folder)
+        if folder.has(f"{table}.parquet"):
+            return self.checked(table, schemas.FILES)
+        return folder.files(name_pattern).select(*schemas.FILES)
+
+    def _in_year(self, grid: DataFrame) -> DataFrame:
+        if self.year is None:
+            return grid
+        start, end = (midnight(date(year, 1, 1)) for year in (self.year, self.year + 1))
+        return grid.where((F.col("time") >= start) & (F.col("time") < end))

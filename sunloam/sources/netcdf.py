@@ -12,59 +12,87 @@ import numpy as np
 _HDF5_MAGIC = b"\x89HDF"
 
 # From the classic format's specification: the width of a data offset by the file's first bytes,
-# the tags of the header's three lists, and the types of values by their number.
+# the tags of the header's three lists, and the types of values, numbered from 1.
 _OFFSET_WIDTHS = {b"CDF\x01": 4, b"CDF\x02": 8}
 _DIMENSIONS, _VARIABLES, _ATTRIBUTES = 10, 11, 12
-_TYPES = {number: np.dtype(name) for number, name in enumerate(("i1", "S1", ">i2", ">i4", ">f4", ">f8"), 1)}
+_TYPES = dict(enumerate(map(np.dtype, ("i1", "S1", ">i2", ">i4", ">f4", ">f8")), start=1))
 _UNCOUNTED_RECORDS = 2**32 - 1
 
 
 class Variable(NamedTuple):
     dimensions: tuple[str, ...]
     attributes: dict[str, Any]
-    values: Any
+    values: np.ndarray
 
 
-class UnsupportedFile(Exception):
-    """The file is HDF5-based, and such files aren't being decoded."""
+class RejectedFile(Exception):
+    """A file that can't be ingested: ``status`` classes the fault and ``reason`` describes it."""
 
-
-class UnreadableFile(Exception):
-    """The file is damaged, cut off, or no NetCDF file at all."""
+    def __init__(self, status: str, reason: str) -> None:
+        super().__init__(status, reason)
+        self.status, self.reason = status, reason
 
 
 def read_variables(content: memoryview, hdf5: bool = False) -> dict[str, Variable]:
-    """The file's variables by name. Values are views that copy nothing until they are sliced."""
+    """The file's variables by name. Those of a classic file are views that copy nothing."""
     if content[:4] != _HDF5_MAGIC:
         return _read_classic(content)
     if not hdf5:
-        raise UnsupportedFile("an HDF5-based file")
+        raise RejectedFile("unsupported", "an HDF5-based file")
+    return _read_hdf5(content)
+
+
+def _read_hdf5(content: memoryview) -> dict[str, Variable]:
     try:
         import netCDF4
     except ImportError as error:
-        raise UnsupportedFile("an HDF5-based file, and netCDF4 isn't installed") from error
+        raise RejectedFile("unsupported", "an HDF5-based file needs netCDF4") from error
+    # Everything is inflated here, so a damaged chunk rejects the file before it has given rows.
     try:
-        dataset = netCDF4.Dataset("in-memory", memory=content)
-    except OSError as error:
-        raise UnreadableFile(f"a damaged HDF5-based file: {error}") from error
-    dataset.set_auto_maskandscale(False)
-    return {
-        name: Variable(found.dimensions, {key: found.getncattr(key) for key in found.ncattrs()}, found)
-        for name, found in dataset.variables.items()
-    }
+        with netCDF4.Dataset("in-memory", memory=content) as dataset:
+            dataset.set_auto_maskandscale(False)
+            return {
+                name: Variable(
+                    found.dimensions,
+                    {key: found.getncattr(key) for key in found.ncattrs()},
+                    np.asarray(found[...]),
+                )
+                for name, found in dataset.variables.items()
+            }
+    except (OSError, RuntimeError) as error:
+        raise RejectedFile("unreadable", f"a damaged HDF5-based file: {error}") from error
+
+
+class _Declared(NamedTuple):
+    """A variable as the header declares it. The record dimension has the length 0."""
+
+    name: str
+    axes: list[tuple[str, int]]
+    attributes: dict[str, Any]
+    kind: np.dtype
+    begin: int
+
+    @property
+    def in_records(self) -> bool:
+        return bool(self.axes) and self.axes[0][1] == 0
+
+    @property
+    def strides(self) -> list[int]:
+        lengths = [length for _, length in self.axes]
+        return [self.kind.itemsize * math.prod(lengths[i + 1 :]) for i in range(len(lengths))]
 
 
 class _Header:
     """A cursor over the header of a classic file."""
 
     def __init__(self, content: memoryview) -> None:
-        self._content, self._position = content, 0
+        self._content, self._position = content, 4
 
     def take(self, size: int) -> memoryview:
         start = self._position
         self._position += size + -size % 4
         if self._position > len(self._content):
-            raise UnreadableFile("too short for its header")
+            raise RejectedFile("unreadable", "too short for its header")
         return self._content[start : start + size]
 
     def number(self, width: int = 4) -> int:
@@ -73,71 +101,63 @@ class _Header:
     def name(self) -> str:
         return str(self.take(self.number()), "utf-8", "replace")
 
-    def value_type(self) -> np.dtype:
+    def choice(self, options: dict[int, Any]) -> Any:
         number = self.number()
-        if number not in _TYPES:
-            raise UnreadableFile("a damaged header")
-        return _TYPES[number]
+        if number not in options:
+            raise RejectedFile("unreadable", "a damaged header")
+        return options[number]
 
     def entries(self, tag: int) -> range:
         found, count = self.number(), self.number()
         if found != tag and (found, count) != (0, 0):
-            raise UnreadableFile("a damaged header")
+            raise RejectedFile("unreadable", "a damaged header")
         return range(count)
 
     def attributes(self) -> dict[str, Any]:
         attributes = {}
         for _ in self.entries(_ATTRIBUTES):
-            name, kind = self.name(), self.value_type()
+            name, kind = self.name(), self.choice(_TYPES)
             data = self.take(self.number() * kind.itemsize)
-            is_text = kind.kind == "S"
-            attributes[name] = str(data, "utf-8", "replace").rstrip("\0") if is_text else np.frombuffer(data, kind)
+            if kind.kind == "S":
+                attributes[name] = str(data, "utf-8", "replace").rstrip("\0")
+            else:
+                attributes[name] = np.frombuffer(data, kind)
         return attributes
 
+    def variable(self, dimensions: dict[int, tuple[str, int]], offset_width: int) -> _Declared:
+        name, axes = self.name(), [self.choice(dimensions) for _ in range(self.number())]
+        attributes, kind, _padded_size = self.attributes(), self.choice(_TYPES), self.number()
+        return _Declared(name, axes, attributes, kind, self.number(offset_width))
+
 
 def _read_classic(content: memoryview) -> dict[str, Variable]:
     offset_width = _OFFSET_WIDTHS.get(bytes(content[:4]))
     if offset_width is None:
-        raise UnreadableFile("not a NetCDF classic file")
-    header = _Header(content[4:])
+        raise RejectedFile("unreadable", "not a NetCDF classic file")
+    header = _Header(content)
     records = header.number()
-    axes = [(header.name(), header.number()) for _ in header.entries(_DIMENSIONS)]
+    dimensions = {index: (header.name(), header.number()) for index in header.entries(_DIMENSIONS)}
     header.attributes()
-    declared = []
-    for _ in header.entries(_VARIABLES):
-        name, ids = header.name(), [header.number() for _ in range(header.number())]
-        if any(index >= len(axes) for index in ids):
-            raise UnreadableFile("a damaged header")
-        attributes, kind, _ = header.attributes(), header.value_type(), header.number()
-        declared.append((name, [axes[i] for i in ids], attributes, kind, header.number(offset_width)))
-
-    # Variables along the record dimension, declared with length 0, take turns record by record.
-    slabs = {
-        begin: kind.itemsize * math.prod(length for _, length in own[1:])
-        for _, own, _, kind, begin in declared
-        if own and own[0][1] == 0
-    }
-    record_size = sum(size + (-size % 4 if len(slabs) > 1 else 0) for size in slabs.values())
-    if records == _UNCOUNTED_RECORDS:
-        records = max(len(content) - min(slabs), 0) // record_size if record_size else 0
-
-    variables = {}
-    for name, own, attributes, kind, begin in declared:
-        shape = [length or records for _, length in own]
-        strides = [kind.itemsize * math.prod(shape[place + 1 :]) for place in range(len(shape))]
-        if own and own[0][1] == 0:
-            strides[0] = record_size
-        variables[name] = Variable(
-            tuple(axis for axis, _ in own), attributes, _view(content, begin, kind, shape, strides)
-        )
-    return variables
-
-
-def _view(content: memoryview, begin: int, kind: np.dtype, shape: list[int], strides: list[int]) -> np.ndarray:
-    last = begin + sum((length - 1) * stride for length, stride in zip(shape, strides))
-    if 0 not in shape and last + kind.itemsize > len(content):
-        raise UnreadableFile("too short for the data that it declares")
+    declared = [header.variable(dimensions, offset_width) for _ in header.entries(_VARIABLES)]
+
+    # A record holds one slab of each record variable, padded to four bytes unless it is alone.
+    slabs = [one.strides[0] for one in declared if one.in_records]
+    record_size = slabs[0] if len(slabs) == 1 else sum(size + -size % 4 for size in slabs)
+    if records == _UNCOUNTED_RECORDS and record_size:
+        first = min(one.begin for one in declared if one.in_records)
+        records = max(len(content) - first, 0) // record_size
+    return {one.name: _view(content, one, records, record_size) for one in declared}
+
+
+def _view(content: memoryview, variable: _Declared, records: int, record_size: int) -> Variable:
+    shape, strides = [length for _, length in variable.axes], variable.strides
+    if variable.in_records:
+        shape[0], strides[0] = records, record_size
+    last = variable.begin + sum((length - 1) * stride for length, stride in zip(shape, strides))
+    if all(shape) and last + variable.kind.itemsize > len(content):
+        raise RejectedFile("unreadable", "too short for the data that it declares")
     try:
-        return np.empty(shape, kind) if 0 in shape else np.ndarray(shape, kind, content, begin, strides)
+        values = np.ndarray(shape, variable.kind, content, variable.begin * all(shape), strides)
     except (ValueError, OverflowError) as error:
-        raise UnreadableFile("a damaged header") from error
+        raise RejectedFile("unreadable", "a damaged header") from error
+    return Variable(tuple(name for name, _ in variable.axes), variable.attributes, values)

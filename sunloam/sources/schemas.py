@@ -1,6 +1,6 @@
 """The columns of the input and feature tables, and the check that a frame has them."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,9 @@ LAND_VARIABLES = ("t2m", "stl1", "stl2", "swvl1", "swvl2")
 # The columns in which NaN stands for a missing value.
 MEASUREMENTS = ("par", *LAND_VARIABLES)
 
+# Only an ensemble has members.
+OPTIONAL = ("number",)
+
 _GRID_KEYS = {"time": "timestamp_ntz", "lat": "double", "lon": "double"}
 
 LIGHT_GRID = {**_GRID_KEYS, "par": "double"}
@@ -135,19 +138,17 @@ def ddl(schema: Schema) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in schema.items())
 
 
-def conform(
-    frame: DataFrame, schema: Schema, table: str, optional: Collection[str] = ()
-) -> DataFrame:
+def conform(frame: DataFrame, schema: Schema, table: str) -> DataFrame:
     """Exactly the columns of ``schema``, or a ``SchemaError`` that names every problem.
 
-    Names match in any case, narrow numbers are widened, NaN measurements become null, and absent
-    ``optional`` columns are added as nulls.
+    Names match in any case, narrow numbers are widened, NaN measurements become null, and an absent
+    optional column is added as nulls.
     """
     found = {name.lower(): (name, kind) for name, kind in frame.dtypes}
     columns, problems = [], []
     for name, wanted in schema.items():
         source, kind = found.get(name.lower(), (None, None))
-        if source is None and name in optional:
+        if source is None and name in OPTIONAL:
             columns.append(F.lit(None).cast(wanted).alias(name))
         elif source is None:
             problems.append(f"column {name} is absent")

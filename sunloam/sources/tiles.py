@@ -5,13 +5,16 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunloam.functions.columns import named
 from sunloam.functions.packing import decode_time, unpack
 
 # Light tiles must spell their time units in exactly this form.
 _TILE_TIME_UNITS = r"\A[a-z]+ since [0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
-def flatten(tiles: DataFrame, keep: Sequence[str], variables: Mapping[str, tuple[str, str]]) -> DataFrame:
+def flatten(
+    tiles: DataFrame, keep: Sequence[str], variables: Mapping[str, tuple[str, str]]
+) -> DataFrame:
     """One row per tile and pixel: the ``keep`` columns, ``lat``, ``lon`` and unpacked variables.
 
     Tiles have the axes ``lats`` and ``lons``. ``variables`` maps each result column to the columns
@@ -24,13 +27,13 @@ def flatten(tiles: DataFrame, keep: Sequence[str], variables: Mapping[str, tuple
         for name, (stored, _) in variables.items()
     ]
     packings = [packing for _, packing in variables.values()]
-    values = (unpack(F.col(name), F.col(packing)).alias(name) for name, packing in zip(variables, packings))
+    values = {name: unpack(F.col(name), F.col(how)) for name, how in zip(variables, packings)}
     return (
         tiles.select("*", F.posexplode("lats").alias("line", "lat"))
         .select(*keep, "lat", *packings, "lons", *on_line)
         .select("*", F.posexplode("lons").alias("pixel", "lon"))
         .withColumns({name: F.get(name, "pixel") for name in variables})
-        .select(*keep, "lat", "lon", *values)
+        .select(*keep, "lat", "lon", *named(values))
     )
 
 
@@ -50,7 +53,7 @@ def _with_verdict(light_tiles: DataFrame) -> DataFrame:
 
 
 def tile_pixels(light_tiles: DataFrame) -> DataFrame:
-    """The pixels of the sound light tiles. Re-sent tiles are dropped while they are still packed."""
+    """The pixels of the sound light tiles. Re-sent tiles are dropped while still packed."""
     sound = _with_verdict(light_tiles.dropDuplicates(["tile_id"])).where(F.isnull("reason"))
     return flatten(sound, ["tile_id", "received_at", "time"], {"par": ("packed", "packing")})
 

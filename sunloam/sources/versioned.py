@@ -50,13 +50,18 @@ class VersionedTable:
         if delivery in version["deliveries"]:
             return
         if version["partitions"]:
-            touched = {name for (name,) in rows.select(partition.cast("string")).distinct().collect()}
-            rows = self._read(version, touched & version["partitions"].keys()).unionByName(rows)
+            touched = rows.select(partition.alias("part")).distinct().selectExpr("string(part)")
+            stored = {name for (name,) in touched.collect()} & version["partitions"].keys()
+            rows = self._read(version, stored).unionByName(rows)
         merged, folder = combine(rows), self._new_folder()
-        merged.withColumn("part", partition).write.partitionBy("part").parquet(f"{self._path}/{folder}")
-        written = Folder(self._spark, f"{self._path}/{folder}").names()
-        partitions = {name.removeprefix("part="): f"{folder}/{name}" for name in written if name.startswith("part=")}
-        self._publish(version, delivery, merged.schema, partitions)
+        target = Folder(self._spark, f"{self._path}/{folder}")
+        merged.withColumn("part", partition).write.partitionBy("part").parquet(target.path)
+        written = {
+            name.removeprefix("part="): f"{folder}/{name}"
+            for name in target.names()
+            if name.startswith("part=")
+        }
+        self._publish(version, delivery, merged.schema, written)
 
     def append(self, delivery: str, rows: DataFrame) -> None:
         """Add ``rows`` as a partition of their own, unless the delivery is already known."""

@@ -6,18 +6,21 @@ touches, and not in a state store that would grow for ever. The soil state is on
 and Spark keeps it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sunloam.functions.climate import CLIMATE_THRESHOLDS, ClimateThresholds, celsius
-from sunloam.functions.dates import month_label, shift_days
+from sunloam.functions.dates import shift_days
 from sunloam.jobs import updates
 from sunloam.operators.series import CELL
 from sunloam.runtime import cached, side_by_side
 from sunloam.sources.inputs import LAND_AXES
+from sunloam.sources.schemas import LAND_DELIVERIES
 from sunloam.sources.versioned import VersionedTable
-from sunloam.streaming.landing import each_batch
+from sunloam.streaming.landing import computed_once, each_batch
 
 MONTHLY_MEANS = "monthly_means"
 DAILY_ALERTS = "daily_alerts"
@@ -26,15 +29,18 @@ SOIL_STATE = "soil_state"
 
 MAX_DELAY_DAYS = 30
 
+# The columns that the soil state needs.
+SOIL_READINGS = {name: LAND_DELIVERIES[name] for name in (*LAND_AXES, "swvl2", "received_at")}
+
 # The soil state is partitioned into bands of latitude this many degrees wide.
 _BAND_DEGREES = 10
 
 
-def keep_monthly_means(deliveries: DataFrame, output: str) -> DataStreamWriter:
+def keep_monthly_means(readings: DataFrame, output: str) -> DataStreamWriter:
     """Keep the monthly means of every cell up to date. A late reading updates its old month."""
-    table = VersionedTable(deliveries.sparkSession, f"{output}/{MONTHLY_MEANS}")
-    readings = deliveries.withColumnsRenamed(LAND_AXES).drop("number", "received_at")
-    return each_batch(readings, output, lambda name, rows: updates.merge_monthly_means(table, name, rows))
+    table = VersionedTable(readings.sparkSession, f"{output}/{MONTHLY_MEANS}")
+    merge = partial(updates.merge_monthly_means, table)
+    return each_batch(readings.withColumnsRenamed(LAND_AXES), output, merge)
 
 
 def monthly_means(spark: SparkSession, output: str) -> DataFrame:
@@ -54,39 +60,33 @@ def keep_daily_alerts(
     Quiet days are stored too: a later reading may raise an alert that needs their extremes.
     """
     spark = deliveries.sparkSession
-    alerts, set_aside = (VersionedTable(spark, f"{output}/{name}") for name in (DAILY_ALERTS, TOO_LATE))
+    alerts = VersionedTable(spark, f"{output}/{DAILY_ALERTS}")
+    set_aside = VersionedTable(spark, f"{output}/{TOO_LATE}")
     too_late = F.col("received_at") > shift_days(F.col("valid_time"), max_delay_days)
-
-    def extremes(days: DataFrame) -> DataFrame:
-        return days.groupBy(*CELL, "valid_date").agg(
-            F.max("max_temp").alias("max_temp"),
-            F.min("min_temp").alias("min_temp"),
-            F.min("min_swvl2").alias("min_swvl2"),
-        ).withColumns({
-            "heat_alert": thresholds.is_hot(F.col("max_temp")).eqNullSafe(True),
-            "cold_alert": thresholds.is_cold(F.col("min_temp")).eqNullSafe(True),
-            "drought_alert": thresholds.is_dry(F.col("min_swvl2")).eqNullSafe(True),
-        })
+    extremes = partial(_daily_extremes, thresholds=thresholds)
+    as_day = {
+        "valid_date": F.col("time").cast("date"),
+        "max_temp": celsius(F.col("t2m")),
+        "min_temp": celsius(F.col("t2m")),
+        "min_swvl2": F.col("swvl2"),
+    }
 
     def store(name: str, rows: DataFrame) -> None:
-        in_time = rows.where(~too_late).withColumnsRenamed(LAND_AXES).withColumns({
-            "valid_date": F.col("time").cast("date"),
-            "max_temp": celsius(F.col("t2m")),
-            "min_temp": celsius(F.col("t2m")),
-            "min_swvl2": F.col("swvl2"),
-        })
-        side_by_side(
-            spark,
-            lambda: alerts.merge(name, extremes(in_time), month_label(F.col("valid_date")), extremes),
-            lambda: set_aside.append(name, rows.where(too_late)),
-        )
+        in_time = rows.where(~too_late).withColumnsRenamed(LAND_AXES)
+        with cached(extremes(in_time.withColumns(as_day))) as days:
+            side_by_side(
+                spark,
+                lambda: alerts.merge(name, days, F.last_day("valid_date"), extremes),
+                lambda: set_aside.append(name, rows.where(too_late)),
+            )
 
     return each_batch(deliveries, output, store)
 
 
 def daily_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The cells and dates with at least one alert so far."""
-    return VersionedTable(spark, f"{output}/{DAILY_ALERTS}").read().where("heat_alert OR cold_alert OR drought_alert")
+    days = VersionedTable(spark, f"{output}/{DAILY_ALERTS}").read()
+    return days.where("heat_alert OR cold_alert OR drought_alert")
 
 
 def keep_soil_state(
@@ -97,37 +97,46 @@ def keep_soil_state(
     The current reading has the latest hour, then the latest arrival, then the lowest moisture.
     """
     table = VersionedTable(deliveries.sparkSession, f"{output}/{SOIL_STATE}")
-
-    def latest(states: DataFrame) -> DataFrame:
-        rank = F.struct("valid_time", "received_at", (-F.col("swvl2")).alias("dryness"))
-        moisture = -F.col("current.dryness")
-        return (
-            states.groupBy(*CELL)
-            .agg(F.max(rank).alias("current"), F.max("last_drought_time").alias("last_drought_time"))
-            .select(
-                *CELL,
-                "current.valid_time",
-                moisture.alias("swvl2"),
-                thresholds.is_dry(moisture).alias("in_drought"),
-                "last_drought_time",
-                "current.received_at",
-            )
-        )
-
-    def store(name: str, changed: DataFrame) -> None:
-        with cached(changed):
-            # Spark saves its state only if the batch is read, also one the table already has.
-            changed.count()
-            table.merge(name, changed, F.floor(F.col("lat") / _BAND_DEGREES), latest)
-
+    latest = partial(_latest_state, thresholds=thresholds)
+    band = F.floor(F.col("lat") / _BAND_DEGREES)
     readings = deliveries.where(F.isnotnull("swvl2")).withColumns({
         "lat": F.col("latitude"),
         "lon": F.col("longitude"),
         "last_drought_time": F.when(thresholds.is_dry(F.col("swvl2")), F.col("valid_time")),
     })
+    store = computed_once(lambda name, changed: table.merge(name, changed, band, latest))
     return each_batch(latest(readings), output, store).outputMode("update")
 
 
 def soil_state(spark: SparkSession, output: str) -> DataFrame:
     """The state of every cell so far."""
     return VersionedTable(spark, f"{output}/{SOIL_STATE}").read().drop("received_at")
+
+
+def _daily_extremes(days: DataFrame, thresholds: ClimateThresholds) -> DataFrame:
+    extremes = days.groupBy(*CELL, "valid_date").agg(
+        F.max("max_temp").alias("max_temp"),
+        F.min("min_temp").alias("min_temp"),
+        F.min("min_swvl2").alias("min_swvl2"),
+    )
+    return extremes.withColumns({
+        "heat_alert": thresholds.is_hot(F.col("max_temp")).eqNullSafe(True),
+        "cold_alert": thresholds.is_cold(F.col("min_temp")).eqNullSafe(True),
+        "drought_alert": thresholds.is_dry(F.col("min_swvl2")).eqNullSafe(True),
+    })
+
+
+def _latest_state(states: DataFrame, thresholds: ClimateThresholds) -> DataFrame:
+    rank = F.struct("valid_time", "received_at", (-F.col("swvl2")).alias("dryness"))
+    moisture = -F.col("current.dryness")
+    cells = states.groupBy(*CELL).agg(
+        F.max(rank).alias("current"), F.max("last_drought_time").alias("last_drought_time")
+    )
+    return cells.select(
+        *CELL,
+        "current.valid_time",
+        moisture.alias("swvl2"),
+        thresholds.is_dry(moisture).alias("in_drought"),
+        "last_drought_time",
+        "current.received_at",
+    )

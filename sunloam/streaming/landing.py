@@ -1,4 +1,4 @@
-"""Reading a landing folder as a stream, and replaying an archive through one."""
+"""Reading a landing folder as a stream, and replaying a stored table through one."""
 
 import math
 from collections.abc import Callable
@@ -6,14 +6,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sunloam.runtime import cached
 from sunloam.sources.folder import Folder
+from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import Schema, conform, ddl
 from sunloam.sources.tables import write_table
 
+StoreBatch = Callable[[str, DataFrame], None]
+
 REPLAY_BATCHES = 3
 
-# Replayed files stay below this many rows, so that a large archive is read by many tasks.
-_MAX_ROWS_PER_FILE = 4_000_000
+# A batch is a set of whole files. With fewer than this per batch, they can't be dealt out evenly.
+_MIN_FILES_PER_BATCH = 2
 
 
 def read_landing(
@@ -26,26 +30,45 @@ def read_landing(
     return conform(reader.parquet(folder), schema, folder)
 
 
-def replay(archive: DataFrame, schema: Schema, output: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Land an archive's rows in a job's output folder and stream them in batches, to backfill it.
+def replay(
+    inputs: Inputs, table: str, schema: Schema, output: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """An input table as a stream of about ``batches`` batches, to backfill a streaming job.
 
-    The rows land once. A backfill that is started again finds them there and resumes.
+    A table of many files is streamed where it lies. One of few files is first split into the
+    job's output folder, once: a backfill that is started again finds it there and resumes.
     """
-    spark, folder = archive.sparkSession, f"{output}/replayed"
-    if "_SUCCESS" not in Folder(spark, folder).names():
-        rows_per_file = min(math.ceil(archive.count() / batches), _MAX_ROWS_PER_FILE)
-        write_table(archive, folder, maxRecordsPerFile=rows_per_file)
-    files = len(spark.read.schema(archive.schema).parquet(folder).inputFiles())
-    return read_landing(spark, folder, schema, math.ceil(files / batches))
+    rows, folder = inputs.checked(table, schema), inputs.path(table)
+    files, wanted = len(rows.inputFiles()), batches * _MIN_FILES_PER_BATCH
+    if files < wanted:
+        folder = f"{output}/replayed"
+        if not Folder(inputs.spark, folder).has("_SUCCESS"):
+            write_table(rows, folder, maxRecordsPerFile=math.ceil(rows.count() / wanted))
+        files = len(inputs.spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return read_landing(inputs.spark, folder, schema, math.ceil(files / batches))
 
 
-def each_batch(stream: DataFrame, output: str, store: Callable[[str, DataFrame], None]) -> DataStreamWriter:
-    """A writer that hands every batch to ``store`` with a name that a repeated batch keeps."""
+def each_batch(stream: DataFrame, output: str, store: StoreBatch) -> DataStreamWriter:
+    """A writer that hands every batch to ``store``, under a name that a repeated batch keeps."""
     return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").foreachBatch(
         lambda rows, number: store(f"batch-{number}", rows)
     )
 
 
+def computed_once(store: StoreBatch) -> StoreBatch:
+    """Compute each batch exactly once, however often ``store`` reads it, or if it skips it.
+
+    A stateful stream needs this: Spark saves the state as a side effect of computing the batch.
+    """
+
+    def store_computed(name: str, rows: DataFrame) -> None:
+        with cached(rows):
+            rows.count()
+            store(name, rows)
+
+    return store_computed
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has landed so far, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()

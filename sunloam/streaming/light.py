@@ -18,12 +18,12 @@ CURVE = "light_curve"
 _TOTALS = ("file_count", "value_count", "dli_sum")
 
 
-def keep_light_curve(
-    files: DataFrame, output: str, product: Product = LIGHT, hdf5: bool = False
-) -> DataStreamWriter:
+def keep_light_curve(files: DataFrame, output: str, product: Product = LIGHT) -> DataStreamWriter:
     """Append each sound file's pixels once, list the rejected files, and update the curve."""
     spark = files.sparkSession
-    pixels, rejected, curve = (VersionedTable(spark, f"{output}/{name}") for name in (PIXELS, REJECTED, CURVE))
+    pixels, rejected, curve = (
+        VersionedTable(spark, f"{output}/{name}") for name in (PIXELS, REJECTED, CURVE)
+    )
 
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("time").agg(*(F.sum(name).alias(name) for name in _TOTALS))
@@ -44,7 +44,7 @@ def keep_light_curve(
                 lambda: curve.merge(name, per_file.drop("path"), F.year("time"), add_up),
             )
 
-    return each_batch(grid_files.packed_blocks(files, product, hdf5=hdf5), output, store)
+    return each_batch(grid_files.packed_blocks(files, product), output, store)
 
 
 def light_curve(spark: SparkSession, output: str) -> DataFrame:

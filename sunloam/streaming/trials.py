@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from sunloam.operators.lookup import salted_join
 from sunloam.operators.series import GRID_KEYS
 from sunloam.plans.trials import on_matrix_keys
-from sunloam.runtime import cached, checkpoint, side_by_side
+from sunloam.runtime import checkpoint, side_by_side
 from sunloam.sources.versioned import VersionedTable
-from sunloam.streaming.landing import each_batch
+from sunloam.streaming.landing import computed_once, each_batch
 
 CONDITIONS = "trial_conditions"
 
@@ -34,15 +34,13 @@ def keep_trial_conditions(
     )
 
     def store(name: str, trials: DataFrame) -> None:
-        with cached(trials):
-            # Spark saves its state only if the batch is read, also one the table already has.
-            trials.count()
-            placed = salted_join(trials, conditions, GRID_KEYS, ["trial_id"], "left")
-            grown = salted_join(placed, optima, ["crop_id"], ["trial_id"], "left", counted=trials)
-            optimal = F.when(F.isnotnull("topmn"), F.col("Temp").between(F.col("topmn"), F.col("topmx")))
-            table.append(name, grown.select("trial_id", "crop_id", "score", *_ATTACHED, optimal.alias("temp_optimal")))
-
-    return each_batch(on_matrix_keys(reports).dropDuplicates(["trial_id"]), output, store)
+        placed = salted_join(trials, conditions, GRID_KEYS, ["trial_id"], "left")
+        grown = salted_join(placed, optima, ["crop_id"], ["trial_id"], "left", counted=trials)
+        optimal = F.col("Temp").between(F.col("topmn"), F.col("topmx")).alias("temp_optimal")
+        table.append(name, grown.select("trial_id", "crop_id", "score", *_ATTACHED, optimal))
+
+    new_trials = on_matrix_keys(reports).dropDuplicates(["trial_id"])
+    return each_batch(new_trials, output, computed_once(store))
 
 
 def trial_conditions(spark: SparkSession, output: str) -> DataFrame:

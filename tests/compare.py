@@ -1,10 +1,16 @@
-"""Comparing results, whatever their row order and up to rounding noise."""
+"""Helpers for comparing results, and for disturbing a job on purpose."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
 from sunloam.queries import sql
 
@@ -14,6 +20,35 @@ INPUT_TABLES = (
 )
 
 
+@contextmanager
+def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some settings of the session for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopped_at(owner: object, name: str, after: bool = False) -> Iterator[None]:
+    """Make the block crash at its first call of a function, just before it or just ``after``."""
+    original, calls = getattr(owner, name), count()
+
+    def crash(*arguments):
+        if next(calls):
+            return original(*arguments)
+        if after:
+            original(*arguments)
+        raise RuntimeError("a crash made up for the test")
+
+    with patch.object(owner, name, crash), pytest.raises(Exception, match="a crash made up"):
+        yield
+
+
 def stated(name: str, folder: str | None = None, **tables: pa.Table) -> pa.Table:
     """The result of a query's SQL statement on a folder of tables, or on the given ones."""
     with duckdb.connect() as database:
@@ -34,7 +69,7 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
         assert ours.is_null().equals(theirs.is_null()), f"nulls of {name}"
         if pa.types.is_floating(ours.type):
             np.testing.assert_allclose(
-                ours.drop_null(), theirs.drop_null(), rtol=1e-9, atol=1e-9, equal_nan=False, err_msg=name
+                ours.drop_null(), theirs.drop_null(), 1e-9, 1e-9, equal_nan=False, err_msg=name
             )
         else:
             assert ours.equals(theirs), f"values of {name}"
