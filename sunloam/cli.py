@@ -16,7 +16,6 @@ from sunloam.queries import combined, crops, deliveries, land, learning, light,
 from sunloam.runtime import start_session
 from sunloam.sources.grid_files import LAND, LIGHT
 from sunloam.sources.inputs import Inputs
-from sunloam.sources.tables import write_table
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -53,7 +52,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     inputs = Inputs(spark, options.input, options.year)
-    return build.build_tables(inputs, options.output, options.box, _pairing(options), options.gaps)
+    return build.build_tables(
+        inputs, options.output, options.box, options.start, _pairing(options), options.gaps
+    )
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -66,14 +67,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = named_queries()[options.query]
     stores_tables = "output" in inspect.signature(query).parameters
     result = query(spark, options.input, *([options.output] if stores_tables else []))
-    return write_table(result, options.save) if options.save else result
+    if options.save is None:
+        return result
+    result.write.parquet(options.save)
+    return spark.read.parquet(options.save)
 
 
 def _pairing(options: argparse.Namespace) -> Pairing:
     if options.aligned:
-        return replace(ALIGNED, start=options.start)
-    usual_start = SHIFTED.start.replace(year=options.year or SHIFTED.start.year)
-    return replace(SHIFTED, start=options.start or usual_start)
+        return ALIGNED
+    return replace(SHIFTED, start=SHIFTED.start.replace(year=options.year or SHIFTED.start.year))
 
 
 def _box(text: str) -> Box | None:
@@ -114,5 +117,5 @@ def _parser() -> argparse.ArgumentParser:
 
     running = command("run", _run, "run a named query")
     running.add_argument("query", choices=named_queries(), metavar="QUERY", help="see 'list'")
-    running.add_argument("--save", help="store the result as a Parquet table at this path")
+    running.add_argument("--save", help="store the result as Parquet at this new path")
     return parser

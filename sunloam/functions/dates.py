@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def midnight(day: date) -> Column:
-    """A date's 00:00, as a constant."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
+def moment(when: date) -> Column:
+    """A zoneless constant: a time as written, or a date's 00:00."""
+    return F.lit(when.isoformat()).cast("timestamp_ntz")
 
 
 def month_start(time: Column) -> Column:

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sunloam.functions.stats import clamp
+
 # Turns micromoles per second into moles per hour.
 MOLES_PER_HOUR = 0.0036
 
@@ -24,7 +26,7 @@ def solar_declination(time: Column) -> Column:
 def daylight_hours(lat: Column, time: Column) -> Column:
     """Hours from sunrise to sunset: 0 in polar night and 24 in polar day."""
     cosine = -F.tan(F.radians(lat)) * F.tan(solar_declination(time))
-    sunset_angle = F.acos(F.least(F.greatest(cosine, F.lit(-1.0)), F.lit(1.0)))
+    sunset_angle = F.acos(clamp(cosine, -1.0, 1.0))
     return F.when(lat.isNotNull() & time.isNotNull(), 24 / math.pi * sunset_angle)
 
 

@@ -18,6 +18,11 @@ def null_outside(value: Column, low: float, high: float) -> Column:
     return F.when(value.between(low, high), value)
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The nearest number from ``low`` to ``high``. A null gives ``low``."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, else 0, also where it is unknown."""
     return F.when(condition, 1).otherwise(0).cast("long")

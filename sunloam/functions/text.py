@@ -1,10 +1,12 @@
 """Reading typed-in catalogue text: missing values, numbers and light classes."""
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from sunloam.functions.stats import nan_to_null
+
 # What spreadsheets and data tools write for a missing value. Case and spaces count.
 MISSING_TOKENS = (
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -14,7 +16,7 @@ MISSING_TOKENS = (
 # The catalogue's light classes, for levels 1 to 5.
 LIGHT_CLASSES = ("heavy shade", "light shade", "cloudy skies", "very bright", "clear skies")
 
-_DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
+_DECIMAL_CHARACTERS = "0123456789.+-eE "
 
 
 def missing_to_null(text: Column) -> Column:
@@ -24,8 +26,9 @@ def missing_to_null(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The value of a finite decimal, else null. A bare cast would also take ``1d`` or ``inf``."""
-    value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(value) <= sys.float_info.max), value)
+    is_plain = F.btrim(text, F.lit(_DECIMAL_CHARACTERS)) == ""
+    # The remainder by infinity leaves a finite number as it is and turns an overflow into NaN.
+    return F.when(is_plain, nan_to_null(text.try_cast("double") % math.inf))
 
 
 def light_level(text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import date
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -29,16 +31,17 @@ def build_tables(
     inputs: Inputs,
     output: str,
     box: Box | None = HOME_BOX,
+    start: date | None = None,
     pairing: Pairing = SHIFTED,
     gaps: GapRule = "line",
 ) -> DataFrame:
     """Store the light grid and the solar, climate, matrix and crop tables; return their shapes.
 
     All inputs are checked before anything is written. A table is kept if an earlier run finished
-    it from the same input files and parameters, and is built anew otherwise. The matrix's start
-    date is part of ``pairing``.
+    it from the same input files and parameters, and is built anew otherwise. The matrix leaves out
+    light from before ``start``, or from before the pairing's own start date if none is given.
     """
-    spark = inputs.spark
+    spark, pairing = inputs.spark, replace(pairing, start=start or pairing.start)
     pixels, readings, catalogue, light_files, land_files, crop_files = side_by_side(
         spark,
         inputs.light,

@@ -12,6 +12,7 @@ from sunloam.operators.grid import stack
 from sunloam.operators.profile import shape
 from sunloam.runtime import cached, side_by_side
 from sunloam.sources import crop_sheets, grid_files, tiles
+from sunloam.sources.catalogue import CATALOGUE_COLUMNS
 from sunloam.sources.grid_files import LAND, LIGHT, Product
 from sunloam.sources.inputs import Inputs, land_readings, light_pixels
 from sunloam.sources.tables import write_table
@@ -70,11 +71,13 @@ def ingest_light_tiles(light_tiles: DataFrame, output: str) -> DataFrame:
     return tiles.tile_pixels(light_tiles)
 
 
-def ingest_crop_sheets(files: DataFrame, output: str) -> DataFrame:
+def ingest_crop_sheets(
+    files: DataFrame, output: str, columns: Sequence[str] = CATALOGUE_COLUMNS
+) -> DataFrame:
     """Read catalogue sheets into one typed table, and list the rejected sheets and records."""
-    with cached(crop_sheets.split_sheets(files)) as records:
+    with cached(crop_sheets.split_sheets(files, columns)) as records:
         write_table(crop_sheets.rejected_records(records), f"{output}/rejected_crop_records")
-        return write_table(crop_sheets.accepted_records(records), f"{output}/crop_records")
+        return write_table(crop_sheets.accepted_records(records, columns), f"{output}/crop_records")
 
 
 def crops_from_sheets(files: DataFrame, output: str) -> DataFrame:
@@ -87,11 +90,14 @@ def ingest_downloads(
 ) -> DataFrame:
     """Turn gridded files and sheets into a folder of input tables, and return their shapes.
 
-    A crop's id is a hash of its sheet and record number, so it stays when other sheets are added.
+    The catalogue keeps the sheets' unknown columns. A crop's id is a hash of its sheet and record
+    number, so it stays the same when other sheets are added.
     """
 
     def catalogue() -> DataFrame:
-        records = ingest_crop_sheets(downloads.crop_files(), output)
+        sheets = downloads.crop_files()
+        columns = (*CATALOGUE_COLUMNS, *crop_sheets.unknown_columns(sheets))
+        records = ingest_crop_sheets(sheets, output, columns)
         entries = records.select(F.xxhash64("path", "record_no").alias("crop_id"), "*")
         return write_table(entries.drop("path", "record_no"), f"{output}/crop_catalogue.parquet")
 

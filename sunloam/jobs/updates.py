@@ -4,18 +4,46 @@ Each table is partitioned by month, so a delivery rewrites only the months that
 rule for combining rows is associative and commutative, so the order of deliveries doesn't matter.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunloam.functions.columns import named
+from sunloam.functions.dates import moment
 from sunloam.operators.series import GRID_KEYS, resample_monthly
 from sunloam.runtime import cached
+from sunloam.sources.inputs import LAND_AXES
 from sunloam.sources.schemas import LAND_VARIABLES
+from sunloam.sources.tiles import tile_pixels
 from sunloam.sources.versioned import VersionedTable
 
 _READING_KEY = ("valid_time", "latitude", "longitude", "number")
+_MARK = "received before "
+
+
+def merge_arrivals(
+    table: VersionedTable,
+    merge: Callable[[VersionedTable, str, DataFrame], None],
+    archive: DataFrame,
+    before: datetime | None = None,
+) -> None:
+    """Merge the archive's rows that were received since the last call, as one delivery.
+
+    A delivery is named after the moment that it reaches up to, and the next one starts there, so
+    this can be run on a growing archive as often as wanted. Without ``before``, it takes all.
+    """
+    marks = [name for name in table.deliveries() if name.startswith(_MARK)]
+    since = datetime.fromisoformat(marks[-1].removeprefix(_MARK)) if marks else datetime.min
+    pending = archive.where(F.col("received_at") >= moment(since)) if marks else archive
+    if before is None:
+        newest = pending.agg(F.max("received_at")).first()[0]
+        before = newest + timedelta.resolution if newest else since
+    if before > since:
+        rows = pending.where(F.col("received_at") < moment(before))
+        merge(table, f"{_MARK}{before.isoformat()}", rows)
 
 
 def _highest_per_key(rows: DataFrame, key: Sequence[str], rank_by: Sequence[str]) -> DataFrame:
@@ -27,46 +55,37 @@ def _highest_per_key(rows: DataFrame, key: Sequence[str], rank_by: Sequence[str]
 def merge_land_readings(table: VersionedTable, delivery: str, readings: DataFrame) -> None:
     """Keep the latest version of every reading. A reading without a member belongs to member 0."""
     rows = readings.fillna(0, "number").select(*_READING_KEY, *LAND_VARIABLES, "received_at")
-    table.merge(
-        delivery,
-        rows,
-        F.last_day("valid_time"),
-        lambda all_rows: _highest_per_key(all_rows, _READING_KEY, ("received_at", *LAND_VARIABLES)),
-    )
+    latest = partial(_highest_per_key, key=_READING_KEY, rank_by=("received_at", *LAND_VARIABLES))
+    table.merge(delivery, rows, F.last_day("valid_time"), latest)
 
 
-def merge_light_grid(table: VersionedTable, delivery: str, pixels: DataFrame) -> None:
-    """Take in a plain light grid, averaging its repeats. Any tile overrides its values."""
-    rows = pixels.groupBy(*GRID_KEYS).agg(
-        F.avg("par").alias("par"),
-        F.lit(None).cast("long").alias("tile_id"),
-        F.lit(None).cast("timestamp_ntz").alias("received_at"),
-    )
-    _merge_light(table, delivery, rows)
+def start_light_table(table: VersionedTable, pixels: DataFrame) -> None:
+    """Give an empty table the plain light grid, with its repeats averaged."""
+    if not table.deliveries():
+        averaged = pixels.groupBy(*GRID_KEYS).agg(
+            F.avg("par").alias("par"),
+            F.lit(None).cast("long").alias("tile_id"),
+            F.lit(None).cast("timestamp_ntz").alias("received_at"),
+        )
+        table.merge("light grid", averaged, F.last_day("time"), lambda rows: rows)
 
 
-def merge_light_tiles(table: VersionedTable, delivery: str, tile_pixels: DataFrame) -> None:
+def merge_light_tiles(table: VersionedTable, delivery: str, light_tiles: DataFrame) -> None:
     """Let the observed pixels of tiles replace or add values. The latest tile wins."""
-    rows = tile_pixels.where(F.isnotnull("par")).select(*GRID_KEYS, "par", "tile_id", "received_at")
-    _merge_light(table, delivery, rows)
-
-
-def _merge_light(table: VersionedTable, delivery: str, rows: DataFrame) -> None:
-    table.merge(
-        delivery,
-        rows,
-        F.last_day("time"),
-        lambda all_rows: _highest_per_key(all_rows, GRID_KEYS, ("received_at", "tile_id", "par")),
-    )
+    observed = tile_pixels(light_tiles).where(F.isnotnull("par"))
+    latest = partial(_highest_per_key, key=GRID_KEYS, rank_by=("received_at", "tile_id"))
+    with cached(observed.select(*GRID_KEYS, "par", "tile_id", "received_at")) as rows:
+        table.merge(delivery, rows, F.last_day("time"), latest)
 
 
 def merge_monthly_means(table: VersionedTable, delivery: str, readings: DataFrame) -> None:
-    """Add readings to stored monthly means, kept as sums and counts so that none is read twice."""
+    """Add readings to stored monthly means. Their sums and counts spare rereading old ones."""
     totals: dict[str, Column] = {
         **{f"{name}_sum": F.sum(name) for name in LAND_VARIABLES},
         **{f"{name}_count": F.count(name) for name in LAND_VARIABLES},
         "row_count": F.count("*"),
     }
+    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in LAND_VARIABLES}
     number = F.lit(len(table.deliveries()) + 1)
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -74,20 +93,19 @@ def merge_monthly_means(table: VersionedTable, delivery: str, readings: DataFram
             **{name: F.sum(name) for name in totals},
             "first_delivery": F.min("first_delivery"),
             "last_delivery": F.max("last_delivery"),
-        }))
+        })).withColumns(means)
 
-    rows = resample_monthly(readings, {**totals, "first_delivery": number, "last_delivery": number})
-    with cached(rows):
+    of_delivery = {**totals, "first_delivery": number, "last_delivery": number}
+    with cached(resample_monthly(readings.withColumnsRenamed(LAND_AXES), of_delivery)) as rows:
         table.merge(delivery, rows, F.last_day("time"), add_up)
 
 
-def read_monthly_means(table: VersionedTable) -> DataFrame:
-    """The stored monthly means. ``refresh_action`` says what the latest delivery did to a row."""
-    latest = len(table.deliveries())
+def read_monthly_means(table: VersionedTable, known_deliveries: int = 0) -> DataFrame:
+    """The stored means. ``refresh_action`` says what happened after the known deliveries."""
     action = (
-        F.when(F.col("last_delivery") < latest, "unchanged")
-        .when(F.col("first_delivery") == latest, "inserted")
+        F.when(F.col("last_delivery") <= known_deliveries, "unchanged")
+        .when(F.col("first_delivery") > known_deliveries, "inserted")
         .otherwise("updated")
     )
-    means = (F.try_divide(f"{name}_sum", f"{name}_count").alias(name) for name in LAND_VARIABLES)
-    return table.read().select(*GRID_KEYS, *means, "row_count", action.alias("refresh_action"))
+    stored = table.read().withColumn("refresh_action", action)
+    return stored.select(*GRID_KEYS, *LAND_VARIABLES, "row_count", "refresh_action")

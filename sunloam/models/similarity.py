@@ -34,7 +34,7 @@ def climate_zones(aligned: DataFrame, zones: int = 6) -> DataFrame:
     if count == 0:
         return cells.select(*CELL, *TRAITS, F.lit(1).alias("zone"))
     points = cells.withColumn("features", array_to_vector(F.array(*_SCALED)))
-    model = KMeans(k=zones, maxIter=100, tol=0.02, seed=0).fit(points)
+    model = KMeans(k=zones, maxIter=100, tol=0.01, seed=0).fit(points)
     return model.transform(points).select(*CELL, *TRAITS, (F.col("prediction") + 1).alias("zone"))
 
 

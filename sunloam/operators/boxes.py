@@ -1,28 +1,36 @@
 """Matching points with the boxes that hold them, as an equi-join on map tiles."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sunloam.functions.stats import clamp
+from sunloam.operators.lookup import salted_join
+
 TILE_DEGREES = 0.5
 
+# Each box meets all the points of its tile, so even few boxes are much work for one task.
+BOXES_PER_TASK = 2000
+
 # Tiles end here, so a box with absurd bounds covers the globe and no more. Points beyond share the
 # outermost tiles and are still matched exactly.
 _LAST_TILED = {"lat": 90.0, "lon": 360.0}
 
 
 def points_in_boxes(
-    points: DataFrame, boxes: DataFrame, tile_degrees: float = TILE_DEGREES
+    points: DataFrame, boxes: DataFrame, box_key: Sequence[str], tile_degrees: float = TILE_DEGREES
 ) -> DataFrame:
-    """One row per point and box that holds it, borders included.
+    """One row per point of a grid and box that holds it, borders included.
 
     Boxes have ``lat_min``, ``lat_max``, ``lon_min`` and ``lon_max``; one with a null bound or a
     minimum above its maximum holds nothing. A box is listed under every tile that it touches, so
-    a large one is spread over many tasks, and a point is tested only against boxes near it.
+    a large one is spread over many tasks, and a point is tested only against boxes near it. Where
+    many boxes pile up on one tile, they are split by ``box_key``.
     """
 
     def tile(degrees: Column, axis: str) -> Column:
-        limit = F.lit(_LAST_TILED[axis])
-        return F.floor(F.least(F.greatest(degrees, -limit), limit) / tile_degrees)
+        return F.floor(clamp(degrees, -_LAST_TILED[axis], _LAST_TILED[axis]) / tile_degrees)
 
     inside = F.lit(True)
     for axis in _LAST_TILED:
@@ -32,4 +40,5 @@ def points_in_boxes(
         points = points.withColumn(f"{axis}_tile", tile(F.col(axis), axis))
         inside &= F.col(axis).between(low, high)
     tiles = [f"{axis}_tile" for axis in _LAST_TILED]
-    return points.join(boxes, tiles).where(inside).drop(*tiles)
+    near = salted_join(boxes, points, tiles, box_key, rows_per_task=BOXES_PER_TASK)
+    return near.where(inside).drop(*tiles)

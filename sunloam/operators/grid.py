@@ -48,8 +48,9 @@ def regrid(grid: DataFrame, value: str, axes: GridAxes) -> DataFrame:
 def axes_size(monthly: DataFrame, axes: Sequence[str], values: Sequence[str]) -> Column:
     """A scalar subquery: the product of the lengths of some axes of the whole grid.
 
-    It also looks at ``values``, which cannot change the result. That way Spark feeds it from the
-    shuffle that aggregated them; if they were pruned, it would scan the readings a second time.
+    An axis has at most some thousand values, so each is gathered as a set. The subquery also looks
+    at ``values``, which cannot change its result. That way Spark feeds it from the shuffle that
+    aggregated them; if they were pruned, it would scan the readings a second time.
     """
     size = math.prod(F.size(F.collect_set(axis)).cast("long") for axis in axes)
     return monthly.agg(F.greatest(size, F.bool_or(all_present(values)).cast("long"))).scalar()

@@ -49,7 +49,10 @@ def first_rows(frame: DataFrame, order: Sequence[str], count: int) -> DataFrame:
 
 
 def grid_profile(grid: DataFrame) -> DataFrame:
-    """One row: the size of a grid, the lengths of its axes and the ground that it spans."""
+    """One row: the size of a grid, the lengths of its axes and the ground that it spans.
+
+    An axis has some thousand values however many rows there are, so tasks pass on sets of them.
+    """
     lengths = {axis: F.size(F.collect_set(axis)).cast("long") for axis in GRID_KEYS}
     return grid.agg(
         F.count("*").alias("row_count"),

@@ -4,7 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunloam.operators.boxes import points_in_boxes
-from sunloam.operators.series import per_cell
+from sunloam.operators.lookup import salted_join
+from sunloam.operators.series import GRID_KEYS, per_cell
+from sunloam.runtime import checkpoint
+
+PAIR_KEY = ("area_id", "crop_id", *GRID_KEYS)
 
 # The summary's columns, each with the matrix column that it averages or counts over cells.
 _MEANS = {
@@ -23,7 +27,7 @@ _COUNTS = {
 def area_summary(areas: DataFrame, aligned: DataFrame) -> DataFrame:
     """One row per area: the main light, heat and drought figures over its cells of the matrix."""
     cells = per_cell(aligned, {name: F.max(name) for name in (_MEANS | _COUNTS).values()})
-    figures = points_in_boxes(cells, areas).groupBy("area_id").agg(
+    figures = points_in_boxes(cells, areas, ["area_id"]).groupBy("area_id").agg(
         F.count("*").alias("cell_count"),
         *(F.avg(source).alias(name) for name, source in _MEANS.items()),
         *(F.sum(source).alias(name) for name, source in _COUNTS.items()),
@@ -39,5 +43,7 @@ def candidate_pairs(
 
     Only listed candidates are paired, and the tile join spreads a large area over many tasks.
     """
-    candidates = area_crops.distinct().join(areas, "area_id").join(crops, "crop_id")
-    return points_in_boxes(aligned, candidates).select("area_id", *crops.columns, *aligned.columns)
+    boxed = salted_join(area_crops.distinct(), areas, ["area_id"], ["crop_id"], counted=area_crops)
+    candidates = checkpoint(salted_join(boxed, crops, ["crop_id"], ["area_id"], counted=area_crops))
+    pairs = points_in_boxes(aligned, candidates, ["area_id", "crop_id"])
+    return pairs.select("area_id", *crops.columns, *aligned.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunloam.functions.coordinates import tenths_half_even, tenths_half_up
-from sunloam.functions.dates import midnight, month_start, shift_days
+from sunloam.functions.dates import moment, month_start, shift_days
 from sunloam.operators.series import CELL, GRID_KEYS, backfill, run_id
 from sunloam.plans.climate import GRADIENTS, climate_table, monthly_features, monthly_means
 from sunloam.plans.solar import daily_light, solar_table
@@ -52,7 +52,7 @@ class Pairing:
     def in_period(self) -> Column:
         if self.start is None:
             return F.lit(True)
-        return F.col("time") >= midnight(self.start)
+        return F.col("time") >= moment(self.start)
 
     def _keys(self, time: Column) -> dict[str, Column]:
         snapped = {axis: _TENTHS[self.ties](F.col(axis)) / 10 for axis in CELL}

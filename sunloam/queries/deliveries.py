@@ -1,28 +1,20 @@
 """Queries that take in files, tiles and later deliveries."""
 
-from datetime import date
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from sunloam.functions.dates import midnight
 from sunloam.jobs import features, ingest, updates
 from sunloam.operators.grid import stack
 from sunloam.runtime import output_folder, side_by_side
 from sunloam.sources.grid_files import LAND, LIGHT
-from sunloam.sources.inputs import LAND_AXES, Inputs
+from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import LIGHT_GRID
 from sunloam.sources.tiles import tile_pixels
 from sunloam.sources.versioned import VersionedTable
 
-# Land readings received from this date on form the later of two deliveries.
-LATER_DELIVERY_FROM = date(2025, 10, 1)
-
-
-def _two_deliveries(inputs: Inputs, cut: date) -> dict[str, DataFrame]:
-    readings = inputs.land_deliveries()
-    earlier = F.col("received_at") < midnight(cut)
-    return {f"before-{cut}": readings.where(earlier), f"from-{cut}": readings.where(~earlier)}
+# The land readings received before this make up a table's first load.
+FIRST_LOAD_BEFORE = datetime(2025, 10, 1)
 
 
 def grid_files_validate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -107,26 +99,28 @@ def light_grid_upsert(spark: SparkSession, folder: str, output: str | None = Non
     """Store the light grid, then merge the reprocessed and newer tiles into it."""
     inputs = Inputs(spark, folder)
     table = VersionedTable(spark, f"{output_folder(spark, output)}/current_light")
-    updates.merge_light_grid(table, "grid", inputs.light())
-    updates.merge_light_tiles(table, "tiles", tile_pixels(inputs.light_tiles()))
+    updates.start_light_table(table, inputs.light())
+    updates.merge_arrivals(table, updates.merge_light_tiles, inputs.light_tiles())
     return table.read().drop("received_at")
 
 
 def land_grid_upsert(
-    spark: SparkSession, folder: str, output: str | None = None, cut: date = LATER_DELIVERY_FROM
+    spark: SparkSession, folder: str, output: str | None = None, cut: datetime = FIRST_LOAD_BEFORE
 ) -> DataFrame:
-    """Store the latest version of every reading received before the cut, then merge in the rest."""
+    """Store the latest version of each reading received before the cut, then merge in the rest."""
+    readings = Inputs(spark, folder).land_deliveries()
     table = VersionedTable(spark, f"{output_folder(spark, output)}/current_readings")
-    for name, readings in _two_deliveries(Inputs(spark, folder), cut).items():
-        updates.merge_land_readings(table, name, readings)
+    updates.merge_arrivals(table, updates.merge_land_readings, readings, before=cut)
+    updates.merge_arrivals(table, updates.merge_land_readings, readings)
     return table.read()
 
 
 def land_monthly_refresh(
-    spark: SparkSession, folder: str, output: str | None = None, cut: date = LATER_DELIVERY_FROM
+    spark: SparkSession, folder: str, output: str | None = None, cut: datetime = FIRST_LOAD_BEFORE
 ) -> DataFrame:
     """Store the monthly means of the readings received before the cut, then add the rest."""
+    readings = Inputs(spark, folder).land_deliveries()
     table = VersionedTable(spark, f"{output_folder(spark, output)}/monthly_means")
-    for name, readings in _two_deliveries(Inputs(spark, folder), cut).items():
-        updates.merge_monthly_means(table, name, readings.withColumnsRenamed(LAND_AXES))
-    return updates.read_monthly_means(table)
+    updates.merge_arrivals(table, updates.merge_monthly_means, readings, before=cut)
+    updates.merge_arrivals(table, updates.merge_monthly_means, readings)
+    return updates.read_monthly_means(table, known_deliveries=1)

@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.checkpoint.compress": "true",
     # A monthly row is small but costly, so even a small shuffle is worth sharing among all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # One build generates more than the 100 classes that Spark keeps compiled by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

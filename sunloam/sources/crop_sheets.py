@@ -4,13 +4,19 @@ Spark's CSV reader applies one header to all files and doesn't number records. S
 as bytes and split by Spark's regular expression functions, without leaving the JVM.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunloam.functions.columns import constant_array
+from sunloam.functions.columns import constant_array, quoted
 from sunloam.functions.text import missing_to_null, parse_number
 from sunloam.operators.columns import map_columns
 from sunloam.sources.catalogue import CATALOGUE_COLUMNS, NUMBER_COLUMNS, TEMPERATURE_COLUMNS
+from sunloam.sources.schemas import SchemaError
+
+ENCODING = "ISO-8859-1"
+MAX_UNKNOWN_COLUMNS = 500
 
 # A sheet's records are dealt out in blocks of this many, so a huge sheet is shared by many tasks.
 RECORDS_PER_BLOCK = 256
@@ -21,27 +27,25 @@ _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
-def split_sheets(files: DataFrame, encoding: str = "ISO-8859-1") -> DataFrame:
-    """One row per record: ``path``, ``record_no`` and ``values`` in the catalogue's column order.
+def split_sheets(files: DataFrame, columns: Sequence[str] = CATALOGUE_COLUMNS) -> DataFrame:
+    """One row per record: ``path``, ``record_no`` and the ``values`` of ``columns``, as text.
 
     ``reason`` is null for an accepted record. A rejected sheet is one row without a ``record_no``.
     """
-    text = F.decode("content", encoding)
-    sheets = files.select("path", F.regexp_extract_all(text, F.lit(_RECORD), 0).alias("records"))
     in_order = F.transform("places", lambda place: missing_to_null(F.get("fields", place)))
     too_long = F.when(F.size("fields") > F.col("width"), "more fields than the header")
     return (
-        _deal_out(_read_headers(sheets))
+        _deal_out(_match_headers(_sheets(files), columns))
         .withColumn("fields", _fields(F.col("record")))
         .withColumns({"values": in_order, "reason": F.coalesce("reason", too_long)})
         .select("path", "record_no", "values", "reason")
     )
 
 
-def accepted_records(records: DataFrame) -> DataFrame:
-    """The accepted records under the catalogue's column names, with numbers as doubles."""
-    columns = (f"values[{place}] AS {name}" for place, name in enumerate(CATALOGUE_COLUMNS))
-    texts = records.where(F.isnull("reason")).selectExpr("path", "record_no", *columns)
+def accepted_records(records: DataFrame, columns: Sequence[str] = CATALOGUE_COLUMNS) -> DataFrame:
+    """The accepted records under the names that they were split for, with numbers as doubles."""
+    values = (f"values[{place}] AS {quoted(name)}" for place, name in enumerate(columns))
+    texts = records.where(F.isnull("reason")).selectExpr("path", "record_no", *values)
     return map_columns(texts, {parse_number: NUMBER_COLUMNS})
 
 
@@ -50,22 +54,34 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("reason")).select("path", "record_no", "reason")
 
 
-def _read_headers(sheets: DataFrame) -> DataFrame:
-    """Add each header's ``width``, the ``places`` of the catalogue's columns and any ``reason``."""
+def unknown_columns(files: DataFrame) -> list[str]:
+    """The names in the accepted sheets' headers that aren't the catalogue's, sorted."""
+    taken = constant_array([*CATALOGUE_COLUMNS, "crop_id", "path", "record_no", ""], "string")
+    unknown = F.when(F.isnull("reason"), F.array_except("header", taken))
+    names = _match_headers(_sheets(files), ()).select(F.explode(unknown)).distinct()
+    found = sorted(name for (name,) in names.limit(MAX_UNKNOWN_COLUMNS + 1).collect())
+    if len(found) > MAX_UNKNOWN_COLUMNS:
+        raise SchemaError(f"the sheets have more than {MAX_UNKNOWN_COLUMNS} unknown columns")
+    return found
+
+
+def _sheets(files: DataFrame) -> DataFrame:
+    records = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 0)
     names = F.transform(_fields(F.get("records", 0)), lambda name: F.lower(F.trim(name)))
+    return files.select("path", records.alias("records")).withColumn("header", names)
+
+
+def _match_headers(sheets: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add each header's ``width``, the ``places`` of ``columns`` in it, and any ``reason``."""
     places = F.transform(
-        constant_array(CATALOGUE_COLUMNS, "string"),
+        constant_array(columns, "string"),
         lambda name: (F.array_position("header", name) - 1).cast("int"),
     )
     lacking = F.array_except(constant_array(TEMPERATURE_COLUMNS, "string"), "header")
     reason = F.when(F.size("records") == 0, "the file is empty").when(
         F.size(lacking) > 0, F.concat(F.lit("the header lacks "), F.array_join(lacking, ", "))
     )
-    return (
-        sheets.withColumn("header", names)
-        .withColumns({"width": F.size("header"), "places": places, "reason": reason})
-        .drop("header")
-    )
+    return sheets.withColumns({"width": F.size("header"), "places": places, "reason": reason})
 
 
 def _deal_out(sheets: DataFrame) -> DataFrame:

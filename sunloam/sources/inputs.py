@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunloam.functions.dates import midnight
+from sunloam.functions.dates import moment
 from sunloam.sources import schemas
 from sunloam.sources.folder import Folder
 from sunloam.sources.schemas import Schema, conform
@@ -62,8 +62,13 @@ class Inputs:
         return self._files("crop_files", "*.csv")
 
     def catalogue(self) -> DataFrame:
-        """The crop catalogue as typed in. Its columns vary, so cleaning checks them."""
-        return self.raw("crop_catalogue")
+        """The crop catalogue as typed in. Its columns vary, so cleaning checks them.
+
+        Its text compresses well but is slow to clean, so few splits are shared among all cores.
+        """
+        entries, cores = self.raw("crop_catalogue"), self.spark.sparkContext.defaultParallelism
+        splits = entries.select().rdd.getNumPartitions()
+        return entries.repartition(cores) if 2 * splits < cores else entries
 
     def trials(self) -> DataFrame:
         """Field ratings of how well a crop stood."""
@@ -100,5 +105,5 @@ class Inputs:
     def _in_year(self, grid: DataFrame) -> DataFrame:
         if self.year is None:
             return grid
-        start, end = (midnight(date(year, 1, 1)) for year in (self.year, self.year + 1))
+        start, end = (moment(date(year, 1, 1)) for year in (self.year, self.year + 1))
         return grid.where((F.col("time") >= start) & (F.col("time") < end))

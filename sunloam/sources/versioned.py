@@ -44,7 +44,7 @@ class VersionedTable:
         """Replace each partition that ``rows`` touch by ``combine`` of its stored and new rows.
 
         All rows that ``combine`` can merge must share a ``partition``, which must not be null.
-        A delivery whose name is already known changes nothing.
+        ``combine`` may add derived columns. A delivery whose name is known changes nothing.
         """
         version = self._latest()
         if delivery in version["deliveries"]:
@@ -52,7 +52,7 @@ class VersionedTable:
         if version["partitions"]:
             touched = rows.select(partition.alias("part")).distinct().selectExpr("string(part)")
             stored = {name for (name,) in touched.collect()} & version["partitions"].keys()
-            rows = self._read(version, stored).unionByName(rows)
+            rows = self._read(version, stored).select(*rows.columns).union(rows)
         merged, folder = combine(rows), self._new_folder()
         target = Folder(self._spark, f"{self._path}/{folder}")
         merged.withColumn("part", partition).write.partitionBy("part").parquet(target.path)

@@ -39,8 +39,7 @@ _BAND_DEGREES = 10
 def keep_monthly_means(readings: DataFrame, output: str) -> DataStreamWriter:
     """Keep the monthly means of every cell up to date. A late reading updates its old month."""
     table = VersionedTable(readings.sparkSession, f"{output}/{MONTHLY_MEANS}")
-    merge = partial(updates.merge_monthly_means, table)
-    return each_batch(readings.withColumnsRenamed(LAND_AXES), output, merge)
+    return each_batch(readings, output, partial(updates.merge_monthly_means, table))
 
 
 def monthly_means(spark: SparkSession, output: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 import json
 import shutil
-from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,7 +13,7 @@ from sunloam import cli
 from sunloam.jobs import features
 from sunloam.jobs.build import build_tables
 from sunloam.jobs.reports import store_report
-from sunloam.plans.matrix import ALIGNED, SHIFTED
+from sunloam.plans.matrix import ALIGNED
 from sunloam.queries import combined, deliveries
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import SchemaError
@@ -50,11 +49,11 @@ def test_a_stopped_build_resumes_and_redoes_only_what_changed(spark, small_table
     assert set(shapes) == {(name, *shape_of(stated(name, small_tables))) for name in TABLES}
     assert rebuilt() == (set(), shapes)
 
-    later = replace(SHIFTED, start=date(2025, 6, 1))
-    assert rebuilt(pairing=later)[0] == {features.MATRIX}
+    later = date(2025, 6, 1)
+    assert rebuilt(start=later)[0] == {features.MATRIX}
     catalogue = folder / "crop_catalogue.parquet"
     pq.write_table(pq.read_table(catalogue).slice(1), catalogue)
-    assert rebuilt(pairing=later)[0] == {features.CROPS}
+    assert rebuilt(start=later)[0] == {features.CROPS}
 
 
 def test_nothing_is_written_if_an_input_is_unfit(spark, small_tables, tmp_path):

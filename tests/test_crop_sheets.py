@@ -94,6 +94,14 @@ def test_odd_sheets_and_their_rejects(spark, frame, tmp_path):
     ]
 
 
+def test_unknown_columns_can_be_kept(frame, tmp_path):
+    sheets = {"a": f"{HEADER}, Shelf.No,\n1,2,3,4,B7,x", "b": f"{HEADER}\n1", "bad": "other\n1"}
+    files = frame(FILES, [(path, text.encode()) for path, text in sheets.items()])
+    assert crop_sheets.unknown_columns(files) == ["shelf.no"]
+    records = ingest.ingest_crop_sheets(files, str(tmp_path), [*CATALOGUE_COLUMNS, "shelf.no"])
+    assert {row.path: row["shelf.no"] for row in records.collect()} == {"a": "B7", "b": None}
+
+
 @settings(max_examples=8)
 @given(st.lists(st.lists(st.text('a,"\r\n\\ é', max_size=6), max_size=9), min_size=30, max_size=60))
 def test_any_written_records_come_back(frame, records):

@@ -44,6 +44,7 @@ def test_points_meet_exactly_their_boxes(frame):
     found = points_in_boxes(
         frame("lat double, lon double", points),
         frame("id long, lat_min double, lat_max double, lon_min double, lon_max double", boxes),
+        ["id"],
     )
     assert sorted(found.select("id", "lat", "lon").collect()) == sorted(
         (number, lat, lon)

@@ -1,5 +1,6 @@
 """Learned and approximate results, by held-out accuracy and against exact figures."""
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -49,11 +50,12 @@ def test_the_stored_model_beats_the_mean_on_held_out_trials(spark, tables, rated
     assert list(Path(tmp_path).glob("crop_score_models/*/metadata"))
 
 
-def test_held_out_scores_dont_reach_the_model(odd_trials, tmp_path):
+def test_neither_held_out_scores_nor_row_order_reach_the_model(odd_trials, tmp_path):
     flipped = F.when(F.col("trial_id") % 5 == 0, 1 - F.col("score")).otherwise(F.col("score"))
+    altered = odd_trials.withColumn("score", flipped).repartition(3, "score")
     predictions = [
         sorted(crop_scores.train_and_test(trials, f"{tmp_path}/{number}").drop("score").collect())
-        for number, trials in enumerate([odd_trials, odd_trials.withColumn("score", flipped)])
+        for number, trials in enumerate([odd_trials, altered])
     ]
     assert predictions[0] == predictions[1] != []
 
@@ -87,8 +89,9 @@ def test_temperature_and_its_limits_matter_most(spark, tables, rated, tmp_path):
 
 
 def test_a_planted_signal_ranks_first_and_a_constant_teaches_nothing(odd_trials):
-    assert crop_scores.feature_importance(odd_trials, F.col("SWVL1")).first().feature == "SWVL1"
-    assert not local(crop_scores.feature_importance(odd_trials, F.lit(0.3))).importance.any()
+    rank = partial(crop_scores.feature_importance, odd_trials, ["trial_id"])
+    assert rank(F.col("SWVL1")).first().feature == "SWVL1"
+    assert not local(rank(F.lit(0.3))).importance.any()
 
 
 def test_suitability_without_trials_also_follows_temperature(spark, tables):

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from sunloam.jobs import updates
 from sunloam.queries import deliveries
 from sunloam.sources.inputs import Inputs
-from sunloam.sources.tiles import rejected_tiles, tile_pixels
+from sunloam.sources.tiles import rejected_tiles
 from sunloam.sources.versioned import VersionedTable
 from tests.compare import assert_same, stated
 
@@ -30,11 +30,12 @@ def test_land_readings_in_any_order(inputs, table):
 
 
 def test_light_tiles_in_any_order(inputs, table):
-    pixels = tile_pixels(inputs.light_tiles())
-    updates.merge_light_tiles(table, "odd", pixels.where("tile_id % 2 = 1"))
-    updates.merge_light_grid(table, "grid", inputs.light())
-    updates.merge_light_tiles(table, "all", pixels)
-    updates.merge_light_tiles(table, "even", pixels.where("tile_id % 2 = 0"))
+    tiles = inputs.light_tiles()
+    updates.start_light_table(table, inputs.light())
+    updates.merge_light_tiles(table, "odd", tiles.where("tile_id % 2 = 1"))
+    updates.start_light_table(table, inputs.light())
+    updates.merge_light_tiles(table, "all", tiles)
+    updates.merge_light_tiles(table, "even", tiles.where("tile_id % 2 = 0"))
     assert_same(table.read().drop("received_at"), stated("light_grid_upsert", inputs.folder))
 
 
@@ -47,7 +48,14 @@ def test_rejected_tiles_have_their_reason(inputs):
     }
 
 
-def test_a_repeated_refresh_counts_nothing_twice(spark, awkward_tables, tmp_path):
-    deliveries.land_monthly_refresh(spark, awkward_tables, str(tmp_path))
-    again = deliveries.land_monthly_refresh(spark, awkward_tables, str(tmp_path))
-    assert_same(again, stated("land_monthly_refresh", awkward_tables))
+def test_refreshing_from_a_growing_archive_counts_every_reading_once(spark, inputs, tmp_path):
+    def refresh(received_before):
+        archive = f"{tmp_path}/{received_before}"
+        arrived = inputs.raw("land_grid").where(f"received_at < '{received_before}'")
+        arrived.write.parquet(f"{archive}/land_grid.parquet")
+        return deliveries.land_monthly_refresh(spark, archive, f"{tmp_path}/output")
+
+    assert {row.refresh_action for row in refresh("2025-10-01").collect()} == {"unchanged"}
+    refresh("2026-01-15")
+    for received_before in ("2030-01-01", "2031-01-01"):
+        assert_same(refresh(received_before), stated("land_monthly_refresh", inputs.folder))
