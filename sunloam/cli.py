@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sunloam.functions.coordinates import HOME_BOX, Box
@@ -16,6 +17,7 @@ from sunloam.queries import combined, crops, deliveries, land, learning, light,
 from sunloam.runtime import start_session
 from sunloam.sources.grid_files import LAND, LIGHT
 from sunloam.sources.inputs import Inputs
+from sunloam.sources.schemas import SchemaError
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -39,7 +41,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sunloam").setLevel(logging.INFO)
-    options.job(start_session(), options).show(options.show, truncate=False)
+    try:
+        options.job(start_session(), options).show(options.show, truncate=False)
+    except (AnalysisException, FileExistsError, SchemaError) as error:
+        raise SystemExit(f"sunloam: error: {error}") from error
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -60,7 +65,8 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     inputs = Inputs(spark, options.input, options.year)
     grids = inputs.light(), inputs.land()
-    return reports.store_report(*grids, options.output, options.box, options.gaps).sort("summary")
+    figures = reports.store_report(*grids, options.output, options.box, options.gaps)
+    return figures.sort("summary", "figure")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

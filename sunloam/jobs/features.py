@@ -44,8 +44,13 @@ def store_climate(
     readings: DataFrame, output: str, box: Box | None = HOME_BOX, gaps: GapRule = "line"
 ) -> DataFrame:
     """Store the climate feature table of the box. Gaps outside the box don't matter."""
-    monthly = climate.monthly_features(climate.monthly_means(readings, box), gaps)
-    return write_table(climate.climate_table(monthly), f"{output}/{CLIMATE}")
+    return store_climate_of(climate.monthly_means(readings, box), output, gaps)
+
+
+def store_climate_of(means: DataFrame, output: str, gaps: GapRule = "line") -> DataFrame:
+    """Store the climate feature table that follows from monthly means."""
+    table = climate.climate_table(climate.monthly_features(means, gaps))
+    return write_table(table, f"{output}/{CLIMATE}")
 
 
 def store_crops(catalogue: DataFrame, output: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Jobs that start from delivered files. A bad file is listed with its reason and stops nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,8 @@ from sunloam.functions.coordinates import HOME_BOX, Box
 from sunloam.jobs import features
 from sunloam.operators.grid import stack
 from sunloam.operators.profile import shape
-from sunloam.runtime import cached, side_by_side
+from sunloam.plans.climate import monthly_means
+from sunloam.runtime import cached, checkpoint, side_by_side
 from sunloam.sources import crop_sheets, grid_files, tiles
 from sunloam.sources.catalogue import CATALOGUE_COLUMNS
 from sunloam.sources.grid_files import LAND, LIGHT, Product
@@ -29,18 +30,9 @@ def validate_grid_files(
 
 
 def ingest_grid_files(files: DataFrame, product: Product, output: str) -> DataFrame:
-    """Decode a product's files into its long table, and list the rejected ones.
-
-    The list comes from a pass over the headers alone, so decoded values stream straight into the
-    table and are never held anywhere else.
-    """
-    rows = grid_files.long_rows(grid_files.packed_blocks(files, product), product)
-    stored, _ = side_by_side(
-        files.sparkSession,
-        lambda: write_table(rows, f"{output}/{product.name}_grid.parquet"),
-        lambda: _list_rejected(grid_files.inspect_files(files, [product]), product, output),
-    )
-    return stored
+    """Decode a product's files into its long table, and list the rejected ones."""
+    store = partial(write_table, path=f"{output}/{product.name}_grid.parquet")
+    return _decode_into(store, files, product, None, output)
 
 
 def solar_from_files(
@@ -58,11 +50,12 @@ def solar_from_files(
 def climate_from_files(
     files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LAND
 ) -> DataFrame:
-    """Store the climate table, opening each land file once. A month may be split over many."""
-    with cached(grid_files.packed_blocks(files, product, box)) as blocks:
-        _list_rejected(blocks, product, output)
-        readings = land_readings(grid_files.long_rows(blocks, product))
-        return features.store_climate(readings, output, box)
+    """Store the climate table of the land files. A month may be split over any number of them."""
+
+    def to_months(rows: DataFrame) -> DataFrame:
+        return checkpoint(monthly_means(land_readings(rows), box))
+
+    return features.store_climate_of(_decode_into(to_months, files, product, box, output), output)
 
 
 def ingest_light_tiles(light_tiles: DataFrame, output: str) -> DataFrame:
@@ -108,5 +101,25 @@ def ingest_downloads(
     return stack({name: table.agg(*shape(table)) for name, table in tables}, "table_name")
 
 
+def _decode_into(
+    store: Callable[[DataFrame], DataFrame],
+    files: DataFrame,
+    product: Product,
+    box: Box | None,
+    output: str,
+) -> DataFrame:
+    """Pass the files' rows to ``store`` while a pass over their headers lists the rejected ones.
+
+    Decoded values are several times the size of their files, so they are never cached for that.
+    """
+    rows = grid_files.long_rows(grid_files.packed_blocks(files, product, box), product)
+    stored, _ = side_by_side(
+        files.sparkSession,
+        lambda: store(rows),
+        lambda: _list_rejected(grid_files.inspect_files(files, [product]), product, output),
+    )
+    return stored
+
+
 def _list_rejected(verdicts: DataFrame, product: Product, output: str) -> None:
     write_table(grid_files.rejected_files(verdicts), f"{output}/rejected_{product.name}_files")

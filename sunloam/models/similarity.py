@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sunloam.functions.stats import amplitude
 from sunloam.operators.neighbours import nearest_neighbours
 from sunloam.operators.series import CELL, per_cell
 from sunloam.runtime import checkpoint
@@ -14,24 +15,25 @@ TRAITS = ("GDD_Annual", "Temp_Amplitude", "SWVL2_Mean", "Mean_Annual_DLI")
 _SCALED = tuple(f"scaled_{name}" for name in TRAITS)
 
 
-def _described_cells(aligned: DataFrame) -> tuple[DataFrame, int]:
-    """The cells that have light, with their traits also in standard units, and their number."""
+def _described_cells(aligned: DataFrame) -> tuple[DataFrame, bool]:
+    """The cells that have light, with their traits also in standard units; and if any differ."""
     lit_cells = aligned.where(F.isnotnull("Mean_Annual_DLI"))
     cells = checkpoint(per_cell(lit_cells, {name: F.max(name) for name in TRAITS}))
-    count, *moments = cells.agg(
-        F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in TRAITS)
-    ).first()
+    moments = cells.agg(*(
+        F.when(amplitude(F.col(name)) > 0, F.array(F.avg(name), F.stddev_pop(name)))
+        for name in TRAITS
+    )).first()
     scaled = (
-        (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
-        for name, (mean, deviation) in zip(TRAITS, moments)
+        (F.col(name) - varying[0]) / varying[1] if varying else F.lit(0.0)
+        for name, varying in zip(TRAITS, moments)
     )
-    return cells.withColumns(dict(zip(_SCALED, scaled))), count
+    return cells.withColumns(dict(zip(_SCALED, scaled))), any(moments)
 
 
 def climate_zones(aligned: DataFrame, zones: int = 6) -> DataFrame:
     """Group the cells into ``zones`` by k-means on their four traits. Zones are numbered from 1."""
-    cells, count = _described_cells(aligned)
-    if count == 0:
+    cells, any_differ = _described_cells(aligned)
+    if not any_differ:
         return cells.select(*CELL, *TRAITS, F.lit(1).alias("zone"))
     points = cells.withColumn("features", array_to_vector(F.array(*_SCALED)))
     model = KMeans(k=zones, maxIter=100, tol=0.01, seed=0).fit(points)

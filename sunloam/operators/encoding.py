@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunloam.functions.columns import named
+from sunloam.functions.columns import named, quoted
 from sunloam.operators.lookup import salted_join
 from sunloam.runtime import checkpoint
 
@@ -33,8 +33,8 @@ class Dictionary:
         self.columns = tuple(columns)
         by_name = F.create_map(*(part for name in columns for part in (F.lit(name), name)))
         categories = checkpoint(
-            frame.select("*", F.explode(by_name).alias("column_name", "category"))
-            .groupBy("column_name", "category")
+            frame.select("*", F.explode(by_name).alias("_name", "_text"))
+            .groupBy(F.col("_name").alias("column_name"), F.col("_text").alias("category"))
             .agg(*named(aggregates or {"row_count": F.count("*")}))
         )
         size = categories.agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).first()[0]
@@ -45,19 +45,18 @@ class Dictionary:
     def encode(self, frame: DataFrame) -> DataFrame:
         """Replace the text of the dictionary's columns by codes; unknown text counts as missing."""
         # One key for all columns lets their joins share a single broadcast.
-        codes = self.entries.where(F.isnotnull("category")).select(
-            F.concat_ws("=", "column_name", "category").alias("entry"), "code"
-        )
-        encoded = frame
+        known = self.entries.where(F.isnotnull("category"))
+        codes = known.selectExpr("concat(column_name, '=', category) AS _entry", "code AS _code")
+        encoded, every_column = frame, list(map(quoted, frame.columns))
         for name in self.columns:
             entry = F.concat(F.lit(f"{name}="), name)
             if self.is_small:
-                joined = encoded.join(F.broadcast(codes), entry == F.col("entry"), "left")
+                joined = encoded.join(F.broadcast(codes), entry == F.col("_entry"), "left")
             else:
-                keyed, counted = (rows.withColumn("entry", entry) for rows in (encoded, frame))
-                joined = salted_join(keyed, codes, ["entry"], frame.columns, "left", counted)
-            code = F.coalesce("code", F.lit(MISSING_CODE))
-            encoded = joined.withColumn(name, code).drop("entry", "code")
+                keyed, counted = (rows.withColumn("_entry", entry) for rows in (encoded, frame))
+                joined = salted_join(keyed, codes, ["_entry"], every_column, "left", counted)
+            code = F.coalesce("_code", F.lit(MISSING_CODE))
+            encoded = joined.withColumn(name, code).drop("_entry", "_code")
         return encoded
 
 

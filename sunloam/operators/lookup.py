@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TASK = 500_000
@@ -22,24 +22,28 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left equi-join in which no key sends a task much more than ``rows_per_task``.
 
-    The rows of a hot key are split by a hash of ``spread_by``, which a retried task repeats
-    exactly, and only that key's lookup rows are copied. Keys are counted in ``counted`` if it is
-    given: a frame that is cheaper to read than ``rows`` and has about the same keys.
+    The keys are counted at once, in ``counted`` if it is given: a frame that is cheaper to read
+    than ``rows`` and has about the same keys. The rows of a hot key are then split by a hash of
+    ``spread_by``, which a retried task repeats exactly, and only that key's lookup rows are copied.
     """
-    hot_keys = F.broadcast(
+    hot = (
         (rows if counted is None else counted)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("salts"))
-        .where(F.col("salts") > 1)
-        .orderBy(F.desc("salts"), "key_hash")
+        .groupBy(F.xxhash64(*keys).alias("_key"))
+        .agg(F.ceil(F.count("*") / rows_per_task).cast("int").alias("_salts"))
+        .where(F.col("_salts") > 1)
+        .orderBy(F.desc("_salts"), "_key")
         .limit(MAX_HOT_KEYS)
+        .toArrow()
     )
+    if len(hot) == 0:
+        return rows.join(lookup, list(keys), how)
+    hot_keys = F.broadcast(rows.sparkSession.createDataFrame(hot))
 
-    def with_salt(frame: DataFrame, salt) -> DataFrame:
-        marked = frame.join(hot_keys, F.xxhash64(*keys) == F.col("key_hash"), "left")
-        return marked.withColumn("salt", salt).drop("key_hash", "salts")
+    def with_salt(frame: DataFrame, salt: Column) -> DataFrame:
+        marked = frame.join(hot_keys, F.xxhash64(*keys) == F.col("_key"), "left")
+        return marked.withColumn("_salt", salt).drop("_key", "_salts")
 
-    salts = F.coalesce("salts", F.lit(1))
+    salts = F.coalesce("_salts", F.lit(1))
     split = with_salt(rows, F.pmod(F.hash(*spread_by), salts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return split.join(copied, [*keys, "salt"], how).drop("salt")
+    return split.join(copied, [*keys, "_salt"], how).drop("_salt")

@@ -10,151 +10,75 @@ key and the other looks the aggregates up, so the work is the sum of the two sid
 logarithmic factor, not their product.
 """
 
-import math
-from collections.abc import Mapping, Sequence
-from itertools import accumulate
+from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunloam.functions.columns import constant_array, quoted
-from sunloam.operators.lookup import salted_join
-from sunloam.runtime import checkpoint
+from sunloam.operators.scale import Scale
 
 RANGE = ("low", "high")
 SPAN = ("start", "end")
 _KEY = ("low_key", "high_key")
 
-# The most limits that a scale holds in memory. With more, these only fence off blocks of limits.
-MAX_FENCES = 8192
 
-# A table keyed by positions is broadcast only if it cannot have more rows than this.
-MAX_BROADCAST_ROWS = 500_000
+def sum_within(
+    ranges: DataFrame, spans: DataFrame, weights: Sequence[str], scale: Scale
+) -> DataFrame:
+    """For each distinct range that holds any span, the sums of those spans' ``weights``."""
+    per_key = _sum_by(_span_keys(_sum_by(spans, SPAN, weights), scale), _KEY, weights)
+    asking = _range_keys(ranges.select(*RANGE).distinct(), scale)
+    return _sum_by(asking.join(per_key, list(_KEY)), RANGE, weights)
 
 
-class Scale:
-    """Whole-number positions that compare with a set of limits exactly as the values do.
+def sum_around(
+    spans: DataFrame, ranges: DataFrame, weights: Sequence[str], scale: Scale
+) -> DataFrame:
+    """For each distinct span that any range holds, the sums of those ranges' ``weights``."""
+    per_key = _sum_by(_range_keys(_sum_by(ranges, RANGE, weights), scale), _KEY, weights)
+    asking = _span_keys(spans.select(*SPAN).distinct(), scale)
+    return _sum_by(asking.join(per_key, list(_KEY)), SPAN, weights)
+
+
+def least_around(
+    spans: DataFrame, ranges: DataFrame, value: str, count: int, scale: Scale
+) -> DataFrame:
+    """For each distinct span, the ``count`` least ``value`` of the ranges that hold it, sorted."""
+    contenders = _least_by(ranges, RANGE, value, count)
+    per_key = _least_by(_range_keys(contenders, scale), _KEY, value, count)
+    asking = _span_keys(spans.select(*SPAN).distinct(), scale)
+    # A span finds at most ``count`` values under each of its few keys.
+    least = F.slice(F.sort_array(F.collect_list(value)), 1, count)
+    return asking.join(per_key, list(_KEY)).groupBy(*SPAN).agg(least.alias(value))
+
+
+def _sum_by(frame: DataFrame, group: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    return frame.groupBy(*group).agg(*(F.sum(name).alias(name) for name in weights))
+
+
+def _least_by(frame: DataFrame, group: Sequence[str], value: str, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(value))
+    placed = frame.select(*group, value, place.alias("place"))
+    return placed.where(F.col("place") <= count).drop("place")
 
-    Every distinct limit has a position of its own, and all values between two neighbouring limits
-    share one. Positions run from 0 to below ``size``.
-    """
 
-    def __init__(self, frame: DataFrame, columns: Sequence[str], max_fences: int = MAX_FENCES):
-        # Adding zero turns -0.0 into 0.0, which a binary search would tell apart.
-        values = F.array(*(F.col(name) + 0.0 for name in columns))
-        limits = frame.select(F.explode(values).alias("limit")).dropna().distinct()
-        known = [row.limit for row in limits.limit(max_fences + 1).collect()]
-        self._blocks = None
-        if len(known) <= max_fences:
-            self.size = 2 * len(known) + 1
-            self._fences = {*known, *(math.nextafter(limit, math.inf) for limit in known)}
-        else:
-            limits = checkpoint(limits)
-            shares = [index / max_fences for index in range(max_fences)]
-            self.size = 2 * limits.count() + 1
-            self._fences = set(limits.approxQuantile("limit", shares, 0.5 / max_fences))
-            self._blocks = checkpoint(self._blocks_of(limits))
-
-    def place(self, frame: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Add, under each key of ``columns``, the position of the column that it maps to."""
-        for position, value in columns.items():
-            frame = self._count_fences(frame, value, position)
-        return frame if self._blocks is None else self._place_in_blocks(frame, columns)
-
-    def attach(self, frame: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Left-join a table that has one row per combination of the positions ``keys``."""
-        if self._blocks is None and self.size ** len(keys) <= MAX_BROADCAST_ROWS:
-            return frame.join(F.broadcast(lookup), list(keys), "left")
-        return salted_join(frame, lookup, keys, frame.columns, "left")
-
-    def sum_within(self, ranges: DataFrame, spans: DataFrame, weights: Sequence[str]) -> DataFrame:
-        """For each distinct range that holds any span, the sums of those spans' ``weights``."""
-        return self._sum_matches(ranges, RANGE, spans, SPAN, weights)
-
-    def sum_around(self, spans: DataFrame, ranges: DataFrame, weights: Sequence[str]) -> DataFrame:
-        """For each distinct span that any range holds, the sums of those ranges' ``weights``."""
-        return self._sum_matches(spans, SPAN, ranges, RANGE, weights)
-
-    def least_around(
-        self, spans: DataFrame, ranges: DataFrame, value: str, count: int
-    ) -> DataFrame:
-        """For each distinct span, the ``count`` least ``value`` of the ranges that hold it."""
-
-        def least_per(frame: DataFrame, group: Sequence[str]) -> DataFrame:
-            place = F.row_number().over(Window.partitionBy(*group).orderBy(value))
-            placed = frame.select(*group, value, place.alias("place"))
-            return placed.where(F.col("place") <= count).drop("place")
-
-        per_key = least_per(self._keyed(least_per(ranges, RANGE), RANGE), _KEY)
-        found = self._keyed(spans.select(*SPAN).distinct(), SPAN).join(per_key, list(_KEY))
-        least = F.slice(F.sort_array(F.collect_list(value)), 1, count)
-        return found.groupBy(*SPAN).agg(least.alias(value))
-
-    def _sum_matches(
-        self,
-        asking: DataFrame,
-        asking_ends: Sequence[str],
-        weighted: DataFrame,
-        weighted_ends: Sequence[str],
-        weights: Sequence[str],
-    ) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in weights]
-        distinct = weighted.groupBy(*weighted_ends).agg(*sums)
-        per_key = self._keyed(distinct, weighted_ends).groupBy(*_KEY).agg(*sums)
-        asked = self._keyed(asking.select(*asking_ends).distinct(), asking_ends)
-        return asked.join(per_key, list(_KEY)).groupBy(*asking_ends).agg(*sums)
-
-    def _keyed(self, frame: DataFrame, ends: Sequence[str]) -> DataFrame:
-        if ends == RANGE:
-            keys = self._lesser_keys("low"), self._greater_keys("high")
-        else:
-            keys = self._greater_keys("start"), self._lesser_keys("end")
-        for name, values in zip(_KEY, keys):
-            frame = frame.withColumn(name, F.explode(values))
-        return frame
-
-    # x <= y holds if the highest binary digit in which x and y + 1 differ is 0 in x.
-    # Each side lists the digits at which that could happen, keyed by the digits above.
-    def _lesser_keys(self, name: str) -> Column:
-        return self._digit_keys(quoted(name), 0)
-
-    def _greater_keys(self, name: str) -> Column:
-        return self._digit_keys(f"{quoted(name)} + 1", 1)
-
-    def _digit_keys(self, number: str, digit: int) -> Column:
-        places = f"sequence(0, {self.size.bit_length() - 1})"
-        return F.expr(
-            f"transform(filter({places}, place -> getbit({number}, place) = {digit}),"
-            f" place -> shiftleft(shiftright({number}, place) | 1, place))"
-        )
-
-    def _count_fences(self, frame: DataFrame, value: str, name: str) -> DataFrame:
-        """Add the number of fences at or below ``value``, found by binary search."""
-        if not self._fences:
-            return frame.withColumn(name, F.lit(0).cast("long"))
-        splits = sorted({-math.inf, *self._fences, math.inf})
-        search = Bucketizer(splits=splits, inputCol="sought", outputCol="fences")
-        found = search.transform(frame.withColumn("sought", F.col(value) + 0.0))
-        return found.withColumn(name, F.col("fences").cast("long")).drop("sought", "fences")
-
-    def _blocks_of(self, limits: DataFrame) -> DataFrame:
-        """One row per fence: the limits from it to the next, and the number of limits before."""
-        blocks = self._count_fences(limits, "limit", "block").groupBy("block")
-        sizes = dict(blocks.count().collect())
-        before = accumulate((sizes.get(block, 0) for block in range(len(self._fences))), initial=0)
-        return blocks.agg(F.collect_list("limit").alias("block_limits")).withColumn(
-            "limits_before", constant_array(list(before), "bigint")[F.col("block").cast("int")]
-        )
-
-    def _place_in_blocks(self, fenced: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-        """Turn block numbers into positions, by comparing each value with its block's limits."""
-        placed = fenced = checkpoint(fenced)
-        for position, value in columns.items():
-            blocks = self._blocks.withColumnRenamed("block", position)
-            below = F.expr(f"size(filter(block_limits, one -> one < {quoted(value)}))")
-            equal = F.array_contains("block_limits", F.col(value)).cast("int")
-            exact = F.zeroifnull(2 * (F.col("limits_before") + below) + equal)
-            joined = salted_join(placed, blocks, [position], fenced.columns, "left", fenced)
-            placed = joined.withColumn(position, exact).select(*fenced.columns)
-        return checkpoint(placed)
+def _range_keys(ranges: DataFrame, scale: Scale) -> DataFrame:
+    by_low = ranges.withColumn("low_key", _digit_keys("low", 0, scale))
+    return by_low.withColumn("high_key", _digit_keys("high + 1", 1, scale))
+
+
+def _span_keys(spans: DataFrame, scale: Scale) -> DataFrame:
+    by_start = spans.withColumn("low_key", _digit_keys("start + 1", 1, scale))
+    return by_start.withColumn("high_key", _digit_keys("`end`", 0, scale))
+
+
+def _digit_keys(number: str, digit: int, scale: Scale) -> Column:
+    """One row for each binary place where ``number`` has ``digit``, keyed by the digits above it.
+
+    ``x <= y`` exactly if, at the highest place where ``x`` and ``y + 1`` differ, ``x`` has a 0. So
+    the zeros of ``x`` and the ones of ``y + 1`` then have one key in common, and otherwise none.
+    """
+    places = f"sequence(0, {scale.size.bit_length() - 1})"
+    matching = f"filter({places}, place -> getbit({number}, place) = {digit})"
+    key = f"shiftleft(shiftright({number}, place) | 1, place)"
+    return F.explode(F.expr(f"transform({matching}, place -> {key})"))

@@ -6,6 +6,8 @@ than one tile's cells or one block's border links, so a region may cover the who
 winding one takes no more passes than a compact one.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -123,7 +125,7 @@ def _label_tile(tile: pa.Table) -> pa.Table:
     return tile.append_column("piece", pa.array(cells[lowest]))
 
 
-def _merge_pieces(layer: str):
+def _merge_pieces(layer: str) -> Callable[[pa.Table], pa.Table]:
     def merge(links: pa.Table) -> pa.Table:
         ends = np.concatenate([links["piece"].to_numpy(), links["far_piece"].to_numpy()])
         pieces, indexes = np.unique(ends, return_inverse=True)

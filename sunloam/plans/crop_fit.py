@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunloam.operators.ranges import MAX_FENCES, RANGE, SPAN, Scale
+from sunloam.operators.ranges import RANGE, SPAN, least_around, sum_around, sum_within
+from sunloam.operators.scale import MAX_FENCES, Scale
 from sunloam.operators.series import CELL, GRID_KEYS, with_cell_aggregates
 from sunloam.runtime import checkpoint
 from sunloam.sources.catalogue import TEMPERATURE_COLUMNS
@@ -20,12 +21,16 @@ def _both_ranges(placed_crops: DataFrame) -> DataFrame:
     )
 
 
+def _every_value(scale: Scale) -> DataFrame:
+    """A span for each single position. Answering for all of them spares a pass over the cells."""
+    return scale.positions().selectExpr("position AS start", "position AS end")
+
+
 def crop_options(monthly: DataFrame, crops: DataFrame, max_fences: int = MAX_FENCES) -> DataFrame:
     """For each cell and month, how many crops find its temperature optimal or tolerable."""
     scale = Scale(crops, TEMPERATURE_COLUMNS, max_fences)
-    every_position = monthly.sparkSession.range(scale.size).selectExpr("id AS start", "id AS end")
     ranges = _both_ranges(scale.place(crops, _OPTIMAL | _TOLERABLE))
-    counts = scale.sum_around(every_position, ranges, ["optimal", "tolerable"])
+    counts = sum_around(_every_value(scale), ranges, ["optimal", "tolerable"], scale)
     months = scale.place(monthly.select(*GRID_KEYS, "Temp"), {"start": "Temp"})
     return scale.attach(months, counts, ["start"]).select(
         *GRID_KEYS,
@@ -61,7 +66,7 @@ def suitable_extent(
         .dropna(subset="end")
     )
     held = checkpoint(
-        scale.sum_within(_both_ranges(placed), spans, ["months", "cells", "whole_years"])
+        sum_within(_both_ranges(placed), spans, ["months", "cells", "whole_years"], scale)
     )
     for ends, counts in (
         (_OPTIMAL, {"months": "optimal_cell_months", "cells": "optimal_cells"}),
@@ -95,15 +100,14 @@ def best_crops(
     ranges = scale.place(crops, {"low": "topmn", "high": "topmx"}).select(
         *RANGE, (-F.col("high")).alias("shortfall"), tie_order.alias("favourite")
     )
-    every_position = monthly.sparkSession.range(scale.size).selectExpr("id AS start", "id AS end")
-    reaches = scale.least_around(every_position, ranges, "shortfall", count).drop("end")
+    reaches = least_around(_every_value(scale), ranges, "shortfall", count, scale)
 
     usable = monthly.where(F.col("Deep_Drought_Flag") == 0).select(*GRID_KEYS, "Temp")
     months = scale.place(usable, {"start": "Temp"})
     months = with_cell_aggregates(months, {"year": F.collect_list("start")})
     in_reach = F.filter("year", lambda month: month.between(F.col("start"), -F.col("shortfall")))
     spans = checkpoint(
-        scale.attach(months, reaches, ["start"])
+        scale.attach(months, reaches.drop("end"), ["start"])
         .withColumn("shortfall", F.explode(F.array_distinct("shortfall")))
         .withColumn("good", in_reach)
         .selectExpr(*CELL, "start", "array_max(good) AS end", "size(good) AS good_months")
@@ -113,7 +117,7 @@ def best_crops(
     # A crop turns up under every span that it holds; its first entry has all its good months.
     entry = F.struct((-F.col("good_months")).alias("deficit"), "favourite")
     ranking = (
-        scale.attach(spans, scale.least_around(spans, ranges, "favourite", count), SPAN)
+        scale.attach(spans, least_around(spans, ranges, "favourite", count, scale), SPAN)
         .withColumn("favourite", F.explode("favourite"))
         .groupBy(*CELL)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))

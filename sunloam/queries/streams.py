@@ -8,7 +8,7 @@ from sunloam.runtime import output_folder
 from sunloam.sources import schemas
 from sunloam.sources.inputs import Inputs
 from sunloam.streaming import land, light, trials
-from sunloam.streaming.landing import catch_up, replay
+from sunloam.streaming.landing import catch_up, read_downloads, replay
 
 
 def stream_land_monthly_means(
@@ -45,8 +45,11 @@ def stream_light_files_dli(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
     """The regional light curve, kept current while satellite files land."""
-    home = f"{output_folder(spark, output)}/light_files_stream"
-    files = replay(Inputs(spark, folder), "grid_files", schemas.FILES, home)
+    inputs, home = Inputs(spark, folder), f"{output_folder(spark, output)}/light_files_stream"
+    if inputs.has("grid_files"):
+        files = replay(inputs, "grid_files", schemas.FILES, home)
+    else:
+        files = read_downloads(spark, folder)
     catch_up(light.keep_light_curve(files, home))
     return light.light_curve(spark, home)
 

@@ -7,6 +7,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+_FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
 @dataclass(frozen=True)
@@ -35,12 +38,15 @@ class Folder:
         ).first()
         return f"{count} files, digest {digest}"
 
-    def files(self, name_pattern: str = "*") -> DataFrame:
-        """One row per file below the folder, with its relative ``path`` and its ``content``."""
+    def files(self, name_pattern: str = "*", reader: DataStreamReader | None = None) -> DataFrame:
+        """One row per file below the folder, with its relative ``path`` and its ``content``.
+
+        With a stream ``reader``, the result is a stream of the files as they land.
+        """
         system, path = self._resolve(self.path)
-        prefix = system.makeQualified(path).toString()
-        found = self.spark.read.load(
-            self.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=name_pattern
+        prefix = system.makeQualified(path).toString().rstrip("/")
+        found = (reader or self.spark.read).load(
+            self.path, "binaryFile", _FILE, recursiveFileLookup=True, pathGlobFilter=name_pattern
         )
         return found.withColumn("path", F.substr("path", F.lit(len(prefix) + 2)))
 

@@ -14,6 +14,9 @@ from sunloam.sources.schemas import Schema, conform
 # The land supplier's names for the axes, and ours.
 LAND_AXES = {"valid_time": "time", "latitude": "lat", "longitude": "lon"}
 
+GRID_FILE_NAMES = "*.nc"
+SHEET_NAMES = "*.csv"
+
 
 def light_pixels(light_grid: DataFrame) -> DataFrame:
     """A checked light grid: ``time``, ``lat``, ``lon`` and ``par``."""
@@ -55,11 +58,11 @@ class Inputs:
 
     def grid_files(self) -> DataFrame:
         """The downloaded gridded files, one row per file."""
-        return self._files("grid_files", "*.nc")
+        return self._files("grid_files", GRID_FILE_NAMES)
 
     def crop_files(self) -> DataFrame:
         """The catalogue sheets, one row per CSV file."""
-        return self._files("crop_files", "*.csv")
+        return self._files("crop_files", SHEET_NAMES)
 
     def catalogue(self) -> DataFrame:
         """The crop catalogue as typed in. Its columns vary, so cleaning checks them.
@@ -82,6 +85,9 @@ class Inputs:
         """The candidate crops of each area."""
         return self.checked("area_crops", schemas.AREA_CROPS)
 
+    def has(self, table: str) -> bool:
+        return Folder(self.spark, self.folder).has(f"{table}.parquet")
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
@@ -97,10 +103,9 @@ class Inputs:
 
     def _files(self, table: str, name_pattern: str) -> DataFrame:
         """Files kept as the rows of a table or, without that table, lying in the folder itself."""
-        folder = Folder(self.spark, self.folder)
-        if folder.has(f"{table}.parquet"):
+        if self.has(table):
             return self.checked(table, schemas.FILES)
-        return folder.files(name_pattern).select(*schemas.FILES)
+        return Folder(self.spark, self.folder).files(name_pattern).select(*schemas.FILES)
 
     def _in_year(self, grid: DataFrame) -> DataFrame:
         if self.year is None:

@@ -4,12 +4,12 @@ import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from sunloam.runtime import cached
 from sunloam.sources.folder import Folder
-from sunloam.sources.inputs import Inputs
-from sunloam.sources.schemas import Schema, conform, ddl
+from sunloam.sources.inputs import GRID_FILE_NAMES, Inputs
+from sunloam.sources.schemas import FILES, Schema, conform, ddl
 from sunloam.sources.tables import write_table
 
 StoreBatch = Callable[[str, DataFrame], None]
@@ -24,12 +24,18 @@ def read_landing(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with a declared schema."""
-    reader = spark.readStream.schema(ddl(schema))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = _reader(spark, files_per_batch).schema(ddl(schema))
     return conform(reader.parquet(folder), schema, folder)
 
 
+def read_downloads(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The gridded files that land in a download folder, as a stream of ``path`` and ``content``."""
+    files = Folder(spark, folder).files(GRID_FILE_NAMES, _reader(spark, files_per_batch))
+    return files.select(*FILES)
+
+
 def replay(
     inputs: Inputs, table: str, schema: Schema, output: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
@@ -72,3 +78,8 @@ def computed_once(store: StoreBatch) -> StoreBatch:
 def catch_up(writer: DataStreamWriter) -> None:
     """Process all that has landed so far, then stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

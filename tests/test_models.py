@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from sunloam.models import crop_scores
+from sunloam.models import crop_scores, similarity
 from sunloam.models.similarity import TRAITS
 from sunloam.queries import combined, land, learning
 from sunloam.runtime import checkpoint
@@ -113,6 +113,18 @@ def test_crops_are_recommended_for_months_they_tolerate(spark, tables):
     assert (tolerable.time == tolerable.best_time).sum() >= 0.9 * tolerable.groupby(key).ngroups
 
 
+@pytest.mark.parametrize("warmth", [[1.0], [0.1, 0.1, 0.1], [1.0, 2.0, 2.0, 9.0]])
+def test_zones_and_analogues_of_very_few_cells(frame, warmth):
+    schema = ", ".join(f"{name} double" for name in ("lat", "lon", *TRAITS))
+    rows = [(lat, 0, gdd, 0.1, 0.3, 20) for lat, gdd in enumerate(warmth)]
+    cells = frame(schema, [*rows, (-1, 0, 5, 0.1, 0.3, None)])
+    zones = local(similarity.climate_zones(cells))
+    assert len(zones) == len(warmth) and zones.zone.between(1, 6).all()
+    assert zones.groupby(["GDD_Annual", "zone"]).ngroups == len(set(warmth))
+    analogues = local(similarity.climate_analogues(cells))
+    assert len(analogues) == len(warmth) * (len(warmth) - 1)
+
+
 @pytest.mark.parametrize("inputs", ["tables", "awkward_tables"])
 class TestOnGrids:
     @pytest.fixture

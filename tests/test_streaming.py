@@ -17,6 +17,7 @@ from sunloam.sources.versioned import VersionedTable
 from sunloam.streaming import land, light, trials
 from sunloam.streaming.landing import catch_up, read_landing
 from tests.compare import assert_same, stated, stopped_at
+from tests.samples import light_variables, netcdf_file
 
 
 @pytest.fixture
@@ -93,6 +94,18 @@ def test_light_files(spark, feed, tables):
     assert Counter(row.path for row in listed) == Counter(row.path for row in bad.collect()) != {}
 
 
+def test_a_file_that_lands_late_updates_its_month(spark, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    for number, days in enumerate([[0, 31], [0]]):
+        content = netcdf_file(light_variables(days, [0.0], [5.0, 5.05]))
+        (downloads / f"PARmm2025_{number}.nc").write_bytes(content)
+        curve = streams.stream_light_files_dli(spark, str(downloads), f"{tmp_path}/output")
+    january, february = sorted(curve.collect())
+    assert january[1:] == pytest.approx((2, 2, 100 * 12 * 0.0036))
+    assert february[1:] == pytest.approx((1, 2, 100.75 * 12 * 0.0036))
+
+
 @pytest.mark.parametrize("files", [1, 9])
 def test_a_backfill_takes_several_batches_once(spark, small_tables, tmp_path, files):
     archive, output = f"{tmp_path}/archive", f"{tmp_path}/output"
