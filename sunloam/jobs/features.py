@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from sunloam.functions.coordinates import HOME_BOX, Box
 from sunloam.operators.grid import GapRule
 from sunloam.operators.profile import shape
-from sunloam.operators.series import CELL
 from sunloam.plans import climate, crops, matrix, solar
 from sunloam.sources import schemas
 from sunloam.sources.folder import Folder
@@ -77,9 +76,7 @@ def store_matrix(
     pairs = matrix.pair_rows(solar_table, climate_table, pairing)
     if pairing.has_unique_keys:
         pairs = matrix.require_unique_keys(pairs)
-    # Ranges of cells serve both the gradients' window and the order of the files.
-    filled = matrix.fill_gradients(pairs.repartitionByRange(*CELL))
-    ordered = filled.sortWithinPartitions(*CELL, "time")
+    ordered = matrix.fill_and_sort(pairs)
     counts = Observation()
     stored = write_table(ordered.observe(counts, *shape(ordered)), f"{output}/{MATRIX}")
     Folder(stored.sparkSession, f"{output}/{MATRIX}").write_json(SHAPE_NOTE, counts.get)

@@ -1,6 +1,6 @@
 """Jobs that start from delivered files. A bad file is listed with its reason and stops nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from sunloam.jobs import features
 from sunloam.operators.grid import stack
 from sunloam.operators.profile import shape
 from sunloam.plans.climate import monthly_means
-from sunloam.runtime import cached, checkpoint, side_by_side
+from sunloam.runtime import cached, checkpoint, cores, side_by_side
 from sunloam.sources import crop_sheets, grid_files, tiles
 from sunloam.sources.catalogue import CATALOGUE_COLUMNS
 from sunloam.sources.grid_files import LAND, LIGHT, Product
@@ -31,15 +31,15 @@ def validate_grid_files(
 
 def ingest_grid_files(files: DataFrame, product: Product, output: str) -> DataFrame:
     """Decode a product's files into its long table, and list the rejected ones."""
-    store = partial(write_table, path=f"{output}/{product.name}_grid.parquet")
-    return _decode_into(store, files, product, None, output)
+    rows = _decoded_rows(files, product, None, output)
+    return write_table(rows, f"{output}/{product.name}_grid.parquet")
 
 
 def solar_from_files(
     files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LIGHT
 ) -> DataFrame:
     """Store the solar table and the daily light integral grid, opening each light file once."""
-    with cached(grid_files.packed_blocks(files, product, box)) as blocks:
+    with cached(grid_files.packed_blocks(files, product, box).repartition(cores(files))) as blocks:
         _list_rejected(blocks, product, output)
         pixels = light_pixels(grid_files.long_rows(blocks, product))
         stored = features.store_solar(pixels, output, box)
@@ -51,11 +51,8 @@ def climate_from_files(
     files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LAND
 ) -> DataFrame:
     """Store the climate table of the land files. A month may be split over any number of them."""
-
-    def to_months(rows: DataFrame) -> DataFrame:
-        return checkpoint(monthly_means(land_readings(rows), box))
-
-    return features.store_climate_of(_decode_into(to_months, files, product, box, output), output)
+    readings = land_readings(_decoded_rows(files, product, box, output))
+    return features.store_climate_of(checkpoint(monthly_means(readings, box)), output)
 
 
 def ingest_light_tiles(light_tiles: DataFrame, output: str) -> DataFrame:
@@ -101,24 +98,20 @@ def ingest_downloads(
     return stack({name: table.agg(*shape(table)) for name, table in tables}, "table_name")
 
 
-def _decode_into(
-    store: Callable[[DataFrame], DataFrame],
-    files: DataFrame,
-    product: Product,
-    box: Box | None,
-    output: str,
-) -> DataFrame:
-    """Pass the files' rows to ``store`` while a pass over their headers lists the rejected ones.
+def _decoded_rows(files: DataFrame, product: Product, box: Box | None, output: str) -> DataFrame:
+    """List the rejected files from a pass over the headers, and return the rows of the others.
 
-    Decoded values are several times the size of their files, so they are never cached for that.
+    Decoded values are several times the size of their files, so they are neither cached nor, as a
+    rule, shuffled. Only if one file is more than a core's share are its blocks dealt out.
     """
-    rows = grid_files.long_rows(grid_files.packed_blocks(files, product, box), product)
-    stored, _ = side_by_side(
-        files.sparkSession,
-        lambda: store(rows),
-        lambda: _list_rejected(grid_files.inspect_files(files, [product]), product, output),
-    )
-    return stored
+    with cached(grid_files.inspect_files(files, [product])) as verdicts:
+        _list_rejected(verdicts, product, output)
+        size = F.expr("nvl(time_count * lat_count * lon_count, 0)")
+        largest_share = verdicts.agg(F.try_divide(F.max(size), F.sum(size))).first()[0] or 0
+    blocks = grid_files.packed_blocks(files, product, box)
+    if largest_share * cores(files) > 1:
+        blocks = blocks.repartition(cores(files))
+    return grid_files.long_rows(blocks, product)
 
 
 def _list_rejected(verdicts: DataFrame, product: Product, output: str) -> None:

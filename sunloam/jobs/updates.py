@@ -33,7 +33,8 @@ def merge_arrivals(
     """Merge the archive's rows that were received since the last call, as one delivery.
 
     A delivery is named after the moment that it reaches up to, and the next one starts there, so
-    this can be run on a growing archive as often as wanted. Without ``before``, it takes all.
+    this can be run as often as wanted on an archive that grows in the order of ``received_at``.
+    Without ``before``, it takes all that is there.
     """
     marks = [name for name in table.deliveries() if name.startswith(_MARK)]
     since = datetime.fromisoformat(marks[-1].removeprefix(_MARK)) if marks else datetime.min

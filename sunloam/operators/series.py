@@ -4,7 +4,7 @@ They expect one row per cell and month. Hourly readings are reduced first, so a
 row per month however many readings its cell has.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -68,13 +68,13 @@ def rolling_sum(value: Column, length: int) -> Column:
     return F.when(F.count(value).over(recent) == length, F.sum(value).over(recent))
 
 
-def backfill(value: Column) -> Column:
+def backfill(value: Column, cell: Sequence[str] = CELL) -> Column:
     """The value or, in place of a null, the cell's earliest later one.
 
     Walking backward lets Spark carry one value along; a frame that reaches forward would be
     scanned anew for every row.
     """
-    backward = Window.partitionBy(*CELL).orderBy(F.desc("time"))
+    backward = Window.partitionBy(*cell).orderBy(F.desc("time"))
     so_far = backward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.last(value, ignorenulls=True).over(so_far)
 

@@ -1,6 +1,7 @@
 """The agro-climate matrix: solar and climate features side by side for each cell and month."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
@@ -76,9 +77,20 @@ def pair_rows(solar: DataFrame, climate: DataFrame, pairing: Pairing) -> DataFra
     return light.join(land, list(GRID_KEYS))
 
 
-def fill_gradients(pairs: DataFrame) -> DataFrame:
+def fill_gradients(pairs: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
     """Give a month without climate gradients, such as a cell's first, those of its next month."""
-    return pairs.withColumns({name: backfill(F.col(name)) for name in GRADIENTS}).select(*MATRIX)
+    filled = {name: backfill(F.col(name), cell) for name in GRADIENTS}
+    return pairs.withColumns(filled).select(*MATRIX)
+
+
+def fill_and_sort(pairs: DataFrame) -> DataFrame:
+    """Fill the gradients and sort by latitude, longitude and time, with one shuffle for both.
+
+    The ranges are of whole tenths: for a window on doubles, Spark would shuffle again by hash.
+    """
+    tenths = {f"{axis}_tenths": tenths_half_even(F.col(axis)) for axis in CELL}
+    in_ranges = pairs.withColumns(tenths).repartitionByRange(*tenths)
+    return fill_gradients(in_ranges, list(tenths)).sortWithinPartitions(*CELL, "time")
 
 
 def full_extent_tables(pixels: DataFrame, readings: DataFrame) -> list[DataFrame]:

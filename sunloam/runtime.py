@@ -52,6 +52,11 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return chosen or f"{shared_folder(spark).rstrip('/')}/run-{uuid.uuid4().hex}"
 
 
+def cores(frame: DataFrame) -> int:
+    """How many tasks can work on ``frame`` at once."""
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where losing an executor cannot lose it."""
     context = frame.sparkSession.sparkContext

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sunloam.functions.dates import moment
+from sunloam.runtime import cores
 from sunloam.sources import schemas
 from sunloam.sources.folder import Folder
 from sunloam.sources.schemas import Schema, conform
@@ -69,9 +70,9 @@ class Inputs:
 
         Its text compresses well but is slow to clean, so few splits are shared among all cores.
         """
-        entries, cores = self.raw("crop_catalogue"), self.spark.sparkContext.defaultParallelism
+        entries = self.raw("crop_catalogue")
         splits = entries.select().rdd.getNumPartitions()
-        return entries.repartition(cores) if 2 * splits < cores else entries
+        return entries.repartition(cores(entries)) if 2 * splits < cores(entries) else entries
 
     def trials(self) -> DataFrame:
         """Field ratings of how well a crop stood."""

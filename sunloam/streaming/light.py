@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from sunloam.functions.solar import daylight_hours, light_integral
-from sunloam.runtime import cached, side_by_side
+from sunloam.runtime import cached, cores, side_by_side
 from sunloam.sources import grid_files
 from sunloam.sources.grid_files import LIGHT, Product
 from sunloam.sources.versioned import VersionedTable
@@ -28,7 +28,9 @@ def keep_light_curve(files: DataFrame, output: str, product: Product = LIGHT) ->
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("time").agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
-    def store(name: str, blocks: DataFrame) -> None:
+    def store(name: str, landed: DataFrame) -> None:
+        # A batch may be one large file, so its blocks are dealt out to all cores.
+        blocks = grid_files.packed_blocks(landed, product).repartition(cores(landed))
         rows = grid_files.long_rows(blocks, product)
         dli = light_integral(F.col("par"), daylight_hours(F.col("lat"), F.col("time")))
         per_file = rows.groupBy("time", "path").agg(
@@ -44,7 +46,7 @@ def keep_light_curve(files: DataFrame, output: str, product: Product = LIGHT) ->
                 lambda: curve.merge(name, per_file.drop("path"), F.year("time"), add_up),
             )
 
-    return each_batch(grid_files.packed_blocks(files, product), output, store)
+    return each_batch(files, output, store)
 
 
 def light_curve(spark: SparkSession, output: str) -> DataFrame:

@@ -246,7 +246,7 @@ def light_variables(days: list[float], lats: list[float], lons: list[float]) ->
         "scale_factor": np.float64(0.5),
         "add_offset": np.float32(100),
     }
-    stored = np.arange(-1, math.prod(shape) - 1, dtype="int16").reshape(shape)
+    stored = np.arange(-1, math.prod(shape) - 1).astype("int16").reshape(shape)
     return {
         "time": (("time",), np.array(days, "float64"), {"units": "days since 2025-01-01"}),
         "lat": (("lat",), np.array(lats, "float32"), {}),

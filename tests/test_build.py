@@ -17,7 +17,7 @@ from sunloam.plans.matrix import ALIGNED
 from sunloam.queries import combined, deliveries
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import SchemaError
-from tests.compare import assert_same, stated, stopped_at
+from tests.compare import assert_same, settings_of, stated, stopped_at
 
 TABLES = (features.DLI_GRID, features.SOLAR, features.CLIMATE, features.MATRIX, features.CROPS)
 
@@ -70,13 +70,15 @@ class TestStoredMatrix:
     @staticmethod
     def output(spark, tables, tmp_path_factory):
         folder = tmp_path_factory.mktemp("matrix")
-        combined.agro_climate_matrix(spark, tables, str(folder))
+        with settings_of(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            combined.agro_climate_matrix(spark, tables, str(folder))
         return folder
 
     def test_it_is_sorted_and_its_shape_noted(self, output):
-        matrix = pa.concat_tables(map(pq.read_table, files_of(output)[features.MATRIX]))
+        files = files_of(output)[features.MATRIX]
+        matrix = pa.concat_tables(map(pq.read_table, files))
         keys = list(zip(*(matrix[name].to_pylist() for name in ("lat", "lon", "time"))))
-        assert keys == sorted(keys)
+        assert len(files) > 1 and keys == sorted(keys)
         note = json.loads((output / features.MATRIX / features.SHAPE_NOTE).read_text())
         assert (note["row_count"], note["column_count"], note["null_count"]) == shape_of(matrix)
 
@@ -138,3 +140,8 @@ def test_a_named_query_is_listed_run_and_saved(spark, small_tables, tmp_path, ca
     assert "gdd_annual" in capsys.readouterr().out
     cli.main(["run", "gdd_annual", "--input", small_tables, "--save", f"{tmp_path}/gdd"])
     assert_same(spark.read.parquet(f"{tmp_path}/gdd"), stated("gdd_annual", small_tables))
+
+
+def test_an_absent_input_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="sunloam: error: .*light_grid.parquet"):
+        cli.main(["run", "dli_summary", "--input", str(tmp_path)])

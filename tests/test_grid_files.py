@@ -104,6 +104,14 @@ def test_each_land_variable_has_its_own_packing(frame, tmp_path):
     ]
 
 
+def test_one_large_file_is_shared_among_tasks(spark, frame, tmp_path):
+    axis = list(np.arange(256) / 20)
+    files = frame(FILES, [("PARmm2025.nc", netcdf_file(light_variables(range(8), axis, axis)))])
+    stored = ingest.ingest_grid_files(files, LIGHT, str(tmp_path))
+    assert stored.count() == 8 * 256 * 256
+    assert len(stored.inputFiles()) >= min(8, spark.sparkContext.defaultParallelism)
+
+
 def test_verdicts_and_quarantine(spark, frame, tmp_path):
     sound = netcdf_file(VARIABLES)
     without_light = {name: parts for name, parts in VARIABLES.items() if name != "PAR"}

@@ -6,7 +6,7 @@ import pytest
 
 from sunloam.cli import named_queries
 from sunloam.functions.coordinates import HOME_BOX
-from sunloam.plans import climate, solar
+from sunloam.plans import climate, matrix, solar
 from sunloam.sources.inputs import Inputs
 from tests.compare import settings_of
 
@@ -86,6 +86,12 @@ def test_the_climate_table_takes_two_shuffles_and_no_join(spark, small_tables, g
     assert count(operators, r"FileScan.*PushedFilters.*LessThanOrEqual\(longitude,15.0\)") == 1
 
 
+def test_filling_and_sorting_the_matrix_share_a_shuffle(spark, small_tables):
+    stored = QUERIES["agro_climate_matrix"](spark, small_tables)
+    operators = executed(matrix.fill_and_sort(stored))
+    assert count(operators, "Exchange") == count(operators, "Exchange rangepartitioning") == 1
+
+
 def test_only_needed_columns_are_read(spark, small_tables):
     operators = executed(QUERIES["gdd_annual"](spark, small_tables))
     assert count(operators, "FileScan.*longitude:double,t2m:double>") == 1
