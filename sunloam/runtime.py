@@ -16,6 +16,7 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A monthly row is small but costly, so even a small shuffle is worth sharing among all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # One build generates more than the 100 classes that Spark keeps compiled by default.

@@ -1,6 +1,7 @@
 """The build of all five tables, the regional report and the command line."""
 
 import json
+import re
 import shutil
 from datetime import date, datetime
 from pathlib import Path
@@ -145,3 +146,8 @@ def test_a_named_query_is_listed_run_and_saved(spark, small_tables, tmp_path, ca
 def test_an_absent_input_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="sunloam: error: .*light_grid.parquet"):
         cli.main(["run", "dli_summary", "--input", str(tmp_path)])
+
+
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^- \*\*`(\w+)`", text, re.MULTILINE) == list(cli.named_queries())
