@@ -43,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("sunloam").setLevel(logging.INFO)
     try:
         options.job(start_session(), options).show(options.show, truncate=False)
-    except (AnalysisException, FileExistsError, SchemaError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError) as error:
         raise SystemExit(f"sunloam: error: {error}") from error
 
 

@@ -96,38 +96,46 @@ def best_crops(
     and each resulting span asks for its favourites.
     """
     scale = Scale(crops, ["topmn", "topmx"], max_fences)
-    tie_order = F.struct((F.col("tmin") - F.col("tmax")).alias("frailty"), "crop_id")
-    ranges = scale.place(crops, {"low": "topmn", "high": "topmx"}).select(
-        *RANGE, (-F.col("high")).alias("shortfall"), tie_order.alias("favourite")
-    )
-    reaches = least_around(_every_value(scale), ranges, "shortfall", count, scale)
-
+    ranges = scale.place(crops, {"low": "topmn", "high": "topmx"})
     usable = monthly.where(F.col("Deep_Drought_Flag") == 0).select(*GRID_KEYS, "Temp")
-    months = scale.place(usable, {"start": "Temp"})
-    months = with_cell_aggregates(months, {"year": F.collect_list("start")})
-    in_reach = F.filter("year", lambda month: month.between(F.col("start"), -F.col("shortfall")))
-    spans = checkpoint(
-        scale.attach(months, reaches.drop("end"), ["start"])
-        .withColumn("shortfall", F.explode(F.array_distinct("shortfall")))
+    spans = checkpoint(_longest_spans(scale.place(usable, {"start": "Temp"}), ranges, count, scale))
+    tie_order = F.struct((F.col("tmin") - F.col("tmax")).alias("minus_abs_range"), "crop_id")
+    favourites = least_around(spans, ranges.withColumn("crops", tie_order), "crops", count, scale)
+    return _winners(scale.attach(spans, favourites, SPAN), count)
+
+
+def _longest_spans(months: DataFrame, ranges: DataFrame, count: int, scale: Scale) -> DataFrame:
+    """From each month of a cell, the spans of its months that the furthest-reaching ranges hold."""
+    by_reach = ranges.withColumn("minus_high", -F.col("high"))
+    reaches = least_around(_every_value(scale), by_reach, "minus_high", count, scale).drop("end")
+    with_year = with_cell_aggregates(months, {"year": F.collect_list("start")})
+    in_reach = F.filter("year", lambda month: month.between(F.col("start"), -F.col("minus_high")))
+    return (
+        scale.attach(with_year, reaches, ["start"])
+        .withColumn("minus_high", F.explode(F.array_distinct("minus_high")))
         .withColumn("good", in_reach)
         .selectExpr(*CELL, "start", "array_max(good) AS end", "size(good) AS good_months")
         .distinct()
     )
 
-    # A crop turns up under every span that it holds; its first entry has all its good months.
-    entry = F.struct((-F.col("good_months")).alias("deficit"), "favourite")
+
+def _winners(spans: DataFrame, count: int) -> DataFrame:
+    """Rank the few favourite ``crops`` of each cell's spans.
+
+    A crop turns up under every span that it holds; its first entry has all its good months.
+    """
+    entry = F.struct((-F.col("good_months")).alias("minus_months"), "crop")
     ranking = (
-        scale.attach(spans, least_around(spans, ranges, "favourite", count, scale), SPAN)
-        .withColumn("favourite", F.explode("favourite"))
+        spans.withColumn("crop", F.explode("crops"))
         .groupBy(*CELL)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        .select(*CELL, F.col("entries.favourite.crop_id").alias("ids"), "entries.deficit")
+        .select(*CELL, F.col("entries.crop.crop_id").alias("ids"), "entries.minus_months")
     )
-    winners = F.posexplode(F.slice(F.array_distinct("ids"), 1, count)).alias("index", "crop_id")
+    first_ids = F.posexplode(F.slice(F.array_distinct("ids"), 1, count)).alias("index", "crop_id")
     first_entry = F.array_position("ids", F.col("crop_id")).cast("int")
-    return ranking.select("*", winners).select(
+    return ranking.select("*", first_ids).select(
         *CELL,
         (F.col("index") + 1).alias("crop_rank"),
         "crop_id",
-        (-F.element_at("deficit", first_entry)).cast("long").alias("good_months"),
+        (-F.element_at("minus_months", first_entry)).cast("long").alias("good_months"),
     )

@@ -72,7 +72,7 @@ class VersionedTable:
             self._publish(version, delivery, rows.schema, {delivery: folder})
 
     def superseded_folders(self) -> list[str]:
-        """The data folders that the latest version doesn't use, for the owner to expire."""
+        """The data folders that the latest version doesn't use. Expire them between merges."""
         used = {folder.split("/")[1] for folder in self._latest()["partitions"].values()}
         data = Folder(self._spark, f"{self._path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
