@@ -66,13 +66,8 @@ class Inputs:
         return self._files("crop_files", SHEET_NAMES)
 
     def catalogue(self) -> DataFrame:
-        """The crop catalogue as typed in. Its columns vary, so cleaning checks them.
-
-        Its text compresses well but is slow to clean, so few splits are shared among all cores.
-        """
-        entries = self.raw("crop_catalogue")
-        splits = entries.select().rdd.getNumPartitions()
-        return entries.repartition(cores(entries)) if 2 * splits < cores(entries) else entries
+        """The crop catalogue as typed in. Its columns vary, so cleaning checks them."""
+        return _on_all_cores(self.raw("crop_catalogue"))
 
     def trials(self) -> DataFrame:
         """Field ratings of how well a crop stood."""
@@ -105,7 +100,7 @@ class Inputs:
     def _files(self, table: str, name_pattern: str) -> DataFrame:
         """Files kept as the rows of a table or, without that table, lying in the folder itself."""
         if self.has(table):
-            return self.checked(table, schemas.FILES)
+            return _on_all_cores(self.checked(table, schemas.FILES))
         return Folder(self.spark, self.folder).files(name_pattern).select(*schemas.FILES)
 
     def _in_year(self, grid: DataFrame) -> DataFrame:
@@ -113,3 +108,9 @@ class Inputs:
             return grid
         start, end = (moment(date(year, 1, 1)) for year in (self.year, self.year + 1))
         return grid.where((F.col("time") >= start) & (F.col("time") < end))
+
+
+def _on_all_cores(scan: DataFrame) -> DataFrame:
+    """Deal out a compact input that is slow to decode, if it has far fewer splits than cores."""
+    splits = scan.select().rdd.getNumPartitions()
+    return scan.repartition(cores(scan)) if 2 * splits < cores(scan) else scan
