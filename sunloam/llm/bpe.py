@@ -10,6 +10,7 @@ import json
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +26,7 @@ from sunloam.llm.pretokens import PatternCutter
 
 # The bytes that a vocabulary file spells as themselves. The others follow from U+0100 on.
 _PRINTABLE = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+BYTE_SPELLING = dict(zip((byte for byte in range(0x100) if byte not in _PRINTABLE), count(0x100)))
 
 _NO_MERGE = np.iinfo(np.int32).max
 _CHUNK_BYTES = 2 << 20
@@ -47,8 +49,7 @@ class Vocabulary:
         if not _is_plain_byte_level(spec):
             raise ValueError(f"{path} is not a byte-level BPE tokenizer without a normalizer")
         ids = spec["model"]["vocab"]
-        others = (byte for byte in range(0x100) if byte not in _PRINTABLE)
-        spelling = dict(enumerate(others, 0x100))
+        spelling = {point: byte for byte, point in BYTE_SPELLING.items()}
         plain = {token.translate(spelling).encode("latin-1"): at for token, at in ids.items()}
         added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
         by_id = {at: token for token, at in [*plain.items(), *added.items()]}

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sunloam.functions.columns import quoted
@@ -35,7 +35,9 @@ def row_key(id_column: str, text_column: str) -> list[Column]:
     return [F.xxhash64(*parts).alias("row_hash"), F.hash(*parts).alias("row_check")]
 
 
-def chunks(batch: pa.RecordBatch, column: int | str, size: int) -> Iterator[pa.RecordBatch]:
+def chunks(
+    batch: pa.RecordBatch, column: int | str, size: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Slices of whole rows that hold about ``size`` bytes, or list items, of one column."""
     values = batch.column(column)
     measure = pc.list_value_length if pa.types.is_nested(values.type) else pc.binary_length
@@ -99,6 +101,13 @@ def staged(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def staged_and_counted(frame: DataFrame, where: Column) -> tuple[DataFrame, int]:
+    """``staged``, and the number of rows that meet a condition, without a second pass."""
+    counted = Observation()
+    table = staged(frame.observe(counted, F.count_if(where).alias("rows")))
+    return table, counted.get["rows"]
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Count a narrow table and mark it for broadcast if it is small. Otherwise it is shuffled."""
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow
