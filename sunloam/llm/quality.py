@@ -103,6 +103,16 @@ def judge_quality(
     return judged.drop(name)
 
 
+def keep_good(
+    docs: DataFrame, rules: DecisionList, base: BaseRules = BaseRules(), text_column: str = "text"
+) -> DataFrame:
+    """The documents that ``judge_quality`` keeps, with their columns unchanged."""
+    name = unused_name()
+    counts = F.col(name)
+    good = ~base.failed(counts) & rules.verdict(_features(counts))
+    return with_statistics(docs, name, text_column).where(good).drop(name)
+
+
 def _features(counts: Column) -> dict[str, Column]:
     ratios = {
         name: counts[part] / F.greatest(counts[whole], F.lit(1))

@@ -1,5 +1,7 @@
 """Statistics of whole texts, in built-in Spark functions alone. Each stays within its row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +12,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
 REPEAT_WINDOW = 3
 
+_START_BITS = 31
+
 
 def with_statistics(docs: DataFrame, name: str, text_column: str = "text") -> DataFrame:
     """Add a struct column ``name`` of counts. They are all 0 for a null or empty text.
@@ -21,24 +25,26 @@ def with_statistics(docs: DataFrame, name: str, text_column: str = "text") -> Da
     - ``n_lines``: lines that have a word; ``n_dup_lines`` of them equal an earlier line.
     - ``n_repeat_words``: words in a window of three that occurs more than once in the text.
     """
-    steps = [unused_name() for _ in range(4)]
-    text, words, lines, windows = map(F.col, steps)
+    steps = [unused_name() for _ in range(6)]
+    text, unusual, lines, words, hashed, suspects = map(F.col, steps)
     values = (
         text_of(text_column),
-        F.regexp_extract_all(text, F.lit(WORD), 0),
+        F.regexp_replace(text, "[a-z ]+", ""),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-        _sorted_windows(words),
+        F.regexp_extract_all(text, F.lit(WORD), 0),
+        _hashed_windows(words),
+        _suspect_windows(words, hashed),
     )
     counts = {
         "n_words": F.size(words),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": _chars_matching(text, SYMBOLS),
-        "n_capitals": _chars_matching(text, r"\p{Lu}+"),
-        "n_marks": _chars_matching(text, r"[\p{P}\p{S}]+"),
+        "n_symbols": _chars_matching(unusual, SYMBOLS),
+        "n_capitals": _chars_matching(unusual, r"\p{Lu}+"),
+        "n_marks": _chars_matching(unusual, r"[\p{P}\p{S}]+"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(windows),
+        "n_repeat_words": _repeated_words(suspects),
     }
     struct = F.struct(*named({field: count.cast("long") for field, count in counts.items()}))
     for step, value in zip([*steps, name], [*values, struct]):
@@ -51,23 +57,42 @@ def _chars_matching(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def _sorted_windows(words: Column) -> Column:
-    """Each window's words and its start, sorted so that equal windows are neighbours."""
+def _hashed_windows(words: Column) -> Column:
+    """A sorted number for each window: its hash above its start. Numbers sort faster than words."""
 
-    def window(word: Column, at: Column) -> Column:
+    def tagged(word: Column, at: Column) -> Column:
         following = (F.get(words, at + step) for step in range(1, REPEAT_WINDOW))
-        return F.struct(F.concat_ws(" ", word, *following).alias("words"), at.alias("start"))
+        return F.shiftleft(F.xxhash64(word, *following), _START_BITS).bitwiseOR(at)
 
     firsts = F.slice(words, 1, F.greatest(F.size(words) - REPEAT_WINDOW + 1, F.lit(0)))
-    return F.sort_array(F.transform(firsts, window))
+    return F.sort_array(F.transform(firsts, tagged))
 
 
-def _repeated_words(windows: Column) -> Column:
-    def has_twin(window: Column, at: Column) -> Column:
-        before, after = (F.get(windows, at + step)["words"] for step in (-1, 1))
-        return (window["words"] == before) | (window["words"] == after)
+def _suspect_windows(words: Column, hashed: Column) -> Column:
+    """The words and starts of the windows that share a hash, sorted by their words."""
+
+    def spelled(tag: Column) -> Column:
+        start = tag.bitwiseAND((1 << _START_BITS) - 1).cast("int")
+        window = F.concat_ws(" ", *(F.get(words, start + step) for step in range(REPEAT_WINDOW)))
+        return F.struct(window.alias("words"), start.alias("start"))
+
+    sharing = _twins(hashed, lambda tag: F.shiftright(tag, _START_BITS))
+    return F.sort_array(F.transform(sharing, spelled))
 
+
+def _repeated_words(windows: Column) -> Column:
     def covered(window: Column) -> Column:
         return F.array(*(window["start"] + step for step in range(REPEAT_WINDOW)))
 
-    return F.size(F.array_distinct(F.flatten(F.transform(F.filter(windows, has_twin), covered))))
+    repeated = _twins(windows, lambda window: window["words"])
+    return F.size(F.array_distinct(F.flatten(F.transform(repeated, covered))))
+
+
+def _twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array whose key equals a neighbour's."""
+
+    def has_twin(item: Column, at: Column) -> Column:
+        before, after = (key(F.get(items, at + step)) for step in (-1, 1))
+        return (key(item) == before) | (key(item) == after)
+
+    return F.filter(items, has_twin)
