@@ -68,19 +68,23 @@ class Rewriter:
 
 
 def pseudonymise(
-    docs: DataFrame, key: bytes, text_column: str = "text", kinds: Collection[str] = KINDS
+    docs: DataFrame,
+    key: bytes,
+    text_column: str = "text",
+    kinds: Collection[str] = KINDS,
+    spans_column: str | None = "pseudonyms",
 ) -> DataFrame:
-    """Replace the personal data in each text, and list the replacements in ``pseudonyms``.
+    """Replace the personal data in each text, and list the replacements in ``spans_column``.
 
     Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses and dates from 1900
     to 2099 are replaced only if they are valid, and stay valid. So are the names in e-mail addresses
-    and hexadecimal secrets. An entry of ``pseudonyms`` has the ``kind``, and the ``start`` and
+    and hexadecimal secrets. An entry of the list has the ``kind``, and the ``start`` and
     ``end`` in code points of the new text.
 
     A text without such data, null and empty ones included, is unchanged and has an empty list.
     Every row stands alone, repeated or not.
     """
-    return _rewritten(docs, Rewriter(Feistel(key), kinds), text_column)
+    return _rewritten(docs, Rewriter(Feistel(key), kinds), text_column, spans_column)
 
 
 def restore(
@@ -91,11 +95,15 @@ def restore(
     The result is exact wherever a pseudonym can be read in only one way. A date may gain or lose
     leading zeros, and one with slashes is read month first if it can be.
     """
-    return _rewritten(docs, Rewriter(Feistel(key, inverse=True), kinds), text_column)
+    return _rewritten(docs, Rewriter(Feistel(key, inverse=True), kinds), text_column, None)
 
 
-def _rewritten(docs: DataFrame, rewriter: Rewriter, text_column: str) -> DataFrame:
+def _rewritten(
+    docs: DataFrame, rewriter: Rewriter, text_column: str, spans_column: str | None
+) -> DataFrame:
     name = unused_name()
-    rewritten = docs.withColumn(name, kernel_column(lambda: rewriter, _RESULT, text_of(text_column)))
-    text = F.coalesce(F.col(name)["text"], F.col(quoted(text_column)))
-    return rewritten.withColumns({text_column: text, "pseudonyms": F.col(name)["spans"]}).drop(name)
+    result = kernel_column(lambda: rewriter, _RESULT, text_of(text_column))
+    columns = {text_column: F.coalesce(F.col(name)["text"], F.col(quoted(text_column)))}
+    if spans_column:
+        columns[spans_column] = F.col(name)["spans"]
+    return docs.withColumn(name, result).withColumns(columns).drop(name)

@@ -11,12 +11,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunloam.llm import bpe, pseudonyms, quality, urls
+from sunloam.llm import bpe, pseudonyms, quality, token_store, urls
+from sunloam.llm.decontamination import mark_leaks
+from sunloam.llm.extraction import extract_main_text
+from sunloam.llm.near_duplicates import Similarity, group_near_duplicates
+from sunloam.llm.repeated_bytes import remove_repeated_bytes
+from sunloam.llm.repeated_windows import remove_repeated_windows
 from sunloam.llm.urls import ALLOW, BLOCK, UrlRule
+from sunloam.runtime import output_folder
 from sunloam.sources.inputs import Inputs
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.sunloam.pseudonyms.secret"
@@ -72,6 +79,51 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("page_id", "host", "path", "rule", "verdict", *evidence)
 
 
+def stored_tokens(
+    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write all documents to a token store, and report each one's place and checksum from it."""
+    path = f"{output_folder(spark, output)}/tokens"
+    tokenizer = tokenizer_path(WORD_TOKENIZER, tokenizers)
+    token_store.write_tokens(_documents(spark, folder), path, tokenizer, END_OF_DOCUMENT)
+    stored = token_store.read_tokens(spark, path, packed=True)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document quotes the benchmark, and which items with how many edits."""
+    marked = mark_leaks(_documents(spark, folder), Inputs(spark, folder).raw("benchmark"))
+    return marked.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+
+
+def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that each document loses to repeated windows of 35, and a digest of the rest."""
+    cut = remove_repeated_windows(_documents(spark, folder))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length."""
+    texts = extract_main_text(Inputs(spark, folder).raw("pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, by shingles of four words, and whether it is kept."""
+    return group_near_duplicates(_documents(spark, folder), Similarity(shingle_words=4))
+
+
+def repeated_byte_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """The bytes that each document loses to repeated strings of 200, and a digest of the rest."""
+    return remove_repeated_bytes(_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether the base rules and the learned rules keep it."""
     docs = _documents(spark, folder)
