@@ -37,7 +37,6 @@ from sunloam.llm.suffix_sort import MAX_SHARED, PADDING, sorted_suffixes
 from sunloam.runtime import cores, shared_folder
 
 MATCH_BYTES = 200
-MINIMISER_BYTES = 32
 
 # The segments, copies included, that a shard should get; and the heap that sorting it may take.
 SHARD_BYTES = 8 << 20
@@ -154,7 +153,8 @@ def _gram_hashes(texts: pa.Array, gram: int) -> np.ndarray:
 
 def _places_that_may_match(texts: DataFrame, length: int) -> DataFrame:
     """For each document, the ``places`` of its segments whose minimiser is not unique."""
-    gram = min(MINIMISER_BYTES, length)
+    # Longer grams are less often shared by chance, but cut the texts into more segments.
+    gram = max(length // 24 * 8, 8)
     frequent = frequent_grams(texts, partial(_gram_hashes, gram=gram))
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

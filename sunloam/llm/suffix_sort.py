@@ -33,8 +33,8 @@ _SHARED_BITS = 16
 _UNKNOWN = (1 << _SHARED_BITS) - 1
 MAX_SHARED = _UNKNOWN - 1
 
-_PAGES = 24
-_LEAST_PAGE = 4096
+_PAGES = 160
+_LEAST_PAGE = 16_384
 
 
 class Suffixes(NamedTuple):
@@ -93,13 +93,14 @@ class _Level:
             self.crowded.update(self.page_of[block][own > 2 * size + 2].tolist())
 
     def push(self, queue: SpillingQueue, suffixes: Suffixes, front: bool = False) -> None:
-        queue.push(self.page_of[self.symbols[suffixes.positions]], suffixes.tuples(), front)
+        pages = self.page_of.take(self.symbols.take(suffixes.positions))
+        queue.push(pages, suffixes.tuples(), front)
 
     def preceding(
         self, positions: np.ndarray, seeded: np.ndarray, down: bool
     ) -> tuple[np.ndarray, np.ndarray]:
         """The symbol before each position, and whether the sweep induces the suffix there."""
-        own, before = self.symbols[positions], self.symbols[positions - 1]
+        own, before = self.symbols.take(positions), self.symbols.take(positions - 1)
         ahead = before < own if down else before > own
         return before, (ahead | ((before == own) & ~seeded)) & (positions > 0)
 
@@ -162,7 +163,8 @@ class _Sorter:
         starts = valleys[last:].astype(np.int64)
         for (positions, _), seeded in self._induce(level, seeds, measured=False):
             rising = positions[~seeded & (positions > 0)]
-            starts = np.append(starts[-1:], rising[level.symbols[rising - 1] > level.symbols[rising]])
+            after_fall = level.symbols.take(rising - 1) > level.symbols.take(rising)
+            starts = np.append(starts[-1:], rising.compress(after_fall))
             numbers = number_at[starts >> 1].astype(np.int64)
             # The last stretch runs to the end and equals no other. It alone gets a span of 0.
             spans = valleys[np.minimum(numbers + 1, last)] - starts
@@ -211,13 +213,13 @@ class _Sorter:
                     previous = suffixes.positions[-1]
                 before, induces = level.preceding(suffixes.positions, seeded, down)
                 if page not in level.crowded:
-                    induces &= level.page_of[before] != page
+                    induces &= level.page_of.take(before) != page
                 at = np.flatnonzero(induces)
                 at = at[stable_order(before[at])]
                 induced, symbols = Suffixes.unmeasured(suffixes.positions[at] - 1), before[at]
                 if measured:
                     self._carry(level, induced, symbols, suffixes.shared, at)
-                queue.push(level.page_of[symbols], induced.tuples())
+                queue.push(level.page_of.take(symbols), induced.tuples())
                 yield suffixes, seeded
 
     def _page(
@@ -267,13 +269,13 @@ def _whole_page(
     inducers, total = [np.arange(given)], given
     while len(wave):
         before, induces = level.preceding(wave, seeded, down)
-        at = np.flatnonzero(induces & (level.page_of[before] == page))
+        at = np.flatnonzero(induces & (level.page_of.take(before) == page))
         inducers.append(total - len(wave) + at)
         wave, seeded, total = wave[at] - 1, np.False_, total + len(at)
         tuples.append(Suffixes.unmeasured(wave).tuples())
 
     tuples = np.concatenate(tuples)
-    symbols = level.symbols[tuples >> _SHARED_BITS]
+    symbols = level.symbols.take(tuples >> _SHARED_BITS)
     order = np.r_[: len(queued), given:total, len(queued) : given]
     order = order[stable_order((~symbols if down else symbols)[order])]
     if total > given:
