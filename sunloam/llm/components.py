@@ -25,7 +25,7 @@ def connected_components(links: DataFrame, known: DataFrame | None = None) -> Da
         links, remaining = staged_and_counted(apart, F.lit(True))
         pointers = links.groupBy(F.col("right").alias("node")).agg(F.min("left").alias("root"))
         if not remaining:
-            return pointers if roots is None else roots
+            return (pointers if roots is None else roots).select("node", "root")
         found = _followed(pointers)
         if roots is None:
             roots = found
