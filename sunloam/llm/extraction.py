@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sunloam.functions.columns import quoted
-from sunloam.llm.frames import broadcast_if_small, chunks, staged, text_of
+from sunloam.llm.frames import chunks, summary, text_of
 from sunloam.llm.html_blocks import HEADINGS, PROSE_TAGS, TEXT, Block, Text, read_blocks
 from sunloam.llm.urls import host_of
 from sunloam.llm.wrappers import Binding, Element, Field
@@ -172,7 +172,7 @@ def _by_host(
         text_of(html_column).alias("html"),
     ).withColumn("site", F.xxhash64("host"))
     sizes = located.groupBy("site").agg(F.ceil(F.count("*") / batch_pages).alias("batches"))
-    large = broadcast_if_small(staged(sizes.where(F.col("batches") > 1)))
+    large = summary(sizes.where(F.col("batches") > 1))
     draw = F.xxhash64("page_id", "url", "html")
     return (
         located.join(large, "site", "left")

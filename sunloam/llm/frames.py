@@ -108,6 +108,15 @@ def staged_and_counted(frame: DataFrame, where: Column) -> tuple[DataFrame, int]
     return table, counted.get["rows"]
 
 
+def summary(grouped: DataFrame) -> DataFrame:
+    """Stage a narrow aggregate that is to be joined back to its rows.
+
+    Spark can split a crowded key of a join only if neither side is aggregated in the same stage.
+    """
+    table, rows = staged_and_counted(grouped, F.lit(True))
+    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+
+
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:
     """Count a narrow table and mark it for broadcast if it is small. Otherwise it is shuffled."""
     return F.broadcast(narrow) if narrow.count() <= MAX_BROADCAST_ROWS else narrow

@@ -27,6 +27,7 @@ from sunloam.llm.frames import (
     row_key,
     staged,
     struct_of,
+    summary,
     text_of,
     unused_name,
     with_fields,
@@ -62,7 +63,7 @@ def group_near_duplicates(
     give a row. A null id is the least only in a group that has no other.
     """
     members = _members(_texts(docs, id_column, text_column), similarity)
-    least = members.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    least = summary(members.groupBy("group").agg(F.min("doc_id").alias("component_id")))
     kept = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
     return members.join(least, "group").select("doc_id", "n_shingles", "component_id", kept)
 
@@ -79,7 +80,7 @@ def drop_near_duplicates(
     """
     members = _members(_texts(docs, id_column, text_column), similarity)
     rank = F.struct(F.isnull("doc_id"), "doc_id", *ROW_KEY)
-    winners = (
+    winners = summary(
         members.groupBy("group")
         .agg(F.min_by(F.struct(*ROW_KEY, "row"), rank).alias("winner"), F.count("*").alias("rows"))
         .where(F.col("rows") > 1)
@@ -115,12 +116,12 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     nodes = staged(worded.groupBy("fingerprint").agg(F.min("row").alias("node")))
     firsts = worded.join(nodes, F.col("row") == F.col("node"), "left_semi")
     seats = staged(_shared_buckets(firsts.select(F.col("row").alias("node"), "buckets")))
-    seated = staged(
+    seated = summary(
         seats.groupBy("node")
         .agg(F.sum("members").alias("centrality"))
         .join(rows.select(F.col("row").alias("node"), *ROW_KEY), "node")
     )
-    sets = staged(_sets(texts.join(broadcast_if_small(seated), list(ROW_KEY)), similarity))
+    sets = staged(_sets(texts.join(seated, list(ROW_KEY)), similarity))
 
     roots = connected_components(_confirmed(_with_leaders(seats, seated), sets, similarity))
     unsettled = sets.join(_in_divided_buckets(with_root(seats, roots, "node", "group")), "node")
@@ -158,22 +159,20 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """A *seat* for each ``node`` in each ``bucket`` that has several ``members``."""
     seats = nodes.select("node", F.explode("buckets").alias("bucket"))
     sizes = seats.groupBy("bucket").agg(F.count("*").alias("members"))
-    return seats.join(broadcast_if_small(staged(sizes.where(F.col("members") > 1))), "bucket")
+    return seats.join(summary(sizes.where(F.col("members") > 1)), "bucket")
 
 
 def _with_leaders(seats: DataFrame, seated: DataFrame) -> DataFrame:
     """Each node with the leaders of its buckets. Central nodes sit in many large buckets."""
     leader = F.max_by("node", F.struct("centrality", *ROW_KEY)).alias("left")
-    leaders = staged(seats.join(broadcast_if_small(seated), "node").groupBy("bucket").agg(leader))
-    pairs = seats.join(broadcast_if_small(leaders), "bucket")
+    pairs = seats.join(summary(seats.join(seated, "node").groupBy("bucket").agg(leader)), "bucket")
     return pairs.select("left", F.col("node").alias("right")).where("left != right").distinct()
 
 
 def _in_divided_buckets(seats: DataFrame) -> DataFrame:
     """The ``node`` and ``group`` of all who share a bucket with a member of another group."""
     spread = seats.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("divided"))
-    divided = broadcast_if_small(staged(spread.where("divided")))
-    return seats.join(divided, "bucket").select("node", "group").distinct()
+    return seats.join(summary(spread.where("divided")), "bucket").select("node", "group").distinct()
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -9,7 +9,7 @@ has in common comes last, and so pairs them only if that alone would make them s
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunloam.llm.frames import staged
+from sunloam.llm.frames import staged, summary
 
 
 def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
@@ -18,7 +18,7 @@ def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
     ``sets`` has the columns ``node``, ``group`` and ``items``.
     """
     items = sets.select("node", "group", F.size("items").alias("size"), F.explode("items").alias("item"))
-    shared = (
+    shared = summary(
         items.groupBy("item")
         .agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("crosses"))
         .where("crosses")
@@ -51,7 +51,7 @@ def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
         F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
     )
     return (
-        prefixes.join(groups, "item")
+        prefixes.join(summary(groups), "item")
         .where((F.col("group") != F.col("other_group")) & could_match)
         .drop("other_size", "other_reach")
         .join(smaller, ["item", "other_group"])
