@@ -1,12 +1,13 @@
 """Stored tables that are kept up to date as late, repeated and revised deliveries arrive.
 
-Each table is partitioned by month, so a delivery rewrites only the months that it touches. Each
-rule for combining rows is associative and commutative, so the order of deliveries doesn't matter.
+A table remembers the input files that it has taken in, so rows may arrive in any order. Each rule
+for combining rows is associative and commutative, so the order of deliveries doesn't matter either.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
-from functools import partial
+from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,36 +16,52 @@ from sunloam.functions.columns import named
 from sunloam.functions.dates import moment
 from sunloam.operators.series import GRID_KEYS, resample_monthly
 from sunloam.runtime import cached
+from sunloam.sources.archive import Archive
 from sunloam.sources.inputs import LAND_AXES
 from sunloam.sources.schemas import LAND_VARIABLES
 from sunloam.sources.tiles import tile_pixels
-from sunloam.sources.versioned import VersionedTable
+from sunloam.sources.versioned import Delivery, VersionedTable
+
+# Hourly and daily rows are many, so a month of them is rewritten only after this many deliveries.
+MAX_LAYERS = 32
 
 _READING_KEY = ("valid_time", "latitude", "longitude", "number")
-_MARK = "received before "
+
+Merge = Callable[[VersionedTable, Delivery, DataFrame], None]
 
 
 def merge_arrivals(
     table: VersionedTable,
-    merge: Callable[[VersionedTable, str, DataFrame], None],
-    archive: DataFrame,
+    merge: Merge,
+    archive: Archive,
     before: datetime | None = None,
+    afresh: bool = False,
 ) -> None:
-    """Merge the archive's rows that were received since the last call, as one delivery.
+    """Merge, as one delivery, the archive's rows that the table has not taken in yet.
 
-    A delivery is named after the moment that it reaches up to, and the next one starts there, so
-    this can be run as often as wanted on an archive that grows in the order of ``received_at``.
-    Without ``before``, it takes all that is there.
+    With ``before``, only those received earlier are merged. The delivery's note records up to where
+    each file has been taken in, so a stopped or repeated run skips and repeats nothing.
     """
-    marks = [name for name in table.deliveries() if name.startswith(_MARK)]
-    since = datetime.fromisoformat(marks[-1].removeprefix(_MARK)) if marks else datetime.min
-    pending = archive.where(F.col("received_at") >= moment(since)) if marks else archive
-    if before is None:
-        newest = pending.agg(F.max("received_at")).first()[0]
-        before = newest + timedelta.resolution if newest else since
-    if before > since:
-        rows = pending.where(F.col("received_at") < moment(before))
-        merge(table, f"{_MARK}{before.isoformat()}", rows)
+    known, limit = {} if afresh else table.sources(), before or datetime.max
+    pending = defaultdict(list)
+    for file in archive.files:
+        since = datetime.fromisoformat(known[file]["before"]) if file in known else datetime.min
+        if since < limit:
+            pending[since].append(file)
+    if table.deliveries() and not pending:
+        return
+    rows, sources = archive.rows(pending[datetime.min]), {}
+    for since, files in pending.items():
+        if since > datetime.min:
+            rows = rows.union(archive.rows(files).where(~received_before(since)))
+        sources |= {file: {**known.get(file, {}), "before": limit.isoformat()} for file in files}
+    delivery = Delivery(f"arrivals {len(table.deliveries()) + 1}", sources, afresh)
+    merge(table, delivery, rows.where(received_before(before)) if before else rows)
+
+
+def received_before(limit: datetime) -> Column:
+    """Whether a row arrived before the limit. One without a time of arrival did not."""
+    return F.isnotnull("received_at") & (F.col("received_at") < moment(limit))
 
 
 def _highest_per_key(rows: DataFrame, key: Sequence[str], rank_by: Sequence[str]) -> DataFrame:
@@ -53,59 +70,121 @@ def _highest_per_key(rows: DataFrame, key: Sequence[str], rank_by: Sequence[str]
     return rows.withColumn("place", F.row_number().over(ranking)).where("place = 1").drop("place")
 
 
-def merge_land_readings(table: VersionedTable, delivery: str, readings: DataFrame) -> None:
-    """Keep the latest version of every reading. A reading without a member belongs to member 0."""
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The latest version of every reading. A reading without a member belongs to member 0."""
     rows = readings.fillna(0, "number").select(*_READING_KEY, *LAND_VARIABLES, "received_at")
-    latest = partial(_highest_per_key, key=_READING_KEY, rank_by=("received_at", *LAND_VARIABLES))
-    table.merge(delivery, rows, F.last_day("valid_time"), latest)
+    return _highest_per_key(rows, _READING_KEY, ("received_at", *LAND_VARIABLES))
 
 
-def start_light_table(table: VersionedTable, pixels: DataFrame) -> None:
-    """Give an empty table the plain light grid, with its repeats averaged."""
-    if not table.deliveries():
-        averaged = pixels.groupBy(*GRID_KEYS).agg(
-            F.avg("par").alias("par"),
-            F.lit(None).cast("long").alias("tile_id"),
-            F.lit(None).cast("timestamp_ntz").alias("received_at"),
-        )
-        table.merge("light grid", averaged, F.last_day("time"), lambda rows: rows)
+def merge_land_readings(table: VersionedTable, delivery: Delivery, readings: DataFrame) -> None:
+    """Store new and revised readings. As a rule, this writes no more than the delivery."""
+    rows = readings.select(*_READING_KEY, *LAND_VARIABLES, "received_at")
+    table.merge(delivery, rows, F.last_day("valid_time"), latest_readings, MAX_LAYERS)
 
 
-def merge_light_tiles(table: VersionedTable, delivery: str, light_tiles: DataFrame) -> None:
-    """Let the observed pixels of tiles replace or add values. The latest tile wins."""
+def read_land_readings(table: VersionedTable) -> DataFrame:
+    """The latest stored version of every reading."""
+    return table.read(latest_readings)
+
+
+def compact_land_readings(table: VersionedTable) -> None:
+    """Settle all revisions on disk. It pays before the table is read many times."""
+    table.compact(F.last_day("valid_time"), latest_readings)
+
+
+def averaged_light(pixels: DataFrame) -> DataFrame:
+    """The plain light grid with its repeats averaged, as rows that no tile has touched."""
+    return pixels.groupBy(*GRID_KEYS).agg(
+        F.avg("par").alias("par"),
+        F.lit(None).cast("long").alias("tile_id"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"),
+    )
+
+
+def _observed_in(light_tiles: DataFrame) -> DataFrame:
     observed = tile_pixels(light_tiles).where(F.isnotnull("par"))
-    latest = partial(_highest_per_key, key=GRID_KEYS, rank_by=("received_at", "tile_id"))
-    with cached(observed.select(*GRID_KEYS, "par", "tile_id", "received_at")) as rows:
-        table.merge(delivery, rows, F.last_day("time"), latest)
+    return observed.select(*GRID_KEYS, "par", "tile_id", "received_at")
+
+
+def _latest_light(rows: DataFrame) -> DataFrame:
+    return _highest_per_key(rows, GRID_KEYS, ("received_at", "tile_id"))
+
+
+def current_light(pixels: DataFrame, light_tiles: DataFrame) -> DataFrame:
+    """What the stored light table holds after all these tiles, as a plan that stores nothing."""
+    return _latest_light(averaged_light(pixels).union(_observed_in(light_tiles)))
+
 
+def merge_light_grid(table: VersionedTable, grid: Archive) -> None:
+    """Lay the plain light grid under any stored tiles; and again whenever its files change."""
+    fingerprint = sorted(grid.files)
+    sources, deliveries = table.sources(), table.deliveries()
+    if sources.get("light grid") != fingerprint:
+        rows = averaged_light(grid.rows(grid.files))
+        if deliveries:
+            rows = _latest_light(rows.union(table.read().where(F.isnotnull("tile_id"))))
+        sources["light grid"] = fingerprint
+        delivery = Delivery(f"light grid {len(deliveries) + 1}", sources, starts_afresh=True)
+        table.merge(delivery, rows, F.last_day("time"), lambda merged: merged)
 
-def merge_monthly_means(table: VersionedTable, delivery: str, readings: DataFrame) -> None:
-    """Add readings to stored monthly means. Their sums and counts spare rereading old ones."""
+
+def merge_light_tiles(table: VersionedTable, delivery: Delivery, light_tiles: DataFrame) -> None:
+    """Let the observed pixels of tiles replace or add values. The latest tile wins."""
+    with cached(_observed_in(light_tiles)) as rows:
+        table.merge(delivery, rows, F.last_day("time"), _latest_light)
+
+
+def merge_monthly_means(
+    table: VersionedTable, delivery: Delivery, readings: DataFrame, cut: datetime | None = None
+) -> None:
+    """Add readings to stored monthly means. Their sums and counts spare rereading old ones.
+
+    The readings received before ``cut`` are also counted apart, as the table's first load.
+    """
     totals: dict[str, Column] = {
         **{f"{name}_sum": F.sum(name) for name in LAND_VARIABLES},
         **{f"{name}_count": F.count(name) for name in LAND_VARIABLES},
         "row_count": F.count("*"),
+        "first_load_count": F.count_if(received_before(cut) if cut else F.lit(False)),
     }
     means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in LAND_VARIABLES}
-    number = F.lit(len(table.deliveries()) + 1)
 
     def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*GRID_KEYS).agg(*named({
-            **{name: F.sum(name) for name in totals},
-            "first_delivery": F.min("first_delivery"),
-            "last_delivery": F.max("last_delivery"),
-        })).withColumns(means)
-
-    of_delivery = {**totals, "first_delivery": number, "last_delivery": number}
-    with cached(resample_monthly(readings.withColumnsRenamed(LAND_AXES), of_delivery)) as rows:
+        sums = named({name: F.sum(name) for name in totals})
+        return rows.groupBy(*GRID_KEYS).agg(*sums).withColumns(means)
+
+    with cached(resample_monthly(readings.withColumnsRenamed(LAND_AXES), totals)) as rows:
         table.merge(delivery, rows, F.last_day("time"), add_up)
 
 
-def read_monthly_means(table: VersionedTable, known_deliveries: int = 0) -> DataFrame:
-    """The stored means. ``refresh_action`` says what happened after the known deliveries."""
+def refresh_monthly_means(table: VersionedTable, archive: Archive, cut: datetime) -> None:
+    """Add the archive's new files to stored means: first the rows before ``cut``, then the rest.
+
+    Files that were counted may be expired from the archive, and stay counted. But if their rows turn
+    up again in new files, the archive was rewritten; sums can't take a row twice, so it is recounted.
+    """
+    known = table.sources()
+    gone = [known[file]["witnesses"] for file in known.keys() - archive.files]
+    rewritten = archive.repeats(archive.files - known.keys(), gone)
+
+    def merge(table: VersionedTable, delivery: Delivery, readings: DataFrame) -> None:
+        unseen = [file for file, facts in delivery.sources.items() if "witnesses" not in facts]
+        witnesses = archive.witnesses(unseen)
+        sources = {
+            file: {"witnesses": witnesses.get(file, []), **facts}
+            for file, facts in delivery.sources.items()
+        }
+        merge_monthly_means(table, replace(delivery, sources=sources), readings, cut)
+
+    merge_arrivals(table, merge, archive, before=cut, afresh=rewritten)
+    merge_arrivals(table, merge, archive)
+
+
+def read_monthly_means(table: VersionedTable) -> DataFrame:
+    """The stored means. ``refresh_action`` says what happened to each after the first load."""
     action = (
-        F.when(F.col("last_delivery") <= known_deliveries, "unchanged")
-        .when(F.col("first_delivery") > known_deliveries, "inserted")
+        F.when(F.col("first_load_count") == F.col("row_count"), "unchanged")
+        .when(F.col("first_load_count") == 0, "inserted")
         .otherwise("updated")
     )
     stored = table.read().withColumn("refresh_action", action)

@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sunloam.jobs import features, ingest, updates
 from sunloam.operators.grid import stack
+from sunloam.plans import matrix
 from sunloam.runtime import output_folder, side_by_side
+from sunloam.sources.archive import Archive
 from sunloam.sources.grid_files import LAND, LIGHT
-from sunloam.sources.inputs import Inputs
-from sunloam.sources.schemas import LIGHT_GRID
+from sunloam.sources.inputs import Inputs, land_readings
+from sunloam.sources.schemas import LAND_DELIVERIES, LIGHT_GRID, LIGHT_TILES
 from sunloam.sources.tiles import tile_pixels
 from sunloam.sources.versioned import VersionedTable
 
@@ -99,8 +101,9 @@ def light_grid_upsert(spark: SparkSession, folder: str, output: str | None = Non
     """Store the light grid, then merge the reprocessed and newer tiles into it."""
     inputs = Inputs(spark, folder)
     table = VersionedTable(spark, f"{output_folder(spark, output)}/current_light")
-    updates.start_light_table(table, inputs.light())
-    updates.merge_arrivals(table, updates.merge_light_tiles, inputs.light_tiles())
+    updates.merge_light_grid(table, Archive(inputs, "light_grid", LIGHT_GRID))
+    tiles = Archive(inputs, "light_tiles", LIGHT_TILES)
+    updates.merge_arrivals(table, updates.merge_light_tiles, tiles)
     return table.read().drop("received_at")
 
 
@@ -108,19 +111,44 @@ def land_grid_upsert(
     spark: SparkSession, folder: str, output: str | None = None, cut: datetime = FIRST_LOAD_BEFORE
 ) -> DataFrame:
     """Store the latest version of each reading received before the cut, then merge in the rest."""
-    readings = Inputs(spark, folder).land_deliveries()
+    readings = Archive(Inputs(spark, folder), "land_grid", LAND_DELIVERIES)
     table = VersionedTable(spark, f"{output_folder(spark, output)}/current_readings")
     updates.merge_arrivals(table, updates.merge_land_readings, readings, before=cut)
     updates.merge_arrivals(table, updates.merge_land_readings, readings)
-    return table.read()
+    return updates.read_land_readings(table)
 
 
 def land_monthly_refresh(
     spark: SparkSession, folder: str, output: str | None = None, cut: datetime = FIRST_LOAD_BEFORE
 ) -> DataFrame:
     """Store the monthly means of the readings received before the cut, then add the rest."""
-    readings = Inputs(spark, folder).land_deliveries()
+    readings = Archive(Inputs(spark, folder), "land_grid", LAND_DELIVERIES)
     table = VersionedTable(spark, f"{output_folder(spark, output)}/monthly_means")
-    updates.merge_arrivals(table, updates.merge_monthly_means, readings, before=cut)
-    updates.merge_arrivals(table, updates.merge_monthly_means, readings)
-    return updates.read_monthly_means(table, known_deliveries=1)
+    updates.refresh_monthly_means(table, readings, cut)
+    return updates.read_monthly_means(table)
+
+
+def delivery_change_report(
+    spark: SparkSession, folder: str, output: str | None = None, cut: datetime = FIRST_LOAD_BEFORE
+) -> DataFrame:
+    """Carry later readings and tiles through to the stored matrix, and report what each row became."""
+    inputs, output = Inputs(spark, folder), output_folder(spark, output)
+
+    def store(pixels: DataFrame, readings: DataFrame, version: str) -> DataFrame:
+        # One new month changes every cell's annual figures, so the matrix is built whole.
+        tables = matrix.full_extent_tables(pixels, land_readings(readings))
+        return features.store_matrix(*tables, f"{output}/{version}", matrix.ALIGNED)
+
+    def first_load() -> DataFrame:
+        early = inputs.land_deliveries().where(updates.received_before(cut))
+        return store(updates.averaged_light(inputs.light()), updates.latest_readings(early), "first")
+
+    def current() -> DataFrame:
+        grids = side_by_side(
+            spark,
+            lambda: light_grid_upsert(spark, folder, output),
+            lambda: land_grid_upsert(spark, folder, output, cut),
+        )
+        return store(*grids, "current")
+
+    return matrix.changes(*side_by_side(spark, first_load, current))

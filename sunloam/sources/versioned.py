@@ -1,13 +1,13 @@
 """A Parquet table that takes in deliveries exactly once, and survives a stop at any moment.
 
-A merge writes the partitions that it touches to a new folder, then publishes a small note that
-lists the folder of every partition and the deliveries taken in so far. Readers follow the latest
-note. Nothing is changed in place or removed, so a stopped merge leaves the table as it was, and
-untouched partitions are neither read nor rewritten.
+A delivery is written to a new folder, and then a small numbered note says which partitions it adds
+to or replaces. Readers follow the notes. Nothing is changed in place or removed, so a stopped merge
+leaves the table as it was, and untouched partitions are neither read nor rewritten.
 """
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,86 +15,141 @@ from pyspark.sql.types import StructType
 
 from sunloam.sources.folder import Folder
 
+Combine = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """A delivery's name, and what to remember about its ``sources`` in the same note as its rows.
+
+    One that ``starts_afresh`` takes the place of everything before it.
+    """
+
+    name: str
+    sources: Mapping[str, Any] = field(default_factory=dict)
+    starts_afresh: bool = False
+
 
 class VersionedTable:
     """A table at ``path``, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self._path = spark, path
+        self._spark, self.path = spark, path
         self._notes = Folder(spark, f"{path}/versions")
+        self._deliveries: list[str] = []
+        self._sources: dict[str, Any] = {}
+        self._layers: dict[str, list[str]] = {}
+        self._schema: StructType | None = None
 
     def deliveries(self) -> list[str]:
         """The names of the deliveries taken in, oldest first."""
-        return self._latest()["deliveries"]
-
-    def read(self) -> DataFrame:
-        """The table as of its latest finished delivery."""
-        version = self._latest()
-        if not version["deliveries"]:
-            raise FileNotFoundError(f"nothing has been delivered to {self._path}")
-        return self._read(version, version["partitions"])
+        self._follow_notes()
+        return list(self._deliveries)
+
+    def sources(self) -> dict[str, Any]:
+        """The latest that any delivery has recorded about each source."""
+        self._follow_notes()
+        return dict(self._sources)
+
+    def read(self, combine: Combine | None = None) -> DataFrame:
+        """The table as of its latest delivery. Only partitions of several layers need ``combine``."""
+        if not self.deliveries():
+            raise FileNotFoundError(f"nothing has been delivered to {self.path}")
+        layered = self._with_layers(2)
+        settled = self._read(self._layers.keys() - layered)
+        if layered and combine is None:
+            raise ValueError(f"{self.path} has layers that must be combined")
+        return settled.unionByName(combine(self._read(layered))) if layered else settled
 
     def merge(
         self,
-        delivery: str,
+        delivery: Delivery,
         rows: DataFrame,
         partition: Column,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Combine,
+        max_layers: int = 1,
     ) -> None:
-        """Replace each partition that ``rows`` touch by ``combine`` of its stored and new rows.
+        """Combine ``rows`` with the partitions that they touch, unless the delivery is known.
 
-        All rows that ``combine`` can merge must share a ``partition``, which must not be null.
-        ``combine`` may add derived columns. A delivery whose name is known changes nothing.
+        The rows are laid on top of a partition, at the cost of the delivery alone, until it has
+        ``max_layers``. Then it is rewritten as one. All rows that ``combine`` can merge must share a
+        ``partition``, which must not be null. ``combine`` may add derived columns.
         """
-        version = self._latest()
-        if delivery in version["deliveries"]:
+        if delivery.name in self.deliveries():
             return
-        if version["partitions"]:
+        full = set() if delivery.starts_afresh else self._with_layers(max_layers)
+        if full:
             touched = rows.select(partition.alias("part")).distinct().selectExpr("string(part)")
-            stored = {name for (name,) in touched.collect()} & version["partitions"].keys()
-            rows = self._read(version, stored).select(*rows.columns).union(rows)
-        merged, folder = combine(rows), self._new_folder()
-        target = Folder(self._spark, f"{self._path}/{folder}")
-        merged.withColumn("part", partition).write.partitionBy("part").parquet(target.path)
-        written = {
-            name.removeprefix("part="): f"{folder}/{name}"
-            for name in target.names()
-            if name.startswith("part=")
-        }
-        self._publish(version, delivery, merged.schema, written)
-
-    def append(self, delivery: str, rows: DataFrame) -> None:
-        """Add ``rows`` as a partition of their own, unless the delivery is already known."""
-        version = self._latest()
-        if delivery not in version["deliveries"]:
+            full &= {name for (name,) in touched.collect()}
+            rows = self._read(full).select(*rows.columns).union(rows)
+        self._write(delivery, combine(rows), partition, full)
+
+    def compact(self, partition: Column, combine: Combine) -> None:
+        """Rewrite every partition of several layers as one, which spares its readers a shuffle."""
+        delivery = Delivery(f"compaction {len(self.deliveries()) + 1}")
+        if layered := self._with_layers(2):
+            self._write(delivery, combine(self._read(layered)), partition, layered)
+
+    def append(self, delivery: Delivery, rows: DataFrame) -> None:
+        """Add ``rows`` as a partition of their own, unless the delivery is known."""
+        if delivery.name not in self.deliveries():
             folder = self._new_folder()
-            rows.write.parquet(f"{self._path}/{folder}")
-            self._publish(version, delivery, rows.schema, {delivery: folder})
+            rows.write.parquet(f"{self.path}/{folder}")
+            self._publish(delivery, rows.schema, {delivery.name: folder}, ())
 
     def superseded_folders(self) -> list[str]:
         """The data folders that the latest version doesn't use. Expire them between merges."""
-        used = {folder.split("/")[1] for folder in self._latest()["partitions"].values()}
-        data = Folder(self._spark, f"{self._path}/data")
+        self._follow_notes()
+        used = {folder.split("/")[1] for layers in self._layers.values() for folder in layers}
+        data = Folder(self._spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
     def _new_folder(self) -> str:
         return f"data/{uuid.uuid4().hex}"
 
-    def _latest(self) -> dict[str, Any]:
-        notes = [name for name in self._notes.names() if name.endswith(".json")]
-        return self._notes.read_json(notes[-1]) if notes else {"deliveries": [], "partitions": {}}
-
-    def _read(self, version: dict[str, Any], partitions: Collection[str]) -> DataFrame:
-        folders = (f"{self._path}/{version['partitions'][name]}" for name in partitions)
-        return self._spark.read.schema(StructType.fromJson(version["schema"])).parquet(*folders)
+    def _next_note(self) -> str:
+        return f"{len(self._deliveries) + 1:010d}.json"
+
+    def _with_layers(self, least: int) -> set[str]:
+        return {name for name, layers in self._layers.items() if len(layers) >= least}
+
+    def _follow_notes(self) -> None:
+        while note := self._notes.read_json(self._next_note()):
+            if note["starts_afresh"]:
+                self._sources, self._layers = {}, {}
+            for name in note["replaced"]:
+                del self._layers[name]
+            for name, folder in note["written"].items():
+                self._layers.setdefault(name, []).append(folder)
+            self._deliveries.append(note["name"])
+            self._sources |= note["sources"]
+            self._schema = StructType.fromJson(note["schema"])
+
+    def _read(self, partitions: Collection[str]) -> DataFrame:
+        folders = (f"{self.path}/{one}" for name in sorted(partitions) for one in self._layers[name])
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+    def _write(
+        self, delivery: Delivery, rows: DataFrame, partition: Column, replaced: Collection[str]
+    ) -> None:
+        folder = self._new_folder()
+        target = Folder(self._spark, f"{self.path}/{folder}")
+        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+        by_part = rows.withColumn("part", partition).hint("rebalance", "part")
+        by_part.write.partitionBy("part").parquet(target.path)
+        written = {
+            name.removeprefix("part="): f"{folder}/{name}"
+            for name in target.names()
+            if name.startswith("part=")
+        }
+        self._publish(delivery, rows.schema, written, replaced)
 
     def _publish(
-        self, version: dict[str, Any], delivery: str, schema: StructType, partitions: dict[str, str]
+        self,
+        delivery: Delivery,
+        schema: StructType,
+        written: Mapping[str, str],
+        replaced: Collection[str],
     ) -> None:
-        deliveries = [*version["deliveries"], delivery]
-        note = {
-            "deliveries": deliveries,
-            "partitions": version["partitions"] | partitions,
-            "schema": schema.jsonValue(),
-        }
-        self._notes.write_json(f"{len(deliveries):010d}.json", note)
+        changes = {"schema": schema.jsonValue(), "written": written, "replaced": sorted(replaced)}
+        self._notes.write_json(self._next_note(), vars(delivery) | changes)

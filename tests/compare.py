@@ -55,6 +55,7 @@ def stated(name: str, folder: str | None = None, **tables: pa.Table) -> pa.Table
         for table in INPUT_TABLES if folder else ():
             database.read_parquet(f"{folder}/{table}.parquet").create_view(table)
         for table, rows in tables.items():
+            database.sql(f"DROP VIEW IF EXISTS {table}")
             database.register(table, rows)
         return database.sql(sql.statement(name)).to_arrow_table()
 

@@ -41,13 +41,20 @@ def frame(spark: SparkSession) -> Callable[[str, Iterable[tuple]], DataFrame]:
 
 
 @pytest.fixture(scope="session")
-def small_tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_folders() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def tables() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_tables(sample_folders: str) -> str:
+    return f"{sample_folders}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def tables(sample_folders: str) -> str:
+    return f"{sample_folders}/sf0.01"
 
 
 @pytest.fixture(scope="session")

@@ -2,6 +2,7 @@
 
 import math
 import random
+import shutil
 import struct
 from collections.abc import Mapping
 from datetime import datetime, timedelta
@@ -31,6 +32,34 @@ def write_tables(like: str, folder: Path, rows: Mapping[str, list[dict]]) -> str
     return str(folder)
 
 
+class GrowingInputs:
+    """A copy of an input folder in which one table arrives in shuffled ``parts``, a file at a time."""
+
+    def __init__(self, like: str, folder: Path, table: str, parts: int) -> None:
+        self.folder, self._table = str(folder), folder / f"{table}.parquet"
+        self._table.mkdir(parents=True)
+        for name in set(INPUT_TABLES) - {table}:
+            shutil.copyfile(f"{like}/{name}.parquet", folder / f"{name}.parquet")
+        rows = pq.read_table(f"{like}/{table}.parquet")
+        order = random.Random(11).sample(range(len(rows)), len(rows))
+        self._parts = [rows.take(order[part::parts]) for part in range(parts)]
+
+    def deliver(self, *parts: int) -> pa.Table:
+        """Add these parts, and return all that the table now holds."""
+        for part in parts:
+            pq.write_table(self._parts[part], self._table / f"part {part}.parquet")
+        return pq.read_table(self._table)
+
+
+def write_downloads(like: str, folder: Path) -> str:
+    """Write the gridded files and sheets of ``like`` out as real files."""
+    for name in ("grid_files", "crop_files"):
+        for file in pq.read_table(f"{like}/{name}.parquet").to_pylist():
+            (folder / file["path"]).parent.mkdir(parents=True, exist_ok=True)
+            (folder / file["path"]).write_bytes(file["content"])
+    return str(folder)
+
+
 def write_awkward_tables(like: str, folder: Path) -> str:
     """Tables with uneven axes, polar cells, a crowded cell, values on thresholds, and much dirt."""
     chance = random.Random(7)

@@ -12,7 +12,7 @@ from sunloam.sources.folder import Folder
 from sunloam.sources.inputs import Inputs, land_readings, light_pixels
 from sunloam.sources.schemas import LAND_DELIVERIES, SchemaError, conform
 from sunloam.sources.tables import write_monthly_grid, write_table
-from sunloam.sources.versioned import VersionedTable
+from sunloam.sources.versioned import Delivery, VersionedTable
 from tests.compare import settings_of, stopped_at
 
 
@@ -73,6 +73,10 @@ def test_a_note_is_published_only_once(spark, tmp_path):
     assert folder.read_json("note.json") == {"first": True}
 
 
+def totals(rows):
+    return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
+
+
 class TestVersionedTable:
     @pytest.fixture
     def table(self, spark, tmp_path):
@@ -80,13 +84,10 @@ class TestVersionedTable:
 
     @pytest.fixture
     def add(self, table, frame):
-        def totals(rows):
-            return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
-
-        def merge(delivery, **amounts):
+        def merge(delivery, max_layers=1, **amounts):
             rows = frame("key string, amount long", amounts.items())
-            table.merge(delivery, rows, F.col("key"), totals)
-            return dict(table.read().collect())
+            table.merge(Delivery(delivery), rows, F.col("key"), totals, max_layers)
+            return dict(table.read(totals).collect())
 
         return merge
 
@@ -104,6 +105,20 @@ class TestVersionedTable:
         add("third", a=1)
         assert len(table.superseded_folders()) == 1
 
+    def test_layers_are_folded_when_they_pile_up_or_on_request(self, table, add):
+        for number, files in enumerate([1, 2, 1, 2], 1):
+            assert add(str(number), max_layers=2, a=1) == {"a": number}
+            assert len(table.read(totals).inputFiles()) == files
+        with pytest.raises(ValueError, match="layers"):
+            table.read()
+        table.compact(F.col("key"), totals)
+        assert table.read().collect() == [("a", 4)]
+
+    def test_notes_do_not_grow_with_the_history(self, table, add):
+        for name in "abc":
+            add(name, **{name: 1})
+        assert len({note.stat().st_size for note in Path(table.path).glob("versions/*.json")}) == 1
+
     def test_a_stopped_merge_changes_nothing(self, table, add):
         add("first", a=1)
         with stopped_at(Folder, "write_json"):

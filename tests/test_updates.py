@@ -1,14 +1,23 @@
 """Neither the cut between deliveries, nor their order, nor repeating one changes a table."""
 
+from datetime import date
+from pathlib import Path
+
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from sunloam.jobs import updates
 from sunloam.queries import deliveries
+from sunloam.sources.archive import Archive
+from sunloam.sources.folder import Folder
 from sunloam.sources.inputs import Inputs
+from sunloam.sources.schemas import LIGHT_GRID
 from sunloam.sources.tiles import rejected_tiles
-from sunloam.sources.versioned import VersionedTable
-from tests.compare import assert_same, stated
+from sunloam.sources.versioned import Delivery, VersionedTable
+from tests.compare import assert_same, stated, stopped_at
+from tests.samples import GrowingInputs
 
 
 @pytest.fixture
@@ -25,17 +34,19 @@ def test_land_readings_in_any_order(inputs, table):
     readings = inputs.land_deliveries()
     for delivery, half in enumerate([1, 0, 1]):
         rows = readings.where(F.pmod(F.hash("received_at", "stl1"), F.lit(2)) == half)
-        updates.merge_land_readings(table, str(delivery), rows)
+        updates.merge_land_readings(table, Delivery(str(delivery)), rows)
+    assert_same(updates.read_land_readings(table), stated("land_grid_upsert", inputs.folder))
+    updates.compact_land_readings(table)
     assert_same(table.read(), stated("land_grid_upsert", inputs.folder))
 
 
 def test_light_tiles_in_any_order(inputs, table):
     tiles = inputs.light_tiles()
-    updates.start_light_table(table, inputs.light())
-    updates.merge_light_tiles(table, "odd", tiles.where("tile_id % 2 = 1"))
-    updates.start_light_table(table, inputs.light())
-    updates.merge_light_tiles(table, "all", tiles)
-    updates.merge_light_tiles(table, "even", tiles.where("tile_id % 2 = 0"))
+    updates.merge_light_grid(table, Archive(inputs, "light_grid", LIGHT_GRID))
+    updates.merge_light_tiles(table, Delivery("odd"), tiles.where("tile_id % 2 = 1"))
+    updates.merge_light_grid(table, Archive(inputs, "light_grid", LIGHT_GRID))
+    updates.merge_light_tiles(table, Delivery("all"), tiles)
+    updates.merge_light_tiles(table, Delivery("even"), tiles.where("tile_id % 2 = 0"))
     assert_same(table.read().drop("received_at"), stated("light_grid_upsert", inputs.folder))
 
 
@@ -59,3 +70,83 @@ def test_refreshing_from_a_growing_archive_counts_every_reading_once(spark, inpu
     refresh("2026-01-15")
     for received_before in ("2030-01-01", "2031-01-01"):
         assert_same(refresh(received_before), stated("land_monthly_refresh", inputs.folder))
+
+
+@pytest.mark.parametrize("halves", [(0, 1), (1, 0)])
+@pytest.mark.parametrize(
+    ("name", "growing"),
+    [
+        ("land_grid_upsert", "land_grid"),
+        ("land_monthly_refresh", "land_grid"),
+        ("light_grid_upsert", "light_tiles"),
+        ("light_grid_upsert", "light_grid"),
+    ],
+)
+def test_two_halves_give_the_result_of_one_run(spark, awkward_tables, tmp_path, name, growing, halves):
+    archive = GrowingInputs(awkward_tables, tmp_path / "inputs", growing, parts=2)
+
+    def run():
+        return getattr(deliveries, name)(spark, archive.folder, f"{tmp_path}/output")
+
+    archive.deliver(halves[0])
+    run()
+    archive.deliver(halves[1])
+    with stopped_at(Folder, "write_json", after=bool(halves[0])):
+        run()
+    run()
+    notes = sorted(tmp_path.glob("output/*/versions/*.json"))
+    assert_same(run(), stated(name, awkward_tables))
+    assert sorted(tmp_path.glob("output/*/versions/*.json")) == notes
+
+
+def test_readings_stay_counted_when_their_files_are_gone(spark, awkward_tables, tmp_path):
+    for half in range(2):
+        archive = GrowingInputs(awkward_tables, tmp_path / str(half), "land_grid", parts=2)
+        archive.deliver(half)
+        means = deliveries.land_monthly_refresh(spark, archive.folder, f"{tmp_path}/output")
+    assert_same(means, stated("land_monthly_refresh", awkward_tables))
+
+
+def test_one_days_delivery_writes_only_its_own_rows(spark, small_tables, tmp_path):
+    def stored_rows():
+        deliveries.land_grid_upsert(spark, archive.folder, f"{tmp_path}/output")
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("output/**/part-*"))
+
+    archive = GrowingInputs(small_tables, tmp_path / "inputs", "land_grid", parts=1)
+    readings = archive.deliver(0)
+    before = stored_rows()
+    days = readings["valid_time"].cast("date32")
+    one_day = readings.filter(pc.equal(days, days[0]))
+    pq.write_table(one_day, Path(archive.folder, "land_grid.parquet", "revised.parquet"))
+    assert 0 < stored_rows() - before <= len(one_day) < before / 20
+
+
+@pytest.mark.parametrize(("tables_of", "stopped"), [("awkward_tables", False), ("tables", True)])
+def test_the_change_report_compares_two_fresh_builds(spark, request, tmp_path, tables_of, stopped):
+    folder = request.getfixturevalue(tables_of)
+
+    def matrix(**tables):
+        grids = {
+            f"{name}_grid": stated(f"{name}_grid_upsert", folder, **tables)
+            for name in ("light", "land")
+        }
+        rows = stated("agro_climate_matrix_aligned", **grids).to_pylist()
+        return {(row["time"], row["lat"], row["lon"]): row for row in rows}
+
+    readings, tiles = (
+        pq.read_table(f"{folder}/{name}.parquet") for name in ("land_grid", "light_tiles")
+    )
+    early = readings.filter(pc.less(readings["received_at"].cast("date32"), date(2025, 10, 1)))
+    versions = {"old": matrix(land_grid=early, light_tiles=tiles[:0]), "new": matrix()}
+    if stopped:
+        with stopped_at(Folder, "write_json"):
+            deliveries.delivery_change_report(spark, folder, str(tmp_path))
+    report = deliveries.delivery_change_report(spark, folder, str(tmp_path)).collect()
+
+    assert sorted(row[:3] for row in report) == sorted({*versions["old"], *versions["new"]})
+    actions = {(True, True): "updated", (True, False): "deleted", (False, True): "inserted"}
+    for row in report:
+        assert row.refresh_action == actions[tuple(row[:3] in one for one in versions.values())]
+        for column in row.__fields__[4:]:
+            expected = versions[column[:3]].get(row[:3], {}).get(column[4:])
+            assert row[column] == pytest.approx(expected)
