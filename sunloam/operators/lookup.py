@@ -1,6 +1,6 @@
 """Joining many rows to a lookup table when a few keys hold a large share of those rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ ROWS_PER_TASK = 500_000
 # The most keys that are split. It bounds the broadcast; any others are simply joined unsplit.
 MAX_HOT_KEYS = 10_000
 
+# Up to this many rows, their keys are broadcast to pick out the lookup rows that they need.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def salted_join(
     rows: DataFrame,
@@ -47,3 +50,24 @@ def salted_join(
     split = with_salt(rows, F.pmod(F.hash(*spread_by), salts))
     copied = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def look_up(
+    rows: DataFrame,
+    lookups: Mapping[tuple[str, ...], DataFrame],
+    spread_by: Sequence[str],
+    max_broadcast_keys: int = MAX_BROADCAST_KEYS,
+) -> DataFrame:
+    """Left-join narrow tables that have one row for each value of the keys they are listed under.
+
+    For few rows, each lookup is cut down to their keys where it lies, and nothing large is shuffled.
+    What is left of it has at most as many rows as ``rows``. Many rows take salted joins.
+    """
+    few, joined = rows.count() <= max_broadcast_keys, rows
+    for keys, lookup in lookups.items():
+        if few:
+            needed = lookup.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+            joined = joined.join(F.broadcast(needed), list(keys), "left")
+        else:
+            joined = salted_join(joined, lookup, keys, spread_by, "left", counted=rows)
+    return joined

@@ -1,8 +1,8 @@
 """Streams of hourly land readings: monthly means, daily alerts and each cell's soil state.
 
 Readings may be months late and must still count, so no watermark could ever close a month or a
-day. Those totals therefore live in their stored tables, where a batch merges only the months it
-touches, and not in a state store that would grow for ever. The soil state is one row per cell,
+day. Those totals therefore live in their stored tables, where a batch costs about as much as its
+own rows, and not in a state store that would grow for ever. The soil state is one row per cell,
 and Spark keeps it.
 """
 
@@ -19,7 +19,7 @@ from sunloam.operators.series import CELL
 from sunloam.runtime import cached, side_by_side
 from sunloam.sources.inputs import LAND_AXES
 from sunloam.sources.schemas import LAND_DELIVERIES
-from sunloam.sources.versioned import VersionedTable
+from sunloam.sources.versioned import Delivery, VersionedTable
 from sunloam.streaming.landing import computed_once, each_batch
 
 MONTHLY_MEANS = "monthly_means"
@@ -39,7 +39,7 @@ _BAND_DEGREES = 10
 def keep_monthly_means(readings: DataFrame, output: str) -> DataStreamWriter:
     """Keep the monthly means of every cell up to date. A late reading updates its old month."""
     table = VersionedTable(readings.sparkSession, f"{output}/{MONTHLY_MEANS}")
-    return each_batch(readings, output, partial(updates.merge_monthly_means, table))
+    return each_batch(readings, output, [table], partial(updates.merge_monthly_means, table))
 
 
 def monthly_means(spark: SparkSession, output: str) -> DataFrame:
@@ -62,29 +62,32 @@ def keep_daily_alerts(
     alerts = VersionedTable(spark, f"{output}/{DAILY_ALERTS}")
     set_aside = VersionedTable(spark, f"{output}/{TOO_LATE}")
     too_late = F.col("received_at") > shift_days(F.col("valid_time"), max_delay_days)
-    extremes = partial(_daily_extremes, thresholds=thresholds)
+    temp, month = celsius(F.col("t2m")), F.last_day("valid_date")
     as_day = {
         "valid_date": F.col("time").cast("date"),
-        "max_temp": celsius(F.col("t2m")),
-        "min_temp": celsius(F.col("t2m")),
+        "max_temp": temp,
+        "min_temp": temp,
         "min_swvl2": F.col("swvl2"),
+        "heat_alert": thresholds.is_hot(temp).eqNullSafe(True),
+        "cold_alert": thresholds.is_cold(temp).eqNullSafe(True),
+        "drought_alert": thresholds.is_dry(F.col("swvl2")).eqNullSafe(True),
     }
 
-    def store(name: str, rows: DataFrame) -> None:
+    def store(delivery: Delivery, rows: DataFrame) -> None:
         in_time = rows.where(~too_late).withColumnsRenamed(LAND_AXES)
-        with cached(extremes(in_time.withColumns(as_day))) as days:
+        with cached(_combined_days(in_time.withColumns(as_day))) as days:
             side_by_side(
                 spark,
-                lambda: alerts.merge(name, days, F.last_day("valid_date"), extremes),
-                lambda: set_aside.append(name, rows.where(too_late)),
+                lambda: alerts.merge(delivery, days, month, _combined_days, updates.MAX_LAYERS),
+                lambda: set_aside.append(delivery, rows.where(too_late)),
             )
 
-    return each_batch(deliveries, output, store)
+    return each_batch(deliveries, output, [alerts, set_aside], store)
 
 
 def daily_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The cells and dates with at least one alert so far."""
-    days = VersionedTable(spark, f"{output}/{DAILY_ALERTS}").read()
+    days = VersionedTable(spark, f"{output}/{DAILY_ALERTS}").read(_combined_days)
     return days.where("heat_alert OR cold_alert OR drought_alert")
 
 
@@ -103,8 +106,8 @@ def keep_soil_state(
         "lon": F.col("longitude"),
         "last_drought_time": F.when(thresholds.is_dry(F.col("swvl2")), F.col("valid_time")),
     })
-    store = computed_once(lambda name, changed: table.merge(name, changed, band, latest))
-    return each_batch(latest(readings), output, store).outputMode("update")
+    store = computed_once(lambda delivery, changed: table.merge(delivery, changed, band, latest))
+    return each_batch(latest(readings), output, [table], store).outputMode("update")
 
 
 def soil_state(spark: SparkSession, output: str) -> DataFrame:
@@ -112,17 +115,13 @@ def soil_state(spark: SparkSession, output: str) -> DataFrame:
     return VersionedTable(spark, f"{output}/{SOIL_STATE}").read().drop("received_at")
 
 
-def _daily_extremes(days: DataFrame, thresholds: ClimateThresholds) -> DataFrame:
-    extremes = days.groupBy(*CELL, "valid_date").agg(
+def _combined_days(days: DataFrame) -> DataFrame:
+    return days.groupBy(*CELL, "valid_date").agg(
         F.max("max_temp").alias("max_temp"),
         F.min("min_temp").alias("min_temp"),
         F.min("min_swvl2").alias("min_swvl2"),
+        *(F.bool_or(name).alias(name) for name in ("heat_alert", "cold_alert", "drought_alert")),
     )
-    return extremes.withColumns({
-        "heat_alert": thresholds.is_hot(F.col("max_temp")).eqNullSafe(True),
-        "cold_alert": thresholds.is_cold(F.col("min_temp")).eqNullSafe(True),
-        "drought_alert": thresholds.is_dry(F.col("min_swvl2")).eqNullSafe(True),
-    })
 
 
 def _latest_state(states: DataFrame, thresholds: ClimateThresholds) -> DataFrame:

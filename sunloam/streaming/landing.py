@@ -1,18 +1,19 @@
 """Reading a landing folder as a stream, and replaying a stored table through one."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from sunloam.runtime import cached
+from sunloam.sources.archive import Archive
 from sunloam.sources.folder import Folder
-from sunloam.sources.inputs import GRID_FILE_NAMES, Inputs
+from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import FILES, Schema, conform, ddl
-from sunloam.sources.tables import write_table
+from sunloam.sources.versioned import Delivery, VersionedTable
 
-StoreBatch = Callable[[str, DataFrame], None]
+StoreBatch = Callable[[Delivery, DataFrame], None]
 
 REPLAY_BATCHES = 3
 
@@ -20,6 +21,10 @@ REPLAY_BATCHES = 3
 _MIN_FILES_PER_BATCH = 2
 
 
+class ForeignCheckpointError(RuntimeError):
+    """A stream's checkpoint and its tables do not belong together."""
+
+
 def read_landing(
     spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -31,34 +36,81 @@ def read_landing(
 def read_downloads(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The gridded files that land in a download folder, as a stream of ``path`` and ``content``."""
-    files = Folder(spark, folder).files(GRID_FILE_NAMES, _reader(spark, files_per_batch))
-    return files.select(*FILES)
+    """The files that land in a download folder, as a stream of ``path`` and ``content``."""
+    return Folder(spark, folder).files(reader=_reader(spark, files_per_batch)).select(*FILES)
 
 
 def replay(
     inputs: Inputs, table: str, schema: Schema, output: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """An input table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """An input table as a stream of about ``batches`` batches. Every run takes in what is new.
 
-    A table of many files is streamed where it lies. One of few files is first split into the
-    job's output folder, once: a backfill that is started again finds it there and resumes.
+    A table is streamed where it lies, and may then only gain files. But a batch is a set of whole
+    files, so a table that is a single file when its stream first starts passes through a landing
+    folder instead. The stream keeps that one source for life, however the table grows.
     """
-    rows, folder = inputs.checked(table, schema), inputs.path(table)
-    files, wanted = len(rows.inputFiles()), batches * _MIN_FILES_PER_BATCH
-    if files < wanted:
-        folder = f"{output}/replayed"
-        if not Folder(inputs.spark, folder).has("_SUCCESS"):
-            write_table(rows, folder, maxRecordsPerFile=math.ceil(rows.count() / wanted))
-        files = len(inputs.spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    archive, home = Archive(inputs, table, schema), Folder(inputs.spark, output)
+    folder, files = archive.path, len(archive.files)
+    if home.has("replayed") or (files == 1 and not home.has("checkpoint")):
+        landing = Folder(inputs.spark, f"{output}/replayed")
+        _land_new_rows(archive, landing, Folder(inputs.spark, f"{output}/landed"), batches)
+        folder, files = landing.path, len(_data_files(landing))
     return read_landing(inputs.spark, folder, schema, math.ceil(files / batches))
 
 
-def each_batch(stream: DataFrame, output: str, store: StoreBatch) -> DataStreamWriter:
-    """A writer that hands every batch to ``store``, under a name that a repeated batch keeps."""
-    return stream.writeStream.option("checkpointLocation", f"{output}/checkpoint").foreachBatch(
-        lambda rows, number: store(f"batch-{number}", rows)
-    )
+def _land_new_rows(archive: Archive, landing: Folder, notes: Folder, batches: int) -> None:
+    """Append to the landing folder the rows that it lacks, and note that it is up to date."""
+    names = [name for name in notes.names() if name.endswith(".json")]
+    noted = notes.read_json(names[-1]) if names else {"sources": [], "landed": []}
+    taken, landed = set(noted["sources"]), _data_files(landing)
+    if landed == noted["landed"] and taken <= archive.files:
+        if taken == archive.files:
+            return
+        rows = archive.rows(archive.files - taken)
+    else:
+        # The table was rewritten, or a run stopped before its note. Only the rows can tell.
+        rows = archive.rows(archive.files)
+        rows = rows.exceptAll(archive.spark.read.schema(rows.schema).parquet(landing.path))
+    per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
+    rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(landing.path)
+    note = {"sources": sorted(archive.files), "landed": _data_files(landing)}
+    notes.write_json(f"{len(names) + 1:010d}.json", note)
+
+
+def _data_files(folder: Folder) -> list[str]:
+    return [name for name in folder.names() if name.startswith("part-")]
+
+
+def each_batch(
+    stream: DataFrame, output: str, tables: Sequence[VersionedTable], store: StoreBatch
+) -> DataStreamWriter:
+    """A writer that hands every batch to ``store``, which delivers it to each of ``tables``.
+
+    The delivery is named after the stream and the batch, so a repeated batch keeps its name.
+    """
+    checkpoint = Folder(stream.sparkSession, f"{output}/checkpoint")
+
+    def name_of(number: int) -> str:
+        stream_id = (checkpoint.read_json("metadata") or {}).get("id")
+        return f"stream {stream_id} batch {number}"
+
+    def require_tables_at(number: int) -> None:
+        """Each table must have the batches before this one. It may have this one, from a stop."""
+        allowed = [name_of(number - 1)] if number else [], [name_of(number)]
+        for table in tables:
+            if table.deliveries()[-1:] not in allowed:
+                raise ForeignCheckpointError(
+                    f"{checkpoint.path} does not belong to {table.path}: restore whichever of them "
+                    "was lost or replaced, or start the stream in a new output folder"
+                )
+
+    def deliver(rows: DataFrame, number: int) -> None:
+        require_tables_at(number)
+        store(Delivery(name_of(number)), rows)
+
+    commits = Folder(stream.sparkSession, f"{checkpoint.path}/commits").names()
+    require_tables_at(max((int(name) + 1 for name in commits if name.isdigit()), default=0))
+    return stream.writeStream.option("checkpointLocation", checkpoint.path).foreachBatch(deliver)
 
 
 def computed_once(store: StoreBatch) -> StoreBatch:
@@ -67,10 +119,10 @@ def computed_once(store: StoreBatch) -> StoreBatch:
     A stateful stream needs this: Spark saves the state as a side effect of computing the batch.
     """
 
-    def store_computed(name: str, rows: DataFrame) -> None:
+    def store_computed(delivery: Delivery, rows: DataFrame) -> None:
         with cached(rows):
             rows.count()
-            store(name, rows)
+            store(delivery, rows)
 
     return store_computed
 
@@ -81,5 +133,6 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream
+    # By default Spark ignores a file that was last changed over a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -8,7 +8,7 @@ from sunloam.functions.solar import daylight_hours, light_integral
 from sunloam.runtime import cached, cores, side_by_side
 from sunloam.sources import grid_files
 from sunloam.sources.grid_files import LIGHT, Product
-from sunloam.sources.versioned import VersionedTable
+from sunloam.sources.versioned import Delivery, VersionedTable
 from sunloam.streaming.landing import each_batch
 
 PIXELS = "light_pixels"
@@ -28,7 +28,7 @@ def keep_light_curve(files: DataFrame, output: str, product: Product = LIGHT) ->
     def add_up(totals: DataFrame) -> DataFrame:
         return totals.groupBy("time").agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
-    def store(name: str, landed: DataFrame) -> None:
+    def store(delivery: Delivery, landed: DataFrame) -> None:
         # A batch may be one large file, so its blocks are dealt out to all cores.
         blocks = grid_files.packed_blocks(landed, product).repartition(cores(landed))
         rows = grid_files.long_rows(blocks, product)
@@ -41,12 +41,12 @@ def keep_light_curve(files: DataFrame, output: str, product: Product = LIGHT) ->
         with cached(blocks):
             side_by_side(
                 spark,
-                lambda: pixels.append(name, rows),
-                lambda: rejected.append(name, grid_files.rejected_files(blocks)),
-                lambda: curve.merge(name, per_file.drop("path"), F.year("time"), add_up),
+                lambda: pixels.append(delivery, rows),
+                lambda: rejected.append(delivery, grid_files.rejected_files(blocks)),
+                lambda: curve.merge(delivery, per_file.drop("path"), F.year("time"), add_up),
             )
 
-    return each_batch(files, output, store)
+    return each_batch(files, output, [pixels, rejected, curve], store)
 
 
 def light_curve(spark: SparkSession, output: str) -> DataFrame:

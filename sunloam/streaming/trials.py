@@ -4,15 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from sunloam.operators.lookup import salted_join
+from sunloam.operators.lookup import look_up
 from sunloam.operators.series import GRID_KEYS
 from sunloam.plans.trials import on_matrix_keys
 from sunloam.runtime import checkpoint, side_by_side
-from sunloam.sources.versioned import VersionedTable
+from sunloam.sources.versioned import Delivery, VersionedTable
 from sunloam.streaming.landing import computed_once, each_batch
 
 CONDITIONS = "trial_conditions"
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 _ATTACHED = ("Temp", "DLI_value", "SWVL2")
 
 
@@ -21,11 +24,14 @@ def keep_trial_conditions(
 ) -> DataStreamWriter:
     """Append every new trial with its conditions, and whether the temperature suits its crop.
 
-    A report may be re-sent at any time, so Spark remembers every ``trial_id`` without a watermark;
-    for many millions, configure its RocksDB state store. The two lookups are computed once, when
-    the stream starts.
+    A report may be re-sent at any time, so Spark remembers every ``trial_id`` without a watermark.
+    To keep those off the heap, a session that names no state store is switched to RocksDB; streams
+    with a checkpoint keep the store they began with. The two lookups are computed once, when the
+    stream starts.
     """
     spark = reports.sparkSession
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
     table = VersionedTable(spark, f"{output}/{CONDITIONS}")
     conditions, optima = side_by_side(
         spark,
@@ -33,14 +39,13 @@ def keep_trial_conditions(
         lambda: checkpoint(crops.select("crop_id", "topmn", "topmx")),
     )
 
-    def store(name: str, trials: DataFrame) -> None:
-        placed = salted_join(trials, conditions, GRID_KEYS, ["trial_id"], "left")
-        grown = salted_join(placed, optima, ["crop_id"], ["trial_id"], "left", counted=trials)
+    def store(delivery: Delivery, trials: DataFrame) -> None:
+        grown = look_up(trials, {GRID_KEYS: conditions, ("crop_id",): optima}, ["trial_id"])
         optimal = F.col("Temp").between(F.col("topmn"), F.col("topmx")).alias("temp_optimal")
-        table.append(name, grown.select("trial_id", "crop_id", "score", *_ATTACHED, optimal))
+        table.append(delivery, grown.select("trial_id", "crop_id", "score", *_ATTACHED, optimal))
 
     new_trials = on_matrix_keys(reports).dropDuplicates(["trial_id"])
-    return each_batch(new_trials, output, computed_once(store))
+    return each_batch(new_trials, output, [table], computed_once(store))
 
 
 def trial_conditions(spark: SparkSession, output: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Streams that get their rows in no order, crash in mid-batch and are started again."""
 
 import random
+import shutil
 from collections import Counter
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -15,9 +17,9 @@ from sunloam.sources.folder import Folder
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.versioned import VersionedTable
 from sunloam.streaming import land, light, trials
-from sunloam.streaming.landing import catch_up, read_landing
+from sunloam.streaming.landing import ForeignCheckpointError, catch_up, read_landing
 from tests.compare import assert_same, stated, stopped_at
-from tests.samples import light_variables, netcdf_file
+from tests.samples import GrowingInputs, light_variables, netcdf_file
 
 
 @pytest.fixture
@@ -72,6 +74,7 @@ def test_trial_conditions(spark, feed, awkward_tables):
     )
     expected = stated("stream_trial_conditions", awkward_tables)
     assert_same(trials.trial_conditions(spark, output), expected)
+    assert trials.ROCKSDB in Path(output, "checkpoint", "offsets", "0").read_text()
 
 
 def test_light_files(spark, feed, tables):
@@ -117,3 +120,44 @@ def test_a_backfill_takes_several_batches_once(spark, small_tables, tmp_path, fi
     home = f"{output}/monthly_means_stream"
     assert len(VersionedTable(spark, f"{home}/{land.MONTHLY_MEANS}").deliveries()) == 3
     assert Folder(spark, home).has("replayed") == (files == 1)
+
+
+@pytest.mark.parametrize(
+    ("name", "growing"),
+    [
+        ("stream_land_monthly_means", "land_grid"),
+        ("stream_daily_stress_alerts", "land_grid"),
+        ("stream_latest_soil_state", "land_grid"),
+        ("stream_trial_conditions", "crop_trials"),
+        ("stream_light_files_dli", "grid_files"),
+    ],
+)
+def test_a_stream_follows_its_table_from_one_file_to_seven(spark, small_tables, tmp_path, name, growing):
+    archive = GrowingInputs(small_tables, tmp_path / "inputs", growing, parts=7)
+    for parts in ([0], [1, 2], [3, 4, 5, 6]):
+        rows = archive.deliver(*parts)
+        result = getattr(streams, name)(spark, archive.folder, f"{tmp_path}/output")
+        if growing == "grid_files":
+            pixels = deliveries.light_files_ingest(spark, archive.folder)
+            counts = F.count_distinct("path").alias("file_count"), F.count("par").alias("value_count")
+            assert_same(result.drop("mean_dli"), pixels.groupBy("time").agg(*counts))
+        else:
+            assert_same(result, stated(name, small_tables, **{growing: rows}))
+
+
+def test_a_single_file_may_be_rewritten_even_after_a_stop(spark, small_tables, tmp_path):
+    readings = pq.read_table(f"{small_tables}/land_grid.parquet")
+    pq.write_table(readings[:2000], tmp_path / "land_grid.parquet")
+    with stopped_at(Folder, "write_json"):
+        streams.stream_land_monthly_means(spark, str(tmp_path), f"{tmp_path}/output")
+    pq.write_table(readings, tmp_path / "land_grid.parquet")
+    means = streams.stream_land_monthly_means(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_same(means, stated("land_monthly_means", small_tables))
+
+
+def test_a_table_and_its_checkpoint_must_belong_together(spark, small_tables, tmp_path):
+    streams.stream_land_monthly_means(spark, small_tables, f"{tmp_path}/whole")
+    for lost in ("checkpoint", land.MONTHLY_MEANS):
+        shutil.copytree(tmp_path / "whole", tmp_path / lost, ignore=shutil.ignore_patterns(lost))
+        with pytest.raises(ForeignCheckpointError, match="does not belong"):
+            streams.stream_land_monthly_means(spark, small_tables, f"{tmp_path}/{lost}")
