@@ -1,5 +1,6 @@
 """Boxes, and the two ways of snapping a coordinate to the 0.1 degree grid."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -27,6 +28,8 @@ class Box:
 # The region that the stored tables cover unless a job is given another box.
 HOME_BOX = Box(lat_min=47.0, lat_max=55.0, lon_min=5.0, lon_max=15.0)
 
+EVERYWHERE = Box(-math.inf, math.inf, -math.inf, math.inf)
+
 
 def tenths_half_even(degrees: Column) -> Column:
     """Whole tenths of a degree, halves to even. Both 47.15 and 47.25 give 472."""

@@ -1,6 +1,9 @@
 """Calendar arithmetic on zoneless timestamps. The session's time zone never matters."""
 
+from collections.abc import Collection
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +14,15 @@ def moment(when: date) -> Column:
     return F.lit(when.isoformat()).cast("timestamp_ntz")
 
 
+def in_years(time: Column, years: Collection[int] | None) -> Column:
+    """Whether a time lies in one of the years, if any are named. Parquet scans can test this."""
+    spans = (
+        (time >= moment(date(year, 1, 1))) & (time < moment(date(year + 1, 1, 1)))
+        for year in years or ()
+    )
+    return reduce(or_, spans, F.lit(years is None))
+
+
 def month_start(time: Column) -> Column:
     """The first day of the month, at 00:00."""
     return F.trunc(time, "month").cast("timestamp_ntz")

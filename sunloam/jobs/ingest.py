@@ -1,6 +1,7 @@
 """Jobs that start from delivered files. A bad file is listed with its reason and stops nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -31,18 +32,16 @@ def validate_grid_files(
 
 def ingest_grid_files(files: DataFrame, product: Product, output: str) -> DataFrame:
     """Decode a product's files into its long table, and list the rejected ones."""
-    rows = _decoded_rows(files, product, None, output)
-    return write_table(rows, f"{output}/{product.name}_grid.parquet")
+    with _decoded_rows(files, product, None, output) as rows:
+        return write_table(rows, f"{output}/{product.name}_grid.parquet")
 
 
 def solar_from_files(
     files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LIGHT
 ) -> DataFrame:
     """Store the solar table and the daily light integral grid, opening each light file once."""
-    with cached(grid_files.packed_blocks(files, product, box).repartition(cores(files))) as blocks:
-        _list_rejected(blocks, product, output)
-        pixels = light_pixels(grid_files.long_rows(blocks, product))
-        stored = features.store_solar(pixels, output, box)
+    with _decoded_rows(files, product, box, output) as rows:
+        stored = features.store_solar(light_pixels(rows), output, box)
     features.store_dli_grid_of(stored, output)
     return stored
 
@@ -51,8 +50,9 @@ def climate_from_files(
     files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LAND
 ) -> DataFrame:
     """Store the climate table of the land files. A month may be split over any number of them."""
-    readings = land_readings(_decoded_rows(files, product, box, output))
-    return features.store_climate_of(checkpoint(monthly_means(readings, box)), output)
+    with _decoded_rows(files, product, box, output) as rows:
+        means = checkpoint(monthly_means(land_readings(rows), box))
+    return features.store_climate_of(means, output)
 
 
 def ingest_light_tiles(light_tiles: DataFrame, output: str) -> DataFrame:
@@ -76,19 +76,27 @@ def crops_from_sheets(files: DataFrame, output: str) -> DataFrame:
 
 
 def ingest_downloads(
-    downloads: Inputs, output: str, products: Sequence[Product] = (LIGHT, LAND)
+    downloads: Inputs,
+    output: str,
+    products: Sequence[Product] = (LIGHT, LAND),
+    max_unknown_columns: int = crop_sheets.MAX_UNKNOWN_COLUMNS,
 ) -> DataFrame:
     """Turn gridded files and sheets into a folder of input tables, and return their shapes.
 
-    The catalogue keeps the sheets' unknown columns. A crop's id is a hash of its sheet and record
-    number, so it stays the same when other sheets are added.
+    The catalogue keeps the sheets' unknown columns. Should there be too many for one table, the
+    rarer ones go to ``other_crop_fields``. A crop's id is a hash of its sheet and record number, so
+    it stays the same when other sheets are added.
     """
 
     def catalogue() -> DataFrame:
         sheets = downloads.crop_files()
-        columns = (*CATALOGUE_COLUMNS, *crop_sheets.unknown_columns(sheets))
-        records = ingest_crop_sheets(sheets, output, columns)
-        entries = records.select(F.xxhash64("path", "record_no").alias("crop_id"), "*")
+        unknown = crop_sheets.unknown_columns(sheets, max_unknown_columns + 1)
+        columns = (*CATALOGUE_COLUMNS, *sorted(unknown[:max_unknown_columns]))
+        crop_id = F.xxhash64("path", "record_no").alias("crop_id")
+        if len(unknown) > max_unknown_columns:
+            others = crop_sheets.other_fields(sheets, columns)
+            write_table(others.select(crop_id, "*"), f"{output}/other_crop_fields")
+        entries = ingest_crop_sheets(sheets, output, columns).select(crop_id, "*")
         return write_table(entries.drop("path", "record_no"), f"{output}/crop_catalogue.parquet")
 
     files = downloads.grid_files()
@@ -98,21 +106,17 @@ def ingest_downloads(
     return stack({name: table.agg(*shape(table)) for name, table in tables}, "table_name")
 
 
-def _decoded_rows(files: DataFrame, product: Product, box: Box | None, output: str) -> DataFrame:
-    """List the rejected files from a pass over the headers, and return the rows of the others.
+@contextmanager
+def _decoded_rows(
+    files: DataFrame, product: Product, box: Box | None, output: str
+) -> Iterator[DataFrame]:
+    """Open each file once: list the rejected ones, and provide the rows of the others.
 
-    Decoded values are several times the size of their files, so they are neither cached nor, as a
-    rule, shuffled. Only if one file is more than a core's share are its blocks dealt out.
+    Only the packed blocks inside the box are kept meanwhile. Decoded values are several times their
+    size, and are neither cached nor shuffled. Blocks are dealt out if a file exceeds a core's share.
     """
-    with cached(grid_files.inspect_files(files, [product])) as verdicts:
-        _list_rejected(verdicts, product, output)
-        size = F.expr("nvl(time_count * lat_count * lon_count, 0)")
-        largest_share = verdicts.agg(F.try_divide(F.max(size), F.sum(size))).first()[0] or 0
-    blocks = grid_files.packed_blocks(files, product, box)
-    if largest_share * cores(files) > 1:
-        blocks = blocks.repartition(cores(files))
-    return grid_files.long_rows(blocks, product)
-
-
-def _list_rejected(verdicts: DataFrame, product: Product, output: str) -> None:
-    write_table(grid_files.rejected_files(verdicts), f"{output}/rejected_{product.name}_files")
+    with cached(grid_files.packed_blocks(files, product, box)) as blocks:
+        write_table(grid_files.rejected_files(blocks), f"{output}/rejected_{product.name}_files")
+        largest = F.max(F.expr("time_count * lat_count * lon_count"))
+        uneven = blocks.agg(largest * cores(files) > F.sum("block_size")).first()[0]
+        yield grid_files.long_rows(blocks.repartition(cores(files)) if uneven else blocks, product)

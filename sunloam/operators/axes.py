@@ -23,7 +23,9 @@ from sunloam.operators.series import CELL
 POSITION = ("step", "row", "col")
 
 # Room for the globe at 0.005 degrees. More distinct values mean scattered points, not a grid.
+# A session with a finer grid, and the memory for its axes, raises the bound with the setting.
 MAX_AXIS_VALUES = 200_000
+MAX_AXIS_VALUES_SETTING = "spark.sunloam.maxAxisValues"
 
 
 class Line(NamedTuple):
@@ -50,8 +52,10 @@ class GridAxes:
     lons: Sequence[Line]
 
     @classmethod
-    def scan(cls, grid: DataFrame, value: str, max_values: int = MAX_AXIS_VALUES) -> "GridAxes":
+    def scan(cls, grid: DataFrame, value: str, max_values: int | None = None) -> "GridAxes":
         """Find the axes of ``grid``, and where along them ``value`` is observed, in one pass."""
+        if max_values is None:
+            max_values = int(grid.sparkSession.conf.get(MAX_AXIS_VALUES_SETTING, str(MAX_AXIS_VALUES)))
         observed = F.isnotnull(value)
         found = (
             grid.withColumns({f"seen_{axis}": F.when(observed, F.col(axis)) for axis in CELL})
@@ -61,7 +65,10 @@ class GridAxes:
             .collect()
         )
         if len(found) > max_values:
-            raise ValueError(f"not a rectangular grid: over {max_values} distinct axis values")
+            raise ValueError(
+                f"not a rectangular grid: over {max_values} distinct axis values; "
+                f"if it is one, raise {MAX_AXIS_VALUES_SETTING}"
+            )
 
         def lines(axis: str, seen: str) -> list[Line]:
             return sorted(

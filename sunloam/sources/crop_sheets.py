@@ -13,9 +13,10 @@ from sunloam.functions.columns import constant_array, quoted
 from sunloam.functions.text import missing_to_null, parse_number
 from sunloam.operators.columns import map_columns
 from sunloam.sources.catalogue import CATALOGUE_COLUMNS, NUMBER_COLUMNS, TEMPERATURE_COLUMNS
-from sunloam.sources.schemas import SchemaError
 
 ENCODING = "ISO-8859-1"
+
+# How many unknown names become columns of a table. ``other_fields`` has the values of the rest.
 MAX_UNKNOWN_COLUMNS = 500
 
 # A sheet's records are dealt out in blocks of this many, so a huge sheet is shared by many tasks.
@@ -54,15 +55,30 @@ def rejected_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnotnull("reason")).select("path", "record_no", "reason")
 
 
-def unknown_columns(files: DataFrame) -> list[str]:
-    """The names in the accepted sheets' headers that aren't the catalogue's, sorted."""
+def unknown_columns(files: DataFrame, count: int = MAX_UNKNOWN_COLUMNS) -> list[str]:
+    """The ``count`` names outside the catalogue that the most accepted sheets have, in that order."""
     taken = constant_array([*CATALOGUE_COLUMNS, "crop_id", "path", "record_no", ""], "string")
     unknown = F.when(F.isnull("reason"), F.array_except("header", taken))
-    names = _match_headers(_sheets(files), ()).select(F.explode(unknown)).distinct()
-    found = sorted(name for (name,) in names.limit(MAX_UNKNOWN_COLUMNS + 1).collect())
-    if len(found) > MAX_UNKNOWN_COLUMNS:
-        raise SchemaError(f"the sheets have more than {MAX_UNKNOWN_COLUMNS} unknown columns")
-    return found
+    names = _match_headers(_sheets(files), ()).select(F.explode(unknown).alias("name"))
+    commonest = names.groupBy("name").count().orderBy(F.desc("count"), "name").limit(count)
+    return [row.name for row in commonest.collect()]
+
+
+def other_fields(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per value of an accepted record outside ``columns``, with its ``column_name``."""
+    names = F.array_except("header", constant_array([*columns, ""], "string"))
+
+    def field(name: Column) -> Column:
+        value = F.get("fields", (F.array_position("header", name) - 1).cast("int"))
+        return F.struct(name.alias("column_name"), missing_to_null(value).alias("value"))
+
+    return (
+        _deal_out(_match_headers(_sheets(files), ()))
+        .withColumn("fields", F.explode(F.array(_fields(F.col("record")))))
+        .where(F.isnull("reason") & (F.size("fields") <= F.col("width")))
+        .select("path", "record_no", F.inline(F.transform(names, field)))
+        .dropna(subset="value")
+    )
 
 
 def _sheets(files: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ import uuid
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -39,16 +40,22 @@ class Folder:
         return f"{count} files, digest {digest}"
 
     def files(self, name_pattern: str = "*", reader: DataStreamReader | None = None) -> DataFrame:
-        """One row per file below the folder, with its relative ``path`` and its ``content``.
+        """One row per file below the folder that has bytes: its relative ``path`` and ``content``.
 
         With a stream ``reader``, the result is a stream of the files as they land.
         """
-        system, path = self._resolve(self.path)
-        prefix = system.makeQualified(path).toString().rstrip("/")
         found = (reader or self.spark.read).load(
             self.path, "binaryFile", _FILE, recursiveFileLookup=True, pathGlobFilter=name_pattern
         )
-        return found.withColumn("path", F.substr("path", F.lit(len(prefix) + 2)))
+        # Spark applies a filter on this metadata to the listing, so other files are never opened.
+        return found.withColumn("path", self._relative(F.col("_metadata.file_path")))
+
+    def all_files(self, name_pattern: str = "*") -> DataFrame:
+        """The ``path`` and ``content`` of ``files``, and of the empty ones, which Spark only lists."""
+        filled = self.files(name_pattern).select("path", "content")
+        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(filled.inputFiles(), "string")}))
+        empty = listed.select(self._relative(F.col("uri"))).subtract(filled.select("path"))
+        return filled.union(empty.withColumn("content", F.lit(b"")))
 
     def read_json(self, name: str) -> Any:
         """The content of a note, or ``None`` if there is no such note."""
@@ -73,6 +80,13 @@ class Folder:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(f"another writer has published {self.path}/{name}")
 
+    def _relative(self, uri: Column) -> Column:
+        system, path = self._resolve(self.path)
+        prefix = system.makeQualified(path).toUri().getPath().rstrip("/")
+        escaped = F.regexp_replace(uri, "^[^:]+:(//[^/]*)?", "")
+        plain = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+        return F.substr(plain, F.lit(len(prefix) + 2))
+
     def _resolve(self, location: str) -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -4,6 +4,7 @@ Python only reads headers and cuts the packed arrays into blocks of bounded size
 into rows, unpacking values and decoding times is Spark's work, shared with the light tiles.
 """
 
+import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -31,7 +32,10 @@ _VERDICT = (
     "path string, status string, reason string, time_count long, lat_count long, lon_count long,"
     " time_units string, time_ends array<double>"
 )
-_BLOCK_AXES = "time_values array<double>, lats array<double>, lons array<double>"
+_BLOCK_AXES = "time_values array<double>, lats array<double>, lons array<double>, block_size long"
+
+# Values travel in the first of these types that holds them exactly, so blocks stay as small as files.
+_STORED_TYPES = {"short": np.int16, "float": np.float32, "double": np.float64}
 
 # The fields of a packing, each with the attribute that a file keeps it in.
 _PACKING = {"scale_factor": "scale_factor", "add_offset": "add_offset", "fill_value": "_FillValue"}
@@ -76,16 +80,16 @@ def inspect_files(files: DataFrame, products: Sequence[Product]) -> DataFrame:
         for batch in batches:
             rows = []
             for (path, content), name in zip(_contents([batch]), batch["product"].to_pylist()):
-                verdict = _open(content, by_name[name])[0] if name else {"status": "ignored"}
-                rows.append({"path": path, "product": name, **verdict})
+                rows.append({"path": path, "product": name, **_open(content, by_name[name])[0]})
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
     product = F.coalesce(*(F.when(one.matches(F.col("path")), one.name) for one in products))
-    wanted = F.when(product.isNotNull(), F.col("content"))
-    sorted_files = files.select("path", product.alias("product"), wanted.alias("content"))
+    wanted = files.where(product.isNotNull()).select("path", product.alias("product"), "content")
+    ignored = files.where(product.isNull()).select("path", F.lit("ignored").alias("status"))
     sound = F.col("status") == "ok"
     lengths = {f"{axis}_count": F.when(sound, F.col(f"{axis}_count")) for axis in GRID_KEYS}
-    verdicts = _check_times(sorted_files.mapInArrow(inspect, schema))
+    opened = _check_times(wanted.mapInArrow(inspect, schema))
+    verdicts = opened.unionByName(ignored, allowMissingColumns=True)
     return verdicts.select("path", "product", "status", "reason", *named(lengths))
 
 
@@ -97,9 +101,10 @@ def packed_blocks(
     Spark can't push a filter into Python, so the box is applied here, before values are copied.
     """
     packing = f"struct<{', '.join(f'{field} double' for field in _PACKING)}>"
-    values = (f"{name} array<double>, {name}_packing {packing}" for name in product.variables)
+    stored = f"struct<{', '.join(f'{kind}s array<{kind}>' for kind in _STORED_TYPES)}>"
+    values = (f"{name} {stored}, {name}_packing {packing}" for name in product.variables)
     schema = StructType.fromDDL(", ".join([_VERDICT, _BLOCK_AXES, *values]))
-    arrow_schema, first_column = to_arrow_schema(schema), next(iter(product.variables))
+    arrow_schema = to_arrow_schema(schema)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, pending = [], 0
@@ -107,7 +112,7 @@ def packed_blocks(
             verdict, variables = _open(content, product)
             for block in _blocks(variables, product, box, block_values) if variables else [{}]:
                 rows.append({"path": path, **verdict, **block})
-                pending += len(block[first_column]) if block else 1
+                pending += block.get("block_size", 1)
                 if pending >= block_values:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows, pending = [], 0
@@ -125,12 +130,17 @@ def rejected_files(verdicts: DataFrame) -> DataFrame:
 def long_rows(blocks: DataFrame, product: Product) -> DataFrame:
     """One row per sound file, time and pixel: ``path``, the product's axes and its variables."""
     area = F.size("lats") * F.size("lons")
+
+    def at_step(name: str) -> Column:
+        parts = (F.slice(f"{name}.{kind}s", F.col("step") * area + 1, area) for kind in _STORED_TYPES)
+        return F.coalesce(*(part.cast("array<double>") for part in parts))
+
     tiles = (
         blocks.where(F.col("status") == "ok")
         .select("*", F.posexplode("time_values").alias("step", "time_value"))
         .withColumns({
             "time": decode_time(F.col("time_units"), F.col("time_value")),
-            **{name: F.slice(name, F.col("step") * area + 1, area) for name in product.variables},
+            **{name: at_step(name) for name in product.variables},
         })
     )
     packed = {name: (name, f"{name}_packing") for name in product.variables}
@@ -199,8 +209,9 @@ def _blocks(
         for row in rows[::band]:
             during, along = slice(step, step + run), slice(row, min(row + band, rows.stop))
             block = {"time_values": times[during], "lats": lats[along], "lons": lons[across]}
+            block["block_size"] = math.prod(map(len, block.values()))
             for column, name in product.variables.items():
-                block[column] = _doubles(variables[name].values[during, along, across]).ravel()
+                block[column] = _stored(np.ravel(variables[name].values[during, along, across]))
                 block[f"{column}_packing"] = _packing(variables[name].attributes)
             yield block
 
@@ -219,5 +230,10 @@ def _packing(attributes: Mapping[str, Any]) -> dict[str, float]:
     }
 
 
+def _stored(values: np.ndarray) -> dict[str, np.ndarray]:
+    kind = next(kind for kind, dtype in _STORED_TYPES.items() if np.can_cast(values.dtype, dtype))
+    return {f"{kind}s": values.astype(_STORED_TYPES[kind])}
+
+
 def _doubles(values: Any) -> np.ndarray:
     return np.asarray(values, dtype=np.float64)

@@ -1,12 +1,12 @@
 """A folder of inputs: tables stored as ``NAME.parquet``, or files as they were downloaded."""
 
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunloam.functions.dates import moment
+from sunloam.functions.coordinates import HOME_BOX, Box
+from sunloam.functions.dates import in_years
 from sunloam.runtime import cores
 from sunloam.sources import schemas
 from sunloam.sources.folder import Folder
@@ -15,8 +15,7 @@ from sunloam.sources.schemas import Schema, conform
 # The land supplier's names for the axes, and ours.
 LAND_AXES = {"valid_time": "time", "latitude": "lat", "longitude": "lon"}
 
-GRID_FILE_NAMES = "*.nc"
-SHEET_NAMES = "*.csv"
+SHEET_NAMES = "*.[cC][sS][vV]"
 
 
 def light_pixels(light_grid: DataFrame) -> DataFrame:
@@ -34,20 +33,32 @@ class Inputs:
     """Each method reads one input and checks its columns, so a bad one fails before any work.
 
     Annual figures cover all the months that a job is given. For an archive of several years,
-    ``year`` restricts the two grids to one of them.
+    ``year`` restricts the two grids to one of them. ``box`` restricts them to a region, and takes the
+    place of the home box.
     """
 
     spark: SparkSession
     folder: str
     year: int | None = None
+    box: Box | None = None
+
+    @classmethod
+    def of(cls, spark: SparkSession, source: "Source") -> "Inputs":
+        """The whole of a folder, or inputs that are already restricted."""
+        return source if isinstance(source, Inputs) else cls(spark, source)
+
+    @property
+    def home_box(self) -> Box:
+        """The region of the jobs that cover only one."""
+        return self.box or HOME_BOX
 
     def light(self) -> DataFrame:
         """Monthly radiation by pixel."""
-        return self._in_year(light_pixels(self.raw("light_grid")))
+        return self._restricted(light_pixels(self.raw("light_grid")))
 
     def land(self) -> DataFrame:
         """Hourly air and soil readings by cell."""
-        return self._in_year(land_readings(self.raw("land_grid")))
+        return self._restricted(land_readings(self.raw("land_grid")))
 
     def land_deliveries(self) -> DataFrame:
         """The readings under the supplier's names, with ensemble member and time of arrival."""
@@ -58,8 +69,8 @@ class Inputs:
         return self.checked("light_tiles", schemas.LIGHT_TILES)
 
     def grid_files(self) -> DataFrame:
-        """The downloaded gridded files, one row per file."""
-        return self._files("grid_files", GRID_FILE_NAMES)
+        """The downloaded files, one row per file, whatever its name and even if it is empty."""
+        return self._files("grid_files", "*")
 
     def crop_files(self) -> DataFrame:
         """The catalogue sheets, one row per CSV file."""
@@ -101,13 +112,16 @@ class Inputs:
         """Files kept as the rows of a table or, without that table, lying in the folder itself."""
         if self.has(table):
             return _on_all_cores(self.checked(table, schemas.FILES))
-        return Folder(self.spark, self.folder).files(name_pattern).select(*schemas.FILES)
+        return Folder(self.spark, self.folder).all_files(name_pattern)
+
+    def _restricted(self, grid: DataFrame) -> DataFrame:
+        if self.year is not None:
+            grid = grid.where(in_years(F.col("time"), [self.year]))
+        return grid.where(self.box.holds(F.col("lat"), F.col("lon"))) if self.box else grid
+
 
-    def _in_year(self, grid: DataFrame) -> DataFrame:
-        if self.year is None:
-            return grid
-        start, end = (moment(date(year, 1, 1)) for year in (self.year, self.year + 1))
-        return grid.where((F.col("time") >= start) & (F.col("time") < end))
+# What a query on the grids reads: a folder, or its inputs restricted to a year or a box.
+Source = str | Inputs
 
 
 def _on_all_cores(scan: DataFrame) -> DataFrame:

@@ -102,6 +102,29 @@ def test_unknown_columns_can_be_kept(frame, tmp_path):
     assert {row.path: row["shelf.no"] for row in records.collect()} == {"a": "B7", "b": None}
 
 
+def test_no_sheet_of_a_folder_is_skipped_or_stops_the_others(spark, tmp_path):
+    downloads, output = tmp_path / "downloads", f"{tmp_path}/output"
+    downloads.mkdir()
+    unknown = [f"x{number:03}" for number in range(501)]
+    sheets = {
+        "UP.CSV": f"{HEADER},x500\n1,2,3,4,shared",
+        "empty.csv": "",
+        "wide.csv": "\n".join(",".join([start, *unknown]) for start in (HEADER, "5,6,7,8")),
+    }
+    for name, text in sheets.items():
+        (downloads / name).write_text(text)
+    shapes = {row[0]: row[1:] for row in deliveries.downloads_to_tables(spark, str(downloads), output).collect()}
+    width = 1 + len(CATALOGUE_COLUMNS) + 500
+    assert shapes == {
+        "light_grid": (0, 5, 0),
+        "land_grid": (0, 9, 0),
+        "crop_catalogue": (2, width, 2 * width - (1 + 4 + 1) - (1 + 4 + 500)),
+    }
+    others = spark.read.parquet(f"{output}/other_crop_fields").drop("crop_id").collect()
+    assert others == [("wide.csv", 1, "x499", "x499")]
+    assert spark.read.parquet(f"{output}/rejected_crop_records").first().path == "empty.csv"
+
+
 @settings(max_examples=8)
 @given(st.lists(st.lists(st.text('a,"\r\n\\ é', max_size=6), max_size=9), min_size=30, max_size=60))
 def test_any_written_records_come_back(frame, records):

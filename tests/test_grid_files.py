@@ -18,8 +18,8 @@ from sunloam.sources import grid_files
 from sunloam.sources.grid_files import LAND, LIGHT
 from sunloam.sources.netcdf import RejectedFile, read_variables
 from sunloam.sources.schemas import LAND_VARIABLES
-from tests.compare import assert_same, stated
-from tests.samples import light_variables, netcdf_file
+from tests.compare import assert_same, settings_of, stated
+from tests.samples import light_variables, netcdf_file, write_downloads
 
 FILES = "path string, content binary"
 DAYS, LATS, LONS = [31, 0, 59.5], [47.5, 47.25, 47.0], [-1.0, 0.0, 1.0, 2.0, 3.0]
@@ -141,6 +141,38 @@ def test_verdicts_and_quarantine(spark, frame, tmp_path):
     assert quarantined == {path for path, case in cases.items() if case[2] not in ("ok", "ignored")}
 
 
+def test_a_real_folder_gets_the_verdicts_of_its_table(spark, tables, tmp_path):
+    downloads = write_downloads(tables, tmp_path / "down loads+100%")
+    as_files, as_table = (
+        deliveries.grid_files_validate(spark, folder, f"{tmp_path}/{name}")
+        for name, folder in (("files", downloads), ("table", tables))
+    )
+    assert_same(as_files.where("lower(path) NOT LIKE '%.csv'"), as_table)
+    assert_same(*(spark.read.parquet(f"{tmp_path}/{name}/quarantine") for name in ("files", "table")))
+
+
+def test_only_a_products_own_files_are_opened(spark, tmp_path):
+    for name in ("PARmm2025.nc", "stray.bin"):
+        (tmp_path / name).write_bytes(netcdf_file(VARIABLES) * (1 if name.endswith(".nc") else 9))
+    with settings_of(spark, {"spark.sql.sources.binaryFile.maxLength": "2000"}):
+        verdicts = deliveries.grid_files_validate(spark, str(tmp_path)).collect()
+    assert sorted(row.status for row in verdicts) == ["ignored", "ok"]
+
+
+def test_each_file_is_read_once(spark, frame, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    files = frame(FILES, [("PARmm2025a.nc", netcdf_file(VARIABLES)), ("PARmm2025b.nc", b"")])
+    stored = ingest.ingest_grid_files(files.mapInArrow(counted, FILES), LIGHT, str(tmp_path))
+    assert (reads.value, stored.count()) == (2, len(light_rows("")))
+    assert spark.read.parquet(f"{tmp_path}/rejected_light_files").first().path == "PARmm2025b.nc"
+
+
 def test_hdf5_files_go_to_the_optional_package(monkeypatch):
     content = memoryview(b"\x89HDF\r\n")
     monkeypatch.setitem(sys.modules, "netCDF4", None)
