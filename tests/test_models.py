@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from sunloam.models import crop_scores, similarity
 from sunloam.models.similarity import TRAITS
+from sunloam.operators.correlation import correlations
+from sunloam.operators.partners import deal_partners
 from sunloam.queries import combined, land, learning
 from sunloam.runtime import checkpoint
 from sunloam.sources.schemas import LAND_VARIABLES
-from tests.compare import stated
+from tests.compare import assert_same, settings_of, stated
 
 WARMTH = {"Temp", "Temp_Anomaly", "SoilTemp_L1", "SoilTemp_L2"}
 NEED_FOR_WARMTH = {"tmin", "topmn", "topmx", "tmax", "temp_opt_center"}
@@ -96,10 +98,56 @@ def test_a_planted_signal_ranks_first_and_a_constant_teaches_nothing(odd_trials)
 
 def test_suitability_without_trials_also_follows_temperature(spark, tables):
     ranking = local(learning.original_crop_model(spark, tables)).sort_values("feature_rank")
-    assert set(ranking.training_rows) == {len(stated("crop_environment_pairs", tables))}
+    cell_months = len(stated("agro_climate_matrix_aligned", tables))
+    assert set(ranking.training_rows) == {learning.PARTNERS * cell_months}
     assert WARMTH & set(ranking.feature[:3])
 
 
+@pytest.mark.parametrize(("crops", "months"), [(7, 100), (100, 7), (3, 3), (2, 50), (0, 5)])
+def test_every_crop_and_cell_month_takes_part_and_no_pair_repeats(spark, crops, months):
+    left, right = spark.range(crops).toDF("crop"), spark.range(months).toDF("month")
+    pairs = deal_partners(left, ["crop"], right, ["month"], 4).collect()
+    assert len(set(pairs)) == len(pairs) == max(crops, months) * min(crops, months, 4)
+    for side, size in zip(zip(*pairs), (crops, months)):
+        uses = np.bincount(side)
+        assert len(uses) == size and 0 < uses.min() >= uses.max() - 1
+
+
+def test_the_number_of_cores_does_not_reach_the_model(spark, odd_trials, monkeypatch):
+    results = []
+    for cores in (3, 5):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        trials = odd_trials.repartition(cores)
+        ranking = crop_scores.feature_importance(trials, ["trial_id"], crop_scores.trial_score())
+        results.append((ranking.toArrow(), crop_scores.spatial_validation(trials).toArrow()))
+    for one, other in zip(*results):
+        assert_same(one, other)
+
+
+def test_correlations_equal_those_of_each_pair_alone(spark, awkward_tables):
+    trials = stated("trial_feature_table", awkward_tables).to_pandas()
+    trials["score"] = trials.score.where(trials.score.between(0, 1))
+    found = learning.feature_correlations(spark, awkward_tables).collect()
+    assert len(found) == 4095 and all(row.feature_a < row.feature_b for row in found)
+    values = {name: trials[name].to_numpy(float) for name in ("score", *crop_scores.FEATURES)}
+    for one, other, rows, correlation in found:
+        both = np.stack([values[one], values[other]])
+        both = both[:, ~np.isnan(both).any(axis=0)]
+        varies = both.size and np.ptp(both, axis=1).all()
+        assert rows == both.shape[1]
+        assert correlation == (pytest.approx(np.corrcoef(both)[0, 1], abs=1e-6) if varies else None)
+
+
+def test_correlations_survive_large_offsets_and_outliers_elsewhere(spark, frame):
+    steps = np.arange(60) % 7
+    rows = [(1e9 + step, float(step**2), 0.1) for step in steps.tolist()] + [(1e18, None, 5.0)]
+    given = frame("a double, b double, c double", rows).repartition(3)
+    with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "8"}):
+        found = {row[:2]: row[2:] for row in correlations(given, "abc").collect()}
+    assert found["a", "b"] == (60, pytest.approx(np.corrcoef(steps, steps**2)[0, 1], abs=1e-6))
+    assert found["b", "c"] == (60, None)
+
+
 def test_crops_are_recommended_for_months_they_tolerate(spark, tables):
     key = ["area_id", "crop_id"]
     found = local(learning.area_crop_recommendations(spark, tables))
