@@ -8,6 +8,7 @@ from sunloam.functions.coordinates import HOME_BOX, Box
 from sunloam.operators.grid import GapRule
 from sunloam.operators.profile import shape
 from sunloam.plans import climate, crops, matrix, solar
+from sunloam.runtime import checkpoint
 from sunloam.sources import schemas
 from sunloam.sources.folder import Folder
 from sunloam.sources.tables import read_table, write_monthly_grid, write_table
@@ -73,12 +74,15 @@ def store_matrix(
 
     Its shape and total nulls are counted while it is written, then logged and noted beside it.
     """
-    pairs = matrix.pair_rows(solar_table, climate_table, pairing)
+    target = Folder(solar_table.sparkSession, f"{output}/{MATRIX}")
     if pairing.has_unique_keys:
-        pairs = matrix.require_unique_keys(pairs)
-    ordered = matrix.fill_and_sort(pairs)
+        ordered = matrix.merge_sorted(solar_table, climate_table, pairing)
+        # A repeated key shows only in the last stage, which must not cost an old matrix.
+        ordered = checkpoint(ordered) if target.names() else ordered
+    else:
+        ordered = matrix.fill_and_sort(matrix.pair_rows(solar_table, climate_table, pairing))
     counts = Observation()
-    stored = write_table(ordered.observe(counts, *shape(ordered)), f"{output}/{MATRIX}")
-    Folder(stored.sparkSession, f"{output}/{MATRIX}").write_json(SHAPE_NOTE, counts.get)
+    stored = write_table(ordered.observe(counts, *shape(ordered)), target.path)
+    target.write_json(SHAPE_NOTE, counts.get)
     log.info("stored the matrix in %s: %s", output, counts.get)
     return stored

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sunloam.functions.columns import named, quoted
+from sunloam.functions.columns import constant_array, named, quoted
 from sunloam.operators.lookup import salted_join
 from sunloam.runtime import checkpoint
 
@@ -15,6 +15,30 @@ MISSING_CODE = -1
 SMALL_DICTIONARY_BYTES = 32 * 2**20
 _BYTES_PER_ENTRY = 64
 
+# A dictionary of at most this many short categories becomes a constant of the plan.
+MAX_CONSTANT_ENTRIES = 4096
+_SHORT_CHARS = 1000
+
+
+def encode_categories(
+    frame: DataFrame,
+    columns: Sequence[str],
+    ranked: DataFrame,
+    max_constant_entries: int = MAX_CONSTANT_ENTRIES,
+) -> DataFrame:
+    """Encode ``frame`` by the dictionary of ``ranked``; for a tiny one, in one pass and no join."""
+    short = F.when(F.length("_text") <= _SHORT_CHARS, F.col("_text")).alias("category")
+    categories = _one_row_per_value(ranked, columns).dropna(subset="_text").select("_name", short)
+    found = categories.distinct().limit(max_constant_entries + 1).collect()
+    if len(found) > max_constant_entries or any(row.category is None for row in found):
+        return Dictionary(ranked, columns).encode(frame)
+
+    def code(name: str) -> Column:
+        known = constant_array(sorted(text for own, text in found if own == name), "string")
+        return F.coalesce(F.array_position(known, F.col(name)) - 1, F.lit(MISSING_CODE)).cast("int")
+
+    return frame.withColumns({name: code(name) for name in columns})
+
 
 class Dictionary:
     """The categories of some text columns, with their codes.
@@ -31,9 +55,8 @@ class Dictionary:
         small_bytes: int = SMALL_DICTIONARY_BYTES,
     ) -> None:
         self.columns = tuple(columns)
-        by_name = F.create_map(*(part for name in columns for part in (F.lit(name), name)))
         categories = checkpoint(
-            frame.select("*", F.explode(by_name).alias("_name", "_text"))
+            _one_row_per_value(frame, columns)
             .groupBy(F.col("_name").alias("column_name"), F.col("_text").alias("category"))
             .agg(*named(aggregates or {"row_count": F.count("*")}))
         )
@@ -60,6 +83,11 @@ class Dictionary:
         return encoded
 
 
+def _one_row_per_value(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    by_name = F.create_map(*(part for name in columns for part in (F.lit(name), name)))
+    return frame.select("*", F.explode(by_name).alias("_name", "_text"))
+
+
 def _running_count(*group: str) -> Column:
     in_order = Window.partitionBy(*group).orderBy("category")
     return F.count("category").over(in_order.rowsBetween(Window.unboundedPreceding, 0))

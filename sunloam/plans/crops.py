@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sunloam.functions.stats import null_outside
 from sunloam.functions.text import light_level, missing_to_null, parse_number
 from sunloam.operators.columns import map_columns, tidy_headers
-from sunloam.operators.encoding import Dictionary
+from sunloam.operators.encoding import Dictionary, encode_categories
 from sunloam.sources.catalogue import (
     CATEGORY_COLUMNS,
     LIGHT_COLUMNS,
@@ -109,7 +109,7 @@ def crop_table(catalogue: DataFrame, coded: Sequence[str] = CATEGORY_COLUMNS) ->
     crops = crops.withColumns(dict.fromkeys(absent, F.lit(None).cast("double")))
     if categories := _present(wanted, coded):
         all_entries = map_columns(wanted, {missing_to_null: categories})
-        crops = Dictionary(all_entries, categories).encode(crops)
+        crops = encode_categories(crops, categories, all_entries)
     return crops.selectExpr(
         "*",
         *(f"double({high} - {low}) AS {name}" for name, (low, high) in WIDTHS.items()),
@@ -117,9 +117,9 @@ def crop_table(catalogue: DataFrame, coded: Sequence[str] = CATEGORY_COLUMNS) ->
     )
 
 
-def temperature_limits(catalogue: DataFrame) -> DataFrame:
-    """``crop_id`` and the four temperatures of the crop table's crops, with nothing encoded."""
-    entries = checked_catalogue(catalogue).select("crop_id", *ESSENTIAL_COLUMNS)
+def temperature_limits(catalogue: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The crop table's ``crop_id``, four temperatures and ``also`` columns, with nothing encoded."""
+    entries = checked_catalogue(catalogue).select("crop_id", *ESSENTIAL_COLUMNS, *also)
     return _clean(entries.where(_is_usable_crop())).drop(*LIGHT_COLUMNS)
 
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from typing import Literal
 
@@ -15,9 +15,10 @@ from sunloam.operators.series import CELL, GRID_KEYS, backfill, run_id
 from sunloam.plans.climate import GRADIENTS, climate_table, monthly_features, monthly_means
 from sunloam.plans.solar import daily_light, solar_table
 from sunloam.runtime import side_by_side
-from sunloam.sources.schemas import MATRIX
+from sunloam.sources.schemas import CLIMATE_FEATURES, MATRIX
 
 _TENTHS = {"half_even": tenths_half_even, "half_up": tenths_half_up}
+_CELL_TENTHS = ("lat_tenths", "lon_tenths")
 
 
 @dataclass(frozen=True)
@@ -66,6 +67,14 @@ SHIFTED = Pairing("next_month", "half_even", date(2025, 1, 31))
 # Every month is kept and every cell has a key of its own.
 ALIGNED = Pairing("same_month", "half_up")
 
+# The columns whose old and new values a change report shows.
+REPORTED = ("DLI_value", "Temp", "SWVL2", "Joint_Suitability_Flag", "Mean_Annual_DLI", "GDD_Annual")
+
+
+def shifted_in(year: int | None) -> Pairing:
+    """The established pairing, starting in another year if one is named."""
+    return replace(SHIFTED, start=SHIFTED.start.replace(year=year or SHIFTED.start.year))
+
 
 def pair_rows(solar: DataFrame, climate: DataFrame, pairing: Pairing) -> DataFrame:
     """Every pair of a solar and a climate row with equal keys. Unmatched rows vanish."""
@@ -88,9 +97,36 @@ def fill_and_sort(pairs: DataFrame) -> DataFrame:
 
     The ranges are of whole tenths: for a window on doubles, Spark would shuffle again by hash.
     """
-    tenths = {f"{axis}_tenths": tenths_half_even(F.col(axis)) for axis in CELL}
-    in_ranges = pairs.withColumns(tenths).repartitionByRange(*tenths)
-    return fill_gradients(in_ranges, list(tenths)).sortWithinPartitions(*CELL, "time")
+    return fill_gradients(_in_ranges(pairs), _CELL_TENTHS).sortWithinPartitions(*CELL, "time")
+
+
+def merge_sorted(solar: DataFrame, climate: DataFrame, pairing: Pairing) -> DataFrame:
+    """``pair_rows`` and ``fill_and_sort`` in one shuffle, for tables whose keys must not repeat.
+
+    Both tables are sorted into the same ranges, where each solar row is followed by its climate row.
+    The query fails at a pair whose month and cell has a further row.
+    """
+    own = [name for name in CLIMATE_FEATURES if name not in GRID_KEYS]
+    light = solar.withColumns(pairing.solar_keys()).where(pairing.in_period())
+    land = climate.withColumns(pairing.climate_keys()).select(*GRID_KEYS, F.struct(*own).alias("land"))
+    in_order = Window.partitionBy(*_CELL_TENTHS).orderBy(F.desc("time"), "is_land")
+    before, after, beyond = (
+        F.lead("time", step).over(in_order).eqNullSafe(F.col("time")) for step in (-1, 1, 2)
+    )
+    neighbours = (
+        _in_ranges(light.unionByName(land, allowMissingColumns=True))
+        .withColumn("is_land", F.isnotnull("land"))
+        .withColumns({"land": F.when(after, F.lead("land").over(in_order)), "more": before | beyond})
+    )
+    message = F.concat_ws(" ", F.lit("the matrix repeats the month and cell"), *GRID_KEYS)
+    paired = F.when(F.isnotnull("land"), F.assert_true(~F.col("more"), message).isNull())
+    pairs = neighbours.where(paired).select("*", "land.*")
+    return fill_gradients(pairs, _CELL_TENTHS).sortWithinPartitions(*CELL, "time")
+
+
+def _in_ranges(rows: DataFrame) -> DataFrame:
+    tenths = {name: tenths_half_even(F.col(axis)) for name, axis in zip(_CELL_TENTHS, CELL)}
+    return rows.withColumns(tenths).repartitionByRange(*tenths)
 
 
 def full_extent_tables(pixels: DataFrame, readings: DataFrame) -> list[DataFrame]:
@@ -107,11 +143,16 @@ def aligned_matrix(pixels: DataFrame, readings: DataFrame) -> DataFrame:
     return fill_gradients(pair_rows(*full_extent_tables(pixels, readings), ALIGNED))
 
 
-def require_unique_keys(pairs: DataFrame) -> DataFrame:
-    """Make the query fail at a repeated month and cell. The check shares the join's sort."""
-    counted = pairs.withColumn("copies", F.count("*").over(Window.partitionBy(*GRID_KEYS)))
-    message = F.concat_ws(" ", F.lit("the matrix repeats the month and cell"), *GRID_KEYS)
-    return counted.where(F.assert_true(F.col("copies") == 1, message).isNull()).drop("copies")
+def changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per month and cell of either matrix: what became of it, and its main values in both."""
+    before, after = (
+        matrix.select(*GRID_KEYS, F.struct(*REPORTED).alias(version))
+        for matrix, version in ((old, "old"), (new, "new"))
+    )
+    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    values = (F.col(one)[name].alias(f"{one}_{name}") for name in REPORTED for one in ("old", "new"))
+    both = before.join(after, list(GRID_KEYS), "full")
+    return both.select(*GRID_KEYS, action.alias("refresh_action"), *values)
 
 
 def key_audit(solar: DataFrame, climate: DataFrame, pairing: Pairing = SHIFTED) -> DataFrame:

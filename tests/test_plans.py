@@ -6,7 +6,8 @@ import pytest
 
 from sunloam.cli import named_queries
 from sunloam.functions.coordinates import HOME_BOX
-from sunloam.plans import climate, matrix, solar
+from sunloam.operators.lookup import look_up
+from sunloam.plans import climate, crops, matrix, solar
 from sunloam.sources.inputs import Inputs
 from tests.compare import settings_of
 
@@ -92,6 +93,27 @@ def test_filling_and_sorting_the_matrix_share_a_shuffle(spark, small_tables):
     assert count(operators, "Exchange") == count(operators, "Exchange rangepartitioning") == 1
 
 
+def test_the_stored_aligned_matrix_takes_five_shuffles_and_no_join(spark, small_tables):
+    inputs = Inputs(spark, small_tables)
+    tables = matrix.full_extent_tables(inputs.light(), inputs.land())
+    operators = executed(matrix.merge_sorted(*tables, matrix.ALIGNED))
+    assert count(operators, "Exchange (hash|range)partitioning") == 5
+    assert count(operators, r"\w*Join") == 0
+
+
+@pytest.mark.parametrize(("limit", "shuffled"), [(3, False), (2, True)])
+def test_a_small_batch_does_not_shuffle_its_lookup(spark, frame, limit, shuffled):
+    lookup = spark.range(1000).selectExpr("id AS key", "-id AS value")
+    batch = frame("key long", [(7,), (7,), (None,)])
+    joined = look_up(batch, {("key",): lookup}, ["key"], max_broadcast_keys=limit)
+    assert bool(count(executed(joined), "Exchange")) == shuffled
+    assert sorted(joined.collect(), key=str) == [(7, -7), (7, -7), (None, None)]
+
+
+def test_the_crop_table_needs_no_join(spark, small_tables):
+    assert count(executed(crops.crop_table(Inputs(spark, small_tables).catalogue())), r"\w*Join") == 0
+
+
 def test_only_needed_columns_are_read(spark, small_tables):
     operators = executed(QUERIES["gdd_annual"](spark, small_tables))
     assert count(operators, "FileScan.*longitude:double,t2m:double>") == 1
