@@ -10,14 +10,21 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from sunloam.functions.coordinates import HOME_BOX, Box
+from sunloam.functions.coordinates import EVERYWHERE, HOME_BOX, Box
 from sunloam.jobs import build, ingest, reports
-from sunloam.plans.matrix import ALIGNED, SHIFTED, Pairing
+from sunloam.operators.axes import MAX_AXIS_VALUES_SETTING
+from sunloam.plans.matrix import ALIGNED, shifted_in
 from sunloam.queries import combined, crops, deliveries, land, learning, light, streams
 from sunloam.runtime import start_session
 from sunloam.sources.grid_files import LAND, LIGHT
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import SchemaError
+from sunloam.streaming.landing import ForeignCheckpointError
+
+# The faults that are a matter of the inputs or folders given, and are reported in one line.
+_USAGE_ERRORS = (
+    AnalysisException, FileExistsError, FileNotFoundError, ForeignCheckpointError, SchemaError,
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -41,9 +48,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("sunloam").setLevel(logging.INFO)
+    spark = start_session()
+    if options.max_axis_values:
+        spark.conf.set(MAX_AXIS_VALUES_SETTING, options.max_axis_values)
     try:
-        options.job(start_session(), options).show(options.show, truncate=False)
-    except (AnalysisException, FileExistsError, FileNotFoundError, SchemaError) as error:
+        options.job(spark, options).show(options.show, truncate=False)
+    except _USAGE_ERRORS as error:
         raise SystemExit(f"sunloam: error: {error}") from error
 
 
@@ -57,8 +67,9 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     inputs = Inputs(spark, options.input, options.year)
+    pairing = ALIGNED if options.aligned else shifted_in(options.year)
     return build.build_tables(
-        inputs, options.output, options.box, options.start, _pairing(options), options.gaps
+        inputs, options.output, options.box, options.start, pairing, options.gaps
     )
 
 
@@ -71,23 +82,21 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     query = named_queries()[options.query]
-    stores_tables = "output" in inspect.signature(query).parameters
-    result = query(spark, options.input, *([options.output] if stores_tables else []))
+    parameters, source = inspect.signature(query).parameters, options.input
+    if options.box or options.year:
+        if "source" not in parameters:
+            raise SystemExit(f"sunloam: error: {options.query} takes in everything that is delivered")
+        source = Inputs(spark, options.input, options.year, options.box)
+    result = query(spark, source, *([options.output] if "output" in parameters else []))
     if options.save is None:
         return result
     result.write.parquet(options.save)
     return spark.read.parquet(options.save)
 
 
-def _pairing(options: argparse.Namespace) -> Pairing:
-    if options.aligned:
-        return ALIGNED
-    return replace(SHIFTED, start=SHIFTED.start.replace(year=options.year or SHIFTED.start.year))
-
-
-def _box(text: str) -> Box | None:
+def _box(text: str) -> Box:
     try:
-        return None if text == "all" else Box(*map(float, text.split(",")))
+        return EVERYWHERE if text == "all" else Box(*map(float, text.split(",")))
     except (TypeError, ValueError) as error:
         raise argparse.ArgumentTypeError("give SOUTH,NORTH,WEST,EAST or 'all'") from error
 
@@ -103,6 +112,7 @@ def _parser() -> argparse.ArgumentParser:
         one.add_argument("--input", required=True, help="the folder to read from")
         one.add_argument("--output", required=job is not _run, help="the folder for stored tables")
         one.add_argument("--show", type=int, default=60, help="how many rows to print")
+        one.add_argument("--max-axis-values", type=int, help="allow a light grid with more lines")
         return one
 
     ingesting = command("ingest", _ingest, "turn downloaded files into a folder of input tables")
@@ -123,5 +133,7 @@ def _parser() -> argparse.ArgumentParser:
 
     running = command("run", _run, "run a named query")
     running.add_argument("query", choices=named_queries(), metavar="QUERY", help="see 'list'")
+    running.add_argument("--box", type=_box, help="use only SOUTH,NORTH,WEST,EAST, or all")
+    running.add_argument("--year", type=int, help="use only this year of the grids")
     running.add_argument("--save", help="store the result as Parquet at this new path")
     return parser

@@ -51,7 +51,8 @@ def build_tables(
         lambda: inputs.fingerprint("land_grid"),
         lambda: inputs.fingerprint("crop_catalogue"),
     )
-    light, land = (light_files, inputs.year, box), (land_files, inputs.year, box, gaps)
+    extent = inputs.year, inputs.box, box
+    light, land = (light_files, *extent), (land_files, *extent, gaps)
     tables: dict[str, DataFrame] = {}
 
     def step(name: str, recipe: Any, store: Callable[[], DataFrame]) -> Callable[[], None]:

@@ -1,72 +1,95 @@
 """Queries that bring the light grid and the land grid together."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from sunloam.jobs import build, features, reports
+from sunloam.functions.coordinates import Box
+from sunloam.jobs import build, features, reports, updates, yearly
 from sunloam.models import similarity
 from sunloam.operators import profile
 from sunloam.operators.grid import stack
-from sunloam.plans import areas, climate, crops, matrix, solar
+from sunloam.plans import areas, climate, crops, matrix, solar, sowing
 from sunloam.runtime import output_folder, side_by_side
-from sunloam.sources.inputs import Inputs
+from sunloam.sources.inputs import Inputs, Source
 
 
-def _grids(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    inputs = Inputs(spark, folder)
+def _grids(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    inputs = Inputs.of(spark, source)
     return inputs.light(), inputs.land()
 
 
-def _aligned(spark: SparkSession, folder: str) -> DataFrame:
-    return matrix.aligned_matrix(*_grids(spark, folder))
+def _aligned(spark: SparkSession, source: Source) -> DataFrame:
+    return matrix.aligned_matrix(*_grids(spark, source))
 
 
-def agro_climate_matrix(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def agro_climate_matrix(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the home box's 46-column matrix, in which light meets the month before's climate."""
-    pixels, readings = _grids(spark, folder)
-    output = output_folder(spark, output)
+    inputs, output = Inputs.of(spark, source), output_folder(spark, output)
     side_by_side(
         spark,
-        lambda: features.store_solar(pixels, output),
-        lambda: features.store_climate(readings, output),
+        lambda: features.store_solar(inputs.light(), output, inputs.home_box),
+        lambda: features.store_climate(inputs.land(), output, inputs.home_box),
     )
-    return features.merge_stored_tables(spark, output, matrix.SHIFTED)
+    return features.merge_stored_tables(spark, output, matrix.shifted_in(inputs.year))
 
 
 def agro_climate_matrix_aligned(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Store the matrix of all the ground covered, with one row per cell and calendar month."""
-    tables = matrix.full_extent_tables(*_grids(spark, folder))
+    tables = matrix.full_extent_tables(*_grids(spark, source))
     return features.store_matrix(*tables, output_folder(spark, output), matrix.ALIGNED)
 
 
-def build_feature_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def build_feature_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Build the five stored tables of the home box, keeping those that an earlier run finished."""
-    return build.build_tables(Inputs(spark, folder), output_folder(spark, output))
+    inputs, output = Inputs.of(spark, source), output_folder(spark, output)
+    pairing = matrix.shifted_in(inputs.year)
+    return build.build_tables(inputs, output, inputs.home_box, pairing=pairing)
+
+
+def yearly_feature_tables(
+    spark: SparkSession,
+    source: Source,
+    output: str | None = None,
+    box: Box | None = None,
+    years: Collection[int] | None = None,
+) -> DataFrame:
+    """Store the solar, climate and matrix tables of every year, and return each cell's figures."""
+    inputs = Inputs.of(spark, source)
+    if years is None and inputs.year is not None:
+        years = [inputs.year]
+    archive = Inputs(spark, inputs.folder)
+    pixels = updates.current_light(archive.light(), archive.light_tiles())
+    folder = f"{output_folder(spark, output)}/years"
+    return yearly.build_years(pixels, archive.land(), folder, box or inputs.box, years)
 
 
-def home_region_report(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def home_region_report(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the home box's map layers, curves and summary figures, and return the figures."""
-    return reports.store_report(*_grids(spark, folder), output_folder(spark, output))
+    box = Inputs.of(spark, source).home_box
+    return reports.store_report(*_grids(spark, source), output_folder(spark, output), box)
 
 
-def merge_key_audit(spark: SparkSession, folder: str) -> DataFrame:
+def merge_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The rows that the month shift and half-even rounding lose or repeat in the merge."""
-    return matrix.key_audit(*matrix.full_extent_tables(*_grids(spark, folder)))
+    pairing = matrix.shifted_in(Inputs.of(spark, source).year)
+    return matrix.key_audit(*matrix.full_extent_tables(*_grids(spark, source)), pairing)
 
 
-def null_audit(spark: SparkSession, folder: str) -> DataFrame:
+def null_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The values still missing in the aligned matrix, per column and in total."""
-    columns = profile.column_profile(_aligned(spark, folder))
+    columns = profile.column_profile(_aligned(spark, source))
     return columns.select("column_name", "null_count", "total_null_count", "row_count")
 
 
-def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+def table_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The shape, column types and filled counts of the solar, climate and crop tables."""
     (solar_table, climate_table), crop_table = side_by_side(
         spark,
-        lambda: matrix.full_extent_tables(*_grids(spark, folder)),
-        lambda: crops.crop_table(Inputs(spark, folder).catalogue()),
+        lambda: matrix.full_extent_tables(*_grids(spark, source)),
+        lambda: crops.crop_table(Inputs.of(spark, source).catalogue()),
     )
     tables = {
         "solar_features_full_extent": solar_table,
@@ -77,9 +100,9 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     return stack(profiles, "table_name").drop("null_count", "total_null_count")
 
 
-def grid_profile(spark: SparkSession, folder: str) -> DataFrame:
+def grid_profile(spark: SparkSession, source: Source) -> DataFrame:
     """The sizes and extents of both grids, before and after coarsening, cropping and cleaning."""
-    pixels, readings = _grids(spark, folder)
+    pixels, readings = _grids(spark, source)
     cells = solar.cell_axes(pixels)
     grids = {
         "light_grid": pixels,
@@ -91,21 +114,29 @@ def grid_profile(spark: SparkSession, folder: str) -> DataFrame:
     return stack({name: profile.grid_profile(grid) for name, grid in grids.items()}, "grid_name")
 
 
-def growing_windows(spark: SparkSession, folder: str) -> DataFrame:
+def growing_windows(spark: SparkSession, source: Source) -> DataFrame:
     """For each cell, the longest season in which temperature, moisture and light all suit crops."""
-    return matrix.growing_windows(_aligned(spark, folder))
+    return matrix.growing_windows(_aligned(spark, source))
 
 
-def area_climate_summary(spark: SparkSession, folder: str) -> DataFrame:
+def area_climate_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The main light, heat and drought figures of every planning area."""
-    return areas.area_summary(Inputs(spark, folder).areas(), _aligned(spark, folder))
+    return areas.area_summary(Inputs.of(spark, source).areas(), _aligned(spark, source))
+
+
+def crop_sowing_calendar(spark: SparkSession, source: Source) -> DataFrame:
+    """For each area's candidate crops and each sowing month, the cells that carry a whole cycle."""
+    inputs = Inputs.of(spark, source)
+    limits = crops.temperature_limits(inputs.catalogue(), also=["gmin"])
+    aligned = _aligned(spark, source)
+    return sowing.sowing_calendar(inputs.areas(), inputs.area_crops(), limits, aligned)
 
 
-def climate_zones(spark: SparkSession, folder: str) -> DataFrame:
+def climate_zones(spark: SparkSession, source: Source) -> DataFrame:
     """Six agro-climate zones, learned from heat, seasonality, moisture and light."""
-    return similarity.climate_zones(_aligned(spark, folder))
+    return similarity.climate_zones(_aligned(spark, source))
 
 
-def climate_analogues(spark: SparkSession, folder: str) -> DataFrame:
+def climate_analogues(spark: SparkSession, source: Source) -> DataFrame:
     """For each cell, the five cells with the most similar growing climate."""
-    return similarity.climate_analogues(_aligned(spark, folder))
+    return similarity.climate_analogues(_aligned(spark, source))

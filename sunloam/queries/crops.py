@@ -6,39 +6,39 @@ from sunloam.jobs import features
 from sunloam.plans import crop_fit, crops
 from sunloam.queries.land import climate_monthly_features
 from sunloam.runtime import checkpoint, output_folder
-from sunloam.sources.inputs import Inputs
+from sunloam.sources.inputs import Inputs, Source
 
 
-def _months_and_crops(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    limits = checkpoint(crops.temperature_limits(Inputs(spark, folder).catalogue()))
-    return climate_monthly_features(spark, folder), limits
+def _months_and_crops(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    limits = checkpoint(crops.temperature_limits(Inputs.of(spark, source).catalogue()))
+    return climate_monthly_features(spark, source), limits
 
 
-def crop_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def crop_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the cleaned and encoded table of crop tolerances."""
-    return features.store_crops(Inputs(spark, folder).catalogue(), output_folder(spark, output))
+    return features.store_crops(Inputs.of(spark, source).catalogue(), output_folder(spark, output))
 
 
-def crop_category_codes(spark: SparkSession, folder: str) -> DataFrame:
+def crop_category_codes(spark: SparkSession, source: Source) -> DataFrame:
     """The dictionary that turns the crop table's category codes back into text."""
-    return crops.category_codes(Inputs(spark, folder).catalogue())
+    return crops.category_codes(Inputs.of(spark, source).catalogue())
 
 
-def crop_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def crop_rejects(spark: SparkSession, source: Source) -> DataFrame:
     """The values that made cleaning drop a crop, for the catalogue's keepers to correct."""
-    return crops.rejects(Inputs(spark, folder).catalogue())
+    return crops.rejects(Inputs.of(spark, source).catalogue())
 
 
-def cell_crop_options(spark: SparkSession, folder: str) -> DataFrame:
+def cell_crop_options(spark: SparkSession, source: Source) -> DataFrame:
     """For every cell and month, how many crops find its temperature optimal or tolerable."""
-    return crop_fit.crop_options(*_months_and_crops(spark, folder))
+    return crop_fit.crop_options(*_months_and_crops(spark, source))
 
 
-def crop_suitable_extent(spark: SparkSession, folder: str) -> DataFrame:
+def crop_suitable_extent(spark: SparkSession, source: Source) -> DataFrame:
     """For every crop, how much of the grid and the year has temperatures that suit it."""
-    return crop_fit.suitable_extent(*_months_and_crops(spark, folder))
+    return crop_fit.suitable_extent(*_months_and_crops(spark, source))
 
 
-def best_crops_per_cell(spark: SparkSession, folder: str) -> DataFrame:
+def best_crops_per_cell(spark: SparkSession, source: Source) -> DataFrame:
     """For each cell, the three crops with the most months of optimal temperature and no drought."""
-    return crop_fit.best_crops(*_months_and_crops(spark, folder))
+    return crop_fit.best_crops(*_months_and_crops(spark, source))

@@ -5,143 +5,144 @@ from pyspark.sql import DataFrame, SparkSession
 from sunloam.jobs import features
 from sunloam.plans import climate, climate_summaries, quality, stress
 from sunloam.runtime import output_folder
-from sunloam.sources.inputs import Inputs
+from sunloam.sources.inputs import Inputs, Source
 
 
-def climate_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def climate_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the 33-column climate feature table of the home box's complete latitudes."""
-    return features.store_climate(Inputs(spark, folder).land(), output_folder(spark, output))
+    inputs = Inputs.of(spark, source)
+    return features.store_climate(inputs.land(), output_folder(spark, output), inputs.home_box)
 
 
 def climate_features_full_extent(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Store the climate feature table of all complete cells, wherever they lie."""
-    readings = Inputs(spark, folder).land()
+    readings = Inputs.of(spark, source).land()
     return features.store_climate(readings, output_folder(spark, output), box=None, gaps="cell")
 
 
-def land_monthly_means(spark: SparkSession, folder: str) -> DataFrame:
+def land_monthly_means(spark: SparkSession, source: Source) -> DataFrame:
     """Hourly air and soil readings reduced to calendar-month means per cell."""
-    return climate.monthly_means(Inputs(spark, folder).land())
+    return climate.monthly_means(Inputs.of(spark, source).land())
 
 
-def climate_monthly_features(spark: SparkSession, folder: str) -> DataFrame:
+def climate_monthly_features(spark: SparkSession, source: Source) -> DataFrame:
     """Monthly values, changes, anomalies and stress flags for every complete cell."""
-    return climate.monthly_features(land_monthly_means(spark, folder))
+    return climate.monthly_features(land_monthly_means(spark, source))
 
 
-def climate_cell_features(spark: SparkSession, folder: str) -> DataFrame:
+def climate_cell_features(spark: SparkSession, source: Source) -> DataFrame:
     """Growing degree days, drought persistence and stability figures for every complete cell."""
-    return climate.cell_features(climate_monthly_features(spark, folder))
+    return climate.cell_features(climate_monthly_features(spark, source))
 
 
-def cell_climate_statistics(spark: SparkSession, folder: str) -> DataFrame:
+def cell_climate_statistics(spark: SparkSession, source: Source) -> DataFrame:
     """The baseline and variability of all five variables for every complete cell."""
-    return climate.cell_statistics(climate_monthly_features(spark, folder))
+    return climate.cell_statistics(climate_monthly_features(spark, source))
 
 
-def climate_month_counts(spark: SparkSession, folder: str) -> DataFrame:
+def climate_month_counts(spark: SparkSession, source: Source) -> DataFrame:
     """For every complete cell, its growing, hot, cold and well-watered months."""
-    return climate.month_counts(climate_monthly_features(spark, folder))
+    return climate.month_counts(climate_monthly_features(spark, source))
 
 
-def climate_map_layers(spark: SparkSession, folder: str) -> DataFrame:
+def climate_map_layers(spark: SparkSession, source: Source) -> DataFrame:
     """Per-cell data for the maps of growing degree days, root-zone moisture and drought risk."""
-    return climate.map_layers(climate_monthly_features(spark, folder))
+    return climate.map_layers(climate_monthly_features(spark, source))
 
 
-def gdd_annual(spark: SparkSession, folder: str) -> DataFrame:
+def gdd_annual(spark: SparkSession, source: Source) -> DataFrame:
     """The growing degree days that each cell accumulated, complete or not."""
-    return climate.annual_gdd(Inputs(spark, folder).land())
+    return climate.annual_gdd(Inputs.of(spark, source).land())
 
 
-def daily_gdd_accumulation(spark: SparkSession, folder: str) -> DataFrame:
+def daily_gdd_accumulation(spark: SparkSession, source: Source) -> DataFrame:
     """Growing degree days from daily means, which catch the warm days of a cold month."""
-    return stress.daily_gdd(Inputs(spark, folder).land())
+    return stress.daily_gdd(Inputs.of(spark, source).land())
 
 
-def hidden_stress_hours(spark: SparkSession, folder: str) -> DataFrame:
+def hidden_stress_hours(spark: SparkSession, source: Source) -> DataFrame:
     """Hot and cold hours per cell and month, flagged where the monthly mean hides them."""
-    return stress.stress_hours(Inputs(spark, folder).land())
+    return stress.stress_hours(Inputs.of(spark, source).land())
 
 
-def drought_spells(spark: SparkSession, folder: str) -> DataFrame:
+def drought_spells(spark: SparkSession, source: Source) -> DataFrame:
     """Every root-zone drought of every cell, with its full length."""
-    return stress.drought_spells(land_monthly_means(spark, folder))
+    return stress.drought_spells(land_monthly_means(spark, source))
 
 
-def drought_regions(spark: SparkSession, folder: str) -> DataFrame:
+def drought_regions(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's drought cells, grouped into connected regions."""
-    return stress.drought_regions(land_monthly_means(spark, folder))
+    return stress.drought_regions(land_monthly_means(spark, source))
 
 
-def climate_gradients_backfilled(spark: SparkSession, folder: str) -> DataFrame:
+def climate_gradients_backfilled(spark: SparkSession, source: Source) -> DataFrame:
     """Month-to-month changes for all cells, with gaps filled from the next known change."""
-    return quality.backfilled_gradients(land_monthly_means(spark, folder))
+    return quality.backfilled_gradients(land_monthly_means(spark, source))
 
 
-def incomplete_latitudes(spark: SparkSession, folder: str) -> DataFrame:
+def incomplete_latitudes(spark: SparkSession, source: Source) -> DataFrame:
     """For each latitude, the sound cells that are lost if one gap removes the whole line."""
-    return quality.incomplete_latitudes(land_monthly_means(spark, folder))
+    return quality.incomplete_latitudes(land_monthly_means(spark, source))
 
 
-def approx_land_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_land_quantiles(spark: SparkSession, source: Source) -> DataFrame:
     """Approximate monthly percentiles of the raw readings, for checking their plausibility."""
-    return quality.reading_quantiles(Inputs(spark, folder).land())
+    return quality.reading_quantiles(Inputs.of(spark, source).land())
 
 
-def approx_grid_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def approx_grid_coverage(spark: SparkSession, source: Source) -> DataFrame:
     """Estimates of the cells and cell-hours that the archive covers, per month and overall."""
-    return quality.coverage(Inputs(spark, folder).land())
+    return quality.coverage(Inputs.of(spark, source).land())
 
 
-def regional_monthly_temperature(spark: SparkSession, folder: str) -> DataFrame:
+def regional_monthly_temperature(spark: SparkSession, source: Source) -> DataFrame:
     """The seasonal temperature curve: each month's mean over all complete cells."""
-    return climate_summaries.temperature_curve(climate_monthly_features(spark, folder))
+    return climate_summaries.temperature_curve(climate_monthly_features(spark, source))
 
 
-def temperature_regime(spark: SparkSession, folder: str) -> DataFrame:
+def temperature_regime(spark: SparkSession, source: Source) -> DataFrame:
     """The region's mean air temperature in the first month, the seventh and the whole period."""
-    return climate_summaries.temperature_regime(climate_monthly_features(spark, folder))
+    return climate_summaries.temperature_regime(climate_monthly_features(spark, source))
 
 
-def growing_season(spark: SparkSession, folder: str) -> DataFrame:
+def growing_season(spark: SparkSession, source: Source) -> DataFrame:
     """The mean and range of growing degree days, and the mean length of the growing season."""
-    return climate_summaries.growing_season(climate_cell_features(spark, folder))
+    return climate_summaries.growing_season(climate_cell_features(spark, source))
 
 
-def seasonal_transitions(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_transitions(spark: SparkSession, source: Source) -> DataFrame:
     """The fastest month-to-month warming and cooling seen in any cell."""
-    return climate_summaries.transitions(climate_monthly_features(spark, folder))
+    return climate_summaries.transitions(climate_monthly_features(spark, source))
 
 
-def heat_stress_summary(spark: SparkSession, folder: str) -> DataFrame:
+def heat_stress_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How many cells ever suffer heat stress, and for how long on average."""
-    return climate_summaries.stress(climate_month_counts(spark, folder), "heat")
+    return climate_summaries.stress(climate_month_counts(spark, source), "heat")
 
 
-def cold_stress_summary(spark: SparkSession, folder: str) -> DataFrame:
+def cold_stress_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How many cells ever suffer cold stress, and for how long on average."""
-    return climate_summaries.stress(climate_month_counts(spark, folder), "cold")
+    return climate_summaries.stress(climate_month_counts(spark, source), "cold")
 
 
-def soil_moisture_summary(spark: SparkSession, folder: str) -> DataFrame:
+def soil_moisture_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The mean and range across cells of root-zone soil moisture, in percent."""
-    return climate_summaries.soil_moisture(climate_cell_features(spark, folder))
+    return climate_summaries.soil_moisture(climate_cell_features(spark, source))
 
 
-def drought_summary(spark: SparkSession, folder: str) -> DataFrame:
+def drought_summary(spark: SparkSession, source: Source) -> DataFrame:
     """How many cells have any root-zone drought, and how many have it in consecutive months."""
-    exposure = climate.drought_exposure(climate_monthly_features(spark, folder))
+    exposure = climate.drought_exposure(climate_monthly_features(spark, source))
     return climate_summaries.drought(exposure)
 
 
-def soil_temperature_summary(spark: SparkSession, folder: str) -> DataFrame:
+def soil_temperature_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The mean root-zone soil temperature, and its mean variability through the year."""
-    return climate_summaries.soil_temperature(climate_monthly_features(spark, folder))
+    return climate_summaries.soil_temperature(climate_monthly_features(spark, source))
 
 
-def climate_stability(spark: SparkSession, folder: str) -> DataFrame:
+def climate_stability(spark: SparkSession, source: Source) -> DataFrame:
     """The mean relative variability of air temperature and of root-zone moisture."""
-    return climate_summaries.stability(climate_cell_features(spark, folder))
+    return climate_summaries.stability(climate_cell_features(spark, source))

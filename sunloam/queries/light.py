@@ -2,129 +2,130 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunloam.functions.coordinates import HOME_BOX
 from sunloam.jobs import features
 from sunloam.operators.axes import POSITION
 from sunloam.operators.profile import first_rows
 from sunloam.operators.series import GRID_KEYS, JANUARY_STEP, JULY_STEP
 from sunloam.plans import maps, solar, solar_summaries
 from sunloam.runtime import output_folder
-from sunloam.sources.inputs import Inputs
+from sunloam.sources.inputs import Inputs, Source
 
 
-def _daily(spark: SparkSession, folder: str) -> DataFrame:
-    return solar.daily_light(Inputs(spark, folder).light())
+def _daily(spark: SparkSession, source: Source) -> DataFrame:
+    return solar.daily_light(Inputs.of(spark, source).light())
 
 
-def solar_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def solar_features(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the 16-column solar feature table of the home box."""
-    return features.store_solar(Inputs(spark, folder).light(), output_folder(spark, output))
+    inputs = Inputs.of(spark, source)
+    return features.store_solar(inputs.light(), output_folder(spark, output), inputs.home_box)
 
 
 def solar_features_full_extent(
-    spark: SparkSession, folder: str, output: str | None = None
+    spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Store the solar feature table of all the ground that the light grid covers."""
-    pixels = Inputs(spark, folder).light()
+    pixels = Inputs.of(spark, source).light()
     return features.store_solar(pixels, output_folder(spark, output), box=None)
 
 
-def dli_grid_export(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def dli_grid_export(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
     """Store the home box's daily light integral grid, compressed and without empty borders."""
-    daily = solar.daily_light(Inputs(spark, folder).light(), HOME_BOX)
+    inputs = Inputs.of(spark, source)
+    daily = solar.daily_light(inputs.light(), inputs.home_box)
     return features.store_dli_grid(daily, output_folder(spark, output))
 
 
-def expand_light_grid(spark: SparkSession, folder: str) -> DataFrame:
+def expand_light_grid(spark: SparkSession, source: Source) -> DataFrame:
     """The light grid made dense: exactly one row for every time and pixel."""
-    return solar.dense_pixels(Inputs(spark, folder).light())
+    return solar.dense_pixels(Inputs.of(spark, source).light())
 
 
-def coarsen_light_grid(spark: SparkSession, folder: str) -> DataFrame:
+def coarsen_light_grid(spark: SparkSession, source: Source) -> DataFrame:
     """The light grid averaged over blocks of two by two pixels."""
-    return solar.light_cells(Inputs(spark, folder).light())
+    return solar.light_cells(Inputs.of(spark, source).light())
 
 
-def light_valid_mask(spark: SparkSession, folder: str) -> DataFrame:
+def light_valid_mask(spark: SparkSession, source: Source) -> DataFrame:
     """Which cells, latitudes and longitudes were ever observed, and what the footprint keeps."""
-    return solar.observation_mask(Inputs(spark, folder).light())
+    return solar.observation_mask(Inputs.of(spark, source).light())
 
 
-def daily_light_integral(spark: SparkSession, folder: str) -> DataFrame:
+def daily_light_integral(spark: SparkSession, source: Source) -> DataFrame:
     """Day length and daily light integral for every cell and month of the observed footprint."""
-    return _daily(spark, folder).drop(*POSITION)
+    return _daily(spark, source).drop(*POSITION)
 
 
-def nth_time_step(spark: SparkSession, folder: str) -> DataFrame:
+def nth_time_step(spark: SparkSession, source: Source) -> DataFrame:
     """The light maps of the first and the seventh month on the time axis."""
-    return solar.maps_at(_daily(spark, folder), [JANUARY_STEP, JULY_STEP])
+    return solar.maps_at(_daily(spark, source), [JANUARY_STEP, JULY_STEP])
 
 
-def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+def preview_rows(spark: SparkSession, source: Source) -> DataFrame:
     """The first five rows of the solar feature table in grid order."""
-    return first_rows(solar.solar_table(_daily(spark, folder)), GRID_KEYS, 5)
+    return first_rows(solar.solar_table(_daily(spark, source)), GRID_KEYS, 5)
 
 
-def light_month_counts(spark: SparkSession, folder: str) -> DataFrame:
+def light_month_counts(spark: SparkSession, source: Source) -> DataFrame:
     """For each cell, the months with enough light for shade, moderate and sun-loving crops."""
-    return solar.month_counts(_daily(spark, folder))
+    return solar.month_counts(_daily(spark, source))
 
 
-def solar_map_layers(spark: SparkSession, folder: str) -> DataFrame:
+def solar_map_layers(spark: SparkSession, source: Source) -> DataFrame:
     """Per-cell data for the maps of light level, variability, seasonality, peak and regime."""
-    return solar.map_layers(_daily(spark, folder)).drop(*POSITION)
+    return solar.map_layers(_daily(spark, source)).drop(*POSITION)
 
 
-def solar_regime_zones(spark: SparkSession, folder: str) -> DataFrame:
+def solar_regime_zones(spark: SparkSession, source: Source) -> DataFrame:
     """The contiguous zones of the solar regime map, with their size and mean light."""
-    return maps.regime_zones(solar.map_layers(_daily(spark, folder)))
+    return maps.regime_zones(solar.map_layers(_daily(spark, source)))
 
 
-def fill_light_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def fill_light_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly light maps with their holes filled from the edges inward."""
-    return maps.filled_light(_daily(spark, folder))
+    return maps.filled_light(_daily(spark, source))
 
 
-def photoperiod_by_latitude(spark: SparkSession, folder: str) -> DataFrame:
+def photoperiod_by_latitude(spark: SparkSession, source: Source) -> DataFrame:
     """For each latitude, the mean, longest and shortest day and the month of the longest."""
-    return solar.photoperiods(Inputs(spark, folder).light())
+    return solar.photoperiods(Inputs.of(spark, source).light())
 
 
-def photoperiod_summary(spark: SparkSession, folder: str) -> DataFrame:
+def photoperiod_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The region's mean, longest and shortest day, and the month with the longest days."""
-    return solar_summaries.day_lengths(photoperiod_by_latitude(spark, folder))
+    return solar_summaries.day_lengths(photoperiod_by_latitude(spark, source))
 
 
-def regional_monthly_dli(spark: SparkSession, folder: str) -> DataFrame:
+def regional_monthly_dli(spark: SparkSession, source: Source) -> DataFrame:
     """The seasonal light curve: the mean daily light integral of each month."""
-    return solar_summaries.light_curve(_daily(spark, folder))
+    return solar_summaries.light_curve(_daily(spark, source))
 
 
-def dli_summary(spark: SparkSession, folder: str) -> DataFrame:
+def dli_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The region's mean daily light integral in the first and the seventh month."""
-    return solar_summaries.winter_and_summer(regional_monthly_dli(spark, folder))
+    return solar_summaries.winter_and_summer(regional_monthly_dli(spark, source))
 
 
-def radiation_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+def radiation_seasonality(spark: SparkSession, source: Source) -> DataFrame:
     """The region's brightest and darkest month, and the difference in light between them."""
-    return solar_summaries.seasonality(regional_monthly_dli(spark, folder))
+    return solar_summaries.seasonality(regional_monthly_dli(spark, source))
 
 
-def seasonal_curve(spark: SparkSession, folder: str) -> DataFrame:
+def seasonal_curve(spark: SparkSession, source: Source) -> DataFrame:
     """How fast the region's light rises and falls, and how long its main light season lasts."""
-    return solar_summaries.rise_and_fall(regional_monthly_dli(spark, folder))
+    return solar_summaries.rise_and_fall(regional_monthly_dli(spark, source))
 
 
-def peak_structure(spark: SparkSession, folder: str) -> DataFrame:
+def peak_structure(spark: SparkSession, source: Source) -> DataFrame:
     """The peak of the light curve, and the number of months that reach half of it."""
-    return solar_summaries.peak_breadth(regional_monthly_dli(spark, folder))
+    return solar_summaries.peak_breadth(regional_monthly_dli(spark, source))
 
 
-def light_suitability_summary(spark: SparkSession, folder: str) -> DataFrame:
+def light_suitability_summary(spark: SparkSession, source: Source) -> DataFrame:
     """The mean number of months that suit low-, moderate- and high-light crops."""
-    return solar_summaries.suitable_months(light_month_counts(spark, folder))
+    return solar_summaries.suitable_months(light_month_counts(spark, source))
 
 
-def solar_ranges(spark: SparkSession, folder: str) -> DataFrame:
+def solar_ranges(spark: SparkSession, source: Source) -> DataFrame:
     """The range across cells of mean annual light and of its stability."""
-    return solar_summaries.ranges(solar_map_layers(spark, folder))
+    return solar_summaries.ranges(solar_map_layers(spark, source))

@@ -7,6 +7,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -19,6 +20,7 @@ from sunloam.queries import combined, deliveries
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import SchemaError
 from tests.compare import assert_same, settings_of, stated, stopped_at
+from tests.samples import write_downloads
 
 TABLES = (features.DLI_GRID, features.SOLAR, features.CLIMATE, features.MATRIX, features.CROPS)
 
@@ -117,10 +119,7 @@ def test_the_report_on_everything_has_the_figures_of_the_summaries(spark, tables
 
 def test_from_a_real_download_folder_to_the_matrix(spark, small_tables, tmp_path, capsys):
     downloads, inputs, output = (f"{tmp_path}/{name}" for name in ("down loads", "in", "out"))
-    for name in ("grid_files", "crop_files"):
-        for file in pq.read_table(f"{small_tables}/{name}.parquet").to_pylist():
-            Path(downloads, file["path"]).parent.mkdir(parents=True, exist_ok=True)
-            Path(downloads, file["path"]).write_bytes(file["content"])
+    write_downloads(small_tables, Path(downloads))
 
     cli.main(["ingest", "--input", downloads, "--output", inputs])
     cli.main(["build", "--input", inputs, "--output", output])
@@ -143,6 +142,29 @@ def test_a_named_query_is_listed_run_and_saved(spark, small_tables, tmp_path, ca
     assert_same(spark.read.parquet(f"{tmp_path}/gdd"), stated("gdd_annual", small_tables))
 
 
+def test_a_named_query_takes_a_box_and_a_year(spark, awkward_tables, tmp_path):
+    options = ["--input", awkward_tables, "--box=-1,1,-1,6", "--year", "2024"]
+    readings = pq.read_table(f"{awkward_tables}/land_grid.parquet")
+    lat, lon = pc.field("latitude"), pc.field("longitude")
+    inside = (pc.abs(lat) <= 1) & (lon >= -1) & (lon <= 6) & (pc.year(pc.field("valid_time")) == 2024)
+    cli.main(["run", "gdd_annual", *options, "--save", f"{tmp_path}/gdd"])
+    expected = stated("gdd_annual", land_grid=readings.filter(inside))
+    assert_same(spark.read.parquet(f"{tmp_path}/gdd"), expected)
+
+    cli.main(["run", "solar_features", *options, "--output", str(tmp_path)])
+    solar = spark.read.parquet(f"{tmp_path}/{features.SOLAR}").collect()
+    assert {(row.time.year, abs(row.lat) < 1) for row in solar} == {(2024, True)}
+    with pytest.raises(SystemExit, match="takes in everything"):
+        cli.main(["run", "land_grid_upsert", *options])
+
+
+def test_the_shapes_of_ingested_tables_are_those_of_their_files(spark, small_tables, tmp_path):
+    shapes = deliveries.downloads_to_tables(spark, small_tables, str(tmp_path)).collect()
+    assert len(shapes) == 3
+    for name, *shape in shapes:
+        assert tuple(shape) == shape_of(pq.read_table(tmp_path / f"{name}.parquet")) > (1,)
+
+
 def test_an_absent_input_is_reported_in_one_line(spark, tmp_path):
     with pytest.raises(SystemExit, match="sunloam: error: .*light_grid.parquet"):
         cli.main(["run", "dli_summary", "--input", str(tmp_path)])
