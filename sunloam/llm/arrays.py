@@ -128,7 +128,8 @@ class Ragged:
         starts = np.repeat(self.bounds[:-1], pieces) + 8 * ranges(0, pieces)
         left = np.repeat(self.bounds[1:], pieces) - starts
         content = eights(np.pad(self.values, (0, 7)))[starts] & _LOW_BYTES[np.minimum(left, 8)]
-        return np.add.reduceat(mix(content + left.view(np.uint64) * _GOLDEN), bounds_of(pieces)[:-1])
+        placed = mix(content + left.view(np.uint64) * _GOLDEN)
+        return np.add.reduceat(placed, bounds_of(pieces)[:-1])
 
 
 def row_at(bounds: np.ndarray, positions: np.ndarray) -> np.ndarray:

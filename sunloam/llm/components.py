@@ -1,8 +1,8 @@
 """Connected components, by joins and partial aggregates alone.
 
 In each step every node points at its least neighbour, the pointers are followed to their ends by
-doubling, and the trees so found are contracted. No task ever holds all the links of a node, and every
-step is stored in the shared folder, so a lost executor costs one step at most.
+doubling, and the trees so found are contracted. No task ever holds all the links of a node, and
+every step is stored in the shared folder, so a lost executor costs one step at most.
 """
 
 from pyspark.sql import DataFrame
@@ -14,7 +14,8 @@ from sunloam.llm.frames import staged, staged_and_counted
 def connected_components(links: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """For links between ``left`` and ``right``: each ``node`` with the least one that it reaches.
 
-    That ``root`` has no row of its own. ``known`` is an earlier result, to which the links are added.
+    That ``root`` has no row of its own. ``known`` is an earlier result, to which the links are
+    added.
     """
     roots = found = known
     while True:

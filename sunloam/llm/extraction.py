@@ -1,7 +1,8 @@
 """Extracting the main text of web pages with wrappers inferred for each host.
 
 The pages of a host are shuffled together once. A large host is split into batches, and each batch
-infers its own wrapper from all of its pages, so no host can overload a task and no page is left out.
+infers its own wrapper from all of its pages, so no host can overload a task and no page is left
+out.
 """
 
 import zlib
@@ -27,7 +28,8 @@ MAX_BATCH_CHARS = 16 << 20
 # A text belongs to the template once this many different pages have it in the same place.
 MIN_WITNESSES = 3
 
-# A field with a larger share of its text in links is a menu, unless it is in a paragraph or heading.
+# A field with a larger share of its text in links is a menu, unless it is in a paragraph or
+# heading.
 MAX_LINK_SHARE = 0.8
 
 # The search for the main region enters a container that holds this share of the slots' text.
@@ -54,8 +56,8 @@ def extract_main_text(
     space, and blocks are joined by an empty line.
 
     A null or empty page gives the empty text. Pages without a host are treated as one host. A page
-    that is alone on its host is judged by its own structure. Repeated rows each give a row, and copies
-    of a page do not make its text look like a template.
+    that is alone on its host is judged by its own structure. Repeated rows each give a row, and
+    copies of a page do not make its text look like a template.
     """
 
     def extract(batch: list[Page]) -> Iterator[Page]:
@@ -74,7 +76,7 @@ def host_wrappers(
     html_column: str = "html",
     batch_pages: int = BATCH_PAGES,
 ) -> DataFrame:
-    """The ``host``, ``n_pages`` and ``wrapper`` of every batch, for inspecting what was inferred."""
+    """The ``host``, ``n_pages`` and ``wrapper`` of every batch, to see what was inferred."""
 
     def describe(batch: list[Page]) -> list[Page]:
         wrapper, _ = infer_wrapper(page["html"] for page in batch)
@@ -164,7 +166,7 @@ def _is_prose(term: Element) -> bool:
 def _by_host(
     pages: DataFrame, id_column: str, url_column: str, html_column: str, batch_pages: int
 ) -> DataFrame:
-    """The pages with their ``host`` and ``batch``, in an order that does not depend on the input's."""
+    """The pages with their ``host`` and ``batch``, in an order independent of the input's."""
     located = pages.select(
         F.col(quoted(id_column)).alias("page_id"),
         F.col(quoted(url_column)).alias("url"),

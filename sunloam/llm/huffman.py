@@ -22,7 +22,7 @@ class HuffmanCode:
 
     @classmethod
     def for_counts(cls, counts: np.ndarray, max_bits: int) -> "HuffmanCode":
-        """The best code with none over ``max_bits``, by package-merge (Larmore, Hirschberg 1990)."""
+        """The best code within ``max_bits``, by package-merge (Larmore and Hirschberg 1990)."""
         used = np.flatnonzero(counts)
         if not 1 <= max_bits <= LONGEST_CODE or len(used) > 1 << max_bits:
             raise ValueError(f"cannot code {len(used)} ids in at most {max_bits} bits")

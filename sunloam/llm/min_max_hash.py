@@ -67,7 +67,8 @@ class Banding:
         permuted = np.empty_like(items)
         extremes = np.empty((2, self.permutations, len(starts)), np.uint32)
         # The items are hashes already, so multiplying by an odd number is permutation enough.
-        factors = mix(mix(np.arange(1, self.permutations + 1, dtype=np.uint64))).astype(np.uint32) | 1
+        seeds = np.arange(1, self.permutations + 1, dtype=np.uint64)
+        factors = mix(mix(seeds)).astype(np.uint32) | 1
         for at, factor in enumerate(factors):
             np.multiply(items, factor, out=permuted)
             np.minimum.reduceat(permuted, starts, out=extremes[0, at])

@@ -2,10 +2,11 @@
 
 1. One pass gives every text a fingerprint of its shingle set and its band buckets. Texts with equal
    sets become one *node*, so any number of exact copies costs as much as one.
-2. Each node that shares a bucket is compared with that bucket's leader, its most central member. That
-   is one comparison per member, and joins up most of a crowd of near copies.
-3. Where a bucket's members still fall into different groups, a lossless prefix filter picks the pairs
-   among them that could yet be links. So no bucket is capped, and none is expanded into all its pairs.
+2. Each node that shares a bucket is compared with that bucket's leader, its most central member.
+   That is one comparison per member, and joins up most of a crowd of near copies.
+3. Where a bucket's members still fall into different groups, a lossless prefix filter picks the
+   pairs among them that could yet be links. So no bucket is capped, and none is expanded into all
+   its pairs.
 
 Every link is confirmed on the full shingle sets, and groups are the connected components.
 """
@@ -59,8 +60,8 @@ def group_near_duplicates(
 
     ``component_id`` is the least id that links lead to, and ``kept`` says that it is the row's own.
 
-    A null text, or one without words, has no shingles and is linked with nothing. Repeated rows each
-    give a row. A null id is the least only in a group that has no other.
+    A null text, or one without words, has no shingles and is linked with nothing. Repeated rows
+    each give a row. A null id is the least only in a group that has no other.
     """
     members = _members(_texts(docs, id_column, text_column), similarity)
     least = summary(members.groupBy("group").agg(F.min("doc_id").alias("component_id")))
@@ -137,7 +138,8 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sketch(batch: pa.Array) -> pa.Array:
         sets = shingle_sets(batch, similarity.shingle_words)
-        digests = [hashlib.blake2b(one.as_buffer(), digest_size=16).digest() for one in sets.binaries()]
+        spelled = sets.binaries().to_pylist()
+        digests = [hashlib.blake2b(one, digest_size=16).digest() for one in spelled]
         buckets = similarity.banding.buckets(sets).lists()
         return struct_of(n_shingles=sets.lengths, fingerprint=digests, buckets=buckets)
 

@@ -1,9 +1,9 @@
 """Finding every pair of sets that could be similar across groups, without listing all pairs.
 
 Order the items by how many of the sets have them, rarest first. Two sets share nothing before their
-first common item, so their overlap is at most what either has left from there on. A similar pair must
-therefore meet on an item near the start of both (Xiao, Wang, Lin and Yu 2008). What a crowd of sets
-has in common comes last, and so pairs them only if that alone would make them similar.
+first common item, so their overlap is at most what either has left from there on. A similar pair
+must therefore meet on an item near the start of both (Xiao, Wang, Lin and Yu 2008). What a crowd of
+sets has in common comes last, and so pairs them only if that alone would make them similar.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +17,8 @@ def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
 
     ``sets`` has the columns ``node``, ``group`` and ``items``.
     """
-    items = sets.select("node", "group", F.size("items").alias("size"), F.explode("items").alias("item"))
+    sized = sets.withColumn("size", F.size("items"))
+    items = sized.select("node", "group", "size", F.explode("items").alias("item"))
     shared = summary(
         items.groupBy("item")
         .agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("crosses"))

@@ -77,8 +77,8 @@ def pseudonymise(
     """Replace the personal data in each text, and list the replacements in ``spans_column``.
 
     Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses and dates from 1900
-    to 2099 are replaced only if they are valid, and stay valid. So are the names in e-mail addresses
-    and hexadecimal secrets. An entry of the list has the ``kind``, and the ``start`` and
+    to 2099 are replaced only if they are valid, and stay valid. So are the names in e-mail
+    addresses and hexadecimal secrets. An entry of the list has the ``kind``, and the ``start`` and
     ``end`` in code points of the new text.
 
     A text without such data, null and empty ones included, is unchanged and has an empty list.

@@ -54,7 +54,7 @@ def pseudonym_key(spark: SparkSession) -> bytes:
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
-    """Each document's number of byte-level BPE tokens, and digests of the ids and their decoding."""
+    """Each document's number of byte-level BPE tokens, and digests of its ids and decoding."""
     vocabulary = bpe.Vocabulary.load(tokenizer_path(BYTE_TOKENIZER, tokenizers))
     ids = F.col("token_ids")
     return bpe.round_trip(_documents(spark, folder), vocabulary).select(
@@ -99,7 +99,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
     """The words that each document loses to repeated windows of 35, and a digest of the rest."""
     cut = remove_repeated_windows(_documents(spark, folder))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+    digest = F.sha2("kept_text", 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

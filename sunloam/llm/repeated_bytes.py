@@ -61,8 +61,8 @@ def remove_repeated_bytes(
 
     The other place may be in the same document and may overlap; no match crosses documents. Strings
     are judged on the input, and no copy is spared. Adds ``n_bytes``, ``n_removed``, the maximal
-    ``removed`` runs (offsets from 0, end excluded) and ``kept``, the other bytes. Those are a binary,
-    because a cut may fall inside a character.
+    ``removed`` runs (offsets from 0, end excluded) and ``kept``, the other bytes. Those are a
+    binary, because a cut may fall inside a character.
 
     A null or empty text has no bytes, and one shorter than ``length`` loses none. Every row is a
     document, so repeated rows are copies of each other; ids may be null or repeat.
@@ -114,7 +114,8 @@ def repeats_in_shard(
         copies[positions[twins]] = copies[positions[twins + 1]] = 2
 
     for block in scratch.blocks(len(copies)):
-        edges = np.flatnonzero(np.diff(copies[block] > 1, prepend=False, append=False)) + block.start
+        changes = np.diff(copies[block] > 1, prepend=False, append=False)
+        edges = block.start + np.flatnonzero(changes)
         rows = row_at(starts, edges[::2])
         yield pa.record_batch({
             "digest": pa.array(digests[rows].tolist(), pa.binary()),
@@ -140,7 +141,8 @@ def _stored_shard(
             sizes = np.column_stack([whole, joined.lengths - whole])
             copies = np.repeat(counts.ravel().astype(np.uint8), sizes.ravel())
             digests = Ragged.of_bytes(chunk["digest"]).values.view(_DIGEST)
-            for tape, items in zip(tapes, (joined.values, copies, size + joined.bounds[:-1], digests)):
+            starts = size + joined.bounds[:-1]
+            for tape, items in zip(tapes, (joined.values, copies, starts, digests)):
                 tape.append(items)
             size += len(joined.values)
     tapes[0].append(np.zeros(PADDING))
@@ -178,7 +180,9 @@ def _places_that_may_match(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _places(chunk: pa.RecordBatch, minimisers: Minimisers, length: int, gram: int) -> pa.RecordBatch:
+def _places(
+    chunk: pa.RecordBatch, minimisers: Minimisers, length: int, gram: int
+) -> pa.RecordBatch:
     """Where the segments lie. One whose minimiser ``recurs`` close by may match itself."""
     bounds, hashes = Ragged.of_bytes(chunk["text"]).bounds, _gram_hashes(chunk["text"], gram)
     runs = minimisers.runs(hashes, bounds)
@@ -222,5 +226,5 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def _mounted_shared_folder(spark: SparkSession) -> str:
     folder = urlsplit(shared_folder(spark))
     if folder.scheme not in ("", "file"):
-        raise ValueError("the shared folder is not mounted on the executors, so give a spill_folder")
+        raise ValueError("the shared folder is not a mounted path, so give a spill_folder")
     return unquote(folder.path)

@@ -5,8 +5,8 @@ of that minimiser (Li and others 2013). That moves about three times the text, w
 would move it once per word of a window. Each bucket sorts its windows and so counts them exactly.
 
 Three things keep buckets even. Frequent phrases are avoided as minimisers. Copies of a super-k-mer
-within a task are settled there, and only one travels. A bucket that is still too large is counted in
-slices, whose distinct windows then meet in a second shuffle.
+within a task are settled there, and only one travels. A bucket that is still too large is counted
+in slices, whose distinct windows then meet in a second shuffle.
 """
 
 from collections import Counter
@@ -36,6 +36,7 @@ from sunloam.llm.arrays import (
 from sunloam.llm.frames import ROW_KEY, chunks, row_key, staged, struct_of, text_of
 from sunloam.llm.minimisers import Minimisers, frequent_grams
 from sunloam.llm.spans import cut_spans, removal
+from sunloam.runtime import cores
 
 WINDOW_WORDS = 35
 MINIMISER_WORDS = 4
@@ -58,7 +59,9 @@ _ORIGIN = np.dtype([
 ])
 _PARCEL = "bucket long, origins binary, words binary"
 _FOUND = "row_hash long, row_check int, start int, end int, unsettled binary"
-_RESULT = "n_words long, n_removed long, removed array<struct<start int, end int>>, kept_text string"
+_RESULT = (
+    "n_words long, n_removed long, removed array<struct<start int, end int>>, kept_text string"
+)
 
 
 def remove_repeated_windows(
@@ -73,8 +76,8 @@ def remove_repeated_windows(
 
     Words lie between ASCII white space and are compared unchanged. The other place may be in the
     same document, windows are judged on the input, and no copy is spared. Adds ``n_words``,
-    ``n_removed``, the maximal ``removed`` runs (word numbers from 0, end excluded) and ``kept_text``,
-    the other words joined by single spaces.
+    ``n_removed``, the maximal ``removed`` runs (word numbers from 0, end excluded) and
+    ``kept_text``, the other words joined by single spaces.
 
     A null or empty text has no words, and one shorter than a window loses none. Every row is a
     document, so repeated rows are copies of each other; ids may be null or repeat.
@@ -86,17 +89,15 @@ def remove_repeated_windows(
     gram = min(MINIMISER_WORDS, window)
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     growth = 1 + 2 * (window - 1) / (window - gram + 2)
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    packer = _Packer(
-        window,
-        gram,
-        buckets=max(round(text_bytes * growth / bucket_bytes), 8 * cores),
-        frequent=frequent_grams(texts, lambda one: window_hashes(split_words(one)[0].hashes(), gram)),
-    )
+    buckets = max(round(text_bytes * growth / bucket_bytes), 8 * cores(docs))
+
+    def gram_hashes(batch: pa.Array) -> np.ndarray:
+        return window_hashes(split_words(batch)[0].hashes(), gram)
 
     def count(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _count_bucket(parcels, window, slice_bytes)
 
+    packer = _Packer(window, gram, buckets, frequent_grams(texts, gram_hashes))
     parcels = texts.mapInArrow(partial(_Packer.pack, packer), _PARCEL)
     found = staged(parcels.groupBy("bucket").applyInArrow(count, _FOUND))
     unsettled = F.col("unsettled")
@@ -106,7 +107,8 @@ def remove_repeated_windows(
         .where(F.col("slices") > 1)
         .drop("slices")
     )
-    return cut_spans(docs, found.where(unsettled.isNull()).union(met_again), key, text, _cut, _RESULT)
+    spans = found.where(unsettled.isNull()).union(met_again)
+    return cut_spans(docs, spans, key, text, _cut, _RESULT)
 
 
 @dataclass(frozen=True)
@@ -196,7 +198,8 @@ def _count_slice(
     owners = np.repeat(np.arange(len(origins)), origins["windows"])
     offsets = ranges(0, origins["windows"])
     firsts = bounds_of(origins["windows"] + window - 1)[owners] + offsets
-    order, is_new = sort_windows(words.binaries().dictionary_encode().indices.to_numpy(), firsts, window)
+    word_ids = words.binaries().dictionary_encode().indices.to_numpy()
+    order, is_new = sort_windows(word_ids, firsts, window)
 
     repeats = np.zeros(len(order), bool)
     repeats[order] = ~(is_new & np.append(is_new, True)[1:])

@@ -87,7 +87,7 @@ class SpillingQueue:
         return priority in self._runs
 
     def push(self, priorities: np.ndarray, items: np.ndarray, front: bool = False) -> None:
-        """Add items that are grouped by priority, after the waiting ones or in ``front`` of them."""
+        """Add items that are grouped by priority, behind the waiting ones or in ``front``."""
         spills = self._held_bytes + items.nbytes > self._scratch.allowance
         if spills:
             self._file = self._file or self._scratch.file()
@@ -96,7 +96,8 @@ class SpillingQueue:
         else:
             self._held_bytes += items.nbytes
         bounds = run_bounds(priorities)
-        for priority, (start, end) in zip(priorities[bounds[:-1]].tolist(), pairwise(bounds.tolist())):
+        distinct = priorities[bounds[:-1]].tolist()
+        for priority, (start, end) in zip(distinct, pairwise(bounds.tolist())):
             run = range(written + start, written + end) if spills else items[start:end].copy()
             if front:
                 self._runs[priority].appendleft(run)

@@ -14,8 +14,8 @@ it. That is one symbol more than the least such value between the two suffixes t
 
 Queues are keyed by *pages*, ranges of symbols with a bounded number of suffixes, so that NumPy can
 work on a page at a time. The suffix array is never stored; it streams out of the last sweep. Queues
-spill to disk and each level's text is mapped from disk, so the heap stays bounded for any shard. The
-mapped texts are read at random, which is fast only while the system's file cache holds them.
+spill to disk and each level's text is mapped from disk, so the heap stays bounded for any shard.
+The mapped texts are read at random, which is fast only while the system's file cache holds them.
 """
 
 from collections.abc import Iterator
@@ -148,7 +148,9 @@ class _Sorter:
             valleys.append(at[np.flatnonzero(falls[:-1] > falls[1:])])
         return valleys.finish()
 
-    def _sorted_stretches(self, level: _Level, valleys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _sorted_stretches(
+        self, level: _Level, valleys: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The valleys' numbers by descending stretch, and whether each stretch is a new one."""
         seeds = SpillingQueue(self._scratch)
         number_at = self._scratch.zeros(len(level.symbols) // 2 + 1, self._index_type)
@@ -168,7 +170,8 @@ class _Sorter:
             numbers = number_at[starts >> 1].astype(np.int64)
             # The last stretch runs to the end and equals no other. It alone gets a span of 0.
             spans = valleys[np.minimum(numbers + 1, last)] - starts
-            sizes = np.where((spans[1:] == spans[:-1]) & (spans[1:] > 0), width * (spans[1:] + 1), 0)
+            as_long = (spans[1:] == spans[:-1]) & (spans[1:] > 0)
+            sizes = np.where(as_long, width * (spans[1:] + 1), 0)
             same = _common_bytes(level.padded, width * starts[1:], width * starts[:-1], sizes)
             order.append(numbers[1:])
             is_new.append((same < sizes) | (sizes == 0))
@@ -249,7 +252,12 @@ class _Sorter:
             shared[0] = 0
 
     def _carry(
-        self, level: _Level, induced: Suffixes, symbols: np.ndarray, shared: np.ndarray, at: np.ndarray
+        self,
+        level: _Level,
+        induced: Suffixes,
+        symbols: np.ndarray,
+        shared: np.ndarray,
+        at: np.ndarray,
     ) -> None:
         """Give induced suffixes their common prefixes. ``at`` is where their inducers stand."""
         later = np.flatnonzero(symbols[1:] == symbols[:-1]) + 1
@@ -265,7 +273,7 @@ def _whole_page(
     """Order a page that fits in memory, together with what it induces within itself."""
     tuples = [queued, seeds]
     given = len(queued) + len(seeds)
-    wave, seeded = Suffixes.of_tuples(np.concatenate(tuples)).positions, np.arange(given) >= len(queued)
+    wave, seeded = np.concatenate(tuples) >> _SHARED_BITS, np.arange(given) >= len(queued)
     inducers, total = [np.arange(given)], given
     while len(wave):
         before, induces = level.preceding(wave, seeded, down)
@@ -283,7 +291,9 @@ def _whole_page(
     return Suffixes.of_tuples(tuples[order]), (order >= len(queued)) & (order < given)
 
 
-def _follow_inducers(order: np.ndarray, symbols: np.ndarray, inducers: np.ndarray, given: int) -> None:
+def _follow_inducers(
+    order: np.ndarray, symbols: np.ndarray, inducers: np.ndarray, given: int
+) -> None:
     """Put items from ``given`` on in the order of their inducers, by doubling the steps to them."""
     ranks = np.empty_like(order)
     ranks[order] = np.arange(len(order))
@@ -323,7 +333,7 @@ def _common_bytes(
     going, depth = np.flatnonzero((first == 0) & (limits > 8)), 8
     while len(going):
         steps = depth + 8 * np.arange(min(depth // 2, (len(left) + 4096) // len(going)))
-        one, other = (np.minimum(side[going, None] + steps, len(words) - 1) for side in (left, right))
+        one, other = (np.minimum(at[going, None] + steps, len(words) - 1) for at in (left, right))
         unequal = (words[one] ^ words[other]).view(np.uint8) != 0
         at = unequal.argmax(axis=1)
         ended = unequal[np.arange(len(going)), at]

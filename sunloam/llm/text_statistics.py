@@ -18,7 +18,8 @@ _START_BITS = 31
 def with_statistics(docs: DataFrame, name: str, text_column: str = "text") -> DataFrame:
     """Add a struct column ``name`` of counts. They are all 0 for a null or empty text.
 
-    - ``n_words``: runs of characters between ASCII white space; ``n_distinct_words`` of them differ.
+    - ``n_words``: runs of characters between ASCII white space; ``n_distinct_words`` of them
+      differ.
     - ``word_chars``: the code points in those words.
     - ``n_symbols``: the characters ``#*$%&|<>``.
     - ``n_capitals``, ``n_marks``: upper-case letters; punctuation and symbols of any kind.

@@ -5,7 +5,8 @@ A store is a folder with two parts:
 - ``shards``: Parquet files with one record per document. Its ``payload`` holds the codes of its
   ``n_tokens`` ids, high bit first and padded to a whole byte. ``checkpoints`` holds the bit offset
   of every block of ids, so each block can be decoded without the others. ``offset`` counts the ids
-  before the document in its ``shard``. Spark commits these files, so a retried task leaves no trace.
+  before the document in its ``shard``. Spark commits these files, so a retried task leaves no
+  trace.
 - ``codebook.json``: the length of every id's code, the block size, and the number of ids before
   each shard. It is written last, so a store that has it is complete.
 """

@@ -111,7 +111,7 @@ def encoder_for(path: str) -> Callable[[], TextEncoder]:
 
 
 def packed_ids(text: Column, path: str, appended: Sequence[int] = ()) -> Column:
-    """A text's ids, then ``appended``, as little-endian 32-bit numbers. No special ids are added."""
+    """A text's ids with no special ones but ``appended``, as little-endian 32-bit numbers."""
     make_encoder = encoder_for(path)
 
     def start() -> Callable[[pa.Array], pa.Array]:

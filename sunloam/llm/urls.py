@@ -74,7 +74,7 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlVocabulary:
-    """One strict term blocks a URL. So do ``min_soft_terms`` distinct soft ones, if heavy enough."""
+    """One strict term blocks a URL. So do several distinct soft ones, if they weigh enough."""
 
     strict: Collection[str] = STRICT_TERMS
     soft: Mapping[str, float] = field(default_factory=SOFT_TERMS.copy)

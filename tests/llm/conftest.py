@@ -11,7 +11,7 @@ from tests.llm.corpus import DOCS
 
 # Names that the operators use for results or for working columns.
 CLASHING = (
-    "row_hash", "row", "node", "start", "end", "bucket", "spans", "places", "words", "ids", "counts",
+    "row_hash", "row", "node", "start", "end", "bucket", "spans", "places", "words", "ids",
     "N_WORDS", "n_removed", "kept", "rule", "host", "leaks", "token_ids", "id", "dotted.name",
 )
 

@@ -12,7 +12,8 @@ _SYLLABLES = "ba ké di fo gu la me ni po ru sa te vi wo zü".split()
 
 def prose(seed: int, words: int) -> str:
     chance = random.Random(seed)
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    spelled = ("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    return " ".join(spelled)
 
 
 def edited(text: str, seed: int, changes: int) -> str:

@@ -88,5 +88,6 @@ def test_the_query_reports_digests(spark, small_tables, library):
     for doc in pq.read_table(f"{small_tables}/documents.parquet").to_pylist():
         ids = library.encode(doc["text"]).ids
         texts = ",".join(map(str, ids)), doc["text"]
-        expected.append((doc["doc_id"], len(ids), *(sha256(one.encode()).hexdigest() for one in texts)))
+        digests = (sha256(one.encode()).hexdigest() for one in texts)
+        expected.append((doc["doc_id"], len(ids), *digests))
     assert sorted(queries.bpe_round_trip(spark, small_tables).collect()) == sorted(expected)

@@ -1,4 +1,4 @@
-"""The q-gram search against full alignment. The quotations are corrupted on purpose for the tests."""
+"""The q-gram search against full alignment. The corrupted quotations are made up for the tests."""
 
 import random
 
@@ -45,7 +45,7 @@ def corrupted(text, edits, chance):
 
 
 @pytest.mark.parametrize("hits_at_once", [1 << 20, 150])
-@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(20, 40, 15, 3)], ids=["usual", "loose"])
+@pytest.mark.parametrize("tolerance", [Tolerance(), Tolerance(20, 40, 15, 3)])
 def test_the_filter_loses_no_match(monkeypatch, tolerance, hits_at_once):
     monkeypatch.setattr(qgram_search, "_HITS_AT_ONCE", hits_at_once)
     chance = random.Random(hits_at_once)
@@ -97,7 +97,7 @@ def test_empty_tables(cluttered, frame):
 def test_the_query_finds_the_quoting_documents_and_no_others(spark, tables):
     items = pq.read_table(f"{tables}/benchmark.parquet")["text"].to_pylist()
     items = [" ".join(words_of(item.lower())) for item in items]
-    found = {row.doc_id: row.contaminated for row in queries.benchmark_leaks(spark, tables).collect()}
+    found = dict(queries.benchmark_leaks(spark, tables).drop("leaks").collect())
     for doc in pq.read_table(f"{tables}/documents.parquet").to_pylist():
         text = " ".join(words_of(doc["text"].lower()))
         if found[doc["doc_id"]]:

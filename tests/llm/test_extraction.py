@@ -1,4 +1,4 @@
-"""Wrapper inference and main text. The pages and their reader comments are made up for the tests."""
+"""Wrapper inference and main text. The pages and reader comments are made up for the tests."""
 
 import html
 import re
@@ -66,7 +66,8 @@ def test_a_wrapper_matches_all_its_pages(pages):
         if isinstance(term, Field):
             return f"'{term.constant or '[ab]+'}'"
         groups = (
-            f"(?:{''.join(map(pattern, one.members))}){{{1 - one.optional},{'' if one.repeated else 1}}}"
+            f"(?:{''.join(map(pattern, one.members))})"
+            f"{{{1 - one.optional},{'' if one.repeated else 1}}}"
             for one in term.groups
         )
         return f"<{term.label}>{''.join(groups)}</>"
@@ -93,7 +94,7 @@ def test_the_template_is_learned_where_no_markup_names_it():
         ("<div>" * 5000 + "deep<aside>not this</aside>down", "deep\n\ndown"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
         (
-            "<header>Site</header><div id='cookie-bar'>We use cookies</div><article><header><h1>Title"
+            "<header>Site</header><div id='cookie-bar'>Cookies!</div><article><header><h1>Title"
             "</h1></header><p>Text with a <a href=x>link</a>.<div class='ad wide'>Buy</div><ul><li>"
             "Point</ul><form>Sign up</form><section class=comments><article><p>First, and longer "
             "than the article itself!</article></section></article><footer>Bye</footer>",
@@ -107,7 +108,7 @@ def test_single_pages(page, text):
 
 
 def test_copies_are_no_template():
-    pages = [f"<div class=ad>{number}</div><article><h1>A</h1><p>Same</article>" for number in range(9)]
+    pages = [f"<div class=ad>{ad}</div><article><h1>A</h1><p>Same</article>" for ad in range(9)]
     assert texts(*pages) == ["A\n\nSame"] * 9
 
 

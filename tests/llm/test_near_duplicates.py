@@ -53,7 +53,8 @@ def groups_of(nodes, links):
 def groups():
     sets = [shingles(text) for _, text in ROWS]
     pairs = combinations(range(len(ROWS)), 2)
-    return groups_of(range(len(ROWS)), (two for two in pairs if similar(sets[two[0]], sets[two[1]])))
+    links = ((one, other) for one, other in pairs if similar(sets[one], sets[other]))
+    return groups_of(range(len(ROWS)), links)
 
 
 def least_id(group):
@@ -125,7 +126,8 @@ def test_a_crowd_with_a_common_passage_gives_no_pairs(frame):
     common = list(range(70))
     crowd = [(node, node, [*common, *range(100 * node, 100 * node + 10)]) for node in range(1, 200)]
     settled = [(node, 500, list(range(-50, 0))) for node in range(500, 600)]
-    sets = frame("node long, group long, items array<long>", [*crowd, *settled, (0, 0, crowd[6][2])])
+    twin = 0, 0, crowd[6][2]
+    sets = frame("node long, group long, items array<long>", [*crowd, *settled, twin])
     assert pairs_across_groups(sets, 80).collect() == [(0, 7)]
 
 

@@ -37,7 +37,8 @@ TEXTS = [
 ]
 ROWS = [*ODD_ROWS, *enumerate(TEXTS)]
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"b", b"ab", b"abaab" * 3, b"\0", b"\xff"]), max_size=30)
+PIECES = st.sampled_from([b"a", b"b", b"ab", b"abaab" * 3, b"\0", b"\xff"])
+REPETITIVE = st.lists(PIECES, max_size=30)
 
 
 def padded(text):

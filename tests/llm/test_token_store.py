@@ -82,7 +82,8 @@ def test_codes_are_canonical():
     payloads, offsets = code.encode(Ragged.of_lists(pa.array([[1, 4, 0, 3]])), 2)
     assert payloads.values.tolist() == [0b0_10_110_11, 0b1_0000000]
     assert offsets.values.tolist() == [0, 3]
-    assert code.decode_blocks(payloads.values, np.array([3]), np.array([2])).values.tolist() == [0, 3]
+    second_block = code.decode_blocks(payloads.values, np.array([3]), np.array([2]))
+    assert second_block.values.tolist() == [0, 3]
 
 
 @given(st.lists(st.lists(st.integers(0, 29), max_size=40), max_size=6), st.integers(1, 9))

@@ -1,7 +1,5 @@
 """URL rules and the vocabulary. The addresses are made up for the tests."""
 
-import pytest
-
 from sunloam.llm import queries
 from sunloam.llm.urls import ALLOW, BLOCK, UrlRule, UrlVocabulary, judge_urls
 
@@ -41,7 +39,7 @@ def test_rules_come_before_the_vocabulary(cluttered):
 
 
 def test_a_tie_blocks_and_the_vocabulary_may_be_empty(frame):
-    rules = [UrlRule(ALLOW, "a.net", "/"), UrlRule(BLOCK, "net", "/ab"), UrlRule(ALLOW, "net", "/ab")]
+    rules = [UrlRule(ALLOW, "a.net", "/"), *(UrlRule(one, "net", "/ab") for one in (BLOCK, ALLOW))]
     pages = frame(PAGES, [(1, "http://a.net/ab"), (2, "http://casino.com/")])
     judged = judge_urls(pages, rules, UrlVocabulary((), {})).collect()
     assert [row.verdict for row in judged] == [BLOCK, ALLOW]
