@@ -1,8 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate, mask, encode.
 
 Every stage is a function of a session, the documents that the stage before it kept, and the folder
-of input tables, which also holds ``labels`` and ``benchmark``. All but the last return the columns of
-the documents.
+of input tables, which also holds ``labels`` and ``benchmark``. All but the last return the columns
+of the documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. The ``text`` that stays is the one decoded from the ids."""
+    """Add ``token_ids`` and ``n_tokens``. The ``text`` that stays is decoded from the ids."""
     vocabulary = bpe.Vocabulary.load(queries.tokenizer_path(queries.BYTE_TOKENIZER))
     results = {"text": F.col("decoded"), "n_tokens": F.size("token_ids").cast("long")}
     return bpe.round_trip(docs, vocabulary).withColumns(results).drop("decoded")
@@ -52,7 +52,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, storing each one's result in a new folder of ``output``."""
+    """Apply all stages to ``documents``, storing each result in a new folder of ``output``."""
     output = output_folder(spark, output)
     docs = Inputs(spark, sf_dir).raw("documents")
     for name, stage in STAGES:
