@@ -85,7 +85,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     parameters, source = inspect.signature(query).parameters, options.input
     if options.box or options.year:
         if "source" not in parameters:
-            raise SystemExit(f"sunloam: error: {options.query} takes in everything that is delivered")
+            raise SystemExit(f"sunloam: error: {options.query} takes in everything delivered")
         source = Inputs(spark, options.input, options.year, options.box)
     result = query(spark, source, *([options.output] if "output" in parameters else []))
     if options.save is None:

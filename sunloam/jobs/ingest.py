@@ -113,7 +113,8 @@ def _decoded_rows(
     """Open each file once: list the rejected ones, and provide the rows of the others.
 
     Only the packed blocks inside the box are kept meanwhile. Decoded values are several times their
-    size, and are neither cached nor shuffled. Blocks are dealt out if a file exceeds a core's share.
+    size, and are neither cached nor shuffled. Blocks are dealt out if a file exceeds a core's
+    share.
     """
     with cached(grid_files.packed_blocks(files, product, box)) as blocks:
         write_table(grid_files.rejected_files(blocks), f"{output}/rejected_{product.name}_files")

@@ -160,8 +160,9 @@ def merge_monthly_means(
 def refresh_monthly_means(table: VersionedTable, archive: Archive, cut: datetime) -> None:
     """Add the archive's new files to stored means: first the rows before ``cut``, then the rest.
 
-    Files that were counted may be expired from the archive, and stay counted. But if their rows turn
-    up again in new files, the archive was rewritten; sums can't take a row twice, so it is recounted.
+    Files that were counted may be expired from the archive, and stay counted. But if their rows
+    turn up again in new files, the archive was rewritten; sums can't take a row twice, so it is
+    recounted.
     """
     known = table.sources()
     gone = [known[file]["witnesses"] for file in known.keys() - archive.files]

@@ -29,9 +29,9 @@ def build_years(
 ) -> DataFrame:
     """Store each year's solar table, climate table and aligned matrix in a folder named after it.
 
-    Returns the annual figures of every cell and year. Pixels are paired into cells once, so a cell is
-    the same in all years; everything else is judged within a year. Each grid is reduced to months in
-    one pass and set aside by year. Years that are not built are left as they are.
+    Returns the annual figures of every cell and year. Pixels are paired into cells once, so a cell
+    is the same in all years; everything else is judged within a year. Each grid is reduced to
+    months in one pass and set aside by year. Years that are not built are left as they are.
     """
     spark, wanted = pixels.sparkSession, in_years(F.col("time"), years)
     cells, means = side_by_side(
@@ -40,7 +40,8 @@ def build_years(
         lambda: _by_year(climate.monthly_means(readings.where(wanted), box)),
     )
     if years is None:
-        years = [row.year for row in cells.select("year").union(means.select("year")).distinct().collect()]
+        covered = cells.select("year").union(means.select("year")).distinct()
+        years = [row.year for row in covered.collect()]
     folders = {year: f"{output}/{year}" for year in years}
 
     def build(year: int) -> None:
@@ -60,11 +61,10 @@ def build_years(
     side_by_side(spark, *(partial(build, year) for year in folders))
     observed = stored(features.SOLAR, schemas.SOLAR_FEATURES).where(F.isnotnull("DLI_value"))
     land = stored(features.CLIMATE, schemas.CLIMATE_FEATURES)
-    return (
-        _annual(observed, "light_months", SOLAR_FIGURES)
-        .join(_annual(land, "climate_months", schemas.CLIMATE_CELL_FIGURES), ["year", *CELL], "full")
-        .fillna(0, ["light_months", "climate_months"])
-    )
+    light_figures = _annual(observed, "light_months", SOLAR_FIGURES)
+    land_figures = _annual(land, "climate_months", schemas.CLIMATE_CELL_FIGURES)
+    both = light_figures.join(land_figures, ["year", *CELL], "full")
+    return both.fillna(0, ["light_months", "climate_months"])
 
 
 def _by_year(monthly: DataFrame) -> DataFrame:

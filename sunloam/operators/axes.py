@@ -55,7 +55,8 @@ class GridAxes:
     def scan(cls, grid: DataFrame, value: str, max_values: int | None = None) -> "GridAxes":
         """Find the axes of ``grid``, and where along them ``value`` is observed, in one pass."""
         if max_values is None:
-            max_values = int(grid.sparkSession.conf.get(MAX_AXIS_VALUES_SETTING, str(MAX_AXIS_VALUES)))
+            setting = grid.sparkSession.conf.get(MAX_AXIS_VALUES_SETTING, None)
+            max_values = int(setting or MAX_AXIS_VALUES)
         observed = F.isnotnull(value)
         found = (
             grid.withColumns({f"seen_{axis}": F.when(observed, F.col(axis)) for axis in CELL})

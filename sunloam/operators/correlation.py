@@ -1,7 +1,8 @@
 """Pearson correlations of all pairs of many columns, each over the rows where both have a value.
 
-Thousands of aggregate expressions would be too many for one generated plan. So each task reduces its
-rows with NumPy to centred moments per pair, and Spark merges those (Chan, Golub and LeVeque 1979).
+Thousands of aggregate expressions would be too many for one generated plan. So each task reduces
+its rows with NumPy to centred moments per pair, and Spark merges those (Chan, Golub and LeVeque
+1979).
 """
 
 from collections import defaultdict
@@ -27,7 +28,7 @@ _PARTIAL = ", ".join([
 
 
 def correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """``feature_a``, ``feature_b``, ``row_count`` and ``correlation`` for every pair, in name order.
+    """``feature_a``, ``feature_b``, ``row_count`` and ``correlation`` of each pair, in name order.
 
     The correlation is null if either column is constant on the pair's rows, or there are none.
     """

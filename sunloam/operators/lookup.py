@@ -60,8 +60,8 @@ def look_up(
 ) -> DataFrame:
     """Left-join narrow tables that have one row for each value of the keys they are listed under.
 
-    For few rows, each lookup is cut down to their keys where it lies, and nothing large is shuffled.
-    What is left of it has at most as many rows as ``rows``. Many rows take salted joins.
+    For few rows, each lookup is cut down to their keys where it lies, and nothing large is
+    shuffled. What is left of it has at most as many rows as ``rows``. Many rows take salted joins.
     """
     few, joined = rows.count() <= max_broadcast_keys, rows
     for keys, lookup in lookups.items():

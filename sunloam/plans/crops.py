@@ -118,7 +118,7 @@ def crop_table(catalogue: DataFrame, coded: Sequence[str] = CATEGORY_COLUMNS) ->
 
 
 def temperature_limits(catalogue: DataFrame, also: Sequence[str] = ()) -> DataFrame:
-    """The crop table's ``crop_id``, four temperatures and ``also`` columns, with nothing encoded."""
+    """The crop table's ``crop_id``, four temperatures and ``also`` columns, none encoded."""
     entries = checked_catalogue(catalogue).select("crop_id", *ESSENTIAL_COLUMNS, *also)
     return _clean(entries.where(_is_usable_crop())).drop(*LIGHT_COLUMNS)
 

@@ -103,20 +103,22 @@ def fill_and_sort(pairs: DataFrame) -> DataFrame:
 def merge_sorted(solar: DataFrame, climate: DataFrame, pairing: Pairing) -> DataFrame:
     """``pair_rows`` and ``fill_and_sort`` in one shuffle, for tables whose keys must not repeat.
 
-    Both tables are sorted into the same ranges, where each solar row is followed by its climate row.
-    The query fails at a pair whose month and cell has a further row.
+    Both tables are sorted into the same ranges, where each solar row is followed by its climate
+    row. The query fails at a pair whose month and cell has a further row.
     """
     own = [name for name in CLIMATE_FEATURES if name not in GRID_KEYS]
     light = solar.withColumns(pairing.solar_keys()).where(pairing.in_period())
-    land = climate.withColumns(pairing.climate_keys()).select(*GRID_KEYS, F.struct(*own).alias("land"))
+    packed = F.struct(*own).alias("land")
+    land = climate.withColumns(pairing.climate_keys()).select(*GRID_KEYS, packed)
     in_order = Window.partitionBy(*_CELL_TENTHS).orderBy(F.desc("time"), "is_land")
     before, after, beyond = (
         F.lead("time", step).over(in_order).eqNullSafe(F.col("time")) for step in (-1, 1, 2)
     )
+    partner = F.when(after & ~F.col("is_land"), F.lead("land").over(in_order))
     neighbours = (
         _in_ranges(light.unionByName(land, allowMissingColumns=True))
         .withColumn("is_land", F.isnotnull("land"))
-        .withColumns({"land": F.when(after, F.lead("land").over(in_order)), "more": before | beyond})
+        .withColumns({"land": partner, "more": before | beyond})
     )
     message = F.concat_ws(" ", F.lit("the matrix repeats the month and cell"), *GRID_KEYS)
     paired = F.when(F.isnotnull("land"), F.assert_true(~F.col("more"), message).isNull())
@@ -144,13 +146,15 @@ def aligned_matrix(pixels: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per month and cell of either matrix: what became of it, and its main values in both."""
+    """One row per month and cell of either matrix: what became of it, and its values in both."""
     before, after = (
         matrix.select(*GRID_KEYS, F.struct(*REPORTED).alias(version))
         for matrix, version in ((old, "old"), (new, "new"))
     )
-    action = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
-    values = (F.col(one)[name].alias(f"{one}_{name}") for name in REPORTED for one in ("old", "new"))
+    action = (
+        F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    )
+    values = (F.col(of)[name].alias(f"{of}_{name}") for name in REPORTED for of in ("old", "new"))
     both = before.join(after, list(GRID_KEYS), "full")
     return both.select(*GRID_KEYS, action.alias("refresh_action"), *values)
 

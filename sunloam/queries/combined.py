@@ -23,7 +23,9 @@ def _aligned(spark: SparkSession, source: Source) -> DataFrame:
     return matrix.aligned_matrix(*_grids(spark, source))
 
 
-def agro_climate_matrix(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def agro_climate_matrix(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Store the home box's 46-column matrix, in which light meets the month before's climate."""
     inputs, output = Inputs.of(spark, source), output_folder(spark, output)
     side_by_side(
@@ -42,7 +44,9 @@ def agro_climate_matrix_aligned(
     return features.store_matrix(*tables, output_folder(spark, output), matrix.ALIGNED)
 
 
-def build_feature_tables(spark: SparkSession, source: Source, output: str | None = None) -> DataFrame:
+def build_feature_tables(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
     """Build the five stored tables of the home box, keeping those that an earlier run finished."""
     inputs, output = Inputs.of(spark, source), output_folder(spark, output)
     pairing = matrix.shifted_in(inputs.year)

@@ -131,7 +131,7 @@ def land_monthly_refresh(
 def delivery_change_report(
     spark: SparkSession, folder: str, output: str | None = None, cut: datetime = FIRST_LOAD_BEFORE
 ) -> DataFrame:
-    """Carry later readings and tiles through to the stored matrix, and report what each row became."""
+    """Carry later readings and tiles through to the stored matrix, and report on every row."""
     inputs, output = Inputs(spark, folder), output_folder(spark, output)
 
     def store(pixels: DataFrame, readings: DataFrame, version: str) -> DataFrame:
@@ -141,7 +141,8 @@ def delivery_change_report(
 
     def first_load() -> DataFrame:
         early = inputs.land_deliveries().where(updates.received_before(cut))
-        return store(updates.averaged_light(inputs.light()), updates.latest_readings(early), "first")
+        pixels = updates.averaged_light(inputs.light())
+        return store(pixels, updates.latest_readings(early), "first")
 
     def current() -> DataFrame:
         grids = side_by_side(

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Collection
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ class Archive:
         """Whether the files hold most of the witnesses of any one earlier file."""
         if not files or not any(witnesses):
             return False
-        sought = self.spark.createDataFrame([[one] for own in witnesses for one in own], "hash long")
+        sought = self.spark.createDataFrame(zip(chain.from_iterable(witnesses)), "hash long")
         found = self._hashes(files).join(F.broadcast(sought), "hash").select("hash").distinct()
         held = {row.hash for row in found.collect()}
         return any(2 * len(held.intersection(own)) > len(own) for own in witnesses)

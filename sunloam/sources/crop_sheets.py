@@ -56,7 +56,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 
 
 def unknown_columns(files: DataFrame, count: int = MAX_UNKNOWN_COLUMNS) -> list[str]:
-    """The ``count`` names outside the catalogue that the most accepted sheets have, in that order."""
+    """Up to ``count`` names outside the catalogue, those in the most accepted sheets first."""
     taken = constant_array([*CATALOGUE_COLUMNS, "crop_id", "path", "record_no", ""], "string")
     unknown = F.when(F.isnull("reason"), F.array_except("header", taken))
     names = _match_headers(_sheets(files), ()).select(F.explode(unknown).alias("name"))

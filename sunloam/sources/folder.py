@@ -51,9 +51,10 @@ class Folder:
         return found.withColumn("path", self._relative(F.col("_metadata.file_path")))
 
     def all_files(self, name_pattern: str = "*") -> DataFrame:
-        """The ``path`` and ``content`` of ``files``, and of the empty ones, which Spark only lists."""
+        """The ``path`` and ``content`` of ``files``, and of empty ones, which Spark only lists."""
         filled = self.files(name_pattern).select("path", "content")
-        listed = self.spark.createDataFrame(pa.table({"uri": pa.array(filled.inputFiles(), "string")}))
+        uris = pa.array(filled.inputFiles(), pa.string())
+        listed = self.spark.createDataFrame(pa.table({"uri": uris}))
         empty = listed.select(self._relative(F.col("uri"))).subtract(filled.select("path"))
         return filled.union(empty.withColumn("content", F.lit(b"")))
 

@@ -34,7 +34,8 @@ _VERDICT = (
 )
 _BLOCK_AXES = "time_values array<double>, lats array<double>, lons array<double>, block_size long"
 
-# Values travel in the first of these types that holds them exactly, so blocks stay as small as files.
+# Values travel in the first of these types that holds them exactly, so blocks stay as small as
+# files.
 _STORED_TYPES = {"short": np.int16, "float": np.float32, "double": np.float64}
 
 # The fields of a packing, each with the attribute that a file keeps it in.
@@ -132,7 +133,8 @@ def long_rows(blocks: DataFrame, product: Product) -> DataFrame:
     area = F.size("lats") * F.size("lons")
 
     def at_step(name: str) -> Column:
-        parts = (F.slice(f"{name}.{kind}s", F.col("step") * area + 1, area) for kind in _STORED_TYPES)
+        first = F.col("step") * area + 1
+        parts = (F.slice(f"{name}.{kind}s", first, area) for kind in _STORED_TYPES)
         return F.coalesce(*(part.cast("array<double>") for part in parts))
 
     tiles = (

@@ -33,8 +33,8 @@ class Inputs:
     """Each method reads one input and checks its columns, so a bad one fails before any work.
 
     Annual figures cover all the months that a job is given. For an archive of several years,
-    ``year`` restricts the two grids to one of them. ``box`` restricts them to a region, and takes the
-    place of the home box.
+    ``year`` restricts the two grids to one of them. ``box`` restricts them to a region, and takes
+    the place of the home box.
     """
 
     spark: SparkSession

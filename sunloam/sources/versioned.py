@@ -52,7 +52,7 @@ class VersionedTable:
         return dict(self._sources)
 
     def read(self, combine: Combine | None = None) -> DataFrame:
-        """The table as of its latest delivery. Only partitions of several layers need ``combine``."""
+        """The table as of its latest delivery. Partitions of several layers need ``combine``."""
         if not self.deliveries():
             raise FileNotFoundError(f"nothing has been delivered to {self.path}")
         layered = self._with_layers(2)
@@ -72,8 +72,8 @@ class VersionedTable:
         """Combine ``rows`` with the partitions that they touch, unless the delivery is known.
 
         The rows are laid on top of a partition, at the cost of the delivery alone, until it has
-        ``max_layers``. Then it is rewritten as one. All rows that ``combine`` can merge must share a
-        ``partition``, which must not be null. ``combine`` may add derived columns.
+        ``max_layers``. Then it is rewritten as one. All rows that ``combine`` can merge must share
+        a ``partition``, which must not be null. ``combine`` may add derived columns.
         """
         if delivery.name in self.deliveries():
             return
@@ -126,7 +126,7 @@ class VersionedTable:
             self._schema = StructType.fromJson(note["schema"])
 
     def _read(self, partitions: Collection[str]) -> DataFrame:
-        folders = (f"{self.path}/{one}" for name in sorted(partitions) for one in self._layers[name])
+        folders = sorted(f"{self.path}/{one}" for name in partitions for one in self._layers[name])
         return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _write(

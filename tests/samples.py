@@ -33,7 +33,7 @@ def write_tables(like: str, folder: Path, rows: Mapping[str, list[dict]]) -> str
 
 
 class GrowingInputs:
-    """A copy of an input folder in which one table arrives in shuffled ``parts``, a file at a time."""
+    """A copy of an input folder in which one table arrives in shuffled ``parts``, file by file."""
 
     def __init__(self, like: str, folder: Path, table: str, parts: int) -> None:
         self.folder, self._table = str(folder), folder / f"{table}.parquet"

@@ -15,7 +15,7 @@ from sunloam import cli
 from sunloam.jobs import features
 from sunloam.jobs.build import build_tables
 from sunloam.jobs.reports import store_report
-from sunloam.plans.matrix import ALIGNED
+from sunloam.plans.matrix import ALIGNED, merge_sorted
 from sunloam.queries import combined, deliveries
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import SchemaError
@@ -93,6 +93,7 @@ class TestStoredMatrix:
         with pytest.raises(Exception, match="repeats the month and cell"):
             features.store_matrix(solar.union(solar), climate, str(output), ALIGNED)
         assert files_of(output) == before
+        assert merge_sorted(solar.limit(0), climate.union(climate), ALIGNED).isEmpty()
 
 
 def test_table_profile(spark, awkward_tables):
@@ -146,7 +147,8 @@ def test_a_named_query_takes_a_box_and_a_year(spark, awkward_tables, tmp_path):
     options = ["--input", awkward_tables, "--box=-1,1,-1,6", "--year", "2024"]
     readings = pq.read_table(f"{awkward_tables}/land_grid.parquet")
     lat, lon = pc.field("latitude"), pc.field("longitude")
-    inside = (pc.abs(lat) <= 1) & (lon >= -1) & (lon <= 6) & (pc.year(pc.field("valid_time")) == 2024)
+    in_year = pc.year(pc.field("valid_time")) == 2024
+    inside = (pc.abs(lat) <= 1) & (lon >= -1) & (lon <= 6) & in_year
     cli.main(["run", "gdd_annual", *options, "--save", f"{tmp_path}/gdd"])
     expected = stated("gdd_annual", land_grid=readings.filter(inside))
     assert_same(spark.read.parquet(f"{tmp_path}/gdd"), expected)

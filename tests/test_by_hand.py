@@ -30,7 +30,8 @@ FIGURES = {
     "solar_ranges": (69.5 / 7, 126.5 / 7, *(pstdev(cell) / fmean(cell) for cell in DLI)),
     "photoperiod_summary": (12, 12, 12, "2025-01"),
     "temperature_regime": (3, 15, 15),
-    # West: 2 * 31 + 10 * 30 + 10 * 31 + 26 * 30 + 3 * 31. East: 10 * 30 + 14 * 31 + 10 * 30 + 7 * 31.
+    # West: 2 * 31 + 10 * 30 + 10 * 31 + 26 * 30 + 3 * 31. East: 10 * 30 + 14 * 31 + 10 * 30 + 7 *
+    # 31.
     "growing_season": (1398, 1251, 1545, 4.5),
     "seasonal_transitions": (16, -23),
     "heat_stress_summary": (2, 1, 50, 0.5),
@@ -80,7 +81,8 @@ def test_growing_windows(spark, equator):
 
 
 def test_the_month_shift_loses_the_first_light_and_the_last_climate(spark, equator):
-    audit = {row.time.month: row[1:] for row in QUERIES["merge_key_audit"](spark, equator).collect()}
+    months = QUERIES["merge_key_audit"](spark, equator).collect()
+    audit = {row.time.month: row[1:] for row in months}
     matched = dict.fromkeys(range(2, 8), (2, 2, 2, 0, 0, 0))
     assert audit == {1: (2, 0, 0, 2, 0, 0), **matched, 8: (0, 2, 0, 0, 2, 0)}
 

@@ -113,7 +113,8 @@ def test_no_sheet_of_a_folder_is_skipped_or_stops_the_others(spark, tmp_path):
     }
     for name, text in sheets.items():
         (downloads / name).write_text(text)
-    shapes = {row[0]: row[1:] for row in deliveries.downloads_to_tables(spark, str(downloads), output).collect()}
+    ingested = deliveries.downloads_to_tables(spark, str(downloads), output).collect()
+    shapes = {row[0]: row[1:] for row in ingested}
     width = 1 + len(CATALOGUE_COLUMNS) + 500
     assert shapes == {
         "light_grid": (0, 5, 0),

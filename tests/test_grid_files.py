@@ -148,7 +148,8 @@ def test_a_real_folder_gets_the_verdicts_of_its_table(spark, tables, tmp_path):
         for name, folder in (("files", downloads), ("table", tables))
     )
     assert_same(as_files.where("lower(path) NOT LIKE '%.csv'"), as_table)
-    assert_same(*(spark.read.parquet(f"{tmp_path}/{name}/quarantine") for name in ("files", "table")))
+    quarantines = (f"{tmp_path}/{name}/quarantine" for name in ("files", "table"))
+    assert_same(*map(spark.read.parquet, quarantines))
 
 
 def test_only_a_products_own_files_are_opened(spark, tmp_path):

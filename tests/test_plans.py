@@ -111,7 +111,8 @@ def test_a_small_batch_does_not_shuffle_its_lookup(spark, frame, limit, shuffled
 
 
 def test_the_crop_table_needs_no_join(spark, small_tables):
-    assert count(executed(crops.crop_table(Inputs(spark, small_tables).catalogue())), r"\w*Join") == 0
+    operators = executed(crops.crop_table(Inputs(spark, small_tables).catalogue()))
+    assert count(operators, r"\w*Join") == 0
 
 
 def test_only_needed_columns_are_read(spark, small_tables):

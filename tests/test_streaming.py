@@ -132,14 +132,15 @@ def test_a_backfill_takes_several_batches_once(spark, small_tables, tmp_path, fi
         ("stream_light_files_dli", "grid_files"),
     ],
 )
-def test_a_stream_follows_its_table_from_one_file_to_seven(spark, small_tables, tmp_path, name, growing):
+def test_a_table_may_grow_from_one_file_to_seven(spark, small_tables, tmp_path, name, growing):
     archive = GrowingInputs(small_tables, tmp_path / "inputs", growing, parts=7)
     for parts in ([0], [1, 2], [3, 4, 5, 6]):
         rows = archive.deliver(*parts)
         result = getattr(streams, name)(spark, archive.folder, f"{tmp_path}/output")
         if growing == "grid_files":
             pixels = deliveries.light_files_ingest(spark, archive.folder)
-            counts = F.count_distinct("path").alias("file_count"), F.count("par").alias("value_count")
+            files = F.count_distinct("path").alias("file_count")
+            counts = files, F.count("par").alias("value_count")
             assert_same(result.drop("mean_dli"), pixels.groupBy("time").agg(*counts))
         else:
             assert_same(result, stated(name, small_tables, **{growing: rows}))

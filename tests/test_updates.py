@@ -82,7 +82,7 @@ def test_refreshing_from_a_growing_archive_counts_every_reading_once(spark, inpu
         ("light_grid_upsert", "light_grid"),
     ],
 )
-def test_two_halves_give_the_result_of_one_run(spark, awkward_tables, tmp_path, name, growing, halves):
+def test_two_halves_equal_one_run(spark, awkward_tables, tmp_path, name, growing, halves):
     archive = GrowingInputs(awkward_tables, tmp_path / "inputs", growing, parts=2)
 
     def run():
