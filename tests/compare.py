@@ -1,8 +1,9 @@
-"""Helpers for comparing results, and for disturbing a job on purpose."""
+"""Helpers for comparing results, looking at plans, and for disturbing a job on purpose."""
 
+import itertools
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from itertools import count
 from unittest.mock import patch
 
 import duckdb
@@ -36,7 +37,7 @@ def settings_of(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
 @contextmanager
 def stopped_at(owner: object, name: str, after: bool = False) -> Iterator[None]:
     """Make the block crash at its first call of a function, just before it or just ``after``."""
-    original, calls = getattr(owner, name), count()
+    original, calls = getattr(owner, name), itertools.count()
 
     def crash(*arguments):
         if next(calls):
@@ -49,6 +50,28 @@ def stopped_at(owner: object, name: str, after: bool = False) -> Iterator[None]:
         yield
 
 
+def executed(result):
+    """The first line of each operator that ran, subqueries included and reused stages left out."""
+
+    def walk(node):
+        yield node.simpleString(100)
+        kind = node.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            yield from walk(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            yield from walk(node.plan())
+        for below in (node.children(), node.subqueries()):
+            for place in range(below.size()):
+                yield from walk(below.apply(place))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan()))
+
+
+def count(operators, pattern):
+    return sum(bool(re.match(pattern, operator)) for operator in operators)
+
+
 def stated(name: str, folder: str | None = None, **tables: pa.Table) -> pa.Table:
     """The result of a query's SQL statement on a folder of tables, or on the given ones."""
     with duckdb.connect() as database:

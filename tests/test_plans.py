@@ -1,7 +1,5 @@
 """Properties of the executed plans that the jobs' cost at scale depends on."""
 
-import re
-
 import pytest
 
 from sunloam.cli import named_queries
@@ -9,7 +7,7 @@ from sunloam.functions.coordinates import HOME_BOX
 from sunloam.operators.lookup import look_up
 from sunloam.plans import climate, crops, matrix, solar
 from sunloam.sources.inputs import Inputs
-from tests.compare import settings_of
+from tests.compare import count, executed, settings_of
 
 QUERIES = named_queries()
 
@@ -25,28 +23,6 @@ def as_if_large(spark):
         yield
 
 
-def executed(result):
-    """The first line of each operator that ran, subqueries included and reused stages left out."""
-
-    def walk(node):
-        yield node.simpleString(100)
-        kind = node.getClass().getSimpleName()
-        if kind == "AdaptiveSparkPlanExec":
-            yield from walk(node.executedPlan())
-        elif kind.endswith("QueryStageExec"):
-            yield from walk(node.plan())
-        for below in (node.children(), node.subqueries()):
-            for place in range(below.size()):
-                yield from walk(below.apply(place))
-
-    result.collect()
-    return list(walk(result._jdf.queryExecution().executedPlan()))
-
-
-def count(operators, pattern):
-    return sum(bool(re.match(pattern, operator)) for operator in operators)
-
-
 @pytest.mark.parametrize(
     "name",
     [
