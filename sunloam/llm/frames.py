@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, GroupedData, Observation
 from pyspark.sql import functions as F
 
 from sunloam.functions.columns import quoted
@@ -91,6 +91,12 @@ def join_on_row_key(
     return docs.join(keyed.select(F.struct("*").alias(name)), same, how)
 
 
+def evenly_grouped(frame: DataFrame, number: str, groups: int) -> GroupedData:
+    """Group by a column of numbers below ``groups``. They are dealt in turn, not by their hash."""
+    partitions = min(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), groups)
+    return frame.repartitionById(partitions, number).groupBy(number)
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a table in the shared folder, where no executor can lose it.
 

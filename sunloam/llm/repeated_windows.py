@@ -33,7 +33,7 @@ from sunloam.llm.arrays import (
     split_words,
     window_hashes,
 )
-from sunloam.llm.frames import ROW_KEY, chunks, row_key, staged, struct_of, text_of
+from sunloam.llm.frames import ROW_KEY, chunks, evenly_grouped, row_key, staged, struct_of, text_of
 from sunloam.llm.minimisers import Minimisers, frequent_grams
 from sunloam.llm.spans import cut_spans, removal
 from sunloam.runtime import cores
@@ -57,7 +57,7 @@ _ORIGIN = np.dtype([
     ("repeats", "?"),
     ("has_words", "?"),
 ])
-_PARCEL = "bucket long, origins binary, words binary"
+_PARCEL = "bucket int, origins binary, words binary"
 _FOUND = "row_hash long, row_check int, start int, end int, unsettled binary"
 _RESULT = (
     "n_words long, n_removed long, removed array<struct<start int, end int>>, kept_text string"
@@ -99,7 +99,7 @@ def remove_repeated_windows(
 
     packer = _Packer(window, gram, buckets, frequent_grams(texts, gram_hashes))
     parcels = texts.mapInArrow(partial(_Packer.pack, packer), _PARCEL)
-    found = staged(parcels.groupBy("bucket").applyInArrow(count, _FOUND))
+    found = staged(evenly_grouped(parcels, "bucket", buckets).applyInArrow(count, _FOUND))
     unsettled = F.col("unsettled")
     met_again = (
         found.where(unsettled.isNotNull())
@@ -153,7 +153,7 @@ class _Packer:
         origins["has_words"] = list(map(bool, packed))
         anywhere = origins["row_hash"] + runs.starts
         routes = np.where(origins["has_words"], runs.minimisers, anywhere)
-        return (mix(routes.view(np.uint64)) % self.buckets).view(np.int64), origins, packed
+        return (mix(routes.view(np.uint64)) % self.buckets).astype(np.int32), origins, packed
 
     @staticmethod
     def _parcels(buckets: np.ndarray, origins: np.ndarray, packed: list[bytes]) -> pa.RecordBatch:
@@ -161,7 +161,7 @@ class _Packer:
         bounds = run_bounds(buckets[order])
         origins, packed = origins[order], [packed[at] for at in order.tolist()]
         parts = [slice(*edges) for edges in pairwise(bounds.tolist())]
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor().compress
         return pa.record_batch({
             "bucket": buckets[order[bounds[:-1]]],
             "origins": pa.array([origins[part].tobytes() for part in parts], pa.binary()),
