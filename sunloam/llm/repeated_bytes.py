@@ -24,6 +24,7 @@ from sunloam.llm.arrays import Ragged, eights, row_at, window_hashes
 from sunloam.llm.frames import (
     ROW_KEY,
     chunks,
+    evenly_grouped,
     join_on_row_key,
     row_key,
     staged,
@@ -45,6 +46,7 @@ MEMORY_BYTES = 160 << 20
 _CHUNK_BYTES = 1 << 17
 _DIGEST = np.dtype("V16")
 _PLACE = "row_hash long, row_check int, minimiser long, start int, length int, recurs boolean"
+_REPEAT = "digest binary, first int, last int"
 _RESULT = "n_bytes long, n_removed long, removed array<struct<start int, end int>>, kept binary"
 
 
@@ -82,19 +84,18 @@ def remove_repeated_bytes(
     def find(segments: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return repeats_in_shard(segments, length, scratch)
 
-    segments = _segments(docs, places.drop("bytes"), key, text)
-    repeats = (
-        segments.groupBy(F.pmod(F.xxhash64("minimiser"), shards).alias("shard"), "bytes")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("digest", _digest("bytes"))
-        .groupBy("shard")
-        .applyInArrow(find, "digest binary, first int, last int")
+    occurrences = _segments(docs, places.drop("bytes"), key, text).drop("bytes")
+    distinct = _segments(docs, _one_place_each(occurrences), key, text).select(
+        F.pmod(F.xxhash64("minimiser"), shards).cast("int").alias("shard"),
+        "bytes",
+        "copies",
+        "digest",
     )
-    spans = (
-        segments.select(*ROW_KEY, F.col("start").alias("origin"), _digest("bytes").alias("digest"))
-        .join(repeats, "digest")
-        .withColumn("start", F.col("origin") + F.col("first"))
-        .withColumn("end", F.col("origin") + F.col("last") + length)
+    repeats = evenly_grouped(distinct, "shard", shards).applyInArrow(find, _REPEAT)
+    spans = occurrences.join(repeats, "digest").select(
+        *ROW_KEY,
+        (F.col("start") + F.col("first")).alias("start"),
+        (F.col("start") + F.col("last") + length).alias("end"),
     )
     return cut_spans(docs, spans, key, text, _cut, _RESULT)
 
@@ -167,10 +168,11 @@ def _places_that_may_match(texts: DataFrame, length: int) -> DataFrame:
 
     # Segments with a frequent minimiser are all sent, so they need not meet to be counted.
     is_frequent = F.col("minimiser") < 0
-    together = Window.partitionBy("minimiser", F.when(is_frequent, F.col("row_hash")))
+    salt = F.when(is_frequent, F.hash("row_hash", F.spark_partition_id()))
     return (
         texts.mapInArrow(locate, _PLACE)
-        .withColumn("peers", F.count("*").over(together))
+        .withColumn("salt", salt)
+        .withColumn("peers", F.count("*").over(Window.partitionBy("minimiser", "salt")))
         .where(is_frequent | F.col("recurs") | (F.col("peers") > 1))
         .groupBy(*ROW_KEY)
         .agg(
@@ -196,7 +198,10 @@ def _places(
 
 
 def _segments(docs: DataFrame, places: DataFrame, key: list[Column], text: Column) -> DataFrame:
-    """One row for each place, with its ``bytes``."""
+    """One row for each place, with its ``bytes`` and their ``digest``.
+
+    Within one plan, all joins to the documents share a single shuffle of them.
+    """
     name = unused_name()
     located = F.col(name)
 
@@ -209,11 +214,18 @@ def _segments(docs: DataFrame, places: DataFrame, key: list[Column], text: Colum
     # Passing the text as a lambda's argument converts it once, not once for every segment.
     segments = F.inline(F.transform(F.array(text), cut_out)[0])
     keys = (located[field].alias(field) for field in ROW_KEY)
-    return join_on_row_key(docs, places, key, name, "inner").select(*keys, segments)
-
-
-def _digest(column: str) -> Column:
-    return F.substring(F.unhex(F.sha2(column, 256)), 1, _DIGEST.itemsize)
+    digest = F.substring(F.unhex(F.sha2("bytes", 256)), 1, _DIGEST.itemsize)
+    joined = join_on_row_key(docs, places, key, name, "inner")
+    # Marked as never null, the digest is not computed a second time for a join's null check.
+    return joined.select(*keys, segments).withColumn("digest", F.coalesce(digest, F.lit(b"")))
+
+
+def _one_place_each(occurrences: DataFrame) -> DataFrame:
+    """For each document, the ``places`` that stand for all ``copies`` of their segments."""
+    first = F.min(F.struct(*ROW_KEY, "minimiser", "start", "length")).alias("first")
+    chosen = occurrences.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    places = F.collect_list(F.struct("minimiser", "start", "length", "copies")).alias("places")
+    return chosen.select("first.*", "copies").groupBy(*ROW_KEY).agg(places)
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:

@@ -14,10 +14,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sunloam.llm import queries
+from sunloam.llm.frames import staged
 from sunloam.llm.repeated_bytes import remove_repeated_bytes
 from sunloam.llm.spill import Scratch, SpillingQueue
 from sunloam.llm.suffix_sort import PADDING, sorted_suffixes
-from tests.llm.corpus import ODD_ROWS, edited, prose, repeated_places, runs_of
+from tests.compare import count, executed, settings_of
+from tests.llm.corpus import DOCS, ODD_ROWS, edited, prose, repeated_places, runs_of
 
 PASSAGE = prose(1, 90)
 ASCII = prose(2, 200).encode("ascii", "ignore").decode()
@@ -109,6 +111,16 @@ def test_exactly_the_repeated_bytes_go(cluttered, rows, options):
         assert row.places == row.row_hash == "extra"
 
 
+def test_a_frequent_passage_goes_with_one_shuffle_of_the_documents(spark, frame):
+    rows = [(number, f"{number} {PASSAGE} {number}") for number in range(2000)]
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = remove_repeated_bytes(staged(frame(DOCS, rows)))
+        operators = executed(result)
+    assert min(row.n_removed for row in result.collect()) >= len(PASSAGE.encode()) + 2
+    assert count(operators, r"Exchange hashpartitioning\(xxhash64\(doc_id") == 1
+    assert count(operators, r"Exchange \w+\((direct_shuffle_partition_id\()?shard") == 1
+
+
 def test_a_remote_shared_folder_needs_a_spill_folder():
     docs = MagicMock()
     docs.sparkSession.conf.get.return_value = "hdfs:///shared"
