@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training: filtering, deduplication and tokenising.
 
-The operators take and return DataFrames. Unless one says otherwise, it returns every input row with
-all its columns, and its results replace any input columns of the same names. The rest of the
-library does not depend on this package.
+The operators take and return DataFrames. They work on whole texts of any length, and give an empty
+table for an empty one. Unless one says otherwise, it returns every input row with all its columns,
+and its results replace any input columns of the same names. The rest of the library does not depend
+on this package.
 """

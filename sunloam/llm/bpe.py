@@ -154,7 +154,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -
     """Add ``token_ids``, the ids that the tokenizers library gives for the whole text.
 
     No special tokens are added, but one that is spelled out in a text gets its id. A null or empty
-    text has no ids. Every row stands alone, repeated or not.
+    text has no ids, and no text is truncated. Every row stands alone, repeated or not. Input
+    columns that are named like a result are replaced, and an empty table stays empty.
     """
 
     def start() -> Callable[[pa.Array], pa.Array]:
@@ -179,7 +180,12 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids_column: str = "token_ids
     return docs.withColumn("decoded", kernel_column(lambda: kernel, "string", ids))
 
 
-def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text") -> DataFrame:
+def round_trip(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    text_column: str = "text",
+    decoded_column: str = "decoded",
+) -> DataFrame:
     """``encode`` and then ``decode``, with one crossing into Python instead of two."""
 
     def start() -> Callable[[pa.Array], pa.Array]:
@@ -187,11 +193,11 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "text
 
         def kernel(texts: pa.Array) -> pa.Array:
             ids = encoder.encode(texts)
-            return struct_of(token_ids=ids.lists(), decoded=vocabulary.decode(ids))
+            return struct_of(token_ids=ids.lists(), **{decoded_column: vocabulary.decode(ids)})
 
         return kernel
 
-    result = "token_ids array<int>, decoded string"
+    result = f"token_ids array<int>, {quoted(decoded_column)} string"
     both = kernel_column(start, result, text_of(text_column), chunk_bytes=_CHUNK_BYTES)
     return with_fields(docs, both)
 

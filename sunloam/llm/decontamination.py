@@ -33,7 +33,8 @@ def mark_leaks(
     ``benchmark`` has the columns ``item_id`` and ``text``, and ``Tolerance`` says what a quotation
     is. The search is exact and covers whole texts. A null or empty text has an empty list, as have
     all texts if the benchmark is empty. Repeated benchmark rows count once, and null texts in it
-    not at all. Every document stands alone, repeated or not.
+    not at all. Every document stands alone, repeated or not. Input columns that are named like a
+    result are replaced, and an empty table stays empty.
     """
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
     id_type, name = items.schema["item_id"].dataType, unused_name()

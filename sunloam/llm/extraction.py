@@ -57,7 +57,8 @@ def extract_main_text(
 
     A null or empty page gives the empty text. Pages without a host are treated as one host. A page
     that is alone on its host is judged by its own structure. Repeated rows each give a row, and
-    copies of a page do not make its text look like a template.
+    copies of a page do not make its text look like a template. Pages of any length are read whole,
+    and an empty table stays empty.
     """
 
     def extract(batch: list[Page]) -> Iterator[Page]:

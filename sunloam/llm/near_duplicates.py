@@ -61,7 +61,8 @@ def group_near_duplicates(
     ``component_id`` is the least id that links lead to, and ``kept`` says that it is the row's own.
 
     A null text, or one without words, has no shingles and is linked with nothing. Repeated rows
-    each give a row. A null id is the least only in a group that has no other.
+    each give a row. A null id is the least only in a group that has no other. Texts of any length
+    are shingled whole, other columns are ignored, and an empty table stays empty.
     """
     members = _members(_texts(docs, id_column, text_column), similarity)
     least = summary(members.groupBy("group").agg(F.min("doc_id").alias("component_id")))

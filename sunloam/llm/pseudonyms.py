@@ -82,7 +82,8 @@ def pseudonymise(
     ``end`` in code points of the new text.
 
     A text without such data, null and empty ones included, is unchanged and has an empty list.
-    Every row stands alone, repeated or not.
+    Every row stands alone, repeated or not. Texts of any length are searched whole. Input columns
+    that are named like a result are replaced, and an empty table stays empty.
     """
     return _rewritten(docs, Rewriter(Feistel(key), kinds), text_column, spans_column)
 

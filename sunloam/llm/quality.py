@@ -90,7 +90,9 @@ def judge_quality(
     """Add the counts of ``with_statistics``, ``base_failed``, ``kept`` and the deciding ``rule``.
 
     ``rule`` is null where the base rules or the list's default decide. A null or empty text has no
-    words and so fails the base rules. Every row stands alone, repeated or not.
+    words and so fails the base rules. Every row stands alone, repeated or not. Texts of any length
+    are counted whole. Input columns that are named like a result are replaced, and an empty table
+    stays empty.
     """
     name = unused_name()
     counts = F.col(name)

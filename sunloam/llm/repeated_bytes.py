@@ -67,7 +67,9 @@ def remove_repeated_bytes(
     binary, because a cut may fall inside a character.
 
     A null or empty text has no bytes, and one shorter than ``length`` loses none. Every row is a
-    document, so repeated rows are copies of each other; ids may be null or repeat.
+    document, so repeated rows are copies of each other; ids may be null or repeat. Texts of any
+    length are cut whole. Input columns that are named like a result are replaced, and an empty
+    table stays empty.
 
     A shard that needs more than ``memory_bytes`` spills to ``spill_folder``, a path that every
     executor can open. It defaults to the shared folder, if that is mounted as a file system.

@@ -80,7 +80,9 @@ def remove_repeated_windows(
     ``kept_text``, the other words joined by single spaces.
 
     A null or empty text has no words, and one shorter than a window loses none. Every row is a
-    document, so repeated rows are copies of each other; ids may be null or repeat.
+    document, so repeated rows are copies of each other; ids may be null or repeat. Texts of any
+    length are cut whole. Input columns that are named like a result are replaced, and an empty
+    table stays empty.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

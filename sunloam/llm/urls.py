@@ -159,7 +159,8 @@ def judge_urls(
     ``n_soft_hits``, ``soft_score`` and the distinct ``terms``.
 
     A null URL, or one without ``://``, has an empty host and path and so fits no rule. Every row
-    stands alone, repeated or not.
+    stands alone, repeated or not. URLs of any length are searched whole. Input columns that are
+    named like a result are replaced, and an empty table stays empty.
     """
     url = text_of(url_column)
     host, path = host_of(url), path_of(url)

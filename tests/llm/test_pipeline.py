@@ -3,11 +3,12 @@
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sunloam.llm import queries
-from tests.llm.corpus import edited, prose
+from tests.llm.corpus import ODD_ROWS, edited, prose
 
 CARD = "4111111111111111"
 ITEM = prose(500, 40)
@@ -57,5 +58,22 @@ def test_every_stage_takes_effect(spark, inputs, tmp_path):
         assert spark.read.parquet(f"{tmp_path}/stages/{name}").dtypes == columns
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_rules", 10),
+        ("near_duplicates", 2),
+        ("decontamination", 0),
+        ("pseudonyms", 0),
+        ("bpe_encoding", 0),
+    ],
+)
+def test_each_stage_copes_with_odd_rows(spark, cluttered, inputs, name, dropped):
+    docs = cluttered(ODD_ROWS).withColumn("n_chars", F.lit(None).cast("long"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, inputs())
+    assert result.columns[: len(docs.columns)] == docs.columns
+    assert [row.kept for row in result.collect()] == ["extra"] * (len(ODD_ROWS) - dropped)
+
+
 def test_empty_tables(spark, inputs):
     assert corpus_pipeline.run(spark, inputs()).collect() == []
