@@ -2,7 +2,8 @@
 
 Every stage is a function of a session, the documents that the stage before it kept, and the folder
 of input tables, which also holds ``labels`` and ``benchmark``. All but the last return the columns
-of the documents.
+of the documents. Each stage reads whole texts, carries any further columns along, accepts null and
+repeated ids, and returns an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,32 +15,41 @@ from sunloam.sources.inputs import Inputs
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the base rules, or the rules learned from the labels, reject."""
+    """Drop the documents that the base rules, or the rules learned from the labels, reject.
+
+    Null and empty texts go. Without usable labels, the base rules alone decide.
+    """
     rules = quality.learn_rules(docs, Inputs(spark, sf_dir).raw("labels"))
     return quality.keep_good(docs, rules)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares four fifths of its five-word shingles."""
+    """Keep one document of each group that shares four fifths of its five-word shingles.
+
+    It is the one with the least id, and only once if its row repeats. Texts without words all stay.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark."""
+    """Drop the documents that quote the benchmark. Null and empty texts stay."""
     return decontamination.decontaminate(docs, Inputs(spark, sf_dir).raw("benchmark"))
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms, and bring ``n_chars`` up to date."""
+    """Replace personal data by pseudonyms, and bring ``n_chars`` up to date. Nulls stay null."""
     masked = pseudonyms.pseudonymise(docs, queries.pseudonym_key(spark), spans_column=None)
     return masked.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``. The ``text`` that stays is decoded from the ids."""
+    """Add ``token_ids`` and ``n_tokens``. The ``text`` that stays is decoded from the ids.
+
+    A null text has no ids, and so becomes empty. Columns that have these names are replaced.
+    """
     vocabulary = bpe.Vocabulary.load(queries.tokenizer_path(queries.BYTE_TOKENIZER))
-    results = {"text": F.col("decoded"), "n_tokens": F.size("token_ids").cast("long")}
-    return bpe.round_trip(docs, vocabulary).withColumns(results).drop("decoded")
+    encoded = bpe.round_trip(docs, vocabulary, decoded_column="text")
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
