@@ -54,12 +54,12 @@ def write_tokens(
     are all stored, in an order fixed by their content. An empty table gives an empty store, and
     other columns are not stored.
     """
-    ids = packed_ids(text_of(text_column), tokenizer_path, [end_id])
+    ids, id_type = packed_ids(text_of(text_column), tokenizer_path, end_id)
     tokens = staged(docs.select(F.col(quoted(id_column)).alias("doc_id"), ids.alias("ids")))
-    code = HuffmanCode.for_counts(_id_counts(tokens), max_bits)
+    code = HuffmanCode.for_counts(_id_counts(tokens, id_type), max_bits)
 
     def encode(packed: pa.Array) -> pa.Array:
-        rows = _unpacked(packed)
+        rows = _unpacked(packed, id_type)
         payloads, offsets = code.encode(rows, block)
         return struct_of(
             n_tokens=rows.lengths, checkpoints=offsets.lists(), payload=payloads.binaries()
@@ -103,19 +103,19 @@ def read_tokens(spark: SparkSession, path: str, packed: bool = False) -> DataFra
     return shards.select("doc_id", start.alias("start"), "n_tokens", ids.alias("ids"))
 
 
-def _unpacked(packed: pa.Array) -> Ragged:
+def _unpacked(packed: pa.Array, id_type: np.dtype) -> Ragged:
     raw = Ragged.of_bytes(packed)
-    return Ragged(raw.values.view("<u4"), raw.bounds // 4)
+    return Ragged(raw.values.view(id_type), raw.bounds // id_type.itemsize)
 
 
-def _id_counts(tokens: DataFrame) -> np.ndarray:
+def _id_counts(tokens: DataFrame, id_type: np.dtype) -> np.ndarray:
     """How often each id occurs. Tasks and the result hold one number per id of the vocabulary."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for batch in batches:
             for chunk in chunks(batch, "ids"):
-                more = np.bincount(_unpacked(chunk["ids"]).values, minlength=len(totals))
+                more = np.bincount(_unpacked(chunk["ids"], id_type).values, minlength=len(totals))
                 more[: len(totals)] += totals
                 totals = more
         yield pa.record_batch({"id": np.flatnonzero(totals), "n": totals[totals > 0]})

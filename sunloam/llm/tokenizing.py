@@ -6,6 +6,7 @@ which is several times faster than encoding whole texts and gives the same ids.
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable, Sequence
 from itertools import batched, chain
 from pathlib import Path
@@ -37,6 +38,9 @@ _WORD_SPLITTERS = [
 # Visible Latin, Greek and Cyrillic characters, on whose classes all regex engines agree.
 _PLAIN_WORD = r"^[!-~\x{A1}-\x{52F}]+ $"
 
+# Below the dotted capital I, no character composes with another or has a special lower case.
+_BEYOND_SIMPLE_LATIN = re.compile(r"[^\x00-\u012F]")
+
 _CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 
@@ -82,14 +86,18 @@ class WordEncoder(TextEncoder):
 
     def _encode_plain(self, words: pa.Array) -> Ragged:
         """Normalise and split many words in one call. The space after each marks where it ends."""
-        normalize = self._tokenizer.normalizer.normalize_str
         lines = map("".join, batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        split = chain.from_iterable(self._splitter.findall(normalize(line)) for line in lines)
+        split = chain.from_iterable(map(self._splitter.findall, map(self._normalised, lines)))
         pieces = pa.array(list(split), pa.large_string())
         ids = self._pieces.ids(pieces)
         ends = pc.indices_nonzero(pc.equal(pieces, " ")).to_numpy()
         return Ragged(ids.values, np.append(0, ids.bounds[ends]))
 
+    def _normalised(self, line: str) -> str:
+        if _BEYOND_SIMPLE_LATIN.search(line):
+            return self._tokenizer.normalizer.normalize_str(line)
+        return line.lower()
+
     def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         tokenize, spelling = self._tokenizer.model.tokenize, {**BYTE_SPELLING, ord(" "): None}
         return _ragged([
@@ -110,22 +118,25 @@ def encoder_for(path: str) -> Callable[[], TextEncoder]:
     return lambda: WordEncoder(definition) if by_word else TextEncoder(definition)
 
 
-def packed_ids(text: Column, path: str, appended: Sequence[int] = ()) -> Column:
-    """A text's ids with no special ones but ``appended``, as little-endian 32-bit numbers."""
+def packed_ids(text: Column, path: str, end_id: int) -> tuple[Column, np.dtype]:
+    """A text's ids and then ``end_id`` as a binary; and the narrowest type that holds any id."""
+    if end_id < 0:
+        raise ValueError("ids cannot be negative")
     make_encoder = encoder_for(path)
+    largest = max(end_id, *Tokenizer.from_file(path).get_vocab().values())
+    id_type = np.min_scalar_type(largest).newbyteorder("<")
 
     def start() -> Callable[[pa.Array], pa.Array]:
         encoder = make_encoder()
 
         def kernel(texts: pa.Array) -> pa.Array:
             ids = encoder.encode(texts)
-            ends = np.repeat(ids.bounds[1:], len(appended))
-            values = np.insert(ids.values, ends, np.tile(appended, len(ids))).astype("<u4")
-            return Ragged(values, bounds_of(ids.lengths + len(appended))).binaries()
+            ended = np.insert(ids.values.astype(id_type), ids.bounds[1:], end_id)
+            return Ragged(ended, bounds_of(ids.lengths + 1)).binaries()
 
         return kernel
 
-    return kernel_column(start, "binary", text, chunk_bytes=_CHUNK_BYTES)
+    return kernel_column(start, "binary", text, chunk_bytes=_CHUNK_BYTES), id_type
 
 
 def _reaches_beyond_a_word(added: dict) -> bool:

@@ -52,6 +52,12 @@ def test_encoding_by_word_gives_the_librarys_ids(library, encoder, texts):
     assert encoder.encode(pa.array(texts)).lists().to_pylist() == expected
 
 
+def test_every_character_of_the_fast_path(library, encoder):
+    for point in range(0x540):
+        text = f"A{chr(point)}b {chr(point)}1 !{chr(point)}"
+        assert encoder.encode(pa.array([text])).values.tolist() == library.encode(text).ids
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     path, text = queries.tokenizer_path(queries.BYTE_TOKENIZER), "two  words\n"
     found = encoder_for(path)().encode(pa.array([text])).values.tolist()
