@@ -6,6 +6,7 @@ reads them, so a lost executor costs only the work of its running tasks.
 
 import math
 import os
+import struct
 import tempfile
 from collections import defaultdict, deque
 from collections.abc import Iterator
@@ -18,6 +19,12 @@ from numpy.typing import DTypeLike
 
 from sunloam.llm.arrays import run_bounds
 
+# What an array costs beyond its items.
+_ARRAY_BYTES = 128
+
+# An extent's header: the offset of its priority's previous extent or -1, and its size in bytes.
+_EXTENT = struct.Struct("<qq")
+
 
 @dataclass(frozen=True)
 class Scratch:
@@ -76,49 +83,83 @@ class Tape:
 
 
 class SpillingQueue:
-    """A bucket priority queue of 64-bit items. Items of one priority keep their order."""
-
-    def __init__(self, scratch: Scratch):
-        self._scratch = scratch
-        self._runs: dict[int, deque[np.ndarray | range]] = defaultdict(deque)
+    """A bucket priority queue of 64-bit items.
+
+    Within a priority, pushes come out in the order they were made or, if ``stacked``, latest first.
+    When the queue outgrows its allowance, each priority's items are written as one extent. An
+    extent points to the one before it, so only one offset per priority stays in memory.
+    """
+
+    def __init__(self, scratch: Scratch, stacked: bool = False):
+        self._scratch, self._stacked = scratch, stacked
+        self._held: dict[int, deque[np.ndarray]] = defaultdict(deque)
+        self._last_extent: dict[int, int] = {}
+        self._reading: dict[int, deque[tuple[int, int]]] = {}
         self._held_bytes, self._file = 0, None
 
     def __contains__(self, priority: int) -> bool:
-        return priority in self._runs
+        return priority in self._held or self._is_on_disk(priority)
 
-    def push(self, priorities: np.ndarray, items: np.ndarray, front: bool = False) -> None:
-        """Add items that are grouped by priority, behind the waiting ones or in ``front``."""
-        spills = self._held_bytes + items.nbytes > self._scratch.allowance
-        if spills:
-            self._file = self._file or self._scratch.file()
-            written = self._file.seek(0, os.SEEK_END) // 8
-            self._file.write(np.ascontiguousarray(items))
-        else:
-            self._held_bytes += items.nbytes
+    def push(self, priorities: np.ndarray, items: np.ndarray) -> None:
+        """Add items that are grouped by their priority."""
         bounds = run_bounds(priorities)
         distinct = priorities[bounds[:-1]].tolist()
+        add = deque.appendleft if self._stacked else deque.append
         for priority, (start, end) in zip(distinct, pairwise(bounds.tolist())):
-            run = range(written + start, written + end) if spills else items[start:end].copy()
-            if front:
-                self._runs[priority].appendleft(run)
-            else:
-                self._runs[priority].append(run)
+            add(self._held[priority], items[start:end].copy())
+        self._held_bytes += items.nbytes + _ARRAY_BYTES * len(distinct)
+        if self._held_bytes > self._scratch.allowance:
+            self._spill()
 
     def pop(self, priority: int, enough: float = math.inf) -> np.ndarray:
-        """Take the first items of a priority, run by run, until there are ``enough``."""
-        waiting, taken, count = self._runs[priority], [np.empty(0, np.int64)], 0
-        while waiting and count < enough:
-            run = waiting.popleft()
-            if isinstance(run, range):
-                self._file.seek(8 * run.start)
-                run = np.frombuffer(self._file.read(8 * len(run)), np.int64)
-            else:
-                self._held_bytes -= run.nbytes
-            taken.append(run)
-            count += len(run)
-        if not waiting:
-            del self._runs[priority]
-        if not self._runs and self._file:
+        """Take the first items of a priority, piece by piece, until there are ``enough``."""
+        taken, count = [np.empty(0, np.int64)], 0
+        while priority in self and count < enough:
+            is_held = priority in self._held and (self._stacked or not self._is_on_disk(priority))
+            taken.append(self._take_held(priority) if is_held else self._read(priority))
+            count += len(taken[-1])
+        if self._file and not (self._last_extent or self._reading):
             self._file.close()
             self._file = None
         return np.concatenate(taken)
+
+    def _is_on_disk(self, priority: int) -> bool:
+        return priority in self._last_extent or priority in self._reading
+
+    def _spill(self) -> None:
+        self._file = self._file or self._scratch.file()
+        offset = self._file.seek(0, os.SEEK_END)
+        while self._held:
+            priority, runs = self._held.popitem()
+            content = b"".join(runs)
+            header = _EXTENT.pack(self._last_extent.get(priority, -1), len(content))
+            self._last_extent[priority] = offset
+            offset += self._file.write(header) + self._file.write(content)
+        self._held_bytes = 0
+
+    def _take_held(self, priority: int) -> np.ndarray:
+        items = self._held[priority].popleft()
+        self._held_bytes -= items.nbytes + _ARRAY_BYTES
+        if not self._held[priority]:
+            del self._held[priority]
+        return items
+
+    def _read(self, priority: int) -> np.ndarray:
+        """At most a block from the priority's next extent."""
+        extents = self._reading.pop(priority, None) or self._extents(priority)
+        offset, size = extents.popleft()
+        self._file.seek(offset)
+        content = self._file.read(min(size, 8 * self._scratch.block))
+        if len(content) < size:
+            extents.appendleft((offset + len(content), size - len(content)))
+        if extents:
+            self._reading[priority] = extents
+        return np.frombuffer(content, np.int64)
+
+    def _extents(self, priority: int) -> deque[tuple[int, int]]:
+        extents, offset = [], self._last_extent.pop(priority)
+        while offset >= 0:
+            start = self._file.seek(offset) + _EXTENT.size
+            offset, size = _EXTENT.unpack(self._file.read(_EXTENT.size))
+            extents.append((start, size))
+        return deque(extents if self._stacked else reversed(extents))

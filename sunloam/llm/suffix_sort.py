@@ -15,7 +15,8 @@ it. That is one symbol more than the least such value between the two suffixes t
 Queues are keyed by *pages*, ranges of symbols with a bounded number of suffixes, so that NumPy can
 work on a page at a time. The suffix array is never stored; it streams out of the last sweep. Queues
 spill to disk and each level's text is mapped from disk, so the heap stays bounded for any shard.
-The mapped texts are read at random, which is fast only while the system's file cache holds them.
+The mapped texts are read at random, which is fast only while the system's file cache holds them. A
+run of one symbol is induced a step at a time, so runs of millions are slow too.
 """
 
 from collections.abc import Iterator
@@ -92,9 +93,9 @@ class _Level:
             self.page_of[block], before = (ends - (own + 1) // 2) // size, ends[-1]
             self.crowded.update(self.page_of[block][own > 2 * size + 2].tolist())
 
-    def push(self, queue: SpillingQueue, suffixes: Suffixes, front: bool = False) -> None:
+    def push(self, queue: SpillingQueue, suffixes: Suffixes) -> None:
         pages = self.page_of.take(self.symbols.take(suffixes.positions))
-        queue.push(pages, suffixes.tuples(), front)
+        queue.push(pages, suffixes.tuples())
 
     def preceding(
         self, positions: np.ndarray, seeded: np.ndarray, down: bool
@@ -115,9 +116,9 @@ class _Sorter:
         self._index_type = np.uint32 if len(padded) < 1 << 32 else np.int64
 
     def sort(self, level: _Level) -> Iterator[Suffixes]:
-        seeds = SpillingQueue(self._scratch)
+        seeds = SpillingQueue(self._scratch, stacked=True)
         for valleys in self._sorted_valleys(level):
-            level.push(seeds, valleys.turned(), front=True)
+            level.push(seeds, valleys.turned())
         for suffixes, _ in self._induce(level, seeds, measured=True):
             yield suffixes
 
@@ -196,10 +197,10 @@ class _Sorter:
         self, level: _Level, valleys: SpillingQueue, measured: bool
     ) -> Iterator[tuple[Suffixes, np.ndarray]]:
         """Sweep up from the valleys, and down again from the suffixes that this has induced."""
-        falling = SpillingQueue(self._scratch)
+        falling = SpillingQueue(self._scratch, stacked=True)
         for (positions, shared), seeded in self._sweep(level, valleys, False, measured):
             shared[run_starts(seeded)] = _UNKNOWN
-            level.push(falling, Suffixes(positions[~seeded], shared[~seeded]).turned(), front=True)
+            level.push(falling, Suffixes(positions[~seeded], shared[~seeded]).turned())
         return self._sweep(level, falling, True, measured)
 
     def _sweep(

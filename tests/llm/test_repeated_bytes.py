@@ -1,6 +1,7 @@
 """Suffix sorting against plain sorting, and removing repeats against counting every string."""
 
 import os
+import random
 import tracemalloc
 from collections import Counter
 from hashlib import sha256
@@ -67,28 +68,33 @@ def test_suffixes_and_common_prefixes(folder, text, limit, memory):
 
 
 def test_a_shard_larger_than_memory(folder):
-    text, memory = padded(prose(1, 120_000).encode()), 1 << 20
+    words = [bytes(range(top)) * 20 for top in (10, 11, 12)]
+    text, memory = padded(b"".join(random.Random(1).choices(words, k=15_000))), 1 << 20
     seen, previous = 0, b"\xff"
     tracemalloc.start()
     try:
-        for positions, _ in sorted_suffixes(text, 200, Scratch(folder, 4 * memory)):
+        for positions, _ in sorted_suffixes(text, 200, Scratch(folder, memory)):
             first = text[positions[0] :][:50].tobytes()
             assert first <= previous
             seen, previous = seen + len(positions), first
         _, peak = tracemalloc.get_traced_memory()
     finally:
         tracemalloc.stop()
-    assert seen == len(text) - PADDING
-    assert peak < 4 * memory < 8 * seen
+    assert seen == len(text) - PADDING > 3 * memory
+    assert peak < memory
     assert os.listdir(folder) == []
 
 
-def test_the_queue_keeps_its_order_on_disk(folder):
-    queue = SpillingQueue(Scratch(folder, 250))
-    queue.push(np.array([2, 2, 1]), np.array([20, 21, 10]))
-    queue.push(np.array([1, 2]), np.array([11, 22]))
-    queue.push(np.array([2]), np.array([19]), front=True)
-    assert [queue.pop(one).tolist() for one in (1, 2, 3)] == [[10, 11], [19, 20, 21, 22], []]
+@pytest.mark.parametrize("memory", [1, 4000, 1 << 20])
+@pytest.mark.parametrize("stacked", [False, True])
+def test_the_queue_keeps_its_order_on_disk(folder, stacked, memory):
+    queue, pushes = SpillingQueue(Scratch(folder, memory), stacked), np.arange(30).reshape(5, 6)
+    for items in pushes:
+        queue.push(np.array([2, 2, 2, 2, 2, 1]), items)
+    expected = pushes[::-1] if stacked else pushes
+    assert queue.pop(1).tolist() == expected[:, 5].tolist()
+    assert [*queue.pop(2, enough=1), *queue.pop(2)] == expected[:, :5].ravel().tolist()
+    assert 2 not in queue
 
 
 @pytest.mark.parametrize(
