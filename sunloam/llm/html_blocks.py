@@ -151,7 +151,9 @@ class _Reader:
         if len(self._open) < MAX_DEPTH:
             block = Block(tag, ".".join([tag, *names[:1]]))
             outer.block.children.append(block)
-        self._open.append(_Open(tag, block, outer.furniture or bool(signs) or "hidden" in given))
+        # Some sites put the whole page in a form, or in a box that is named after its sidebar.
+        furniture = tag != "main" and (outer.furniture or bool(signs) or "hidden" in given)
+        self._open.append(_Open(tag, block, furniture))
         self._open_tags[tag] += 1
 
     def _pop(self) -> str:

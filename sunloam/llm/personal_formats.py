@@ -103,7 +103,7 @@ def _ipv4(text: str, cipher: Feistel) -> str | None:
 
 
 def _email(text: str, cipher: Feistel) -> str:
-    """Keeps the domain."""
+    """Keeps the domain, and any accented letters."""
     name, domain = text.split("@")
     return f"{_scramble(name, cipher, f'email {domain.lower()}')}@{domain}"
 
@@ -156,7 +156,7 @@ _END = r"(?![A-Za-z0-9])"
 
 # At one position, the first format that validates wins.
 FORMATS = (
-    Format("email", r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.)+[A-Za-z]{2,24}", _email),
+    Format("email", r"[A-Za-z0-9][\wÀ-ɏ.%+-]{0,63}+@(?:[\wÀ-ɏ-]{1,63}\.)+[A-Za-z]{2,24}", _email),
     Format(
         "secret",
         r"""(?i:(?:token|secret|key|password)["']? ?[=:] ?["']?[0-9a-f]{32,128})""" + _END,

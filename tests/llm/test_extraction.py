@@ -91,6 +91,7 @@ def test_the_template_is_learned_where_no_markup_names_it():
         ('<script>var t="</p>";</script><!-- <p>no --><style>p{}</style><p title="a>b">yes', "yes"),
         ("<p>cut <a href='x", "cut"),
         ("<nav>menu</nav><article></article><p>elsewhere", ""),
+        ("<form>Search<main><p>Inside a form</main></form>", "Inside a form"),
         ("<div>" * 5000 + "deep<aside>not this</aside>down", "deep\n\ndown"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
         (

@@ -29,6 +29,7 @@ VALUES = {
     "31.12.1999": "date",
     "March 15, 2020": "date",
     "Ann.Lee7@mail.example.com": "email",
+    "josé@example.com": "email",
     f'token = "{"0123abcd" * 5}': "secret",
 }
 
