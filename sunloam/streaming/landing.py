@@ -1,7 +1,7 @@
 """Reading a landing folder as a stream, and replaying a stored table through one."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -22,7 +22,7 @@ _MIN_FILES_PER_BATCH = 2
 
 
 class ForeignCheckpointError(RuntimeError):
-    """A stream's checkpoint and its tables do not belong together."""
+    """A stream's checkpoint, its source and its tables do not belong together."""
 
 
 def read_landing(
@@ -45,25 +45,37 @@ def replay(
 ) -> DataFrame:
     """An input table as a stream of about ``batches`` batches. Every run takes in what is new.
 
-    A table is streamed where it lies, and may then only gain files. But a batch is a set of whole
-    files, so a table that is a single file when its stream first starts passes through a landing
-    folder instead. The stream keeps that one source for life, however the table grows.
+    A table is streamed where it lies, and must then keep its files: rewritten ones would be counted
+    again, so they are refused. But a batch is a set of whole files, so a table that is a single
+    file when its stream first starts passes through a landing folder instead, and may also be
+    rewritten. The stream keeps that one source for life, however the table grows.
     """
     archive, home = Archive(inputs, table, schema), Folder(inputs.spark, output)
-    folder, files = archive.path, len(archive.files)
-    if home.has("replayed") or (files == 1 and not home.has("checkpoint")):
-        landing = Folder(inputs.spark, f"{output}/replayed")
-        _land_new_rows(archive, landing, Folder(inputs.spark, f"{output}/landed"), batches)
-        folder, files = landing.path, len(_data_files(landing))
-    return read_landing(inputs.spark, folder, schema, math.ceil(files / batches))
-
-
-def _land_new_rows(archive: Archive, landing: Folder, notes: Folder, batches: int) -> None:
-    """Append to the landing folder the rows that it lacks, and note that it is up to date."""
+    landing, notes = (Folder(inputs.spark, f"{output}/{name}") for name in ("replayed", "taken"))
     names = [name for name in notes.names() if name.endswith(".json")]
     noted = notes.read_json(names[-1]) if names else {"sources": [], "landed": []}
-    taken, landed = set(noted["sources"]), _data_files(landing)
-    if landed == noted["landed"] and taken <= archive.files:
+    if home.has("replayed") or (len(archive.files) == 1 and not names):
+        _land_new_rows(archive, landing, noted, batches)
+        folder, files = landing.path, _data_files(landing)
+    elif archive.files.issuperset(noted["sources"]):
+        folder, files = archive.path, archive.files
+    else:
+        raise ForeignCheckpointError(
+            f"{output} does not belong to {archive.path}, which lacks files that it has taken in: "
+            "start the stream in a new output folder"
+        )
+    note = {"sources": sorted(archive.files), "landed": _data_files(landing)}
+    if note != noted or not names:
+        notes.write_json(f"{len(names) + 1:010d}.json", note)
+    return read_landing(inputs.spark, folder, schema, math.ceil(len(files) / batches))
+
+
+def _land_new_rows(
+    archive: Archive, landing: Folder, noted: Mapping[str, list[str]], batches: int
+) -> None:
+    """Append to the landing folder the rows that it lacks."""
+    taken = set(noted["sources"])
+    if _data_files(landing) == noted["landed"] and taken <= archive.files:
         if taken == archive.files:
             return
         rows = archive.rows(archive.files - taken)
@@ -73,8 +85,6 @@ def _land_new_rows(archive: Archive, landing: Folder, notes: Folder, batches: in
         rows = rows.exceptAll(archive.spark.read.schema(rows.schema).parquet(landing.path))
     per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
     rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(landing.path)
-    note = {"sources": sorted(archive.files), "landed": _data_files(landing)}
-    notes.write_json(f"{len(names) + 1:010d}.json", note)
 
 
 def _data_files(folder: Folder) -> list[str]:

@@ -162,3 +162,16 @@ def test_a_table_and_its_checkpoint_must_belong_together(spark, small_tables, tm
         shutil.copytree(tmp_path / "whole", tmp_path / lost, ignore=shutil.ignore_patterns(lost))
         with pytest.raises(ForeignCheckpointError, match="does not belong"):
             streams.stream_land_monthly_means(spark, small_tables, f"{tmp_path}/{lost}")
+
+
+def test_a_table_that_is_streamed_in_place_may_only_gain_files(spark, small_tables, tmp_path):
+    archive = GrowingInputs(small_tables, tmp_path / "inputs", "land_grid", parts=3)
+
+    def run(*parts):
+        archive.deliver(*parts)
+        return streams.stream_land_monthly_means(spark, archive.folder, f"{tmp_path}/output")
+
+    run(0, 1)
+    assert_same(run(2), stated("land_monthly_means", small_tables))
+    with pytest.raises(ForeignCheckpointError, match="lacks files"):
+        run(0)
