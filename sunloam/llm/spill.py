@@ -23,7 +23,8 @@ from sunloam.llm.arrays import run_bounds
 _ARRAY_BYTES = 128
 
 # An extent's header: the offset of its priority's previous extent or -1, and its size in bytes.
-_EXTENT = struct.Struct("<qq")
+_HEADER = "<qq"
+_HEADER_BYTES = struct.calcsize(_HEADER)
 
 
 @dataclass(frozen=True)
@@ -132,7 +133,7 @@ class SpillingQueue:
         while self._held:
             priority, runs = self._held.popitem()
             content = b"".join(runs)
-            header = _EXTENT.pack(self._last_extent.get(priority, -1), len(content))
+            header = struct.pack(_HEADER, self._last_extent.get(priority, -1), len(content))
             self._last_extent[priority] = offset
             offset += self._file.write(header) + self._file.write(content)
         self._held_bytes = 0
@@ -159,7 +160,7 @@ class SpillingQueue:
     def _extents(self, priority: int) -> deque[tuple[int, int]]:
         extents, offset = [], self._last_extent.pop(priority)
         while offset >= 0:
-            start = self._file.seek(offset) + _EXTENT.size
-            offset, size = _EXTENT.unpack(self._file.read(_EXTENT.size))
+            start = self._file.seek(offset) + _HEADER_BYTES
+            offset, size = struct.unpack(_HEADER, self._file.read(_HEADER_BYTES))
             extents.append((start, size))
         return deque(extents if self._stacked else reversed(extents))
