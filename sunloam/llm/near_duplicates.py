@@ -4,9 +4,9 @@
    sets become one *node*, so any number of exact copies costs as much as one.
 2. Each node that shares a bucket is compared with that bucket's leader, its most central member.
    That is one comparison per member, and joins up most of a crowd of near copies.
-3. Where a bucket's members still fall into different groups, a lossless prefix filter picks the
-   pairs among them that could yet be links. So no bucket is capped, and none is expanded into all
-   its pairs.
+3. Where a bucket's other members still fall into different groups, a lossless prefix filter picks
+   the pairs among them that could yet be links. So no bucket is capped, and none is expanded into
+   all its pairs.
 
 Every link is confirmed on the full shingle sets, and groups are the connected components.
 """
@@ -116,8 +116,8 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     rows = staged(_sketches(texts, similarity).withColumn("row", F.monotonically_increasing_id()))
     worded = rows.where(F.col("n_shingles") > 0)
     nodes = staged(worded.groupBy("fingerprint").agg(F.min("row").alias("node")))
-    firsts = worded.join(nodes, F.col("row") == F.col("node"), "left_semi")
-    seats = staged(_shared_buckets(firsts.select(F.col("row").alias("node"), "buckets")))
+    firsts = worded.join(broadcast_if_small(nodes.select("node")), F.col("row") == F.col("node"))
+    seats = staged(_shared_buckets(firsts))
     seated = summary(
         seats.groupBy("node")
         .agg(F.sum("members").alias("centrality"))
@@ -125,10 +125,13 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     )
     sets = staged(_sets(texts.join(seated, list(ROW_KEY)), similarity))
 
-    roots = connected_components(_confirmed(_with_leaders(seats, seated), sets, similarity))
-    unsettled = sets.join(_in_divided_buckets(with_root(seats, roots, "node", "group")), "node")
-    further = pairs_across_groups(staged(unsettled), similarity.percent)
-    roots = connected_components(_confirmed(further, sets, similarity), roots)
+    followers = _followers(seats, seated)
+    with_leaders = followers.select("leader", "node").distinct().toDF("left", "right")
+    roots = connected_components(_confirmed(with_leaders, sets, similarity))
+    divided = summary(_in_divided_buckets(with_root(followers, roots, "node", "group")))
+    unsettled = staged(sets.join(divided, "node"))
+    further = pairs_across_groups(unsettled, similarity.percent)
+    roots = connected_components(_confirmed(further, unsettled, similarity), roots)
 
     columns = "row", "doc_id", *ROW_KEY, "n_shingles"
     grouped = worded.join(with_root(nodes, roots, "node", "group"), "fingerprint")
@@ -165,11 +168,11 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     return seats.join(summary(sizes.where(F.col("members") > 1)), "bucket")
 
 
-def _with_leaders(seats: DataFrame, seated: DataFrame) -> DataFrame:
-    """Each node with the leaders of its buckets. Central nodes sit in many large buckets."""
-    leader = F.max_by("node", F.struct("centrality", *ROW_KEY)).alias("left")
-    pairs = seats.join(summary(seats.join(seated, "node").groupBy("bucket").agg(leader)), "bucket")
-    return pairs.select("left", F.col("node").alias("right")).where("left != right").distinct()
+def _followers(seats: DataFrame, seated: DataFrame) -> DataFrame:
+    """All seats but each bucket's ``leader``, the member that sits in the most crowded buckets."""
+    leader = F.max_by("node", F.struct("centrality", *ROW_KEY)).alias("leader")
+    leaders = summary(seats.join(seated, "node").groupBy("bucket").agg(leader))
+    return seats.join(leaders, "bucket").where("node != leader")
 
 
 def _in_divided_buckets(seats: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
     """
     sized = sets.withColumn("size", F.size("items"))
     items = sized.select("node", "group", "size", F.explode("items").alias("item"))
-    shared = summary(
+    shared = staged(
         items.groupBy("item")
         .agg(F.count("*").alias("holders"), (F.min("group") < F.max("group")).alias("crosses"))
         .where("crosses")

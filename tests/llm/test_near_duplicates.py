@@ -13,10 +13,10 @@ from sunloam.llm import queries
 from sunloam.llm.arrays import Ragged
 from sunloam.llm.components import connected_components
 from sunloam.llm.min_max_hash import Banding, shingle_sets
-from sunloam.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
+from sunloam.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from sunloam.llm.prefix_filter import pairs_across_groups
 from tests.compare import assert_same
-from tests.llm.corpus import ODD_ROWS, edited, prose, words_of
+from tests.llm.corpus import DOCS, ODD_ROWS, edited, prose, words_of
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 NUMBERS = [str(number) for number in range(1000)]
@@ -69,6 +69,16 @@ def test_groups_equal_those_of_all_pairs(cluttered, groups):
     assert Counter(group_near_duplicates(cluttered(ROWS)).collect()) == Counter(expected)
 
 
+def test_links_that_bypass_every_leader_are_found(frame, groups):
+    class OneBucket(Banding):
+        def buckets(self, sets):
+            return Ragged(np.zeros(len(sets), np.int64), np.arange(len(sets) + 1))
+
+    found = group_near_duplicates(frame(DOCS, ROWS), Similarity(banding=OneBucket())).collect()
+    expected = ((doc_id, least_id(groups[at])) for at, (doc_id, _) in enumerate(ROWS))
+    assert Counter((row.doc_id, row.component_id) for row in found) == Counter(expected)
+
+
 def test_one_row_of_each_group_stays(cluttered, groups):
     expected = [
         next(ROWS[at] for at in group if ROWS[at][0] == least_id(group))
