@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from sunloam.functions.coordinates import HOME_BOX, Box
@@ -116,8 +116,10 @@ def _decoded_rows(
     size, and are neither cached nor shuffled. Blocks are dealt out if a file exceeds a core's
     share.
     """
+    largest, sizes = F.max(F.expr("time_count * lat_count * lon_count")), Observation()
+    uneven = (largest * cores(files) > F.sum("block_size")).alias("uneven")
     with cached(grid_files.packed_blocks(files, product, box)) as blocks:
-        write_table(grid_files.rejected_files(blocks), f"{output}/rejected_{product.name}_files")
-        largest = F.max(F.expr("time_count * lat_count * lon_count"))
-        uneven = blocks.agg(largest * cores(files) > F.sum("block_size")).first()[0]
-        yield grid_files.long_rows(blocks.repartition(cores(files)) if uneven else blocks, product)
+        rejected = grid_files.rejected_files(blocks.observe(sizes, uneven))
+        write_table(rejected, f"{output}/rejected_{product.name}_files")
+        dealt = blocks.repartition(cores(files)) if sizes.get["uneven"] else blocks
+        yield grid_files.long_rows(dealt, product)
