@@ -81,6 +81,15 @@ class Folder:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(f"another writer has published {self.path}/{name}")
 
+    def move_to(self, location: str) -> None:
+        """Rename the folder to a ``location`` on the same file system that doesn't exist yet."""
+        system, path = self._resolve(self.path)
+        target = system.makeQualified(self._resolve(location)[1])
+        if system.exists(target):
+            raise FileExistsError(f"{location} exists already")
+        if not (system.mkdirs(target.getParent()) and system.rename(path, target)):
+            raise OSError(f"{self.path} could not be moved to {location}")
+
     def _relative(self, uri: Column) -> Column:
         system, path = self._resolve(self.path)
         prefix = system.makeQualified(path).toUri().getPath().rstrip("/")

@@ -1,17 +1,27 @@
-"""Storing finished tables as Parquet, and reading them again."""
+"""Storing finished tables as Parquet, and reading them again.
 
-from pyspark.sql import DataFrame, SparkSession
+No table is ever deleted. One that is being replaced stays readable until its successor is whole,
+and then moves to the folder ``_replaced`` beside it, where its owner can restore or expire it.
+"""
+
+import posixpath
+import uuid
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from sunloam.functions.dates import month_label
 from sunloam.sources.folder import Folder
 from sunloam.sources.schemas import Schema, conform
 
+# Spark's readers pass over folders whose names start with an underscore.
+DRAFTS, REPLACED = "_drafts", "_replaced"
+
 
 def write_table(frame: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Store ``frame`` in place of any old table at ``path``, and return it as stored."""
-    _refuse_foreign_files(frame.sparkSession, path)
-    frame.write.mode("overwrite").options(**options).parquet(path)
+    _save(frame.write.format("parquet").options(**options), Folder(frame.sparkSession, path))
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
@@ -20,22 +30,15 @@ def write_monthly_grid(grid: DataFrame, path: str) -> DataFrame:
 
     Rebalancing by month splits a large month over many tasks and gives a small one a single file.
     """
-    _refuse_foreign_files(grid.sparkSession, path)
     by_month = grid.withColumn("month", month_label(F.col("time"))).hint("rebalance", "month")
-    (
-        by_month.sortWithinPartitions("month", "lat", "lon")
-        .write.mode("overwrite")
-        .options(compression="gzip", partitionOverwriteMode="static")
-        .partitionBy("month")
-        .parquet(path)
-    )
+    writer = by_month.sortWithinPartitions("month", "lat", "lon").write.partitionBy("month")
+    _save(writer.format("parquet").option("compression", "gzip"), Folder(grid.sparkSession, path))
     return grid.sparkSession.read.schema(by_month.schema).parquet(path).drop("month")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Store a report as CSV with a header, in place of any old one."""
-    _refuse_foreign_files(frame.sparkSession, path)
-    frame.write.mode("overwrite").csv(path, header=True)
+    _save(frame.write.format("csv").option("header", True), Folder(frame.sparkSession, path))
 
 
 def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -43,13 +46,25 @@ def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return conform(spark.read.parquet(path), schema, path)
 
 
-def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
-    """Only a table that Spark wrote may be replaced; a mistyped path must not cost other files."""
+def _save(writer: DataFrameWriter, table: Folder) -> None:
+    names = table.names()
+    if not names:
+        # Appending, unlike the default mode, accepts a folder that exists but is empty.
+        writer.mode("append").save(table.path)
+        return
+    _refuse_foreign_files(table.path, names)
+    parent, name = posixpath.split(table.path.rstrip("/"))
+    version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = Folder(table.spark, posixpath.join(parent, DRAFTS, version))
+    writer.save(draft.path)
+    table.move_to(posixpath.join(parent, REPLACED, version))
+    draft.move_to(table.path)
+    table.spark.catalog.refreshByPath(table.path)
+
+
+def _refuse_foreign_files(path: str, names: list[str]) -> None:
+    """Only a table that Spark wrote may be replaced; a mistyped path must not move other files."""
     ours = ("part-", "month=", "_SUCCESS", "_temporary", "_sunloam", ".spark-staging")
-    foreign = [
-        name
-        for name in Folder(spark, path).names()
-        if not name.startswith(ours) and not name.endswith(".draft")
-    ]
+    foreign = [name for name in names if not name.startswith(ours) and not name.endswith(".draft")]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a table")

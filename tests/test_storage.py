@@ -11,7 +11,7 @@ from sunloam import runtime
 from sunloam.sources.folder import Folder
 from sunloam.sources.inputs import Inputs, land_readings, light_pixels
 from sunloam.sources.schemas import LAND_DELIVERIES, SchemaError, conform
-from sunloam.sources.tables import write_monthly_grid, write_table
+from sunloam.sources.tables import REPLACED, write_monthly_grid, write_table
 from sunloam.sources.versioned import Delivery, VersionedTable
 from tests.compare import settings_of, stopped_at
 
@@ -44,6 +44,26 @@ def test_a_table_replaces_the_old_one(spark, tmp_path):
     assert write_table(spark.range(2), f"{tmp_path}/table").count() == 2
 
 
+def test_a_replaced_table_is_set_aside_and_may_feed_its_successor(spark, tmp_path):
+    old = write_table(spark.range(5), f"{tmp_path}/table")
+    new = write_table(old.where("id < 2"), f"{tmp_path}/table/")
+    assert sorted(new.collect()) == [(0,), (1,)]
+    (aside,) = (tmp_path / REPLACED).iterdir()
+    assert spark.read.parquet(str(aside)).count() == 5
+
+
+def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
+    write_table(spark.range(5), f"{tmp_path}/table")
+    failing = spark.range(5).where(F.assert_true(F.col("id") < 4, "a bad row").isNull())
+    with pytest.raises(Exception, match="a bad row"):
+        write_table(failing, f"{tmp_path}/table")
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 5
+
+
+def test_an_empty_folder_takes_a_table(spark, tmp_path):
+    assert write_table(spark.range(3), str(tmp_path)).count() == 3
+
+
 def test_a_folder_with_other_files_is_never_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     for target in (tmp_path, tmp_path / "notes.txt"):
