@@ -43,6 +43,9 @@ MATCH_BYTES = 200
 SHARD_BYTES = 8 << 20
 MEMORY_BYTES = 160 << 20
 
+# Names a mounted folder to spill to, for clusters whose shared folder only Spark can open.
+SPILL_FOLDER_SETTING = "spark.sunloam.spill.dir"
+
 _CHUNK_BYTES = 1 << 17
 _DIGEST = np.dtype("V16")
 _PLACE = "row_hash long, row_check int, minimiser long, start int, length int, recurs boolean"
@@ -72,11 +75,12 @@ def remove_repeated_bytes(
     table stays empty.
 
     A shard that needs more than ``memory_bytes`` spills to ``spill_folder``, a path that every
-    executor can open. It defaults to the shared folder, if that is mounted as a file system.
+    executor can open. It defaults to the setting ``spark.sunloam.spill.dir``, or else to the shared
+    folder, if that is mounted as a file system.
     """
     if not 8 <= length <= MAX_SHARED:
         raise ValueError(f"the length must be between 8 and {MAX_SHARED} bytes")
-    scratch = Scratch(spill_folder or _mounted_shared_folder(docs.sparkSession), memory_bytes)
+    scratch = Scratch(spill_folder or _default_spill_folder(docs.sparkSession), memory_bytes)
     key = row_key(id_column, text_column)
     text = F.coalesce(F.col(quoted(text_column)).cast("binary"), F.lit(b""))
     places = staged(_places_that_may_match(docs.select(*key, text.alias("text")), length))
@@ -237,8 +241,11 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     return struct_of(n_bytes=joined.lengths, n_removed=cut.n_removed, removed=cut.runs, kept=kept)
 
 
-def _mounted_shared_folder(spark: SparkSession) -> str:
-    folder = urlsplit(shared_folder(spark))
-    if folder.scheme not in ("", "file"):
-        raise ValueError("the shared folder is not a mounted path, so give a spill_folder")
-    return unquote(folder.path)
+def _default_spill_folder(spark: SparkSession) -> str:
+    location = spark.conf.get(SPILL_FOLDER_SETTING, None) or shared_folder(spark)
+    parts = urlsplit(location)
+    if parts.scheme not in ("", "file"):
+        raise ValueError(
+            f"{location} is not a mounted path: give a spill_folder or set {SPILL_FOLDER_SETTING}"
+        )
+    return unquote(parts.path) if parts.scheme else location

@@ -48,6 +48,7 @@ class Scratch:
         return (slice(at, min(at + self.block, length)) for at in range(0, length, self.block))
 
     def file(self) -> BinaryIO:
+        os.makedirs(self.folder, exist_ok=True)
         return tempfile.TemporaryFile(dir=self.folder)
 
     def zeros(self, length: int, dtype: DTypeLike) -> np.ndarray:

@@ -16,7 +16,7 @@ from hypothesis import strategies as st
 
 from sunloam.llm import queries
 from sunloam.llm.frames import staged
-from sunloam.llm.repeated_bytes import remove_repeated_bytes
+from sunloam.llm.repeated_bytes import SPILL_FOLDER_SETTING, remove_repeated_bytes
 from sunloam.llm.spill import Scratch, SpillingQueue
 from sunloam.llm.suffix_sort import PADDING, sorted_suffixes
 from tests.compare import count, executed, settings_of
@@ -134,6 +134,14 @@ def test_a_remote_shared_folder_needs_a_spill_folder():
         remove_repeated_bytes(docs)
 
 
+def test_a_setting_names_the_spill_folder(spark, frame, tmp_path):
+    spills, docs = tmp_path / "spills #1", frame(DOCS, [(1, PASSAGE), (2, PASSAGE)])
+    with settings_of(spark, {SPILL_FOLDER_SETTING: str(spills)}):
+        found = remove_repeated_bytes(docs, memory_bytes=4000).collect()
+    assert [row.kept for row in found] == [b"", b""]
+    assert os.listdir(spills) == []
+
+
 def test_the_query_reports_counts_and_digests(spark, small_tables):
     docs = pq.read_table(f"{small_tables}/documents.parquet").to_pydict()
     texts, expected = [text.encode() for text in docs["text"]], []
