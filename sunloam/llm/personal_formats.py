@@ -5,9 +5,10 @@ A rewrite takes the matched text and a cipher. It returns a valid value with the
 one value gets one pseudonym however it is written.
 """
 
+import ipaddress
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -15,14 +16,31 @@ from sunloam.llm.feistel import Feistel
 
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
-MONTHS = (
+# The names of the months, in the languages whose dates are found.
+ENGLISH = (
     "January", "February", "March", "April", "May", "June",
     "July", "August", "September", "October", "November", "December",
 )
+ENGLISH_SHORT = tuple(name[:3] for name in ENGLISH)
+GERMAN = (
+    "Januar", "Februar", "März", "April", "Mai", "Juni",
+    "Juli", "August", "September", "Oktober", "November", "Dezember",
+)
+FRENCH = (
+    "janvier", "février", "mars", "avril", "mai", "juin",
+    "juillet", "août", "septembre", "octobre", "novembre", "décembre",
+)
+SPANISH = (
+    "enero", "febrero", "marzo", "abril", "mayo", "junio",
+    "julio", "agosto", "septiembre", "octubre", "noviembre", "diciembre",
+)
 
 # The values of an IPv4 octet that has one, two or three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 
+# The values of an IPv6 group that has one to four digits after its leading zeros.
+_GROUPS = {digits: range(16 ** (digits - 1), 16**digits) for digits in range(1, 5)}
+
 _VALID_SSN = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")
 
 # Calling codes: 1 and 7, then those of two digits. All others have three.
@@ -30,6 +48,12 @@ _CALLING_CODE = re.compile(
     r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})|1[ .-]|"
 )
 
+_END = r"(?![A-Za-z0-9])"
+_HEX = "[0-9A-Fa-f]"
+
+# The first group of a public or local IPv6 address, which tells it from a time or a name in code.
+_IPV6_START = rf"(?:[23]{_HEX}|[Ff][C-Ec-e]){_HEX}{{2}}"
+
 
 class Format(NamedTuple):
     kind: str
@@ -93,13 +117,33 @@ def _phone(text: str, cipher: Feistel) -> str | None:
     return code + _scramble(text[len(code) :], cipher, "phone")
 
 
+def _within_ranges(fields: Sequence[tuple[int, range]], cipher: Feistel, tweak: str) -> list[int]:
+    """Permute some values as one number. Each stays in the range that comes with it."""
+    digits = [allowed.index(value) for value, allowed in fields]
+    digits = cipher.permute_digits(digits, [len(allowed) for _, allowed in fields], tweak)
+    return [allowed[digit] for digit, (_, allowed) in zip(digits, fields)]
+
+
 def _ipv4(text: str, cipher: Feistel) -> str | None:
     octets = [(int(octet), _OCTETS[len(octet)]) for octet in text.split(".")]
     if not all(value in allowed for value, allowed in octets):
         return None
-    digits = [allowed.index(value) for value, allowed in octets]
-    digits = cipher.permute_digits(digits, [len(allowed) for _, allowed in octets], "ipv4")
-    return ".".join(str(allowed[digit]) for digit, (_, allowed) in zip(digits, octets))
+    return ".".join(map(str, _within_ranges(octets, cipher, "ipv4")))
+
+
+def _ipv6(text: str, cipher: Feistel) -> str | None:
+    """Keeps the first group and all leading zeros, so that short and full notations agree."""
+    try:
+        ipaddress.IPv6Address(text)
+    except ValueError:
+        return None
+    parts = re.split(r"([^:0][^:]*)", text[4:])
+    groups = [(int(group, 16), _GROUPS[len(group)]) for group in parts[1::2]]
+    if not groups:
+        return None
+    style = "X" if text.isupper() else "x"
+    parts[1::2] = [format(group, style) for group in _within_ranges(groups, cipher, "ipv6")]
+    return text[:4] + "".join(parts)
 
 
 def _email(text: str, cipher: Feistel) -> str:
@@ -116,18 +160,18 @@ def _secret(text: str, cipher: Feistel) -> str:
     return name + (permuted.upper() if value.isupper() else permuted)
 
 
-def _date(*orders: str) -> Callable[[str, Feistel], str | None]:
+def _date(*orders: str, months: Sequence[str] = ()) -> Callable[[str, Feistel], str | None]:
     """A rewrite for dates whose fields stand in the first of these orders that makes a date."""
 
     def rewrite(text: str, cipher: Feistel) -> str | None:
-        parts = re.split(r"(\w+)", text)
+        parts = re.split(r"(\d+|\w{3,})", text)
         for order in orders:
             fields = dict(zip(order, parts[1::2]))
-            day = _ordinal(fields)
+            day = _ordinal(fields, months)
             if day is None or not FIRST_DAY <= day <= LAST_DAY:
                 continue
             day = FIRST_DAY + cipher.permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
-            written = _date_fields(date.fromordinal(day), fields)
+            written = _date_fields(date.fromordinal(day), fields, months)
             parts[1::2] = [written[field] for field in order]
             return "".join(parts)
         return None
@@ -135,24 +179,26 @@ def _date(*orders: str) -> Callable[[str, Feistel], str | None]:
     return rewrite
 
 
-def _ordinal(fields: dict[str, str]) -> int | None:
-    month = MONTHS.index(fields["m"]) + 1 if fields["m"] in MONTHS else int(fields["m"])
+def _ordinal(fields: dict[str, str], months: Sequence[str]) -> int | None:
+    month = months.index(fields["m"]) + 1 if months else int(fields["m"])
     try:
         return date(int(fields["y"]), month, int(fields["d"])).toordinal()
     except ValueError:
         return None
 
 
-def _date_fields(day: date, like: dict[str, str]) -> dict[str, str]:
-    named = like["m"] in MONTHS
-    padded = like["d"].startswith("0") if named else len(like["d"]) == len(like["m"]) == 2
+def _date_fields(day: date, like: dict[str, str], months: Sequence[str]) -> dict[str, str]:
+    padded = like["d"].startswith("0") if months else len(like["d"]) == len(like["m"]) == 2
     width = 2 if padded else 1
-    month = MONTHS[day.month - 1] if named else f"{day.month:0{width}}"
+    month = months[day.month - 1] if months else f"{day.month:0{width}}"
     return {"y": str(day.year), "m": month, "d": f"{day.day:0{width}}"}
 
 
-_MONTH = f"(?:{'|'.join(MONTHS)})"
-_END = r"(?![A-Za-z0-9])"
+def _named_date(layout: str, order: str, months: Sequence[str]) -> Format:
+    """The format of dates that have one of these ``months`` where the layout says ``MONTH``."""
+    pattern = layout.replace("MONTH", f"(?:{'|'.join(months)})")
+    return Format("date", pattern + _END, _date(order, months=months))
+
 
 # At one position, the first format that validates wins.
 FORMATS = (
@@ -170,9 +216,15 @@ FORMATS = (
     Format("phone", r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}" + _END, _phone),
     Format("phone", r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d(?![./-]\d)" + _END, _phone),
     Format("ipv4", r"(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)" + _END, _ipv4),
+    Format("ipv6", rf"(?<!{_HEX}{{4}}:){_IPV6_START}(?:::?{_HEX}{{1,4}}){{1,8}}+" + _END, _ipv6),
     Format("date", r"\d{4}[-/]\d\d[-/]\d\d(?:(?=T\d)|" + _END + ")", _date("ymd")),
     Format("date", r"\d\d?\.\d\d?\.\d{4}" + _END, _date("dmy")),
     Format("date", r"\d\d?/\d\d?/\d{4}" + _END, _date("mdy", "dmy")),
-    Format("date", rf"\d\d? {_MONTH} \d{{4}}" + _END, _date("dmy")),
-    Format("date", rf"{_MONTH} \d\d?, \d{{4}}" + _END, _date("mdy")),
+    _named_date(r"\d\d? MONTH \d{4}", "dmy", ENGLISH),
+    _named_date(r"MONTH \d\d?,? \d{4}", "mdy", ENGLISH),
+    _named_date(r"\d\d?[ /-]MONTH[ /-]\d{4}", "dmy", ENGLISH_SHORT),
+    _named_date(r"MONTH\.? \d\d?,? \d{4}", "mdy", ENGLISH_SHORT),
+    _named_date(r"\d\d?\. MONTH \d{4}", "dmy", GERMAN),
+    _named_date(r"\d\d? MONTH \d{4}", "dmy", FRENCH),
+    _named_date(r"\d\d? de MONTH de \d{4}", "dmy", SPANISH),
 )

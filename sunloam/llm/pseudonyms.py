@@ -76,7 +76,7 @@ def pseudonymise(
 ) -> DataFrame:
     """Replace the personal data in each text, and list the replacements in ``spans_column``.
 
-    Card numbers, IBANs, social security numbers, phone numbers, IPv4 addresses and dates from 1900
+    Card numbers, IBANs, social security numbers, phone numbers, IP addresses and dates from 1900
     to 2099 are replaced only if they are valid, and stay valid. So are the names in e-mail
     addresses and hexadecimal secrets. An entry of the list has the ``kind``, and the ``start`` and
     ``end`` in code points of the new text.
@@ -94,7 +94,8 @@ def restore(
     """Undo ``pseudonymise``, given its key and kinds.
 
     The result is exact wherever a pseudonym can be read in only one way. A date may gain or lose
-    leading zeros, and one with slashes is read month first if it can be.
+    leading zeros, one with slashes is read month first if it can be, and ``May`` is read as a full
+    name if it can be. Hexadecimal digits may lose their upper case.
     """
     return _rewritten(docs, Rewriter(Feistel(key, inverse=True), kinds), text_column, None)
 

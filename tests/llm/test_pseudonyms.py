@@ -2,13 +2,14 @@
 
 import ipaddress
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from sunloam.llm import queries
 from sunloam.llm.feistel import Feistel
+from sunloam.llm.personal_formats import ENGLISH_SHORT, FRENCH, GERMAN, SPANISH
 from sunloam.llm.pseudonyms import Rewriter, pseudonymise, restore
 from tests.llm.corpus import ODD_ROWS
 
@@ -83,6 +84,35 @@ def test_one_value_has_one_pseudonym_however_it_is_written():
     assert len(days) == 1
 
 
+@pytest.mark.parametrize(
+    ("notation", "months"),
+    [
+        ("{d}-{m}-{y}", ENGLISH_SHORT),
+        ("{m}. {d}, {y}", ENGLISH_SHORT),
+        ("{d}. {m} {y}", GERMAN),
+        ("{d} {m} {y}", FRENCH),
+        ("{d} de {m} de {y}", SPANISH),
+    ],
+)
+def test_a_spelled_date_keeps_its_language_and_moves_like_any_other(notation, months):
+    def spelled(day):
+        return notation.format(d=day.day, m=months[day.month - 1], y=day.year)
+
+    for day in (date(1984, month, 2 * month) for month in range(1, 13)):
+        pseudonym = masked(spelled(day))
+        assert pseudonym == spelled(date.fromisoformat(masked(day.isoformat())))
+        assert masked(pseudonym, inverse=True) == spelled(day)
+
+
+@pytest.mark.parametrize("text", ["2001:db8::8a2e:370:7334", "fe80::1", "2001:db8:1:2:3:4:5:ab00"])
+def test_an_ipv6_address_has_one_pseudonym_in_every_notation(text):
+    address, pseudonym = ipaddress.IPv6Address(text), masked(text)
+    assert pseudonym != text and len(pseudonym) == len(text)
+    assert masked(f"[{text}]:443") == f"[{pseudonym}]:443"
+    assert masked(address.exploded.upper()) == ipaddress.IPv6Address(pseudonym).exploded.upper()
+    assert masked(pseudonym, inverse=True) == text
+
+
 def test_neighbouring_values_are_all_found():
     values = ["2020", "4111 1111 1111 1111", "+1 (555) 555-0123", "4111111111111111", "192.0.2.44"]
     assert masked(" ".join(values)) == " ".join(map(masked, values))
@@ -94,6 +124,7 @@ def test_neighbouring_values_are_all_found():
         "4111111111111112", "DE88370400440532013000", "666-45-6789", "256.1.1.1", "1.2.3.4.5",
         "2023-02-29", "1850-01-01", "version 3.1", "id4111111111111111", "0.4111111111111111",
         "+5 apples", "a@b", "9" * 5000, "a." * 5000,
+        "30. Februar 2020", "2020:12:31", "face::add", "2001::0", "2001:" * 5000,
     ],
     ids=lambda text: text[:24],
 )
