@@ -1,7 +1,8 @@
 """Reading HTML, however untidy, as a well-nested stream of block tags and texts.
 
-Inline markup is dissolved into the text around it. Scripts, styles and comments are skipped. Parts
-that declare themselves furniture, such as menus or adverts, are kept but marked.
+Inline markup is dissolved into the text around it. Scripts, styles, comments, controls, icons and
+inline adverts are skipped, and the text around them stays one block. Blocks that declare themselves
+furniture, such as menus or sidebars, are kept but marked.
 """
 
 import html
@@ -12,9 +13,7 @@ from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
-FURNITURE_TAGS = frozenset(
-    "nav menu header footer aside form dialog button select noscript template svg".split()
-)
+FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | frozenset(
     "main article section div center address hgroup figure figcaption details summary fieldset "
     "ul ol li dl dt dd table caption thead tbody tfoot tr th td".split()
@@ -23,12 +22,21 @@ BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | frozenset(
 # Elements whose content is not markup and is not shown as text.
 RAW_TAGS = frozenset("script style title textarea iframe".split())
 
-# The words in a class, id or role that name furniture.
-FURNITURE_WORDS = frozenset(
+# Elements that may stand within a sentence, but whose content is no part of it.
+EMBEDDED_TAGS = frozenset("button select svg noscript template video audio canvas object".split())
+
+# Elements that have neither content nor an end tag.
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+
+# Elements that span the page, whatever their attributes say.
+PAGE_TAGS = frozenset("html head body".split())
+
+# The words in a class, id or role that name adverts, and furniture of any kind.
+ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo".split())
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer "
     "contentinfo sidebar complementary related cookie cookies consent notice alert popup modal "
-    "newsletter subscribe ad ads advert adverts advertisement sponsor sponsored promo share social "
-    "comment comments".split()
+    "newsletter subscribe share social comment comments".split()
 )
 
 # The open elements that a start tag ends.
@@ -51,7 +59,12 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}\b[^>]*+>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
-_NAME_WORD = re.compile(r"(?:has|no|with|tag|category)-\S*|[a-z]+")
+_NOT_DISPLAYED = re.compile(r"display\s*+:\s*+none")
+
+# Names such as "has-sidebar" or "comments-open" only describe a part, and so are not split.
+_NAME_WORD = re.compile(
+    r"(?:has|no|with|tag|category)-\S*|[a-z]++(?:-(?:open|free|enabled|disabled)\b)?"
+)
 
 
 class Text(NamedTuple):
@@ -77,7 +90,14 @@ class Block:
 class _Open(NamedTuple):
     tag: str
     block: Block
-    furniture: bool
+    furniture: frozenset[str]
+
+
+class _Skipped(NamedTuple):
+    """An inline element that is being passed over, and the open tags from its own inward."""
+
+    tag: str
+    open_tags: Counter[str]
 
 
 def read_blocks(page: str) -> Block:
@@ -92,7 +112,7 @@ def read_blocks(page: str) -> Block:
             reader.end(tag)
         elif tag in RAW_TAGS:
             position = _RAW_ENDS[tag].search(page, position).end()
-        else:
+        elif tag:
             reader.start(tag, attributes)
     reader.text(page[position:])
     reader.end_text()
@@ -102,22 +122,27 @@ def read_blocks(page: str) -> Block:
 class _Reader:
     def __init__(self) -> None:
         self.root = Block("body", "body")
-        self._open, self._open_tags = [_Open("body", self.root, False)], Counter()
+        self._open, self._open_tags = [_Open("body", self.root, frozenset())], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
+        self._skipped: _Skipped | None = None
 
     def text(self, raw: str) -> None:
-        if raw:
+        if raw and not self._skipped:
             self._pieces.append(_unescaped(raw))
             self._link_chars += len(self._pieces[-1].strip()) if self._in_link else 0
 
     def start(self, tag: str, attributes: str) -> None:
-        if tag in BLOCK_TAGS:
+        if self._skipped and self._skipped.tag not in EMBEDDED_TAGS and self._ends_block(tag):
+            self._skipped = None
+        if self._skipped:
+            self._skipped.open_tags[tag] += _has_content(tag, attributes)
+        elif tag in BLOCK_TAGS:
             self.end_text()
-            while self._open[-1].tag == "p" or self._open[-1].tag in _ENDED_BY.get(tag, ()):
+            while self._ends_block(tag):
                 self._pop()
             self._push(tag, attributes)
-            if tag == "svg" and attributes.endswith("/"):
-                self._pop()
+        elif _has_content(tag, attributes) and _is_unread(tag, attributes):
+            self._skipped = _Skipped(tag, Counter([tag]))
         elif tag == "a":
             self._in_link = True
         elif tag == "br":
@@ -126,6 +151,8 @@ class _Reader:
             self.end_text()
 
     def end(self, tag: str) -> None:
+        if self._skipped and self._skips_end(tag):
+            return
         if tag == "a" or tag in BLOCK_TAGS:
             self._in_link = False
         if tag in BLOCK_TAGS:
@@ -140,10 +167,25 @@ class _Reader:
             inner.block.children.append(Text(label, text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
+    def _ends_block(self, tag: str) -> bool:
+        """Whether a start tag ends the innermost open block."""
+        inner = self._open[-1].tag
+        return tag in BLOCK_TAGS and (inner == "p" or inner in _ENDED_BY.get(tag, ()))
+
+    def _skips_end(self, tag: str) -> bool:
+        """Whether an end tag is skipped too. That of a block around the skipped element is not."""
+        own, open_tags = self._skipped
+        around = not open_tags[tag] and self._open_tags[tag] > 0
+        open_tags[tag] = max(open_tags[tag] - 1, 0)
+        if around or not open_tags[own]:
+            self._skipped = None
+        return not around
+
     def _push(self, tag: str, attributes: str) -> None:
-        given = dict(_ATTRIBUTE.findall(attributes.lower()))
-        names = _NAME_WORD.findall(" ".join(given.get(key, "") for key in ("class", "id", "role")))
+        names, hidden = _declared(attributes)
         signs = FURNITURE_WORDS.intersection(names) | (FURNITURE_TAGS & {tag})
+        if hidden:
+            signs |= {"hidden"}
         if self._open_tags["article"]:
             signs -= {"header"}
         outer = self._open[-1]
@@ -152,7 +194,9 @@ class _Reader:
             block = Block(tag, ".".join([tag, *names[:1]]))
             outer.block.children.append(block)
         # Some sites put the whole page in a form, or in a box that is named after its sidebar.
-        furniture = tag != "main" and (outer.furniture or bool(signs) or "hidden" in given)
+        furniture = outer.furniture | signs
+        if tag == "main" or (tag == "article" and furniture == {"form"}):
+            furniture = frozenset()
         self._open.append(_Open(tag, block, furniture))
         self._open_tags[tag] += 1
 
@@ -162,6 +206,25 @@ class _Reader:
         return tag
 
 
+def _declared(attributes: str) -> tuple[list[str], bool]:
+    """The words in an element's class, id and role, and whether it is hidden."""
+    if not attributes:
+        return [], False
+    given = dict(_ATTRIBUTE.findall(attributes.lower()))
+    names = _NAME_WORD.findall(" ".join(given.get(key, "") for key in ("class", "id", "role")))
+    return names, "hidden" in given or bool(_NOT_DISPLAYED.search(given.get("style", "")))
+
+
+def _has_content(tag: str, attributes: str) -> bool:
+    return tag not in VOID_TAGS and not attributes.endswith("/")
+
+
+def _is_unread(tag: str, attributes: str) -> bool:
+    """Whether an inline element is embedded, hidden or an advert."""
+    names, hidden = _declared("" if tag in PAGE_TAGS else attributes)
+    return tag in EMBEDDED_TAGS or hidden or not ADVERT_WORDS.isdisjoint(names)
+
+
 def _unescaped(raw: str) -> str:
     """Decode character references. Absurdly long numbers, which ``int`` refuses, are invalid."""
     return html.unescape(re.sub(r"&#\d{100,}", "&#0", raw)) if "&" in raw else raw

@@ -92,6 +92,14 @@ def test_the_template_is_learned_where_no_markup_names_it():
         ("<p>cut <a href='x", "cut"),
         ("<nav>menu</nav><article></article><p>elsewhere", ""),
         ("<form>Search<main><p>Inside a form</main></form>", "Inside a form"),
+        ("<form>Search<article><p>Inside a form</article></form>", "Inside a form"),
+        ("<p>one <svg><svg/><text>icon</text></svg> <button>Go</button> block", "one block"),
+        ("<p>a <noscript><p>Enable scripts</p></noscript>b<video>No player</video>", "a b"),
+        ("<p>a <span class=ad>Buy <span>it</span> now</span>b <img class=ad>c", "a b c"),
+        ("<p>a<span hidden>never closed<p>b<i class=promo>nor this</p>c", "a\n\nb\n\nc"),
+        ("<pre>x <span class=comment># code</span></pre>", "x # code"),
+        ("<body class=ads><div style='display: none'>unseen</div><p>seen", "seen"),
+        ("<article class='post comments-open ad-free'><p>Text</article>", "Text"),
         ("<div>" * 5000 + "deep<aside>not this</aside>down", "deep\n\ndown"),
         (f"<p>&#{'9' * 5000};", "\ufffd"),
         (
