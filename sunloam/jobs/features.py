@@ -8,7 +8,6 @@ from sunloam.functions.coordinates import HOME_BOX, Box
 from sunloam.operators.grid import GapRule
 from sunloam.operators.profile import shape
 from sunloam.plans import climate, crops, matrix, solar
-from sunloam.runtime import checkpoint
 from sunloam.sources import schemas
 from sunloam.sources.folder import Folder
 from sunloam.sources.tables import read_table, write_monthly_grid, write_table
@@ -77,8 +76,6 @@ def store_matrix(
     target = Folder(solar_table.sparkSession, f"{output}/{MATRIX}")
     if pairing.has_unique_keys:
         ordered = matrix.merge_sorted(solar_table, climate_table, pairing)
-        # A repeated key shows only in the last stage, which must not cost an old matrix.
-        ordered = checkpoint(ordered) if target.names() else ordered
     else:
         ordered = matrix.fill_and_sort(matrix.pair_rows(solar_table, climate_table, pairing))
     counts = Observation()
