@@ -3,7 +3,8 @@
 An edit spoils at most q of a passage's q-grams. A match of n characters with at most k edits
 therefore shares at least n + 1 - q(k + 1) of them (Jokinen and Ukkonen 1991), and they lie on k + 1
 neighbouring diagonals. Diagonals are grouped into bands that overlap by k, so some band holds the
-whole match (Rasmussen, Stoye and Myers 2006). Only bands that reach the count are aligned.
+whole match (Rasmussen, Stoye and Myers 2006). The count slides along each band, so that a passage
+is judged at every start, and only passages that reach it are aligned.
 """
 
 from dataclasses import dataclass
@@ -19,7 +20,6 @@ from sunloam.llm.arrays import (
     portions,
     ranges,
     row_at,
-    run_bounds,
     run_starts,
     split_words,
 )
@@ -30,29 +30,37 @@ _GAP = 0x110000
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MAX_TABLE_BITS = 23
 _HITS_AT_ONCE = 1 << 20
-_BANDS_AT_ONCE = 1 << 13
+_PASSAGES_AT_ONCE = 1 << 12
+_PRUNE_EVERY = 8
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """What counts as a quotation of an item, once both are lower-cased and single-spaced.
 
-    An item is cut into passages of ``passage_chars`` that overlap by half; a shorter item is one
-    passage. A text quotes the item if some part of it differs from one passage by edits of at most
-    ``edit_percent`` of the passage's length. Items under ``min_chars`` would be met by chance, and
-    are never found.
+    A passage is any stretch of ``passage_chars`` or of ``excerpt_chars`` in an item, wherever it
+    starts, or all of a shorter item. A text quotes the item if some part of it differs from one
+    passage by edits of at most ``edit_percent`` of the passage's length. Items under ``min_chars``
+    would be met by chance, and are never found.
     """
 
     edit_percent: int = 10
     passage_chars: int = 100
     min_chars: int = 30
     q: int = 7
+    excerpt_chars: int = 50
 
     def __post_init__(self) -> None:
         lengths = np.arange(self.min_chars, self.passage_chars + 1)
         if not len(lengths) or self.shared_grams(lengths).min() < 1:
             raise ValueError("a match might share no q-gram: lower q or edit_percent")
 
+    @property
+    def widths(self) -> list[int]:
+        """The lengths of passages, longest first. None is shorter than ``min_chars``."""
+        excerpt = min(max(self.excerpt_chars, self.min_chars), self.passage_chars)
+        return sorted({self.passage_chars, excerpt}, reverse=True)
+
     def edits(self, length: np.ndarray | int) -> np.ndarray | int:
         return length * self.edit_percent // 100
 
@@ -70,7 +78,7 @@ def normalised(texts: pa.Array) -> Ragged:
 
 
 class PassageIndex:
-    """The q-grams of all passages of some items, in a hash table."""
+    """The q-grams of some items, each once, in a hash table."""
 
     def __init__(self, items: pa.Array, tolerance: Tolerance):
         self._tolerance, self._width = tolerance, tolerance.passage_chars
@@ -78,27 +86,24 @@ class PassageIndex:
         self._stride = 3 * self._overlap + 2
 
         points = normalised(items)
-        step = max(self._width // 2, 1)
-        spare = np.maximum(points.lengths - self._width, 0)
-        counts = np.where(points.lengths >= tolerance.min_chars, 1 - (-spare // step), 0)
-        self._items = np.repeat(np.arange(len(points)), counts)
-        self._lengths = np.minimum(points.lengths, self._width)[self._items]
-        within = np.minimum(step * ranges(0, counts), spare[self._items])
-        starts = points.bounds[self._items] + within
-        padded = np.pad(points.values, (0, self._width))
-        self._passages = sliding_window_view(padded, self._width)[starts]
-
-        grams = self._lengths - tolerance.q + 1
+        self._bounds, self._owners = points.bounds, points.owners()
+        self._points = np.pad(points.values, (0, self._width))
+        self._lengths = points.lengths
+        self._indexed = points.lengths >= tolerance.min_chars
+
+        grams = np.where(self._indexed, points.lengths - tolerance.q + 1, 0)
         self._bits = min(int(grams.sum()).bit_length() + 5, _MAX_TABLE_BITS)
-        slots = self._slots(padded)[ranges(starts, grams)]
-        order = np.argsort(slots)
+        positions = ranges(points.bounds[:-1], grams)
+        slots = self._slots(self._points)[positions]
         self._entries = bounds_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
         self._used = np.diff(self._entries) > 0
-        self._entry_passages = np.repeat(np.arange(len(grams), dtype=np.int32), grams)[order]
-        self._entry_offsets = ranges(0, grams).astype(np.int32)[order]
+        self._entry_positions = positions[np.argsort(slots)]
 
     def matches(self, texts: pa.Array) -> np.ndarray:
-        """Rows of text, item and fewest edits, sorted, for every text that quotes an item."""
+        """Rows of text, item and fewest edits, sorted, for every text that quotes an item.
+
+        The edits are those of the best passage among the longest that the text quotes.
+        """
         points = normalised(texts)
         gap, margin = self._overlap + 1, 2 * (self._width + self._stride + self._overlap)
         apart = np.insert(points.values, np.repeat(points.bounds[1:], gap), _GAP)
@@ -109,17 +114,18 @@ class PassageIndex:
         places = margin + np.flatnonzero(self._used[slots[margin : margin + len(apart)]])
         firsts = self._entries[slots[places]]
         counts = self._entries[slots[places] + 1] - firsts
-        found = [np.empty((0, 3), np.int64)]
+        found = [np.empty((0, 4), np.int64)]
         for stretch in portions(counts, _HITS_AT_ONCE):
             stretch = slice(stretch.start, stretch.stop + self._width + self._overlap)
-            bands = self._full_bands(places[stretch], firsts[stretch], counts[stretch])
-            for first in range(0, len(bands), _BANDS_AT_ONCE):
-                band, passage = np.divmod(bands[first : first + _BANDS_AT_ONCE], len(self._items))
-                edits, ends = self._align(text, band * self._stride, passage)
-                rows = np.column_stack([row_at(text_starts, ends - 1), self._items[passage], edits])
-                found.append(rows[edits <= self._tolerance.edits(self._lengths[passage])])
-        rows = np.unique(np.concatenate(found), axis=0)
-        return rows[run_starts(rows[:, 0]) | run_starts(rows[:, 1])]
+            hits = self._hits(places[stretch], firsts[stretch], counts[stretch])
+            for rank, width in enumerate(self._tolerance.widths):
+                passages = self._full_passages(hits, width)
+                for first in range(0, len(passages), _PASSAGES_AT_ONCE):
+                    some = passages[first : first + _PASSAGES_AT_ONCE]
+                    ends, items, edits = self._align(text, some, width).T
+                    rows = row_at(text_starts, ends - 1), items, np.full_like(items, rank), edits
+                    found.append(_best(np.column_stack(rows)))
+        return _best(np.concatenate(found))[:, [0, 1, 3]]
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
         """Each q-gram's place in the table. Sharing a place can only raise a band's count."""
@@ -130,35 +136,67 @@ class PassageIndex:
             hashes *= _MULTIPLIER
         return hashes >> (32 - self._bits)
 
-    def _full_bands(self, places: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """``band * passages + passage`` for each band that holds enough of a passage's q-grams."""
-        entries = ranges(firsts, counts)
-        offsets = self._entry_offsets[entries]
-        diagonals = np.repeat(places, counts) - offsets
+    def _hits(self, places: np.ndarray, firsts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """``band * points + position``, sorted, for each q-gram of the items that a band holds."""
+        positions = self._entry_positions[ranges(firsts, counts)]
+        diagonals = np.repeat(places, counts) - positions
         bands = diagonals // self._stride
-        hits = (bands * len(self._items) + self._entry_passages[entries]) * self._width + offsets
+        hits = bands * len(self._points) + positions
         in_band_before = hits[diagonals - bands * self._stride < self._overlap]
-        hits = np.concatenate([hits, in_band_before - len(self._items) * self._width])
+        hits = np.concatenate([hits, in_band_before - len(self._points)])
         hits.sort()
-        cells = hits[run_starts(hits)] // self._width
-        bounds = run_bounds(cells)
-        needed = self._tolerance.shared_grams(self._lengths)
-        likely = np.flatnonzero(np.diff(bounds) >= needed.min())
-        cells, shared = cells[bounds[likely]], bounds[likely + 1] - bounds[likely]
-        return cells[shared >= needed[cells % len(self._items)]]
-
-    def _align(
-        self, text: np.ndarray, starts: np.ndarray, passages: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The fewest edits within each band, and where in the text that alignment ends."""
-        diagonals = np.arange(self._stride + self._overlap, dtype=np.int32)
-        regions = sliding_window_view(text, self._width + len(diagonals))[starts]
-        sought, lengths = self._passages[passages], self._lengths[passages]
-        costs = np.zeros((len(starts), len(diagonals)), np.int32)
-        final = costs.copy()
-        for at in range(lengths.max()):
-            row = costs + (regions[:, at : at + len(diagonals)] != sought[:, at, None])
-            np.minimum(row[:, :-1], costs[:, 1:] + 1, out=row[:, :-1])
-            costs = np.minimum.accumulate(row - diagonals, axis=1) + diagonals
-            np.copyto(final, costs, where=(lengths == at + 1)[:, None])
-        return final.min(axis=1), starts + lengths + final.argmin(axis=1)
+        return hits[run_starts(hits)]
+
+    def _full_passages(self, hits: np.ndarray, width: int) -> np.ndarray:
+        """``band * points + start`` for each passage with enough of its q-grams in a band.
+
+        Each hit stands for the passages in which it is the first.
+        """
+        lengths = np.minimum(self._lengths, width)
+        needed = self._tolerance.shared_grams(lengths)
+        reached = hits[needed[self._indexed].min() - 1 :]
+        first = np.flatnonzero(reached - hits[: len(reached)] <= width - self._tolerance.q)
+        positions = hits[first] % len(self._points)
+        items, origins = self._owners[positions], hits[first] - positions
+        last = first + needed[items] - 1
+        earliest = np.maximum.reduce([
+            hits.take(last, mode="clip") + self._tolerance.q - lengths[items],
+            np.where(first > 0, hits[first - 1] + 1, origins),
+            origins + self._bounds[items],
+        ])
+        latest = np.minimum(hits[first], origins + self._bounds[items + 1] - lengths[items])
+        return ranges(earliest, np.maximum(latest + 1 - earliest, 0) * (last < len(hits)))
+
+    def _align(self, text: np.ndarray, passages: np.ndarray, width: int) -> np.ndarray:
+        """Rows of end in the text, item and fewest edits, for passages that match in their band."""
+        bands, starts = np.divmod(passages, len(self._points))
+        places, items = bands * self._stride + starts, self._owners[starts]
+        lengths = np.minimum(self._lengths[items], width)
+        allowed, diagonals = self._tolerance.edits(lengths), self._stride + self._overlap
+        regions = sliding_window_view(text, width + diagonals)[places].T.copy()
+        costs = np.zeros((diagonals, len(starts)), np.min_scalar_type(width + diagonals))
+        shifts = [1 << power for power in range(int(allowed.max()).bit_length())]
+        live, found = np.arange(len(starts)), [np.empty((0, 3), np.int64)]
+        for at in range(width):
+            row = costs + (regions[:diagonals] != self._points[starts[live] + at])
+            np.minimum(row[:-1], costs[1:] + 1, out=row[:-1])
+            # Doubling shifts add up to every run of insertions that a match can afford.
+            for shift in shifts:
+                np.minimum(row[shift:], row[:-shift] + shift, out=row[shift:])
+            costs, regions, ended = row, regions[1:], lengths[live] == at + 1
+            if ended.any() or (at + 1) % _PRUNE_EVERY == 0:
+                fewest = costs.min(axis=0)
+                close = fewest <= allowed[live]
+                done, kept = close & ended, close & ~ended
+                ends = places[live[done]] + at + 1 + costs[:, done].argmin(axis=0)
+                found.append(np.column_stack([ends, items[live[done]], fewest[done]]))
+                live, costs, regions = (one.compress(kept, -1) for one in (live, costs, regions))
+                if not len(live):
+                    break
+        return np.concatenate(found)
+
+
+def _best(rows: np.ndarray) -> np.ndarray:
+    """The lowest row for each text and item, which are the first two columns."""
+    rows = rows[np.lexsort(rows.T[::-1])]
+    return rows[run_starts(rows[:, 0]) | run_starts(rows[:, 1])]

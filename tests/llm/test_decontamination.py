@@ -15,26 +15,27 @@ from tests.llm.corpus import ODD_ROWS, prose, words_of
 BENCHMARK = "item_id long, text string"
 
 
-def fewest_edits(passage, text):
-    """The edit distance from a passage to the closest part of a text, from the whole table."""
+def fewest_edits(item, width, text):
+    """The edit distance from any passage to the closest part of a text, from the whole tables."""
+    passages = np.array([list(item[at : at + width]) for at in range(len(item) - width + 1)])
     chars, steps = np.array(list(text), str), np.arange(len(text) + 1)
-    costs = np.zeros(len(text) + 1, int)
-    for char in passage:
-        row = np.append(costs[0] + 1, np.minimum(costs[:-1] + (chars != char), costs[1:] + 1))
-        costs = np.minimum.accumulate(row - steps) + steps
+    costs = np.zeros((len(passages), len(text) + 1), int)
+    for column in passages.T:
+        row = costs + 1
+        row[:, 1:] = np.minimum(costs[:, :-1] + (chars != column[:, None]), row[:, 1:])
+        costs = np.minimum.accumulate(row - steps, axis=1) + steps
     return costs.min()
 
 
 def expected_matches(texts, items, tolerance):
-    width = tolerance.passage_chars
     texts, items = ([" ".join(words_of(one.lower())) for one in some] for some in (texts, items))
     for row, text in enumerate(texts):
         for number, item in enumerate(items):
-            last = max(len(item) - width, 0)
-            passages = [item[at : at + width] for at in [*range(0, last, width // 2), last]]
-            edits = min(fewest_edits(passage, text) for passage in passages)
-            if len(item) >= tolerance.min_chars and edits <= tolerance.edits(len(passages[0])):
-                yield [row, number, edits]
+            for width in np.minimum(tolerance.widths, len(item)):
+                edits = fewest_edits(item, width, text)
+                if len(item) >= tolerance.min_chars and edits <= tolerance.edits(width):
+                    yield [row, number, edits]
+                    break
 
 
 def corrupted(text, edits, chance):
@@ -68,6 +69,32 @@ def test_all_edits_may_shift_the_diagonal_the_same_way():
         assert found.tolist() == [[row, 0, edits] for row in range(70)]
 
 
+@pytest.mark.parametrize("count", [13, 15, 18, 20])
+def test_an_excerpt_is_found_wherever_it_starts(count):
+    words = prose(6, 70).split()
+    excerpts = [" ".join(words[at : at + count]) for at in range(len(words) - count + 1)]
+    texts = pa.array([f"{prose(7, 9)} {excerpt} {prose(8, 9)}" for excerpt in excerpts])
+    found = PassageIndex(pa.array([prose(5, 9), " ".join(words)]), Tolerance()).matches(texts)
+    assert found[:, :2].tolist() == [[row, 1] for row in range(len(texts))]
+
+
+def test_edited_excerpts_equal_full_alignment_at_every_start():
+    chance, items, texts = random.Random(0), [prose(31, 36), prose(32, 13), prose(33, 28)], []
+    for seed in range(60):
+        words = " ".join(items).split()[chance.randrange(64) :][: chance.randint(13, 20)]
+        excerpt = corrupted(" ".join(words), chance.randrange(30), chance)
+        texts.append(prose(seed + 40, seed % 4) + excerpt + prose(seed + 140, seed % 3))
+    expected = list(expected_matches(texts, items, Tolerance()))
+    assert 15 < len(expected) < len(texts)
+    assert PassageIndex(pa.array(items), Tolerance()).matches(pa.array(texts)).tolist() == expected
+
+
+def test_a_whole_item_may_have_all_its_edits_in_the_middle():
+    item = prose(4, 30).replace(" ", "-")[:80]
+    texts = pa.array([item[:36] + "#" * 8 + item[44:]])
+    assert PassageIndex(pa.array([item]), Tolerance()).matches(texts).tolist() == [[0, 0, 8]]
+
+
 def test_a_filter_that_could_lose_matches_is_refused():
     with pytest.raises(ValueError, match="no q-gram"):
         Tolerance(edit_percent=20, q=7)
