@@ -4,6 +4,7 @@ A table remembers the input files that it has taken in, so rows may arrive in an
 for combining rows is associative and commutative, so the order of deliveries doesn't matter either.
 """
 
+import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
@@ -18,6 +19,7 @@ from sunloam.operators.series import GRID_KEYS, resample_monthly
 from sunloam.runtime import cached
 from sunloam.sources.archive import Archive
 from sunloam.sources.inputs import LAND_AXES
+from sunloam.sources.ledger import mark_carried, write_ledger
 from sunloam.sources.schemas import LAND_VARIABLES
 from sunloam.sources.tiles import tile_pixels
 from sunloam.sources.versioned import Delivery, VersionedTable
@@ -35,14 +37,16 @@ def merge_arrivals(
     merge: Merge,
     archive: Archive,
     before: datetime | None = None,
-    afresh: bool = False,
+    traced: bool = False,
 ) -> None:
     """Merge, as one delivery, the archive's rows that the table has not taken in yet.
 
     With ``before``, only those received earlier are merged. The delivery's note records up to where
-    each file has been taken in, so a stopped or repeated run skips and repeats nothing.
+    each file has been taken in, so a stopped or repeated run skips and repeats nothing. With
+    ``traced``, ``merge`` also gets each row's ``file``.
     """
-    known, limit = {} if afresh else table.sources(), before or datetime.max
+    known, limit = table.sources(), before or datetime.max
+    read = archive.traced_rows if traced else archive.rows
     pending = defaultdict(list)
     for file in archive.files:
         since = datetime.fromisoformat(known[file]["before"]) if file in known else datetime.min
@@ -50,12 +54,12 @@ def merge_arrivals(
             pending[since].append(file)
     if table.deliveries() and not pending:
         return
-    rows, sources = archive.rows(pending[datetime.min]), {}
+    rows, sources = read(pending[datetime.min]), {}
     for since, files in pending.items():
         if since > datetime.min:
-            rows = rows.union(archive.rows(files).where(~received_before(since)))
+            rows = rows.union(read(files).where(~received_before(since)))
         sources |= {file: {**known.get(file, {}), "before": limit.isoformat()} for file in files}
-    delivery = Delivery(f"arrivals {len(table.deliveries()) + 1}", sources, afresh)
+    delivery = Delivery(f"arrivals {len(table.deliveries()) + 1}", sources)
     merge(table, delivery, rows.where(received_before(before)) if before else rows)
 
 
@@ -160,25 +164,28 @@ def merge_monthly_means(
 def refresh_monthly_means(table: VersionedTable, archive: Archive, cut: datetime) -> None:
     """Add the archive's new files to stored means: first the rows before ``cut``, then the rest.
 
-    Files that were counted may be expired from the archive, and stay counted. But if their rows
-    turn up again in new files, the archive was rewritten; sums can't take a row twice, so it is
-    recounted.
+    Files that were counted may be expired from the archive or rewritten, and stay counted. Every
+    row is entered in a ledger, so one that turns up in a new file after its own has gone is not
+    added again. A ledger counts only once the delivery's note names it.
     """
-    known = table.sources()
-    gone = [known[file]["witnesses"] for file in known.keys() - archive.files]
-    rewritten = archive.repeats(archive.files - known.keys(), gone)
 
     def merge(table: VersionedTable, delivery: Delivery, readings: DataFrame) -> None:
-        unseen = [file for file, facts in delivery.sources.items() if "witnesses" not in facts]
-        witnesses = archive.witnesses(unseen)
+        known = table.sources()
+        if any("ledgers" not in facts for facts in known.values()):
+            raise ValueError(f"{table.path} has no ledger of its rows: rebuild it in a new folder")
+        ledgers = {f"{table.path}/{one}" for facts in known.values() for one in facts["ledgers"]}
+        marked = mark_carried(readings, list(archive.schema), ledgers, known.keys() - archive.files)
+        ledger = f"ledgers/{uuid.uuid4().hex}"
+        write_ledger(marked, f"{table.path}/{ledger}")
         sources = {
-            file: {"witnesses": witnesses.get(file, []), **facts}
+            file: {**facts, "ledgers": [*facts.get("ledgers", []), ledger]}
             for file, facts in delivery.sources.items()
         }
-        merge_monthly_means(table, replace(delivery, sources=sources), readings, cut)
+        uncounted = marked.where("NOT carried").select(*archive.schema)
+        merge_monthly_means(table, replace(delivery, sources=sources), uncounted, cut)
 
-    merge_arrivals(table, merge, archive, before=cut, afresh=rewritten)
-    merge_arrivals(table, merge, archive)
+    merge_arrivals(table, merge, archive, before=cut, traced=True)
+    merge_arrivals(table, merge, archive, traced=True)
 
 
 def read_monthly_means(table: VersionedTable) -> DataFrame:

@@ -2,16 +2,14 @@
 
 import re
 from collections.abc import Collection
-from itertools import chain
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import Schema, conform
 
-_WITNESSES_PER_FILE = 5
-
 
 class Archive:
     """A table's files as of now. A file's id has its path, size and time, so a rewrite is new."""
@@ -32,28 +30,15 @@ class Archive:
         """The checked rows of some of the files."""
         return conform(self._scan(files), self.schema, self.path)
 
-    def witnesses(self, files: Collection[str]) -> dict[str, list[int]]:
-        """For each file with rows, hashes of a few by which to recognise them in another file."""
-        ids = {self._files[file].file_path: file for file in files}
-        drawn = (
-            F.min_by("hash", F.xxhash64("hash", F.lit(draw))) for draw in range(_WITNESSES_PER_FILE)
-        )
-        found = self._hashes(files).groupBy("file").agg(*drawn).collect() if files else []
-        return {ids[file]: sorted(set(hashes)) for file, *hashes in found}
-
-    def repeats(self, files: Collection[str], witnesses: Collection[Collection[int]]) -> bool:
-        """Whether the files hold most of the witnesses of any one earlier file."""
-        if not files or not any(witnesses):
-            return False
-        sought = self.spark.createDataFrame(zip(chain.from_iterable(witnesses)), "hash long")
-        found = self._hashes(files).join(F.broadcast(sought), "hash").select("hash").distinct()
-        held = {row.hash for row in found.collect()}
-        return any(2 * len(held.intersection(own)) > len(own) for own in witnesses)
-
-    def _hashes(self, files: Collection[str]) -> DataFrame:
-        located = self._scan(files).withColumn("file", F.col("_metadata.file_path"))
-        rows = conform(located, {**self.schema, "file": "string"}, self.path)
-        return rows.select("file", F.xxhash64(*self.schema).alias("hash"))
+    def traced_rows(self, files: Collection[str]) -> DataFrame:
+        """The same ``rows``, each with the id of its ``file``."""
+        located = self._scan(files).withColumn("uri", F.col("_metadata.file_path"))
+        rows = conform(located, {**self.schema, "uri": "string"}, self.path)
+        ids = {"uri": [self._files[file].file_path for file in files], "file": list(files)}
+        listed = pa.table(ids, pa.schema(dict.fromkeys(ids, pa.string())))
+        traced = rows.join(F.broadcast(self.spark.createDataFrame(listed)), "uri", "left")
+        unlisted = F.raise_error(F.concat("uri", F.lit(" is not in the archive's listing")))
+        return traced.select(*self.schema, F.coalesce("file", unlisted).alias("file"))
 
     def _scan(self, files: Collection[str]) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema)

@@ -1,0 +1,46 @@
+"""A record of every row that went into a sum, by which to recognise it in a rewritten file.
+
+A ledger has each row's ``file``, 96 bits of hash, and whether it was ``carried`` over from a file
+that is gone, and so not counted again.
+"""
+
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+_KEY = ["row_hash", "row_check"]
+_LEDGER = "file string, row_hash long, row_check int, carried boolean"
+
+
+def mark_carried(
+    rows: DataFrame, columns: Sequence[str], ledgers: Collection[str], gone: Collection[str]
+) -> DataFrame:
+    """Add the ledger's columns to rows that have their ``file``.
+
+    Each row of the files that are ``gone`` stands for one equal row, once. Further copies are new.
+    """
+    # Spark's hashes skip nulls, so without the flags a value could change its column unnoticed.
+    parts = [*columns, *map(F.isnull, columns)]
+    keyed = rows.withColumns({"row_hash": F.xxhash64(*parts), "row_check": F.hash(*parts)})
+    if not gone:
+        return keyed.withColumn("carried", F.lit(False))
+    spark = rows.sparkSession
+    vanished = spark.createDataFrame([(file, True) for file in gone], "file string, gone boolean")
+    unclaimed = (
+        spark.read.schema(_LEDGER)
+        .parquet(*sorted(ledgers))
+        .join(F.broadcast(vanished), "file", "left")
+        .where("gone OR carried")
+        .groupBy(_KEY)
+        .agg((F.count("gone") - F.count_if("carried")).alias("unclaimed"))
+        .where("unclaimed > 0")
+    )
+    copy = F.row_number().over(Window.partitionBy(_KEY).orderBy("file"))
+    carried = copy <= F.coalesce("unclaimed", F.lit(0))
+    return keyed.join(unclaimed, _KEY, "left").withColumn("carried", carried).drop("unclaimed")
+
+
+def write_ledger(marked: DataFrame, path: str) -> None:
+    """Record the rows that ``mark_carried`` has marked in a new folder."""
+    marked.select("file", *_KEY, "carried").write.parquet(path)

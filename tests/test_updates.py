@@ -3,6 +3,7 @@
 from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
@@ -107,6 +108,25 @@ def test_readings_stay_counted_when_their_files_are_gone(spark, awkward_tables,
     assert_same(means, stated("land_monthly_refresh", awkward_tables))
 
 
+def test_rewritten_files_add_exactly_their_uncounted_rows(spark, small_tables, tmp_path):
+    def refresh(version, rows):
+        archive = tmp_path / version / "land_grid.parquet"
+        archive.mkdir(parents=True)
+        pq.write_table(rows, archive / "readings.parquet")
+        return deliveries.land_monthly_refresh(spark, str(archive.parent), f"{tmp_path}/output")
+
+    readings = pq.read_table(f"{small_tables}/land_grid.parquet")
+    refresh("first", readings[:1000])
+    pruned = refresh("pruned", readings[900:1200])
+    assert pruned.agg(F.sum("row_count")).first()[0] == 1200
+
+    with_repeats = pa.concat_tables([readings[100:1300], readings[950:1050]])
+    with stopped_at(Folder, "write_json"):
+        refresh("stopped", with_repeats)
+    delivered = pa.concat_tables([readings[:1300], readings[950:1050]])
+    assert_same(refresh("again", with_repeats), stated("land_monthly_refresh", land_grid=delivered))
+
+
 def test_one_days_delivery_writes_only_its_own_rows(spark, small_tables, tmp_path):
     def stored_rows():
         deliveries.land_grid_upsert(spark, archive.folder, f"{tmp_path}/output")
