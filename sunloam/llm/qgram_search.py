@@ -23,6 +23,7 @@ from sunloam.llm.arrays import (
     run_starts,
     split_words,
 )
+from sunloam.llm.short_items import ShortItems
 
 # Stands between texts, and is no code point.
 _GAP = 0x110000
@@ -41,7 +42,7 @@ class Tolerance:
     A passage is any stretch of ``passage_chars`` or of ``excerpt_chars`` in an item, wherever it
     starts, or all of a shorter item. A text quotes the item if some part of it differs from one
     passage by edits of at most ``edit_percent`` of the passage's length. Items under ``min_chars``
-    would be met by chance, and are never found.
+    would then be met by chance, so they must have several words and be quoted exactly, as words.
     """
 
     edit_percent: int = 10
@@ -90,6 +91,7 @@ class PassageIndex:
         self._points = np.pad(points.values, (0, self._width))
         self._lengths = points.lengths
         self._indexed = points.lengths >= tolerance.min_chars
+        self._short = ShortItems(points, np.flatnonzero(~self._indexed))
 
         grams = np.where(self._indexed, points.lengths - tolerance.q + 1, 0)
         self._bits = min(int(grams.sum()).bit_length() + 5, _MAX_TABLE_BITS)
@@ -114,7 +116,7 @@ class PassageIndex:
         places = margin + np.flatnonzero(self._used[slots[margin : margin + len(apart)]])
         firsts = self._entries[slots[places]]
         counts = self._entries[slots[places] + 1] - firsts
-        found = [np.empty((0, 4), np.int64)]
+        found = [np.pad(self._short.matches(points), ((0, 0), (0, 2)))]
         for stretch in portions(counts, _HITS_AT_ONCE):
             stretch = slice(stretch.start, stretch.stop + self._width + self._overlap)
             hits = self._hits(places[stretch], firsts[stretch], counts[stretch])

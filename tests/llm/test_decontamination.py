@@ -1,6 +1,7 @@
 """The q-gram search against full alignment. The corrupted quotations are made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,8 @@ def expected_matches(texts, items, tolerance):
     texts, items = ([" ".join(words_of(one.lower())) for one in some] for some in (texts, items))
     for row, text in enumerate(texts):
         for number, item in enumerate(items):
+            if len(item) < tolerance.min_chars and re.search(rf"\b{re.escape(item)}\b", text):
+                yield [row, number, 0]
             for width in np.minimum(tolerance.widths, len(item)):
                 edits = fewest_edits(item, width, text)
                 if len(item) >= tolerance.min_chars and edits <= tolerance.edits(width):
@@ -95,6 +98,23 @@ def test_a_whole_item_may_have_all_its_edits_in_the_middle():
     assert PassageIndex(pa.array([item]), Tolerance()).matches(texts).tolist() == [[0, 0, 8]]
 
 
+def test_short_items_are_found_exactly_as_whole_words():
+    items = ["Who wrote Faust?", "red oak", "RED  oak", "oak", "", None, "谁写了红楼梦"]
+    quoting = {
+        "Quiz: who\nwrote FAUST?Goethe": [0],
+        "who wrote Faost?": [],
+        "a sacred oak and red oaks": [],
+        "a sacred oak (red oak)": [1, 2],
+        "red oak": [1, 2],
+        "red": [],
+        "oak": [],
+        "请问谁写了红楼梦呢": [6],
+    }
+    found = PassageIndex(pa.array(items), Tolerance()).matches(pa.array(list(quoting)))
+    expected = [[row, item, 0] for row, own in enumerate(quoting.values()) for item in own]
+    assert found.tolist() == expected
+
+
 def test_a_filter_that_could_lose_matches_is_refused():
     with pytest.raises(ValueError, match="no q-gram"):
         Tolerance(edit_percent=20, q=7)
