@@ -2,10 +2,9 @@
 
 The pages of a host are shuffled together once. A large host is split into batches, and each batch
 infers its own wrapper from all of its pages, so no host can overload a task and no page is left
-out.
+out. The witnesses of such a host's constant texts are first counted over all its pages.
 """
 
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain, groupby
 from operator import itemgetter
@@ -18,7 +17,8 @@ from pyspark.sql.types import StructType
 
 from sunloam.functions.columns import quoted
 from sunloam.llm.frames import chunks, summary, text_of
-from sunloam.llm.html_blocks import HEADINGS, PROSE_TAGS, TEXT, Block, Text, read_blocks
+from sunloam.llm.host_constants import confirm, constant_places, witness_of
+from sunloam.llm.html_blocks import HEADINGS, PROSE_TAGS, TEXT, read_blocks
 from sunloam.llm.urls import host_of
 from sunloam.llm.wrappers import Binding, Element, Field
 
@@ -63,9 +63,14 @@ def extract_main_text(
 
     def extract(batch: list[Page]) -> Iterator[Page]:
         _, bindings = infer_wrapper(page["html"] for page in batch)
+        if places := set(batch[0]["places"] or ()):
+            for bound in bindings:
+                confirm(bound, places)
         return ({**page, "text": main_text(bound)} for page, bound in zip(batch, bindings))
 
-    batches = _by_host(pages, id_column, url_column, html_column, batch_pages)
+    located = _in_batches(pages, id_column, url_column, html_column, batch_pages)
+    constants = summary(constant_places(located.where("split"), MIN_WITNESSES))
+    batches = _by_host(located.join(constants, "site", "left"))
     result = batches.select("page_id", "url", F.col("html").alias("text")).schema
     return _map_batches(batches, extract, result)
 
@@ -83,7 +88,7 @@ def host_wrappers(
         wrapper, _ = infer_wrapper(page["html"] for page in batch)
         return [{"host": batch[0]["host"], "n_pages": len(batch), "wrapper": str(wrapper)}]
 
-    batches = _by_host(pages, id_column, url_column, html_column, batch_pages)
+    batches = _by_host(_in_batches(pages, id_column, url_column, html_column, batch_pages))
     result = StructType.fromDDL("host string, n_pages long, wrapper string")
     return _map_batches(batches, describe, result)
 
@@ -92,8 +97,7 @@ def infer_wrapper(pages: Iterable[str]) -> tuple[Element, list[Binding]]:
     """The wrapper of some pages, and each page as bound to it."""
     wrapper, bindings = Element(), []
     for blocks in map(read_blocks, pages):
-        content = zlib.crc32("\n".join(_content(blocks)).encode())
-        bindings.append(wrapper.absorb(blocks, witness=content))
+        bindings.append(wrapper.absorb(blocks, witness_of(blocks)))
     return wrapper, bindings
 
 
@@ -104,13 +108,6 @@ def main_text(page: Binding) -> str:
     return "\n\n".join(varying or (text for text, _ in blocks))
 
 
-def _content(node: Block | Text) -> Iterator[str]:
-    if isinstance(node, Block):
-        yield from chain.from_iterable(map(_content, node.children))
-    elif node.label == TEXT:
-        yield node.text
-
-
 def _blocks(part: Binding) -> Iterator[tuple[str, bool]]:
     """The texts below an element that are no furniture, and whether each is the template's."""
     for child in part.children:
@@ -125,9 +122,12 @@ def _is_menu(field: Field, parent: Element) -> bool:
     return parent.tag not in PROSE_TAGS and field.link_chars > MAX_LINK_SHARE * field.chars
 
 
+def _is_proven(field: Field) -> bool:
+    return field.constant is not None and (field.confirmed or len(field.witnesses) >= MIN_WITNESSES)
+
+
 def _is_template(field: Field, parent: Element) -> bool:
-    proven = field.constant is not None and len(field.witnesses) >= MIN_WITNESSES
-    return proven and parent.tag not in HEADINGS
+    return _is_proven(field) and parent.tag not in HEADINGS
 
 
 def _weight(part: Binding) -> int:
@@ -159,28 +159,38 @@ def _main_region(page: Binding) -> Binding:
 
 def _is_prose(term: Element) -> bool:
     fields = (one for group in term.groups for one in group.members if isinstance(one, Field))
-    return term.tag in PROSE_TAGS and any(
-        one.constant is None or len(one.witnesses) < MIN_WITNESSES for one in fields
-    )
+    return term.tag in PROSE_TAGS and not all(map(_is_proven, fields))
 
 
-def _by_host(
+def _in_batches(
     pages: DataFrame, id_column: str, url_column: str, html_column: str, batch_pages: int
 ) -> DataFrame:
-    """The pages with their ``host`` and ``batch``, in an order independent of the input's."""
+    """The pages with their ``host`` and ``batch``, and whether the host may be ``split``."""
     located = pages.select(
         F.col(quoted(id_column)).alias("page_id"),
         F.col(quoted(url_column)).alias("url"),
         host_of(text_of(url_column)).alias("host"),
         text_of(html_column).alias("html"),
     ).withColumn("site", F.xxhash64("host"))
-    sizes = located.groupBy("site").agg(F.ceil(F.count("*") / batch_pages).alias("batches"))
-    large = summary(sizes.where(F.col("batches") > 1))
+    sizes = located.groupBy("site").agg(
+        F.ceil(F.count("*") / batch_pages).alias("batches"),
+        F.sum(F.octet_length("html")).alias("bytes"),
+    )
+    split = (F.col("batches") > 1) | (F.col("bytes") > MAX_BATCH_CHARS)
+    large = summary(sizes.where(split).drop("bytes"))
     draw = F.xxhash64("page_id", "url", "html")
     return (
         located.join(large, "site", "left")
         .withColumn("batch", F.pmod(draw, F.coalesce("batches", F.lit(1))))
-        .drop("site", "batches")
+        .withColumn("split", F.isnotnull("batches"))
+        .drop("batches")
+    )
+
+
+def _by_host(located: DataFrame) -> DataFrame:
+    """The pages of each batch together, in an order independent of the input's."""
+    return (
+        located.drop("site", "split")
         .repartition("host", "batch")
         .sortWithinPartitions("host", "batch", "page_id", "url", "html")
     )

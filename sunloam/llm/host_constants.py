@@ -1,0 +1,84 @@
+"""The places where a host has a constant text, counted over all its pages.
+
+A place is the path of labels that leads to a text, each with its number among the runs of siblings
+of that label. It depends on the page alone, so the pages need no shuffle to be counted.
+"""
+
+import hashlib
+import zlib
+from collections import Counter
+from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import attrgetter
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from sunloam.llm.frames import chunks
+from sunloam.llm.html_blocks import FURNITURE, TEXT, Block, Text, read_blocks
+from sunloam.llm.wrappers import Binding
+
+_SIGHTINGS = pa.schema(dict.fromkeys(("site", "place", "text", "witness"), pa.int64()))
+
+
+def constant_places(pages: DataFrame, min_witnesses: int) -> DataFrame:
+    """Each ``site`` and its ``places`` in which enough pages have a text, and none has another."""
+    return (
+        pages.select("site", "html")
+        .mapInArrow(_sightings, from_arrow_schema(_SIGHTINGS))
+        .groupBy("site", "place")
+        .agg(
+            (F.min("text") == F.max("text")).alias("constant"),
+            F.count_distinct("witness").alias("witnesses"),
+        )
+        .where(F.col("constant") & (F.col("witnesses") >= min_witnesses))
+        .groupBy("site")
+        .agg(F.collect_list("place").alias("places"))
+    )
+
+
+def confirm(page: Binding, places: set[int]) -> None:
+    """Mark the fields that a page fills in any of these places."""
+    for path, part in _placed(page):
+        part.term.confirmed |= part.term.constant is not None and _digest(path) in places
+
+
+def witness_of(page: Block) -> int:
+    """A number that the copies of a page share, whatever their furniture."""
+    return zlib.crc32("\n".join(_content(page)).encode())
+
+
+def _content(node: Block | Text) -> Iterator[str]:
+    if isinstance(node, Block):
+        yield from chain.from_iterable(map(_content, node.children))
+    elif node.label == TEXT:
+        yield node.text
+
+
+def _placed(parent: Block | Binding, above: str = "") -> Iterator[tuple[str, Text | Binding]]:
+    runs = Counter()
+    for label, siblings in groupby(parent.children, attrgetter("label")):
+        runs[label] += 1
+        path = f"{above}/{label} {runs[label]}"
+        for node in siblings:
+            if label == TEXT:
+                yield path, node
+            elif label != FURNITURE:
+                yield from _placed(node, path)
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
+def _sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in (part for batch in batches for part in chunks(batch, "html")):
+        rows = []
+        for page in part.to_pylist():
+            blocks = read_blocks(page["html"])
+            seen = {"site": page["site"], "witness": witness_of(blocks)}
+            for path, node in _placed(blocks):
+                rows.append({**seen, "place": _digest(path), "text": _digest(node.text)})
+        yield pa.RecordBatch.from_pylist(rows, _SIGHTINGS)

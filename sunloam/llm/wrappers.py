@@ -25,13 +25,17 @@ Labels = tuple[str, ...]
 
 @dataclass
 class Field:
-    """A place for text: a ``constant`` until two pages differ there, and then a slot."""
+    """A place for text: a ``constant`` until two pages differ there, and then a slot.
+
+    It is ``confirmed`` if pages beyond the wrapper's own have shown the constant to be one.
+    """
 
     label: str
     constant: str | None
     witnesses: set[int] = field(default_factory=set)
     chars: int = 0
     link_chars: int = 0
+    confirmed: bool = False
 
     def absorb(self, text: Text, witness: int) -> "Binding":
         if text.text != self.constant:
@@ -98,6 +102,10 @@ class Binding(NamedTuple):
     text: str
     children: Sequence["Binding"]
 
+    @property
+    def label(self) -> str:
+        return self.term.label
+
 
 class _Run(NamedTuple):
     """Siblings of a page that go through the same labels for one or more rounds."""

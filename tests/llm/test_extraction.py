@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sunloam.llm import queries
+from sunloam.llm import extraction, queries
 from sunloam.llm.extraction import extract_main_text, host_wrappers, infer_wrapper, main_text
 from sunloam.llm.html_blocks import Text, read_blocks
 from sunloam.llm.wrappers import Field
@@ -137,6 +137,25 @@ def test_odd_rows_and_a_crowded_host(cluttered):
     assert all("(<p>{slot}</p>)+<div.d>'Tell a friend'</div>" in row.wrapper for row in batches)
 
 
+@pytest.mark.parametrize(("batch_pages", "batch_chars"), [(5, 1 << 20), (100, 500)])
+def test_witnesses_are_counted_over_the_whole_host(monkeypatch, frame, batch_pages, batch_chars):
+    monkeypatch.setattr(extraction, "MAX_BATCH_CHARS", batch_chars)
+    extras = {
+        **dict.fromkeys((3, 23, 43), ("a", "From our archive")),
+        **dict.fromkeys((5, 25), ("b", "On two pages and their copies")),
+        **dict.fromkeys((7, 27, 47), ("c", "Five stars")),
+        57: ("c", "One star"),
+    }
+    pages, expected = [], []
+    for host, seed in [*(("big", seed) for seed in [*range(60), 5, 25]), ("other", 3)]:
+        (name, extra), text = extras.get(seed, ("d", "")), prose(seed, 20)
+        page = f"<article><p>{text}<div class={name}>{extra}</div></article>"
+        pages.append((len(pages), f"http://{host}.example/{len(pages)}", page))
+        expected.append(f"{text}\n\n{extra}" if extra and (host, name) != ("big", "a") else text)
+    found = extract_main_text(frame(PAGES, pages), batch_pages=batch_pages).collect()
+    assert [row.text for row in sorted(found)] == expected
+
+
 def test_an_empty_table(cluttered):
     assert extract_main_text(cluttered([], PAGES)).collect() == []
 
