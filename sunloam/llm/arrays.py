@@ -1,5 +1,6 @@
 """Whole batches of texts as flat NumPy arrays, so that tasks need no loop over words or bytes."""
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -154,3 +155,24 @@ def split_words(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     data[ends], in_word[ends] = SPACE, True
     text_starts = joined.bounds + np.arange(len(joined.bounds))
     return spaced_words(data[in_word]), np.searchsorted(ends, text_starts)
+
+
+def byte_class(pattern: bytes) -> np.ndarray:
+    """For each of the 256 bytes, whether it matches a regular expression."""
+    return np.array([bool(re.fullmatch(pattern, bytes([byte]), re.DOTALL)) for byte in range(256)])
+
+
+def lowered_runs(texts: pa.Array, members: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The longest runs of a ``byte_class``, with A to Z lower-cased; and the texts' bounds.
+
+    The bounds count runs, not bytes. A null text has none.
+    """
+    joined = Ragged.of_bytes(pc.ascii_lower(texts))
+    inside = members.take(joined.values)
+    opens = inside.copy()
+    opens[1:] &= ~inside[:-1]
+    text_starts = joined.bounds[:-1][joined.lengths > 0]
+    opens[text_starts] = inside[text_starts]
+    kept = joined.values[inside]
+    runs = Ragged(kept, np.append(np.flatnonzero(opens[inside]), len(kept)))
+    return runs.binaries(), np.searchsorted(np.flatnonzero(opens), joined.bounds)
