@@ -1,8 +1,8 @@
 """The corpus operators as named queries: functions of a session and a folder of input tables.
 
-The folder holds ``documents`` (doc_id, text), ``pages`` (page_id, url, html), ``benchmark``
-(item_id, text) and ``labels`` (doc_id, quality). Where an operator returns whole texts or lists of
-ids, its query reports counts and digests of them, which are easy to compare between runs.
+The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
+``benchmark`` (item_id, text) and ``labels`` (doc_id, quality). Where an operator returns whole texts
+or lists of ids, its query reports counts and digests of them, which are easy to compare.
 """
 
 import logging
@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 
 from sunloam.llm import bpe, pseudonyms, quality, token_store, urls
 from sunloam.llm.decontamination import mark_leaks
+from sunloam.llm.divergence import audit_sources
 from sunloam.llm.extraction import extract_main_text
+from sunloam.llm.infilling import fill_in_middle, restored
+from sunloam.llm.licences import scan_licences
 from sunloam.llm.near_duplicates import Similarity, group_near_duplicates
 from sunloam.llm.repeated_bytes import remove_repeated_bytes
 from sunloam.llm.repeated_windows import remove_repeated_windows
@@ -135,5 +138,37 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_divergences(spark: SparkSession, folder: str) -> DataFrame:
+    """For each language and source: its distance from the other sources, and its own terms."""
+    return audit_sources(Inputs(spark, folder).raw("documents"))
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fill-in-the-middle form and cuts, and digests of its example and undoing."""
+    return fill_in_middle(_documents(spark, folder)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("example", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("example"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def licence_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names a licence, and which licences' wordings it holds."""
+    return scan_licences(_documents(spark, folder)).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.start").alias("first_word"),
+        F.array_max("mentions.start").alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct("mentions.label")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Inputs(spark, folder).raw("documents").select("doc_id", "text")

@@ -44,6 +44,11 @@ ODD_ROWS = [
 ]
 
 
+def lowered(text: str | None) -> str:
+    """The text with only A to Z in lower case."""
+    return (text or "").encode().lower().decode()
+
+
 def words_of(text: str | None) -> tuple[str, ...]:
     return tuple(re.findall(r"[^\x20\x09-\x0D]+", text or ""))
 
