@@ -1,7 +1,8 @@
 """Calendar arithmetic on zoneless timestamps. The session's time zone never matters."""
 
 from collections.abc import Collection
-from datetime import date
+from dataclasses import dataclass
+from datetime import date, datetime
 from functools import reduce
 from operator import or_
 
@@ -9,6 +10,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class Period:
+    """A stretch of time, by default all of it. Both ends belong to it."""
+
+    first: datetime = datetime.min
+    last: datetime = datetime.max
+
+    def __post_init__(self) -> None:
+        if self.first > self.last:
+            raise ValueError(f"{self} ends before it starts")
+
+    def overlaps(self, first: Column, last: Column) -> Column:
+        """Whether it shares a moment with the time from ``first`` to ``last``."""
+        return (first <= moment(self.last)) & (last >= moment(self.first))
+
+
 def moment(when: date) -> Column:
     """A zoneless constant: a time as written, or a date's 00:00."""
     return F.lit(when.isoformat()).cast("timestamp_ntz")
@@ -46,3 +63,8 @@ def month_label(time: Column) -> Column:
 def shift_days(time: Column, days: int) -> Column:
     """The same time of day, ``days`` later."""
     return time + F.make_dt_interval(F.lit(days))
+
+
+def microseconds(time: Column) -> Column:
+    """The whole microseconds since the start of the year 1."""
+    return ((time - moment(datetime.min)).cast("decimal(20, 6)") * 1_000_000).cast("long")

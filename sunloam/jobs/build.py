@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import date
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sunloam.functions.columns import quoted
@@ -18,8 +18,8 @@ from sunloam.operators.profile import shape
 from sunloam.plans.crops import checked_catalogue
 from sunloam.plans.matrix import SHIFTED, Pairing
 from sunloam.runtime import side_by_side
-from sunloam.sources.folder import Folder
 from sunloam.sources.inputs import Inputs
+from sunloam.sources.tables import table_folder
 
 # Written into a table's folder once the table is whole. It says what the table was built from.
 FINISHED_NOTE = "_sunloam_finished.json"
@@ -57,7 +57,7 @@ def build_tables(
 
     def step(name: str, recipe: Any, store: Callable[[], DataFrame]) -> Callable[[], None]:
         def run() -> None:
-            tables[name] = _keep_or_store(Folder(spark, f"{output}/{name}"), repr(recipe), store)
+            tables[name] = _keep_or_store(spark, f"{output}/{name}", repr(recipe), store)
 
         return run
 
@@ -77,14 +77,18 @@ def build_tables(
     return stack(shapes, "table_name")
 
 
-def _keep_or_store(folder: Folder, recipe: str, store: Callable[[], DataFrame]) -> DataFrame:
+def _keep_or_store(
+    spark: SparkSession, path: str, recipe: str, store: Callable[[], DataFrame]
+) -> DataFrame:
+    folder = table_folder(spark, path)
     note = folder.read_json(FINISHED_NOTE)
     if note is not None and note["recipe"] == recipe:
-        log.info("keeping %s", folder.path)
+        log.info("keeping %s", path)
         schema = StructType.fromJson(note["schema"])
-        stored = folder.spark.read.schema(schema).parquet(folder.path)
+        stored = spark.read.schema(schema).parquet(folder.path)
         return stored.select(*map(quoted, schema.names))
-    log.info("building %s", folder.path)
+    log.info("building %s", path)
     table = store()
-    folder.write_json(FINISHED_NOTE, {"recipe": recipe, "schema": table.schema.jsonValue()})
+    note = {"recipe": recipe, "schema": table.schema.jsonValue()}
+    table_folder(spark, path).write_json(FINISHED_NOTE, note)
     return table

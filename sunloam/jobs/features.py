@@ -9,8 +9,7 @@ from sunloam.operators.grid import GapRule
 from sunloam.operators.profile import shape
 from sunloam.plans import climate, crops, matrix, solar
 from sunloam.sources import schemas
-from sunloam.sources.folder import Folder
-from sunloam.sources.tables import read_table, write_monthly_grid, write_table
+from sunloam.sources.tables import read_table, table_folder, write_monthly_grid, write_table
 
 DLI_GRID = "dli_grid_export"
 SOLAR = "solar_features"
@@ -73,13 +72,12 @@ def store_matrix(
 
     Its shape and total nulls are counted while it is written, then logged and noted beside it.
     """
-    target = Folder(solar_table.sparkSession, f"{output}/{MATRIX}")
     if pairing.has_unique_keys:
         ordered = matrix.merge_sorted(solar_table, climate_table, pairing)
     else:
         ordered = matrix.fill_and_sort(matrix.pair_rows(solar_table, climate_table, pairing))
-    counts = Observation()
-    stored = write_table(ordered.observe(counts, *shape(ordered)), target.path)
-    target.write_json(SHAPE_NOTE, counts.get)
+    counts, path = Observation(), f"{output}/{MATRIX}"
+    stored = write_table(ordered.observe(counts, *shape(ordered)), path)
+    table_folder(stored.sparkSession, path).write_json(SHAPE_NOTE, counts.get)
     log.info("stored the matrix in %s: %s", output, counts.get)
     return stored

@@ -15,7 +15,7 @@ from sunloam.plans import climate, solar
 from sunloam.plans.matrix import ALIGNED
 from sunloam.runtime import checkpoint, output_folder, side_by_side
 from sunloam.sources import schemas
-from sunloam.sources.tables import write_table
+from sunloam.sources.tables import table_folder, write_table
 
 SOLAR_FIGURES = ("Mean_Annual_DLI", "Annual_Amplitude", "Radiation_Stability", "Solar_Regime")
 
@@ -55,7 +55,7 @@ def build_years(
         features.merge_stored_tables(spark, folder, ALIGNED)
 
     def stored(name: str, schema: schemas.Schema) -> DataFrame:
-        paths = (f"{folder}/{name}" for folder in folders.values())
+        paths = (table_folder(spark, f"{folder}/{name}").path for folder in folders.values())
         return spark.read.schema(schemas.ddl(schema)).parquet(*paths)
 
     side_by_side(spark, *(partial(build, year) for year in folders))

@@ -4,15 +4,23 @@ import json
 import uuid
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from sunloam.sources.byte_ranges import has_range_reads
+
 _FILE = "path string, modificationTime timestamp, length long, content binary"
 
 
+def child_uri(folder_uri: str, path: str) -> str:
+    """The URI of the file at a relative path."""
+    return f"{folder_uri.rstrip('/')}/{quote(path)}"
+
+
 @dataclass(frozen=True)
 class Folder:
     """A folder reached through Hadoop's file system API, so that any URI Spark reads will do."""
@@ -20,6 +28,18 @@ class Folder:
     spark: SparkSession
     path: str
 
+    @property
+    def location(self) -> str:
+        """The folder's full path, with its file system."""
+        system, path = self._resolve(self.path)
+        return system.makeQualified(path).toString()
+
+    @property
+    def uri(self) -> str:
+        """The ``location``, escaped."""
+        system, path = self._resolve(self.path)
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether it has an entry of that name."""
         system, path = self._resolve(f"{self.path}/{name}")
@@ -32,6 +52,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(path))
 
+    def note_names(self) -> list[str]:
+        """The names of the notes that have been published in it, sorted."""
+        return [name for name in self.names() if name.endswith(".json")]
+
     def fingerprint(self) -> str:
         """A value that changes when a file below the folder is added, removed or rewritten."""
         count, digest = self.files().agg(
@@ -51,12 +75,19 @@ class Folder:
         return found.withColumn("path", self._relative(F.col("_metadata.file_path")))
 
     def all_files(self, name_pattern: str = "*") -> DataFrame:
-        """The ``path`` and ``content`` of ``files``, and of empty ones, which Spark only lists."""
-        filled = self.files(name_pattern).select("path", "content")
+        """The ``path`` and ``content`` of ``files``, and of empty ones, which Spark only lists.
+
+        Where tasks can read by range, each also has its ``uri`` and ``length``. A query that
+        doesn't select ``content`` opens no file.
+        """
+        uri = F.col("_metadata.file_path").alias("uri")
+        filled = self.files(name_pattern).select("path", uri, "length", "content")
         uris = pa.array(filled.inputFiles(), pa.string())
         listed = self.spark.createDataFrame(pa.table({"uri": uris}))
-        empty = listed.select(self._relative(F.col("uri"))).subtract(filled.select("path"))
-        return filled.union(empty.withColumn("content", F.lit(b"")))
+        named = listed.select(self._relative(F.col("uri")).alias("path"), "uri")
+        empty = named.join(filled.select("path"), "path", "left_anti")
+        both = filled.union(empty.select("path", "uri", F.lit(0), F.lit(b"")))
+        return both if has_range_reads(self.uri) else both.drop("uri", "length")
 
     def read_json(self, name: str) -> Any:
         """The content of a note, or ``None`` if there is no such note."""
@@ -81,15 +112,6 @@ class Folder:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(f"another writer has published {self.path}/{name}")
 
-    def move_to(self, location: str) -> None:
-        """Rename the folder to a ``location`` on the same file system that doesn't exist yet."""
-        system, path = self._resolve(self.path)
-        target = system.makeQualified(self._resolve(location)[1])
-        if system.exists(target):
-            raise FileExistsError(f"{location} exists already")
-        if not (system.mkdirs(target.getParent()) and system.rename(path, target)):
-            raise OSError(f"{self.path} could not be moved to {location}")
-
     def _relative(self, uri: Column) -> Column:
         system, path = self._resolve(self.path)
         prefix = system.makeQualified(path).toUri().getPath().rstrip("/")

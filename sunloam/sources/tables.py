@@ -1,70 +1,129 @@
 """Storing finished tables as Parquet, and reading them again.
 
-No table is ever deleted. One that is being replaced stays readable until its successor is whole,
-and then moves to the folder ``_replaced`` beside it, where its owner can restore or expire it.
+A table's first version is a plain folder of Parquet files at its path. A replacement is written to
+a new folder below it, and then one small note names that folder as the current one. No data is
+moved or deleted, so a stop at any point leaves the old table or the new one, and a query that is
+reading the old one can finish. Old versions are their owner's to expire.
 """
 
-import posixpath
 import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunloam.functions.curves import z_order
 from sunloam.functions.dates import month_label
+from sunloam.operators.series import GRID_KEYS
 from sunloam.sources.folder import Folder
 from sunloam.sources.schemas import Schema, conform
 
-# Spark's readers pass over folders whose names start with an underscore.
-DRAFTS, REPLACED = "_drafts", "_replaced"
+# Readers pass over folders whose names start with an underscore.
+VERSIONS = "_versions"
 
+# The notes' folder looks like a partition. So a reader that is pointed at a replaced table's path,
+# and knows nothing of notes, fails on them instead of returning the first version.
+REPLACEMENTS = "replaced=see_last_note"
 
-def write_table(frame: DataFrame, path: str, **options: str | int) -> DataFrame:
-    """Store ``frame`` in place of any old table at ``path``, and return it as stored."""
-    _save(frame.write.format("parquet").options(**options), Folder(frame.sparkSession, path))
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+# A row group is the least that a scan can skip. This many rows of a grid take about 4 MB.
+GROUP_ROWS = 1 << 17
+_GROUP_ROWS_OPTION = "parquet.block.row.count.limit"
 
 
-def write_monthly_grid(grid: DataFrame, path: str) -> DataFrame:
-    """Store a grid compressed, one folder per month, and return it as stored.
+def table_folder(spark: SparkSession, path: str) -> Folder:
+    """The folder with the files of a table's current version, which any Parquet reader can open."""
+    notes = Folder(spark, f"{path}/{REPLACEMENTS}")
+    names = notes.note_names()
+    return Folder(spark, f"{path}/{notes.read_json(names[-1])['current']}" if names else path)
+
+
+@contextmanager
+def new_version(spark: SparkSession, path: str) -> Iterator[Folder]:
+    """An empty folder, which becomes the table at ``path`` if the block ends without an error."""
+    table, notes = Folder(spark, path), Folder(spark, f"{path}/{REPLACEMENTS}")
+    names = table.names()
+    if not names:
+        yield table
+        return
+    _refuse_foreign_files(path, names)
+    number = len(notes.note_names()) + 1
+    version = f"{VERSIONS}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    yield Folder(spark, f"{path}/{version}")
+    notes.write_json(f"{number:010d}.json", {"current": version})
+
+
+def write_table(
+    frame: DataFrame,
+    path: str,
+    notes: Mapping[str, Any] | None = None,
+    partition_by: Sequence[str] = (),
+    **options: str | int,
+) -> DataFrame:
+    """Store ``frame`` and any ``notes`` in place of any old table, and return it as stored."""
+    writer = frame.write.options(**options).partitionBy(*partition_by)
+    with new_version(frame.sparkSession, path) as folder:
+        # Appending, unlike the default mode, accepts a folder that exists but is empty.
+        writer.mode("append").parquet(folder.path)
+        for name, content in (notes or {}).items():
+            folder.write_json(name, content)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder.path)
+
+
+def write_clustered(
+    grid: DataFrame,
+    path: str,
+    axes: Sequence[str] = GRID_KEYS,
+    first_by: Sequence[str] = (),
+    across_tasks: bool = False,
+    group_rows: int = GROUP_ROWS,
+    **options: Any,
+) -> DataFrame:
+    """Store a grid along a Z-order curve, so that a scan for a small box skips most row groups.
+
+    Each task sorts its own rows, by any columns in ``first_by`` before the curve. With
+    ``across_tasks``, rows are first shuffled into ranges of the curve, and whole files are skipped.
+    Time is the last key, so a crowded cell can span several ranges.
+    """
+    time, lat, lon = axes
+    order = *first_by, "_curve", time
+    placed = grid.withColumn("_curve", z_order(F.col(lat), F.col(lon)))
+    dealt = placed.repartitionByRange(*order) if across_tasks else placed
+    options[_GROUP_ROWS_OPTION] = group_rows
+    return write_table(dealt.sortWithinPartitions(*order).drop("_curve"), path, **options)
+
+
+def write_monthly_grid(grid: DataFrame, path: str, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """Store a grid compressed and clustered, one folder per month, and return it as stored.
 
     Rebalancing by month splits a large month over many tasks and gives a small one a single file.
     """
     by_month = grid.withColumn("month", month_label(F.col("time"))).hint("rebalance", "month")
-    writer = by_month.sortWithinPartitions("month", "lat", "lon").write.partitionBy("month")
-    _save(writer.format("parquet").option("compression", "gzip"), Folder(grid.sparkSession, path))
-    return grid.sparkSession.read.schema(by_month.schema).parquet(path).drop("month")
+    layout = {"first_by": ["month"], "partition_by": ["month"], "group_rows": group_rows}
+    return write_clustered(by_month, path, compression="gzip", **layout).drop("month")
 
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Store a report as CSV with a header, in place of any old one."""
-    _save(frame.write.format("csv").option("header", True), Folder(frame.sparkSession, path))
-
+    with new_version(frame.sparkSession, path) as folder:
+        frame.write.csv(folder.path, mode="append", header=True)
 
-def read_table(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """A stored table, after checking that it has the columns of ``schema``."""
-    return conform(spark.read.parquet(path), schema, path)
 
-
-def _save(writer: DataFrameWriter, table: Folder) -> None:
-    names = table.names()
-    if not names:
-        # Appending, unlike the default mode, accepts a folder that exists but is empty.
-        writer.mode("append").save(table.path)
-        return
-    _refuse_foreign_files(table.path, names)
-    parent, name = posixpath.split(table.path.rstrip("/"))
-    version = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    draft = Folder(table.spark, posixpath.join(parent, DRAFTS, version))
-    writer.save(draft.path)
-    table.move_to(posixpath.join(parent, REPLACED, version))
-    draft.move_to(table.path)
-    table.spark.catalog.refreshByPath(table.path)
+def read_table(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
+    """A stored table's current version; with a ``schema``, just those columns, checked."""
+    table = spark.read.parquet(table_folder(spark, path).path)
+    return table if schema is None else conform(table, schema, path)
 
 
 def _refuse_foreign_files(path: str, names: list[str]) -> None:
-    """Only a table that Spark wrote may be replaced; a mistyped path must not move other files."""
+    """Only a table that Spark wrote may be replaced; a mistyped path must not hide other files."""
     ours = ("part-", "month=", "_SUCCESS", "_temporary", "_sunloam", ".spark-staging")
-    foreign = [name for name in names if not name.startswith(ours) and not name.endswith(".draft")]
+    foreign = [
+        name
+        for name in names
+        if not name.startswith((*ours, VERSIONS, REPLACEMENTS)) and not name.endswith(".draft")
+    ]
     if foreign:
         raise FileExistsError(f"{path} holds {foreign[0]}, which is no part of a table")

@@ -53,11 +53,9 @@ def stopped_at(owner: object, name: str, after: bool = False) -> Iterator[None]:
         yield
 
 
-def executed(result):
-    """The first line of each operator that ran, subqueries included and reused stages left out."""
-
+def _operators_run(result):
     def walk(node):
-        yield node.simpleString(100)
+        yield node
         kind = node.getClass().getSimpleName()
         if kind == "AdaptiveSparkPlanExec":
             yield from walk(node.executedPlan())
@@ -68,7 +66,18 @@ def executed(result):
                 yield from walk(below.apply(place))
 
     result.collect()
-    return list(walk(result._jdf.queryExecution().executedPlan()))
+    return walk(result._jdf.queryExecution().executedPlan())
+
+
+def executed(result):
+    """The first line of each operator that ran, subqueries included and reused stages left out."""
+    return [node.simpleString(100) for node in _operators_run(result)]
+
+
+def scanned_rows(result):
+    """The rows that the scans deliver to a query that has not run yet, before any exact filter."""
+    scans = (node for node in _operators_run(result) if "Scan" in node.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
 def count(operators, pattern):

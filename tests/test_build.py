@@ -131,7 +131,8 @@ def test_from_a_real_download_folder_to_the_matrix(spark, small_tables, tmp_path
 
     options = ["--box", "47.1,47.3,5,5.3", "--aligned", "--gaps", "cell", "--year", "2025"]
     cli.main(["build", "--input", inputs, "--output", output, *options])
-    matrix = spark.read.parquet(f"{output}/{features.MATRIX}")
+    cli.main(["locate", f"{output}/{features.MATRIX}"])
+    matrix = spark.read.parquet(capsys.readouterr().out.splitlines()[-1])
     assert matrix.select("time").distinct().count() == 12
     assert matrix.where("lat NOT BETWEEN 47.1 AND 47.3").isEmpty()
 
