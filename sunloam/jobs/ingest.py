@@ -1,7 +1,6 @@
 """Jobs that start from delivered files. A bad file is listed with its reason and stops nothing."""
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
@@ -15,44 +14,47 @@ from sunloam.plans.climate import monthly_means
 from sunloam.runtime import cached, checkpoint, cores, side_by_side
 from sunloam.sources import crop_sheets, grid_files, tiles
 from sunloam.sources.catalogue import CATALOGUE_COLUMNS
-from sunloam.sources.grid_files import LAND, LIGHT, Product
+from sunloam.sources.folder import Folder
+from sunloam.sources.grid_files import AXIS_LENGTHS, GridFiles
 from sunloam.sources.inputs import Inputs, land_readings, light_pixels
-from sunloam.sources.tables import write_table
+from sunloam.sources.netcdf_source import scan_netcdf
+from sunloam.sources.products import LAND, LIGHT, Product
+from sunloam.sources.tables import write_clustered, write_table
 
 
 def validate_grid_files(
-    files: DataFrame, output: str, products: Sequence[Product] = (LIGHT, LAND)
+    files: GridFiles, output: str, products: Sequence[Product] = (LIGHT, LAND)
 ) -> DataFrame:
     """Store the verdict on every downloaded file, and a quarantine list of the bad ones."""
     inspected = grid_files.inspect_files(files, products)
-    verdicts = write_table(inspected, f"{output}/grid_file_verdicts")
+    judged = inspected.select("path", "product", "status", "reason", *AXIS_LENGTHS)
+    verdicts = write_table(judged, f"{output}/grid_file_verdicts")
     write_table(grid_files.rejected_files(verdicts), f"{output}/quarantine")
     return verdicts
 
 
-def ingest_grid_files(files: DataFrame, product: Product, output: str) -> DataFrame:
-    """Decode a product's files into its long table, and list the rejected ones."""
-    with _decoded_rows(files, product, None, output) as rows:
-        return write_table(rows, f"{output}/{product.name}_grid.parquet")
+def ingest_grid_files(files: GridFiles, product: Product, output: str) -> DataFrame:
+    """Decode a product's files into its long table, clustered by place; list the rejected ones."""
+    rows = _decoded_rows(files, product, None, output)
+    return write_clustered(rows, f"{output}/{product.name}_grid.parquet", product.axes)
 
 
 def solar_from_files(
-    files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LIGHT
+    files: GridFiles, output: str, box: Box | None = HOME_BOX, product: Product = LIGHT
 ) -> DataFrame:
-    """Store the solar table and the daily light integral grid, opening each light file once."""
-    with _decoded_rows(files, product, box, output) as rows:
-        stored = features.store_solar(light_pixels(rows), output, box)
+    """Store the solar table and the daily light integral grid, decoding the box's pixels once."""
+    pixels = checkpoint(light_pixels(_decoded_rows(files, product, box, output)))
+    stored = features.store_solar(pixels, output, box)
     features.store_dli_grid_of(stored, output)
     return stored
 
 
 def climate_from_files(
-    files: DataFrame, output: str, box: Box | None = HOME_BOX, product: Product = LAND
+    files: GridFiles, output: str, box: Box | None = HOME_BOX, product: Product = LAND
 ) -> DataFrame:
     """Store the climate table of the land files. A month may be split over any number of them."""
-    with _decoded_rows(files, product, box, output) as rows:
-        means = checkpoint(monthly_means(land_readings(rows), box))
-    return features.store_climate_of(means, output)
+    readings = land_readings(_decoded_rows(files, product, box, output))
+    return features.store_climate_of(checkpoint(monthly_means(readings, box)), output)
 
 
 def ingest_light_tiles(light_tiles: DataFrame, output: str) -> DataFrame:
@@ -106,20 +108,20 @@ def ingest_downloads(
     return stack({name: table.agg(*shape(table)) for name, table in tables}, "table_name")
 
 
-@contextmanager
-def _decoded_rows(
-    files: DataFrame, product: Product, box: Box | None, output: str
-) -> Iterator[DataFrame]:
-    """Open each file once: list the rejected ones, and provide the rows of the others.
+def _decoded_rows(files: GridFiles, product: Product, box: Box | None, output: str) -> DataFrame:
+    """List the files that their headers rule out, and return the others' rows inside the box.
 
-    Only the packed blocks inside the box are kept meanwhile. Decoded values are several times their
-    size, and are neither cached nor shuffled. Blocks are dealt out if a file exceeds a core's
-    share.
+    A folder is read by byte range. A table hands each file to one task, so its packed blocks are
+    dealt out if a file exceeds a core's share. Nothing is cached, and decoded values, which are
+    several times the size of packed ones, are not shuffled.
     """
-    largest, sizes = F.max(F.expr("time_count * lat_count * lon_count")), Observation()
-    uneven = (largest * cores(files) > F.sum("block_size")).alias("uneven")
-    with cached(grid_files.packed_blocks(files, product, box)) as blocks:
-        rejected = grid_files.rejected_files(blocks.observe(sizes, uneven))
-        write_table(rejected, f"{output}/rejected_{product.name}_files")
-        dealt = blocks.repartition(cores(files)) if sizes.get["uneven"] else blocks
-        yield grid_files.long_rows(dealt, product)
+    values, sizes = F.expr(" * ".join(AXIS_LENGTHS)), Observation()
+    verdicts = grid_files.inspect_files(files, [product]).dropna(subset="product")
+    uneven = (F.max(values) * cores(verdicts) > F.sum(values)).alias("uneven")
+    rejected = grid_files.rejected_files(verdicts.observe(sizes, uneven))
+    write_table(rejected, f"{output}/rejected_{product.name}_files")
+    if isinstance(files, Folder):
+        return scan_netcdf(files, product, box and box.holds(*map(F.col, product.axes[1:])))
+    blocks = grid_files.packed_blocks(files, product, box)
+    dealt = blocks.repartition(cores(files)) if sizes.get["uneven"] else blocks
+    return grid_files.long_rows(dealt, product)

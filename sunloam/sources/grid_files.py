@@ -1,13 +1,13 @@
-"""From a download folder of gridded files to long tables.
+"""From gridded files to verdicts and long tables.
 
-Python only reads headers and cuts the packed arrays into blocks of bounded size. Spreading blocks
-into rows, unpacking values and decoding times is Spark's work, shared with the light tiles.
+Files lie in a folder, where tasks read the parts that they need, or are the ``content`` of a
+table's rows. Python reads headers and cuts the packed arrays into blocks of bounded size. Spreading
+blocks into rows and unpacking their values is Spark's work, shared with the light tiles.
 """
 
 import math
-import re
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import asdict, fields
 from typing import Any
 
 import numpy as np
@@ -17,81 +17,71 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sunloam.functions.columns import named
 from sunloam.functions.coordinates import Box
-from sunloam.functions.packing import decode_time
-from sunloam.operators.series import GRID_KEYS
-from sunloam.sources.netcdf import RejectedFile, Variable, read_variables
-from sunloam.sources.schemas import LAND_VARIABLES
+from sunloam.functions.dates import Period
+from sunloam.sources.byte_ranges import FileOpener, RangeFile
+from sunloam.sources.folder import Folder
+from sunloam.sources.netcdf import RejectedFile
+from sunloam.sources.products import PACKING, GridFile, Product, Share
 from sunloam.sources.tiles import flatten
 
-# About the most values of one variable in a block, and in a batch of blocks.
+# A folder whose files can be read by range, or a table of ``path`` and ``content``.
+GridFiles = Folder | DataFrame
+
+# The most values of one variable in a block, and about the most in a batch of blocks.
 BLOCK_VALUES = 2**16
 
-_VERDICT = (
-    "path string, status string, reason string, time_count long, lat_count long, lon_count long,"
-    " time_units string, time_ends array<double>"
+BOUNDS = tuple(field.name for field in fields(Box))
+AXIS_LENGTHS = ("time_count", "lat_count", "lon_count")
+
+_VERDICT = "path string, status string, reason string"
+_BLOCK = (
+    "box_id long, times array<timestamp_ntz>, lats array<double>, lons array<double>,"
+    " block_size long"
 )
-_BLOCK_AXES = "time_values array<double>, lats array<double>, lons array<double>, block_size long"
 
 # Values travel in the first of these types that holds them exactly, so blocks stay as small as
 # files.
 _STORED_TYPES = {"short": np.int16, "float": np.float32, "double": np.float64}
 
-# The fields of a packing, each with the attribute that a file keeps it in.
-_PACKING = {"scale_factor": "scale_factor", "add_offset": "add_offset", "fill_value": "_FillValue"}
-
-
-@dataclass(frozen=True)
-class Product:
-    """A kind of gridded file.
-
-    In ``pattern``, a star matches anything but a slash. ``axes`` names the file's time, latitude
-    and longitude, and ``variables`` maps the columns of the long table to its variables. With
-    ``hdf5``, NetCDF-4 files are decoded too, which needs the ``netCDF4`` package.
-    """
 
-    name: str
-    pattern: str
-    axes: tuple[str, str, str]
-    variables: Mapping[str, str]
-    hdf5: bool = False
+def as_rows(files: GridFiles) -> DataFrame:
+    """One row per file: its ``path``, and either its ``uri`` or its ``content``."""
+    if isinstance(files, Folder):
+        return files.all_files().select("path", "uri")
+    return files.select("path", "content")
 
-    def matches(self, path: Column) -> Column:
-        return path.rlike(rf"\A{'[^/]*'.join(map(re.escape, self.pattern.split('*')))}\z")
 
-
-LIGHT = Product("light", "PARmm2025*.nc", ("time", "lat", "lon"), {"par": "PAR"})
-LAND = Product(
-    "land", "ST/*.nc", ("valid_time", "latitude", "longitude"), {one: one for one in LAND_VARIABLES}
-)
-
-
-def inspect_files(files: DataFrame, products: Sequence[Product]) -> DataFrame:
+def inspect_files(files: GridFiles, products: Sequence[Product]) -> DataFrame:
     """One row per file: its ``product``, its ``status`` and any ``reason`` against ingesting it.
 
     The status is ``ok``, ``ignored``, ``unsupported``, ``unreadable`` or ``incomplete``. Sound
-    files also get the lengths of their axes. No file stops the query.
+    files also get their ``AXIS_LENGTHS``, their ``BOUNDS``, ``time_min`` and ``time_max``. Only
+    headers and axes are read, and no file stops the query.
     """
     by_name = {product.name: product for product in products}
-    schema = StructType.fromDDL(f"product string, {_VERDICT}")
+    schema = StructType.fromDDL(", ".join([
+        f"product string, {_VERDICT}, time_min timestamp_ntz, time_max timestamp_ntz",
+        *(f"{name} long" for name in AXIS_LENGTHS),
+        *(f"{name} double" for name in BOUNDS),
+    ]))
     arrow_schema = to_arrow_schema(schema)
 
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for (path, content), name in zip(_contents([batch]), batch["product"].to_pylist()):
-                rows.append({"path": path, "product": name, **_open(content, by_name[name])[0]})
+            for row, source in _with_sources([batch]):
+                verdict, file = _judged(source, by_name[row["product"]])
+                rows.append(row | verdict | (_extent(file) if file else {}))
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    listed = as_rows(files)
     product = F.coalesce(*(F.when(one.matches(F.col("path")), one.name) for one in products))
-    wanted = files.where(product.isNotNull()).select("path", product.alias("product"), "content")
-    ignored = files.where(product.isNull()).select("path", F.lit("ignored").alias("status"))
-    sound = F.col("status") == "ok"
-    lengths = {f"{axis}_count": F.when(sound, F.col(f"{axis}_count")) for axis in GRID_KEYS}
-    opened = _check_times(wanted.mapInArrow(inspect, schema))
-    verdicts = opened.unionByName(ignored, allowMissingColumns=True)
-    return verdicts.select("path", "product", "status", "reason", *named(lengths))
+    wanted = listed.where(product.isNotNull()).withColumn("product", product)
+    ignored = listed.where(product.isNull()).select("path", F.lit("ignored").alias("status"))
+    verdicts = wanted.mapInArrow(inspect, schema).unionByName(ignored, allowMissingColumns=True)
+    extent = *AXIS_LENGTHS, *BOUNDS, "time_min", "time_max"
+    return verdicts.select("path", "product", "status", "reason", *extent)
 
 
 def packed_blocks(
@@ -101,26 +91,57 @@ def packed_blocks(
 
     Spark can't push a filter into Python, so the box is applied here, before values are copied.
     """
-    packing = f"struct<{', '.join(f'{field} double' for field in _PACKING)}>"
+    own = as_rows(files).where(product.matches(F.col("path")))
+    bounds = {name: F.lit(float(value)) for name, value in asdict(box).items()} if box else {}
+    requests = own.withColumns({"box_id": F.lit(0), **bounds})
+    return requested_blocks(requests, product, list(product.variables), Period(), block_values)
+
+
+def requested_blocks(
+    requests: DataFrame,
+    product: Product,
+    columns: Sequence[str],
+    period: Period,
+    block_values: int = BLOCK_VALUES,
+) -> DataFrame:
+    """The blocks of some ``columns`` that each request asks of the file at its ``path``.
+
+    A request has a ``box_id``, and may have ``BOUNDS``, and a ``share`` of a number of ``shares``.
+    A file's ``uri`` or ``content`` is needed only on the first of its successive rows, which asks
+    for nothing if its ``box_id`` is null. So many boxes can be cut from one copy of a content.
+    """
+    packing = f"struct<{', '.join(f'{field} double' for field in PACKING)}>"
     stored = f"struct<{', '.join(f'{kind}s array<{kind}>' for kind in _STORED_TYPES)}>"
-    values = (f"{name} {stored}, {name}_packing {packing}" for name in product.variables)
-    schema = StructType.fromDDL(", ".join([_VERDICT, _BLOCK_AXES, *values]))
+    values = (f"{name} {stored}, {name}_packing {packing}" for name in columns)
+    schema = StructType.fromDDL(", ".join([_VERDICT, _BLOCK, *values]))
     arrow_schema = to_arrow_schema(schema)
 
+    def blocks_of(file: GridFile, request: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        box = Box(*map(request.get, BOUNDS)) if BOUNDS[0] in request else None
+        share = Share(request.get("share", 0), request.get("shares", 1))
+        for block in file.blocks(box, period, block_values, share):
+            row = dict(zip(("times", "lats", "lons"), file.coordinates(block)))
+            for name in columns:
+                row[name] = _stored(file.stored(name, block))
+                row[f"{name}_packing"] = file.packing(name)
+            yield row | {"box_id": request["box_id"], "block_size": math.prod(map(len, block))}
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, pending = [], 0
-        for path, content in _contents(batches):
-            verdict, variables = _open(content, product)
-            for block in _blocks(variables, product, box, block_values) if variables else [{}]:
-                rows.append({"path": path, **verdict, **block})
+        for request, source in _with_sources(batches):
+            if source is not None:
+                verdict, file = _judged(source, product)
+            if request["box_id"] is None:
+                continue
+            for block in blocks_of(file, request) if file else [{}]:
+                rows.append({"path": request["path"], **verdict, **block})
                 pending += block.get("block_size", 1)
                 if pending >= block_values:
                     yield pa.RecordBatch.from_pylist(rows, arrow_schema)
                     rows, pending = [], 0
         yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
-    selected = files.where(product.matches(F.col("path"))).select("path", "content")
-    return _check_times(selected.mapInArrow(cut, schema))
+    return requests.mapInArrow(cut, schema)
 
 
 def rejected_files(verdicts: DataFrame) -> DataFrame:
@@ -128,9 +149,10 @@ def rejected_files(verdicts: DataFrame) -> DataFrame:
     return verdicts.where(F.isnotnull("reason")).select("path", "status", "reason")
 
 
-def long_rows(blocks: DataFrame, product: Product) -> DataFrame:
-    """One row per sound file, time and pixel: ``path``, the product's axes and its variables."""
+def long_rows(blocks: DataFrame, product: Product, keep: Sequence[str] = ("path",)) -> DataFrame:
+    """One row per block, time and pixel: the ``keep`` columns, the axes and the variables."""
     area = F.size("lats") * F.size("lons")
+    columns = [name for name in product.variables if name in blocks.columns]
 
     def at_step(name: str) -> Column:
         first = F.col("step") * area + 1
@@ -139,103 +161,47 @@ def long_rows(blocks: DataFrame, product: Product) -> DataFrame:
 
     tiles = (
         blocks.where(F.col("status") == "ok")
-        .select("*", F.posexplode("time_values").alias("step", "time_value"))
-        .withColumns({
-            "time": decode_time(F.col("time_units"), F.col("time_value")),
-            **{name: at_step(name) for name in product.variables},
-        })
+        .select("*", F.posexplode("times").alias("step", "time"))
+        .withColumns({name: at_step(name) for name in columns})
     )
-    packed = {name: (name, f"{name}_packing") for name in product.variables}
-    return flatten(tiles, ["path", "time"], packed).toDF("path", *product.axes, *product.variables)
+    packed = {name: (name, f"{name}_packing") for name in columns}
+    return flatten(tiles, [*keep, "time"], packed).toDF(*keep, *product.axes, *columns)
 
 
-def _check_times(verdicts: DataFrame) -> DataFrame:
-    readable = F.forall("time_ends", lambda end: decode_time(F.col("time_units"), end).isNotNull())
-    return verdicts.withColumns({
-        "status": F.when(~readable, "unreadable").otherwise(F.col("status")),
-        "reason": F.when(~readable, "its times can't be read").otherwise(F.col("reason")),
-    }).drop("time_ends")
-
-
-def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
+def _with_sources(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[dict[str, Any], RangeFile | None]]:
+    """Each row with its file, or with ``None`` if that is the file of the row before."""
+    opener, path = FileOpener(), None
     for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            yield path, memoryview(content.as_buffer() or b"").cast("B")
-
-
-def _open(content: memoryview, product: Product) -> tuple[dict[str, Any], dict[str, Variable]]:
-    """The verdict on a file and, if it is sound, its variables."""
+        in_table = "content" in batch.column_names
+        rows = (batch.drop_columns("content") if in_table else batch).to_pylist()
+        for place, row in enumerate(rows):
+            content = batch["content"][place].as_buffer() if in_table else None
+            if row["path"] == path and content is None:
+                yield row, None
+            else:
+                yield row, RangeFile.of(content) if in_table else opener.open(row["uri"])
+            path = row["path"]
+
+
+def _judged(source: RangeFile, product: Product) -> tuple[dict[str, str], GridFile | None]:
     try:
-        variables = read_variables(content, product.hdf5)
-        _check_layout(variables, product)
+        return {"status": "ok"}, GridFile(source, product)
     except RejectedFile as rejection:
-        return {"status": rejection.status, "reason": rejection.reason}, {}
-    time, lat, lon = (variables[name] for name in product.axes)
-    times, units = _doubles(time.values[:]), time.attributes.get("units")
-    verdict = {
-        "status": "ok",
-        "time_count": len(times),
-        "lat_count": len(lat.values),
-        "lon_count": len(lon.values),
-        "time_units": units if isinstance(units, str) else None,
-        "time_ends": [times.min(), times.max()] if len(times) else [],
-    }
-    return verdict, variables
-
-
-def _check_layout(variables: Mapping[str, Variable], product: Product) -> None:
-    needed = (*product.axes, *product.variables.values())
-    if absent := [name for name in needed if name not in variables]:
-        raise RejectedFile("incomplete", f"it lacks {', '.join(absent)}")
-    if any(np.dtype(variables[name].values.dtype).kind not in "iuf" for name in needed):
-        raise RejectedFile("unreadable", "it has text in place of numbers")
-    spanned = [variables[name].dimensions for name in product.axes]
-    for name in product.variables.values():
-        if [(dimension,) for dimension in variables[name].dimensions] != spanned:
-            raise RejectedFile("unreadable", f"{name} doesn't lie on time, latitude and longitude")
-
-
-def _blocks(
-    variables: Mapping[str, Variable], product: Product, box: Box | None, block_values: int
-) -> Iterator[dict[str, Any]]:
-    """A file's part of the box, cut into runs of times or, for a large map, bands of latitudes."""
-    times, lats, lons = (_doubles(variables[name].values[:]) for name in product.axes)
-    rows = _inside(lats, box.lat_min, box.lat_max) if box else range(len(lats))
-    cols = _inside(lons, box.lon_min, box.lon_max) if box else range(len(lons))
-    if not rows or not cols:
-        return
-    band = min(max(block_values // len(cols), 1), len(rows))
-    run = max(block_values // (band * len(cols)), 1)
-    across = slice(cols.start, cols.stop)
-    for step in range(0, len(times), run):
-        for row in rows[::band]:
-            during, along = slice(step, step + run), slice(row, min(row + band, rows.stop))
-            block = {"time_values": times[during], "lats": lats[along], "lons": lons[across]}
-            block["block_size"] = math.prod(map(len, block.values()))
-            for column, name in product.variables.items():
-                block[column] = _stored(np.ravel(variables[name].values[during, along, across]))
-                block[f"{column}_packing"] = _packing(variables[name].attributes)
-            yield block
-
-
-def _inside(axis: np.ndarray, low: float, high: float) -> range:
-    places = np.flatnonzero((axis >= low) & (axis <= high))
-    return range(places[0], places[-1] + 1) if len(places) else range(0)
-
-
-def _packing(attributes: Mapping[str, Any]) -> dict[str, float]:
-    found = {field: np.ravel(attributes.get(name, "")) for field, name in _PACKING.items()}
-    return {
-        field: float(values[0])
-        for field, values in found.items()
-        if values.size and values.dtype.kind in "iuf"
-    }
+        return {"status": rejection.status, "reason": rejection.reason}, None
+
+
+def _extent(file: GridFile) -> dict[str, Any]:
+    extent = {}
+    for name, axis in (("time", file.times), ("lat", file.lats), ("lon", file.lons)):
+        known = axis[~np.isnan(axis)]
+        extent[f"{name}_count"] = len(axis)
+        if len(known):
+            extent |= {f"{name}_min": known.min().item(), f"{name}_max": known.max().item()}
+    return extent
 
 
 def _stored(values: np.ndarray) -> dict[str, np.ndarray]:
     kind = next(kind for kind, dtype in _STORED_TYPES.items() if np.can_cast(values.dtype, dtype))
     return {f"{kind}s": values.astype(_STORED_TYPES[kind])}
-
-
-def _doubles(values: Any) -> np.ndarray:
-    return np.asarray(values, dtype=np.float64)

@@ -9,8 +9,11 @@ from sunloam.functions.coordinates import HOME_BOX, Box
 from sunloam.functions.dates import in_years
 from sunloam.runtime import cores
 from sunloam.sources import schemas
+from sunloam.sources.byte_ranges import has_range_reads
 from sunloam.sources.folder import Folder
+from sunloam.sources.grid_files import GridFiles
 from sunloam.sources.schemas import Schema, conform
+from sunloam.sources.tables import table_folder
 
 # The land supplier's names for the axes, and ours.
 LAND_AXES = {"valid_time": "time", "latitude": "lat", "longitude": "lon"}
@@ -68,9 +71,11 @@ class Inputs:
         """Reprocessed and newer light, as packed arrays."""
         return self.checked("light_tiles", schemas.LIGHT_TILES)
 
-    def grid_files(self) -> DataFrame:
-        """The downloaded files, one row per file, whatever its name and even if it is empty."""
-        return self._files("grid_files", "*")
+    def grid_files(self) -> GridFiles:
+        """The downloaded files: their folder if tasks can read it by range, else a row for each."""
+        folder = Folder(self.spark, self.folder)
+        in_place = not self.has("grid_files") and has_range_reads(folder.uri)
+        return folder if in_place else self._files("grid_files", "*")
 
     def crop_files(self) -> DataFrame:
         """The catalogue sheets, one row per CSV file."""
@@ -96,7 +101,8 @@ class Inputs:
         return Folder(self.spark, self.folder).has(f"{table}.parquet")
 
     def path(self, table: str) -> str:
-        return f"{self.folder}/{table}.parquet"
+        """Where the files of the table's current version lie."""
+        return table_folder(self.spark, f"{self.folder}/{table}.parquet").path
 
     def raw(self, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(table))

@@ -1,14 +1,17 @@
-"""Finding the variables of a NetCDF file. Their values stay packed; Spark unpacks them.
+"""Where the variables of a NetCDF classic file lie, and reading any part of one.
 
-Classic files, of version 1 and 2, are a header followed by plain arrays and need only NumPy.
-HDF5-based files need the optional ``netCDF4`` package on the executors.
+A classic file, of version 1 or 2, is a header followed by plain arrays. The header alone tells
+which bytes hold a slice of a variable, and whether the file is as long as it should be.
 """
 
 import math
+from collections.abc import Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
 
+from sunloam.sources.byte_ranges import RangeFile
+
 _HDF5_MAGIC = b"\x89HDF"
 
 # From the classic format's specification: the width of a data offset by the file's first bytes,
@@ -18,11 +21,8 @@ _DIMENSIONS, _VARIABLES, _ATTRIBUTES = 10, 11, 12
 _TYPES = dict(enumerate(map(np.dtype, ("i1", "S1", ">i2", ">i4", ">f4", ">f8")), start=1))
 _UNCOUNTED_RECORDS = 2**32 - 1
 
-
-class Variable(NamedTuple):
-    dimensions: tuple[str, ...]
-    attributes: dict[str, Any]
-    values: np.ndarray
+_HEADER_STEP_BYTES = 1 << 12
+_MAX_REQUEST_BYTES = 1 << 23
 
 
 class RejectedFile(Exception):
@@ -33,67 +33,90 @@ class RejectedFile(Exception):
         self.status, self.reason = status, reason
 
 
-def read_variables(content: memoryview, hdf5: bool = False) -> dict[str, Variable]:
-    """The file's variables by name. Those of a classic file are views that copy nothing."""
-    if content[:4] != _HDF5_MAGIC:
-        return _read_classic(content)
-    if not hdf5:
-        raise RejectedFile("unsupported", "an HDF5-based file")
-    return _read_hdf5(content)
-
-
-def _read_hdf5(content: memoryview) -> dict[str, Variable]:
-    try:
-        import netCDF4
-    except ImportError as error:
-        raise RejectedFile("unsupported", "an HDF5-based file needs netCDF4") from error
-    # Everything is inflated here, so a damaged chunk rejects the file before it has given rows.
-    try:
-        with netCDF4.Dataset("in-memory", memory=content) as dataset:
-            dataset.set_auto_maskandscale(False)
-            return {
-                name: Variable(
-                    found.dimensions,
-                    {key: found.getncattr(key) for key in found.ncattrs()},
-                    np.asarray(found[...]),
-                )
-                for name, found in dataset.variables.items()
-            }
-    except (OSError, RuntimeError) as error:
-        raise RejectedFile("unreadable", f"a damaged HDF5-based file: {error}") from error
-
-
-class _Declared(NamedTuple):
-    """A variable as the header declares it. The record dimension has the length 0."""
-
-    name: str
-    axes: list[tuple[str, int]]
+class Variable(NamedTuple):
+    """An array in a file: its first value is at ``begin``, and ``strides`` are in bytes."""
+
+    dimensions: tuple[str, ...]
     attributes: dict[str, Any]
     kind: np.dtype
     begin: int
+    shape: tuple[int, ...]
+    strides: tuple[int, ...]
+
+    def extent(self, first_axis: int = 0) -> int:
+        """The bytes from the first value to the end of the last, along the axes from one on."""
+        axes = zip(self.shape[first_axis:], self.strides[first_axis:])
+        return sum((length - 1) * stride for length, stride in axes) + self.kind.itemsize
+
+    def sliced(self, spans: Sequence[range]) -> "Variable":
+        """The part of the array in one range of places per axis."""
+        skipped = sum(span.start * stride for span, stride in zip(spans, self.strides))
+        return self._replace(begin=self.begin + skipped, shape=tuple(map(len, spans)))
+
+    def read(self, file: RangeFile) -> np.ndarray:
+        """The stored values. Where they lie far apart, the bytes between them are not read."""
+        if not all(self.shape):
+            return np.empty(self.shape, self.kind)
+        long_axes = [axis for axis, length in enumerate(self.shape) if length > 1]
+        gap = max((self.strides[axis] - self.extent(axis + 1) for axis in long_axes), default=0)
+        if gap <= file.max_gap and self.extent() <= _MAX_REQUEST_BYTES:
+            data = file.read(self.begin, self.extent())
+            return np.ndarray(self.shape, self.kind, data, strides=self.strides)
+        axis, spans = long_axes[0], [range(length) for length in self.shape]
+        middle = self.shape[axis] // 2
+        halves = (
+            self.sliced([*spans[:axis], half, *spans[axis + 1 :]]).read(file)
+            for half in (spans[axis][:middle], spans[axis][middle:])
+        )
+        return np.concatenate(list(halves), axis)
+
+
+def read_variables(file: RangeFile) -> dict[str, Variable]:
+    """The file's variables by name, from its header alone."""
+    magic = file.read(0, 4)
+    if magic == _HDF5_MAGIC:
+        raise RejectedFile("unsupported", "an HDF5-based file")
+    if magic not in _OFFSET_WIDTHS:
+        raise RejectedFile("unreadable", "not a NetCDF classic file")
+    header, width = _Header(file), _OFFSET_WIDTHS[magic]
+    records = header.number()
+    dimensions = {index: (header.name(), header.number()) for index in header.entries(_DIMENSIONS)}
+    header.attributes()
+    variables = dict(header.variable(dimensions, width) for _ in header.entries(_VARIABLES))
+    variables |= _in_records(variables, records, file.size)
+    if any(all(one.shape) and one.begin + one.extent() > file.size for one in variables.values()):
+        raise RejectedFile("unreadable", "too short for the data that it declares")
+    return variables
 
-    @property
-    def in_records(self) -> bool:
-        return bool(self.axes) and self.axes[0][1] == 0
 
-    @property
-    def strides(self) -> list[int]:
-        lengths = [length for _, length in self.axes]
-        return [self.kind.itemsize * math.prod(lengths[i + 1 :]) for i in range(len(lengths))]
+def _in_records(variables: dict[str, Variable], records: int, size: int) -> dict[str, Variable]:
+    """The true layout of the variables on the record dimension, which is declared with length 0."""
+    recorded = {name: one for name, one in variables.items() if one.shape[:1] == (0,)}
+    # A record holds one slab of each record variable, padded to four bytes unless it is alone.
+    slabs = [one.strides[0] for one in recorded.values()]
+    record_size = slabs[0] if len(slabs) == 1 else sum(slab + -slab % 4 for slab in slabs)
+    if records == _UNCOUNTED_RECORDS and record_size:
+        records = max(size - min(one.begin for one in recorded.values()), 0) // record_size
+    return {
+        name: one._replace(shape=(records, *one.shape[1:]), strides=(record_size, *one.strides[1:]))
+        for name, one in recorded.items()
+    }
 
 
 class _Header:
     """A cursor over the header of a classic file."""
 
-    def __init__(self, content: memoryview) -> None:
-        self._content, self._position = content, 4
+    def __init__(self, file: RangeFile) -> None:
+        self._file, self._fetched, self._position = file, b"", 4
 
-    def take(self, size: int) -> memoryview:
-        start = self._position
+    def take(self, size: int) -> bytes:
+        start, held = self._position, len(self._fetched)
         self._position += size + -size % 4
-        if self._position > len(self._content):
+        if self._position > self._file.size:
             raise RejectedFile("unreadable", "too short for its header")
-        return self._content[start : start + size]
+        if self._position > held:
+            self._fetched += self._file.read(held, max(self._position, _HEADER_STEP_BYTES))
+        return self._fetched[start : start + size]
 
     def number(self, width: int = 4) -> int:
         return int.from_bytes(self.take(width), "big")
@@ -124,40 +147,9 @@ class _Header:
                 attributes[name] = np.frombuffer(data, kind)
         return attributes
 
-    def variable(self, dimensions: dict[int, tuple[str, int]], offset_width: int) -> _Declared:
+    def variable(self, dimensions: dict[int, Any], offset_width: int) -> tuple[str, Variable]:
         name, axes = self.name(), [self.choice(dimensions) for _ in range(self.number())]
         attributes, kind, _padded_size = self.attributes(), self.choice(_TYPES), self.number()
-        return _Declared(name, axes, attributes, kind, self.number(offset_width))
-
-
-def _read_classic(content: memoryview) -> dict[str, Variable]:
-    offset_width = _OFFSET_WIDTHS.get(bytes(content[:4]))
-    if offset_width is None:
-        raise RejectedFile("unreadable", "not a NetCDF classic file")
-    header = _Header(content)
-    records = header.number()
-    dimensions = {index: (header.name(), header.number()) for index in header.entries(_DIMENSIONS)}
-    header.attributes()
-    declared = [header.variable(dimensions, offset_width) for _ in header.entries(_VARIABLES)]
-
-    # A record holds one slab of each record variable, padded to four bytes unless it is alone.
-    slabs = [one.strides[0] for one in declared if one.in_records]
-    record_size = slabs[0] if len(slabs) == 1 else sum(size + -size % 4 for size in slabs)
-    if records == _UNCOUNTED_RECORDS and record_size:
-        first = min(one.begin for one in declared if one.in_records)
-        records = max(len(content) - first, 0) // record_size
-    return {one.name: _view(content, one, records, record_size) for one in declared}
-
-
-def _view(content: memoryview, variable: _Declared, records: int, record_size: int) -> Variable:
-    shape, strides = [length for _, length in variable.axes], variable.strides
-    if variable.in_records:
-        shape[0], strides[0] = records, record_size
-    last = variable.begin + sum((length - 1) * stride for length, stride in zip(shape, strides))
-    if all(shape) and last + variable.kind.itemsize > len(content):
-        raise RejectedFile("unreadable", "too short for the data that it declares")
-    try:
-        values = np.ndarray(shape, variable.kind, content, variable.begin * all(shape), strides)
-    except (ValueError, OverflowError) as error:
-        raise RejectedFile("unreadable", "a damaged header") from error
-    return Variable(tuple(name for name, _ in variable.axes), variable.attributes, values)
+        names, shape = tuple(axis for axis, _ in axes), tuple(length for _, length in axes)
+        strides = tuple(kind.itemsize * math.prod(shape[i + 1 :]) for i in range(len(shape)))
+        return name, Variable(names, attributes, kind, self.number(offset_width), shape, strides)

@@ -1,11 +1,8 @@
 """Decoding gridded files. The damaged ones here are made up for the tests."""
 
 import random
-import sys
 from datetime import datetime, timedelta
 from itertools import product
-from types import SimpleNamespace
-from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +12,9 @@ from sunloam.functions.coordinates import Box
 from sunloam.jobs import ingest
 from sunloam.queries import deliveries
 from sunloam.sources import grid_files
-from sunloam.sources.grid_files import LAND, LIGHT
+from sunloam.sources.byte_ranges import RangeFile
 from sunloam.sources.netcdf import RejectedFile, read_variables
+from sunloam.sources.products import LAND, LIGHT
 from sunloam.sources.schemas import LAND_VARIABLES
 from tests.compare import assert_same, settings_of, stated
 from tests.samples import light_variables, netcdf_file, write_downloads
@@ -36,24 +34,25 @@ def light_rows(path):
 
 @pytest.mark.parametrize(("version", "records"), LAYOUTS)
 def test_variables_come_back(version, records):
-    found = read_variables(memoryview(netcdf_file(VARIABLES, version, records)))
+    file = RangeFile.of(netcdf_file(VARIABLES, version, records))
+    found = read_variables(file)
     for name, (dimensions, values, _) in VARIABLES.items():
         assert found[name].dimensions == dimensions
-        np.testing.assert_array_equal(found[name].values, values)
+        np.testing.assert_array_equal(found[name].read(file), values)
 
 
 def test_records_are_counted_if_the_header_doesnt():
     content = netcdf_file(VARIABLES, records="time")
-    found = read_variables(memoryview(content[:4] + b"\xff" * 4 + content[8:]))
-    assert list(found["time"].values) == DAYS
+    file = RangeFile.of(content[:4] + b"\xff" * 4 + content[8:])
+    assert list(read_variables(file)["time"].read(file)) == DAYS
 
 
 @pytest.mark.parametrize(("version", "records"), LAYOUTS)
 def test_every_cut_into_the_data_is_noticed(version, records):
-    content, last_padding = memoryview(netcdf_file(VARIABLES, version, records)), 2
+    content, last_padding = netcdf_file(VARIABLES, version, records), 2
     for length in range(len(content) - last_padding):
         with pytest.raises(RejectedFile):
-            read_variables(content[:length])
+            read_variables(RangeFile.of(content[:length]))
 
 
 def test_no_damage_stops_a_job(frame):
@@ -160,7 +159,7 @@ def test_only_a_products_own_files_are_opened(spark, tmp_path):
     assert sorted(row.status for row in verdicts) == ["ignored", "ok"]
 
 
-def test_each_file_is_read_once(spark, frame, tmp_path):
+def test_files_pass_once_for_headers_and_once_for_values(spark, frame, tmp_path, monkeypatch):
     reads = spark.sparkContext.accumulator(0)
 
     def counted(batches):
@@ -169,31 +168,12 @@ def test_each_file_is_read_once(spark, frame, tmp_path):
             yield batch
 
     files = frame(FILES, [("PARmm2025a.nc", netcdf_file(VARIABLES)), ("PARmm2025b.nc", b"")])
+    monkeypatch.setattr(type(files), "persist", lambda *_: pytest.fail("the archive was cached"))
     stored = ingest.ingest_grid_files(files.mapInArrow(counted, FILES), LIGHT, str(tmp_path))
-    assert (reads.value, stored.count()) == (2, len(light_rows("")))
+    assert (reads.value, stored.count()) == (2 * 2, len(light_rows("")))
     assert spark.read.parquet(f"{tmp_path}/rejected_light_files").first().path == "PARmm2025b.nc"
 
 
-def test_hdf5_files_go_to_the_optional_package(monkeypatch):
-    content = memoryview(b"\x89HDF\r\n")
-    monkeypatch.setitem(sys.modules, "netCDF4", None)
-    with pytest.raises(RejectedFile, match="needs netCDF4"):
-        read_variables(content, hdf5=True)
-
-    # A stand-in for the package: this checks how it is called, not the package itself.
-    variable, opened = MagicMock(dimensions=("lat",)), MagicMock()
-    variable.ncattrs.return_value, variable.__getitem__.return_value = [], [47.0]
-    dataset = opened.return_value.__enter__.return_value
-    dataset.variables = {"lat": variable}
-    monkeypatch.setitem(sys.modules, "netCDF4", SimpleNamespace(Dataset=opened))
-    assert list(read_variables(content, hdf5=True)["lat"].values) == [47.0]
-    dataset.set_auto_maskandscale.assert_called_once_with(False)
-
-    opened.side_effect = OSError("truncated")
-    with pytest.raises(RejectedFile, match="damaged"):
-        read_variables(content, hdf5=True)
-
-
 class TestDeliveredFiles:
     @pytest.fixture(scope="class")
     @staticmethod
