@@ -1,4 +1,4 @@
-"""Matching points with the boxes that hold them, as an equi-join on map tiles."""
+"""Matching boxes with the points and the other boxes in them, as an equi-join on map tiles."""
 
 from collections.abc import Sequence
 
@@ -16,6 +16,7 @@ BOXES_PER_TASK = 2000
 # Tiles end here, so a box with absurd bounds covers the globe and no more. Points beyond share the
 # outermost tiles and are still matched exactly.
 _LAST_TILED = {"lat": 90.0, "lon": 360.0}
+_TILES = {"lat": "lat_tile", "lon": "lon_tile"}
 
 
 def points_in_boxes(
@@ -28,17 +29,43 @@ def points_in_boxes(
     a large one is spread over many tasks, and a point is tested only against boxes near it. Where
     many boxes pile up on one tile, they are split by ``box_key``.
     """
-
-    def tile(degrees: Column, axis: str) -> Column:
-        return F.floor(clamp(degrees, -_LAST_TILED[axis], _LAST_TILED[axis]) / tile_degrees)
-
     inside = F.lit(True)
-    for axis in _LAST_TILED:
-        low, high = F.col(f"{axis}_min"), F.col(f"{axis}_max")
-        touched = F.explode(F.sequence(tile(low, axis), tile(high, axis)))
-        boxes = boxes.where(low <= high).withColumn(f"{axis}_tile", touched)
-        points = points.withColumn(f"{axis}_tile", tile(F.col(axis), axis))
-        inside &= F.col(axis).between(low, high)
-    tiles = [f"{axis}_tile" for axis in _LAST_TILED]
-    near = salted_join(boxes, points, tiles, box_key, rows_per_task=BOXES_PER_TASK)
+    for axis, tile in _TILES.items():
+        points = points.withColumn(tile, _tile(F.col(axis), axis, tile_degrees))
+        inside &= F.col(axis).between(F.col(f"{axis}_min"), F.col(f"{axis}_max"))
+    tiled, tiles = _on_tiles(boxes, "", tile_degrees), list(_TILES.values())
+    near = salted_join(tiled, points, tiles, box_key, rows_per_task=BOXES_PER_TASK)
     return near.where(inside).drop(*tiles)
+
+
+def overlapping_boxes(
+    boxes: DataFrame,
+    box_key: Sequence[str],
+    others: DataFrame,
+    struct: str,
+    tile_degrees: float = TILE_DEGREES,
+) -> DataFrame:
+    """One row per box and other box that share a point. The others' bounds lie in a ``struct``.
+
+    Two boxes may meet on many tiles, and count on the one where their overlap begins.
+    """
+    counted = F.lit(True)
+    for axis, tile in _TILES.items():
+        low = F.greatest(f"{axis}_min", f"{struct}.{axis}_min")
+        high = F.least(f"{axis}_max", f"{struct}.{axis}_max")
+        counted &= (low <= high) & (F.col(tile) == _tile(low, axis, tile_degrees))
+    tiled = _on_tiles(boxes, "", tile_degrees), _on_tiles(others, f"{struct}.", tile_degrees)
+    near = salted_join(*tiled, list(_TILES.values()), box_key, rows_per_task=BOXES_PER_TASK)
+    return near.where(counted).drop(*_TILES.values())
+
+
+def _on_tiles(boxes: DataFrame, prefix: str, tile_degrees: float) -> DataFrame:
+    for axis, tile in _TILES.items():
+        ends = F.col(f"{prefix}{axis}_min"), F.col(f"{prefix}{axis}_max")
+        touched = F.explode(F.sequence(*(_tile(end, axis, tile_degrees) for end in ends)))
+        boxes = boxes.where(ends[0] <= ends[1]).withColumn(tile, touched)
+    return boxes
+
+
+def _tile(degrees: Column, axis: str, tile_degrees: float) -> Column:
+    return F.floor(clamp(degrees, -_LAST_TILED[axis], _LAST_TILED[axis]) / tile_degrees)
