@@ -1,7 +1,7 @@
 """Catalogue sheets: Latin-1 CSV files, each with its own untidy header.
 
 Spark's CSV reader applies one header to all files and doesn't number records. So sheets are read
-as bytes and split by Spark's regular expression functions, without leaving the JVM.
+as bytes, large ones in parts, and split by Spark's regular expression functions.
 """
 
 from collections.abc import Sequence
@@ -13,30 +13,27 @@ from sunloam.functions.columns import constant_array, quoted
 from sunloam.functions.text import missing_to_null, parse_number
 from sunloam.operators.columns import map_columns
 from sunloam.sources.catalogue import CATALOGUE_COLUMNS, NUMBER_COLUMNS, TEMPERATURE_COLUMNS
-
-ENCODING = "ISO-8859-1"
+from sunloam.sources.sheet_parts import ENCODING, FIELD, RANGE_BYTES, RECORD, sheet_parts
 
 # How many unknown names become columns of a table. ``other_fields`` has the values of the rest.
 MAX_UNKNOWN_COLUMNS = 500
 
-# A sheet's records are dealt out in blocks of this many, so a huge sheet is shared by many tasks.
+# Records are dealt out in blocks of this many, which evens out sheets of different lengths.
 RECORDS_PER_BLOCK = 256
 
-# The quantifiers are possessive: matching never backtracks, whatever the length of a field.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
-
 
-def split_sheets(files: DataFrame, columns: Sequence[str] = CATALOGUE_COLUMNS) -> DataFrame:
+def split_sheets(
+    files: DataFrame, columns: Sequence[str] = CATALOGUE_COLUMNS, range_bytes: int = RANGE_BYTES
+) -> DataFrame:
     """One row per record: ``path``, ``record_no`` and the ``values`` of ``columns``, as text.
 
     ``reason`` is null for an accepted record. A rejected sheet is one row without a ``record_no``.
+    A sheet of more than ``range_bytes`` is split by many tasks, with the same result.
     """
     in_order = F.transform("places", lambda place: missing_to_null(F.get("fields", place)))
     too_long = F.when(F.size("fields") > F.col("width"), "more fields than the header")
     return (
-        _deal_out(_match_headers(_sheets(files), columns))
+        _deal_out(_match_headers(_sheets(files, range_bytes), columns))
         .withColumn("fields", _fields(F.col("record")))
         .withColumns({"values": in_order, "reason": F.coalesce("reason", too_long)})
         .select("path", "record_no", "values", "reason")
@@ -58,7 +55,7 @@ def rejected_records(records: DataFrame) -> DataFrame:
 def unknown_columns(files: DataFrame, count: int = MAX_UNKNOWN_COLUMNS) -> list[str]:
     """Up to ``count`` names outside the catalogue, those in the most accepted sheets first."""
     taken = constant_array([*CATALOGUE_COLUMNS, "crop_id", "path", "record_no", ""], "string")
-    unknown = F.when(F.isnull("reason"), F.array_except("header", taken))
+    unknown = F.when(F.isnull("reason") & F.col("is_first"), F.array_except("header", taken))
     names = _match_headers(_sheets(files), ()).select(F.explode(unknown).alias("name"))
     commonest = names.groupBy("name").count().orderBy(F.desc("count"), "name").limit(count)
     return [row.name for row in commonest.collect()]
@@ -81,10 +78,11 @@ def other_fields(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _sheets(files: DataFrame) -> DataFrame:
-    records = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(_RECORD), 0)
+def _sheets(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    records = F.regexp_extract_all(F.decode("content", ENCODING), F.lit(RECORD), 0)
     names = F.transform(_fields(F.get("records", 0)), lambda name: F.lower(F.trim(name)))
-    return files.select("path", records.alias("records")).withColumn("header", names)
+    parts = sheet_parts(files, range_bytes)
+    return parts.withColumn("records", records).drop("content").withColumn("header", names)
 
 
 def _match_headers(sheets: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -107,10 +105,10 @@ def _deal_out(sheets: DataFrame) -> DataFrame:
     return (
         sheets.withColumn("first_no", F.explode_outer(starts))
         .withColumn("records", F.slice("records", F.col("first_no") + 1, RECORDS_PER_BLOCK))
-        .repartition("path", "first_no")
+        .repartition("path", "records_before", "first_no")
         .select("*", F.posexplode_outer("records").alias("offset", "record"))
-        .where(F.isnotnull("record") | ~accepted)
-        .withColumn("record_no", (F.col("first_no") + F.col("offset")).cast("long"))
+        .where(F.isnotnull("record") | (~accepted & F.col("is_first")))
+        .withColumn("record_no", F.col("records_before") + F.col("first_no") + F.col("offset"))
     )
 
 
@@ -120,5 +118,5 @@ def _fields(record: Column) -> Column:
         in_quotes = field.startswith('"') & field.endswith('"')
         return F.when(in_quotes, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    after_commas = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
+    after_commas = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({FIELD})"))
     return F.transform(after_commas, unquoted)

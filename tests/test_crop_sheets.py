@@ -3,10 +3,12 @@
 import csv
 import io
 import math
+import random
 import re
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -15,7 +17,9 @@ from sunloam.jobs import ingest
 from sunloam.queries import deliveries
 from sunloam.sources import crop_sheets
 from sunloam.sources.catalogue import CATALOGUE_COLUMNS, NUMBER_COLUMNS
-from tests.compare import assert_same, stated
+from sunloam.sources.inputs import Inputs
+from sunloam.sources.sheet_parts import RANGE_BYTES, sheet_parts
+from tests.compare import assert_same, settings_of, stated
 
 FILES = "path string, content binary"
 HEADER = "topmn,topmx,tmin,tmax"
@@ -126,6 +130,39 @@ def test_no_sheet_of_a_folder_is_skipped_or_stops_the_others(spark, tmp_path):
     assert spark.read.parquet(f"{output}/rejected_crop_records").first().path == "empty.csv"
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 60])
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_records_and_their_numbers_dont_depend_on_ranges(
+    spark, frame, tmp_path, in_folder, range_bytes
+):
+    chance = random.Random(range_bytes)
+    headers = [f"{HEADER},cat,dep\n", f'\r\n\n"two\nlines",cat,{HEADER}\r\n', "cat\n", '"', ""]
+    pieces = ["a", "é", ",", '"', '""', ',"', "\n", "\n", "\r\n", "\r"]
+    texts = (chance.choice(headers) + "".join(chance.choices(pieces, k=n)) for n in range(120))
+    sheets = [(f"{n}.csv", text.encode("latin-1")) for n, text in enumerate([*texts, "\n" * 99])]
+    for name, content in sheets:
+        (tmp_path / name).write_bytes(content)
+    files = Inputs(spark, str(tmp_path)).crop_files() if in_folder else frame(FILES, sheets)
+    in_ranges = crop_sheets.split_sheets(files, range_bytes=range_bytes).collect()
+    whole = crop_sheets.split_sheets(frame(FILES, sheets)).collect()
+    assert sorted(map(repr, in_ranges)) == sorted(map(repr, whole))
+
+
+def test_one_large_sheet_is_split_by_many_tasks_and_never_read_whole(spark, tmp_path):
+    written = io.StringIO(newline="")
+    records = ([number, 2, 3, 4, f'{number}\n1,2,"3",4\n' * 300] for number in range(2500))
+    csv.writer(written).writerows([[*HEADER.split(","), "comname"], *records])
+    content = written.getvalue().encode("latin-1")
+    (tmp_path / "large sheet.csv").write_bytes(content)
+    with settings_of(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        parts = sheet_parts(Inputs(spark, str(tmp_path)).crop_files(), RANGE_BYTES // 16)
+        sizes = parts.selectExpr("spark_partition_id()", "length(content)").collect()
+        stored = deliveries.crop_csv_ingest(spark, str(tmp_path))
+    assert len(dict(sizes)) >= min(4, spark.sparkContext.defaultParallelism)
+    assert max(size for _, size in sizes) < RANGE_BYTES / 8 < len(content) / 16
+    assert_read_like_python(stored, [("large sheet.csv", content)])
+
+
 @settings(max_examples=8)
 @given(st.lists(st.lists(st.text('a,"\r\n\\ é', max_size=6), max_size=9), min_size=30, max_size=60))
 def test_any_written_records_come_back(frame, records):
