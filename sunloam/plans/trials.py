@@ -1,9 +1,10 @@
 """Field trials beside the crop that was grown and the conditions that it met."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sunloam.operators.lookup import salted_join
-from sunloam.operators.series import GRID_KEYS
+from sunloam.operators.series import CELL, GRID_KEYS
 from sunloam.plans.matrix import ALIGNED
 
 
@@ -22,3 +23,23 @@ def trial_features(trials: DataFrame, crops: DataFrame, aligned: DataFrame) -> D
     placed = salted_join(distinct, aligned, GRID_KEYS, ["trial_id"], counted=keyed)
     grown = salted_join(placed, crops, ["crop_id"], ["trial_id"], counted=keyed)
     return grown.select("trial_id", "score", *crops.columns, *aligned.columns)
+
+
+def monthly_results(trials: DataFrame) -> DataFrame:
+    """One row per cell and month with rated trials: their number and their mean score."""
+    months = _rated(trials).dropna(subset="time").groupBy(*GRID_KEYS)
+    return months.agg(F.count("*").alias("month_trials"), F.avg("score").alias("month_score"))
+
+
+def cell_results(trials: DataFrame) -> DataFrame:
+    """One row per cell with rated trials, dated or not: their number, mean score and crops."""
+    return _rated(trials).groupBy(*CELL).agg(
+        F.count("*").alias("cell_trials"),
+        F.avg("score").alias("cell_score"),
+        F.count_distinct("crop_id").alias("cell_crops"),
+    )
+
+
+def _rated(trials: DataFrame) -> DataFrame:
+    placed = trials.dropna(subset=list(CELL)).where(F.col("score").between(0, 1))
+    return on_matrix_keys(placed).distinct()

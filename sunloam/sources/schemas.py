@@ -144,6 +144,11 @@ def conform(frame: DataFrame, schema: Schema, table: str) -> DataFrame:
     Names match in any case, narrow numbers are widened, NaN measurements become null, and an absent
     optional column is added as nulls.
     """
+    return frame.select(*conformed_columns(frame, schema, table))
+
+
+def conformed_columns(frame: DataFrame, schema: Schema, table: str) -> list[Column | str]:
+    """What ``conform`` selects."""
     found = {name.lower(): (name, kind) for name, kind in frame.dtypes}
     columns, problems = [], []
     for name, wanted in schema.items():
@@ -162,7 +167,7 @@ def conform(frame: DataFrame, schema: Schema, table: str) -> DataFrame:
             columns.append(name)
     if problems:
         raise SchemaError(f"{table}: {'; '.join(problems)}")
-    return frame.select(*columns)
+    return columns
 
 
 def _convert(source: str, kind: str, wanted: str) -> Column:
