@@ -5,11 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from sunloam.functions.coordinates import Box
-from sunloam.jobs import build, features, reports, updates, yearly
+from sunloam.jobs import attach, build, features, reports, updates, yearly
 from sunloam.models import similarity
 from sunloam.operators import profile
 from sunloam.operators.grid import stack
-from sunloam.plans import areas, climate, crops, matrix, solar, sowing
+from sunloam.plans import areas, climate, crops, matrix, solar, sowing, surfaces, trials
 from sunloam.runtime import output_folder, side_by_side
 from sunloam.sources.inputs import Inputs, Source
 
@@ -44,6 +44,29 @@ def agro_climate_matrix_aligned(
     return features.store_matrix(*tables, output_folder(spark, output), matrix.ALIGNED)
 
 
+def attach_user_features(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """Store the aligned matrix with the field trials' monthly and per-cell results attached."""
+    rated = Inputs.of(spark, source).trials()
+    return attach.extend_matrix(
+        _aligned(spark, source),
+        output_folder(spark, output),
+        monthly={"monthly_results": trials.monthly_results(rated)},
+        per_cell={"cell_results": trials.cell_results(rated)},
+    )
+
+
+def regrid_by_overlap(spark: SparkSession, source: Source) -> DataFrame:
+    """Monthly light and climate on grids of a tenth and a quarter of a degree, by shared area."""
+    return surfaces.on_common_grids(*_grids(spark, source))
+
+
+def seasonal_harmonics(spark: SparkSession, source: Source) -> DataFrame:
+    """Each cell's annual wave of light, temperature and moisture: level, amplitude and peak day."""
+    return surfaces.seasonal_waves(*_grids(spark, source))
+
+
 def build_feature_tables(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
