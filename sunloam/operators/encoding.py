@@ -27,17 +27,21 @@ def encode_categories(
     max_constant_entries: int = MAX_CONSTANT_ENTRIES,
 ) -> DataFrame:
     """Encode ``frame`` by the dictionary of ``ranked``; for a tiny one, in one pass and no join."""
-    short = F.when(F.length("_text") <= _SHORT_CHARS, F.col("_text")).alias("category")
-    categories = _one_row_per_value(ranked, columns).dropna(subset="_text").select("_name", short)
-    found = categories.distinct().limit(max_constant_entries + 1).collect()
-    if len(found) > max_constant_entries or any(row.category is None for row in found):
-        return Dictionary(ranked, columns).encode(frame)
+    found = _one_row_per_value(ranked, columns).select("_name", "_text")
+    codes = _constant_codes(found.toDF("column_name", "category"), columns, max_constant_entries)
+    return Dictionary(ranked, columns).encode(frame) if codes is None else frame.withColumns(codes)
 
-    def code(name: str) -> Column:
-        known = constant_array(sorted(text for own, text in found if own == name), "string")
-        return F.coalesce(F.array_position(known, F.col(name)) - 1, F.lit(MISSING_CODE)).cast("int")
 
-    return frame.withColumns({name: code(name) for name in columns})
+def apply_codes(
+    frame: DataFrame,
+    columns: Sequence[str],
+    entries: DataFrame,
+    max_constant_entries: int = MAX_CONSTANT_ENTRIES,
+) -> DataFrame:
+    """Encode ``frame`` by the ``entries`` of an earlier dictionary."""
+    if (codes := _constant_codes(entries, columns, max_constant_entries)) is not None:
+        return frame.withColumns(codes)
+    return _join_codes(frame, columns, entries, _size(entries) <= SMALL_DICTIONARY_BYTES)
 
 
 class Dictionary:
@@ -60,27 +64,53 @@ class Dictionary:
             .groupBy(F.col("_name").alias("column_name"), F.col("_text").alias("category"))
             .agg(*named(aggregates or {"row_count": F.count("*")}))
         )
-        size = categories.agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).first()[0]
-        self.is_small = (size or 0) <= small_bytes
+        self.is_small = _size(categories) <= small_bytes
         ranked = _rank_per_column(categories) if self.is_small else _rank_by_range(categories)
         self.entries = ranked.withColumn("code", (F.col("rank") - 1).cast("int")).drop("rank")
 
     def encode(self, frame: DataFrame) -> DataFrame:
         """Replace the text of the dictionary's columns by codes; unknown text counts as missing."""
-        # One key for all columns lets their joins share a single broadcast.
-        known = self.entries.where(F.isnotnull("category"))
-        codes = known.selectExpr("concat(column_name, '=', category) AS _entry", "code AS _code")
-        encoded, every_column = frame, list(map(quoted, frame.columns))
-        for name in self.columns:
-            entry = F.concat(F.lit(f"{name}="), name)
-            if self.is_small:
-                joined = encoded.join(F.broadcast(codes), entry == F.col("_entry"), "left")
-            else:
-                keyed, counted = (rows.withColumn("_entry", entry) for rows in (encoded, frame))
-                joined = salted_join(keyed, codes, ["_entry"], every_column, "left", counted)
-            code = F.coalesce("_code", F.lit(MISSING_CODE))
-            encoded = joined.withColumn(name, code).drop("_entry", "_code")
-        return encoded
+        return _join_codes(frame, self.columns, self.entries, self.is_small)
+
+
+def _size(categories: DataFrame) -> int:
+    return categories.agg(F.sum(F.octet_length("category") + _BYTES_PER_ENTRY)).first()[0] or 0
+
+
+def _constant_codes(
+    categories: DataFrame, columns: Sequence[str], max_entries: int
+) -> dict[str, Column] | None:
+    """Each column's code as a lookup in a constant, unless the categories are many or long."""
+    short = F.when(F.length("category") <= _SHORT_CHARS, F.col("category")).alias("category")
+    distinct = categories.dropna(subset="category").select("column_name", short).distinct()
+    found = distinct.limit(max_entries + 1).collect()
+    if len(found) > max_entries or any(row.category is None for row in found):
+        return None
+
+    def code(name: str) -> Column:
+        known = constant_array(sorted(text for own, text in found if own == name), "string")
+        return F.coalesce(F.array_position(known, F.col(name)) - 1, F.lit(MISSING_CODE)).cast("int")
+
+    return {name: code(name) for name in columns}
+
+
+def _join_codes(
+    frame: DataFrame, columns: Sequence[str], entries: DataFrame, is_small: bool
+) -> DataFrame:
+    # One key for all columns lets their joins share a single broadcast.
+    known = entries.where(F.isnotnull("category"))
+    codes = known.selectExpr("concat(column_name, '=', category) AS _entry", "code AS _code")
+    encoded, every_column = frame, list(map(quoted, frame.columns))
+    for name in columns:
+        entry = F.concat(F.lit(f"{name}="), name)
+        if is_small:
+            joined = encoded.join(F.broadcast(codes), entry == F.col("_entry"), "left")
+        else:
+            keyed, counted = (rows.withColumn("_entry", entry) for rows in (encoded, frame))
+            joined = salted_join(keyed, codes, ["_entry"], every_column, "left", counted)
+        code = F.coalesce("_code", F.lit(MISSING_CODE))
+        encoded = joined.withColumn(name, code).drop("_entry", "_code")
+    return encoded
 
 
 def _one_row_per_value(frame: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -117,6 +117,11 @@ def crop_table(catalogue: DataFrame, coded: Sequence[str] = CATEGORY_COLUMNS) ->
     )
 
 
+def categories_of(catalogue: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Some category columns of all entries, usable or not, with missing values as nulls."""
+    return map_columns(checked_catalogue(catalogue).select(*columns), {missing_to_null: columns})
+
+
 def temperature_limits(catalogue: DataFrame, also: Sequence[str] = ()) -> DataFrame:
     """The crop table's ``crop_id``, four temperatures and ``also`` columns, none encoded."""
     entries = checked_catalogue(catalogue).select("crop_id", *ESSENTIAL_COLUMNS, *also)
