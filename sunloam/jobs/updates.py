@@ -4,28 +4,25 @@ A table remembers the input files that it has taken in, so rows may arrive in an
 for combining rows is associative and commutative, so the order of deliveries doesn't matter either.
 """
 
-import uuid
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunloam.functions.columns import named
 from sunloam.functions.dates import moment
-from sunloam.operators.series import GRID_KEYS, resample_monthly
-from sunloam.runtime import cached
-from sunloam.sources.archive import Archive
+from sunloam.operators.series import CELL, GRID_KEYS
+from sunloam.sources.archive import Archive, file_table
 from sunloam.sources.inputs import LAND_AXES
-from sunloam.sources.ledger import mark_carried, write_ledger
 from sunloam.sources.schemas import LAND_VARIABLES
 from sunloam.sources.tiles import tile_pixels
 from sunloam.sources.versioned import Delivery, VersionedTable
 
-# Hourly and daily rows are many, so a month of them is rewritten only after this many deliveries.
-MAX_LAYERS = 32
+# The column by which stored readings are partitioned: the last day of their month.
+MONTH = "month"
 
 _READING_KEY = ("valid_time", "latitude", "longitude", "number")
 
@@ -68,7 +65,7 @@ def received_before(limit: datetime) -> Column:
     return F.isnotnull("received_at") & (F.col("received_at") < moment(limit))
 
 
-def _highest_per_key(rows: DataFrame, key: Sequence[str], rank_by: Sequence[str]) -> DataFrame:
+def highest_per_key(rows: DataFrame, key: Sequence[str], rank_by: Sequence[str]) -> DataFrame:
     """The one row per key that ranks highest, nulls lowest. Each task keeps only its own winner."""
     ranking = Window.partitionBy(*key).orderBy(*map(F.desc_nulls_last, rank_by))
     return rows.withColumn("place", F.row_number().over(ranking)).where("place = 1").drop("place")
@@ -77,23 +74,18 @@ def _highest_per_key(rows: DataFrame, key: Sequence[str], rank_by: Sequence[str]
 def latest_readings(readings: DataFrame) -> DataFrame:
     """The latest version of every reading. A reading without a member belongs to member 0."""
     rows = readings.fillna(0, "number").select(*_READING_KEY, *LAND_VARIABLES, "received_at")
-    return _highest_per_key(rows, _READING_KEY, ("received_at", *LAND_VARIABLES))
+    return highest_per_key(rows, _READING_KEY, ("received_at", *LAND_VARIABLES))
 
 
 def merge_land_readings(table: VersionedTable, delivery: Delivery, readings: DataFrame) -> None:
-    """Store new and revised readings. As a rule, this writes no more than the delivery."""
-    rows = readings.select(*_READING_KEY, *LAND_VARIABLES, "received_at")
-    table.merge(delivery, rows, F.last_day("valid_time"), latest_readings, MAX_LAYERS)
+    """Store new and revised readings. This writes no more than the delivery."""
+    dated = latest_readings(readings).withColumn(MONTH, F.last_day("valid_time"))
+    table.append(delivery, dated, [MONTH])
 
 
 def read_land_readings(table: VersionedTable) -> DataFrame:
     """The latest stored version of every reading."""
-    return table.read(latest_readings)
-
-
-def compact_land_readings(table: VersionedTable) -> None:
-    """Settle all revisions on disk. It pays before the table is read many times."""
-    table.compact(F.last_day("valid_time"), latest_readings)
+    return latest_readings(table.read())
 
 
 def averaged_light(pixels: DataFrame) -> DataFrame:
@@ -110,90 +102,87 @@ def _observed_in(light_tiles: DataFrame) -> DataFrame:
     return observed.select(*GRID_KEYS, "par", "tile_id", "received_at")
 
 
-def _latest_light(rows: DataFrame) -> DataFrame:
-    return _highest_per_key(rows, GRID_KEYS, ("received_at", "tile_id"))
+def latest_light(rows: DataFrame) -> DataFrame:
+    """Each pixel's value in its latest tile or, without any, in the plain grid."""
+    return highest_per_key(rows, GRID_KEYS, ("received_at", "tile_id"))
 
 
 def current_light(pixels: DataFrame, light_tiles: DataFrame) -> DataFrame:
     """What the stored light table holds after all these tiles, as a plan that stores nothing."""
-    return _latest_light(averaged_light(pixels).union(_observed_in(light_tiles)))
+    return latest_light(averaged_light(pixels).union(_observed_in(light_tiles)))
 
 
 def merge_light_grid(table: VersionedTable, grid: Archive) -> None:
     """Lay the plain light grid under any stored tiles; and again whenever its files change."""
-    fingerprint = sorted(grid.files)
-    sources, deliveries = table.sources(), table.deliveries()
-    if sources.get("light grid") != fingerprint:
+    sources, deliveries = {"light grid": sorted(grid.files)}, table.deliveries()
+    if table.sources().get("light grid") != sources["light grid"]:
         rows = averaged_light(grid.rows(grid.files))
         if deliveries:
-            rows = _latest_light(rows.union(table.read().where(F.isnotnull("tile_id"))))
-        sources["light grid"] = fingerprint
-        delivery = Delivery(f"light grid {len(deliveries) + 1}", sources, starts_afresh=True)
-        table.merge(delivery, rows, F.last_day("time"), lambda merged: merged)
+            rows = latest_light(rows.union(table.read().where(F.isnotnull("tile_id"))))
+        table.append(Delivery(f"light grid {len(deliveries) + 1}", sources, True), rows)
 
 
 def merge_light_tiles(table: VersionedTable, delivery: Delivery, light_tiles: DataFrame) -> None:
-    """Let the observed pixels of tiles replace or add values. The latest tile wins."""
-    with cached(_observed_in(light_tiles)) as rows:
-        table.merge(delivery, rows, F.last_day("time"), _latest_light)
+    """Let the observed pixels of tiles replace or add values."""
+    table.append(delivery, latest_light(_observed_in(light_tiles)))
 
 
-def merge_monthly_means(
-    table: VersionedTable, delivery: Delivery, readings: DataFrame, cut: datetime | None = None
-) -> None:
-    """Add readings to stored monthly means. Their sums and counts spare rereading old ones.
+def read_light(table: VersionedTable) -> DataFrame:
+    """The latest stored value of every pixel."""
+    return latest_light(table.read()).drop("received_at")
 
-    The readings received before ``cut`` are also counted apart, as the table's first load.
-    """
-    totals: dict[str, Column] = {
+
+def _totals(cut: datetime | None = None) -> dict[str, Column]:
+    return {
         **{f"{name}_sum": F.sum(name) for name in LAND_VARIABLES},
         **{f"{name}_count": F.count(name) for name in LAND_VARIABLES},
         "row_count": F.count("*"),
         "first_load_count": F.count_if(received_before(cut) if cut else F.lit(False)),
     }
-    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in LAND_VARIABLES}
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        sums = named({name: F.sum(name) for name in totals})
-        return rows.groupBy(*GRID_KEYS).agg(*sums).withColumns(means)
 
-    with cached(resample_monthly(readings.withColumnsRenamed(LAND_AXES), totals)) as rows:
-        table.merge(delivery, rows, F.last_day("time"), add_up)
 
+def merge_monthly_sums(
+    table: VersionedTable,
+    delivery: Delivery,
+    readings: DataFrame,
+    cut: datetime | None = None,
+    also_by: Sequence[str] = (),
+) -> None:
+    """Store the sums and counts of readings per cell and month, which spare rereading them.
 
-def refresh_monthly_means(table: VersionedTable, archive: Archive, cut: datetime) -> None:
-    """Add the archive's new files to stored means: first the rows before ``cut``, then the rest.
-
-    Files that were counted may be expired from the archive or rewritten, and stay counted. Every
-    row is entered in a ledger, so one that turns up in a new file after its own has gone is not
-    added again. A ledger counts only once the delivery's note names it.
+    The readings received before ``cut`` are also counted apart, as the table's first load.
     """
+    month = F.last_day("time").cast("timestamp_ntz").alias("time")
+    months = readings.withColumnsRenamed(LAND_AXES).groupBy(month, *CELL, *also_by)
+    table.append(delivery, months.agg(*named(_totals(cut))))
 
-    def merge(table: VersionedTable, delivery: Delivery, readings: DataFrame) -> None:
-        known = table.sources()
-        if any("ledgers" not in facts for facts in known.values()):
-            raise ValueError(f"{table.path} has no ledger of its rows: rebuild it in a new folder")
-        ledgers = {f"{table.path}/{one}" for facts in known.values() for one in facts["ledgers"]}
-        marked = mark_carried(readings, list(archive.schema), ledgers, known.keys() - archive.files)
-        ledger = f"ledgers/{uuid.uuid4().hex}"
-        write_ledger(marked, f"{table.path}/{ledger}")
-        sources = {
-            file: {**facts, "ledgers": [*facts.get("ledgers", []), ledger]}
-            for file, facts in delivery.sources.items()
-        }
-        uncounted = marked.where("NOT carried").select(*archive.schema)
-        merge_monthly_means(table, replace(delivery, sources=sources), uncounted, cut)
 
+def refresh_monthly_means(
+    table: VersionedTable, archive: Archive, cut: datetime, keep_expired: bool = False
+) -> DataFrame:
+    """Add the archive's new files, first their rows before ``cut``; return the means of all files.
+
+    Sums are kept per file, so a file that is corrected, extended or compacted into another takes
+    its old share with it. With ``keep_expired``, a file stays counted after it has gone, unless
+    another has taken its path; an archive that is compacted must then not be used.
+    """
+    merge = partial(merge_monthly_sums, cut=cut, also_by=["file"])
     merge_arrivals(table, merge, archive, before=cut, traced=True)
     merge_arrivals(table, merge, archive, traced=True)
+    counted, current = list(table.sources()), archive.files
+    if keep_expired:
+        current = set({Archive.path_of(file): file for file in [*counted, *current]}.values())
+    withdrawn = file_table(table.spark, file=[file for file in counted if file not in current])
+    return means_of_sums(table.read().join(withdrawn, "file", "left_anti"))
 
 
-def read_monthly_means(table: VersionedTable) -> DataFrame:
-    """The stored means. ``refresh_action`` says what happened to each after the first load."""
+def means_of_sums(sums: DataFrame) -> DataFrame:
+    """Monthly means. ``refresh_action`` says what happened to each after the first load."""
+    means = {name: F.try_divide(f"{name}_sum", f"{name}_count") for name in LAND_VARIABLES}
     action = (
         F.when(F.col("first_load_count") == F.col("row_count"), "unchanged")
         .when(F.col("first_load_count") == 0, "inserted")
         .otherwise("updated")
     )
-    stored = table.read().withColumn("refresh_action", action)
-    return stored.select(*GRID_KEYS, *LAND_VARIABLES, "row_count", "refresh_action")
+    added = sums.groupBy(*GRID_KEYS).agg(*named({name: F.sum(name) for name in _totals()}))
+    return added.select(*GRID_KEYS, *named(means), "row_count", action.alias("refresh_action"))

@@ -52,6 +52,11 @@ def salted_join(
     return split.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
+    """Mark a table of ``count`` keys for broadcast if they are few. Otherwise it is shuffled."""
+    return F.broadcast(keys) if count <= MAX_BROADCAST_KEYS else keys
+
+
 def look_up(
     rows: DataFrame,
     lookups: Mapping[tuple[str, ...], DataFrame],

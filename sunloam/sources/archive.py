@@ -1,15 +1,25 @@
 """An input table seen as its files, so that a job can take in only those that are new to it."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sunloam.operators.lookup import broadcast_if_few
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import Schema, conform
 
+# A file's id or URI takes about as much room as this many numeric keys.
+_KEYS_PER_NAME = 10
+
+
+def file_table(spark: SparkSession, **names: Sequence[str]) -> DataFrame:
+    """Columns of files' names as a table, which is broadcast only if they are few."""
+    table = pa.table(names, pa.schema(dict.fromkeys(names, pa.string())))
+    return broadcast_if_few(spark.createDataFrame(table), _KEYS_PER_NAME * len(names) * len(table))
+
 
 class Archive:
     """A table's files as of now. A file's id has its path, size and time, so a rewrite is new."""
@@ -22,6 +32,11 @@ class Archive:
         self._files = {row.id: row for row in found}
         self._stored_schema = inputs.raw(table).schema
 
+    @staticmethod
+    def path_of(file: str) -> str:
+        """The path in a file's id."""
+        return file.rsplit(" ", 2)[0]
+
     @property
     def files(self) -> set[str]:
         return set(self._files)
@@ -35,8 +50,7 @@ class Archive:
         located = self._scan(files).withColumn("uri", F.col("_metadata.file_path"))
         rows = conform(located, {**self.schema, "uri": "string"}, self.path)
         ids = {"uri": [self._files[file].file_path for file in files], "file": list(files)}
-        listed = pa.table(ids, pa.schema(dict.fromkeys(ids, pa.string())))
-        traced = rows.join(F.broadcast(self.spark.createDataFrame(listed)), "uri", "left")
+        traced = rows.join(file_table(self.spark, **ids), "uri", "left")
         unlisted = F.raise_error(F.concat("uri", F.lit(" is not in the archive's listing")))
         return traced.select(*self.schema, F.coalesce("file", unlisted).alias("file"))
 

@@ -1,28 +1,26 @@
-"""A Parquet table that takes in deliveries exactly once, and survives a stop at any moment.
+"""A table made of deliveries: plain Parquet folders, each of which counts once its note is there.
 
-A delivery is written to a new folder, and then a small numbered note says which partitions it adds
-to or replaces. Readers follow the notes. Nothing is changed in place or removed, so a stopped merge
-leaves the table as it was, and untouched partitions are neither read nor rewritten.
+Nothing is changed in place, so a stopped or repeated delivery loses and doubles nothing, and a
+delivery costs no more than its own rows. Readers get all the folders in one scan, and settle the
+rows of equal keys by the rule of their job.
 """
 
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from sunloam.sources.folder import Folder
 
-Combine = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class Delivery:
     """A delivery's name, and what to remember about its ``sources`` in the same note as its rows.
 
-    One that ``starts_afresh`` takes the place of everything before it.
+    One that ``starts_afresh`` takes the place of all rows before it.
     """
 
     name: str
@@ -34,11 +32,11 @@ class VersionedTable:
     """A table at ``path``, for one writer at a time."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark, self.path = spark, path
+        self.spark, self.path = spark, path
         self._notes = Folder(spark, f"{path}/versions")
         self._deliveries: list[str] = []
+        self._folders: list[str] = []
         self._sources: dict[str, Any] = {}
-        self._layers: dict[str, list[str]] = {}
         self._schema: StructType | None = None
 
     def deliveries(self) -> list[str]:
@@ -46,110 +44,45 @@ class VersionedTable:
         self._follow_notes()
         return list(self._deliveries)
 
+    def folders(self) -> list[str]:
+        """The names of the folders that make up the table, oldest first. No name is ever reused."""
+        self._follow_notes()
+        return list(self._folders)
+
     def sources(self) -> dict[str, Any]:
         """The latest that any delivery has recorded about each source."""
         self._follow_notes()
         return dict(self._sources)
 
-    def read(self, combine: Combine | None = None) -> DataFrame:
-        """The table as of its latest delivery. Partitions of several layers need ``combine``."""
+    def read(self, folders: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some of the ``folders``, or of all."""
         if not self.deliveries():
             raise FileNotFoundError(f"nothing has been delivered to {self.path}")
-        layered = self._with_layers(2)
-        settled = self._read(self._layers.keys() - layered)
-        if layered and combine is None:
-            raise ValueError(f"{self.path} has layers that must be combined")
-        return settled.unionByName(combine(self._read(layered))) if layered else settled
-
-    def merge(
-        self,
-        delivery: Delivery,
-        rows: DataFrame,
-        partition: Column,
-        combine: Combine,
-        max_layers: int = 1,
-    ) -> None:
-        """Combine ``rows`` with the partitions that they touch, unless the delivery is known.
-
-        The rows are laid on top of a partition, at the cost of the delivery alone, until it has
-        ``max_layers``. Then it is rewritten as one. All rows that ``combine`` can merge must share
-        a ``partition``, which must not be null. ``combine`` may add derived columns.
-        """
+        data, chosen = f"{self.path}/data", self._folders if folders is None else folders
+        reader = self.spark.read.schema(self._schema).option("basePath", data)
+        return reader.parquet(*(f"{data}/{name}" for name in chosen)).select(*self._schema.names)
+
+    def append(self, delivery: Delivery, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Add ``rows``, unless the delivery is known."""
         if delivery.name in self.deliveries():
             return
-        full = set() if delivery.starts_afresh else self._with_layers(max_layers)
-        if full:
-            touched = rows.select(partition.alias("part")).distinct().selectExpr("string(part)")
-            full &= {name for (name,) in touched.collect()}
-            rows = self._read(full).select(*rows.columns).union(rows)
-        self._write(delivery, combine(rows), partition, full)
-
-    def compact(self, partition: Column, combine: Combine) -> None:
-        """Rewrite every partition of several layers as one, which spares its readers a shuffle."""
-        delivery = Delivery(f"compaction {len(self.deliveries()) + 1}")
-        if layered := self._with_layers(2):
-            self._write(delivery, combine(self._read(layered)), partition, layered)
-
-    def append(self, delivery: Delivery, rows: DataFrame) -> None:
-        """Add ``rows`` as a partition of their own, unless the delivery is known."""
-        if delivery.name not in self.deliveries():
-            folder = self._new_folder()
-            rows.write.parquet(f"{self.path}/{folder}")
-            self._publish(delivery, rows.schema, {delivery.name: folder}, ())
-
-    def superseded_folders(self) -> list[str]:
-        """The data folders that the latest version doesn't use. Expire them between merges."""
-        self._follow_notes()
-        used = {folder.split("/")[1] for layers in self._layers.values() for folder in layers}
-        data = Folder(self._spark, f"{self.path}/data")
-        return [f"{data.path}/{name}" for name in data.names() if name not in used]
-
-    def _new_folder(self) -> str:
-        return f"data/{uuid.uuid4().hex}"
+        folder = f"delivery={len(self._deliveries) + 1}_{uuid.uuid4().hex}"
+        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
+        dealt = rows.hint("rebalance", *partition_by) if partition_by else rows
+        dealt.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
+        note = vars(delivery) | {"folder": folder, "schema": rows.schema.jsonValue()}
+        self._notes.write_json(self._next_note(), note)
 
     def _next_note(self) -> str:
         return f"{len(self._deliveries) + 1:010d}.json"
 
-    def _with_layers(self, least: int) -> set[str]:
-        return {name for name, layers in self._layers.items() if len(layers) >= least}
-
     def _follow_notes(self) -> None:
         while note := self._notes.read_json(self._next_note()):
+            if "folder" not in note:
+                raise FileExistsError(f"{self.path} has an older layout: rebuild it elsewhere")
             if note["starts_afresh"]:
-                self._sources, self._layers = {}, {}
-            for name in note["replaced"]:
-                del self._layers[name]
-            for name, folder in note["written"].items():
-                self._layers.setdefault(name, []).append(folder)
+                self._folders.clear()
+            self._folders.append(note["folder"])
             self._deliveries.append(note["name"])
             self._sources |= note["sources"]
             self._schema = StructType.fromJson(note["schema"])
-
-    def _read(self, partitions: Collection[str]) -> DataFrame:
-        folders = sorted(f"{self.path}/{one}" for name in partitions for one in self._layers[name])
-        return self._spark.read.schema(self._schema).parquet(*folders)
-
-    def _write(
-        self, delivery: Delivery, rows: DataFrame, partition: Column, replaced: Collection[str]
-    ) -> None:
-        folder = self._new_folder()
-        target = Folder(self._spark, f"{self.path}/{folder}")
-        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        by_part = rows.withColumn("part", partition).hint("rebalance", "part")
-        by_part.write.partitionBy("part").parquet(target.path)
-        written = {
-            name.removeprefix("part="): f"{folder}/{name}"
-            for name in target.names()
-            if name.startswith("part=")
-        }
-        self._publish(delivery, rows.schema, written, replaced)
-
-    def _publish(
-        self,
-        delivery: Delivery,
-        schema: StructType,
-        written: Mapping[str, str],
-        replaced: Collection[str],
-    ) -> None:
-        changes = {"schema": schema.jsonValue(), "written": written, "replaced": sorted(replaced)}
-        self._notes.write_json(self._next_note(), vars(delivery) | changes)

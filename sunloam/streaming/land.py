@@ -16,7 +16,7 @@ from sunloam.functions.climate import CLIMATE_THRESHOLDS, ClimateThresholds, cel
 from sunloam.functions.dates import shift_days
 from sunloam.jobs import updates
 from sunloam.operators.series import CELL
-from sunloam.runtime import cached, side_by_side
+from sunloam.runtime import side_by_side
 from sunloam.sources.inputs import LAND_AXES
 from sunloam.sources.schemas import LAND_DELIVERIES
 from sunloam.sources.versioned import Delivery, VersionedTable
@@ -32,20 +32,17 @@ MAX_DELAY_DAYS = 30
 # The columns that the soil state needs.
 SOIL_READINGS = {name: LAND_DELIVERIES[name] for name in (*LAND_AXES, "swvl2", "received_at")}
 
-# The soil state is partitioned into bands of latitude this many degrees wide.
-_BAND_DEGREES = 10
-
 
 def keep_monthly_means(readings: DataFrame, output: str) -> DataStreamWriter:
     """Keep the monthly means of every cell up to date. A late reading updates its old month."""
     table = VersionedTable(readings.sparkSession, f"{output}/{MONTHLY_MEANS}")
-    return each_batch(readings, output, [table], partial(updates.merge_monthly_means, table))
+    return each_batch(readings, output, [table], partial(updates.merge_monthly_sums, table))
 
 
 def monthly_means(spark: SparkSession, output: str) -> DataFrame:
     """The monthly means so far."""
     table = VersionedTable(spark, f"{output}/{MONTHLY_MEANS}")
-    return updates.read_monthly_means(table).drop("refresh_action")
+    return updates.means_of_sums(table.read()).drop("refresh_action")
 
 
 def keep_daily_alerts(
@@ -62,7 +59,7 @@ def keep_daily_alerts(
     alerts = VersionedTable(spark, f"{output}/{DAILY_ALERTS}")
     set_aside = VersionedTable(spark, f"{output}/{TOO_LATE}")
     too_late = F.col("received_at") > shift_days(F.col("valid_time"), max_delay_days)
-    temp, month = celsius(F.col("t2m")), F.last_day("valid_date")
+    temp = celsius(F.col("t2m"))
     as_day = {
         "valid_date": F.col("time").cast("date"),
         "max_temp": temp,
@@ -75,19 +72,18 @@ def keep_daily_alerts(
 
     def store(delivery: Delivery, rows: DataFrame) -> None:
         in_time = rows.where(~too_late).withColumnsRenamed(LAND_AXES)
-        with cached(_combined_days(in_time.withColumns(as_day))) as days:
-            side_by_side(
-                spark,
-                lambda: alerts.merge(delivery, days, month, _combined_days, updates.MAX_LAYERS),
-                lambda: set_aside.append(delivery, rows.where(too_late)),
-            )
+        side_by_side(
+            spark,
+            lambda: alerts.append(delivery, _combined_days(in_time.withColumns(as_day))),
+            lambda: set_aside.append(delivery, rows.where(too_late)),
+        )
 
     return each_batch(deliveries, output, [alerts, set_aside], store)
 
 
 def daily_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The cells and dates with at least one alert so far."""
-    days = VersionedTable(spark, f"{output}/{DAILY_ALERTS}").read(_combined_days)
+    days = _combined_days(VersionedTable(spark, f"{output}/{DAILY_ALERTS}").read())
     return days.where("heat_alert OR cold_alert OR drought_alert")
 
 
@@ -99,20 +95,23 @@ def keep_soil_state(
     The current reading has the latest hour, then the latest arrival, then the lowest moisture.
     """
     table = VersionedTable(deliveries.sparkSession, f"{output}/{SOIL_STATE}")
-    latest = partial(_latest_state, thresholds=thresholds)
-    band = F.floor(F.col("lat") / _BAND_DEGREES)
     readings = deliveries.where(F.isnotnull("swvl2")).withColumns({
         "lat": F.col("latitude"),
         "lon": F.col("longitude"),
         "last_drought_time": F.when(thresholds.is_dry(F.col("swvl2")), F.col("valid_time")),
     })
-    store = computed_once(lambda delivery, changed: table.merge(delivery, changed, band, latest))
-    return each_batch(latest(readings), output, [table], store).outputMode("update")
+
+    def store(delivery: Delivery, changed: DataFrame) -> None:
+        table.append(delivery, changed.withColumn("batch", F.lit(len(table.deliveries()))))
+
+    states = _latest_state(readings, thresholds)
+    return each_batch(states, output, [table], computed_once(store)).outputMode("update")
 
 
 def soil_state(spark: SparkSession, output: str) -> DataFrame:
-    """The state of every cell so far."""
-    return VersionedTable(spark, f"{output}/{SOIL_STATE}").read().drop("received_at")
+    """The state of every cell so far: the one of the last batch that changed it."""
+    changes = VersionedTable(spark, f"{output}/{SOIL_STATE}").read()
+    return updates.highest_per_key(changes, CELL, ["batch"]).drop("received_at", "batch")
 
 
 def _combined_days(days: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reading a landing folder as a stream, and replaying a stored table through one."""
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
@@ -45,50 +45,40 @@ def replay(
 ) -> DataFrame:
     """An input table as a stream of about ``batches`` batches. Every run takes in what is new.
 
-    A table is streamed where it lies, and must then keep its files: rewritten ones would be counted
-    again, so they are refused. But a batch is a set of whole files, so a table that is a single
-    file when its stream first starts passes through a landing folder instead, and may also be
-    rewritten. The stream keeps that one source for life, however the table grows.
+    The table may gain files, but must keep those that were taken in: a rewritten one would be
+    counted again, so it is refused. A batch is a set of whole files, so a table that starts as a
+    single file passes through a landing folder, while any other is streamed where it lies.
     """
     archive, home = Archive(inputs, table, schema), Folder(inputs.spark, output)
-    landing, notes = (Folder(inputs.spark, f"{output}/{name}") for name in ("replayed", "taken"))
-    names = [name for name in notes.names() if name.endswith(".json")]
-    noted = notes.read_json(names[-1]) if names else {"sources": [], "landed": []}
-    if home.has("replayed") or (len(archive.files) == 1 and not names):
-        _land_new_rows(archive, landing, noted, batches)
-        folder, files = landing.path, _data_files(landing)
-    elif archive.files.issuperset(noted["sources"]):
-        folder, files = archive.path, archive.files
-    else:
+    landing, taken = (Folder(inputs.spark, f"{output}/{name}") for name in ("replayed", "taken"))
+    notes = [taken.read_json(name) for name in taken.note_names()]
+    sources = {file for note in notes for file in note["sources"]}
+    landed = {name for note in notes for name in note["landed"]}
+    if not sources <= archive.files:
         raise ForeignCheckpointError(
             f"{output} does not belong to {archive.path}, which lacks files that it has taken in: "
             "start the stream in a new output folder"
         )
-    note = {"sources": sorted(archive.files), "landed": _data_files(landing)}
-    if note != noted or not names:
-        notes.write_json(f"{len(names) + 1:010d}.json", note)
-    return read_landing(inputs.spark, folder, schema, math.ceil(len(files) / batches))
-
-
-def _land_new_rows(
-    archive: Archive, landing: Folder, noted: Mapping[str, list[str]], batches: int
-) -> None:
-    """Append to the landing folder the rows that it lacks."""
-    taken = set(noted["sources"])
-    if _data_files(landing) == noted["landed"] and taken <= archive.files:
-        if taken == archive.files:
-            return
-        rows = archive.rows(archive.files - taken)
-    else:
-        # The table was rewritten, or a run stopped before its note. Only the rows can tell.
-        rows = archive.rows(archive.files)
-        rows = rows.exceptAll(archive.spark.read.schema(rows.schema).parquet(landing.path))
+    through_landing = home.has("replayed") or (len(archive.files) == 1 and not notes)
+    if new := archive.files - sources:
+        if through_landing:
+            _land_new_rows(archive.rows(new), landing, landed, batches)
+        note = {"sources": sorted(new), "landed": sorted(_data_files(landing) - landed)}
+        taken.write_json(f"{len(notes) + 1:010d}.json", note)
+    folder, files = (landing, _data_files(landing)) if through_landing else (archive, archive.files)
+    return read_landing(inputs.spark, folder.path, schema, math.ceil(len(files) / batches))
+
+
+def _land_new_rows(rows: DataFrame, landing: Folder, noted: set[str], batches: int) -> None:
+    """Append rows to the landing folder, but not those that a run landed before it was stopped."""
+    if unnoted := [f"{landing.path}/{name}" for name in _data_files(landing) - noted]:
+        rows = rows.exceptAll(rows.sparkSession.read.schema(rows.schema).parquet(*unnoted))
     per_file = math.ceil(rows.count() / (batches * _MIN_FILES_PER_BATCH))
     rows.write.mode("append").option("maxRecordsPerFile", per_file).parquet(landing.path)
 
 
-def _data_files(folder: Folder) -> list[str]:
-    return [name for name in folder.names() if name.startswith("part-")]
+def _data_files(folder: Folder) -> set[str]:
+    return {name for name in folder.names() if name.startswith("part-")}
 
 
 def each_batch(

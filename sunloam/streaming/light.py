@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from sunloam.functions.solar import daylight_hours, light_integral
 from sunloam.runtime import cached, cores, side_by_side
 from sunloam.sources import grid_files
-from sunloam.sources.grid_files import LIGHT, Product
+from sunloam.sources.products import LIGHT, Product
 from sunloam.sources.versioned import Delivery, VersionedTable
 from sunloam.streaming.landing import each_batch
 
@@ -25,9 +25,6 @@ def keep_light_curve(files: DataFrame, output: str, product: Product = LIGHT) ->
         VersionedTable(spark, f"{output}/{name}") for name in (PIXELS, REJECTED, CURVE)
     )
 
-    def add_up(totals: DataFrame) -> DataFrame:
-        return totals.groupBy("time").agg(*(F.sum(name).alias(name) for name in _TOTALS))
-
     def store(delivery: Delivery, landed: DataFrame) -> None:
         # A batch may be one large file, so its blocks are dealt out to all cores.
         blocks = grid_files.packed_blocks(landed, product).repartition(cores(landed))
@@ -43,7 +40,7 @@ def keep_light_curve(files: DataFrame, output: str, product: Product = LIGHT) ->
                 spark,
                 lambda: pixels.append(delivery, rows),
                 lambda: rejected.append(delivery, grid_files.rejected_files(blocks)),
-                lambda: curve.merge(delivery, per_file.drop("path"), F.year("time"), add_up),
+                lambda: curve.append(delivery, _added_up(per_file)),
             )
 
     return each_batch(files, output, [pixels, rejected, curve], store)
@@ -51,5 +48,9 @@ def keep_light_curve(files: DataFrame, output: str, product: Product = LIGHT) ->
 
 def light_curve(spark: SparkSession, output: str) -> DataFrame:
     """One row per month so far: its files, its observed pixels and their mean DLI."""
-    totals = VersionedTable(spark, f"{output}/{CURVE}").read()
+    totals = _added_up(VersionedTable(spark, f"{output}/{CURVE}").read())
     return totals.withColumn("mean_dli", F.try_divide("dli_sum", "value_count")).drop("dli_sum")
+
+
+def _added_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("time").agg(*(F.sum(name).alias(name) for name in _TOTALS))

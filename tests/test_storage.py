@@ -4,16 +4,19 @@ from datetime import UTC, datetime
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from sunloam import runtime
 from sunloam.sources.folder import Folder
 from sunloam.sources.inputs import Inputs, land_readings, light_pixels
 from sunloam.sources.schemas import LAND_DELIVERIES, SchemaError, conform
-from sunloam.sources.tables import REPLACED, write_monthly_grid, write_table
+from sunloam.sources.tables import read_table, table_folder, write_monthly_grid, write_table
 from sunloam.sources.versioned import Delivery, VersionedTable
-from tests.compare import settings_of, stopped_at
+from tests.compare import count, executed, settings_of, stopped_at
 
 
 def test_every_problem_of_an_input_is_named(frame):
@@ -44,12 +47,45 @@ def test_a_table_replaces_the_old_one(spark, tmp_path):
     assert write_table(spark.range(2), f"{tmp_path}/table").count() == 2
 
 
-def test_a_replaced_table_is_set_aside_and_may_feed_its_successor(spark, tmp_path):
-    old = write_table(spark.range(5), f"{tmp_path}/table")
-    new = write_table(old.where("id < 2"), f"{tmp_path}/table/")
-    assert sorted(new.collect()) == [(0,), (1,)]
-    (aside,) = (tmp_path / REPLACED).iterdir()
-    assert spark.read.parquet(str(aside)).count() == 5
+def test_a_replaced_table_stays_where_it_is_and_may_feed_its_successor(spark, tmp_path):
+    versions = [write_table(spark.range(5), f"{tmp_path}/table")]
+    for limit in (3, 2):
+        before = set(tmp_path.rglob("part-*"))
+        versions.append(write_table(versions[-1].where(f"id < {limit}"), f"{tmp_path}/table/"))
+        assert before < set(tmp_path.rglob("part-*"))
+    assert [version.count() for version in versions] == [5, 3, 2]
+    assert sorted(read_table(spark, f"{tmp_path}/table").collect()) == [(0,), (1,)]
+    assert len(pq.read_table(table_folder(spark, f"{tmp_path}/table").path)) == 2
+
+
+def test_a_reader_that_misses_a_replacement_fails(spark, tmp_path):
+    for rows in (5, 2):
+        write_table(spark.range(rows), f"{tmp_path}/table")
+    with pytest.raises(Exception, match="replaced=see_last_note"):
+        spark.read.parquet(f"{tmp_path}/table").count()
+    with pytest.raises(pa.ArrowInvalid, match="replaced=see_last_note"):
+        pq.read_table(tmp_path / "table")
+
+
+@pytest.mark.parametrize("earlier_versions", [1, 2])
+def test_a_stop_at_any_point_leaves_a_whole_table(spark, tmp_path, earlier_versions):
+    path, steps = f"{tmp_path}/table", [(DataFrameWriter, "parquet"), (Folder, "write_json")]
+    for _ in range(earlier_versions):
+        write_table(spark.range(5), path)
+    counts = []
+    for step in steps:
+        for after in (False, True):
+            with stopped_at(*step, after):
+                write_table(spark.range(2), path)
+            counts.append(read_table(spark, path).count())
+    assert counts == [5, 5, 5, 2]
+    assert write_table(spark.range(7), path).count() == read_table(spark, path).count() == 7
+
+
+def test_a_replaced_input_is_read_in_its_current_version(spark, tmp_path):
+    for rows in (5, 2):
+        write_table(spark.range(rows), f"{tmp_path}/table.parquet")
+    assert Inputs(spark, str(tmp_path)).raw("table").count() == 2
 
 
 def test_a_failed_replacement_leaves_the_old_table(spark, tmp_path):
@@ -81,7 +117,7 @@ def test_a_grid_is_compressed_and_leaves_no_old_month(spark, frame, tmp_path):
         write_monthly_grid(grid(1, 2), f"{tmp_path}/grid")
         stored = write_monthly_grid(grid(2, 3), f"{tmp_path}/grid")
     assert sorted(stored.collect()) == grid(2, 3).collect()
-    files = sorted(Path(tmp_path, "grid").glob("*/*.gz.parquet"))
+    files = sorted(Path(table_folder(spark, f"{tmp_path}/grid").path).glob("*/*.gz.parquet"))
     assert [file.parent.name for file in files] == ["month=2025-02", "month=2025-03"]
 
 
@@ -104,35 +140,31 @@ class TestVersionedTable:
 
     @pytest.fixture
     def add(self, table, frame):
-        def merge(delivery, max_layers=1, **amounts):
+        def append(delivery, afresh=False, **amounts):
             rows = frame("key string, amount long", amounts.items())
-            table.merge(Delivery(delivery), rows, F.col("key"), totals, max_layers)
-            return dict(table.read(totals).collect())
+            table.append(Delivery(delivery, starts_afresh=afresh), rows, ["key"])
+            return dict(totals(table.read()).collect())
 
-        return merge
+        return append
 
     def test_a_delivery_counts_once(self, add):
         assert add("nothing") == {}
         assert add("first", a=1, b=2) == {"a": 1, "b": 2}
         assert add("second", b=5, c=1) == add("first", a=1, b=2) == {"a": 1, "b": 7, "c": 1}
 
-    def test_only_touched_partitions_are_rewritten(self, table, add):
+    def test_no_delivery_is_rewritten_and_all_are_read_in_one_scan(self, table, add):
         add("first", a=1, b=2)
         before = set(table.read().inputFiles())
         add("second", b=5)
-        assert [Path(f).parent.name for f in before & set(table.read().inputFiles())] == ["part=a"]
-        assert table.superseded_folders() == []
-        add("third", a=1)
-        assert len(table.superseded_folders()) == 1
-
-    def test_layers_are_folded_when_they_pile_up_or_on_request(self, table, add):
-        for number, files in enumerate([1, 2, 1, 2], 1):
-            assert add(str(number), max_layers=2, a=1) == {"a": number}
-            assert len(table.read(totals).inputFiles()) == files
-        with pytest.raises(ValueError, match="layers"):
-            table.read()
-        table.compact(F.col("key"), totals)
-        assert table.read().collect() == [("a", 4)]
+        assert before < set(table.read().inputFiles())
+        assert count(executed(table.read()), "FileScan") == 1
+        assert table.read(table.folders()[1:]).collect() == [("b", 5)]
+        assert table.read([]).collect() == []
+
+    def test_a_delivery_may_take_the_place_of_all_before(self, table, add):
+        add("first", a=1, b=2)
+        assert add("second", afresh=True, b=5) == {"b": 5}
+        assert (len(table.deliveries()), len(table.folders())) == (2, 1)
 
     def test_notes_do_not_grow_with_the_history(self, table, add):
         for name in "abc":

@@ -146,7 +146,7 @@ def test_a_table_may_grow_from_one_file_to_seven(spark, small_tables, tmp_path,
             assert_same(result, stated(name, small_tables, **{growing: rows}))
 
 
-def test_a_single_file_may_be_rewritten_even_after_a_stop(spark, small_tables, tmp_path):
+def test_rows_landed_before_a_stop_are_not_landed_again(spark, small_tables, tmp_path):
     readings = pq.read_table(f"{small_tables}/land_grid.parquet")
     pq.write_table(readings[:2000], tmp_path / "land_grid.parquet")
     with stopped_at(Folder, "write_json"):
@@ -164,14 +164,15 @@ def test_a_table_and_its_checkpoint_must_belong_together(spark, small_tables, tm
             streams.stream_land_monthly_means(spark, small_tables, f"{tmp_path}/{lost}")
 
 
-def test_a_table_that_is_streamed_in_place_may_only_gain_files(spark, small_tables, tmp_path):
+@pytest.mark.parametrize("first_files", [1, 2])
+def test_a_streamed_table_may_only_gain_files(spark, small_tables, tmp_path, first_files):
     archive = GrowingInputs(small_tables, tmp_path / "inputs", "land_grid", parts=3)
 
     def run(*parts):
         archive.deliver(*parts)
         return streams.stream_land_monthly_means(spark, archive.folder, f"{tmp_path}/output")
 
-    run(0, 1)
-    assert_same(run(2), stated("land_monthly_means", small_tables))
+    run(*range(first_files))
+    assert_same(run(*range(first_files, 3)), stated("land_monthly_means", small_tables))
     with pytest.raises(ForeignCheckpointError, match="lacks files"):
         run(0)

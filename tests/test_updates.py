@@ -37,8 +37,6 @@ def test_land_readings_in_any_order(inputs, table):
         rows = readings.where(F.pmod(F.hash("received_at", "stl1"), F.lit(2)) == half)
         updates.merge_land_readings(table, Delivery(str(delivery)), rows)
     assert_same(updates.read_land_readings(table), stated("land_grid_upsert", inputs.folder))
-    updates.compact_land_readings(table)
-    assert_same(table.read(), stated("land_grid_upsert", inputs.folder))
 
 
 def test_light_tiles_in_any_order(inputs, table):
@@ -48,7 +46,7 @@ def test_light_tiles_in_any_order(inputs, table):
     updates.merge_light_grid(table, Archive(inputs, "light_grid", LIGHT_GRID))
     updates.merge_light_tiles(table, Delivery("all"), tiles)
     updates.merge_light_tiles(table, Delivery("even"), tiles.where("tile_id % 2 = 0"))
-    assert_same(table.read().drop("received_at"), stated("light_grid_upsert", inputs.folder))
+    assert_same(updates.read_light(table), stated("light_grid_upsert", inputs.folder))
 
 
 def test_rejected_tiles_have_their_reason(inputs):
@@ -100,31 +98,38 @@ def test_two_halves_equal_one_run(spark, awkward_tables, tmp_path, name, growing
     assert sorted(tmp_path.glob("output/*/versions/*.json")) == notes
 
 
-def test_readings_stay_counted_when_their_files_are_gone(spark, awkward_tables, tmp_path):
+def test_readings_can_stay_counted_when_their_files_are_gone(spark, awkward_tables, tmp_path):
     for half in range(2):
         archive = GrowingInputs(awkward_tables, tmp_path / str(half), "land_grid", parts=2)
         archive.deliver(half)
-        means = deliveries.land_monthly_refresh(spark, archive.folder, f"{tmp_path}/output")
+        output = f"{tmp_path}/output"
+        means = deliveries.land_monthly_refresh(spark, archive.folder, output, keep_expired=True)
     assert_same(means, stated("land_monthly_refresh", awkward_tables))
 
 
-def test_rewritten_files_add_exactly_their_uncounted_rows(spark, small_tables, tmp_path):
-    def refresh(version, rows):
-        archive = tmp_path / version / "land_grid.parquet"
-        archive.mkdir(parents=True)
-        pq.write_table(rows, archive / "readings.parquet")
-        return deliveries.land_monthly_refresh(spark, str(archive.parent), f"{tmp_path}/output")
-
+def test_means_follow_corrected_extended_and_compacted_files(spark, small_tables, tmp_path):
+    archive, output = tmp_path / "land_grid.parquet", f"{tmp_path}/output"
     readings = pq.read_table(f"{small_tables}/land_grid.parquet")
-    refresh("first", readings[:1000])
-    pruned = refresh("pruned", readings[900:1200])
-    assert pruned.agg(F.sum("row_count")).first()[0] == 1200
-
-    with_repeats = pa.concat_tables([readings[100:1300], readings[950:1050]])
-    with stopped_at(Folder, "write_json"):
-        refresh("stopped", with_repeats)
-    delivered = pa.concat_tables([readings[:1300], readings[950:1050]])
-    assert_same(refresh("again", with_repeats), stated("land_monthly_refresh", land_grid=delivered))
+    place = readings.column_names.index("t2m")
+    corrected = readings.set_column(place, "t2m", pc.add(readings["t2m"], 1.5))
+    archive.mkdir()
+
+    def assert_current(**files):
+        for name, rows in files.items():
+            pq.write_table(rows, archive / f"{name}.parquet")
+        expected = stated("land_monthly_refresh", land_grid=pq.read_table(archive))
+        for keep in (False, True):
+            means = deliveries.land_monthly_refresh(spark, str(tmp_path), output, keep_expired=keep)
+            assert_same(means, expected)
+
+    assert_current(one=readings[:3000], other=readings[3000:4000])
+    stored = sum(pq.read_metadata(file).num_rows for file in Path(output).rglob("part-*"))
+    assert stored < 4000 / 4
+    pq.write_table(corrected[:3000], archive / "one.parquet")
+    with stopped_at(Folder, "write_json", after=True):
+        assert_current()
+    assert_current(other=pa.concat_tables([readings[3000:], readings[3500:3600]]))
+    assert_current(one=pq.read_table(archive), other=readings[:0])
 
 
 def test_one_days_delivery_writes_only_its_own_rows(spark, small_tables, tmp_path):
