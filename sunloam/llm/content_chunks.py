@@ -99,7 +99,7 @@ class ChunkMemo:
         return np.array([self._known[content] for content in contents], np.int64).reshape(-1, 4)
 
     def starts(self, chunks: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """Whether a unit, and whether a character, starts at each byte of chunks that stand alone."""
+        """Whether a unit, and whether a character, starts at each byte of separate chunks."""
         data = chunks.values
         characters = self._opens_character.take(data)
         glued = self._follows.take(data)

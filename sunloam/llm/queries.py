@@ -1,8 +1,8 @@
 """The corpus operators as named queries: functions of a session and a folder of input tables.
 
 The folder holds ``documents`` (doc_id, text, lang, source), ``pages`` (page_id, url, html),
-``benchmark`` (item_id, text) and ``labels`` (doc_id, quality). Where an operator returns whole texts
-or lists of ids, its query reports counts and digests of them, which are easy to compare.
+``benchmark`` (item_id, text) and ``labels`` (doc_id, quality). Where an operator returns whole
+texts or lists of ids, its query reports counts and digests of them, which are easy to compare.
 """
 
 import logging

@@ -34,7 +34,8 @@ def plain_report(rows, audit):
             whole = sum(own[term] + audit.smoothing for term in kept)
             return {term: 1 + 10**9 * (own[term] + audit.smoothing) // whole for term in kept}
 
-        p, q = {one: shares(sources[one]) for one in sources}, shares(sum(sources.values(), Counter()))
+        p = {source: shares(own) for source, own in sources.items()}
+        q = shares(sum(sources.values(), Counter()))
         for source, own in p.items():
             pairs = {one: sum(abs(own[t] - p[one][t]) for t in kept) for one in p if one != source}
             terms = {t: own[t] - q[t] for t in kept if sources[source][t] and own[t] > q[t]}
@@ -79,10 +80,12 @@ def test_a_text_longer_than_a_chunk_is_one_document(frame):
 def test_a_frequent_term_leaves_a_task_once():
     table = StripeTable()
     for source in "abab":
-        table.fold(pa.record_batch({"lang": ["en"] * 9, "source": [source] * 9, "text": ["x x"] * 9}))
+        doc = {"lang": "en", "source": source, "text": "x x"}
+        table.fold(pa.RecordBatch.from_pylist([doc] * 9))
     (batch,) = table.stripes()
     (stripe,) = (one for one in batch.to_pylist() if one["term"] == "x")
-    assert (stripe["n_docs"], sorted(stripe["sources"]), stripe["counts"]) == (36, ["a", "b"], [36, 36])
+    assert stripe["n_docs"] == 36
+    assert dict(zip(stripe["sources"], stripe["counts"])) == {"a": 36, "b": 36}
 
 
 def test_merging_carries_a_stripe_over_any_number_of_batches():

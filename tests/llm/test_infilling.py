@@ -48,14 +48,15 @@ def test_examples_equal_a_plain_split_and_can_be_undone(cluttered, how):
     rows = [
         *ODD_ROWS,
         *((n, prose(n, 5 * n).replace(" ba", "\n<")) for n in range(60)),
-        *((n, text) for n, text in enumerate(["<", "<M", "P><S", "a <P> b", "<S>", "x<M>"] * 6, 100)),
+        *enumerate(["<", "<M", "P><S", "a <P> b", "<S>", "x<M>"] * 6, 100),
         (200, prose(1, 1000) * 200),
         (201, "z" * 50_000),
     ]
     docs = cluttered(rows).withColumn("form", F.lit(3))
     made = fill_in_middle(docs, how)
     undone = restored(F.col("example"), F.col("form"), how)
-    found = made.select("doc_id", undone, "example", "form", "n_units", "prefix_chars", "middle_chars")
+    added = "example", "form", "n_units", "prefix_chars", "middle_chars"
+    found = made.select("doc_id", undone, *added)
     expected = [(id_, text or "", *plain_example(id_, text, how)) for id_, text in rows]
     assert Counter(map(tuple, found.collect())) == Counter(expected)
     assert made.columns == [*docs.columns, "example", "n_units", "prefix_chars", "middle_chars"]

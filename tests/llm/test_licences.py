@@ -36,7 +36,8 @@ def plain_mentions(text):
 
 
 def ends_in(sequence, stretch):
-    return [n for n in range(len(stretch), len(sequence) + 1) if sequence[n - len(stretch) : n] == stretch]
+    ends = range(len(stretch), len(sequence) + 1)
+    return [end for end in ends if sequence[end - len(stretch) : end] == stretch]
 
 
 @given(
@@ -65,7 +66,9 @@ def test_the_best_chain_equals_the_best_of_all_subsets(anchors):
     anchors, max_gap = sorted(map(Anchor._make, anchors)), 5
 
     def covered(chain):
-        steps = [(b.end - a.end, b.template_end - a.template_end, b.length) for a, b in pairwise(chain)]
+        steps = [
+            (b.end - a.end, b.template_end - a.template_end, b.length) for a, b in pairwise(chain)
+        ]
         if any(min(step) <= 0 or max(step) - step[2] > max_gap for step in steps):
             return 0
         return chain[0].length + sum(map(min, steps))
