@@ -5,25 +5,29 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from sunloam.functions.coordinates import EVERYWHERE, HOME_BOX, Box
-from sunloam.jobs import build, ingest, reports
+from sunloam.functions.dates import Period
+from sunloam.jobs import attach, build, extracts, features, ingest, reports
 from sunloam.operators.axes import MAX_AXIS_VALUES_SETTING
 from sunloam.plans.matrix import ALIGNED, shifted_in
 from sunloam.queries import combined, crops, deliveries, land, learning, light, streams
 from sunloam.runtime import start_session
-from sunloam.sources.grid_files import LAND, LIGHT
+from sunloam.sources.feature_store import RefusedTableError
 from sunloam.sources.inputs import Inputs
-from sunloam.sources.schemas import SchemaError
+from sunloam.sources.products import LAND, LIGHT, Product
+from sunloam.sources.schemas import MEASUREMENTS, SchemaError
+from sunloam.sources.tables import read_table, table_folder
 from sunloam.streaming.landing import ForeignCheckpointError
 
 # The faults that are a matter of the inputs or folders given, and are reported in one line.
 _USAGE_ERRORS = (
     AnalysisException, FileExistsError, FileNotFoundError, ForeignCheckpointError, SchemaError,
+    RefusedTableError,
 )
 
 
@@ -52,17 +56,36 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.max_axis_values:
         spark.conf.set(MAX_AXIS_VALUES_SETTING, options.max_axis_values)
     try:
-        options.job(spark, options).show(options.show, truncate=False)
+        if options.command == "locate":
+            print(table_folder(spark, options.table).path)
+        else:
+            options.job(spark, options).show(options.show, truncate=False)
     except _USAGE_ERRORS as error:
         raise SystemExit(f"sunloam: error: {error}") from error
 
 
+def _products(options: argparse.Namespace) -> list[Product]:
+    return [replace(LIGHT, pattern=options.light_files), replace(LAND, pattern=options.land_files)]
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    products = [
-        replace(LIGHT, pattern=options.light_files, hdf5=options.hdf5),
-        replace(LAND, pattern=options.land_files, hdf5=options.hdf5),
-    ]
-    return ingest.ingest_downloads(Inputs(spark, options.input), options.output, products)
+    return ingest.ingest_downloads(Inputs(spark, options.input), options.output, _products(options))
+
+
+def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    inputs, period = Inputs(spark, options.input), Period(options.first, options.last)
+    choice = period, options.variables, _products(options)
+    stored = extracts.store_extracts(inputs.grid_files(), inputs.areas(), options.output, *choice)
+    return extracts.describe(stored)
+
+
+def _attach(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    monthly, per_cell = (
+        {f"{kind}_{number}": read_table(spark, path) for number, path in enumerate(paths, 1)}
+        for kind, paths in (("monthly", options.monthly), ("per_cell", options.per_cell))
+    )
+    matrix = read_table(spark, f"{options.input}/{features.MATRIX}")
+    return attach.extend_matrix(matrix, options.output, monthly, per_cell)
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -105,6 +128,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="sunloam", description="Agro-climate features on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the named queries")
+    locating = commands.add_parser("locate", help="print the folder of a table's current version")
+    locating.add_argument("table", help="the table's path")
+    locating.set_defaults(max_axis_values=None)
 
     def command(name: str, job: Callable, text: str) -> argparse.ArgumentParser:
         one = commands.add_parser(name, help=text, description=text)
@@ -116,9 +142,18 @@ def _parser() -> argparse.ArgumentParser:
         return one
 
     ingesting = command("ingest", _ingest, "turn downloaded files into a folder of input tables")
-    ingesting.add_argument("--light-files", default=LIGHT.pattern, help="default: %(default)s")
-    ingesting.add_argument("--land-files", default=LAND.pattern, help="default: %(default)s")
-    ingesting.add_argument("--hdf5", action="store_true", help="also decode NetCDF-4 files")
+    cutting = command("extract", _extract, "cut the planning areas out of downloaded files")
+    for one in (ingesting, cutting):
+        one.add_argument("--light-files", default=LIGHT.pattern, help="default: %(default)s")
+        one.add_argument("--land-files", default=LAND.pattern, help="default: %(default)s")
+    for end, default in vars(Period()).items():
+        text = f"the {end} moment to extract"
+        cutting.add_argument(f"--{end}", type=datetime.fromisoformat, default=default, help=text)
+    cutting.add_argument("--variables", nargs="+", choices=MEASUREMENTS, default=MEASUREMENTS)
+
+    attaching = command("attach", _attach, "extend a stored, aligned matrix by your own tables")
+    for kind in ("monthly", "per-cell"):
+        attaching.add_argument(f"--{kind}", nargs="+", default=[], help=f"paths of {kind} tables")
 
     building = command("build", _build, "build the five feature tables, keeping finished ones")
     building.add_argument("--start", type=date.fromisoformat, help="the matrix's first date")

@@ -10,7 +10,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,6 +81,35 @@ class GridAxes:
         times = sorted(row.time for row in found if row.time is not None)
         return cls(times, lines("lat", "seen_lon"), lines("lon", "seen_lat"))
 
+    @classmethod
+    def from_note(cls, note: Sequence[Any]) -> "GridAxes":
+        """The axes that ``as_note`` described."""
+        times, *axes = note
+        lats, lons = ([Line(tuple(members), seen) for members, seen in axis] for axis in axes)
+        return cls(list(map(datetime.fromisoformat, times)), lats, lons)
+
+    def as_note(self) -> Sequence[Any]:
+        """The axes as values that JSON can hold."""
+        return [time.isoformat() for time in self.times], self.lats, self.lons
+
+    def merged(self, other: "GridAxes") -> "GridAxes":
+        """The axes that one scan of the rows of both grids would find."""
+
+        def lines(*both: Line) -> list[Line]:
+            lowest_last = sorted(both, reverse=True)
+            return sorted(map(Line._make, dict(lowest_last).items()))
+
+        times = sorted({*self.times, *other.times})
+        return GridAxes(times, lines(*self.lats, *other.lats), lines(*self.lons, *other.lons))
+
+    def has_lines_of(self, other: "GridAxes") -> bool:
+        """Whether both have the same positions, wherever they were observed."""
+        ours, theirs = (
+            [[line.members for line in axis] for axis in (axes.lats, axes.lons)]
+            for axes in (self, other)
+        )
+        return ours == theirs and list(self.times) == list(other.times)
+
     def coarsened(self, lat_factor: int, lon_factor: int) -> "GridAxes":
         """Merge successive lines into blocks from the lowest up; a last, short block is dropped."""
         return GridAxes(self.times, _blocks(self.lats, lat_factor), _blocks(self.lons, lon_factor))

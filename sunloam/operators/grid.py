@@ -24,17 +24,20 @@ def within_box(grid: DataFrame, box: Box | None) -> DataFrame:
     return grid if box is None else grid.where(box.holds(F.col("lat"), F.col("lon")))
 
 
-def regrid(grid: DataFrame, value: str, axes: GridAxes) -> DataFrame:
+def regrid(
+    grid: DataFrame, value: str, axes: GridAxes, positions: DataFrame | None = None
+) -> DataFrame:
     """Average ``value`` onto ``axes``, giving exactly one row for every position on them.
 
     ``row_count`` is the number of input rows behind a result, and ``value_count`` the number of
     those with a value. An empty row per position is added before the aggregate, so averaging and
-    making the grid dense share one shuffle.
+    making the grid dense share one shuffle. For a part of the grid, give its ``positions``.
     """
     position = ("time", "row", "col")
+    wanted = axes.positions(grid.sparkSession) if positions is None else positions
     located = axes.locate(grid).select(*position, value, F.lit(True).alias("from_input"))
     return (
-        located.unionByName(axes.positions(grid.sparkSession), allowMissingColumns=True)
+        located.unionByName(wanted, allowMissingColumns=True)
         .groupBy(*position)
         .agg(
             F.avg(value).alias(value),

@@ -48,7 +48,14 @@ def monthly_features(
 
     With ``gaps="line"`` a gap removes its whole latitude, which keeps the grid rectangular.
     """
-    values = drop_incomplete(means, LAND_VARIABLES, gaps).select(
+    return complete_cell_features(drop_incomplete(means, LAND_VARIABLES, gaps), thresholds)
+
+
+def complete_cell_features(
+    means: DataFrame, thresholds: ClimateThresholds = CLIMATE_THRESHOLDS
+) -> DataFrame:
+    """The ``monthly_features`` of cells that are known to have no gaps."""
+    values = means.select(
         *GRID_KEYS,
         *(celsius(F.col(source)).alias(name) for name, source in TEMPERATURES.items()),
         *(F.col(source).alias(name) for name, source in MOISTURES.items()),

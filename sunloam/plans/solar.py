@@ -50,9 +50,13 @@ def daily_light(
     position in the footprint: ``step``, ``row`` and ``col``.
     """
     boxed = within_box(pixels, box)
+    return with_light_integral(regrid(boxed, "par", cell_axes(boxed, pixels_per_side).cropped()))
+
+
+def with_light_integral(cells: DataFrame) -> DataFrame:
+    """Turn the ``par`` of regridded cells into ``Daylight_hours`` and ``DLI``."""
     return (
-        regrid(boxed, "par", cell_axes(boxed, pixels_per_side).cropped())
-        .withColumn("Daylight_hours", daylight_hours(F.col("lat"), F.col("time")))
+        cells.withColumn("Daylight_hours", daylight_hours(F.col("lat"), F.col("time")))
         .withColumn("DLI", light_integral(F.col("par"), F.col("Daylight_hours")))
         .select(*GRID_KEYS, "Daylight_hours", "DLI", *POSITION)
     )

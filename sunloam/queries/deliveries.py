@@ -1,23 +1,30 @@
 """Queries that take in files, tiles and later deliveries."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sunloam.jobs import features, ingest, updates
+from sunloam.functions.dates import Period
+from sunloam.jobs import extracts, features, ingest, updates
+from sunloam.jobs.propagation import Feed, refresh_matrix
 from sunloam.operators.grid import stack
 from sunloam.plans import matrix
 from sunloam.runtime import output_folder, side_by_side
 from sunloam.sources.archive import Archive
-from sunloam.sources.grid_files import LAND, LIGHT
-from sunloam.sources.inputs import Inputs, land_readings
-from sunloam.sources.schemas import LAND_DELIVERIES, LIGHT_GRID, LIGHT_TILES
+from sunloam.sources.inputs import Inputs
+from sunloam.sources.products import LAND, LIGHT
+from sunloam.sources.schemas import LAND_DELIVERIES, LIGHT_GRID, LIGHT_TILES, MEASUREMENTS
+from sunloam.sources.tables import write_clustered
 from sunloam.sources.tiles import tile_pixels
 from sunloam.sources.versioned import VersionedTable
 
 # The land readings received before this make up a table's first load.
 FIRST_LOAD_BEFORE = datetime(2025, 10, 1)
 
+# Two months after a year's end, only its stragglers and revisions are still to come.
+YEAR_CLOSED_AT = datetime(2026, 3, 1)
+
 
 def grid_files_validate(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Say which files of the download folder can be ingested, and store a quarantine list."""
@@ -37,6 +44,26 @@ def land_files_ingest(spark: SparkSession, folder: str, output: str | None = Non
     return ingest.ingest_grid_files(files, LAND, output_folder(spark, output))
 
 
+def area_file_extracts(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    period: Period = Period(),
+    variables: Collection[str] = MEASUREMENTS,
+) -> DataFrame:
+    """Cut each planning area's slice out of the gridded files, and describe the stored extracts."""
+    inputs, output = Inputs(spark, folder), output_folder(spark, output)
+    stored = extracts.store_extracts(inputs.grid_files(), inputs.areas(), output, period, variables)
+    return extracts.describe(stored)
+
+
+def clustered_land_grid(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Store the land grid along a Z-order curve, so that jobs on a small box skip most of it."""
+    path = f"{output_folder(spark, output)}/land_grid.parquet"
+    readings = Inputs(spark, folder).land_deliveries()
+    return write_clustered(readings, path, LAND.axes, across_tasks=True)
+
+
 def solar_features_from_files(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:
@@ -99,33 +126,28 @@ def concat_light_grids(spark: SparkSession, folder: str) -> DataFrame:
 
 def light_grid_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the light grid, then merge the reprocessed and newer tiles into it."""
-    inputs = Inputs(spark, folder)
-    table = VersionedTable(spark, f"{output_folder(spark, output)}/current_light")
-    updates.merge_light_grid(table, Archive(inputs, "light_grid", LIGHT_GRID))
-    tiles = Archive(inputs, "light_tiles", LIGHT_TILES)
-    updates.merge_arrivals(table, updates.merge_light_tiles, tiles)
-    return table.read().drop("received_at")
+    return updates.read_light(_current_light(Inputs(spark, folder), output_folder(spark, output)))
 
 
 def land_grid_upsert(
     spark: SparkSession, folder: str, output: str | None = None, cut: datetime = FIRST_LOAD_BEFORE
 ) -> DataFrame:
     """Store the latest version of each reading received before the cut, then merge in the rest."""
-    readings = Archive(Inputs(spark, folder), "land_grid", LAND_DELIVERIES)
-    table = VersionedTable(spark, f"{output_folder(spark, output)}/current_readings")
-    updates.merge_arrivals(table, updates.merge_land_readings, readings, before=cut)
-    updates.merge_arrivals(table, updates.merge_land_readings, readings)
+    table = _current_readings(Inputs(spark, folder), output_folder(spark, output), cut, None)
     return updates.read_land_readings(table)
 
 
 def land_monthly_refresh(
-    spark: SparkSession, folder: str, output: str | None = None, cut: datetime = FIRST_LOAD_BEFORE
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    cut: datetime = FIRST_LOAD_BEFORE,
+    keep_expired: bool = False,
 ) -> DataFrame:
     """Store the monthly means of the readings received before the cut, then add the rest."""
     readings = Archive(Inputs(spark, folder), "land_grid", LAND_DELIVERIES)
     table = VersionedTable(spark, f"{output_folder(spark, output)}/monthly_means")
-    updates.refresh_monthly_means(table, readings, cut)
-    return updates.read_monthly_means(table)
+    return updates.refresh_monthly_means(table, readings, cut, keep_expired)
 
 
 def delivery_change_report(
@@ -133,23 +155,52 @@ def delivery_change_report(
 ) -> DataFrame:
     """Carry later readings and tiles through to the stored matrix, and report on every row."""
     inputs, output = Inputs(spark, folder), output_folder(spark, output)
+    # Deliveries must not straddle the cut, so each cut has its own table of readings.
+    first = f"{output}/before_{cut:%Y%m%dT%H%M%S}"
+    light, land = side_by_side(
+        spark,
+        lambda: Feed.of(_current_light(inputs, output)),
+        lambda: Feed.of(_current_readings(inputs, first, cut, None)),
+    )
+    plain_light = updates.averaged_light(inputs.light())
+    untiled = Feed([inputs.fingerprint("light_grid")], lambda new: _if_any(new, plain_light))
+    early = Feed(land.deliveries, lambda some: land.read(some).where(updates.received_before(cut)))
+    old, new = side_by_side(
+        spark,
+        lambda: refresh_matrix(spark, untiled, early, first),
+        lambda: refresh_matrix(spark, light, land, f"{output}/current"),
+    )
+    return matrix.changes(old.matrix, new.matrix)
+
+
+def matrix_late_revisions(
+    spark: SparkSession, folder: str, output: str | None = None, cut: datetime = YEAR_CLOSED_AT
+) -> DataFrame:
+    """Store the matrix as of the cut, then recompute only the cells that later readings touch."""
+    inputs, output = Inputs(spark, folder), output_folder(spark, output)
+    light = Feed.of(_current_light(inputs, output))
+    for before in (cut, None):
+        land = Feed.of(_current_readings(inputs, output, before))
+        refresh = refresh_matrix(spark, light, land, f"{output}/revised")
+    return refresh.marked()
+
+
+def _if_any(deliveries: Collection[str], rows: DataFrame) -> DataFrame:
+    return rows if deliveries else rows.limit(0)
+
+
+def _current_light(inputs: Inputs, output: str) -> VersionedTable:
+    table = VersionedTable(inputs.spark, f"{output}/current_light")
+    updates.merge_light_grid(table, Archive(inputs, "light_grid", LIGHT_GRID))
+    tiles = Archive(inputs, "light_tiles", LIGHT_TILES)
+    updates.merge_arrivals(table, updates.merge_light_tiles, tiles)
+    return table
+
 
-    def store(pixels: DataFrame, readings: DataFrame, version: str) -> DataFrame:
-        # One new month changes every cell's annual figures, so the matrix is built whole.
-        tables = matrix.full_extent_tables(pixels, land_readings(readings))
-        return features.store_matrix(*tables, f"{output}/{version}", matrix.ALIGNED)
-
-    def first_load() -> DataFrame:
-        early = inputs.land_deliveries().where(updates.received_before(cut))
-        pixels = updates.averaged_light(inputs.light())
-        return store(pixels, updates.latest_readings(early), "first")
-
-    def current() -> DataFrame:
-        grids = side_by_side(
-            spark,
-            lambda: light_grid_upsert(spark, folder, output),
-            lambda: land_grid_upsert(spark, folder, output, cut),
-        )
-        return store(*grids, "current")
-
-    return matrix.changes(*side_by_side(spark, first_load, current))
+def _current_readings(inputs: Inputs, output: str, *limits: datetime | None) -> VersionedTable:
+    """The stored readings, after merging those received before each limit in turn."""
+    table = VersionedTable(inputs.spark, f"{output}/current_readings")
+    readings = Archive(inputs, "land_grid", LAND_DELIVERIES)
+    for before in limits:
+        updates.merge_arrivals(table, updates.merge_land_readings, readings, before)
+    return table
