@@ -1,44 +1,45 @@
-"""Extracting the main text of web pages with wrappers inferred for each host.
+"""Extracting the main text of web pages with a wrapper inferred for each host.
 
-The pages of a host are shuffled together once. A large host is split into batches, and each batch
-infers its own wrapper from all of its pages, so no host can overload a task and no page is left
-out. The witnesses of such a host's constant texts are first counted over all its pages.
+1. Every page is parsed once and aligned with itself, which folds its repeats into an *outline*.
+2. A host's commonest outlines are aligned one after another into the backbone of its wrapper. All
+   its outlines are then aligned with that backbone, in as many tasks as it takes; what the backbone
+   lacks becomes further optional groups.
+3. Spark counts, over all the host's pages, what each field of the wrapper holds. That tells slots
+   from constants and menus.
+4. These facts choose the article's fields, once per outline, and pages keep the texts in them.
+
+No task sees more than a batch of one host's outlines, and no result depends on the batches.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, chain, groupby
-from operator import itemgetter
+import json
+import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from sunloam.functions.columns import quoted
-from sunloam.llm.frames import chunks, summary, text_of
-from sunloam.llm.host_constants import confirm, constant_places, witness_of
-from sunloam.llm.html_blocks import HEADINGS, PROSE_TAGS, TEXT, read_blocks
+from sunloam.llm.frames import kernel_column, staged, summary, text_of, with_fields
+from sunloam.llm.html_blocks import MAX_DEPTH, Block, Text, read_blocks
+from sunloam.llm.main_region import Facts, choose_fields
 from sunloam.llm.urls import host_of
-from sunloam.llm.wrappers import Binding, Element, Field
+from sunloam.llm.wrappers import Element, infer_wrapper, outlined
 
-BATCH_PAGES = 100
-MAX_BATCH_CHARS = 16 << 20
+BATCH_PAGES = 1000
+BACKBONE_OUTLINES = 16
 
-# A text belongs to the template once this many different pages have it in the same place.
+# A text is the template's if this many different pages open or close a field with it, and they are
+# this share of the pages that have the field.
 MIN_WITNESSES = 3
+CONSTANT_SHARE = 0.8
 
-# A field with a larger share of its text in links is a menu, unless it is in a paragraph or
-# heading.
-MAX_LINK_SHARE = 0.8
-
-# The search for the main region enters a container that holds this share of the slots' text.
-DOMINANT_SHARE = 0.6
-
-_CONTAINERS = frozenset("main section div center table tbody tr td".split())
-_ROWS_PER_BATCH = 256
-
-Page = dict[str, object]
+_PARSED = (
+    "outline string, witness long, texts array<string>, field_numbers array<int>,"
+    " fields array<struct<first int, last int, n_texts int, chars long, link_chars long>>"
+)
 
 
 def extract_main_text(
@@ -47,32 +48,44 @@ def extract_main_text(
     url_column: str = "url",
     html_column: str = "html",
     batch_pages: int = BATCH_PAGES,
+    backbone_outlines: int = BACKBONE_OUTLINES,
+    max_depth: int = MAX_DEPTH,
 ) -> DataFrame:
     """The ``page_id``, ``url`` and main ``text`` of every page; no other columns are carried along.
 
     The main text is what fills the wrapper in the page's main region: its ``article``, or else the
-    container that holds most of the varying text. Furniture, link lists and the template's constant
-    texts are left out. Character references are decoded, white space within a block becomes one
-    space, and blocks are joined by an empty line.
+    container that holds most of the host's varying text. Successive articles of one kind count
+    together; of different kinds, the heaviest counts, and the first on a tie. Furniture, menus,
+    reader comments and the template's constant texts are left out. Character references are
+    decoded, white space within a block becomes one space, and blocks are joined by an empty line.
+    Elements below ``max_depth`` still part their texts, but add no structure.
 
     A null or empty page gives the empty text. Pages without a host are treated as one host. A page
     that is alone on its host is judged by its own structure. Repeated rows each give a row, and
     copies of a page do not make its text look like a template. Pages of any length are read whole,
     and an empty table stays empty.
     """
+    parsed = _parsed(pages, id_column, url_column, html_column, max_depth)
+    outlines = _outlines(parsed)
+    aligned = _aligned(outlines, _commonest(outlines, backbone_outlines), batch_pages)
+
+    def choose(texts: pa.Array, facts: pa.Array) -> pa.Array:
+        return pa.array(map(_choice, texts.to_pylist(), facts.to_pylist()), pa.list_(pa.bool_()))
+
+    known = _with_facts(aligned, _field_facts(parsed, aligned))
+    whole = kernel_column(lambda: choose, "array<boolean>", F.col("outline"), F.col("facts"))
+    # For each field, the hashes of the texts that it loses; null if it is no part of the article.
+    dropped = F.zip_with(
+        "whole", "facts.constants", lambda stays, own: F.when(stays, F.array()).when(~stays, own)
+    )
+    choices = known.withColumn("whole", whole).select("layout", dropped.alias("dropped"))
 
-    def extract(batch: list[Page]) -> Iterator[Page]:
-        _, bindings = infer_wrapper(page["html"] for page in batch)
-        if places := set(batch[0]["places"] or ()):
-            for bound in bindings:
-                confirm(bound, places)
-        return ({**page, "text": main_text(bound)} for page, bound in zip(batch, bindings))
+    def is_kept(text: Column, place: Column) -> Column:
+        return ~F.array_contains(F.get("dropped", F.get("field_numbers", place)), F.xxhash64(text))
 
-    located = _in_batches(pages, id_column, url_column, html_column, batch_pages)
-    constants = summary(constant_places(located.where("split"), MIN_WITNESSES))
-    batches = _by_host(located.join(constants, "site", "left"))
-    result = batches.select("page_id", "url", F.col("html").alias("text")).schema
-    return _map_batches(batches, extract, result)
+    judged = parsed.join(summary(choices, F.size("dropped")), "layout")
+    text = F.array_join(F.filter("texts", is_kept), "\n\n")
+    return judged.select("page_id", "url", text.alias("text"))
 
 
 def host_wrappers(
@@ -80,145 +93,172 @@ def host_wrappers(
     id_column: str = "page_id",
     url_column: str = "url",
     html_column: str = "html",
-    batch_pages: int = BATCH_PAGES,
+    backbone_outlines: int = BACKBONE_OUTLINES,
 ) -> DataFrame:
-    """The ``host``, ``n_pages`` and ``wrapper`` of every batch, to see what was inferred."""
-
-    def describe(batch: list[Page]) -> list[Page]:
-        wrapper, _ = infer_wrapper(page["html"] for page in batch)
-        return [{"host": batch[0]["host"], "n_pages": len(batch), "wrapper": str(wrapper)}]
-
-    batches = _by_host(_in_batches(pages, id_column, url_column, html_column, batch_pages))
-    result = StructType.fromDDL("host string, n_pages long, wrapper string")
-    return _map_batches(batches, describe, result)
-
-
-def infer_wrapper(pages: Iterable[str]) -> tuple[Element, list[Binding]]:
-    """The wrapper of some pages, and each page as bound to it."""
-    wrapper, bindings = Element(), []
-    for blocks in map(read_blocks, pages):
-        bindings.append(wrapper.absorb(blocks, witness_of(blocks)))
-    return wrapper, bindings
-
-
-def main_text(page: Binding) -> str:
-    """The blocks of a page's main region. If all of them are constant, they are its content."""
-    blocks = list(_blocks(_main_region(page)))
-    varying = [text for text, constant in blocks if not constant]
-    return "\n\n".join(varying or (text for text, _ in blocks))
-
-
-def _blocks(part: Binding) -> Iterator[tuple[str, bool]]:
-    """The texts below an element that are no furniture, and whether each is the template's."""
-    for child in part.children:
-        term = child.term
-        if isinstance(term, Element):
-            yield from _blocks(child)
-        elif term.label == TEXT and not _is_menu(term, part.term):
-            yield child.text, _is_template(term, part.term)
-
-
-def _is_menu(field: Field, parent: Element) -> bool:
-    return parent.tag not in PROSE_TAGS and field.link_chars > MAX_LINK_SHARE * field.chars
-
-
-def _is_proven(field: Field) -> bool:
-    return field.constant is not None and (field.confirmed or len(field.witnesses) >= MIN_WITNESSES)
-
+    """Each ``host``, its ``n_pages`` and the backbone of its ``wrapper``, to see what was inferred.
 
-def _is_template(field: Field, parent: Element) -> bool:
-    return _is_proven(field) and parent.tag not in HEADINGS
-
-
-def _weight(part: Binding) -> int:
-    return sum(len(text) for text, constant in _blocks(part) if not constant)
-
-
-def _articles(part: Binding) -> Iterator[Binding]:
-    for child in part.children:
-        if isinstance(child.term, Element):
-            yield from [child] if child.term.tag == "article" else _articles(child)
-
-
-def _main_region(page: Binding) -> Binding:
-    """Descend while one container holds most of the slots' text and no prose stands beside it."""
-    region, total = page, _weight(page)
-    article = max(_articles(page), key=_weight, default=None)
-    if article and (not article.children or _weight(article) >= (1 - DOMINANT_SHARE) * total / 2):
-        return article
-    while True:
-        parts = [(_weight(one), one) for one in region.children if isinstance(one.term, Element)]
-        weight, heaviest = max(parts, key=itemgetter(0), default=(0, None))
-        if not weight or weight < DOMINANT_SHARE * total or heaviest.term.tag not in _CONTAINERS:
-            return region
-        beside = [one.term for own, one in parts if own and one is not heaviest]
-        if any(term is heaviest.term or _is_prose(term) for term in beside):
-            return region
-        region, total = heaviest, weight
-
-
-def _is_prose(term: Element) -> bool:
-    fields = (one for group in term.groups for one in group.members if isinstance(one, Field))
-    return term.tag in PROSE_TAGS and not all(map(_is_proven, fields))
+    Pages without a host share the empty one. Null, empty and repeated pages all count, and an empty
+    table gives no rows.
+    """
+    parsed = _parsed(pages, id_column, url_column, html_column, MAX_DEPTH)
+    outlines = _outlines(parsed)
+    commonest = _commonest(outlines, backbone_outlines)
+    aligned = _aligned(outlines, commonest, BATCH_PAGES)
+    facts = _with_facts(aligned, _field_facts(parsed, aligned)).drop("outline")
+
+    def describe(backbone: pa.Table) -> pa.Table:
+        wrapper, rows = Element(), backbone.sort_by("rank").to_pylist()
+        for row in rows:
+            for (field, _), own in zip(wrapper.absorb(_page(row["outline"])), row["facts"]):
+                field.constant = None if own["varying_chars"] else "constant"
+        return pa.table({"site": [rows[0]["site"]], "wrapper": [str(wrapper)]})
+
+    by_site = commonest.join(facts, "layout").groupBy("site")
+    sizes = parsed.groupBy("site", host_of(text_of("url")).alias("host")).count()
+    described = sizes.join(by_site.applyInArrow(describe, "site long, wrapper string"), "site")
+    return described.select("host", F.col("count").alias("n_pages"), "wrapper")
+
+
+def _parsed(
+    pages: DataFrame, id_column: str, url_column: str, html_column: str, max_depth: int
+) -> DataFrame:
+    """The pages as texts in fields. ``site`` hashes the host, and ``layout`` also the outline."""
+    parsed_type = to_arrow_type(StructType.fromDDL(_PARSED))
 
+    def parse(batch: pa.Array) -> pa.Array:
+        return pa.array([_parse(page, max_depth) for page in batch.to_pylist()], parsed_type)
 
-def _in_batches(
-    pages: DataFrame, id_column: str, url_column: str, html_column: str, batch_pages: int
-) -> DataFrame:
-    """The pages with their ``host`` and ``batch``, and whether the host may be ``split``."""
     located = pages.select(
         F.col(quoted(id_column)).alias("page_id"),
         F.col(quoted(url_column)).alias("url"),
-        host_of(text_of(url_column)).alias("host"),
+        F.xxhash64(host_of(text_of(url_column))).alias("site"),
         text_of(html_column).alias("html"),
-    ).withColumn("site", F.xxhash64("host"))
-    sizes = located.groupBy("site").agg(
-        F.ceil(F.count("*") / batch_pages).alias("batches"),
-        F.sum(F.octet_length("html")).alias("bytes"),
     )
-    split = (F.col("batches") > 1) | (F.col("bytes") > MAX_BATCH_CHARS)
-    large = summary(sizes.where(split).drop("bytes"))
-    draw = F.xxhash64("page_id", "url", "html")
-    return (
-        located.join(large, "site", "left")
-        .withColumn("batch", F.pmod(draw, F.coalesce("batches", F.lit(1))))
-        .withColumn("split", F.isnotnull("batches"))
-        .drop("batches")
+    read = with_fields(located, kernel_column(lambda: parse, _PARSED, F.col("html"))).drop("html")
+    return staged(read.withColumn("layout", F.xxhash64("site", "outline")))
+
+
+def _parse(page: str, max_depth: int) -> tuple:
+    blocks, wrapper = read_blocks(page, max_depth), Element()
+    bindings = wrapper.absorb(blocks)
+    places = {field: [] for field in wrapper.fields()}
+    numbers = {field: number for number, field in enumerate(places)}
+    for place, (field, _) in enumerate(bindings):
+        places[field].append(place)
+    texts = [one.text.text for one in bindings]
+    sizes = ([len(text) for text in texts], [one.text.link_chars for one in bindings])
+    fields = [
+        (own[0], own[-1], len(own), *(sum(size[place] for place in own) for size in sizes))
+        for own in places.values()
+    ]
+    # The copies of a page share their witness, whatever their furniture.
+    witness = zlib.crc32("\n".join(list(_unsigned_texts(blocks)) or texts).encode())
+    outline = json.dumps(wrapper.outline(), separators=(",", ":"))
+    return outline, witness, texts, [numbers[one.field] for one in bindings], fields
+
+
+def _unsigned_texts(block: Block) -> Iterator[str]:
+    for child in block.children:
+        if isinstance(child, Text):
+            yield child.text
+        elif not child.sign:
+            yield from _unsigned_texts(child)
+
+
+def _page(outline: str) -> Block:
+    return outlined(json.loads(outline))
+
+
+def _outlines(parsed: DataFrame) -> DataFrame:
+    return staged(parsed.groupBy("site", "layout", "outline").agg(F.count("*").alias("pages")))
+
+
+def _commonest(outlines: DataFrame, count: int) -> DataFrame:
+    """Each task passes on only its own commonest outlines of a host, so none is a hot key."""
+    rank = F.row_number().over(Window.partitionBy("site").orderBy(F.desc("pages"), "layout"))
+    return outlines.withColumn("rank", rank).where(F.col("rank") <= count)
+
+
+def _aligned(outlines: DataFrame, commonest: DataFrame, batch_pages: int) -> DataFrame:
+    """Each ``layout`` and ``outline``, with the ``terms`` of the host's wrapper that it fills."""
+    sizes = outlines.groupBy("site").agg(F.ceil(F.count("*") / batch_pages).alias("batches"))
+    large, batches = summary(sizes.where("batches > 1")), F.coalesce("batches", F.lit(1))
+    dealt = outlines.join(large, "site", "left").withColumn("batch", F.pmod("layout", batches))
+    copies = commonest.join(large, "site", "left").select(
+        F.col("site").alias("own_site"),
+        F.explode(F.sequence(F.lit(0), batches - 1)).alias("copy"),
+        F.col("outline").alias("common"),
+        "rank",
     )
 
+    def align(batch: pa.Table, backbone: pa.Table) -> pa.Table:
+        wrapper = infer_wrapper(map(_page, backbone.sort_by("rank")["common"].to_pylist()))
+        names = [list(wrapper.names(_page(one))) for one in batch["outline"].to_pylist()]
+        own = batch.select(["site", "layout", "outline"])
+        return own.append_column("names", pa.array(names, pa.list_(pa.string())))
+
+    together = dealt.groupBy("site", "batch").cogroup(copies.groupBy("own_site", "copy"))
+    schema = "site long, layout long, outline string, names array<string>"
+    named = together.applyInArrow(align, schema)
+    terms = F.transform("names", lambda name: F.xxhash64("site", name))
+    return staged(named.select("layout", "outline", terms.alias("terms")))
+
+
+def _field_facts(parsed: DataFrame, aligned: DataFrame) -> DataFrame:
+    """For each ``term``, its ``Facts`` and the hashes of its ``constants``, over all pages."""
+    terms = summary(aligned.select("layout", "terms"), F.size("terms"))
+    filled = (
+        parsed.withColumn("texts", F.expr("transform(texts, one -> (xxhash64(one), length(one)))"))
+        .join(terms, "layout")
+        .select("witness", "texts", F.inline(F.arrays_zip("terms", "fields")).alias("term", "own"))
+    )
+    totals = filled.groupBy("term").agg(
+        F.count("*").alias("pages"),
+        *(F.sum(f"own.{name}").alias(name) for name in ("n_texts", "chars", "link_chars")),
+    )
+    ends = F.array_distinct(F.array(F.get("texts", "own.first"), F.get("texts", "own.last")))
+    uses = F.col("uses")
+    commonest_first = Window.partitionBy("term").orderBy(F.desc("uses"), "text")
+    recurring = (
+        filled.select("term", "witness", F.inline(ends).alias("text", "length"))
+        .groupBy("term", "text", "length")
+        .agg(F.count("*").alias("uses"), F.count_distinct("witness").alias("witnesses"))
+        .where(F.col("witnesses") >= MIN_WITNESSES)
+        # A field has two ends, so no third text can be on most of its pages.
+        .withColumn("rank", F.row_number().over(commonest_first))
+        .where("rank <= 2")
+        .groupBy("term")
+        .agg(F.collect_list(F.struct("text", "length", uses)).alias("recurring"))
+    )
+    constants = F.filter(
+        F.coalesce("recurring", F.array()), lambda one: one.uses >= CONSTANT_SHARE * F.col("pages")
+    )
+    fixed = F.aggregate(constants, F.lit(0.0), lambda total, one: total + one.length * one.uses)
+    return totals.join(recurring, "term", "left").select(
+        "term",
+        F.struct(
+            ((F.col("chars") - fixed) / F.col("pages")).alias("varying_chars"),
+            (fixed / F.col("pages")).alias("constant_chars"),
+            (F.col("link_chars") / F.col("chars")).alias("link_share"),
+            (F.col("n_texts") / F.col("pages")).alias("texts_per_page"),
+            constants["text"].alias("constants"),
+        ).alias("facts"),
+    )
 
-def _by_host(located: DataFrame) -> DataFrame:
-    """The pages of each batch together, in an order independent of the input's."""
-    return (
-        located.drop("site", "split")
-        .repartition("host", "batch")
-        .sortWithinPartitions("host", "batch", "page_id", "url", "html")
+
+def _with_facts(aligned: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each ``layout`` and ``outline``, with the ``facts`` of its fields in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("number", "facts")))["facts"]
+    listed = (
+        aligned.select("layout", F.posexplode("terms").alias("number", "term"))
+        .join(summary(facts), "term")
+        .groupBy("layout")
+        .agg(in_order.alias("facts"))
     )
+    known = aligned.join(listed, "layout", "left")
+    return known.select("layout", "outline", F.coalesce("facts", F.array()).alias("facts"))
 
 
-def _map_batches(
-    batches: DataFrame, work: Callable[[list[Page]], Iterable[Page]], result: StructType
-) -> DataFrame:
-    schema = to_arrow_schema(result)
-
-    def run(arrow_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (part for batch in arrow_batches for part in chunks(batch, "html"))
-        pages = chain.from_iterable(part.to_pylist() for part in parts)
-        results = chain.from_iterable(map(work, _bounded_batches(pages)))
-        for rows in batched(results, _ROWS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(rows), schema)
-
-    return batches.mapInArrow(run, result)
-
-
-def _bounded_batches(pages: Iterable[Page]) -> Iterator[list[Page]]:
-    """The pages of each batch. A batch of very large pages is split further."""
-    for _, members in groupby(pages, itemgetter("host", "batch")):
-        batch, chars = [], 0
-        for page in members:
-            if chars > MAX_BATCH_CHARS:
-                yield batch
-                batch, chars = [], 0
-            batch.append(page)
-            chars += len(page["html"])
-        yield batch
+def _choice(outline: str, facts: list[dict]) -> list[bool | None]:
+    chosen = choose_fields(_page(outline), [Facts(*map(one.get, Facts._fields)) for one in facts])
+    return [chosen.get(number) for number in range(len(facts))]

@@ -114,13 +114,16 @@ def staged_and_counted(frame: DataFrame, where: Column) -> tuple[DataFrame, int]
     return table, counted.get["rows"]
 
 
-def summary(grouped: DataFrame) -> DataFrame:
+def summary(grouped: DataFrame, items: Column | None = None) -> DataFrame:
     """Stage a narrow aggregate that is to be joined back to its rows.
 
-    Spark can split a crowded key of a join only if neither side is aggregated in the same stage.
+    Spark can split a crowded key of a join only if neither side is aggregated in the same stage. If
+    rows hold lists, each of their ``items`` counts as a row towards the bound for a broadcast.
     """
-    table, rows = staged_and_counted(grouped, F.lit(True))
-    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table
+    size = Observation()
+    rows = F.count("*") + F.zeroifnull(F.sum(F.lit(0) if items is None else items))
+    table = staged(grouped.observe(size, rows.alias("rows")))
+    return F.broadcast(table) if size.get["rows"] <= MAX_BROADCAST_ROWS else table
 
 
 def broadcast_if_small(narrow: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Reading HTML, however untidy, as a well-nested stream of block tags and texts.
 
 Inline markup is dissolved into the text around it. Scripts, styles, comments, controls, icons and
-inline adverts are skipped, and the text around them stays one block. Blocks that declare themselves
-furniture, such as menus or sidebars, are kept but marked.
+inline adverts are skipped, and the text around them stays one block. Blocks that show a sign of
+being furniture, such as menus or sidebars, are kept with that sign.
 """
 
 import html
@@ -36,9 +36,19 @@ ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer "
     "contentinfo sidebar complementary related cookie cookies consent notice alert popup modal "
-    "newsletter subscribe share social comment comments".split()
+    "newsletter subscribe share social comment comments replies".split()
 )
 
+# Words that say only where or in what form a part stands, as in "cookie-bar" or "related-posts".
+LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container content entry form global inline inner "
+    "item left links list main media page post posts primary right section signup site slot "
+    "stories top unit widget wrap wrapper".split()
+)
+
+# The signs of furniture: a word within a longer name, a whole name, a tag, and being hidden.
+HINTED, NAMED, TAGGED, HIDDEN = "~", "!", "!!", "!!!"
+
 # The open elements that a start tag ends.
 _ENDED_BY = {
     "li": {"li"},
@@ -49,7 +59,7 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
 }
 
-# Deeper elements still part their texts, but add no further level.
+# By default, deeper elements still part their texts, but add no further level.
 MAX_DEPTH = 100
 
 _MARKUP = re.compile(
@@ -67,30 +77,39 @@ _NAME_WORD = re.compile(
 )
 
 
-class Text(NamedTuple):
-    """The text of one block, with single spaces, and how much of it is inside links."""
+TEXT = "#text"
 
-    label: str
-    text: str
-    link_chars: int
 
+class Text(NamedTuple):
+    """The text of one block, with single spaces, and how much of it is inside links."""
 
-TEXT, FURNITURE = "#text", "#furniture"
+    text: str = ""
+    link_chars: int = 0
+    label: str = TEXT
 
 
-@dataclass
+@dataclass(eq=False)
 class Block:
-    """An element and what is inside it. Its ``label`` is its tag and its first name."""
+    """An element and what is inside it.
+
+    Its ``label`` is its tag, its first name and its ``sign``. A bare ``div`` says nothing by
+    itself, so its label also has the tag of what it begins with.
+    """
 
     tag: str
     label: str
+    sign: str = ""
     children: list["Block | Text"] = field(default_factory=list)
 
+    def add(self, child: "Block | Text") -> None:
+        if self.label == "div":
+            self.label = f"div>{getattr(child, 'tag', TEXT)}"
+        self.children.append(child)
+
 
 class _Open(NamedTuple):
     tag: str
     block: Block
-    furniture: frozenset[str]
 
 
 class _Skipped(NamedTuple):
@@ -100,9 +119,9 @@ class _Skipped(NamedTuple):
     open_tags: Counter[str]
 
 
-def read_blocks(page: str) -> Block:
+def read_blocks(page: str, max_depth: int = MAX_DEPTH) -> Block:
     """The page as one block. Missing end tags are supplied and stray ones ignored."""
-    reader, position = _Reader(), 0
+    reader, position = _Reader(max_depth), 0
     while markup := _MARKUP.search(page, position):
         reader.text(page[position : markup.start()])
         position = markup.end()
@@ -120,9 +139,9 @@ def read_blocks(page: str) -> Block:
 
 
 class _Reader:
-    def __init__(self) -> None:
-        self.root = Block("body", "body")
-        self._open, self._open_tags = [_Open("body", self.root, frozenset())], Counter()
+    def __init__(self, max_depth: int) -> None:
+        self.root, self._max_depth = Block("body", "body"), max_depth
+        self._open, self._open_tags = [_Open("body", self.root)], Counter()
         self._pieces, self._link_chars, self._in_link = [], 0, False
         self._skipped: _Skipped | None = None
 
@@ -162,9 +181,7 @@ class _Reader:
 
     def end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            inner = self._open[-1]
-            label = FURNITURE if inner.furniture else TEXT
-            inner.block.children.append(Text(label, text, min(self._link_chars, len(text))))
+            self._open[-1].block.add(Text(text, min(self._link_chars, len(text))))
         self._pieces, self._link_chars = [], 0
 
     def _ends_block(self, tag: str) -> bool:
@@ -182,22 +199,16 @@ class _Reader:
         return not around
 
     def _push(self, tag: str, attributes: str) -> None:
-        names, hidden = _declared(attributes)
-        signs = FURNITURE_WORDS.intersection(names) | (FURNITURE_TAGS & {tag})
-        if hidden:
-            signs |= {"hidden"}
-        if self._open_tags["article"]:
-            signs -= {"header"}
-        outer = self._open[-1]
-        block = outer.block
-        if len(self._open) < MAX_DEPTH:
-            block = Block(tag, ".".join([tag, *names[:1]]))
-            outer.block.children.append(block)
-        # Some sites put the whole page in a form, or in a box that is named after its sidebar.
-        furniture = outer.furniture | signs
-        if tag == "main" or (tag == "article" and furniture == {"form"}):
-            furniture = frozenset()
-        self._open.append(_Open(tag, block, furniture))
+        names, sign = _declared(attributes)
+        if tag in FURNITURE_TAGS and sign != HIDDEN:
+            sign = TAGGED
+        if sign != HIDDEN and self._open_tags["article"] and _is_only_header(tag, names):
+            sign = ""
+        block = outer = self._open[-1].block
+        if len(self._open) < self._max_depth or (sign and not outer.sign):
+            block = Block(tag, ".".join([tag, *names[:1]]) + sign, sign)
+            outer.add(block)
+        self._open.append(_Open(tag, block))
         self._open_tags[tag] += 1
 
     def _pop(self) -> str:
@@ -206,13 +217,23 @@ class _Reader:
         return tag
 
 
-def _declared(attributes: str) -> tuple[list[str], bool]:
-    """The words in an element's class, id and role, and whether it is hidden."""
+def _declared(attributes: str) -> tuple[list[str], str]:
+    """The words in an element's class, id and role, and the sign that its attributes give."""
     if not attributes:
-        return [], False
+        return [], ""
     given = dict(_ATTRIBUTE.findall(attributes.lower()))
-    names = _NAME_WORD.findall(" ".join(given.get(key, "") for key in ("class", "id", "role")))
-    return names, "hidden" in given or bool(_NOT_DISPLAYED.search(given.get("style", "")))
+    names = " ".join(given.get(key, "") for key in ("class", "id", "role"))
+    words = _NAME_WORD.findall(names)
+    if "hidden" in given or _NOT_DISPLAYED.search(given.get("style", "")):
+        return words, HIDDEN
+    if FURNITURE_WORDS.isdisjoint(words):
+        return words, ""
+    telling = (set(_NAME_WORD.findall(name)) - LAYOUT_WORDS for name in names.split())
+    return words, NAMED if any(own and own <= FURNITURE_WORDS for own in telling) else HINTED
+
+
+def _is_only_header(tag: str, names: list[str]) -> bool:
+    return FURNITURE_WORDS.intersection(names) | (FURNITURE_TAGS & {tag}) == {"header"}
 
 
 def _has_content(tag: str, attributes: str) -> bool:
@@ -221,8 +242,8 @@ def _has_content(tag: str, attributes: str) -> bool:
 
 def _is_unread(tag: str, attributes: str) -> bool:
     """Whether an inline element is embedded, hidden or an advert."""
-    names, hidden = _declared("" if tag in PAGE_TAGS else attributes)
-    return tag in EMBEDDED_TAGS or hidden or not ADVERT_WORDS.isdisjoint(names)
+    names, sign = _declared("" if tag in PAGE_TAGS else attributes)
+    return tag in EMBEDDED_TAGS or sign == HIDDEN or not ADVERT_WORDS.isdisjoint(names)
 
 
 def _unescaped(raw: str) -> str:

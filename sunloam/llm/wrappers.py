@@ -8,14 +8,15 @@ the wrapper more general (Crescenzi, Mecca and Merialdo 2001):
 - Tags that only one side has become an optional group, ``( )?``.
 
 Aligning a page also binds each of its texts to a field of the wrapper, so the wrapper matches every
-page that it has seen, and no second pass is needed to apply it.
+page that it has seen.
 """
 
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from sunloam.llm.html_blocks import Block, Text
+from sunloam.llm.html_blocks import TEXT, Block, Text
 
 # The most siblings that can repeat together as one group.
 MAX_PERIOD = 4
@@ -23,27 +24,25 @@ MAX_PERIOD = 4
 Labels = tuple[str, ...]
 
 
-@dataclass
+@dataclass(eq=False)
 class Field:
-    """A place for text: a ``constant`` until two pages differ there, and then a slot.
-
-    It is ``confirmed`` if pages beyond the wrapper's own have shown the constant to be one.
-    """
+    """A place for text: a ``constant`` until two pages differ there, and then a slot."""
 
-    label: str
     constant: str | None
-    witnesses: set[int] = field(default_factory=set)
-    chars: int = 0
-    link_chars: int = 0
-    confirmed: bool = False
 
-    def absorb(self, text: Text, witness: int) -> "Binding":
+    def absorb(self, text: Text) -> list["Binding"]:
         if text.text != self.constant:
             self.constant = None
-        self.witnesses.add(witness)
-        self.chars += len(text.text)
-        self.link_chars += text.link_chars
-        return Binding(self, text.text, ())
+        return [Binding(self, text)]
+
+    def names(self, _: Text, name: str) -> Iterator[str]:
+        yield name
+
+    def fields(self) -> Iterator["Field"]:
+        yield self
+
+    def outline(self) -> str:
+        return TEXT
 
     def __str__(self) -> str:
         return "{slot}" if self.constant is None else repr(self.constant)
@@ -70,12 +69,13 @@ class Element:
 
     tag: str = "body"
     label: str = "body"
+    sign: str = ""
     groups: list[Group] = field(default_factory=list)
     seen: bool = False
 
-    def absorb(self, block: Block, witness: int) -> "Binding":
-        """Generalise the expression until it matches ``block``. Copies share their ``witness``."""
-        runs = list(_runs(block.children, [one.labels for one in self.groups if one.labels[1:]]))
+    def absorb(self, block: Block) -> list["Binding"]:
+        """Generalise the expression until it matches ``block``, and bind its texts in order."""
+        runs = self._runs_of(block)
         for labels in dict.fromkeys(run.labels for run in runs if run.labels[1:]):
             self.groups = list(_folded(self.groups, labels))
         aligned = list(_aligned(self.groups, runs))
@@ -87,24 +87,63 @@ class Element:
             group.repeated |= len(rounds) > 1
             self.groups.append(group)
             for nodes in rounds:
-                bindings += (term.absorb(node, witness) for term, node in zip(group.members, nodes))
+                for term, node in zip(group.members, nodes):
+                    bindings += term.absorb(node)
         self.seen = True
-        return Binding(self, "", bindings)
+        return bindings
+
+    def names(self, block: Block, name: str = "") -> Iterator[str]:
+        """Align ``block`` without changing the expression, and name the field of each of its texts.
+
+        What the expression lacks is named as an optional group of the element around it, so blocks
+        that are aligned in different tasks still agree on such a group.
+        """
+        added = Counter()
+        for group, run in _aligned(self.groups, self._runs_of(block)):
+            labels, known = (group or run).labels, group is not None
+            added[labels, known] += 1
+            for nodes in run.rounds if run else ():
+                terms = group.members if known else map(_term, nodes)
+                for place, (term, node) in enumerate(zip(terms, nodes)):
+                    step = f"{node.label} {known:d} {added[labels, known]} {place}"
+                    yield from term.names(node, f"{name}/{step}")
+
+    def fields(self) -> Iterator[Field]:
+        """All fields, in the order of the ``outline``."""
+        for group in self.groups:
+            for member in group.members:
+                yield from member.fields()
+
+    def outline(self) -> list:
+        """The expression's tags as nested lists, with one round of every group and no text."""
+        inside = (member.outline() for group in self.groups for member in group.members)
+        return [self.tag, self.label, self.sign, *inside]
+
+    def _runs_of(self, block: Block) -> list["_Run"]:
+        return list(_runs(block.children, [one.labels for one in self.groups if one.labels[1:]]))
 
     def __str__(self) -> str:
         return f"<{self.label}>{''.join(map(str, self.groups))}</{self.tag}>"
 
 
 class Binding(NamedTuple):
-    """A part of one page and the term of the wrapper that it matches."""
+    """A text of one page and the field of the wrapper that it fills."""
+
+    field: Field
+    text: Text
+
+
+def infer_wrapper(pages: Iterable[Block]) -> Element:
+    """The wrapper that results from aligning pages one after another."""
+    wrapper = Element()
+    for page in pages:
+        wrapper.absorb(page)
+    return wrapper
 
-    term: Element | Field
-    text: str
-    children: Sequence["Binding"]
 
-    @property
-    def label(self) -> str:
-        return self.term.label
+def outlined(outline: list | str) -> Block | Text:
+    """The page that an outline describes, with an empty text in every field."""
+    return Text() if outline == TEXT else Block(*outline[:3], list(map(outlined, outline[3:])))
 
 
 class _Run(NamedTuple):
@@ -115,7 +154,7 @@ class _Run(NamedTuple):
 
 
 def _term(node: Block | Text) -> Element | Field:
-    return Field(node.label, node.text) if isinstance(node, Text) else Element(node.tag, node.label)
+    return Field(node.text) if isinstance(node, Text) else Element(node.tag, node.label, node.sign)
 
 
 def _runs(nodes: list[Block | Text], known: list[Labels]) -> Iterator[_Run]:

@@ -4,15 +4,16 @@ import html
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from sunloam.llm import extraction, queries
-from sunloam.llm.extraction import extract_main_text, host_wrappers, infer_wrapper, main_text
+from sunloam.llm import queries
+from sunloam.llm.extraction import extract_main_text, host_wrappers
 from sunloam.llm.html_blocks import Text, read_blocks
-from sunloam.llm.wrappers import Field
+from sunloam.llm.wrappers import Field, infer_wrapper
 from tests.llm.corpus import prose
 
 PAGES = "page_id long, url string, html string"
@@ -23,8 +24,14 @@ SOUP = st.lists(
 ).map("".join)
 
 
-def texts(*pages):
-    return [main_text(page) for page in infer_wrapper(pages)[1]]
+def wrapper_of(pages):
+    return infer_wrapper(map(read_blocks, pages))
+
+
+def article_of(page):
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = (" ".join(html.unescape(one).split()) for one in re.split("<.*?>", article))
+    return "\n\n".join(filter(None, blocks))
 
 
 def plain_page(seed):
@@ -52,7 +59,7 @@ def plain_page(seed):
     ],
 )
 def test_mismatches_become_slots_options_and_repeats(pages, expression):
-    assert str(infer_wrapper(pages)[0]) == f"<body>{expression}</body>"
+    assert str(wrapper_of(pages)) == f"<body>{expression}</body>"
 
 
 @given(st.lists(SOUP, min_size=1, max_size=4))
@@ -72,57 +79,133 @@ def test_a_wrapper_matches_all_its_pages(pages):
         )
         return f"<{term.label}>{''.join(groups)}</>"
 
-    expression = pattern(infer_wrapper(pages)[0])
+    expression = pattern(wrapper_of(pages))
     assert all(re.fullmatch(expression, tokens(read_blocks(page))) for page in pages)
 
 
-def test_the_template_is_learned_where_no_markup_names_it():
-    pages, articles = zip(*map(plain_page, range(1, 6)))
-    assert texts(*pages) == list(articles)
-    assert texts(pages[0]) != [articles[0]]
+SINGLE_PAGES = [
+    ("just  text", "just text"),
+    ("<p>a &amp; b&#233;&#x41;&lt;p&gt; &amp 1 < 2</p>", "a & béA<p> & 1 < 2"),
+    ("<P>one\n <b>bo</b>ld<br>line<p>two", "one bold line\n\ntwo"),
+    ('<script>var t="</p>";</script><!-- <p>no --><style>p{}</style><p title="a>b">yes', "yes"),
+    ("<p>cut <a href='x", "cut"),
+    ("<nav>menu</nav><article></article><p>elsewhere", ""),
+    ("<form>Search<main><p>Inside a form</main></form>", "Inside a form"),
+    ("<form>Search<article><p>Inside a form</article></form>", "Inside a form"),
+    ("<p>one <svg><svg/><text>icon</text></svg> <button>Go</button> block", "one block"),
+    ("<p>a <noscript><p>Enable scripts</p></noscript>b<video>No player</video>", "a b"),
+    ("<p>a <span class=ad>Buy <span>it</span> now</span>b <img class=ad>c", "a b c"),
+    ("<p>a<span hidden>never closed<p>b<i class=promo>nor this</p>c", "a\n\nb\n\nc"),
+    ("<pre>x <span class=comment># code</span></pre>", "x # code"),
+    ("<body class=ads><div style='display: none'>unseen</div><p>seen", "seen"),
+    ("<article class='post comments-open ad-free'><p>Text</article>", "Text"),
+    ("<div>" * 5000 + "deep<aside>not this</aside>down", "deep\n\ndown"),
+    (f"<p>&#{'9' * 5000};", "\ufffd"),
+    (
+        "<header>Site</header><div id='cookie-bar'>Cookies!</div><article><header><h1>Title"
+        "</h1></header><p>Text with a <a href=x>link</a>.<div class='ad wide'>Buy</div><ul><li>"
+        "Point</ul><form>Sign up</form><section class=comments><article><p>First, and longer "
+        "than the article itself!</article></section></article><footer>Bye</footer>",
+        "Title\n\nText with a link.\n\nPoint",
+    ),
+]
 
+# Each site's page, the blocks of its article and its number of pages. All of N, HEAD, BODY, MORE
+# and REPLIES differ from page to page.
+SAME = prose(0, 40)
+SITES = {
+    "a box named after its sidebar": (
+        "<div class='layout sidebar-right'><article><h1>HEAD</h1><p>BODY</article>"
+        "<div class=sidebar><p>MORE</div></div>",
+        "HEAD|BODY",
+        5,
+    ),
+    "such a box without an article": (
+        "<div class=sidebar-left><div><h1>HEAD</h1><p>BODY</div></div><div>Page N</div>",
+        "HEAD|BODY",
+        5,
+    ),
+    "one body under three headlines": (f"<article><h1>HEAD</h1><p>{SAME}", f"HEAD|{SAME}", 3),
+    "the same without an article": (
+        f"<div class=a><h1>HEAD</h1></div><div class=b><p>{SAME}</div>", f"HEAD|{SAME}", 3,
+    ),
+    "copies": ("<div class=ad>N</div><article><h1>A</h1><p>Same</article>", "A|Same", 9),
+    "telling words within names": (
+        "<article><p>BODY<section id=related-work><h2 id=social-impact>HEAD</h2><p>MORE</section>"
+        "<div class=related-posts>Also N</div></article>",
+        "BODY|HEAD|MORE",
+        4,
+    ),
+    "linked lists and shared table heads": (
+        "<article><p>BODY<ul><li><a href=x>Source N</a><li><a href=y>Atlas</a></ul>"
+        "<table><tr><th>Crop<th>Yield<tr><td><a href=z>Rye N</a><td>N</table></article>",
+        "BODY|Source N|Atlas|Crop|Yield|Rye N|N",
+        3,
+    ),
+    "constant first and last paragraphs": (
+        "<article><h1>HEAD</h1><p>Dear reader<p>BODY<p>MORE<p>No copying!</article>",
+        "HEAD|BODY|MORE",
+        9,
+    ),
+    "unnamed comments in an article": (
+        "<article><h1>HEAD</h1><p>BODY<div class=responses><h3>Talk</h3>REPLIES</div></article>",
+        "HEAD|BODY",
+        5,
+    ),
+    "unnamed comments that outweigh the body": (
+        "<div><h1>HEAD</h1><p>BODY</div><div class=x>REPLIES</div>", "HEAD|BODY", 5,
+    ),
+    "chapters are no comments": (
+        "<div><p>BODY<div><div><h2>One</h2><p>MORE</div><div><h2>HEAD</h2><p>N</div></div></div>",
+        "BODY|One|MORE|HEAD|N",
+        4,
+    ),
+    "successive articles": ("<article><p>BODY</article><article><p>MORE</article>", "BODY|MORE", 2),
+    "articles of equal weight": ("<article id=a><p>aN</article><article id=b><p>bN", "aN", 2),
+    "teasers beside a plain article": (
+        "<div><h1>HEAD</h1><p>N</div><div class=related><article><p>BODY</article></div>",
+        "HEAD|N",
+        3,
+    ),
+}
 
-@pytest.mark.parametrize(
-    ("page", "text"),
-    [
-        ("just  text", "just text"),
-        ("<p>a &amp; b&#233;&#x41;&lt;p&gt; &amp 1 < 2</p>", "a & béA<p> & 1 < 2"),
-        ("<P>one\n <b>bo</b>ld<br>line<p>two", "one bold line\n\ntwo"),
-        ('<script>var t="</p>";</script><!-- <p>no --><style>p{}</style><p title="a>b">yes', "yes"),
-        ("<p>cut <a href='x", "cut"),
-        ("<nav>menu</nav><article></article><p>elsewhere", ""),
-        ("<form>Search<main><p>Inside a form</main></form>", "Inside a form"),
-        ("<form>Search<article><p>Inside a form</article></form>", "Inside a form"),
-        ("<p>one <svg><svg/><text>icon</text></svg> <button>Go</button> block", "one block"),
-        ("<p>a <noscript><p>Enable scripts</p></noscript>b<video>No player</video>", "a b"),
-        ("<p>a <span class=ad>Buy <span>it</span> now</span>b <img class=ad>c", "a b c"),
-        ("<p>a<span hidden>never closed<p>b<i class=promo>nor this</p>c", "a\n\nb\n\nc"),
-        ("<pre>x <span class=comment># code</span></pre>", "x # code"),
-        ("<body class=ads><div style='display: none'>unseen</div><p>seen", "seen"),
-        ("<article class='post comments-open ad-free'><p>Text</article>", "Text"),
-        ("<div>" * 5000 + "deep<aside>not this</aside>down", "deep\n\ndown"),
-        (f"<p>&#{'9' * 5000};", "\ufffd"),
-        (
-            "<header>Site</header><div id='cookie-bar'>Cookies!</div><article><header><h1>Title"
-            "</h1></header><p>Text with a <a href=x>link</a>.<div class='ad wide'>Buy</div><ul><li>"
-            "Point</ul><form>Sign up</form><section class=comments><article><p>First, and longer "
-            "than the article itself!</article></section></article><footer>Bye</footer>",
-            "Title\n\nText with a link.\n\nPoint",
-        ),
-    ],
-    ids=lambda text: text[:16],
-)
-def test_single_pages(page, text):
-    assert texts(page) == [text]
+
+def filled(template, seed):
+    replies = (f"<div><div class=by>Ann {n}</div><p>{prose(n, 50)}</div>" for n in range(seed % 4))
+    parts = {"HEAD": f"Title {seed}", "BODY": prose(seed + 1, 30), "MORE": prose(seed + 99, 20)}
+    parts |= {"REPLIES": "".join(replies), "N": str(seed), "|": "\n\n"}
+    return re.sub(r"HEAD|BODY|MORE|REPLIES|N\b|\|", lambda name: parts[name[0]], template)
+
+
+HOSTS = {
+    **{f"single page {number}": [case] for number, case in enumerate(SINGLE_PAGES)},
+    **{
+        name: [(filled(page, seed), filled(text, seed)) for seed in range(count)]
+        for name, (page, text, count) in SITES.items()
+    },
+    "a template that no markup names": list(map(plain_page, range(1, 6))),
+}
 
 
-def test_copies_are_no_template():
-    pages = [f"<div class=ad>{ad}</div><article><h1>A</h1><p>Same</article>" for ad in range(9)]
-    assert texts(*pages) == ["A\n\nSame"] * 9
+@pytest.fixture(scope="module")
+def extracted(frame):
+    hosts = {**HOSTS, "alone": [plain_page(1)]}
+    rows = [(n, f"x://{host}", page) for host in hosts for n, (page, _) in enumerate(hosts[host])]
+    found = sorted(extract_main_text(frame(PAGES, rows)).collect())
+    return lambda host: [row.text for row in found if row.url == f"x://{host}"]
+
+
+@pytest.mark.parametrize("host", HOSTS)
+def test_each_host_gives_its_articles(extracted, host):
+    assert extracted(host) == [text for _, text in HOSTS[host]]
+
+
+def test_a_page_alone_cannot_show_its_template(extracted):
+    assert extracted("alone") != [plain_page(1)[1]]
 
 
 def test_odd_rows_and_a_crowded_host(cluttered):
-    long = prose(1, 30_000)
+    long = prose(1, 3000) * 60
     cases = [
         *((seed, f"http://big.example/{seed}", *plain_page(seed)) for seed in range(1, 121)),
         (None, None, None, ""),
@@ -132,14 +215,24 @@ def test_odd_rows_and_a_crowded_host(cluttered):
     pages = cluttered([case[:3] for case in cases], PAGES)
     found = extract_main_text(pages, batch_pages=30).collect()
     assert Counter(found) == Counter((page_id, url, text) for page_id, url, _, text in cases)
-    batches = host_wrappers(pages, batch_pages=30).where("host = 'big.example'").collect()
-    assert len(batches) == 4 and sum(row.n_pages for row in batches) == 120
-    assert all("(<p>{slot}</p>)+<div.d>'Tell a friend'</div>" in row.wrapper for row in batches)
+    (row,) = host_wrappers(pages).where("host = 'big.example'").collect()
+    assert row.n_pages == 120 and "<p>{slot}</p><div.d>'constant'</div>" in row.wrapper
+
 
+@pytest.mark.parametrize("batch_pages", [5, 100, 10_000])
+def test_the_batches_change_no_text(frame, batch_pages):
+    cases = []
+    for seed in range(400):
+        item = "<a href=x>Point N</a>" if seed % 6 else "Point N"
+        extra = f"<div class={'abcdefgh'[seed % 8]}{'xyz'[seed % 3]}>MORE</div>"
+        page = f"<div><h1>HEAD</h1><p>BODY<ul><li>{item}</ul>{extra}<p class=q>The end</div>"
+        cases.append((filled(page, seed), filled("HEAD|BODY|Point N|MORE", seed)))
+    rows = [(number, "http://big.example/", page) for number, (page, _) in enumerate(cases)]
+    found = sorted(extract_main_text(frame(PAGES, rows), batch_pages=batch_pages).collect())
+    assert [row.text for row in found] == [text for _, text in cases]
 
-@pytest.mark.parametrize(("batch_pages", "batch_chars"), [(5, 1 << 20), (100, 500)])
-def test_witnesses_are_counted_over_the_whole_host(monkeypatch, frame, batch_pages, batch_chars):
-    monkeypatch.setattr(extraction, "MAX_BATCH_CHARS", batch_chars)
+
+def test_witnesses_are_counted_over_the_whole_host(frame):
     extras = {
         **dict.fromkeys((3, 23, 43), ("a", "From our archive")),
         **dict.fromkeys((5, 25), ("b", "On two pages and their copies")),
@@ -152,7 +245,7 @@ def test_witnesses_are_counted_over_the_whole_host(monkeypatch, frame, batch_pag
         page = f"<article><p>{text}<div class={name}>{extra}</div></article>"
         pages.append((len(pages), f"http://{host}.example/{len(pages)}", page))
         expected.append(f"{text}\n\n{extra}" if extra and (host, name) != ("big", "a") else text)
-    found = extract_main_text(frame(PAGES, pages), batch_pages=batch_pages).collect()
+    found = extract_main_text(frame(PAGES, pages), batch_pages=1, backbone_outlines=1).collect()
     assert [row.text for row in sorted(found)] == expected
 
 
@@ -163,8 +256,17 @@ def test_an_empty_table(cluttered):
 def test_the_query_returns_each_article(spark, tables):
     expected = []
     for page in pq.read_table(f"{tables}/pages.parquet").to_pylist():
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        blocks = (" ".join(html.unescape(one).split()) for one in re.split("<.*?>", article))
-        text = "\n\n".join(filter(None, blocks))
+        text = article_of(page["html"])
         expected.append((page["page_id"], page["url"], text, len(text)))
     assert sorted(queries.page_texts(spark, tables).collect()) == sorted(expected)
+
+
+def test_the_wrapper_finds_each_article_without_telling_tags_or_names(spark, tables, tmp_path):
+    pages = pq.read_table(f"{tables}/pages.parquet").sort_by("page_id")
+    bare = [
+        re.sub(r"<(/?)(nav|article|footer)\b", r"<\1div", page).replace('ss="', 'ss="q')
+        for page in pages["html"].to_pylist()
+    ]
+    pq.write_table(pages.set_column(2, "html", pa.array(bare)), tmp_path / "pages.parquet")
+    found = [row.text for row in sorted(queries.page_texts(spark, str(tmp_path)).collect())]
+    assert found == list(map(article_of, pages["html"].to_pylist()))
