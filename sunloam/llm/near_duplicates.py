@@ -5,8 +5,8 @@
 2. Each node that shares a bucket is compared with that bucket's leader, its most central member.
    That is one comparison per member, and joins up most of a crowd of near copies.
 3. Where a bucket's other members still fall into different groups, a lossless prefix filter picks
-   the pairs among them that could yet be links. So no bucket is capped, and none is expanded into
-   all its pairs.
+   those that could yet have a link, and ``bucket_pairs.py`` the few pairs that are worth checking.
+   So no bucket is capped, and none is expanded into all its pairs.
 
 Every link is confirmed on the full shingle sets, and groups are the connected components.
 """
@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunloam.functions.columns import quoted
+from sunloam.llm.arrays import Ragged
+from sunloam.llm.bucket_pairs import CROWD, pairs_across_groups, parity_maps
 from sunloam.llm.components import connected_components, with_root
 from sunloam.llm.frames import (
     ROW_KEY,
@@ -34,16 +36,21 @@ from sunloam.llm.frames import (
     with_fields,
 )
 from sunloam.llm.min_max_hash import Banding, shingle_sets
-from sunloam.llm.prefix_filter import pairs_across_groups
+from sunloam.llm.prefix_filter import possible_partners
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Texts are linked if the Jaccard similarity of their word shingles is ``percent`` or more."""
+    """Texts are linked if the Jaccard similarity of their word shingles is ``percent`` or more.
+
+    A bucket of more than about ``crowd`` unlinked texts is split by further bands. A pair that
+    meets only in such buckets is then missed more often than ``banding`` alone would miss it.
+    """
 
     shingle_words: int = 5
     percent: int = 80
     banding: Banding = Banding()
+    crowd: int = CROWD
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.percent <= 100:
@@ -128,9 +135,9 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
     followers = _followers(seats, seated)
     with_leaders = followers.select("leader", "node").distinct().toDF("left", "right")
     roots = connected_components(_confirmed(with_leaders, sets, similarity))
-    divided = summary(_in_divided_buckets(with_root(followers, roots, "node", "group")))
-    unsettled = staged(sets.join(divided, "node"))
-    further = pairs_across_groups(unsettled, similarity.percent)
+    divided = staged(_in_divided_buckets(with_root(followers, roots, "node", "group")))
+    unsettled = staged(sets.join(summary(divided.select("node", "group").distinct()), "node"))
+    further = _further_pairs(divided, unsettled, firsts, similarity)
     roots = connected_components(_confirmed(further, unsettled, similarity), roots)
 
     columns = "row", "doc_id", *ROW_KEY, "n_shingles"
@@ -176,9 +183,25 @@ def _followers(seats: DataFrame, seated: DataFrame) -> DataFrame:
 
 
 def _in_divided_buckets(seats: DataFrame) -> DataFrame:
-    """The ``node`` and ``group`` of all who share a bucket with a member of another group."""
+    """The seats of the buckets whose members are in several groups."""
     spread = seats.groupBy("bucket").agg((F.min("group") < F.max("group")).alias("divided"))
-    return seats.join(summary(spread.where("divided")), "bucket").select("node", "group").distinct()
+    return seats.join(summary(spread.where("divided")), "bucket").select("bucket", "node", "group")
+
+
+def _further_pairs(
+    seats: DataFrame, sets: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
+    def map_parities(items: pa.Array) -> pa.Array:
+        return parity_maps(Ragged.of_lists(items)).binaries()
+
+    parity = kernel_column(lambda: map_parities, "binary", F.col("items"))
+    members = staged(
+        sets.join(summary(possible_partners(sets, similarity.percent)), "node")
+        .select("node", F.size("items").alias("size"), parity.alias("parity"))
+        .join(sketches.select("node", "buckets"), "node")
+    )
+    taken = seats.join(members, "node", "left_semi")
+    return pairs_across_groups(taken, members, similarity.percent, similarity.crowd)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

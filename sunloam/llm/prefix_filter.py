@@ -1,9 +1,9 @@
-"""Finding every pair of sets that could be similar across groups, without listing all pairs.
+"""Finding the sets that could be similar to one of another group, without listing any pairs.
 
 Order the items by how many of the sets have them, rarest first. Two sets share nothing before their
 first common item, so their overlap is at most what either has left from there on. A similar pair
 must therefore meet on an item near the start of both (Xiao, Wang, Lin and Yu 2008). What a crowd of
-sets has in common comes last, and so pairs them only if that alone would make them similar.
+sets has in common comes last, and so counts only if that alone would make them similar.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from sunloam.llm.frames import staged, summary
 
 
-def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """The ``left`` and ``right`` nodes that may be ``percent`` similar and differ in ``group``.
+def possible_partners(sets: DataFrame, percent: int) -> DataFrame:
+    """Each ``node`` that may be ``percent`` similar to one of another ``group``.
 
     ``sets`` has the columns ``node``, ``group`` and ``items``.
     """
@@ -35,28 +35,18 @@ def pairs_across_groups(sets: DataFrame, percent: int) -> DataFrame:
 
     # A pair needs an overlap of percent / (100 + percent) times the sum of its sizes.
     reach = (100 + percent) * rest - percent * size
-    smaller = prefixes.where(reach >= percent * size).select(
-        "item",
-        F.col("group").alias("other_group"),
-        F.col("node").alias("other"),
-        size.alias("other_size"),
-        reach.alias("other_reach"),
+    may_be_smaller, group = reach >= percent * size, F.col("group")
+    bounds = prefixes.groupBy("item").agg(
+        (F.min(group) < F.max(group)).alias("crosses"),
+        F.min(F.when(may_be_smaller, group)).alias("first_group"),
+        F.max(F.when(may_be_smaller, group)).alias("last_group"),
+        F.min(F.when(may_be_smaller, size)).alias("least_size"),
+        F.max(F.when(may_be_smaller, reach)).alias("most_reach"),
     )
-    could_match = (
-        (F.col("other_size") <= size)
-        & (reach >= percent * F.col("other_size"))
-        & (F.col("other_reach") >= percent * size)
-    )
-    # Meeting whole groups first keeps the members of one group from being paired with each other.
-    groups = smaller.groupBy("item", "other_group").agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    )
-    return (
-        prefixes.join(summary(groups), "item")
-        .where((F.col("group") != F.col("other_group")) & could_match)
-        .drop("other_size", "other_reach")
-        .join(smaller, ["item", "other_group"])
-        .where(could_match)
-        .select(F.least("node", "other").alias("left"), F.greatest("node", "other").alias("right"))
-        .distinct()
+    may_be_larger = (
+        ((group != F.col("first_group")) | (group != F.col("last_group")))
+        & (reach >= percent * F.col("least_size"))
+        & (F.col("most_reach") >= percent * size)
     )
+    met = prefixes.join(summary(bounds.where("crosses AND least_size IS NOT NULL")), "item")
+    return met.where(may_be_smaller | may_be_larger).select("node").distinct()

@@ -7,14 +7,16 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from sunloam.llm import queries
+from sunloam.llm import near_duplicates, queries
 from sunloam.llm.arrays import Ragged
+from sunloam.llm.bucket_pairs import pairs_across_groups, parity_maps
 from sunloam.llm.components import connected_components
 from sunloam.llm.min_max_hash import Banding, shingle_sets
 from sunloam.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
-from sunloam.llm.prefix_filter import pairs_across_groups
+from sunloam.llm.prefix_filter import possible_partners
 from tests.compare import assert_same
 from tests.llm.corpus import DOCS, ODD_ROWS, edited, prose, words_of
 
@@ -138,7 +140,50 @@ def test_a_crowd_with_a_common_passage_gives_no_pairs(frame):
     settled = [(node, 500, list(range(-50, 0))) for node in range(500, 600)]
     twin = 0, 0, crowd[6][2]
     sets = frame("node long, group long, items array<long>", [*crowd, *settled, twin])
-    assert pairs_across_groups(sets, 80).collect() == [(0, 7)]
+    assert sorted(possible_partners(sets, 80).collect()) == [(0,), (7,)]
+
+
+@pytest.mark.parametrize("tile", [1024, 9])
+def test_tiles_and_parity_maps_lose_no_link_across_groups(frame, tile):
+    hashed, sets = shingle_sets(pa.array(TEXTS), 5), list(map(shingles, TEXTS))
+    maps, group = parity_maps(hashed).binaries().to_pylist(), lambda node: max(node, 30)
+    rows = [(node, group(node), len(own), maps[node], 0, [0]) for node, own in enumerate(sets)]
+    columns = "node long, group long, size int, parity binary, bucket long, buckets array<long>"
+    seats = frame(columns, rows)
+    members = seats.drop("group", "bucket")
+    found = pairs_across_groups(seats.select("bucket", "node", "group"), members, 80, 20, tile)
+    across = {pair for pair in combinations(range(len(sets)), 2) if len(set(map(group, pair))) > 1}
+    links = {(one, other) for one, other in across if similar(sets[one], sets[other])}
+    assert links <= (pairs := set(found.collect())) <= across and len(pairs) < 1.5 * len(links)
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_few_pairs_of_templated_texts_reach_the_full_check(spark, monkeypatch, tmp_path, split):
+    slots = np.random.default_rng(1).integers(4, size=(1500, 20))
+    slots[:100, 5:] = slots[100:200, 5:]
+    texts = [
+        " ".join(f"w{at}" if at % 10 != 5 else f"s{at}v{own[at // 10]}" for at in range(200))
+        for own in slots
+    ]
+    docs = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(docs, tmp_path / "documents.parquet")
+    sets, checked, confirmed = [shingles(one, 4) for one in texts], [], near_duplicates._confirmed
+    close = np.argwhere(np.triu((slots[:, None] != slots).sum(axis=2) < 9, 1)).tolist()
+    links = [(one, other) for one, other in close if similar(sets[one], sets[other])]
+    groups = groups_of(range(len(texts)), links)
+
+    def counted(pairs, *rest):
+        checked.append(pairs.count())
+        return confirmed(pairs, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    if split:
+        found = group_near_duplicates(spark.createDataFrame(docs), Similarity(4, crowd=60))
+    else:
+        found = queries.near_duplicate_groups(spark, str(tmp_path))
+    components = dict(found.select("doc_id", "component_id").collect())
+    assert components == {doc_id: min(group) for doc_id, group in groups.items()}
+    assert checked[0] < 40 * len(texts) and checked[1] < 200
 
 
 def test_the_query_equals_its_statement(spark, tables, stated):
