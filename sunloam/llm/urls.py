@@ -1,14 +1,14 @@
 """Judging URLs by host and path rules and by a weighted vocabulary.
 
 One Aho-Corasick automaton finds all terms in a single pass over a URL, however many terms there
-are. The rules and terms are the caller's own lists and travel with the tasks; nothing is shuffled.
+are. Rules are matched by Spark itself: a short list as a constant of the plan, and a table of any
+size by equi-joins on the suffixes of hosts and the prefixes of paths.
 """
 
 import math
 import string
-from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple, dataclass, field
 from urllib.parse import unquote
 
 import ahocorasick
@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sunloam.llm.frames import kernel_column, text_of, with_fields
+from sunloam.functions.columns import constant_array
+from sunloam.llm.frames import kernel_column, staged, text_of, unused_name, with_fields
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -39,12 +40,17 @@ SOFT_TERMS = {
     "cheap": 0.4, "free": 0.3, "buy": 0.3,
 }
 
+# Up to this many rules are each tried on every URL. More are joined.
+MAX_CONSTANT_RULES = 64
+
+# The vocabulary travels to every task, so a table of terms may have at most this many bytes.
+MAX_TERM_BYTES = 1 << 25
+
+_RULE = "verdict string, host string, path string"
 _RESULT = (
-    "rule string, verdict string, n_strict_hits int, n_soft_hits int, soft_score double, "
-    "terms array<string>"
+    "verdict string, n_strict_hits int, n_soft_hits int, soft_score double, terms array<string>"
 )
 _ARROW_RESULT = pa.struct({
-    "rule": pa.string(),
     "verdict": pa.string(),
     "n_strict_hits": pa.int32(),
     "n_soft_hits": pa.int32(),
@@ -81,14 +87,25 @@ class UrlVocabulary:
     min_soft_terms: int = 2
     min_soft_score: float = 1.0
 
+    @classmethod
+    def of_table(cls, terms: DataFrame, **limits: float) -> "UrlVocabulary":
+        """The rows of ``term`` and ``weight``. A null weight makes a term strict.
+
+        Null and empty terms are ignored, and a repeated one gets its highest weight.
+        """
+        term = F.lower("term").alias("term")
+        weight = F.max(F.coalesce(F.col("weight").cast("double"), F.lit(math.inf)))
+        distinct = terms.where(F.col("term") != "").groupBy(term).agg(weight)
+        if (distinct.agg(F.sum(F.octet_length("term"))).first()[0] or 0) > MAX_TERM_BYTES:
+            raise ValueError(f"the terms take more than {MAX_TERM_BYTES} bytes")
+        weights = dict(distinct.collect())
+        soft = {term: weight for term, weight in weights.items() if weight < math.inf}
+        return cls(weights.keys() - soft.keys(), soft, **limits)
+
 
 class _Judge:
-    def __init__(self, rules: Sequence[UrlRule], vocabulary: UrlVocabulary):
+    def __init__(self, vocabulary: UrlVocabulary):
         self._vocabulary = vocabulary
-        self._rules = defaultdict(list)
-        for rule in rules:
-            self._rules[rule.host].append(rule)
-        self._most_labels = max((rule.host.count(".") + 1 for rule in rules), default=0)
         self._strict = {term.lower() for term in vocabulary.strict}
         self._weights = {term.lower(): weight for term, weight in vocabulary.soft.items()}
         self._automaton = ahocorasick.Automaton()
@@ -96,21 +113,18 @@ class _Judge:
             self._automaton.add_word(term, term)
         self._automaton.make_automaton()
 
-    def __call__(self, *columns: pa.Array) -> pa.Array:
-        rows = zip(*(column.to_pylist() for column in columns))
-        return pa.array([self._judge(*row) for row in rows], _ARROW_RESULT)
+    def __call__(self, urls: pa.Array) -> pa.Array:
+        return pa.array(map(self._judge, urls.to_pylist()), _ARROW_RESULT)
 
-    def _judge(self, url: str, host: str, path: str) -> tuple:
+    def _judge(self, url: str) -> tuple:
         hits = self._hits(url)
         strict_hits = sum(term in self._strict for term in hits)
         soft = set(hits) - self._strict
         score = round(math.fsum(self._weights[term] for term in soft), 9)
         limits = self._vocabulary
         suspect = len(soft) >= limits.min_soft_terms and score >= limits.min_soft_score
-        rule = self._rule(host, path)
-        verdict = rule.verdict if rule else BLOCK if strict_hits or suspect else ALLOW
-        terms = sorted(set(hits))
-        return rule and rule.name, verdict, strict_hits, len(hits) - strict_hits, score, terms
+        verdict = BLOCK if strict_hits or suspect else ALLOW
+        return verdict, strict_hits, len(hits) - strict_hits, score, sorted(set(hits))
 
     def _hits(self, url: str) -> list[str]:
         """Every occurrence of a term that has no letter right before or after it."""
@@ -123,16 +137,6 @@ class _Judge:
             if not text[last - len(term)].isalpha() and not text[last + 1].isalpha()
         ]
 
-    def _rule(self, host: str, path: str) -> UrlRule | None:
-        labels = host.rsplit(".", self._most_labels)
-        fitting = (
-            rule
-            for first in range(len(labels))
-            for rule in self._rules.get(".".join(labels[first:]), ())
-            if path.startswith(rule.path)
-        )
-        return max(fitting, key=lambda rule: (len(rule.name), rule.verdict == BLOCK), default=None)
-
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
@@ -147,7 +151,7 @@ def path_of(url: Column) -> Column:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     vocabulary: UrlVocabulary = UrlVocabulary(),
     url_column: str = "url",
 ) -> DataFrame:
@@ -158,11 +162,66 @@ def judge_urls(
     undoing percent escapes, in any case. The evidence is added as ``n_strict_hits``,
     ``n_soft_hits``, ``soft_score`` and the distinct ``terms``.
 
+    A table of rules has the columns of ``UrlRule``. In it, a null path is empty, and a rule without
+    a host or a known verdict is ignored.
+
     A null URL, or one without ``://``, has an empty host and path and so fits no rule. Every row
     stands alone, repeated or not. URLs of any length are searched whole. Input columns that are
     named like a result are replaced, and an empty table stays empty.
     """
-    url = text_of(url_column)
-    host, path = host_of(url), path_of(url)
-    judged = kernel_column(lambda: _Judge(rules, vocabulary), _RESULT, url, host, path)
-    return with_fields(pages, judged).withColumns({"host": host, "path": path})
+    url, site, best = text_of(url_column), unused_name(), unused_name()
+    parts = host_of(url).alias("host"), path_of(url).alias("path")
+    located = pages.withColumn(site, F.struct(*parts))
+    if isinstance(rules, DataFrame) or len(rules) > MAX_CONSTANT_RULES:
+        if not isinstance(rules, DataFrame):
+            rules = pages.sparkSession.createDataFrame(list(map(astuple, rules)), _RULE)
+        fitting = staged(_joined_rules(located.select(f"{site}.*"), rules))
+        ruled = located.join(fitting.toDF(site, best), site, "left")
+    else:
+        ruled = located.withColumn(best, _listed_rule(F.col(site), rules))
+    judged = with_fields(ruled, kernel_column(lambda: _Judge(vocabulary), _RESULT, url))
+    return judged.withColumns({
+        "verdict": F.coalesce(F.col(best)["verdict"], "verdict"),
+        "rule": F.col(best)["name"],
+        "host": F.col(site)["host"],
+        "path": F.col(site)["path"],
+    }).drop(site, best)
+
+
+def _ranked(host: Column, path: Column, verdict: Column) -> Column:
+    """A rule as a value that is greatest for the one that decides: block sorts after allow."""
+    name = F.concat(host, path)
+    return F.struct(F.length(name).alias("length"), verdict.alias("verdict"), name.alias("name"))
+
+
+def _listed_rule(site: Column, rules: Sequence[UrlRule]) -> Column:
+    def if_fitting(rule: Column) -> Column:
+        on_host = F.concat(F.lit("."), site["host"]).endswith(F.concat(F.lit("."), rule["host"]))
+        fits = on_host & site["path"].startswith(rule["path"])
+        return F.when(fits, _ranked(rule["host"], rule["path"], rule["verdict"]))
+
+    listed = constant_array(list(map(vars, rules)), f"struct<{_RULE}>")
+    return F.array_max(F.transform(listed, if_fitting))
+
+
+def _joined_rules(sites: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct site that any rule fits, with the rule that decides.
+
+    A site is looked up once for each suffix of its host and each length of path that rules have
+    there, so neither a host with many pages nor one with many rules gives all pairs of the two.
+    """
+    usable = rules.where((F.col("host") != "") & F.col("verdict").isin(ALLOW, BLOCK))
+    places = F.lower("host").alias("suffix"), text_of("path").alias("prefix")
+    known = staged(usable.select(*places, "verdict"))
+    most_labels = known.agg(F.max(F.size(F.split("suffix", r"\.")))).first()[0] or 1
+    suffixes = F.expr(f"transform(sequence(1, {most_labels}), n -> substring_index(host, '.', -n))")
+    lengths = staged(known.select("suffix", F.length("prefix").alias("length")).distinct())
+    return (
+        sites.withColumn("suffix", F.explode(F.array_distinct(suffixes)))
+        .join(lengths, "suffix")
+        .withColumn("prefix", F.left("path", "length"))
+        .join(known, ["suffix", "prefix"])
+        .groupBy("host", "path")
+        .agg(F.max(_ranked(*map(F.col, ("suffix", "prefix", "verdict")))).alias("best"))
+        .select(F.struct("host", "path").alias("site"), "best")
+    )

@@ -1,7 +1,16 @@
 """URL rules and the vocabulary. The addresses are made up for the tests."""
 
+import random
+import re
+from dataclasses import astuple
+from urllib.parse import unquote
+
+import pyarrow.parquet as pq
+import pytest
+
 from sunloam.llm import queries
 from sunloam.llm.urls import ALLOW, BLOCK, UrlRule, UrlVocabulary, judge_urls
+from tests.llm.corpus import lowered
 
 PAGES = "page_id long, url string"
 
@@ -29,9 +38,31 @@ CASES = {
 }
 
 
-def test_rules_come_before_the_vocabulary(cluttered):
+def plain_verdict(url, rules, vocabulary):
+    rest = re.split("[?#]", (url or "").partition("://")[2])[0]
+    host, slash, path = rest.partition("/")
+    host, path = lowered(host), slash + path
+    fitting = [
+        (len(rule.name), rule.verdict == BLOCK, rule.name, rule.verdict)
+        for rule in rules
+        if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+    ]
+    words = set(re.findall(r"[^\W\d_]+", unquote(url or "").lower()))
+    soft = [weight for term, weight in vocabulary.soft.items() if term in words]
+    blocked = words & set(vocabulary.strict) or (len(soft) > 1 and round(sum(soft), 6) >= 1)
+    return host, path, *max(fitting, default=(0, 0, None, BLOCK if blocked else ALLOW))[2:]
+
+
+def as_table(frame, rules):
+    unusable = [(None, "org", ""), ("maybe", "org", "/e"), (BLOCK, None, ""), (BLOCK, "", None)]
+    return frame("verdict string, host string, path string", [*map(astuple, rules * 2), *unusable])
+
+
+@pytest.mark.parametrize("joined", [False, True])
+def test_rules_come_before_the_vocabulary(cluttered, frame, joined):
+    rules = as_table(frame, queries.URL_RULES) if joined else queries.URL_RULES
     rows = [(None, url) for url in CASES] * 2
-    judged = judge_urls(cluttered(rows, PAGES), queries.URL_RULES).collect()
+    judged = judge_urls(cluttered(rows, PAGES), rules).collect()
     assert [(row.host, row.path, row.rule, row.verdict) for row in judged] == [*CASES.values()] * 2
     evidence = {row.url: (row.n_strict_hits, row.n_soft_hits, row.terms) for row in judged}
     assert evidence["http://poker.net/poker/poker"] == (0, 3, ["poker"])
@@ -49,13 +80,32 @@ def test_an_empty_table(cluttered):
     assert judge_urls(cluttered([], PAGES)).collect() == []
 
 
-def test_the_query_judges_every_page(spark, tables):
-    rows = queries.url_verdicts(spark, tables).collect()
-    assert len(rows) == spark.read.parquet(f"{tables}/pages.parquet").count()
-    for row in rows:
-        fitting = [
-            rule.name
-            for rule in queries.URL_RULES
-            if f".{row.host}".endswith(f".{rule.host}") and row.path.startswith(rule.path)
-        ]
-        assert row.rule == max(fitting, key=len, default=None)
+@pytest.mark.parametrize("n_rules", [20, 200])
+def test_generated_urls_get_the_verdicts_of_a_plain_scanner(frame, n_rules):
+    chance, words = random.Random(n_rules), ["a", "b", "ab", "ba", "aba", "bab", "c", "d", "e"]
+    terms = [("aba", None), ("ABA", 0.1), ("a", 0.3), ("ab", 0.7), ("ba", 0.2), (None, 1.0)]
+    vocabulary = UrlVocabulary.of_table(frame("term string, weight double", terms))
+    assert (vocabulary.strict, len(vocabulary.soft)) == ({"aba"}, 3)
+
+    def joined(glue, least, most):
+        return glue.join(chance.choices(words, k=chance.randint(least, most)))
+
+    rules = [
+        UrlRule(chance.choice([ALLOW, BLOCK]), joined(".", 1, 3), f"/{joined('/', 0, 2)}")
+        for _ in range(n_rules)
+    ]
+    urls = [
+        f"x://{joined('.', 1, 4)}/{joined('/', 0, 3)}?{joined('%2D', 0, 2)}" for _ in range(2000)
+    ]
+    judged = judge_urls(frame(PAGES, enumerate(urls)), rules, vocabulary).sort("page_id")
+    found = judged.select("host", "path", "rule", "verdict").collect()
+    assert found == [plain_verdict(url, rules, vocabulary) for url in urls]
+    assert len({(row.rule is None, row.verdict) for row in found}) == 4
+
+
+def test_the_query_equals_a_plain_scanner(spark, tables):
+    pages = pq.read_table(f"{tables}/pages.parquet").to_pylist()
+    assert sorted(row[:5] for row in queries.url_verdicts(spark, tables).collect()) == sorted(
+        (page["page_id"], *plain_verdict(page["url"], queries.URL_RULES, UrlVocabulary()))
+        for page in pages
+    )
