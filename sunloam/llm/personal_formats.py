@@ -8,6 +8,7 @@ one value gets one pseudonym however it is written.
 import ipaddress
 import re
 import string
+import unicodedata
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import NamedTuple
@@ -41,7 +42,7 @@ _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The values of an IPv6 group that has one to four digits after its leading zeros.
 _GROUPS = {digits: range(16 ** (digits - 1), 16**digits) for digits in range(1, 5)}
 
-_VALID_SSN = re.compile(r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}")
+_VALID_SSN = re.compile(r"(?!000|666|9)\d{3}[ -](?!00)\d\d[ -](?!0000)\d{4}")
 
 # Calling codes: 1 and 7, then those of two digits. All others have three.
 _CALLING_CODE = re.compile(
@@ -51,6 +52,17 @@ _CALLING_CODE = re.compile(
 _END = r"(?![A-Za-z0-9])"
 _HEX = "[0-9A-Fa-f]"
 
+# The suffix of an English ordinal, by its last digit. All others, and the teens, take "th".
+_ORDINALS = {1: "st", 2: "nd", 3: "rd"}
+_NTH = "(?:st|nd|rd|th)"
+
+# The Russian and Greek alphabets, whose letters are not exchanged for rarer ones of their scripts.
+_COMMON_LETTERS = "абвгдеёжзийклмнопрстуфхцчшщъыьэюяαβγδεζηθικλμνξοπρστυφχψω"
+
+# A letter or digit of a script that comes after the Latin letters and their accents.
+_FOREIGN = r"(?u:[^\W\x00-\u036f])"
+_DOMAIN = rf"@(?:(?:[\wÀ-ɏ-]|{_FOREIGN}){{1,63}}\.)+(?:[A-Za-z]{{2,24}}|{_FOREIGN}{{2,24}})"
+
 # The first group of a public or local IPv6 address, which tells it from a time or a name in code.
 _IPV6_START = rf"(?:[23]{_HEX}|[Ff][C-Ec-e]){_HEX}{{2}}"
 
@@ -61,14 +73,34 @@ class Format(NamedTuple):
     rewrite: Callable[[str, Feistel], str | None]
 
 
+def _alphabet(char: str) -> str:
+    """What a character may turn into: a digit, or a small letter of its script and Unicode page."""
+    if char.isascii():
+        return string.digits if char.isdigit() else string.ascii_lowercase * char.isalpha()
+    small = char.lower()
+    if char < "\u0370" or not _is_plain_letter(small) or char not in small + small.upper():
+        return ""
+    page, kind = ord(small) // 256 * 256, _kind_of(small)
+    letters = filter(_is_plain_letter, map(chr, range(page, page + 256)))
+    return "".join(letter for letter in letters if _kind_of(letter) == kind)
+
+
+def _is_plain_letter(char: str) -> bool:
+    return len(char) == 1 and char.isalpha() and char.upper().lower() == char
+
+
+def _kind_of(letter: str) -> tuple[str, bool, bool]:
+    script = unicodedata.name(letter, "").partition(" ")[0]
+    return script, letter == letter.upper(), letter in _COMMON_LETTERS
+
+
 def _scramble(text: str, cipher: Feistel, tweak: str) -> str:
-    """Permute all ASCII digits and letters as one number. Each keeps its class and its case."""
-    places = [at for at, char in enumerate(text) if char.isascii() and char.isalnum()]
-    alphabets = [string.digits if text[at].isdigit() else string.ascii_lowercase for at in places]
-    digits = [alphabet.index(text[at].lower()) for at, alphabet in zip(places, alphabets)]
-    digits = cipher.permute_digits(digits, [len(alphabet) for alphabet in alphabets], tweak)
+    """Permute all digits and letters as one number. Each keeps its alphabet and its case."""
+    alphabets = {at: alphabet for at, char in enumerate(text) if (alphabet := _alphabet(char))}
+    digits = [alphabet.index(text[at].lower()) for at, alphabet in alphabets.items()]
+    digits = cipher.permute_digits(digits, list(map(len, alphabets.values())), tweak)
     chars = list(text)
-    for at, alphabet, digit in zip(places, alphabets, digits):
+    for (at, alphabet), digit in zip(alphabets.items(), digits):
         chars[at] = alphabet[digit].upper() if text[at].isupper() else alphabet[digit]
     return "".join(chars)
 
@@ -96,7 +128,7 @@ def _iban(text: str, cipher: Feistel) -> str | None:
     country, account = text[:2], text[4:]
     if _iban_digits(country, account) != text[2:4]:
         return None
-    account = _scramble(account, cipher, f"iban {country}")
+    account = _scramble(account, cipher, f"iban {country.upper()}")
     return country + _iban_digits(country, account) + account
 
 
@@ -117,6 +149,14 @@ def _phone(text: str, cipher: Feistel) -> str | None:
     return code + _scramble(text[len(code) :], cipher, "phone")
 
 
+def _national_phone(text: str, cipher: Feistel) -> str | None:
+    """Keeps the trunk prefix 0."""
+    if not 10 <= sum(char.isdigit() for char in text) <= 12:
+        return None
+    start = text.index("0") + 1
+    return text[:start] + _scramble(text[start:], cipher, "phone")
+
+
 def _within_ranges(fields: Sequence[tuple[int, range]], cipher: Feistel, tweak: str) -> list[int]:
     """Permute some values as one number. Each stays in the range that comes with it."""
     digits = [allowed.index(value) for value, allowed in fields]
@@ -147,7 +187,7 @@ def _ipv6(text: str, cipher: Feistel) -> str | None:
 
 
 def _email(text: str, cipher: Feistel) -> str:
-    """Keeps the domain, and any accented letters."""
+    """Keeps the domain, and the accented letters of European Latin alphabets."""
     name, domain = text.split("@")
     return f"{_scramble(name, cipher, f'email {domain.lower()}')}@{domain}"
 
@@ -173,12 +213,17 @@ def _date(*orders: str, months: Sequence[str] = ()) -> Callable[[str, Feistel],
             day = FIRST_DAY + cipher.permute(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date")
             written = _date_fields(date.fromordinal(day), fields, months)
             parts[1::2] = [written[field] for field in order]
-            return "".join(parts)
+            return re.sub(rf"(\d+){_NTH}", _as_ordinal, "".join(parts))
         return None
 
     return rewrite
 
 
+def _as_ordinal(day: re.Match) -> str:
+    number = int(day[1])
+    return day[1] + ("th" if 10 < number < 20 else _ORDINALS.get(number % 10, "th"))
+
+
 def _ordinal(fields: dict[str, str], months: Sequence[str]) -> int | None:
     month = months.index(fields["m"]) + 1 if months else int(fields["m"])
     try:
@@ -202,28 +247,31 @@ def _named_date(layout: str, order: str, months: Sequence[str]) -> Format:
 
 # At one position, the first format that validates wins.
 FORMATS = (
-    Format("email", r"[A-Za-z0-9][\wÀ-ɏ.%+-]{0,63}+@(?:[\wÀ-ɏ-]{1,63}\.)+[A-Za-z]{2,24}", _email),
+    Format("email", r"[A-Za-z0-9][\wÀ-ɏ.%+-]{0,63}+" + _DOMAIN, _email),
+    Format("email", rf"(?<!{_FOREIGN}){_FOREIGN}(?:{_FOREIGN}|[\d._-]){{0,63}}+{_DOMAIN}", _email),
     Format(
         "secret",
         r"""(?i:(?:token|secret|key|password)["']? ?[=:] ?["']?[0-9a-f]{32,128})""" + _END,
         _secret,
     ),
-    Format("iban", r"[A-Z]{2}\d\d[A-Z0-9]{11,30}" + _END, _iban),
-    Format("iban", r"[A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{0,3}\d" + _END, _iban),
+    Format("iban", r"(?i:[A-Z]{2}\d\d[A-Z0-9]{11,30})" + _END, _iban),
+    Format("iban", r"(?i:[A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7} [A-Z0-9]{0,3}\d)" + _END, _iban),
     Format("card", r"[2-6]\d{12,18}" + _END, _card),
     Format("card", r"[2-6]\d{3}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})" + _END, _card),
-    Format("ssn", r"\d{3}-\d\d-\d{4}" + _END, _ssn),
+    Format("ssn", r"\d{3}(?:-\d\d-| \d\d )\d{4}" + _END, _ssn),
     Format("phone", r"(?:\+1[ .-]?|1[ .-])?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}" + _END, _phone),
     Format("phone", r"\+[1-9](?:[ .-]?\(?\d\)?){6,13}[ .-]?\d(?![./-]\d)" + _END, _phone),
+    Format("phone", r"(?:\(\d{3}\)|\d{3}) \d{3} \d{4}" + _END, _phone),
+    Format("phone", r"(?:\(0\d{1,4}\)|0\d{1,4})[ /-]\d{3,4}[ -]?\d{3,4}" + _END, _national_phone),
     Format("ipv4", r"(?:\d{1,3}\.){3}\d{1,3}(?!\.\d)" + _END, _ipv4),
     Format("ipv6", rf"(?<!{_HEX}{{4}}:){_IPV6_START}(?:::?{_HEX}{{1,4}}){{1,8}}+" + _END, _ipv6),
     Format("date", r"\d{4}[-/]\d\d[-/]\d\d(?:(?=T\d)|" + _END + ")", _date("ymd")),
     Format("date", r"\d\d?\.\d\d?\.\d{4}" + _END, _date("dmy")),
     Format("date", r"\d\d?/\d\d?/\d{4}" + _END, _date("mdy", "dmy")),
-    _named_date(r"\d\d? MONTH \d{4}", "dmy", ENGLISH),
-    _named_date(r"MONTH \d\d?,? \d{4}", "mdy", ENGLISH),
+    _named_date(rf"\d\d?(?:{_NTH}(?: of)?)? MONTH,? \d{{4}}", "dmy", ENGLISH),
+    _named_date(rf"MONTH \d\d?{_NTH}?,? \d{{4}}", "mdy", ENGLISH),
     _named_date(r"\d\d?[ /-]MONTH[ /-]\d{4}", "dmy", ENGLISH_SHORT),
-    _named_date(r"MONTH\.? \d\d?,? \d{4}", "mdy", ENGLISH_SHORT),
+    _named_date(rf"MONTH\.? \d\d?{_NTH}?,? \d{{4}}", "mdy", ENGLISH_SHORT),
     _named_date(r"\d\d?\. MONTH \d{4}", "dmy", GERMAN),
     _named_date(r"\d\d? MONTH \d{4}", "dmy", FRENCH),
     _named_date(r"\d\d? de MONTH de \d{4}", "dmy", SPANISH),

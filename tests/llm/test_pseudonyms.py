@@ -1,7 +1,9 @@
 """Pseudonyms. All keys, numbers, addresses and secrets here are made up for the tests."""
 
 import ipaddress
+import random
 import re
+from contextlib import suppress
 from datetime import date, datetime
 
 import pyarrow.parquet as pq
@@ -11,7 +13,8 @@ from sunloam.llm import queries
 from sunloam.llm.feistel import Feistel
 from sunloam.llm.personal_formats import ENGLISH_SHORT, FRENCH, GERMAN, SPANISH
 from sunloam.llm.pseudonyms import Rewriter, pseudonymise, restore
-from tests.llm.corpus import ODD_ROWS
+from tests.compare import settings_of
+from tests.llm.corpus import DOCS, ODD_ROWS, prose
 
 KEY = b"a key for the tests"
 
@@ -25,6 +28,14 @@ VALUES = {
     "+1 (555) 555-0123": "phone",
     "555-555-0123": "phone",
     "+44 20 7946 0958": "phone",
+    "555 555 0123": "phone",
+    "020 7946 0958": "phone",
+    "123 45 6789": "ssn",
+    "de89370400440532013000": "iban",
+    "March 15th, 2020": "date",
+    "2nd of March 2020": "date",
+    "иван@example.com": "email",
+    "Ζωη.7@δοκιμή.example": "email",
     "192.0.2.44": "ipv4",
     "2024-02-29": "date",
     "31.12.1999": "date",
@@ -45,7 +56,9 @@ def passes_luhn(number):
 
 
 def layout(text):
-    return re.sub("[A-Z]", "A", re.sub("[a-z]", "a", re.sub(r"\d", "0", text)))
+    for letters in ("0-9", "a-z", "A-Z", "а-я", "α-ω", "Α-Ω"):
+        text = re.sub(f"[{letters}]", letters[0], text)
+    return text
 
 
 @pytest.mark.parametrize("size", [2, 3, 10, 97, 256])
@@ -141,6 +154,41 @@ def test_odd_rows_are_masked_and_restored(cluttered, rows):
     assert [row[:2] for row in restore(result, KEY).collect()] == rows
 
 
+def plain_kind(word):
+    """What a word is, by the standard library's parsers and by counting."""
+    for kind, parse in (("ipv4", ipaddress.IPv4Address), ("date", date.fromisoformat)):
+        with suppress(ValueError):
+            value = parse(word)
+            return kind if kind == "ipv4" or 1900 <= value.year < 2100 else None
+    if layout(word) == "000-00-0000":
+        area, group, serial = map(int, word.split("-"))
+        return "ssn" if 0 < area < 900 and area != 666 and group and serial else None
+    if layout(word) == "0" * 16:
+        return "card" if word[0] in "23456" and passes_luhn(word) else None
+    if word.startswith("DE") and int(f"{word[4:]}1314{word[2:4]}") % 97 == 1:
+        return "iban" if 2 <= int(word[2:4]) <= 98 else None
+    return None
+
+
+def test_exactly_the_words_that_a_plain_scanner_accepts_are_replaced(frame):
+    chance = random.Random(6)
+    shapes = ["###-##-####", "#" * 16, "DE" + "#" * 20, "2##.1#.#.1##", "2###-0#-##", "19##-1#-2#"]
+    drawn = chance.choices([*shapes, *prose(1, 60).split()], k=150_000)
+    words = [re.sub("#", lambda _: str(chance.randrange(10)), word) for word in drawn]
+    text = " | ".join(words)
+    (row,) = pseudonymise(frame(DOCS, [(1, text)]), KEY).collect()
+    kinds, after = list(map(plain_kind, words)), row.text.split(" | ")
+    assert [one.kind for one in row.pseudonyms] == list(filter(None, kinds))
+    assert [old != new for old, new in zip(words, after)] == list(map(bool, kinds))
+    assert list(map(plain_kind, after)) == kinds and len(set(kinds)) == 6 and len(text) > 2**20
+
+
+def test_without_a_secret_every_run_draws_its_own_key(spark):
+    assert queries.pseudonym_key(spark) != queries.pseudonym_key(spark)
+    with settings_of(spark, {queries.PSEUDONYM_KEY_SETTING: KEY.decode()}):
+        assert queries.pseudonym_key(spark) == KEY
+
+
 def test_the_query_leaves_no_personal_data_and_changes_nothing_else(spark, tables):
     personal = re.compile(
         r"(?i)[\w.]+@[\w.]+\w|\b\d{16}\b|\+1 \(\d+\) \d+-\d+|\d+(?:\.\d+){3}|\b[0-9a-f]{40}\b"
