@@ -1,10 +1,12 @@
 """Finding the documents that quote a benchmark, exactly or with a few edits.
 
 The benchmark travels to the documents in blocks of bounded size, so no document is shuffled. Most
-benchmarks are one block. Each further block costs another pass over the documents.
+benchmarks are one block. Each further block costs another pass over the documents, of which only
+the few matches are stored, under their rows' keys.
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,12 +15,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from sunloam.functions.columns import quoted
-from sunloam.llm.frames import kernel_column, staged, struct_of, text_of, unused_name
-from sunloam.llm.qgram_search import PassageIndex, Tolerance
+from sunloam.llm.frames import (
+    ROW_KEY,
+    join_on_row_key,
+    kernel_column,
+    row_key,
+    staged,
+    struct_of,
+    summary,
+    text_of,
+    unused_name,
+)
+from sunloam.llm.qgram_search import ItemIndex, Tolerance
 
 BLOCK_CHARS = 1_000_000
 
+_LISTS = ("leaks", "short")
+
 
 def mark_leaks(
     docs: DataFrame,
@@ -27,9 +40,14 @@ def mark_leaks(
     text_column: str = "text",
     leaks_column: str = "leaks",
     block_chars: int = BLOCK_CHARS,
+    short_column: str = "short_matches",
 ) -> DataFrame:
     """Add ``leaks``: the ``item_id`` and fewest ``edits`` of each item that a text quotes, sorted.
 
+    Items that are too short or monotonous to have a passage are sought too, and all their sightings
+    are listed in ``short_matches``: exactly as whole words or, where their length allows one, with
+    edits. These may well be chance, and so are leaks only as far as ``Tolerance`` says.
+
     ``benchmark`` has the columns ``item_id`` and ``text``, and ``Tolerance`` says what a quotation
     is. The search is exact and covers whole texts. A null or empty text has an empty list, as have
     all texts if the benchmark is empty. Repeated benchmark rows count once, and null texts in it
@@ -37,14 +55,19 @@ def mark_leaks(
     result are replaced, and an empty table stays empty.
     """
     items = benchmark.select("item_id", text_of("text").alias("text")).distinct()
-    id_type, name = items.schema["item_id"].dataType, unused_name()
-    blocks = _blocks(items, block_chars)
-    text = text_of(text_column)
-    marked = docs.withColumn(name, _leaks(text, next(blocks), id_type, tolerance))
-    for block in blocks:
-        more = _leaks(text, block, id_type, tolerance)
-        marked = staged(marked).withColumn(name, F.concat(name, more))
-    return marked.withColumn(leaks_column, F.sort_array(name)).drop(name)
+    id_type, first, later = items.schema["item_id"].dataType, unused_name(), unused_name()
+    text, key = text_of(text_column), row_key(text_column, text_column)
+    searches = (_search(text, block, id_type, tolerance) for block in _blocks(items, block_chars))
+    marked, lists = docs.withColumn(first, next(searches)), [F.col(first)[one] for one in _LISTS]
+    if further := [_stored_matches(docs, key, search) for search in searches]:
+        gathered = (F.flatten(F.collect_list(name)).alias(name) for name in _LISTS)
+        matches = reduce(lambda one, other: one.union(other), further).groupBy(*ROW_KEY)
+        found = summary(matches.agg(*gathered), sum(map(F.size, _LISTS)))
+        marked = join_on_row_key(marked, found, key, later, "left")
+        more = (F.coalesce(F.col(later)[name], F.array()) for name in _LISTS)
+        lists = list(map(F.concat, lists, more))
+    results = dict(zip((leaks_column, short_column), map(F.sort_array, lists)))
+    return marked.withColumns(results).drop(first, later)
 
 
 def decontaminate(
@@ -53,10 +76,16 @@ def decontaminate(
     tolerance: Tolerance = Tolerance(),
     text_column: str = "text",
 ) -> DataFrame:
-    """The documents in which ``mark_leaks`` finds nothing, with their columns unchanged."""
-    name = unused_name()
-    marked = mark_leaks(docs, benchmark, tolerance, text_column, name)
-    return marked.where(F.size(quoted(name)) == 0).drop(name)
+    """The documents in which ``mark_leaks`` finds no leak, with their columns unchanged."""
+    leaks, short = unused_name(), unused_name()
+    marked = mark_leaks(docs, benchmark, tolerance, text_column, leaks, short_column=short)
+    return marked.where(F.size(leaks) == 0).drop(leaks, short)
+
+
+def _stored_matches(docs: DataFrame, key: list[Column], search: Column) -> DataFrame:
+    """One row for each distinct text in which a block finds anything."""
+    found = docs.select(*key, search.alias("found")).select(*ROW_KEY, "found.*")
+    return staged(found.where(sum(map(F.size, _LISTS)) > 0).distinct())
 
 
 def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
@@ -67,19 +96,22 @@ def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), count) == block).collect()
 
 
-def _leaks(text: Column, block: list[Row], id_type: DataType, tolerance: Tolerance) -> Column:
+def _search(text: Column, block: list[Row], id_type: DataType, tolerance: Tolerance) -> Column:
     item_ids = pa.array([item.item_id for item in block], to_arrow_type(id_type))
     item_texts = pa.array([item.text for item in block], pa.string())
 
     def start() -> Callable[[pa.Array], pa.Array]:
-        index = PassageIndex(item_texts, tolerance)
+        index = ItemIndex(item_texts, tolerance)
 
-        def kernel(texts: pa.Array) -> pa.Array:
-            rows, items, edits = index.matches(texts).T
-            leaks = struct_of(item_id=item_ids.take(items), edits=edits.astype(np.int32))
-            bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
-            return pa.ListArray.from_arrays(bounds.astype(np.int32), leaks)
+        def lists(matches: np.ndarray, count: int) -> pa.Array:
+            rows, items, edits = matches.T
+            found = struct_of(item_id=item_ids.take(items), edits=edits.astype(np.int32))
+            bounds = np.searchsorted(rows, np.arange(count + 1))
+            return pa.ListArray.from_arrays(bounds.astype(np.int32), found)
 
-        return kernel
+        return lambda texts: pa.StructArray.from_arrays(
+            [lists(matches, len(texts)) for matches in index.search(texts)], _LISTS
+        )
 
-    return kernel_column(start, f"array<struct<item_id {id_type.simpleString()}, edits int>>", text)
+    matches = f"array<struct<item_id {id_type.simpleString()}, edits int>>"
+    return kernel_column(start, ", ".join(f"{name} {matches}" for name in _LISTS), text)

@@ -7,7 +7,7 @@ whole match (Rasmussen, Stoye and Myers 2006). The count slides along each band,
 is judged at every start, and only passages that reach it are aligned.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +17,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from sunloam.llm.arrays import (
     Ragged,
     bounds_of,
+    mix,
     portions,
     ranges,
     row_at,
     run_starts,
     split_words,
+    window_hashes,
 )
-from sunloam.llm.short_items import ShortItems
+from sunloam.llm.short_items import ShortItems, is_distinctive
 
 # Stands between texts, and is no code point.
 _GAP = 0x110000
@@ -41,8 +43,9 @@ class Tolerance:
 
     A passage is any stretch of ``passage_chars`` or of ``excerpt_chars`` in an item, wherever it
     starts, or all of a shorter item. A text quotes the item if some part of it differs from one
-    passage by edits of at most ``edit_percent`` of the passage's length. Items under ``min_chars``
-    would then be met by chance, so they must have several words and be quoted exactly, as words.
+    passage by edits of at most ``edit_percent`` of the passage's length. A passage counts only if
+    at least half its q-grams differ, so a blank of underscores is none. Items under ``min_chars``
+    would be met by chance with edits, so only an exact one of several words, or a key, is a leak.
     """
 
     edit_percent: int = 10
@@ -62,6 +65,15 @@ class Tolerance:
         excerpt = min(max(self.excerpt_chars, self.min_chars), self.passage_chars)
         return sorted({self.passage_chars, excerpt}, reverse=True)
 
+    def for_short_items(self) -> "Tolerance | None":
+        """The same share of edits for whole items under ``min_chars``, if any of them gets one."""
+        lengths = np.arange(1, self.min_chars)
+        if not len(lengths := lengths[self.edits(lengths) > 0]):
+            return None
+        q = int((lengths // (self.edits(lengths) + 1)).min())
+        shortest, longest = int(lengths[0]), int(lengths[-1])
+        return replace(self, passage_chars=longest, excerpt_chars=longest, min_chars=shortest, q=q)
+
     def edits(self, length: np.ndarray | int) -> np.ndarray | int:
         return length * self.edit_percent // 100
 
@@ -78,35 +90,60 @@ def normalised(texts: pa.Array) -> Ragged:
     return Ragged(points, bounds_of(pc.utf8_length(trimmed).to_numpy()))
 
 
-class PassageIndex:
-    """The q-grams of some items, each once, in a hash table."""
+class ItemIndex:
+    """Seeks every item that is not empty, each in the way that its length and variety allow."""
 
     def __init__(self, items: pa.Array, tolerance: Tolerance):
+        points, lenient = normalised(items), tolerance.for_short_items()
+        short = points.lengths < tolerance.min_chars
+        self._passages = PassageIndex(points, tolerance, ~short)
+        self._short = lenient and PassageIndex(points, lenient, short)
+        others = np.flatnonzero(~self._passages.indexed & (points.lengths > 0))
+        self._exact, self._distinctive = ShortItems(points, others), np.zeros(len(points), bool)
+        self._distinctive[others] = [is_distinctive(points, number) for number in others]
+
+    def matches(self, texts: pa.Array) -> np.ndarray:
+        """Rows of text, item and fewest edits, sorted, for every text that quotes an item."""
+        return self.search(texts)[0]
+
+    def search(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ``matches``, and such rows for every sighting of an item without a full passage."""
+        points = normalised(texts)
+        exact = np.pad(self._exact.matches(points), ((0, 0), (0, 1)))
+        quoted = [self._passages.matches(points), exact[self._distinctive[exact[:, 1]]]]
+        short = [exact, self._short.matches(points)] if self._short else [exact]
+        return _best(np.concatenate(quoted)), _best(np.concatenate(short))
+
+
+class PassageIndex:
+    """The q-grams of the ``chosen`` items in a hash table, as far as they lie in any passage."""
+
+    def __init__(self, points: Ragged, tolerance: Tolerance, chosen: np.ndarray):
         self._tolerance, self._width = tolerance, tolerance.passage_chars
         self._overlap = tolerance.edits(self._width)
         self._stride = 3 * self._overlap + 2
 
-        points = normalised(items)
         self._bounds, self._owners = points.bounds, points.owners()
         self._points = np.pad(points.values, (0, self._width))
-        self._lengths = points.lengths
-        self._indexed = points.lengths >= tolerance.min_chars
-        self._short = ShortItems(points, np.flatnonzero(~self._indexed))
+        self._lengths, self._ends = points.lengths, points.bounds[1:][self._owners]
+        long_enough = chosen & (points.lengths >= tolerance.min_chars)
+        positions = ranges(points.bounds[:-1], (points.lengths - tolerance.q + 1) * long_enough)
+        self._varied, positions = self._varied_passages(positions)
+        self.indexed = np.bincount(self._owners[positions], minlength=len(points)) > 0
 
-        grams = np.where(self._indexed, points.lengths - tolerance.q + 1, 0)
-        self._bits = min(int(grams.sum()).bit_length() + 5, _MAX_TABLE_BITS)
-        positions = ranges(points.bounds[:-1], grams)
+        self._bits = min(len(positions).bit_length() + 5, _MAX_TABLE_BITS)
         slots = self._slots(self._points)[positions]
         self._entries = bounds_of(np.bincount(slots, minlength=1 << self._bits)).astype(np.int32)
         self._used = np.diff(self._entries) > 0
         self._entry_positions = positions[np.argsort(slots)]
 
-    def matches(self, texts: pa.Array) -> np.ndarray:
-        """Rows of text, item and fewest edits, sorted, for every text that quotes an item.
+    def matches(self, points: Ragged) -> np.ndarray:
+        """Rows of text, item and fewest edits, sorted, for every text that holds a passage.
 
         The edits are those of the best passage among the longest that the text quotes.
         """
-        points = normalised(texts)
+        if not self.indexed.any():
+            return np.empty((0, 3), np.int64)
         gap, margin = self._overlap + 1, 2 * (self._width + self._stride + self._overlap)
         apart = np.insert(points.values, np.repeat(points.bounds[1:], gap), _GAP)
         text = np.pad(apart, margin, constant_values=_GAP)
@@ -116,12 +153,13 @@ class PassageIndex:
         places = margin + np.flatnonzero(self._used[slots[margin : margin + len(apart)]])
         firsts = self._entries[slots[places]]
         counts = self._entries[slots[places] + 1] - firsts
-        found = [np.pad(self._short.matches(points), ((0, 0), (0, 2)))]
+        found = [np.empty((0, 4), np.int64)]
         for stretch in portions(counts, _HITS_AT_ONCE):
             stretch = slice(stretch.start, stretch.stop + self._width + self._overlap)
             hits = self._hits(places[stretch], firsts[stretch], counts[stretch])
             for rank, width in enumerate(self._tolerance.widths):
                 passages = self._full_passages(hits, width)
+                passages = passages[self._varied[width][passages % len(self._points)]]
                 for first in range(0, len(passages), _PASSAGES_AT_ONCE):
                     some = passages[first : first + _PASSAGES_AT_ONCE]
                     ends, items, edits = self._align(text, some, width).T
@@ -129,6 +167,24 @@ class PassageIndex:
                     found.append(_best(np.column_stack(rows)))
         return _best(np.concatenate(found))[:, [0, 1, 3]]
 
+    def _varied_passages(self, positions: np.ndarray) -> tuple[dict[int, np.ndarray], np.ndarray]:
+        """For each width, where a passage with enough variety starts; and the q-grams in any."""
+        q, size = self._tolerance.q, len(self._points)
+        grams = window_hashes(mix(self._points.astype(np.uint64)), q)
+        order = positions[np.argsort(grams[positions], kind="stable")]
+        again = ~run_starts(grams[order])
+        repeats, earlier = order[again], order[np.roll(again, -1)]
+        varied, covered = {}, np.zeros(size, bool)
+        for width in self._tolerance.widths:
+            counts = np.minimum(self._lengths, width)[self._owners] - q + 1
+            starts = positions[positions + counts[positions] + q - 1 <= self._ends[positions]]
+            # A q-gram is a repeat in the passages that also hold its occurrence before.
+            repeated = _coverage(np.maximum(repeats - counts[repeats] + 1, 0), earlier + 1, size)
+            starts = starts[2 * repeated[starts] <= counts[starts]]
+            varied[width] = np.bincount(starts, minlength=size) > 0
+            covered |= _coverage(starts, starts + counts[starts], size) > 0
+        return varied, np.flatnonzero(covered)
+
     def _slots(self, points: np.ndarray) -> np.ndarray:
         """Each q-gram's place in the table. Sharing a place can only raise a band's count."""
         count = len(points) - self._tolerance.q + 1
@@ -156,7 +212,7 @@ class PassageIndex:
         """
         lengths = np.minimum(self._lengths, width)
         needed = self._tolerance.shared_grams(lengths)
-        reached = hits[needed[self._indexed].min() - 1 :]
+        reached = hits[needed[self.indexed].min() - 1 :]
         first = np.flatnonzero(reached - hits[: len(reached)] <= width - self._tolerance.q)
         positions = hits[first] % len(self._points)
         items, origins = self._owners[positions], hits[first] - positions
@@ -198,6 +254,12 @@ class PassageIndex:
         return np.concatenate(found)
 
 
+def _coverage(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """How many of the spans hold each place."""
+    opened, closed = (np.bincount(edge[starts < ends], minlength=size) for edge in (starts, ends))
+    return np.cumsum(opened - closed)
+
+
 def _best(rows: np.ndarray) -> np.ndarray:
     """The lowest row for each text and item, which are the first two columns."""
     rows = rows[np.lexsort(rows.T[::-1])]

@@ -1,4 +1,4 @@
-"""Finding items that are too short to allow edits: exactly, and only as whole words."""
+"""Finding items that are too short or too monotonous for edits: exactly, and as whole words."""
 
 from collections import defaultdict
 
@@ -14,9 +14,19 @@ _LETTER = rf"[^\W{_UNSPACED}]"
 _WORD = regex.compile(rf"[{_UNSPACED}]|{_LETTER}+")
 _INSIDE_WORD = regex.compile(rf"(?<={_LETTER}){_LETTER}")
 
+# One word of this many characters is a key or a code, and is not met by chance.
+KEY_CHARS = 20
+
+
+def is_distinctive(items: Ragged, number: int) -> bool:
+    """Whether holding an item exactly is quoting it. One ordinary word alone is no quotation."""
+    item = _text(items, number)
+    words = _WORD.findall(item)
+    return len(words) > 1 or (len(item) >= KEY_CHARS and any(map(str.isalnum, item)))
+
 
 class ShortItems:
-    """The ``chosen`` items in an automaton. One word alone is no quotation, and is not sought."""
+    """The ``chosen`` items in an automaton."""
 
     def __init__(self, items: Ragged, chosen: np.ndarray):
         numbers = defaultdict(list)
@@ -24,8 +34,7 @@ class ShortItems:
             numbers[_text(items, number)].append(number)
         self._automaton = ahocorasick.Automaton()
         for item, own in numbers.items():
-            if len(_WORD.findall(item)) > 1:
-                self._automaton.add_word(item, (len(item), own))
+            self._automaton.add_word(item, (len(item), own))
         self._automaton.make_automaton()
 
     def matches(self, texts: Ragged) -> np.ndarray:

@@ -8,17 +8,23 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from sunloam.llm import qgram_search, queries
+from sunloam.llm import decontamination, qgram_search, queries
 from sunloam.llm.decontamination import decontaminate, mark_leaks
-from sunloam.llm.qgram_search import PassageIndex, Tolerance
+from sunloam.llm.qgram_search import ItemIndex, Tolerance
 from tests.llm.corpus import ODD_ROWS, prose, words_of
 
 BENCHMARK = "item_id long, text string"
 
 
-def fewest_edits(item, width, text):
+def varied_passages(item, width, q):
+    grams = [item[at : at + q] for at in range(len(item) - q + 1)]
+    starts, count = range(len(item) - width + 1), width - q + 1
+    return [item[at : at + width] for at in starts if 2 * len(set(grams[at : at + count])) >= count]
+
+
+def fewest_edits(passages, text):
     """The edit distance from any passage to the closest part of a text, from the whole tables."""
-    passages = np.array([list(item[at : at + width]) for at in range(len(item) - width + 1)])
+    passages = np.array(list(map(list, passages)))
     chars, steps = np.array(list(text), str), np.arange(len(text) + 1)
     costs = np.zeros((len(passages), len(text) + 1), int)
     for column in passages.T:
@@ -32,11 +38,13 @@ def expected_matches(texts, items, tolerance):
     texts, items = ([" ".join(words_of(one.lower())) for one in some] for some in (texts, items))
     for row, text in enumerate(texts):
         for number, item in enumerate(items):
-            if len(item) < tolerance.min_chars and re.search(rf"\b{re.escape(item)}\b", text):
+            widths = [min(one, len(item)) for one in tolerance.widths]
+            widths = widths if len(item) >= tolerance.min_chars else []
+            passages = {width: varied_passages(item, width, tolerance.q) for width in widths}
+            if not any(passages.values()) and re.search(rf"\b{re.escape(item)}\b", text):
                 yield [row, number, 0]
-            for width in np.minimum(tolerance.widths, len(item)):
-                edits = fewest_edits(item, width, text)
-                if len(item) >= tolerance.min_chars and edits <= tolerance.edits(width):
+            for width, own in passages.items():
+                if own and (edits := fewest_edits(own, text)) <= tolerance.edits(width):
                     yield [row, number, edits]
                     break
 
@@ -54,6 +62,7 @@ def test_the_filter_loses_no_match(monkeypatch, tolerance, hits_at_once):
     monkeypatch.setattr(qgram_search, "_HITS_AT_ONCE", hits_at_once)
     chance = random.Random(hits_at_once)
     items = [prose(1, 6), prose(2, 14), prose(3, 30), "ab " * 20, "too short, surely"]
+    items.append(f"{prose(4, 7)} {'_' * 70}")
     texts = ["", items[1][:40], items[1][40:]]
     for seed in range(60):
         item = chance.choice(items)
@@ -61,14 +70,14 @@ def test_the_filter_loses_no_match(monkeypatch, tolerance, hits_at_once):
         texts.append(prose(seed + 9, chance.randint(0, 6)) + quoted + prose(seed + 99, seed % 3))
     expected = list(expected_matches(texts, items, tolerance))
     assert 15 < len(expected) < len(texts)
-    assert PassageIndex(pa.array(items), tolerance).matches(pa.array(texts)).tolist() == expected
+    assert ItemIndex(pa.array(items), tolerance).matches(pa.array(texts)).tolist() == expected
 
 
 def test_all_edits_may_shift_the_diagonal_the_same_way():
     item = prose(4, 30).replace(" ", "-")[:100]
     for changed, edits in ((item[:50] + "#" * 10 + item[50:], 10), (item[:45] + item[55:], 10)):
         texts = pa.array([f"{'.' * shift}{changed}" for shift in range(70)])
-        found = PassageIndex(pa.array([item]), Tolerance()).matches(texts)
+        found = ItemIndex(pa.array([item]), Tolerance()).matches(texts)
         assert found.tolist() == [[row, 0, edits] for row in range(70)]
 
 
@@ -77,7 +86,7 @@ def test_an_excerpt_is_found_wherever_it_starts(count):
     words = prose(6, 70).split()
     excerpts = [" ".join(words[at : at + count]) for at in range(len(words) - count + 1)]
     texts = pa.array([f"{prose(7, 9)} {excerpt} {prose(8, 9)}" for excerpt in excerpts])
-    found = PassageIndex(pa.array([prose(5, 9), " ".join(words)]), Tolerance()).matches(texts)
+    found = ItemIndex(pa.array([prose(5, 9), " ".join(words)]), Tolerance()).matches(texts)
     assert found[:, :2].tolist() == [[row, 1] for row in range(len(texts))]
 
 
@@ -89,13 +98,13 @@ def test_edited_excerpts_equal_full_alignment_at_every_start():
         texts.append(prose(seed + 40, seed % 4) + excerpt + prose(seed + 140, seed % 3))
     expected = list(expected_matches(texts, items, Tolerance()))
     assert 15 < len(expected) < len(texts)
-    assert PassageIndex(pa.array(items), Tolerance()).matches(pa.array(texts)).tolist() == expected
+    assert ItemIndex(pa.array(items), Tolerance()).matches(pa.array(texts)).tolist() == expected
 
 
 def test_a_whole_item_may_have_all_its_edits_in_the_middle():
     item = prose(4, 30).replace(" ", "-")[:80]
     texts = pa.array([item[:36] + "#" * 8 + item[44:]])
-    assert PassageIndex(pa.array([item]), Tolerance()).matches(texts).tolist() == [[0, 0, 8]]
+    assert ItemIndex(pa.array([item]), Tolerance()).matches(texts).tolist() == [[0, 0, 8]]
 
 
 def test_short_items_are_found_exactly_as_whole_words():
@@ -110,11 +119,47 @@ def test_short_items_are_found_exactly_as_whole_words():
         "oak": [],
         "请问谁写了红楼梦呢": [6],
     }
-    found = PassageIndex(pa.array(items), Tolerance()).matches(pa.array(list(quoting)))
+    found = ItemIndex(pa.array(items), Tolerance()).matches(pa.array(list(quoting)))
     expected = [[row, item, 0] for row, own in enumerate(quoting.values()) for item in own]
     assert found.tolist() == expected
 
 
+def test_every_short_item_is_sought_and_its_sightings_are_listed_apart():
+    key, question = "madeupkey" + "x9" * 10, "which river flows through rom"
+    index = ItemIndex(pa.array([key, question, "oak", "?"]), Tolerance())
+    texts = [f"use {key}.", question.replace("flows", "flow"), "An oak?", "oaks"]
+    leaks, short = (found.tolist() for found in index.search(pa.array(texts)))
+    assert leaks == [[0, 0, 0]]
+    assert short == [[0, 0, 0], [1, 1, 1], [2, 2, 0], [2, 3, 0]]
+
+
+def test_short_sightings_equal_full_alignment():
+    chance, items = random.Random(2), [prose(size, 30)[:size].strip() for size in range(11, 30)]
+    texts = [f"{prose(n, 3)} {corrupted(items[n % 19], n % 5, chance)}" for n in range(100, 170)]
+    spaced = [" ".join(text.split()) for text in texts]
+    distances = np.array([[fewest_edits([item], text) for item in items] for text in spaced])
+    close = np.argwhere(distances <= [len(item) // 10 for item in items])
+    _, short = ItemIndex(pa.array(items), Tolerance()).search(pa.array(texts))
+    assert short.tolist() == [[*pair, distances[*pair]] for pair in close] and len(close) > 40
+
+
+def test_a_blank_of_underscores_is_no_quotation():
+    item = f"{prose(1, 12)} {'_' * 60} {prose(2, 12)}"
+    texts = pa.array([f"Sign here {'_' * 50}", "_" * 500, item[40:]])
+    index = ItemIndex(pa.array([item, "_" * 50]), Tolerance())
+    assert index.matches(texts).tolist() == [[2, 0, 0]]
+
+
+def test_further_blocks_store_no_texts(cluttered, frame, monkeypatch):
+    stored, staged = [], decontamination.staged
+    monkeypatch.setattr(decontamination, "staged", lambda rows: stored.append(rows) or staged(rows))
+    items = [(number, prose(number, 20)) for number in range(30, 36)]
+    docs = cluttered([*ODD_ROWS, *items, (99, prose(50, 2000) * 100 + items[0][1])])
+    marked = mark_leaks(docs, frame(BENCHMARK, items), block_chars=300)
+    assert marked.where("size(leaks) = 1").count() == 7 and len(stored) == 2
+    assert not any("string" in rows.schema.simpleString() for rows in stored)
+
+
 def test_a_filter_that_could_lose_matches_is_refused():
     with pytest.raises(ValueError, match="no q-gram"):
         Tolerance(edit_percent=20, q=7)
@@ -144,7 +189,7 @@ def test_empty_tables(cluttered, frame):
 def test_the_query_finds_the_quoting_documents_and_no_others(spark, tables):
     items = pq.read_table(f"{tables}/benchmark.parquet")["text"].to_pylist()
     items = [" ".join(words_of(item.lower())) for item in items]
-    found = dict(queries.benchmark_leaks(spark, tables).drop("leaks").collect())
+    found = dict(queries.benchmark_leaks(spark, tables).select("doc_id", "contaminated").collect())
     for doc in pq.read_table(f"{tables}/documents.parquet").to_pylist():
         text = " ".join(words_of(doc["text"].lower()))
         if found[doc["doc_id"]]:
