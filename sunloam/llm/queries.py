@@ -7,6 +7,7 @@ texts or lists of ids, its query reports counts and digests of them, which are e
 
 import logging
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,6 @@ END_OF_DOCUMENT = 1
 
 # Spark hides settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.sunloam.pseudonyms.secret"
-TRIAL_KEY = "a public key, for trial runs only"
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -49,11 +49,11 @@ def tokenizer_path(name: str, tokenizers: str | None = None) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    """The session's secret key or, with a warning, a public one."""
-    key = spark.conf.get(PSEUDONYM_KEY_SETTING, None)
-    if not key:
-        log.warning("%s is not set, so anyone can undo these pseudonyms", PSEUDONYM_KEY_SETTING)
-    return (key or TRIAL_KEY).encode()
+    """The session's secret key or, with a warning, a random one that is not kept."""
+    if key := spark.conf.get(PSEUDONYM_KEY_SETTING, None):
+        return key.encode()
+    log.warning("%s is not set, so no other run will give these pseudonyms", PSEUDONYM_KEY_SETTING)
+    return secrets.token_bytes(32)
 
 
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -96,7 +96,8 @@ def stored_tokens(
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document quotes the benchmark, and which items with how many edits."""
     marked = mark_leaks(_documents(spark, folder), Inputs(spark, folder).raw("benchmark"))
-    return marked.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+    contaminated = (F.size("leaks") > 0).alias("contaminated")
+    return marked.select("doc_id", contaminated, "leaks", "short_matches")
 
 
 def repeated_word_windows(spark: SparkSession, folder: str) -> DataFrame:
