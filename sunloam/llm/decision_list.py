@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 Features = Mapping[str, np.ndarray] | Mapping[str, Column]
 
+MAX_RULES = 16
+
 
 @dataclass(frozen=True)
 class Condition:
@@ -68,7 +70,7 @@ class DecisionList:
 def learn(
     features: Mapping[str, np.ndarray],
     labels: np.ndarray,
-    max_rules: int = 16,
+    max_rules: int = MAX_RULES,
     min_support: int = 2,
     min_precision: float = 0.75,
 ) -> DecisionList:

@@ -51,12 +51,13 @@ def learn_rules(
     id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
+    max_rules: int = decision_list.MAX_RULES,
 ) -> DecisionList:
     """Learn to reject documents whose label is 0, from those that pass the base rules.
 
     At most ``max_labelled`` rows are used, picked by a hash of their id, so the rules do not depend
     on the order or partitioning of the input. Labels that are null, lack a document or contradict
-    each other are ignored. Without usable labels there are no rules.
+    each other are ignored. Without usable labels there are no rules, and never over ``max_rules``.
     """
     key, good = F.col(quoted(id_column)).alias("id"), F.col(quoted(label_column)).cast("boolean")
     texts = docs.select(key, F.col(quoted(text_column)).alias("text"))
@@ -81,6 +82,7 @@ def learn_rules(
     return decision_list.learn(
         {name: np.array([row[name] for row in sample], float) for name in features},
         np.array([row.good for row in sample], bool),
+        max_rules,
     )
 
 
