@@ -47,8 +47,8 @@ def write_tokens(
 ) -> None:
     """Tokenise every whole text, append ``end_id``, and write a new store at ``path``.
 
-    The code is built from the counts of all ids in all documents. Documents are coded before they
-    are sorted, so only compressed bytes are shuffled.
+    The code is built from the counts of all ids in all documents. Documents are coded once they
+    are sorted, so sampling the ranges costs no more than a scan of the staged ids.
 
     A null or empty text is stored as ``end_id`` alone. Null ids come first. Rows with the same id
     are all stored, in an order fixed by their content. An empty table gives an empty store, and
@@ -66,12 +66,13 @@ def write_tokens(
         )
 
     record = "n_tokens long, checkpoints array<long>, payload binary"
-    coded = with_fields(tokens, kernel_column(lambda: encode, record, F.col("ids"))).drop("ids")
-    order = F.col("doc_id"), F.xxhash64("payload")
+    order = F.col("doc_id"), F.xxhash64("ids")
     # Equal records may stand in any order, so where they came from can split a crowd of them.
-    dealt = coded.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    dealt = tokens.withColumn("origin", F.spark_partition_id()).repartitionByRange(*order, "origin")
+    in_order = dealt.drop("origin").sortWithinPartitions(*order)
+    coded = with_fields(in_order, kernel_column(lambda: encode, record, F.col("ids"))).drop("ids")
     layout = StructType([*coded.schema, *StructType.fromDDL("shard int, offset long")])
-    records = dealt.drop("origin").sortWithinPartitions(*order).mapInArrow(_with_offsets, layout)
+    records = coded.mapInArrow(_with_offsets, layout)
     records.write.parquet(f"{path}/{SHARDS}", compression="none")
 
     written = docs.sparkSession.read.parquet(f"{path}/{SHARDS}")
