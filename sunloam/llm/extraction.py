@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 
 from sunloam.functions.columns import quoted
 from sunloam.llm.frames import kernel_column, staged, summary, text_of, with_fields
-from sunloam.llm.html_blocks import MAX_DEPTH, Block, Text, read_blocks
+from sunloam.llm.html_blocks import ARTICLE_TAGS, MAX_DEPTH, Block, read_blocks
 from sunloam.llm.main_region import Facts, choose_fields
 from sunloam.llm.urls import host_of
 from sunloam.llm.wrappers import Element, infer_wrapper, outlined
@@ -151,18 +151,19 @@ def _parse(page: str, max_depth: int) -> tuple:
         (own[0], own[-1], len(own), *(sum(size[place] for place in own) for size in sizes))
         for own in places.values()
     ]
-    # The copies of a page share their witness, whatever their furniture.
-    witness = zlib.crc32("\n".join(list(_unsigned_texts(blocks)) or texts).encode())
+    witness = zlib.crc32("\n".join(list(_own_texts(blocks)) or texts).encode())
     outline = json.dumps(wrapper.outline(), separators=(",", ":"))
     return outline, witness, texts, [numbers[one.field] for one in bindings], fields
 
 
-def _unsigned_texts(block: Block) -> Iterator[str]:
+def _own_texts(block: Block, signed: bool = False) -> Iterator[str]:
+    """The texts that a page's copies share: all but furniture, and any article behind its sign."""
     for child in block.children:
-        if isinstance(child, Text):
+        if isinstance(child, Block):
+            is_article = child.tag in ARTICLE_TAGS
+            yield from _own_texts(child, (signed or bool(child.sign)) and not is_article)
+        elif not signed:
             yield child.text
-        elif not child.sign:
-            yield from _unsigned_texts(child)
 
 
 def _page(outline: str) -> Block:

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | {"p", "pre", "blockquote"}
+ARTICLE_TAGS = frozenset("main article h1".split())
 FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
 BLOCK_TAGS = PROSE_TAGS | FURNITURE_TAGS | frozenset(
     "main article section div center address hgroup figure figcaption details summary fieldset "
@@ -36,7 +37,7 @@ ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored
 FURNITURE_WORDS = ADVERT_WORDS | frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination header masthead banner footer "
     "contentinfo sidebar complementary related cookie cookies consent notice alert popup modal "
-    "newsletter subscribe share social comment comments replies".split()
+    "newsletter subscribe share social comment comments replies responses".split()
 )
 
 # Words that say only where or in what form a part stands, as in "cookie-bar" or "related-posts".
@@ -200,6 +201,9 @@ class _Reader:
 
     def _push(self, tag: str, attributes: str) -> None:
         names, sign = _declared(attributes)
+        # The id of a heading is as a rule made from its own words.
+        if tag in HEADINGS and sign == NAMED and "class" not in attributes:
+            sign = HINTED
         if tag in FURNITURE_TAGS and sign != HIDDEN:
             sign = TAGGED
         if sign != HIDDEN and self._open_tags["article"] and _is_only_header(tag, names):

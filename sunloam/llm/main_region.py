@@ -4,11 +4,20 @@ The main region is where the varying text is. Tags and names are only signs: one
 the article lies behind it, and a mere word within a name counts for nothing inside the region.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import dropwhile, islice, takewhile
 from typing import NamedTuple
 
-from sunloam.llm.html_blocks import HEADINGS, HIDDEN, HINTED, PROSE_TAGS, TAGGED, Block
+from sunloam.llm.html_blocks import (
+    ARTICLE_TAGS,
+    HEADINGS,
+    HIDDEN,
+    HINTED,
+    PROSE_TAGS,
+    TAGGED,
+    Block,
+)
 
 # A field with a larger share of its text in links is a menu, unless it is prose or a listed item.
 MAX_LINK_SHARE = 0.8
@@ -25,6 +34,7 @@ _LABEL_CHARS, _LINE_CHARS = 40, 200
 _CONTAINERS = frozenset("main section div form center table tbody tr td".split())
 _LISTINGS = frozenset("ul ol dl table".split())
 _RECORDS = frozenset("div article li".split())
+_ARTICLE_PARTS = _LISTINGS | frozenset("h1 h2 h3 figure pre".split())
 _THREADS = frozenset("div section ol ul".split())
 
 
@@ -36,6 +46,10 @@ class Facts(NamedTuple):
     link_share: float
     texts_per_page: float
 
+    @property
+    def chars(self) -> float:
+        return self.varying_chars + self.constant_chars
+
 
 @dataclass(eq=False)
 class _Slot:
@@ -50,22 +64,21 @@ class _Slot:
         return self.tag not in PROSE_TAGS and self.facts.link_share > MAX_LINK_SHARE
 
     @property
-    def is_repeated_label(self) -> bool:
-        chars, texts = sum(self.facts[:2]), self.facts.texts_per_page
-        return texts > 1 and chars < _LABEL_CHARS * texts
+    def chars_per_text(self) -> float:
+        return self.facts.chars / self.facts.texts_per_page
 
 
 def choose_fields(page: Block, facts: Sequence[Facts]) -> dict[int, bool]:
     """The numbers of the article's fields in an outlined page, and whether their constants stay."""
     _place_slots(page, iter(enumerate(facts)))
     _overrule_signs(page)
-    _mark_threads(page, False)
+    _mark_threads(page, 0)
     if _holds_copies(page):
         for slot in _slots(page):
-            slot.facts = slot.facts._replace(varying_chars=sum(slot.facts[:2]), constant_chars=0)
+            slot.facts = slot.facts._replace(varying_chars=slot.facts.chars, constant_chars=0)
     region = _main_region(page)
     _ignore_hints(region)
-    chosen = dict(_chosen(region, region is not page, False))
+    chosen = dict(_chosen(region, _between_prose(region) if region is page else region.children))
     copies = _holds_copies(region)
     # A constant heading with nothing below it heads a box that is empty on this page.
     for slot in reversed(list(chosen)):
@@ -73,8 +86,7 @@ def choose_fields(page: Block, facts: Sequence[Facts]) -> dict[int, bool]:
             break
         del chosen[slot]
     if region.tag != "article" and not _has(region, "h1"):
-        headlines = (one for one in _slots(page) if one.tag == "h1" and one.facts.varying_chars)
-        chosen |= {slot: True for slot in headlines}
+        chosen = dict(_lead_in(page, chosen)) | chosen
     return {
         slot.number: whole or copies or not slot.facts.constant_chars
         for slot, whole in chosen.items()
@@ -110,6 +122,14 @@ def _has(block: Block, *tags: str) -> bool:
     return any(one.tag in tags for one in [block, *_parts(block)])
 
 
+def _varies(block: Block, *tags: str) -> bool:
+    return any(slot.tag in tags and slot.facts.varying_chars for slot in _slots(block))
+
+
+def _tells_story(block: Block) -> bool:
+    return _varies(block, "h1") and _varies(block, "p")
+
+
 def _weight(block: Block) -> float:
     return sum(slot.facts.varying_chars for slot in _slots(block) if not slot.is_menu)
 
@@ -123,40 +143,57 @@ def _overrule_signs(page: Block) -> None:
                 yield [*passed, part]
                 yield from behind(part, [*passed, part])
 
-    free, has_headline = _weight(page), _has(page, "h1", "article", "main")
+    free, has_article = _weight(page), _has(page, "article")
+    has_prose, has_story = _varies(page, "p"), _tells_story(page) or _has(page, "main")
 
     def holds_article(path: list[Block]) -> bool:
         if _has(path[-1], "main"):
             return True
-        if _has(page, "article") or any(one.sign == TAGGED and one.tag != "form" for one in path):
+        if has_article or any(one.sign == TAGGED and one.tag != "form" for one in path):
             return False
-        if _has(path[-1], "h1", "article") and not has_headline:
+        if _has(path[-1], *ARTICLE_TAGS) and not has_story:
             return _OUTWEIGHS * _weight(path[-1]) > free
-        return not _has(page, "p") and _weight(path[-1]) > max(_OUTWEIGHS * free, _LINE_CHARS)
+        return not has_prose and _weight(path[-1]) > max(_OUTWEIGHS * free, _LINE_CHARS)
 
     paths = filter(holds_article, behind(page, []))
     for part in max(paths, key=lambda path: _weight(path[-1]), default=()):
         part.sign = ""
 
 
-def _mark_threads(block: Block, after_prose: bool) -> bool:
-    """Hide reader comments: after the body, a box of repeated records with a name and a text."""
-
-    def is_record(part: Block | _Slot) -> bool:
-        if not isinstance(part, Block) or part.tag not in _RECORDS:
-            return False
-        slots = list(_slots(part))
-        signed = len(slots) > 1 and slots[0].is_repeated_label
-        return signed and not _has(part, "h1", "h2", "h3", "figure", "pre", *_LISTINGS)
-
-    for child in block.children:
+def _mark_threads(block: Block, body_chars: float) -> float:
+    """Hide the reader comments in a block that follows so much prose; return the prose after it."""
+    for place, child in enumerate(block.children):
         if isinstance(child, _Slot):
-            after_prose |= child.tag == "p" or child.facts.varying_chars > _LINE_CHARS
-        elif after_prose and child.tag in _THREADS and any(map(is_record, child.children)):
+            chars = child.facts.varying_chars
+            body_chars += chars if child.tag == "p" or chars > _LINE_CHARS else 0
+        elif body_chars and _is_thread(child, body_chars, islice(block.children, place, None)):
             child.sign = HIDDEN
         elif not child.sign:
-            after_prose = _mark_threads(child, after_prose)
-    return after_prose
+            body_chars = _mark_threads(child, body_chars)
+    return body_chars
+
+
+def _is_thread(box: Block, body_chars: float, following: Iterable[Block | _Slot]) -> bool:
+    """Whether a box holds repeated records, and no paragraphs of its own.
+
+    A record starts with a short text, such as a name. Or it is much shorter than the body, which
+    goes on neither with a heading in the box nor after it.
+    """
+    own_prose = {part.tag for part in box.children if _is_prose(part)}
+    if box.tag not in _THREADS or own_prose - HEADINGS:
+        return False
+    for part in box.children:
+        slots = list(_slots(part)) if isinstance(part, Block) and part.tag in _RECORDS else []
+        if slots and slots[0].facts.texts_per_page > 1 and not _has(part, *_ARTICLE_PARTS):
+            if len(slots) > 1 and slots[0].chars_per_text < _LABEL_CHARS:
+                return True
+            brief = part.tag != "li" and 2 * sum(slot.chars_per_text for slot in slots) < body_chars
+            return brief and not own_prose and not any(map(_is_prose, following))
+    return False
+
+
+def _is_prose(part: Block | _Slot) -> bool:
+    return isinstance(part, Block) and part.tag in PROSE_TAGS and _weight(part) > 0
 
 
 def _holds_copies(block: Block) -> bool:
@@ -170,16 +207,17 @@ def _main_region(page: Block) -> Block:
     """The heaviest article; or else the last container that holds the text and leaves no prose."""
     region = page
     article = max((one for one in _parts(page) if one.tag == "article"), key=_weight, default=None)
-    if article and _is_substantial(article, _weight(page)):
+    if article and _is_substantial(article, page):
         return article
     while parts := [one for one in region.children if isinstance(one, Block) and not one.sign]:
         weights = {part: _weight(part) for part in parts}
-        stories = (one for one in parts if weights[one] and _has(one, "h1") and _has(one, "p"))
-        inner = max(parts, key=weights.get)
-        if max(weights.values()) < _LINE_CHARS and (story := next(stories, None)):
+        inner, story = max(parts, key=weights.get), next(filter(_tells_story, parts), None)
+        if story and all(_is_stray(one, story) for one in parts if one is not story):
             inner = story
         elif not weights[inner] or weights[inner] < DOMINANT_SHARE * _weight(region):
             break
+        elif region is not page and any(_varies(one, "p") for one in parts[: parts.index(inner)]):
+            break
         beside = (one.tag for one in parts if weights[one] and one is not inner)
         if inner.tag not in _CONTAINERS or not PROSE_TAGS.union(["section"]).isdisjoint(beside):
             break
@@ -187,9 +225,17 @@ def _main_region(page: Block) -> Block:
     return region
 
 
-def _is_substantial(article: Block, page_weight: float) -> bool:
-    chars = sum(sum(slot.facts[:2]) for slot in _slots(article))
-    return not article.children or _has(article, "h1") or (_OUTWEIGHS + 1) * chars >= page_weight
+def _is_stray(part: Block, story: Block) -> bool:
+    """Whether a part beside a story is a mere line, and not the body under that story's lead."""
+    return _weight(part) < min(_LINE_CHARS, _weight(story) if _varies(part, "p") else _LINE_CHARS)
+
+
+def _is_substantial(article: Block, page: Block) -> bool:
+    """An article without a headline is a teaser, if the story beside it or the rest is heavier."""
+    if not article.children or _has(article, "h1"):
+        return True
+    chars = sum(slot.facts.chars for slot in _slots(article))
+    return chars * (1 if _tells_story(page) else _OUTWEIGHS) >= _weight(page) - _weight(article)
 
 
 def _ignore_hints(region: Block) -> None:
@@ -199,12 +245,28 @@ def _ignore_hints(region: Block) -> None:
                 part.sign = ""
 
 
-def _chosen(block: Block, in_article: bool, listed: bool) -> Iterator[tuple[_Slot, bool]]:
-    """An article's lists and tables stay whole, however linked or constant their items are."""
+def _between_prose(page: Block) -> list[Block | _Slot]:
+    places = [place for place, part in enumerate(page.children) if _is_prose(part)]
+    return page.children[places[0] : places[-1]] if places else []
+
+
+def _lead_in(page: Block, chosen: Collection[_Slot]) -> Iterator[tuple[_Slot, bool]]:
+    """The varying prose from a headline that stands before the region, up to the region."""
+    before = takewhile(lambda slot: slot not in chosen, _slots(page))
+    prose = (slot for slot in before if slot.tag in PROSE_TAGS and slot.facts.varying_chars)
+    return ((slot, True) for slot in dropwhile(lambda slot: slot.tag != "h1", prose))
+
+
+def _chosen(
+    block: Block, of_article: Collection[Block | _Slot], listed: bool = False
+) -> Iterator[tuple[_Slot, bool]]:
+    """The article's lists and tables stay whole, however linked or constant their items are."""
+    of_article = set(of_article)
     for child in block.children:
-        if isinstance(child, Block):
-            if not child.sign:
-                inside = listed or (in_article and child.tag in _LISTINGS)
-                yield from _chosen(child, in_article, inside)
-        elif listed or not child.is_menu:
-            yield child, listed or child.tag in HEADINGS
+        if isinstance(child, _Slot):
+            if listed or not child.is_menu:
+                yield child, listed or child.tag in HEADINGS
+        elif not child.sign and child in of_article:
+            yield from _chosen(child, child.children, listed or child.tag in _LISTINGS)
+        elif not child.sign:
+            yield from _chosen(child, ())

@@ -148,13 +148,44 @@ SITES = {
         9,
     ),
     "unnamed comments in an article": (
-        "<article><h1>HEAD</h1><p>BODY<div class=responses><h3>Talk</h3>REPLIES</div></article>",
+        "<article><h1>HEAD</h1><p>BODY<div class=talk><h3>Talk</h3>REPLIES</div></article>",
         "HEAD|BODY",
         5,
     ),
     "unnamed comments that outweigh the body": (
         "<div><h1>HEAD</h1><p>BODY</div><div class=x>REPLIES</div>", "HEAD|BODY", 5,
     ),
+    "comments without names": (
+        "<article><p>BODY<p>MORE<div><div><p>Great N</div><div><p>Thanks N</div></div></article>",
+        "BODY|MORE",
+        3,
+    ),
+    "a body in boxes is no comments": (
+        "<article><p>Lead N<div><div><p>BODY</div><div><p>MORE</div></div>", "Lead N|BODY|MORE", 3,
+    ),
+    "a headline and lead before the body's box": (
+        "<div class=top><h1>HEAD</h1><p>Lead N</div><div class=b><p>BODY<p>MORE</div><div>Seen N",
+        "HEAD|Lead N|BODY|MORE",
+        3,
+    ),
+    "a constant headline above a misleading name": (
+        "<h1>Site</h1><p>Motto<div class=sidebar-right><article><p>BODY</article></div>", "BODY", 3,
+    ),
+    "links between paragraphs of a bare page": (
+        "<ol><li><a href=/>Home</a></ol><p>BODY<ul><li><a href=x>Source N</a></ul><p>MORE",
+        "BODY|Source N|MORE",
+        3,
+    ),
+    "an unnamed teaser": (
+        "<div><h1>HEAD</h1><p>BODY</div><div class=x><article><p>MORE</article></div>",
+        "HEAD|BODY",
+        3,
+    ),
+    "notes in a section are no comments": (
+        "<article><p>BODY<section><p>MORE<div class=n>a N</div><div class=n>b N</div></section>",
+        "BODY|MORE|a N|b N",
+        3,
+    ),
     "chapters are no comments": (
         "<div><p>BODY<div><div><h2>One</h2><p>MORE</div><div><h2>HEAD</h2><p>N</div></div></div>",
         "BODY|One|MORE|HEAD|N",
