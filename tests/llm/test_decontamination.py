@@ -186,6 +186,17 @@ def test_empty_tables(cluttered, frame):
     assert decontaminate(cluttered([]), frame(BENCHMARK, [(1, prose(1, 30))])).collect() == []
 
 
+def test_the_query_equals_full_alignment(spark, tmp_path):
+    chance, items = random.Random(5), [prose(seed, 5 * seed) for seed in range(2, 6)]
+    texts = [f"{prose(n, 4)} {corrupted(items[n % 4], n, chance)}" for n in range(40)]
+    pq.write_table(pa.table({"item_id": range(4), "text": items}), tmp_path / "benchmark.parquet")
+    pq.write_table(pa.table({"doc_id": range(40), "text": texts}), tmp_path / "documents.parquet")
+    rows = sorted(queries.benchmark_leaks(spark, str(tmp_path)).collect())
+    expected = list(expected_matches(texts, items, Tolerance()))
+    assert [[row.doc_id, *leak] for row in rows for leak in row.leaks] == expected
+    assert {row.contaminated for row in rows} == {True, False}
+
+
 def test_the_query_finds_the_quoting_documents_and_no_others(spark, tables):
     items = pq.read_table(f"{tables}/benchmark.parquet")["text"].to_pylist()
     items = [" ".join(words_of(item.lower())) for item in items]
