@@ -20,6 +20,12 @@ DLI = [10, 14, 22, 32, 22, 14, 12.5], [2, 6, 10, 16, 26, 6, 3.5]
 TEMP = [0, 4, 12, 20, 20, 36, 13], [6, 8, 10, 20, 24, 20, 17]
 MOISTURE = [0.1, 0.1, 0.3, 0.3, 0.3, 0.5, 0.5], [0.3, 0.1, 0.3, 0.1, 0.3, 0.1, 0.2]
 
+# A crop that grows for two months, and a tile with one value and one gap.
+CROP = {"tmin": "5", "topmn": "18", "topmx": "22", "tmax": "30", "gmin": "45"}
+CROP |= dict.fromkeys(("liopmn", "liopmx", "limn", "limx"), "clear skies")
+TILE = {"tile_id": 1, "received_at": datetime(2025, 9, 1), "lats": [0.025], "lons": [4.975, 5.025]}
+TILE |= {"time_units": "days since 2025-01-01", "time_value": 31, "packed": [70, None]}
+
 # The regional light curve is 6, 10, 16, 24, 24, 10, 8, and its mean is 14.
 FIGURES = {
     "dli_summary": (6, 8),
@@ -66,7 +72,37 @@ def region(lat, lons, hours=lambda time: 12):
 
 @pytest.fixture(scope="module")
 def equator(small_tables, tmp_path_factory):
-    return write_tables(small_tables, tmp_path_factory.mktemp("equator"), region(0.0, [5.0, 5.1]))
+    rows = region(0.0, [5.0, 5.1]) | {
+        "planning_areas": [
+            {"area_id": area, "lat_min": -1, "lat_max": 0, "lon_min": west, "lon_max": 5.1}
+            for area, west in enumerate([5.0, 5.1, 5.2])
+        ],
+        "area_crops": [{"area_id": 0, "crop_id": crop} for crop in (1, 1, 2)],
+        "crop_catalogue": [
+            CROP | {"crop_id": 1},
+            CROP | {"crop_id": 2, "topmn": "NA", "topmx": "2,5", "tmax": "61", "limn": "Shade"},
+        ],
+        "light_tiles": [TILE, TILE],
+    }
+    return write_tables(small_tables, tmp_path_factory.mktemp("equator"), rows)
+
+
+@pytest.fixture(scope="module")
+def with_gaps(small_tables, tmp_path_factory):
+    """The region and a line north of it, which has no light values and lacks March in the west."""
+    grids, north = region(0.0, [5.0, 5.1]), region(0.1, [5.0, 5.1])
+    grids["light_grid"] += [pixel | {"par": None} for pixel in north["light_grid"]]
+    grids["land_grid"] += north["land_grid"][:2] + north["land_grid"][3:]
+    return write_tables(small_tables, tmp_path_factory.mktemp("gaps"), grids)
+
+
+def rows_of(result, *columns):
+    """The sorted rows, with times as their months and numbers rounded."""
+
+    def plain(value):
+        return round(value, 6) if isinstance(value, float) else getattr(value, "month", value)
+
+    return sorted(tuple(map(plain, row)) for row in result.select(*columns or "*").collect())
 
 
 @pytest.mark.parametrize("name", FIGURES)
@@ -74,6 +110,92 @@ def test_summaries(spark, equator, name):
     assert tuple(QUERIES[name](spark, equator).first()) == pytest.approx(FIGURES[name])
 
 
+def test_light_flags_and_maps(spark, equator):
+    west = QUERIES["solar_features_full_extent"](spark, equator).where("lon < 5.05")
+    assert rows_of(west, "time", "Above_Annual_Mean", "Optimal_hours") == [
+        (1, 0, 0), (2, 0, 0), (3, 1, 12), (4, 1, 12), (5, 1, 12), (6, 0, 0), (7, 0, 0),
+    ]
+    assert rows_of(QUERIES["preview_rows"](spark, equator), "row_no", "time", "DLI_value") == [
+        (1, 1, 10), (2, 1, 2), (3, 2, 14), (4, 2, 6), (5, 3, 22),
+    ]
+    assert rows_of(QUERIES["nth_time_step"](spark, equator)) == [
+        (0, 1, 0, 5.0, 10), (0, 1, 0, 5.1, 2), (6, 7, 0, 5.0, 12.5), (6, 7, 0, 5.1, 3.5),
+    ]
+
+
+def test_tiles_are_appended_once_beside_the_pixels_that_they_repeat(spark, equator):
+    both = QUERIES["concat_light_grids"](spark, equator)
+    assert both.where("source = 'grid'").count() == 2 * 4 * 7
+    tiles = both.where("source = 'tiles'")
+    assert rows_of(tiles, "time", "lon", "par") == [(2, 4.975, 70), (2, 5.025, None)]
+
+
+def test_profiles(spark, equator):
+    assert rows_of(QUERIES["grid_profile"](spark, equator)) == [
+        ("climate_monthly_features", 14, 7, 1, 2, 2, 0, 0, 5.0, 5.1),
+        ("coarsen_light_grid", 14, 7, 1, 2, 2, 0, 0, 5.0, 5.1),
+        ("daily_light_integral", 14, 7, 1, 2, 2, 0, 0, 5.0, 5.1),
+        ("land_grid", 14, 7, 1, 2, 2, 0, 0, 5.0, 5.1),
+        ("light_grid", 56, 7, 2, 4, 8, -0.025, 0.025, 4.975, 5.125),
+    ]
+    audit = QUERIES["null_audit"](spark, equator).where("null_count > 0")
+    assert rows_of(audit) == [("DLI_gradient", 2, 2, 14)]
+
+
+def test_figures_of_each_cell(spark, equator):
+    assert rows_of(QUERIES["climate_map_layers"](spark, equator)) == [
+        (0, 5.0, 1545, 0.3, True), (0, 5.1, 1251, 0.2, True),
+    ]
+    west = QUERIES["climate_monthly_features"](spark, equator).where("lon = 5")
+    gradients = [value for _, value in rows_of(west, "time", "Vertical_Moisture_Gradient")]
+    assert gradients == [0.15, 0.15, -0.05, -0.05, -0.05, -0.25, -0.25]
+    statistics = QUERIES["cell_climate_statistics"](spark, equator).where("lon = 5").collect()
+    spread = {"Temp": pstdev(TEMP[0]), "SWVL2": pstdev(MOISTURE[0])}
+    assert {row.variable: row[3:] for row in statistics} == {
+        "Temp": pytest.approx((15, spread["Temp"], spread["Temp"] / 15.000001, 36)),
+        "SoilTemp_L1": pytest.approx((9, 2, 2 / 9.000001, 6)),
+        "SoilTemp_L2": pytest.approx((9, 2, 2 / 9.000001, 6)),
+        "SWVL1": (0.25, 0, 0, 0),
+        "SWVL2": pytest.approx((0.3, spread["SWVL2"], spread["SWVL2"] / 0.300001, 0.4)),
+    }
+
+
+def test_areas_and_their_crops(spark, equator):
+    assert rows_of(QUERIES["area_climate_summary"](spark, equator)) == [
+        (0, 2, 1398, 4.5, 0.25, 14, 1, 1, 2),
+        (1, 1, 1251, 4, 0.2, round(69.5 / 7, 6), 0, 0, 1),
+        (2, 0, None, None, None, None, 0, 0, 0),
+    ]
+    # Per sowing month, the cells that are cold, hot, dry, viable and optimal in it or in the next.
+    cells = {1: (1, 0, 2, 0, 0), 2: (1, 0, 2, 0, 0), 3: (0, 0, 1, 1, 0), 4: (0, 0, 1, 1, 1)}
+    cells |= {5: (0, 1, 1, 0, 0), 6: (0, 1, 1, 0, 0), 12: (1, 0, 1, 0, 0)}
+    assert rows_of(QUERIES["crop_sowing_calendar"](spark, equator)) == [
+        (0, 1, month, 2, 2, *cells.get(month, [0] * 5)) for month in range(1, 13)
+    ]
+    assert rows_of(QUERIES["crop_rejects"](spark, equator)) == [
+        (2, "limn", "Shade", "unknown_light_class"),
+        (2, "tmax", "61", "out_of_range"),
+        (2, "topmn", "NA", "missing"),
+        (2, "topmx", "2,5", "not_a_number"),
+    ]
+
+
+def test_what_gaps_do(spark, with_gaps):
+    assert rows_of(QUERIES["light_valid_mask"](spark, with_gaps)) == [
+        *((0, lon, 7, True, True, True, True) for lon in (5.0, 5.1)),
+        *((0.1, lon, 0, False, False, True, False) for lon in (5.0, 5.1)),
+    ]
+    lines = QUERIES["incomplete_latitudes"](spark, with_gaps)
+    assert rows_of(lines) == [(0, 2, 0, True, 0), (0.1, 1, 1, False, 1)]
+    filled = QUERIES["climate_gradients_backfilled"](spark, with_gaps).where("lat > 0 AND lon = 5")
+    assert rows_of(filled, "time", "Temp_Gradient", "filled_count") == [
+        (1, 4, 3), (2, 4, 0), (4, 0, 3), (5, 0, 0), (6, 16, 0), (7, -23, 0),
+    ]
+    assert rows_of(QUERIES["drought_spells"](spark, with_gaps).where("lat > 0").drop("lat")) == [
+        (5.0, 1, 2, 2, 0.1), *((5.1, month, month, 1, 0.1) for month in (2, 4, 6)),
+    ]
+
+
 def test_growing_windows(spark, equator):
     april, may = datetime(2025, 4, 1), datetime(2025, 5, 1)
     windows = sorted(QUERIES["growing_windows"](spark, equator).collect())
