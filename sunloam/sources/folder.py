@@ -66,28 +66,23 @@ class Folder:
     def files(self, name_pattern: str = "*", reader: DataStreamReader | None = None) -> DataFrame:
         """One row per file below the folder that has bytes: its relative ``path`` and ``content``.
 
-        With a stream ``reader``, the result is a stream of the files as they land.
+        Where tasks can read by range, each also has its ``uri`` and ``length``. A query that
+        doesn't select ``content`` opens no file. With a stream ``reader``, the result is a stream
+        of the files as they land.
         """
         found = (reader or self.spark.read).load(
             self.path, "binaryFile", _FILE, recursiveFileLookup=True, pathGlobFilter=name_pattern
         )
         # Spark applies a filter on this metadata to the listing, so other files are never opened.
-        return found.withColumn("path", self._relative(F.col("_metadata.file_path")))
+        return self._described(found.withColumn("uri", F.col("_metadata.file_path")))
 
     def all_files(self, name_pattern: str = "*") -> DataFrame:
-        """The ``path`` and ``content`` of ``files``, and of empty ones, which Spark only lists.
-
-        Where tasks can read by range, each also has its ``uri`` and ``length``. A query that
-        doesn't select ``content`` opens no file.
-        """
-        uri = F.col("_metadata.file_path").alias("uri")
-        filled = self.files(name_pattern).select("path", uri, "length", "content")
+        """The rows of ``files``, and of empty files, which Spark only lists."""
+        filled = self.files(name_pattern)
         uris = pa.array(filled.inputFiles(), pa.string())
         listed = self.spark.createDataFrame(pa.table({"uri": uris}))
-        named = listed.select(self._relative(F.col("uri")).alias("path"), "uri")
-        empty = named.join(filled.select("path"), "path", "left_anti")
-        both = filled.union(empty.select("path", "uri", F.lit(0), F.lit(b"")))
-        return both if has_range_reads(self.uri) else both.drop("uri", "length")
+        blank = self._described(listed.withColumns({"length": F.lit(0), "content": F.lit(b"")}))
+        return filled.union(blank.join(filled.select("path"), "path", "left_anti"))
 
     def read_json(self, name: str) -> Any:
         """The content of a note, or ``None`` if there is no such note."""
@@ -112,6 +107,10 @@ class Folder:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(f"another writer has published {self.path}/{name}")
 
+    def _described(self, files: DataFrame) -> DataFrame:
+        located = ("uri", "length") if has_range_reads(self.uri) else ()
+        return files.select(self._relative(F.col("uri")).alias("path"), *located, "content")
+
     def _relative(self, uri: Column) -> Column:
         system, path = self._resolve(self.path)
         prefix = system.makeQualified(path).toUri().getPath().rstrip("/")

@@ -19,18 +19,22 @@ from pyspark.sql.types import StructType
 
 from sunloam.functions.coordinates import Box
 from sunloam.functions.dates import Period
+from sunloam.runtime import cores
 from sunloam.sources.byte_ranges import FileOpener, RangeFile
 from sunloam.sources.folder import Folder
 from sunloam.sources.netcdf import RejectedFile
 from sunloam.sources.products import PACKING, GridFile, Product, Share
 from sunloam.sources.tiles import flatten
 
-# A folder whose files can be read by range, or a table of ``path`` and ``content``.
+# A folder whose files can be read by range, or a table with one row per file.
 GridFiles = Folder | DataFrame
 
 # The most values of one variable in a block, and about the most in a batch of blocks.
 BLOCK_VALUES = 2**16
 
+# A file that can be read by range is cut in shares of this size.
+SHARE_BYTES = 1 << 25
+
 BOUNDS = tuple(field.name for field in fields(Box))
 AXIS_LENGTHS = ("time_count", "lat_count", "lon_count")
 
@@ -46,10 +50,9 @@ _STORED_TYPES = {"short": np.int16, "float": np.float32, "double": np.float64}
 
 
 def as_rows(files: GridFiles) -> DataFrame:
-    """One row per file: its ``path``, and either its ``uri`` or its ``content``."""
-    if isinstance(files, Folder):
-        return files.all_files().select("path", "uri")
-    return files.select("path", "content")
+    """One row per file: its ``path``, and either its ``uri`` and ``length`` or its ``content``."""
+    rows = files.all_files() if isinstance(files, Folder) else files
+    return rows.select("path", *(("uri", "length") if "uri" in rows.columns else ("content",)))
 
 
 def inspect_files(files: GridFiles, products: Sequence[Product]) -> DataFrame:
@@ -92,6 +95,10 @@ def packed_blocks(
     Spark can't push a filter into Python, so the box is applied here, before values are copied.
     """
     own = as_rows(files).where(product.matches(F.col("path")))
+    if "uri" in own.columns:
+        shares = F.greatest(F.ceil(F.col("length") / SHARE_BYTES), F.lit(1))
+        share = F.explode(F.sequence(F.lit(0), shares - 1))
+        own = own.withColumns({"share": share, "shares": shares}).repartition(cores(own))
     bounds = {name: F.lit(float(value)) for name, value in asdict(box).items()} if box else {}
     requests = own.withColumns({"box_id": F.lit(0), **bounds})
     return requested_blocks(requests, product, list(product.variables), Period(), block_values)

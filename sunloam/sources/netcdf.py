@@ -53,6 +53,11 @@ class Variable(NamedTuple):
         skipped = sum(span.start * stride for span, stride in zip(spans, self.strides))
         return self._replace(begin=self.begin + skipped, shape=tuple(map(len, spans)))
 
+    def thinned(self, step: int) -> "Variable":
+        """Every ``step``-th place along the first axis."""
+        shape = math.ceil(self.shape[0] / step), *self.shape[1:]
+        return self._replace(shape=shape, strides=(self.strides[0] * step, *self.strides[1:]))
+
     def read(self, file: RangeFile) -> np.ndarray:
         """The stored values. Where they lie far apart, the bytes between them are not read."""
         if not all(self.shape):

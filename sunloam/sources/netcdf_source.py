@@ -1,8 +1,8 @@
 """The Spark data source ``netcdf``: a folder of classic files as one long table.
 
-Planning needs only the folder's listing. Small files share a partition, and a large one is dealt to
-several, each of which reads the byte ranges of its own run of blocks. Bounds on time, latitude and
-longitude are pushed down, so the bytes outside them are never read.
+Small files share a partition, and a large one is dealt to several, each of which reads the byte
+ranges of its own run of blocks. Bounds on time, latitude and longitude are pushed down: the bytes
+outside them are never read, and a large file gets only as many tasks as the rest calls for.
 """
 
 import json
@@ -11,6 +11,7 @@ import posixpath
 import re
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
@@ -39,6 +40,10 @@ _OPENING_BYTES = 1 << 16
 
 _BATCH_ROWS = 1 << 18
 
+# Planning looks into this many large files at once, and at this many times of each.
+_PLANNING_THREADS = 32
+_SAMPLED_STEPS = 32
+
 # Spark refuses a source that two threads register at the same moment.
 _REGISTERING = threading.Lock()
 
@@ -125,7 +130,11 @@ class NetCDFReader(datasource.DataSourceReader):
     def partitions(self) -> list[Splits]:
         if any(self._lows[axis] > self._highs[axis] for axis in self._lows):
             return [Splits([])]
-        sizes = self._file_sizes()
+        opener = FileOpener()
+        sizes = self._file_sizes(opener)
+        large = [path for path, size in sizes.items() if size > self._max_bytes]
+        with ThreadPoolExecutor(_PLANNING_THREADS) as pool:
+            sizes |= zip(large, pool.map(lambda path: self._selected_bytes(opener, path), large))
         per_core = sum(size + _OPENING_BYTES for size in sizes.values()) // self._min_partitions
         target = min(self._max_bytes, max(per_core, _OPENING_BYTES))
         partitions, filled = [Splits([])], 0
@@ -140,22 +149,31 @@ class NetCDFReader(datasource.DataSourceReader):
         return partitions
 
     def read(self, partition: Splits) -> Iterator[pa.RecordBatch]:
-        if not partition.shares:
-            return
-        times, lats, lons = ((self._lows[axis], self._highs[axis]) for axis in self._product.axes)
-        box = None if Box(*lats, *lons) == EVERYWHERE else Box(*lats, *lons)
-        period, opener = Period(*times), FileOpener()
+        opener = FileOpener()
         for path, share in partition.shares:
-            try:
-                file = GridFile(opener.open(child_uri(self._folder, path)), self._product)
-            except RejectedFile:
-                continue
-            for block in file.blocks(box, period, _BATCH_ROWS, share):
-                yield self._rows(path, file, block)
+            if file := self._open(opener, path):
+                for block in file.blocks(*self._selection(), _BATCH_ROWS, share):
+                    yield self._rows(path, file, block)
+
+    def _selection(self) -> tuple[Box | None, Period]:
+        times, lats, lons = ((self._lows[axis], self._highs[axis]) for axis in self._product.axes)
+        box = Box(*lats, *lons)
+        return None if box == EVERYWHERE else box, Period(*times)
+
+    def _open(self, opener: FileOpener, path: str, max_steps: float = math.inf) -> GridFile | None:
+        try:
+            return GridFile(opener.open(child_uri(self._folder, path)), self._product, max_steps)
+        except RejectedFile:
+            return None
+
+    def _selected_bytes(self, opener: FileOpener, path: str) -> int:
+        """An estimate that only sets the number of shares. Every file gets at least one."""
+        file = self._open(opener, path, _SAMPLED_STEPS)
+        return max(file.selected_bytes(*self._selection(), self._columns) if file else 0, 1)
 
-    def _file_sizes(self) -> dict[str, int]:
+    def _file_sizes(self, opener: FileOpener) -> dict[str, int]:
         """The product's files. As in Spark's own listings, hidden names are passed over."""
-        system, root = FileOpener().locate(self._folder)
+        system, root = opener.locate(self._folder)
         root, inner = root.rstrip("/"), posixpath.dirname(self._product.pattern.split("*")[0])
         deeper = "/" in self._product.pattern[len(inner) + 1 :]
         listing = system.get_file_info(FileSelector(f"{root}/{inner}", True, deeper))

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Any, NamedTuple
@@ -69,11 +69,18 @@ class Share(NamedTuple):
 
 
 class GridFile:
-    """A sound file of a product. Opening it reads only its header and axes, or rejects it."""
+    """A sound file of a product. Opening it reads only its header and axes, or rejects it.
 
-    def __init__(self, file: RangeFile, product: Product) -> None:
+    Times that lie in records cost a request each. For an estimate, ``max_steps`` thins them out:
+    the file then seems to have only every ``thinning``-th of its time steps.
+    """
+
+    def __init__(self, file: RangeFile, product: Product, max_steps: float = math.inf) -> None:
         variables = read_variables(file)
         _check_layout(variables, product)
+        self.thinning = max(math.ceil(variables[product.axes[0]].shape[0] / max_steps), 1)
+        for name in (product.axes[0], *set(product.variables.values())):
+            variables[name] = variables[name].thinned(self.thinning)
         times, lats, lons = (variables[name].read(file).astype(float) for name in product.axes)
         units = variables[product.axes[0]].attributes.get("units")
         self.times, self.lats, self.lons = _decode_times(times, units), lats, lons
@@ -84,14 +91,8 @@ class GridFile:
         self, box: Box | None, period: Period, block_values: int, share: Share = Share()
     ) -> Iterator[Block]:
         """A share of the blocks that tile the box and the period, in the order of their bytes."""
-        first, last = np.datetime64(period.first), np.datetime64(period.last)
-        steps = np.flatnonzero((self.times >= first) & (self.times <= last))
-        rows, cols = np.arange(len(self.lats)), np.arange(len(self.lons))
-        if box is not None:
-            rows = rows[(self.lats >= box.lat_min) & (self.lats <= box.lat_max)]
-            cols = cols[(self.lons >= box.lon_min) & (self.lons <= box.lon_max)]
         spans, room = [], block_values
-        for places in (cols, rows, steps):
+        for places in reversed(self._places(box, period)):
             spans.insert(0, _runs(places, room))
             room = max(room // max(len(places), 1), 1)
         counts = list(map(len, spans))
@@ -99,6 +100,11 @@ class GridFile:
         for number in range(start, stop):
             yield Block(*(own[at] for own, at in zip(spans, np.unravel_index(number, counts))))
 
+    def selected_bytes(self, box: Box | None, period: Period, columns: Sequence[str]) -> int:
+        """About how many bytes of the whole file hold these columns in the box and the period."""
+        width = sum(self._measured[column].kind.itemsize for column in columns)
+        return self.thinning * math.prod(map(len, self._places(box, period))) * max(width, 1)
+
     def coordinates(self, block: Block) -> list[np.ndarray]:
         """A block's times, latitudes and longitudes."""
         axes = self.times, self.lats, self.lons
@@ -118,6 +124,14 @@ class GridFile:
             if isinstance(values, np.ndarray) and values.size
         }
 
+    def _places(self, box: Box | None, period: Period) -> list[np.ndarray]:
+        first, last = np.datetime64(period.first), np.datetime64(period.last)
+        rows, cols = np.arange(len(self.lats)), np.arange(len(self.lons))
+        if box is not None:
+            rows = rows[(self.lats >= box.lat_min) & (self.lats <= box.lat_max)]
+            cols = cols[(self.lons >= box.lon_min) & (self.lons <= box.lon_max)]
+        return [np.flatnonzero((self.times >= first) & (self.times <= last)), rows, cols]
+
 
 def _runs(places: np.ndarray, longest: int) -> list[range]:
     """Ascending places as ranges of consecutive ones."""

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from sunloam.runtime import cached
 from sunloam.sources.archive import Archive
 from sunloam.sources.folder import Folder
+from sunloam.sources.grid_files import as_rows
 from sunloam.sources.inputs import Inputs
-from sunloam.sources.schemas import FILES, Schema, conform, ddl
+from sunloam.sources.schemas import Schema, conform, ddl
 from sunloam.sources.versioned import Delivery, VersionedTable
 
 StoreBatch = Callable[[Delivery, DataFrame], None]
@@ -36,8 +37,8 @@ def read_landing(
 def read_downloads(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The files that land in a download folder, as a stream of ``path`` and ``content``."""
-    return Folder(spark, folder).files(reader=_reader(spark, files_per_batch)).select(*FILES)
+    """The files that land in a download folder, as a stream with a row for each."""
+    return as_rows(Folder(spark, folder).files(reader=_reader(spark, files_per_batch)))
 
 
 def replay(

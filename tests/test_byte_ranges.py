@@ -18,7 +18,7 @@ from sunloam import cli
 from sunloam.functions.coordinates import Box
 from sunloam.functions.dates import Period
 from sunloam.jobs import extracts
-from sunloam.queries import deliveries
+from sunloam.queries import deliveries, streams
 from sunloam.sources import grid_files
 from sunloam.sources.byte_ranges import RangeFile
 from sunloam.sources.folder import Folder
@@ -26,7 +26,7 @@ from sunloam.sources.netcdf import RejectedFile
 from sunloam.sources.netcdf_source import scan_netcdf
 from sunloam.sources.products import LAND, LIGHT, GridFile, Share
 from sunloam.sources.tables import read_table
-from tests.compare import assert_same, scanned_rows
+from tests.compare import assert_same, scanned_rows, settings_of
 from tests.samples import light_variables, netcdf_file, write_downloads
 
 DESCRIBED = """
@@ -123,6 +123,16 @@ class TestDataSource:
         per_task = rows.groupBy(F.spark_partition_id()).count().collect()
         assert [size for _, size in per_task] == [500 * 500] * 6
 
+        corner = F.expr("lat < 1 AND lon < 1")
+        few = scan_netcdf(Folder(spark, str(tmp_path)), LIGHT, corner, max_partition_bytes=400_000)
+        assert (few.rdd.getNumPartitions(), few.count()) == (1, 6 * 20 * 20)
+
+    def test_a_stream_reads_no_file_whole(self, spark, folder, monkeypatch):
+        monkeypatch.setattr(grid_files, "SHARE_BYTES", 10_000)
+        with settings_of(spark, {"spark.sql.sources.binaryFile.maxLength": "100"}):
+            curve = streams.stream_light_files_dli(spark, folder.path)
+        assert curve.agg(F.sum("value_count"), F.max("file_count")).first() == (24_000 - 1, 1)
+
     @pytest.mark.parametrize(
         ("condition", "rows_read"),
         [
@@ -166,6 +176,9 @@ def test_a_slice_is_cut_from_a_file_of_five_gigabytes(spark, tmp_path):
     last_day = Period(datetime(2025, 1, 1) + timedelta(records - 1))
     (row,) = deliveries.area_file_extracts(spark, str(tmp_path), None, last_day, ["par"]).collect()
     assert row[3:] == (4, 1, 4, 4, 100.0, 121.0, 105.25)
+    corner = F.expr("lat > 49.92 AND lon > 49.92")
+    one_pixel = scan_netcdf(Folder(spark, str(tmp_path)), LIGHT, corner)
+    assert one_pixel.agg(F.count("*"), F.max_by("par", "time")).first() == (records, 121.0)
 
 
 class TestExtracts:
