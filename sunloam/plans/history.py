@@ -14,7 +14,8 @@ from sunloam.functions.columns import named
 from sunloam.functions.coordinates import tenths_half_up
 from sunloam.functions.dates import microseconds
 from sunloam.operators.intervals import totals_at
-from sunloam.operators.lookup import salted_join
+from sunloam.operators.lookup import MAX_BROADCAST_KEYS, salted_join
+from sunloam.runtime import checkpoint
 from sunloam.sources.schemas import LAND_VARIABLES
 
 HISTORY_HOURS = 720
@@ -39,10 +40,10 @@ def weather_history(
     for name in ("t2m", "swvl2"):
         parts[f"{name}_min"], parts[f"{name}_sum"] = (F.min, F.col(name)), (F.sum, F.col(name))
         parts[f"{name}_count"] = F.sum, F.isnotnull(name).cast("int")
-    versions = _in_force(deliveries, hours)
-    intervals = versions.withColumns({name: value for name, (_, value) in parts.items()})
     moment = microseconds(F.col("observed_at")).alias("moment")
     rated = trials.select("trial_id", *named(_cell("lat", "lon")), moment)
+    versions = _in_force(_of_visited_cells(deliveries, rated), hours)
+    intervals = versions.withColumns({name: value for name, (_, value) in parts.items()})
     known = totals_at(rated, intervals, _CELL, {name: total for name, (total, _) in parts.items()})
     joined = salted_join(rated.distinct(), known, [*_CELL, "moment"], ["trial_id"], "left", rated)
     return joined.select("trial_id", *named({
@@ -56,6 +57,15 @@ def weather_history(
     }))
 
 
+def _of_visited_cells(deliveries: DataFrame, trials: DataFrame) -> DataFrame:
+    """The readings with their cell. If few cells have trials, the others go before any shuffle."""
+    placed = deliveries.withColumns(_cell("latitude", "longitude"))
+    visited = checkpoint(trials.select(*_CELL).distinct())
+    if visited.count() > MAX_BROADCAST_KEYS:
+        return placed
+    return placed.join(F.broadcast(visited), list(_CELL), "left_semi")
+
+
 def _in_force(deliveries: DataFrame, hours: int) -> DataFrame:
     """Add the ``first`` and ``last`` moment at which a version counts. A tie's loser has none."""
     versions = Window.partitionBy(*_CELL, "valid_time", "number")
@@ -65,7 +75,6 @@ def _in_force(deliveries: DataFrame, hours: int) -> DataFrame:
     return (
         deliveries.dropna(subset=["valid_time", "received_at"])
         .fillna(0, "number")
-        .withColumns(_cell("latitude", "longitude"))
         .withColumn("first", F.greatest(valid, received))
         .withColumn("last", F.least(expired, microseconds(revised)) - 1)
     )

@@ -55,6 +55,7 @@ class FeatureStore:
         changed = {name: value for name, value in inherited if spark.conf.isModifiable(name)}
         for name, value in (changed | _SETTINGS).items():
             self._spark.conf.set(name, value)
+        self._spark.catalog.setCurrentDatabase(spark.catalog.currentDatabase())
         home = Folder(spark, folder)
         if not home.has(_STORE_NOTE):
             default = int(spark.conf.get("spark.sql.shuffle.partitions"))
