@@ -15,6 +15,7 @@ from sunloam.sources.archive import Archive
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.products import LAND, LIGHT
 from sunloam.sources.schemas import LAND_DELIVERIES, LIGHT_GRID, LIGHT_TILES, MEASUREMENTS
+from sunloam.sources.sheet_parts import record_index
 from sunloam.sources.tables import write_clustered
 from sunloam.sources.tiles import tile_pixels
 from sunloam.sources.versioned import VersionedTable
@@ -103,6 +104,11 @@ def crop_csv_ingest(spark: SparkSession, folder: str, output: str | None = None)
     return ingest.ingest_crop_sheets(files, output_folder(spark, output))
 
 
+def crop_sheet_index(spark: SparkSession, folder: str, span_bytes: int = 4096) -> DataFrame:
+    """The byte spans of every sheet's records, by which to open a record from its number."""
+    return record_index(Inputs(spark, folder).crop_files(), span_bytes)
+
+
 def crop_features_from_csv(
     spark: SparkSession, folder: str, output: str | None = None
 ) -> DataFrame:

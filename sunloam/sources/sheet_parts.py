@@ -41,18 +41,37 @@ def sheet_parts(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     marks its first. Files have a ``content``; those that also have a ``uri`` and a ``length`` may
     be of any size, since only their ranges are read.
     """
-    length = F.col("length") if "uri" in files.columns else F.zeroifnull(F.length("content"))
     alone = F.lit(0).cast("long").alias("records_before"), F.lit(True).alias("is_first")
-    small = files.where(length <= range_bytes).select("path", "content", *alone)
-    large = files.where(length > range_bytes)
-    total_bytes = large.agg(F.sum(length)).first()[0]
-    if total_bytes is None:
+    small = files.where(_length(files) <= range_bytes).select("path", "content", *alone)
+    large = files.where(_length(files) > range_bytes)
+    if not (tasks := _tasks_for(large)):
         return small
-    tasks = max(cores(files), math.ceil(total_bytes / _TASK_BYTES))
     cuts = checkpoint(_scan(_summaries(_line_ranges(large, range_bytes, tasks))))
     return small.unionByName(_parts(large, cuts, tasks).select(*small.columns))
 
 
+def record_index(files: DataFrame, range_bytes: int) -> DataFrame:
+    """Where each file's records lie: spans of about ``range_bytes`` that hold only whole records.
+
+    A span runs from the byte ``start`` to before ``end``, and holds ``record_count`` records from
+    ``first_record_no`` on. The header is record 0, and a file without any record has no span.
+    """
+    ranges = _line_ranges(files, range_bytes, _tasks_for(files) or 1)
+    first = F.when(F.col("is_first"), 0).otherwise(F.col("records_before") + 1)
+    spans = _scan(_summaries(ranges)).withColumn("first_record_no", first)
+    return spans.select("path", "first_record_no", "record_count", "start", "end")
+
+
+def _length(files: DataFrame) -> Column:
+    return F.col("length") if "uri" in files.columns else F.zeroifnull(F.length("content"))
+
+
+def _tasks_for(files: DataFrame) -> int:
+    """How many tasks should share the files; none if they have no bytes."""
+    total_bytes = files.agg(F.sum(_length(files))).first()[0]
+    return max(cores(files), math.ceil(total_bytes / _TASK_BYTES)) if total_bytes else 0
+
+
 def _line_ranges(files: DataFrame, range_bytes: int, tasks: int) -> DataFrame:
     """Each file's ``text`` in numbered ranges that end with a line, dealt to all tasks."""
     if "uri" not in files.columns:
@@ -117,11 +136,12 @@ def _scan(summaries: DataFrame) -> DataFrame:
             "header_end": F.min(offset + F.col("entered.first_end")).over(whole),
             "end": F.sum("size").over(whole),
             "is_first": begun == 0,
+            "record_count": F.col("entered.begin").cast("long"),
             "records_before": F.greatest(begun - 1, F.lit(0)),
         })
-        .where(F.col("entered.begin") > 0)
+        .where(F.col("record_count") > 0)
         .withColumn("end", F.coalesce(F.lead("start").over(in_order), "end"))
-        .select("path", "start", "end", "header_end", "records_before", "is_first")
+        .select("path", "start", "end", "header_end", "records_before", "record_count", "is_first")
     )
 
 

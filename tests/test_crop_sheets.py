@@ -20,6 +20,7 @@ from sunloam.sources.catalogue import CATALOGUE_COLUMNS, NUMBER_COLUMNS
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.sheet_parts import RANGE_BYTES, sheet_parts
 from tests.compare import assert_same, settings_of, stated
+from tests.samples import write_downloads
 
 FILES = "path string, content binary"
 HEADER = "topmn,topmx,tmin,tmax"
@@ -148,6 +149,21 @@ def test_records_and_their_numbers_dont_depend_on_ranges(
     assert sorted(map(repr, in_ranges)) == sorted(map(repr, whole))
 
 
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_the_index_leads_to_every_record(spark, small_tables, tmp_path, in_folder):
+    def records(content):
+        return list(filter(None, csv.reader(io.StringIO(content.decode("latin-1"), newline=""))))
+
+    folder = write_downloads(small_tables, tmp_path) if in_folder else small_tables
+    spans = sorted(deliveries.crop_sheet_index(spark, folder, 500).collect())
+    for path, content in delivered(small_tables):
+        found = []
+        for _, first, count, start, end in (span for span in spans if span.path == path):
+            assert (first, count) == (len(found), len(records(content[start:end])))
+            found += records(content[start:end])
+        assert found == records(content)
+
+
 def test_one_large_sheet_is_split_by_many_tasks_and_never_read_whole(spark, tmp_path):
     written = io.StringIO(newline="")
     records = ([number, 2, 3, 4, f'{number}\n1,2,"3",4\n' * 300] for number in range(2500))
