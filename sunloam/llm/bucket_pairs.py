@@ -14,11 +14,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sunloam.llm.arrays import Ragged, bounds_of
-from sunloam.llm.frames import chunks, staged, staged_and_counted, summary
+from sunloam.llm.frames import chunks, kernel_column, staged, staged_and_counted, summary
 
 # A bucket is crowded if it takes more comparisons than the square of this.
 CROWD = 2048
@@ -32,6 +32,8 @@ _WORDS_AT_ONCE = 1 << 20
 # Those outside a bucket's largest group ask, and all its members are asked.
 _ASKS, _ASKED_OUTSIDER, _ASKED_INSIDER = range(3)
 
+Numbers = Column | np.ndarray
+
 
 def parity_maps(sets: Ragged) -> Ragged:
     """Each set's map as 64-bit words: a power of two of them, with two bits or more per item."""
@@ -43,6 +45,24 @@ def parity_maps(sets: Ragged) -> Ragged:
     return Ragged(maps, bounds)
 
 
+def plausible(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The ``left`` and ``right`` nodes whose ``size`` and ``parity`` map allow a link."""
+
+    def bits_apart(one: bytes, other: bytes) -> int:
+        both, width = np.frombuffer(one + other, np.uint8), min(len(one), len(other))
+        return np.bitwise_count(_folded(both[None], width)).sum()
+
+    def kernel(*maps: pa.Array) -> pa.Array:
+        return pa.array(map(bits_apart, *(side.to_pylist() for side in maps)), pa.int64())
+
+    for side in ("right", "left"):
+        own = members.select("node", "size", "parity").toDF(side, f"{side}_size", f"{side}_parity")
+        pairs = pairs.join(own, side)
+    apart = kernel_column(lambda: kernel, "long", F.col("left_parity"), F.col("right_parity"))
+    close = _is_close(apart, F.col("left_size") + F.col("right_size"), percent)
+    return pairs.where(close).select("left", "right")
+
+
 def pairs_across_groups(
     seats: DataFrame, members: DataFrame, percent: int, crowd: int = CROWD, tile: int = TILE
 ) -> DataFrame:
@@ -140,7 +160,7 @@ def _close_pairs(cell: list[tuple], percent: int) -> Iterator[tuple[np.ndarray,
             some = slice(start, start + step)
             apart = np.bitwise_count(ours[some, None] ^ theirs).sum(axis=2, dtype=np.int64)
             apart = np.maximum(apart, np.abs(sizes[some, None] - their_sizes))
-            close = (100 + percent) * apart <= (100 - percent) * (sizes[some, None] + their_sizes)
+            close = _is_close(apart, sizes[some, None] + their_sizes, percent)
             row, col = np.nonzero(close & (groups[some, None] != their_groups))
             pairs = np.stack([nodes[some][row], their_nodes[col]])
             pairs = pairs[:, (roles[col] == _ASKED_INSIDER) | (pairs[0] < pairs[1])]
@@ -148,6 +168,11 @@ def _close_pairs(cell: list[tuple], percent: int) -> Iterator[tuple[np.ndarray,
                 yield pairs.min(axis=0), pairs.max(axis=0)
 
 
+def _is_close(apart: Numbers, both_sizes: Numbers, percent: int) -> Numbers:
+    """Whether two sets are similar if they differ in ``apart`` items."""
+    return (100 + percent) * apart <= (100 - percent) * both_sizes
+
+
 def _arrays(rows: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
     maps = np.frombuffer(b"".join(row[-1] for row in rows), np.uint64).reshape(len(rows), -1)
     return np.array([row[:-1] for row in rows], np.int64).T, maps

@@ -19,8 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sunloam.functions.columns import quoted
-from sunloam.llm.arrays import Ragged
-from sunloam.llm.bucket_pairs import CROWD, pairs_across_groups, parity_maps
+from sunloam.llm.bucket_pairs import CROWD, pairs_across_groups, parity_maps, plausible
 from sunloam.llm.components import connected_components, with_root
 from sunloam.llm.frames import (
     ROW_KEY,
@@ -134,7 +133,8 @@ def _members(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     followers = _followers(seats, seated)
     with_leaders = followers.select("leader", "node").distinct().toDF("left", "right")
-    roots = connected_components(_confirmed(with_leaders, sets, similarity))
+    likely = plausible(with_leaders, sets, similarity.percent)
+    roots = connected_components(_confirmed(likely, sets, similarity))
     divided = staged(_in_divided_buckets(with_root(followers, roots, "node", "group")))
     unsettled = staged(sets.join(summary(divided.select("node", "group").distinct()), "node"))
     further = _further_pairs(divided, unsettled, firsts, similarity)
@@ -159,13 +159,15 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shingles of each ``node``, as ``items``."""
+    """The shingles of each ``node`` as ``items``, with their ``size`` and ``parity`` map."""
 
     def shingle(batch: pa.Array) -> pa.Array:
-        return shingle_sets(batch, similarity.shingle_words).lists()
+        sets = shingle_sets(batch, similarity.shingle_words)
+        return struct_of(items=sets.lists(), size=sets.lengths, parity=parity_maps(sets).binaries())
 
-    items = kernel_column(lambda: shingle, "array<long>", F.col("text"))
-    return texts.select("node", "text").distinct().select("node", items.alias("items"))
+    result = "items array<long>, size long, parity binary"
+    shingled = kernel_column(lambda: shingle, result, F.col("text"))
+    return with_fields(texts.select("node", "text").distinct(), shingled).drop("text")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
@@ -191,13 +193,9 @@ def _in_divided_buckets(seats: DataFrame) -> DataFrame:
 def _further_pairs(
     seats: DataFrame, sets: DataFrame, sketches: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    def map_parities(items: pa.Array) -> pa.Array:
-        return parity_maps(Ragged.of_lists(items)).binaries()
-
-    parity = kernel_column(lambda: map_parities, "binary", F.col("items"))
     members = staged(
         sets.join(summary(possible_partners(sets, similarity.percent)), "node")
-        .select("node", F.size("items").alias("size"), parity.alias("parity"))
+        .select("node", "size", "parity")
         .join(sketches.select("node", "buckets"), "node")
     )
     taken = seats.join(members, "node", "left_semi")

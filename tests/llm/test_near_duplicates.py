@@ -183,7 +183,7 @@ def test_few_pairs_of_templated_texts_reach_the_full_check(spark, monkeypatch, t
         found = queries.near_duplicate_groups(spark, str(tmp_path))
     components = dict(found.select("doc_id", "component_id").collect())
     assert components == {doc_id: min(group) for doc_id, group in groups.items()}
-    assert checked[0] < 40 * len(texts) and checked[1] < 200
+    assert sum(checked) < 3 * len(links)
 
 
 def test_the_query_equals_its_statement(spark, tables, stated):
