@@ -58,9 +58,8 @@ class Folder:
 
     def fingerprint(self) -> str:
         """A value that changes when a file below the folder is added, removed or rewritten."""
-        count, digest = self.files().agg(
-            F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        ).first()
+        each = F.xxhash64(self._relative(F.col("uri")), "length", "modificationTime")
+        count, digest = self._listing().agg(F.count("*"), F.bit_xor(each)).first()
         return f"{count} files, digest {digest}"
 
     def files(self, name_pattern: str = "*", reader: DataStreamReader | None = None) -> DataFrame:
@@ -70,11 +69,7 @@ class Folder:
         doesn't select ``content`` opens no file. With a stream ``reader``, the result is a stream
         of the files as they land.
         """
-        found = (reader or self.spark.read).load(
-            self.path, "binaryFile", _FILE, recursiveFileLookup=True, pathGlobFilter=name_pattern
-        )
-        # Spark applies a filter on this metadata to the listing, so other files are never opened.
-        return self._described(found.withColumn("uri", F.col("_metadata.file_path")))
+        return self._described(self._listing(name_pattern, reader))
 
     def all_files(self, name_pattern: str = "*") -> DataFrame:
         """The rows of ``files``, and of empty files, which Spark only lists."""
@@ -107,6 +102,13 @@ class Folder:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(f"another writer has published {self.path}/{name}")
 
+    def _listing(self, pattern: str = "*", reader: DataStreamReader | None = None) -> DataFrame:
+        found = (reader or self.spark.read).load(
+            self.path, "binaryFile", _FILE, recursiveFileLookup=True, pathGlobFilter=pattern
+        )
+        # Spark applies a filter on this metadata to the listing, so other files are never opened.
+        return found.withColumn("uri", F.col("_metadata.file_path"))
+
     def _described(self, files: DataFrame) -> DataFrame:
         located = ("uri", "length") if has_range_reads(self.uri) else ()
         return files.select(self._relative(F.col("uri")).alias("path"), *located, "content")

@@ -9,6 +9,7 @@ from sunloam.jobs import features
 from sunloam.jobs.yearly import SOLAR_FIGURES
 from sunloam.queries import combined
 from sunloam.sources.schemas import CLIMATE_CELL_FIGURES
+from sunloam.sources.tables import read_table
 from tests.compare import assert_same, stated
 
 STATEMENTS = {
@@ -67,7 +68,8 @@ def test_the_figures_are_those_of_the_tables(built, alone):
 
 def test_building_one_year_again_leaves_the_other(spark, awkward_tables, tmp_path):
     def files(year):
-        return sorted(tmp_path.glob(f"years/{year}/*/part-*"))
+        tables = (read_table(spark, str(path)) for path in tmp_path.glob(f"years/{year}/*"))
+        return sorted(file for table in tables for file in table.inputFiles())
 
     combined.yearly_feature_tables(spark, awkward_tables, str(tmp_path), HOME_BOX)
     before = files(2024), files(2025)
