@@ -4,6 +4,7 @@ The merged stripes of ``stripes.py`` already hold a term's counts in all sources
 they give its share of every distance at once, and sources are never joined with each other.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +18,8 @@ from sunloam.llm.stripes import EVERY_DOCUMENT, MAX_CELLS, term_stripes
 
 PAIR, TERM = "pair", "term"
 
-# A language's stripes are compared in shards of about this many terms times sources.
-SHARD_CELLS = 1 << 20
+# A language's stripes are compared in shards of about this many terms.
+SHARD_TERMS = 1024
 
 _FINDINGS = "lang string, source string, part string, item string, value long"
 
@@ -55,7 +56,7 @@ def audit_sources(
     lang_column: str = "lang",
     source_column: str = "source",
     max_cells: int = MAX_CELLS,
-    shard_cells: int = SHARD_CELLS,
+    shard_terms: int = SHARD_TERMS,
 ) -> DataFrame:
     """A ranked report on every ``lang`` and ``source``: ``part``, ``item``, ``value`` and ``rank``.
 
@@ -71,7 +72,7 @@ def audit_sources(
     named = {"lang": lang_column, "source": source_column, "text": text_column}
     texts = docs.select(*(text_of(column).alias(name) for name, column in named.items()))
     stripes = staged(term_stripes(texts, audit.min_documents, max_cells))
-    findings = _compare_shards(stripes, audit, shard_cells)
+    findings = _compare_shards(stripes, audit, shard_terms)
     in_order = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
     return (
         findings.groupBy("lang", "source", "part", "item")
@@ -81,14 +82,12 @@ def audit_sources(
     )
 
 
-def _compare_shards(stripes: DataFrame, audit: Audit, shard_cells: int) -> DataFrame:
+def _compare_shards(stripes: DataFrame, audit: Audit, shard_terms: int) -> DataFrame:
     """Each shard's part of every distance, and its best terms for every source."""
     is_term = F.col("term") != EVERY_DOCUMENT
-    n_shards = F.ceil(F.count("*") * F.max(F.size("sources")) / shard_cells)
+    n_terms, n_shards = F.count_if(is_term), F.ceil(F.count("*") / shard_terms)
     languages = summary(
-        stripes.groupBy("lang").agg(
-            F.count_if(is_term).alias("n_terms"), F.least(n_shards, F.count("*")).alias("n_shards")
-        )
+        stripes.groupBy("lang").agg(n_terms.alias("n_terms"), n_shards.alias("n_shards"))
     )
     shards = (
         stripes.where(is_term)
@@ -101,47 +100,38 @@ def _compare_shards(stripes: DataFrame, audit: Audit, shard_cells: int) -> DataF
         .groupBy("lang", F.col("sources").alias("source"))
         .agg(F.sum(F.when(is_term, F.col("counts")).otherwise(0)).alias("total"))
         .join(languages, "lang")
-        .select(
-            F.col("lang").alias("language"),
-            F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("copy"),
-            "source",
-            "total",
-            "n_terms",
-        )
+        .withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
+        .drop("n_shards")
     )
 
-    def compare(shard: pa.Table, sources: pa.Table) -> pa.Table:
-        return _findings(shard.sort_by("term"), sources, audit)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, is_stripe = pa.Table.from_batches(batches), pc.field("term").is_valid()
+        yield from _findings(rows.filter(is_stripe).sort_by("term"), rows.filter(~is_stripe), audit)
 
-    together = shards.groupBy("lang", "shard").cogroup(totals.groupBy("language", "copy"))
-    return together.applyInArrow(compare, _FINDINGS)
+    together = shards.unionByName(totals, allowMissingColumns=True)
+    return together.groupBy("lang", "shard").applyInArrow(compare, _FINDINGS)
 
 
-def _findings(shard: pa.Table, sources: pa.Table, audit: Audit) -> pa.Table:
+def _findings(shard: pa.Table, sources: pa.Table, audit: Audit) -> Iterator[pa.RecordBatch]:
+    """The findings of one source at a time, so a task never holds those of all pairs."""
     names, totals = sources["source"].combine_chunks(), sources["total"].to_numpy()
-    n_terms, listed = sources["n_terms"][0].as_py(), shard["sources"].combine_chunks()
-    counts = np.zeros((len(names), len(shard)), np.int64)
+    terms, listed = shard["term"].combine_chunks(), shard["sources"].combine_chunks()
+    counts, n_terms = np.zeros((len(names), len(terms)), np.int64), sources["n_terms"][0].as_py()
     places = pc.index_in(listed.flatten(), names), listed.value_parent_indices()
     counts[tuple(map(np.asarray, places))] = shard["counts"].combine_chunks().flatten()
     shares = audit.shares(counts, totals[:, None], n_terms)
-
-    def rows(part: str, source: np.ndarray, item: pa.Array, value: np.ndarray) -> pa.Table:
-        return pa.table({
-            "lang": pa.repeat(sources["language"][0], len(source)),
-            "source": names.take(source),
-            "part": pa.repeat(pa.scalar(part, names.type), len(source)),
-            "item": item,
-            "value": value,
+    overall = audit.shares(counts.sum(axis=0), totals.sum(), n_terms)
+    for number, own in enumerate(shares):
+        others = np.delete(np.arange(len(names)), number)
+        distances = np.abs(shares - own).sum(axis=1)
+        excess = (own - overall) * (counts[number] > 0)
+        # The terms are in order, so a stable sort breaks ties as the report does.
+        best = np.argsort(-excess, kind="stable")[: min(audit.top_terms, np.sum(excess > 0))]
+        parts = [PAIR] * len(others) + [TERM] * len(best)
+        yield pa.record_batch({
+            "lang": pa.repeat(sources["lang"][0], len(parts)),
+            "source": pa.repeat(names[number], len(parts)),
+            "part": pa.array(parts, names.type),
+            "item": pa.concat_arrays([names.take(others), terms.take(best)]),
+            "value": np.append(distances[others], excess[best]),
         })
-
-    distances = np.array([np.abs(shares - own).sum(axis=1) for own in shares])
-    one, other = np.nonzero(~np.eye(len(names), dtype=bool))
-    pairs = rows(PAIR, one, names.take(other), distances[one, other])
-
-    excess = (shares - audit.shares(counts.sum(axis=0), totals.sum(), n_terms)) * (counts > 0)
-    # The terms are in order, so a stable sort breaks ties as the report does.
-    best = np.argsort(-excess, axis=1, kind="stable")[:, : audit.top_terms]
-    owner, place = np.nonzero(np.take_along_axis(excess, best, axis=1) > 0)
-    term = best[owner, place]
-    terms = rows(TERM, owner, shard["term"].combine_chunks().take(term), excess[owner, term])
-    return pa.concat_tables([pairs, terms])

@@ -58,11 +58,11 @@ def corpus():
     ]
 
 
-@pytest.mark.parametrize(("max_cells", "shard_cells"), [(1 << 21, 1 << 20), (1, 100), (300, 1)])
-def test_the_report_equals_plain_counting(spark, cluttered, max_cells, shard_cells):
+@pytest.mark.parametrize(("max_cells", "shard_terms"), [(1 << 21, 1024), (1, 20), (300, 1)])
+def test_the_report_equals_plain_counting(spark, cluttered, max_cells, shard_terms):
     docs = cluttered(corpus(), SOURCED).withColumnsRenamed({"rule": "term", "host": "value"})
     with settings_of(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
-        report = audit_sources(docs, FEW, max_cells=max_cells, shard_cells=shard_cells).collect()
+        report = audit_sources(docs, FEW, max_cells=max_cells, shard_terms=shard_terms).collect()
     assert sorted(report) == plain_report(corpus(), FEW)
     assert ("rare", "a", "pair", "b", 0, 1) in report
 
