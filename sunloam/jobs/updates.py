@@ -35,28 +35,29 @@ def merge_arrivals(
     archive: Archive,
     before: datetime | None = None,
     traced: bool = False,
+    afresh: bool = False,
 ) -> None:
     """Merge, as one delivery, the archive's rows that the table has not taken in yet.
 
     With ``before``, only those received earlier are merged. The delivery's note records up to where
     each file has been taken in, so a stopped or repeated run skips and repeats nothing. With
-    ``traced``, ``merge`` also gets each row's ``file``.
+    ``traced``, ``merge`` also gets each row's ``file``. With ``afresh``, all that came before goes.
     """
-    known, limit = table.sources(), before or datetime.max
+    known, limit = {} if afresh else table.sources(), before or datetime.max
     read = archive.traced_rows if traced else archive.rows
     pending = defaultdict(list)
     for file in archive.files:
         since = datetime.fromisoformat(known[file]["before"]) if file in known else datetime.min
         if since < limit:
             pending[since].append(file)
-    if table.deliveries() and not pending:
+    if table.deliveries() and not pending and not afresh:
         return
     rows, sources = read(pending[datetime.min]), {}
     for since, files in pending.items():
         if since > datetime.min:
             rows = rows.union(read(files).where(~received_before(since)))
         sources |= {file: {**known.get(file, {}), "before": limit.isoformat()} for file in files}
-    delivery = Delivery(f"arrivals {len(table.deliveries()) + 1}", sources)
+    delivery = Delivery(f"arrivals {len(table.deliveries()) + 1}", sources, afresh)
     merge(table, delivery, rows.where(received_before(before)) if before else rows)
 
 
@@ -83,6 +84,16 @@ def merge_land_readings(table: VersionedTable, delivery: Delivery, readings: Dat
     table.append(delivery, dated, [MONTH])
 
 
+def upsert_land_readings(table: VersionedTable, archive: Archive, before: datetime | None) -> None:
+    """Merge the archive's new readings.
+
+    A file that was corrected in place may not outrank its old rows, so the table is then rebuilt.
+    That is left undone if files have also expired, whose readings only the table still has.
+    """
+    afresh = archive.only_rewrote(table.sources())
+    merge_arrivals(table, merge_land_readings, archive, before, afresh=afresh)
+
+
 def read_land_readings(table: VersionedTable) -> DataFrame:
     """The latest stored version of every reading."""
     return latest_readings(table.read())
@@ -114,8 +125,8 @@ def current_light(pixels: DataFrame, light_tiles: DataFrame) -> DataFrame:
 
 def merge_light_grid(table: VersionedTable, grid: Archive) -> None:
     """Lay the plain light grid under any stored tiles; and again whenever its files change."""
-    sources, deliveries = {"light grid": sorted(grid.files)}, table.deliveries()
-    if table.sources().get("light grid") != sources["light grid"]:
+    sources, deliveries = table.sources() | {"light grid": sorted(grid.files)}, table.deliveries()
+    if sources != table.sources():
         rows = averaged_light(grid.rows(grid.files))
         if deliveries:
             rows = latest_light(rows.union(table.read().where(F.isnotnull("tile_id"))))

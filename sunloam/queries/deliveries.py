@@ -208,5 +208,5 @@ def _current_readings(inputs: Inputs, output: str, *limits: datetime | None) ->
     table = VersionedTable(inputs.spark, f"{output}/current_readings")
     readings = Archive(inputs, "land_grid", LAND_DELIVERIES)
     for before in limits:
-        updates.merge_arrivals(table, updates.merge_land_readings, readings, before)
+        updates.upsert_land_readings(table, readings, before)
     return table

@@ -41,6 +41,11 @@ class Archive:
     def files(self) -> set[str]:
         return set(self._files)
 
+    def only_rewrote(self, known: Collection[str]) -> bool:
+        """Whether some ``known`` files are gone, but each left a new version at its path."""
+        gone = {self.path_of(file) for file in known if file not in self._files}
+        return bool(gone) and gone <= set(map(self.path_of, self._files))
+
     def rows(self, files: Collection[str]) -> DataFrame:
         """The checked rows of some of the files."""
         return conform(self._scan(files), self.schema, self.path)

@@ -74,13 +74,17 @@ def scan_netcdf(
         columns=json.dumps(list(product.variables if columns is None else columns)),
         max_partition_bytes=max_partition_bytes,
         min_partitions=spark.sparkContext.defaultParallelism,
+        filters_are_fixed=True,
     )
     # Spark moves no filter past one that it takes to depend on the task.
     return (rows if where is None else rows.where(where)).where(F.spark_partition_id() >= 0)
 
 
 class NetCDFSource(datasource.DataSource):
-    """The source behind ``scan_netcdf``, which sets its options."""
+    """The source behind ``scan_netcdf``, which sets its options.
+
+    It heeds pushed filters only if ``filters_are_fixed`` vouches that they are always the same.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -108,12 +112,13 @@ class NetCDFReader(datasource.DataSourceReader):
         self._columns = json.loads(options["columns"])
         self._max_bytes = int(options["max_partition_bytes"])
         self._min_partitions = int(options["min_partitions"])
+        self._heeds_filters = options.get("filters_are_fixed") == "true"
         self._lows = dict(zip(self._product.axes, (datetime.min, -math.inf, -math.inf)))
         self._highs = dict(zip(self._product.axes, (datetime.max, math.inf, math.inf)))
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
         """Narrow the inclusive bounds of the axes. Spark still applies every filter exactly."""
-        for one in filters:
+        for one in filters if self._heeds_filters else ():
             axis = getattr(one, "attribute", ("",))[0]
             if axis not in self._lows or not hasattr(one, "value"):
                 continue

@@ -20,7 +20,7 @@ from sunloam.sources.folder import Folder
 class Delivery:
     """A delivery's name, and what to remember about its ``sources`` in the same note as its rows.
 
-    One that ``starts_afresh`` takes the place of all rows before it.
+    One that ``starts_afresh`` takes the place of everything before it.
     """
 
     name: str
@@ -81,7 +81,7 @@ class VersionedTable:
             if "folder" not in note:
                 raise FileExistsError(f"{self.path} has an older layout: rebuild it elsewhere")
             if note["starts_afresh"]:
-                self._folders.clear()
+                self._folders, self._sources = [], {}
             self._folders.append(note["folder"])
             self._deliveries.append(note["name"])
             self._sources |= note["sources"]

@@ -132,6 +132,15 @@ def test_means_follow_corrected_extended_and_compacted_files(spark, small_tables
     assert_current(one=pq.read_table(archive), other=readings[:0])
 
 
+def test_a_file_corrected_in_place_replaces_its_readings(spark, small_tables, tmp_path):
+    readings = pq.read_table(f"{small_tables}/land_grid.parquet")
+    place = readings.column_names.index("t2m")
+    for rows in (readings, readings.set_column(place, "t2m", pc.add(readings["t2m"], -1.5))[9:]):
+        pq.write_table(rows, tmp_path / "land_grid.parquet")
+        latest = deliveries.land_grid_upsert(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_same(latest, stated("land_grid_upsert", land_grid=rows))
+
+
 def test_one_days_delivery_writes_only_its_own_rows(spark, small_tables, tmp_path):
     def stored_rows():
         deliveries.land_grid_upsert(spark, archive.folder, f"{tmp_path}/output")
