@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from itertools import product
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,13 @@ from sunloam.operators.axes import MAX_AXIS_VALUES_SETTING
 from sunloam.plans.matrix import ALIGNED, shifted_in
 from sunloam.queries import combined, crops, deliveries, land, learning, light, streams
 from sunloam.runtime import start_session
+from sunloam.sources.discovery import open_grid
 from sunloam.sources.feature_store import RefusedTableError
+from sunloam.sources.folder import Folder
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.products import LAND, LIGHT, Product
 from sunloam.sources.schemas import MEASUREMENTS, SchemaError
-from sunloam.sources.tables import read_table, table_folder
+from sunloam.sources.tables import read_table, table_folder, write_clustered
 from sunloam.streaming.landing import ForeignCheckpointError
 
 # The faults that are a matter of the inputs or folders given, and are reported in one line.
@@ -79,6 +82,11 @@ def _extract(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return extracts.describe(stored)
 
 
+def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    choice = options.files, options.variables, options.box, Period(options.first, options.last)
+    return write_clustered(open_grid(Folder(spark, options.input), *choice), options.output)
+
+
 def _attach(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     monthly, per_cell = (
         {f"{kind}_{number}": read_table(spark, path) for number, path in enumerate(paths, 1)}
@@ -146,12 +154,16 @@ def _parser() -> argparse.ArgumentParser:
     for one in (ingesting, cutting):
         one.add_argument("--light-files", default=LIGHT.pattern, help="default: %(default)s")
         one.add_argument("--land-files", default=LAND.pattern, help="default: %(default)s")
-    for end, default in vars(Period()).items():
-        text = f"the {end} moment to extract"
-        cutting.add_argument(f"--{end}", type=datetime.fromisoformat, default=default, help=text)
     cutting.add_argument("--variables", nargs="+", choices=MEASUREMENTS, default=MEASUREMENTS)
-
-    attaching = command("attach", _attach, "extend a stored, aligned matrix by your own tables")
+    converting = command("convert", _convert, "store any gridded files as one long table")
+    converting.add_argument("--files", default="*.nc", help="default: %(default)s")
+    converting.add_argument("--variables", nargs="+", default=(), help="default: all common ones")
+    converting.add_argument("--box", type=_box, help="SOUTH,NORTH,WEST,EAST or all")
+    for one, (end, default) in product((cutting, converting), vars(Period()).items()):
+        text = f"the {end} moment to take"
+        one.add_argument(f"--{end}", type=datetime.fromisoformat, default=default, help=text)
+
+    attaching = command("attach", _attach, "extend a stored matrix by your own tables")
     for kind in ("monthly", "per-cell"):
         attaching.add_argument(f"--{kind}", nargs="+", default=[], help=f"paths of {kind} tables")
 

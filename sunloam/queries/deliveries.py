@@ -12,6 +12,7 @@ from sunloam.operators.grid import stack
 from sunloam.plans import matrix
 from sunloam.runtime import output_folder, side_by_side
 from sunloam.sources.archive import Archive
+from sunloam.sources.discovery import inventory
 from sunloam.sources.inputs import Inputs
 from sunloam.sources.products import LAND, LIGHT
 from sunloam.sources.schemas import LAND_DELIVERIES, LIGHT_GRID, LIGHT_TILES, MEASUREMENTS
@@ -33,6 +34,11 @@ def grid_files_validate(spark: SparkSession, folder: str, output: str | None = N
     return ingest.validate_grid_files(files, output_folder(spark, output)).drop("reason")
 
 
+def grid_file_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """Which variables the gridded files declare, how they differ between files, and their sizes."""
+    return inventory(Inputs(spark, folder).grid_files())
+
+
 def light_files_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Decode the monthly satellite files into a stored long table of light values."""
     files = Inputs(spark, folder).grid_files()

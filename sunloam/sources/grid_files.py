@@ -73,7 +73,7 @@ def inspect_files(files: GridFiles, products: Sequence[Product]) -> DataFrame:
     def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row, source in _with_sources([batch]):
+            for row, source in with_sources([batch]):
                 verdict, file = _judged(source, by_name[row["product"]])
                 rows.append(row | verdict | (_extent(file) if file else {}))
             yield pa.RecordBatch.from_pylist(rows, arrow_schema)
@@ -135,7 +135,7 @@ def requested_blocks(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, pending = [], 0
-        for request, source in _with_sources(batches):
+        for request, source in with_sources(batches):
             if source is not None:
                 verdict, file = _judged(source, product)
             if request["box_id"] is None:
@@ -175,7 +175,7 @@ def long_rows(blocks: DataFrame, product: Product, keep: Sequence[str] = ("path"
     return flatten(tiles, [*keep, "time"], packed).toDF(*keep, *product.axes, *columns)
 
 
-def _with_sources(
+def with_sources(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[tuple[dict[str, Any], RangeFile | None]]:
     """Each row with its file, or with ``None`` if that is the file of the row before."""

@@ -2,7 +2,8 @@
 
 Small files share a partition, and a large one is dealt to several, each of which reads the byte
 ranges of its own run of blocks. Bounds on time, latitude and longitude are pushed down: the bytes
-outside them are never read, and a large file gets only as many tasks as the rest calls for.
+outside them are never read, and a large file gets only as many tasks as the rest calls for. Files
+that a condition on ``path`` rules out are not opened.
 """
 
 import json
@@ -28,7 +29,7 @@ from sunloam.functions.dates import Period
 from sunloam.sources.byte_ranges import FileOpener
 from sunloam.sources.folder import Folder, child_uri
 from sunloam.sources.netcdf import RejectedFile
-from sunloam.sources.products import Block, GridFile, Product, Share
+from sunloam.sources.products import Block, GridFile, Product, Share, path_regex
 
 PUSHDOWN_SETTING = "spark.sql.python.filterPushdown.enabled"
 
@@ -50,6 +51,14 @@ _REGISTERING = threading.Lock()
 _FROM_BELOW = (datasource.EqualTo, datasource.GreaterThan, datasource.GreaterThanOrEqual)
 _FROM_ABOVE = (datasource.EqualTo, datasource.LessThan, datasource.LessThanOrEqual)
 
+_PATH_TESTS = {
+    datasource.EqualTo: str.__eq__,
+    datasource.In: lambda path, paths: path in paths,
+    datasource.StringStartsWith: str.startswith,
+    datasource.StringEndsWith: str.endswith,
+    datasource.StringContains: str.__contains__,
+}
+
 
 def scan_netcdf(
     folder: Folder,
@@ -115,11 +124,14 @@ class NetCDFReader(datasource.DataSourceReader):
         self._heeds_filters = options.get("filters_are_fixed") == "true"
         self._lows = dict(zip(self._product.axes, (datetime.min, -math.inf, -math.inf)))
         self._highs = dict(zip(self._product.axes, (datetime.max, math.inf, math.inf)))
+        self._path_filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        """Narrow the inclusive bounds of the axes. Spark still applies every filter exactly."""
+        """Narrow the files and the axes' inclusive bounds. Spark still applies every filter."""
         for one in filters if self._heeds_filters else ():
             axis = getattr(one, "attribute", ("",))[0]
+            if axis == "path" and type(one) in _PATH_TESTS:
+                self._path_filters.append(one)
             if axis not in self._lows or not hasattr(one, "value"):
                 continue
             values = one.value if isinstance(one, datasource.In) else [one.value]
@@ -183,10 +195,12 @@ class NetCDFReader(datasource.DataSourceReader):
         deeper = "/" in self._product.pattern[len(inner) + 1 :]
         listing = system.get_file_info(FileSelector(f"{root}/{inner}", True, deeper))
         sizes = {one.path[len(root) :].lstrip("/"): one.size for one in listing if one.is_file}
+        pattern = re.compile(path_regex(self._product.pattern))
         return {
             path: size
             for path, size in sizes.items()
-            if re.fullmatch(self._product.path_regex, path) and not re.search("(^|/)[_.]", path)
+            if pattern.fullmatch(path) and not re.search("(^|/)[_.]", path)
+            if all(_PATH_TESTS[type(one)](path, one.value) for one in self._path_filters)
         }
 
     def _rows(self, path: str, file: GridFile, block: Block) -> pa.RecordBatch:

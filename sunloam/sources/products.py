@@ -39,12 +39,28 @@ class Product:
     axes: tuple[str, str, str]
     variables: Mapping[str, str]
 
-    @property
-    def path_regex(self) -> str:
-        return "[^/]*".join(map(re.escape, self.pattern.split("*")))
-
     def matches(self, path: Column) -> Column:
-        return path.rlike(rf"\A{self.path_regex}\z")
+        return path_matches(self.pattern, path)
+
+
+def path_regex(pattern: str) -> str:
+    """A product's pattern as a regular expression."""
+    return "[^/]*".join(map(re.escape, pattern.split("*")))
+
+
+def path_matches(pattern: str, path: Column) -> Column:
+    """Whether the whole path fits a product's pattern."""
+    return path.rlike(rf"\A{path_regex(pattern)}\z")
+
+
+def packing_of(variable: Variable) -> dict[str, float]:
+    """Those fields of ``PACKING`` for which the variable has a number."""
+    found = {field: variable.attributes.get(name, "") for field, name in PACKING.items()}
+    return {
+        field: float(values[0])
+        for field, values in found.items()
+        if isinstance(values, np.ndarray) and values.size
+    }
 
 
 LIGHT = Product("light", "PARmm2025*.nc", ("time", "lat", "lon"), {"par": "PAR"})
@@ -115,14 +131,8 @@ class GridFile:
         return self._measured[column].sliced(block).read(self._file).ravel()
 
     def packing(self, column: str) -> dict[str, float]:
-        """Those fields of ``PACKING`` for which the column's variable has a number."""
-        attributes = self._measured[column].attributes
-        found = {field: attributes.get(name, "") for field, name in PACKING.items()}
-        return {
-            field: float(values[0])
-            for field, values in found.items()
-            if isinstance(values, np.ndarray) and values.size
-        }
+        """How the column's variable is packed."""
+        return packing_of(self._measured[column])
 
     def _places(self, box: Box | None, period: Period) -> list[np.ndarray]:
         first, last = np.datetime64(period.first), np.datetime64(period.last)

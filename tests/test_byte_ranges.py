@@ -148,6 +148,22 @@ class TestDataSource:
         assert scanned_rows(rows) == rows_read
         assert_same(rows, whole.where(condition))
 
+    @pytest.mark.parametrize(
+        ("condition", "files"),
+        [
+            ("path = 'PARmm202502.nc'", 1),
+            ("path IN ('PARmm202501.nc', 'PARmm202511.nc', NULL)", 2),
+            ("path LIKE 'PARmm20250%' AND path LIKE '%1.nc'", 1),
+            ("contains(path, '13')", 0),
+        ],
+    )
+    def test_a_condition_on_the_path_prunes_files(self, spark, tmp_path, condition, files):
+        for month in ("01", "02", "11"):
+            content = netcdf_file(light_variables([0], [1, 2], [3, 4]))
+            (tmp_path / f"PARmm2025{month}.nc").write_bytes(content)
+        rows = scan_netcdf(Folder(spark, str(tmp_path)), LIGHT, F.expr(condition))
+        assert scanned_rows(rows) == rows.count() == 4 * files
+
     def test_one_use_of_a_scan_takes_no_rows_from_another(self, folder):
         rows = scan_netcdf(folder, LIGHT, F.col("lon") < 10, columns=[])
         assert rows.where("lat <= 1").union(rows.where("lat >= 39")).count() == 6 * 3 * 10
