@@ -12,6 +12,7 @@ from sunloam.sources.tables import read_table, write_table
 
 STORE = "feature_store"
 EXTENDED = "extended_matrix"
+COVERAGE = "feature_coverage"
 
 
 def extend_matrix(
@@ -24,16 +25,42 @@ def extend_matrix(
     """Put the matrix and the named tables in a feature store, and store the matrix with them all.
 
     Monthly tables are keyed by ``time``, ``lat`` and ``lon``, and the others by the last two. If a
-    table repeats a key or a feature's name, any older extended matrix stays as it is.
+    table repeats a key or a feature's name, any older extended matrix stays as it is. The matrix
+    itself may repeat keys, and each of its rows gets the features.
     """
+    store = _filled_store(matrix, output, monthly, per_cell, buckets)
+    write_table(store.attach(MATRIX, [*monthly, *per_cell]), f"{output}/{EXTENDED}")
+    return read_table(matrix.sparkSession, f"{output}/{EXTENDED}")
+
+
+def store_coverage(
+    matrix: DataFrame,
+    output: str,
+    monthly: Mapping[str, DataFrame],
+    per_cell: Mapping[str, DataFrame],
+    buckets: int | None = None,
+) -> DataFrame:
+    """Fill the store as ``extend_matrix`` does, and store how well each table meets the matrix."""
+    store = _filled_store(matrix, output, monthly, per_cell, buckets)
+    write_table(store.coverage(MATRIX, [*monthly, *per_cell]), f"{output}/{COVERAGE}")
+    return read_table(matrix.sparkSession, f"{output}/{COVERAGE}")
+
+
+def _filled_store(
+    matrix: DataFrame,
+    output: str,
+    monthly: Mapping[str, DataFrame],
+    per_cell: Mapping[str, DataFrame],
+    buckets: int | None,
+) -> FeatureStore:
     names = [*monthly, *per_cell]
     if len({MATRIX, *names}) <= len(names):
         raise RefusedTableError(f"the tables need different names, and none may be {MATRIX}")
     store = FeatureStore(matrix.sparkSession, f"{output}/{STORE}", buckets)
     side_by_side(
         matrix.sparkSession,
-        *(partial(store.put_monthly, *table) for table in {MATRIX: matrix, **monthly}.items()),
+        partial(store.put_base, MATRIX, matrix),
+        *(partial(store.put_monthly, *table) for table in monthly.items()),
         *(partial(store.put_per_cell, *table) for table in per_cell.items()),
     )
-    write_table(store.attach(MATRIX, names), f"{output}/{EXTENDED}")
-    return read_table(matrix.sparkSession, f"{output}/{EXTENDED}")
+    return store

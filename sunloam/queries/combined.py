@@ -23,6 +23,14 @@ def _aligned(spark: SparkSession, source: Source) -> DataFrame:
     return matrix.aligned_matrix(*_grids(spark, source))
 
 
+def _field_results(spark: SparkSession, source: Source) -> dict[str, dict[str, DataFrame]]:
+    rated = Inputs.of(spark, source).trials()
+    return {
+        "monthly": {"monthly_results": trials.monthly_results(rated)},
+        "per_cell": {"cell_results": trials.cell_results(rated)},
+    }
+
+
 def agro_climate_matrix(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
@@ -48,13 +56,16 @@ def attach_user_features(
     spark: SparkSession, source: Source, output: str | None = None
 ) -> DataFrame:
     """Store the aligned matrix with the field trials' monthly and per-cell results attached."""
-    rated = Inputs.of(spark, source).trials()
-    return attach.extend_matrix(
-        _aligned(spark, source),
-        output_folder(spark, output),
-        monthly={"monthly_results": trials.monthly_results(rated)},
-        per_cell={"cell_results": trials.cell_results(rated)},
-    )
+    output = output_folder(spark, output)
+    return attach.extend_matrix(_aligned(spark, source), output, **_field_results(spark, source))
+
+
+def user_feature_coverage(
+    spark: SparkSession, source: Source, output: str | None = None
+) -> DataFrame:
+    """How many of the trials' results meet no row of the aligned matrix, and how many they fill."""
+    output = output_folder(spark, output)
+    return attach.store_coverage(_aligned(spark, source), output, **_field_results(spark, source))
 
 
 def regrid_by_overlap(spark: SparkSession, source: Source) -> DataFrame:

@@ -8,11 +8,12 @@ import uuid
 import zlib
 from collections import Counter
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sunloam.functions.columns import quoted
+from sunloam.functions.columns import named, quoted
 from sunloam.operators.series import CELL, GRID_KEYS
 from sunloam.sources.folder import Folder
 from sunloam.sources.schemas import MATRIX, conformed_columns
@@ -64,6 +65,10 @@ class FeatureStore:
         if buckets not in (None, self.buckets):
             raise ValueError(f"the tables in {folder} have {self.buckets} buckets")
 
+    def put_base(self, name: str, table: DataFrame) -> None:
+        """Store a monthly table that may repeat keys. It takes attachments, but is never one."""
+        self._put(name, table, GRID_KEYS, unique=False)
+
     def put_monthly(self, name: str, table: DataFrame) -> None:
         """Store a table with one row per ``lat``, ``lon`` and calendar month of ``time``."""
         self._put(name, table, GRID_KEYS)
@@ -81,9 +86,8 @@ class FeatureStore:
         """
         joined, tables = self._read(base), []
         names = joined.drop(*MONTH_KEY).columns
-        for other, table in zip(others, map(self._read, others)):
-            if _key_of(table) == MONTH_KEY != _key_of(joined):
-                raise RefusedTableError(f"{other} is monthly, but {base} has one row per cell")
+        for other in others:
+            table = self._attachable(other, base, _key_of(joined))
             tables.append(table.drop(*(GRID_KEYS if _key_of(table) == MONTH_KEY else CELL)))
             names = [*names, *tables[-1].drop(*MONTH_KEY).columns]
             if taken := [name for name, uses in Counter(map(str.lower, names)).items() if uses > 1]:
@@ -93,15 +97,44 @@ class FeatureStore:
             joined = joined.join(table.hint("merge"), list(_key_of(table)), "left")
         return joined.select(*map(quoted, names))
 
-    def _put(self, name: str, table: DataFrame, axes: Sequence[str]) -> None:
+    def coverage(self, base: str, others: Sequence[str]) -> DataFrame:
+        """One row per ``table_name`` in ``others``: what attaching it to ``base`` uses and fills.
+
+        Of a table's ``row_count``, the ``keyless_rows`` lack a coordinate or time, and the
+        ``unmatched_rows`` have a key that the base lacks; a table on an offset grid has only those.
+        Of the ``base_rows``, the ``filled_base_rows`` find a row. Only these counts are shuffled.
+        """
+        rows = self._read(base)
+        stored, uses, keyless = F.col("stored"), F.col("count"), F.isnull(CELL_KEY[0])
+        counts = {
+            "row_count": F.count(stored),
+            "keyless_rows": F.count_if(stored & keyless),
+            "unmatched_rows": F.count_if(stored & ~keyless & uses.isNull()),
+            "base_rows": F.zeroifnull(F.sum(uses)),
+            "filled_base_rows": F.zeroifnull(F.sum(F.when(stored, uses))),
+        }
+
+        def report(other: str) -> DataFrame:
+            table = self._attachable(other, base, _key_of(rows))
+            key = list(_key_of(table))
+            marked = table.select(*key, F.lit(True).alias("stored")).hint("merge")
+            both = rows.groupBy(*key).count().join(marked, key, "full")
+            return both.agg(F.lit(other).alias("table_name"), *named(counts))
+
+        if not others:
+            raise ValueError("name at least one table to report on")
+        return reduce(lambda left, right: left.union(right), map(report, others))
+
+    def _attachable(self, name: str, base: str, base_key: Sequence[str]) -> DataFrame:
+        table = self._read(name, unique=True)
+        if _key_of(table) == MONTH_KEY != base_key:
+            raise RefusedTableError(f"{name} is monthly, but {base} has one row per cell")
+        return table
+
+    def _put(self, name: str, table: DataFrame, axes: Sequence[str], unique: bool = True) -> None:
         """A table with a repeated key is refused before it takes the place of an older one."""
         checked = conformed_columns(table, {axis: MATRIX[axis] for axis in axes}, name)
-        keys = {
-            key: F.rint(F.col(axis) * _KEYS_PER_DEGREE).try_cast("long")
-            for key, axis in zip(CELL_KEY, CELL)
-        }
-        if "time" in axes:
-            keys[MONTH_KEY[-1]] = F.trunc("time", "month")
+        keys = _keys(axes)
         features = (quoted(one) for one in table.columns if one.lower() not in axes)
         keyed = table.select(*checked, *features).withColumns(keys)
         # With one task for each bucket, a bucket is one sorted file.
@@ -111,22 +144,25 @@ class FeatureStore:
             "table": f"sunloam_features_{uuid.uuid4().hex}",
             "columns": keyed.schema.toNullable().toDDL(),
             "key": list(keys),
+            "unique": unique,
         }
         with new_version(self._spark, f"{self._folder}/{name}") as version:
             writer.saveAsTable(layout["table"], path=version.location)
             by_key = self._spark.table(layout["table"]).dropna(subset=list(keys)).groupBy(*keys)
             example = F.struct(*(F.first(axis).alias(axis) for axis in axes)).alias("example")
             uses = by_key.agg(example, F.count("*").alias("uses"))
-            if repeated := uses.where("uses > 1").first():
+            if unique and (repeated := uses.where("uses > 1").first()):
                 raise RefusedTableError(f"{name} repeats the key {repeated.example.asDict()}")
             version.write_json(LAYOUT_NOTE, layout | {"location": version.location})
 
-    def _read(self, name: str) -> DataFrame:
+    def _read(self, name: str, unique: bool = False) -> DataFrame:
         """A table through the catalog, to which it is declared if it is unknown or has moved."""
         version = table_folder(self._spark, f"{self._folder}/{name}")
         layout = version.read_json(LAYOUT_NOTE)
         if layout is None:
             raise FileNotFoundError(f"no feature table {name} is stored in {self._folder}")
+        if unique and not layout.get("unique", True):
+            raise RefusedTableError(f"{name} was stored as a base, and may repeat keys")
         table, location = layout["table"], version.location
         if location != layout["location"]:
             table += f"_{zlib.crc32(location.encode()):x}"
@@ -139,5 +175,18 @@ class FeatureStore:
         return self._spark.table(table)
 
 
+def _keys(axes: Sequence[str]) -> dict[str, Column]:
+    """The key columns. Rows without a position must not all meet in one bucket.
+
+    Their first key is null, so that they match nothing, and their second is a hash of the row.
+    """
+    lat, lon = (F.rint(F.col(axis) * _KEYS_PER_DEGREE).try_cast("long") for axis in CELL)
+    month = [F.trunc("time", "month")] if "time" in axes else []
+    placed = lat.isNotNull() & lon.isNotNull()
+    scattered = F.xxhash64(F.struct("*").cast("string"))
+    keys = F.when(placed, lat), F.when(placed, lon).otherwise(scattered), *month
+    return dict(zip(MONTH_KEY, keys))
+
+
 def _key_of(table: DataFrame) -> tuple[str, ...]:
     return MONTH_KEY if MONTH_KEY[-1] in table.columns else CELL_KEY
