@@ -1,11 +1,13 @@
 """Permutation importance: how much a fitted model's error grows when one feature is scrambled.
 
 Unlike a share of the training gain, it is measured on rows that the model has not seen, and so
-gives nothing to a feature that only offers many places to split.
+gives nothing to a feature that only offers many places to split. Features that repeat each other
+cover for the one that is scrambled, so they can also be scrambled together, as a group.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -44,7 +46,7 @@ def with_donors(
 def permutation_reliance(
     held_out: DataFrame,
     key: Sequence[str],
-    features: Sequence[str],
+    features: Sequence[str] | Mapping[str, Sequence[str]],
     with_error: Callable[[DataFrame], DataFrame],
     repeats: int = 3,
     seed: int = 0,
@@ -54,28 +56,40 @@ def permutation_reliance(
     ``with_error`` adds a model's ``error`` to rows like those held out, and works out anew whatever
     it derives from the features. ``key`` identifies a row. All features are scrambled in one pass,
     each in its own copy of a row, and a feature that changes no prediction gets exactly 0.
+
+    If ``features`` maps names to groups of columns, which may overlap, a group's columns all come
+    from the same other row, and so stay consistent with one another.
     """
+    groups = dict(features) if isinstance(features, Mapping) else {one: [one] for one in features}
+    names, numbers = list(groups), defaultdict(list)
+    for number, columns in enumerate(groups.values()):
+        for column in columns:
+            numbers[column].append(number)
     squared = F.col("error") * F.col("error")
     kept = *map(quoted, held_out.columns), squared.alias("_base")
     scored = checkpoint(with_error(held_out).select(*kept))
     count, base = scored.agg(F.count("*"), F.avg("_base")).first()
     if not count:
         return None
-    increases = dict.fromkeys(features, 0.0)
-    if features:
+    increases = dict.fromkeys(names, 0.0)
+    if numbers:
         tasks = max(cores(scored), math.ceil(count * repeats / _ROWS_PER_TASK))
-        paired = with_donors(scored, key, features, repeats, seed).repartition(tasks, *key)
-        variants = with_error(_one_copy_per_feature(paired, features)).groupBy("_feature", "repeat")
+        paired = with_donors(scored, key, list(numbers), repeats, seed).repartition(tasks, *key)
+        copies = _one_copy_per_group(paired, len(names), numbers)
+        variants = with_error(copies).groupBy("_group", "repeat")
         for place, _, added in sorted(variants.agg(F.avg(squared - F.col("_base"))).collect()):
             increase = math.sqrt(max(base + added, 0)) - math.sqrt(base)
-            increases[features[place]] += increase / repeats
+            increases[names[place]] += increase / repeats
     return Reliance(math.sqrt(base), increases)
 
 
-def _one_copy_per_feature(paired: DataFrame, features: Sequence[str]) -> DataFrame:
-    """In the copy numbered ``_feature``, that feature has the donor's value."""
-    numbers = F.explode(F.sequence(F.lit(0), F.lit(len(features) - 1)))
-    return paired.withColumn("_feature", numbers).withColumns({
-        name: F.expr(f"if(_feature = {place}, donor.{quoted(name)}, {quoted(name)})")
-        for place, name in enumerate(features)
+def _one_copy_per_group(
+    paired: DataFrame, groups: int, numbers: Mapping[str, Sequence[int]]
+) -> DataFrame:
+    """A column has the donor's value in the copies whose ``_group`` is among its ``numbers``."""
+    copies = paired.withColumn("_group", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+    listed = {name: ", ".join(map(str, own)) for name, own in numbers.items()}
+    return copies.withColumns({
+        name: F.expr(f"if(_group IN ({own}), donor.{quoted(name)}, {quoted(name)})")
+        for name, own in listed.items()
     })

@@ -50,6 +50,36 @@ def test_reliance_equals_scrambling_each_column_by_hand(spark):
         assert increases[name] == pytest.approx(rmse - base)
 
 
+def test_a_group_is_scrambled_from_one_donor(spark):
+    rows = spark.range(300).selectExpr("id", "id % 7 a", "id % 7 twin", "id % 11 b")
+    groups = {"a": ["a"], "twins": ["a", "twin"], "all": ["a", "twin", "b"], "none": []}
+    error = F.expr("a - twin + b - id % 11")
+    base, increases = permutation_reliance(
+        rows, ["id"], groups, lambda some: some.withColumn("error", error), repeats=1
+    )
+    paired = with_donors(rows, ["id"], ["a", "b"], 1).collect()
+    assert (base, increases["twins"], increases["none"]) == (0, 0, 0)
+    for group, name in (("a", "a"), ("all", "b")):
+        errors = pd.Series(row.donor[name] - row[name] for row in paired)
+        assert increases[group] == pytest.approx(errors.pow(2).mean() ** 0.5)
+
+
+def test_every_feature_has_one_subject_but_for_the_joint_flag(spark):
+    grouped = Counter(name for group in crop_scores.FEATURE_GROUPS.values() for name in group)
+    assert grouped == Counter([*crop_scores.FEATURES, "Joint_Suitability_Flag"])
+    assert WARMTH < set(crop_scores.FEATURE_GROUPS["warmth"])
+    with pytest.raises(ValueError, match="no feature rain"):
+        crop_scores.heldout_reliance(spark.range(1), groups={"weather": ["Temp", "rain"]})
+
+
+def test_warmth_and_the_crops_need_of_it_lead_the_groups(spark, tables):
+    ranking = learning.feature_group_reliance(spark, tables).sort("group_rank").collect()
+    increases = {row.feature_group: row.rmse_increase for row in ranking}
+    assert set(increases) == {*crop_scores.FEATURE_GROUPS, "noise_control"}
+    assert list(increases)[:2] == ["warmth", "crop_temperature"]
+    assert abs(increases["noise_control"]) < 0.01 * increases["warmth"]
+
+
 def test_the_boosted_model_relies_on_warmth_and_not_on_noise(spark, tables):
     ranking = learning.heldout_feature_reliance(spark, tables).toPandas()
     ranking = ranking.sort_values(["rmse_increase", "feature"], ascending=[False, True])
