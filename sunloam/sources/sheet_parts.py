@@ -4,6 +4,9 @@ A line break may lie inside a quoted field, and whether it does depends on every
 each byte range, extended to whole lines, is summarised twice: as if it began outside quotes, and as
 if it began inside. A prefix scan over these summaries settles which was true, where each range's
 first record starts, and how many records come before it.
+
+A quote that never closes is an ordinary character. Only an odd run of quotes can close a field, so
+such a quote lies in the last range that has one, and all later ranges begin outside quotes.
 """
 
 import math
@@ -33,6 +36,8 @@ RECORD = rf"(?!\r?\n|\z){FIELD}(?:,{FIELD})*+"
 _RANGE_FIELD = rf'(?:{_OPENED}"?+)?+{_UNQUOTED}'
 _RANGE_RECORD = rf"(?!\r?\n|\z){_RANGE_FIELD}(?:,{_RANGE_FIELD})*+"
 
+_HAS_ODD_RUN = r'\A(?:[^"]++|"")*+"'
+
 
 def sheet_parts(files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Each file as parts of about ``range_bytes``, whose ``content`` starts with the header.
@@ -93,24 +98,36 @@ def _summaries(ranges: DataFrame) -> DataFrame:
     """Each range's ``size``, and what it holds if entered ``outside`` and if ``inside`` quotes.
 
     That is: how many records ``begin`` in it, whether it ends in quotes, and where the first record
-    to end in it does so.
+    to end in it does so. The summaries ``_if_last`` hold if no later range ``can_close`` a field.
     """
+    ranges = ranges.withColumn("can_close", F.col("text").rlike(_HAS_ODD_RUN))
     for state, opening in (("outside", ""), ("inside", '"')):
         text, records = F.concat(F.lit(opening), "text"), F.col("records")
         # A range ends with a line feed, which belongs to a record only if it is quoted.
         still_open = F.try_element_at(records, F.lit(-1)).endswith("\n").eqNullSafe(True)
-        first = F.regexp_extract(text, rf"\A(?:\r?\n)*+{_RANGE_RECORD}", 0)
         any_ends = F.size(records) > still_open.cast("int")
         summary = F.struct(
             (F.size(records) - len(opening)).alias("begin"),
             still_open.alias("ends_quoted"),
-            F.when(any_ends, F.length(first) - len(opening)).alias("first_end"),
+            F.when(any_ends, _first_end(opening, _RANGE_RECORD)).alias("first_end"),
         )
         split = ranges.withColumn("records", F.regexp_extract_all(text, F.lit(_RANGE_RECORD), 0))
-        ranges = split.withColumn(state, summary)
+        unclosed = F.struct(
+            (F.regexp_count(text, F.lit(RECORD)) - len(opening)).alias("begin"),
+            F.lit(False).alias("ends_quoted"),
+            _first_end(opening, RECORD).alias("first_end"),
+        )
+        in_doubt = F.col("can_close") & (F.col(state)["ends_quoted"] | ~text.endswith("\n"))
+        if_last = F.when(in_doubt, unclosed).otherwise(F.col(state))
+        ranges = split.withColumn(state, summary).withColumn(f"{state}_if_last", if_last)
     return ranges.withColumn("size", F.length("text")).drop("text", "records")
 
 
+def _first_end(opening: str, record: str) -> Column:
+    first = F.regexp_extract(F.concat(F.lit(opening), "text"), rf"\A(?:\r?\n)*+{record}", 0)
+    return F.length(first) - len(opening)
+
+
 def _scan(summaries: DataFrame) -> DataFrame:
     """One row per range in which a record begins: the ``start`` and ``end`` of its records.
 
@@ -126,13 +143,21 @@ def _scan(summaries: DataFrame) -> DataFrame:
     flips = F.count_if(from_outside & ~from_inside)
     last_set = F.last(F.when(from_outside == from_inside, from_inside != flipped), True)
     begun = F.zeroifnull(F.sum("entered.begin").over(before))
+    number = F.col("range_no")
+    last_closing = F.max(F.when(F.col("can_close"), number).otherwise(-1))
+    inside, outside = (
+        F.when(number == F.col("last_closing"), F.col(f"{state}_if_last")).otherwise(F.col(state))
+        for state in ("inside", "outside")
+    )
     return (
         summaries.withColumn("flipped", flips.over(before) % 2 > 0)
         .withColumn("offset", F.zeroifnull(F.sum("size").over(before)))
+        .withColumn("last_closing", last_closing.over(whole))
         .withColumn("quoted", last_set.over(before).eqNullSafe(True) != flipped)
-        .withColumn("entered", F.when(quoted, F.col("inside")).otherwise(F.col("outside")))
+        .withColumn("quoted", quoted & (number <= F.col("last_closing")))
+        .withColumn("entered", F.when(quoted, inside).otherwise(outside))
         .withColumns({
-            "start": offset + F.when(quoted, F.col("inside.first_end")).otherwise(0),
+            "start": offset + F.when(quoted, F.col("entered.first_end")).otherwise(0),
             "header_end": F.min(offset + F.col("entered.first_end")).over(whole),
             "end": F.sum("size").over(whole),
             "is_first": begun == 0,

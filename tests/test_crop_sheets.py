@@ -18,7 +18,7 @@ from sunloam.queries import deliveries
 from sunloam.sources import crop_sheets
 from sunloam.sources.catalogue import CATALOGUE_COLUMNS, NUMBER_COLUMNS
 from sunloam.sources.inputs import Inputs
-from sunloam.sources.sheet_parts import RANGE_BYTES, sheet_parts
+from sunloam.sources.sheet_parts import RANGE_BYTES, record_index, sheet_parts
 from tests.compare import assert_same, settings_of, stated
 from tests.samples import write_downloads
 
@@ -179,6 +179,24 @@ def test_one_large_sheet_is_split_by_many_tasks_and_never_read_whole(spark, tmp_
     assert_read_like_python(stored, [("large sheet.csv", content)])
 
 
+@pytest.mark.parametrize("in_folder", [False, True])
+def test_a_sheet_is_still_split_after_a_quote_that_never_closes(spark, frame, tmp_path, in_folder):
+    start = f'{HEADER},cat\n0,2,3,4,"two\nlines"\n1,2,3,4,"never closed\n'
+    rest = "".join(f'{number},2,3,4,""\n' for number in range(2, 400))
+    sheets = [("long.csv", (start + rest).encode()), ("short.csv", f"{start}2,2".encode())]
+    for name, content in sheets:
+        (tmp_path / name).write_bytes(content)
+    files = Inputs(spark, str(tmp_path)).crop_files() if in_folder else frame(FILES, sheets)
+    assert max(len(part.content) for part in sheet_parts(files, 100).collect()) < 160
+    records = crop_sheets.accepted_records(crop_sheets.split_sheets(files, range_bytes=100))
+    counts = {"long.csv": 400, "short.csv": 3}
+    assert sorted(records.select("path", "record_no", "topmn").collect()) == [
+        (path, number + 1, number) for path, count in counts.items() for number in range(count)
+    ]
+    indexed = record_index(files, 100).groupBy("path").sum("record_count").collect()
+    assert {path: with_header - 1 for path, with_header in indexed} == counts
+
+
 @settings(max_examples=8)
 @given(st.lists(st.lists(st.text('a,"\r\n\\ é', max_size=6), max_size=9), min_size=30, max_size=60))
 def test_any_written_records_come_back(frame, records):
