@@ -99,6 +99,9 @@ _COMMONS = {
 }
 _COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
+# The labels that are also SPDX identifiers, or those without their version.
+_IDENTIFIERS = ("isc", "bsd-2-clause", "bsd-3-clause", "zlib", "unlicense", *_TITLES)
+
 TEMPLATES = (
     Template("mit", "MIT terms", _MIT),
     Template("isc", "ISC terms", _ISC),
@@ -115,6 +118,7 @@ TEMPLATES = (
         for code, name in _COMMONS.items()
         for wording in (f"Creative Commons {name}", *(f"CC {code} {v}" for v in _COMMONS_VERSIONS))
     ),
+    *(Template(one, f"SPDX tag {one}", f"SPDX-License-Identifier: {one}") for one in _IDENTIFIERS),
     Template("cc0", "CC0 1.0", "CC0 1.0"),
     Template("all-rights-reserved", "Reservation of rights", "All rights reserved"),
 )

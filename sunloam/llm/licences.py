@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from sunloam.llm.arrays import byte_class, lowered_runs, row_at, run_bounds
+from sunloam.llm.arrays import bounds_of, byte_class, lowered_runs, row_at, run_bounds
 from sunloam.llm.chaining import Anchor, Chain, best_chains
 from sunloam.llm.frames import kernel_column, text_of, with_fields
 from sunloam.llm.licence_texts import NAMES, TEMPLATES, Template
@@ -29,11 +29,12 @@ from sunloam.llm.suffix_automaton import SuffixAutomaton
 MAX_TEMPLATE_CHARS = 4_000_000
 
 _WORD_BYTES = byte_class(rb"[0-9a-z\x80-\xff]")
+_OPENS_CHARACTER = byte_class(rb"[^\x80-\xbf]")
 
 _FOUND = (
     "mentions array<struct<label string, start long>>,"
     "notices array<struct<label string, template string, start long, end long, coverage double,"
-    " template_spans array<struct<start long, end long>>>>,"
+    " template_spans array<struct<start long, end long>>, start_char long, end_char long>>,"
     "score double"
 )
 
@@ -68,7 +69,8 @@ def scan_licences(
     Words are runs of ASCII letters and digits, in any case, and of other than ASCII characters;
     places count them from 0. ``mentions`` are all places where one of the ``names`` stands, with
     its label. ``notices`` are the spans that count as a template, with the parts of it that they
-    cover. Where notices mostly overlap, the one with the most covered less missing words stays, and
+    cover; a span reaches from the code point ``start_char``, from 0, to before ``end_char``.
+    Where notices mostly overlap, the one with the most covered less missing words stays, and
     on a tie the earlier template. ``labels`` are those of both lists, distinct and sorted.
     ``score`` is the largest share of any template that one chain covers, even if it is too little.
 
@@ -122,6 +124,8 @@ class Scanner:
         for start, end in pairwise(run_bounds(rows).tolist()):
             choice[rows[start]] = len(found)
             found.append(self._findings(matches[start:end].tolist()))
+            if notices := found[-1]["notices"]:
+                _add_characters(notices, texts[rows[start]].as_buffer().to_pybytes())
         fields = pa.array(found, self._found_type).take(choice).flatten()
         names = ["n_words", *self._found_type.names]
         return pa.StructArray.from_arrays([pa.array(np.diff(bounds)), *fields], names)
@@ -178,3 +182,12 @@ class Scanner:
                 coverage = chain.covered / self._sizes[number]
                 notices.append(dict(chain._asdict(), label=label, template=name, coverage=coverage))
         return sorted(notices, key=lambda notice: notice["start"])
+
+
+def _add_characters(notices: Iterable[dict[str, Any]], text: bytes) -> None:
+    """Give spans of words their places among the code points of the text."""
+    data = np.frombuffer(text.lower(), np.uint8)
+    word_edges = np.flatnonzero(np.diff(_WORD_BYTES.take(data), prepend=False, append=False))
+    starts, ends = bounds_of(_OPENS_CHARACTER.take(data))[word_edges].reshape(-1, 2).T
+    for notice in notices:
+        notice.update(start_char=starts[notice["start"]], end_char=ends[notice["end"] - 1])

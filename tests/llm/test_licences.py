@@ -19,10 +19,11 @@ from sunloam.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import DOCS, ODD_ROWS, edited, lowered, prose
 
 WORDINGS = {template.name: " ".join(template.text.split()) for template in TEMPLATES}
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def words_of(text):
-    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered(text))
+    return re.findall(WORD, lowered(text))
 
 
 def plain_mentions(text):
@@ -85,7 +86,9 @@ def test_every_template_is_told_from_its_relatives(frame):
     for row in scan_licences(frame(DOCS, rows)).collect():
         label, name, text = TEMPLATES[row.doc_id]
         size = len(words_of(text))
-        assert row.notices == [(label, name, 30, 30 + size, 1.0, [(0, size)])]
+        words = list(re.finditer(WORD, lowered(row.text)))
+        characters = words[30].start(), words[29 + size].end()
+        assert row.notices == [(label, name, 30, 30 + size, 1.0, [(0, size)], *characters)]
         assert row.score == 1 and label in row.labels
 
 
@@ -108,6 +111,28 @@ def test_edits_are_bridged_but_fragments_are_no_notice(frame):
     assert len(rows[1].notices[0].template_spans) == 2
 
 
+def test_notices_can_be_cut_out_by_their_characters(frame):
+    texts = ["ALL rights\n# reserved", "🌾 Größe 大麦: (CC BY 4.0) é\x00 under the MIT License."]
+    cut = "transform(notices, n -> substr(text, n.start_char + 1, n.end_char - n.start_char))"
+    found = scan_licences(frame(DOCS, enumerate(texts))).selectExpr("doc_id", cut).collect()
+    assert dict(found) == {0: [texts[0]], 1: ["CC BY 4.0", "under the MIT License"]}
+
+
+def test_a_tag_gives_its_own_licence_and_no_relative(frame):
+    cases = {
+        "GPL-2.0-or-later": ["gpl"],
+        "LGPL-2.1-only": ["lgpl"],
+        "Apache-2.0 WITH LLVM-exception": ["apache"],
+        "BSD-3-Clause": ["bsd-3-clause"],
+        "CC-BY-SA-4.0": ["cc-by-sa"],
+        "BSD-4-Clause": [],
+        "LicenseRef-Farm, not MIT": [],
+    }
+    docs = frame(DOCS, enumerate(f"// SPDX-License-Identifier: {tag}\nint x;" for tag in cases))
+    found = scan_licences(docs).select("doc_id", "labels").collect()
+    assert dict(found) == dict(enumerate(cases.values()))
+
+
 def test_odd_rows(cluttered):
     rows = [
         *ODD_ROWS,
