@@ -16,10 +16,12 @@ def _filled_counts(frame: DataFrame) -> list[str]:
 def shape(frame: DataFrame) -> list[Column]:
     """Aggregates for the numbers of rows, of columns and of null values in ``frame``."""
     width = len(frame.columns)
+    # A chain of additions is as deep as the table is wide, and would overflow a task's stack.
+    filled = f"aggregate(array({', '.join(_filled_counts(frame))}), 0L, (sum, one) -> sum + one)"
     return [
         F.count("*").alias("row_count"),
         F.lit(width).alias("column_count"),
-        F.expr(f"count(*) * {width} - ({' + '.join(_filled_counts(frame))})").alias("null_count"),
+        F.expr(f"count(*) * {width} - {filled}").alias("null_count"),
     ]
 
 

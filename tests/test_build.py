@@ -15,6 +15,7 @@ from sunloam import cli
 from sunloam.jobs import features
 from sunloam.jobs.build import build_tables
 from sunloam.jobs.reports import store_report
+from sunloam.operators.profile import shape
 from sunloam.plans.matrix import ALIGNED, merge_sorted
 from sunloam.queries import combined, deliveries
 from sunloam.sources.inputs import Inputs
@@ -107,6 +108,12 @@ def test_table_profile(spark, awkward_tables):
     assert sorted(combined.table_profile(spark, awkward_tables).collect()) == sorted(expected)
 
 
+def test_the_shape_of_a_very_wide_table(spark):
+    names = ["sum", "one", *(f"column_{number}" for number in range(998))]
+    wide = spark.range(3).coalesce(1).selectExpr(*(f"if(id = 0, NULL, id) {one}" for one in names))
+    assert wide.agg(*shape(wide)).first() == (3, 1000, 1000)
+
+
 def test_the_report_on_everything_has_the_figures_of_the_summaries(spark, tables, tmp_path):
     inputs = Inputs(spark, tables)
     figures = store_report(inputs.light(), inputs.land(), str(tmp_path), None, "cell").collect()
@@ -164,8 +171,8 @@ def test_a_named_query_takes_a_box_and_a_year(spark, awkward_tables, tmp_path):
 def test_the_shapes_of_ingested_tables_are_those_of_their_files(spark, small_tables, tmp_path):
     shapes = deliveries.downloads_to_tables(spark, small_tables, str(tmp_path)).collect()
     assert len(shapes) == 3
-    for name, *shape in shapes:
-        assert tuple(shape) == shape_of(pq.read_table(tmp_path / f"{name}.parquet")) > (1,)
+    for name, *figures in shapes:
+        assert tuple(figures) == shape_of(pq.read_table(tmp_path / f"{name}.parquet")) > (1,)
 
 
 def test_an_absent_input_is_reported_in_one_line(spark, tmp_path):
