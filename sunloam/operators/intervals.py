@@ -53,6 +53,24 @@ def totals_at(
     return scanned.dropna(subset="moment").groupBy(*keys, "moment").agg(*combined)
 
 
+def totals_at_few(
+    points: DataFrame, intervals: DataFrame, keys: Sequence[str], totals: Totals
+) -> DataFrame:
+    """``totals_at`` for keys with few points, leaving out the points that no interval holds.
+
+    Each interval is compared with all the moments of its key. If both tables are partitioned alike
+    by the keys, nothing is shuffled.
+    """
+    moments = points.groupBy(*keys).agg(F.collect_set("moment").alias("moments"))
+    return (
+        intervals.join(moments, list(keys))
+        .select(*keys, "first", "last", *totals, F.explode("moments").alias("moment"))
+        .where(F.col("moment").between(F.col("first"), F.col("last")))
+        .groupBy(*keys, "moment")
+        .agg(*named({name: total(name) for name, total in totals.items()}))
+    )
+
+
 def _place() -> dict[str, Column]:
     """A moment's block at a level, and its position there. Odd blocks are walked backward."""
     return {

@@ -2,8 +2,8 @@
 
 A version of a reading counts from when it has both happened and arrived, until it is revised or
 grows too old. That is one interval of time, so a trial's figures are totals over the intervals that
-hold its moment. Trials and readings are never paired, and a much-visited cell costs no more than
-its rows.
+hold its moment. An ordinary cell is worked out within one task, after one shuffle of its readings.
+A crowded cell is shared among tasks, without pairing its trials and readings.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,13 +13,17 @@ from sunloam.functions.climate import celsius
 from sunloam.functions.columns import named
 from sunloam.functions.coordinates import tenths_half_up
 from sunloam.functions.dates import microseconds
-from sunloam.operators.intervals import totals_at
-from sunloam.operators.lookup import MAX_BROADCAST_KEYS, salted_join
-from sunloam.runtime import checkpoint
+from sunloam.operators.intervals import totals_at, totals_at_few
+from sunloam.operators.lookup import MAX_BROADCAST_KEYS, broadcast_if_few, salted_join
+from sunloam.runtime import SORTED_ROWS_PER_TASK, checkpoint, tasks_for
 from sunloam.sources.schemas import LAND_VARIABLES
 
 HISTORY_HOURS = 720
 
+# A cell with more trials or more readings than this is crowded.
+CROWDED_TRIALS = 1_000
+CROWDED_READINGS = 200_000
+
 _MICROSECONDS_PER_HOUR = 3_600_000_000
 _CELL = ("lat_tenths", "lon_tenths")
 
@@ -42,9 +46,22 @@ def weather_history(
         parts[f"{name}_count"] = F.sum, F.isnotnull(name).cast("int")
     moment = microseconds(F.col("observed_at")).alias("moment")
     rated = trials.select("trial_id", *named(_cell("lat", "lon")), moment)
-    versions = _in_force(_of_visited_cells(deliveries, rated), hours)
-    intervals = versions.withColumns({name: value for name, (_, value) in parts.items()})
-    known = totals_at(rated, intervals, _CELL, {name: total for name, (total, _) in parts.items()})
+    totals = {name: total for name, (total, _) in parts.items()}
+    values = {name: value for name, (_, value) in parts.items()}
+
+    def intervals(readings: DataFrame) -> DataFrame:
+        return _in_force(readings, hours).withColumns(values)
+
+    sides = rated.select(*_CELL, "moment").dropna(), _of_visited_cells(deliveries, rated)
+    crowded, count = _crowded_cells(*sides)
+    tasks = tasks_for(deliveries, SORTED_ROWS_PER_TASK)
+    points, readings = (
+        side.join(crowded, list(_CELL), "left_anti").repartition(tasks, *_CELL) for side in sides
+    )
+    known = totals_at_few(points, intervals(readings), _CELL, totals)
+    if count:
+        points, readings = (side.join(crowded, list(_CELL), "left_semi") for side in sides)
+        known = known.unionByName(totals_at(points, intervals(readings), _CELL, totals))
     joined = salted_join(rated.distinct(), known, [*_CELL, "moment"], ["trial_id"], "left", rated)
     return joined.select("trial_id", *named({
         "reading_count": F.zeroifnull("reading_count"),
@@ -66,6 +83,17 @@ def _of_visited_cells(deliveries: DataFrame, trials: DataFrame) -> DataFrame:
     return placed.join(F.broadcast(visited), list(_CELL), "left_semi")
 
 
+def _crowded_cells(trials: DataFrame, readings: DataFrame) -> tuple[DataFrame, int]:
+    """The cells that are too much for one task, and how many they are."""
+    visited, observed = (
+        rows.groupBy(*_CELL).count().where(F.col("count") > most).select(*_CELL)
+        for rows, most in ((trials, CROWDED_TRIALS), (readings, CROWDED_READINGS))
+    )
+    crowded = checkpoint(visited.union(observed).distinct())
+    count = crowded.count()
+    return broadcast_if_few(crowded, count), count
+
+
 def _in_force(deliveries: DataFrame, hours: int) -> DataFrame:
     """Add the ``first`` and ``last`` moment at which a version counts. A tie's loser has none."""
     versions = Window.partitionBy(*_CELL, "valid_time", "number")

@@ -1,5 +1,6 @@
 """The Spark session, the cluster's shared folder, and running independent steps side by side."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task sorts this many narrow rows, or groups this many by nearly unique keys, in some 300 MB.
+SORTED_ROWS_PER_TASK = 2_000_000
+GROUPED_ROWS_PER_TASK = 500_000
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -58,6 +63,11 @@ def cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """Enough tasks to use all cores and to bound each one's share. The rows are counted at once."""
+    return max(cores(rows), math.ceil(rows.count() / rows_per_task))
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, where losing an executor cannot lose it."""
     context = frame.sparkSession.sparkContext

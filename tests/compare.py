@@ -80,6 +80,12 @@ def scanned_rows(result):
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def shuffled_rows(result):
+    """The rows written by each shuffle of a query that has not run yet, the last shuffle first."""
+    shuffles = (node for node in _operators_run(result) if node.nodeName() == "Exchange")
+    return [shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles]
+
+
 def count(operators, pattern):
     return sum(bool(re.match(pattern, operator)) for operator in operators)
 

@@ -5,9 +5,9 @@ import pytest
 from sunloam.cli import named_queries
 from sunloam.functions.coordinates import HOME_BOX
 from sunloam.operators.lookup import look_up
-from sunloam.plans import climate, crops, matrix, solar
+from sunloam.plans import climate, crops, history, matrix, solar
 from sunloam.sources.inputs import Inputs
-from tests.compare import count, executed, settings_of
+from tests.compare import assert_same, count, executed, settings_of, shuffled_rows, stated
 
 QUERIES = named_queries()
 
@@ -94,3 +94,18 @@ def test_the_crop_table_needs_no_join(spark, small_tables):
 def test_only_needed_columns_are_read(spark, small_tables):
     operators = executed(QUERIES["gdd_annual"](spark, small_tables))
     assert count(operators, "FileScan.*longitude:double,t2m:double>") == 1
+
+
+def test_weather_history_shuffles_an_ordinary_cells_readings_once(spark, small_tables):
+    inputs = Inputs(spark, small_tables)
+    shuffled = shuffled_rows(QUERIES["trial_weather_history"](spark, small_tables))
+    assert sum(shuffled) <= inputs.land().count() + 4 * inputs.trials().count()
+
+
+@pytest.mark.parametrize(("limit", "most"), [("CROWDED_TRIALS", 12), ("CROWDED_READINGS", 147)])
+def test_crowded_and_ordinary_cells_share_one_weather_history(
+    spark, small_tables, monkeypatch, limit, most
+):
+    monkeypatch.setattr(history, limit, most)
+    found = QUERIES["trial_weather_history"](spark, small_tables)
+    assert_same(found, stated("trial_weather_history", small_tables))
