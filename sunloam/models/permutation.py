@@ -61,9 +61,9 @@ def permutation_reliance(
     from the same other row, and so stay consistent with one another.
     """
     groups = dict(features) if isinstance(features, Mapping) else {one: [one] for one in features}
-    names, numbers = list(groups), defaultdict(list)
-    for number, columns in enumerate(groups.values()):
-        for column in columns:
+    names, numbers = [name for name in groups if groups[name]], defaultdict(list)
+    for number, name in enumerate(names):
+        for column in groups[name]:
             numbers[column].append(number)
     squared = F.col("error") * F.col("error")
     kept = *map(quoted, held_out.columns), squared.alias("_base")
@@ -71,7 +71,7 @@ def permutation_reliance(
     count, base = scored.agg(F.count("*"), F.avg("_base")).first()
     if not count:
         return None
-    increases = dict.fromkeys(names, 0.0)
+    increases = dict.fromkeys(groups, 0.0)
     if numbers:
         tasks = max(cores(scored), math.ceil(count * repeats / _ROWS_PER_TASK))
         paired = with_donors(scored, key, list(numbers), repeats, seed).repartition(tasks, *key)

@@ -8,12 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from sunloam.functions.text import MISSING_TOKENS
 from sunloam.models import crop_scores
 from sunloam.models.categories import CategoryEncoder
 from sunloam.models.permutation import permutation_reliance, with_donors
+from sunloam.models.trees import BoostedTrees
 from sunloam.operators.encoding import apply_codes
 from sunloam.queries import deliveries, learning
 from tests.compare import assert_same, stated
@@ -64,6 +67,30 @@ def test_a_group_is_scrambled_from_one_donor(spark):
         assert increases[group] == pytest.approx(errors.pow(2).mean() ** 0.5)
 
 
+@pytest.mark.parametrize(("label", "used"), [("a * 1e5 + sign(b)", [0, 2]), ("0.25d", [])])
+def test_trees_as_an_expression_predict_what_their_model_does(spark, label, used):
+    values = {"a": "(id % 7 - 3) * 1e-5", "flat": "4", "b": "if(id % 3 = 0, -1e12, id / 7)"}
+    rows = spark.range(0, 200, 1, 2).selectExpr(*(f"{sql} {name}" for name, sql in values.items()))
+    rows = rows.withColumns({"label": F.expr(label), "features": array_to_vector(F.array(*values))})
+    model = GBTRegressor(maxIter=3, maxDepth=3, stepSize=0.3).fit(rows)
+    trees = BoostedTrees(model)
+    found = trees.transform(rows.select("a", "b"), list(map(F.col, values)))
+    assert trees.used == used
+    assert_same(found, model.transform(rows).select("a", "b", "prediction"))
+
+
+def test_a_group_without_columns_costs_no_prediction(spark):
+    predicted = []
+
+    def with_error(some):
+        predicted.append(some.count())
+        return some.withColumn("error", F.expr("a - id"))
+
+    rows = spark.range(20).selectExpr("id", "id a")
+    found = permutation_reliance(rows, ["id"], {"none": [], "a": ["a"]}, with_error, repeats=1)
+    assert predicted == [20, 20] and found.increases["a"] > found.increases["none"] == 0
+
+
 def test_every_feature_has_one_subject_but_for_the_joint_flag(spark):
     grouped = Counter(name for group in crop_scores.FEATURE_GROUPS.values() for name in group)
     assert grouped == Counter([*crop_scores.FEATURES, "Joint_Suitability_Flag"])
