@@ -103,6 +103,22 @@ def test_suitability_without_trials_also_follows_temperature(spark, tables):
     assert WARMTH & set(ranking.feature[:3])
 
 
+def test_packed_pairs_rank_alike_without_being_stored(spark, small_tables, monkeypatch):
+    names = "crops_with_depth_codes", "agro_climate_matrix_aligned"
+    coded, aligned = (spark.createDataFrame(stated(name, small_tables)) for name in names)
+    place = ["time", "lat", "lon"]
+
+    def rank(crops, months, **options):
+        pairs = deal_partners(crops, ["crop_id"], months, place, 2)
+        label = crop_scores.suitability()
+        return crop_scores.feature_importance(pairs, ["crop_id", *place], label, **options)
+
+    expected = rank(coded, aligned)
+    for name in ("checkpoint", "cached"):
+        monkeypatch.setattr(crop_scores, name, lambda rows: pytest.fail("the pairs were stored"))
+    assert_same(rank(*crop_scores.packed(coded, aligned), read_once=False), expected)
+
+
 @pytest.mark.parametrize(("crops", "months"), [(7, 100), (100, 7), (3, 3), (2, 50), (0, 5)])
 def test_every_crop_and_cell_month_takes_part_and_no_pair_repeats(spark, crops, months):
     left, right = spark.range(crops).toDF("crop"), spark.range(months).toDF("month")
