@@ -20,6 +20,9 @@ from sunloam.operators.series import CELL
 _STEPS_PER_DEGREE = 1_000_000
 _POLE = 90 * _STEPS_PER_DEGREE
 
+# The whole degrees of a row's latitude and longitude.
+TILE = ("lat_tile", "lon_tile")
+
 
 class Squares(NamedTuple):
     """A grid with one row per ``time``, ``lat`` and ``lon``: a square of ``side`` degrees."""
@@ -29,13 +32,23 @@ class Squares(NamedTuple):
     variables: Sequence[str]
 
 
+def in_tiles(grid: DataFrame, tasks: int) -> DataFrame:
+    """Deal a grid to ``tasks`` by its ``time`` and ``TILE``, whose columns are added.
+
+    Neighbours share their targets. A task that has whole tiles holds totals for few targets, where
+    one with scattered cells would hold several for each of its rows.
+    """
+    tiled = grid.withColumns({name: F.floor(axis) for name, axis in zip(TILE, CELL)})
+    return tiled.repartition(tasks, "time", *TILE)
+
+
 def regrid_by_area(sources: Sequence[Squares], cells_per_degree: Sequence[int]) -> DataFrame:
     """The sources' variables on each target grid, whose centres are multiples of its cell size.
 
     There is one row per ``cells_per_degree``, ``time``, ``lat`` and ``lon`` that shares area with a
     source that has any value. A variable is the mean of its values, weighted by shared area, and
     its ``_cover`` the fraction of the cell that those take up. Longitude doesn't wrap, and cells
-    end at the poles.
+    end at the poles. A large source should come ``in_tiles``.
     """
     if not cells_per_degree or min(cells_per_degree) < 1:
         raise ValueError("a target grid has at least one cell per degree")

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from sunloam.functions.climate import celsius
 from sunloam.functions.dates import month_start
 from sunloam.operators.harmonics import annual_waves
-from sunloam.operators.overlap import Squares, regrid_by_area
+from sunloam.operators.overlap import TILE, Squares, in_tiles, regrid_by_area
 from sunloam.operators.series import CELL, GRID_KEYS
 from sunloam.plans.climate import monthly_means
 from sunloam.plans.matrix import ALIGNED
 from sunloam.plans.solar import daily_light
+from sunloam.runtime import GROUPED_ROWS_PER_TASK, tasks_for
 from sunloam.sources.schemas import LAND_VARIABLES
 
 PIXEL_DEGREES, CELL_DEGREES = 0.05, 0.1
@@ -25,10 +26,13 @@ def on_common_grids(
     pixels: DataFrame, readings: DataFrame, cells_per_degree: Sequence[int] = COMMON_GRIDS
 ) -> DataFrame:
     """Monthly radiation and the five land means on each target grid, by shared area."""
-    months = pixels.groupBy(month_start(F.col("time")).alias("time"), *CELL)
+    light_tasks, land_tasks = (tasks_for(one, GROUPED_ROWS_PER_TASK) for one in (pixels, readings))
+    dated = pixels.withColumn("time", month_start(F.col("time")))
+    months = in_tiles(dated, light_tasks).groupBy(*GRID_KEYS, *TILE)
     light = Squares(months.agg(F.avg("par").alias("par")), PIXEL_DEGREES, ["par"])
     means = monthly_means(readings).withColumns(ALIGNED.climate_keys())
-    return regrid_by_area([light, Squares(means, CELL_DEGREES, LAND_VARIABLES)], cells_per_degree)
+    land = Squares(in_tiles(means, land_tasks), CELL_DEGREES, LAND_VARIABLES)
+    return regrid_by_area([light, land], cells_per_degree)
 
 
 def seasonal_waves(pixels: DataFrame, readings: DataFrame) -> DataFrame:

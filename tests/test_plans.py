@@ -1,11 +1,13 @@
 """Properties of the executed plans that the jobs' cost at scale depends on."""
 
+import math
+
 import pytest
 
 from sunloam.cli import named_queries
 from sunloam.functions.coordinates import HOME_BOX
 from sunloam.operators.lookup import look_up
-from sunloam.plans import climate, crops, history, matrix, solar
+from sunloam.plans import climate, crops, history, matrix, solar, surfaces
 from sunloam.sources.inputs import Inputs
 from tests.compare import assert_same, count, executed, settings_of, shuffled_rows, stated
 
@@ -109,3 +111,14 @@ def test_crowded_and_ordinary_cells_share_one_weather_history(
     monkeypatch.setattr(history, limit, most)
     found = QUERIES["trial_weather_history"](spark, small_tables)
     assert_same(found, stated("trial_weather_history", small_tables))
+
+
+def test_regridding_gives_each_task_a_bounded_share_of_tiles(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(surfaces, "GROUPED_ROWS_PER_TASK", 500)
+    inputs, found = Inputs(spark, small_tables), QUERIES["regrid_by_overlap"](spark, small_tables)
+    operators = executed(found)
+    for grid in (inputs.light(), inputs.land()):
+        tasks = math.ceil(grid.count() / 500)
+        assert count(operators, rf"Exchange hashpartitioning.*lon_tile\S+, {tasks}\)") == 1
+    assert_same(found, stated("regrid_by_overlap", small_tables))
