@@ -9,6 +9,7 @@ Each stored table notes which deliveries it includes, so a stopped refresh can b
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,9 @@ from sunloam.sources.versioned import VersionedTable
 MEANS = "current_means"
 INCLUDED_NOTE = "_sunloam_included.json"
 
+# Of a feed with more deliveries than this, every month is taken to hold revisions.
+MAX_COMPARED_DELIVERIES = 32
+
 _CELL_KEY = ("_lat_tenths", "_lon_tenths")
 
 
@@ -115,12 +119,12 @@ def refresh_matrix(spark: SparkSession, light: Feed, land: Feed, output: str) ->
 def refresh_means(spark: SparkSession, land: Feed, path: str) -> DataFrame:
     """The stored monthly means of the latest readings, after redoing the touched cell-months."""
 
-    def means_of(readings: DataFrame) -> DataFrame:
-        return climate.monthly_means(land_readings(updates.latest_readings(readings)))
+    def means_of(latest: DataFrame) -> DataFrame:
+        return climate.monthly_means(land_readings(latest))
 
     new, notes = land.since(_note_of(spark, path).get("land")), {"land": land.deliveries}
     if new is None:
-        return write_table(means_of(land.whole()), path, {INCLUDED_NOTE: notes})
+        return write_table(means_of(_latest_of(land)), path, {INCLUDED_NOTE: notes})
     key, stored = [updates.MONTH, "latitude", "longitude"], read_table(spark, path)
     touched = checkpoint(land.read(new).select(*key).distinct())
     counts = dict(touched.groupBy(updates.MONTH).count().collect())
@@ -130,7 +134,28 @@ def refresh_means(spark: SparkSession, land: Feed, path: str) -> DataFrame:
     again = land.whole().where(F.col(updates.MONTH).isin(*counts)).join(touched, key, "semi")
     stale = touched.toDF(*GRID_KEYS).withColumn("time", F.col("time").cast("timestamp_ntz"))
     kept = stored.join(stale, list(GRID_KEYS), "anti")
-    return write_table(kept.unionByName(means_of(again)), path, {INCLUDED_NOTE: notes})
+    fresh = means_of(updates.latest_readings(again))
+    return write_table(kept.unionByName(fresh), path, {INCLUDED_NOTE: notes})
+
+
+def _latest_of(land: Feed) -> DataFrame:
+    """The latest version of every reading of a feed.
+
+    A stored delivery has one version of each of its readings. So only the months that several
+    deliveries share need to be shuffled and settled.
+    """
+    whole = land.whole()
+    if len(land.deliveries) < 2:
+        return whole
+    if len(land.deliveries) > MAX_COMPARED_DELIVERIES:
+        return updates.latest_readings(whole)
+    month = F.col(updates.MONTH)
+    held = (land.read([delivery]).select(month).distinct() for delivery in land.deliveries)
+    counts = reduce(lambda left, right: left.union(right), held).groupBy(month).count()
+    shared = [row[0] for row in counts.where("count > 1").dropna().collect()]
+    revised = month.isNull() | month.isin(shared)
+    settled = updates.latest_readings(whole.where(revised))
+    return settled.union(whole.where(~revised).select(*settled.columns))
 
 
 def _matrix_rows(

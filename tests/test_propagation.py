@@ -81,6 +81,21 @@ def test_a_new_line_or_month_reaches_every_cell(grids):
     assert grids.refresh() == ([cells[5]], None)
 
 
+def test_only_months_that_deliveries_share_are_settled_again(grids, monkeypatch):
+    grids.revise(grids.land, "month(valid_time) = 7 AND hour(valid_time) < 12", t2m="t2m + 9")
+    latest = updates.read_land_readings(grids.land).toArrow()
+    settle, settled = updates.latest_readings, set()
+
+    def watched(readings):
+        settled.update(row[0] for row in readings.select(F.month("valid_time")).collect())
+        return settle(readings)
+
+    monkeypatch.setattr(updates, "latest_readings", watched)
+    means = propagation.refresh_means(grids.spark, Feed.of(grids.land), f"{grids.output}/means")
+    assert settled == {7}
+    assert_same(means, stated("land_monthly_means", land_grid=latest))
+
+
 def test_a_change_report_without_news_writes_nothing(spark, small_tables, tmp_path):
     first = deliveries.delivery_change_report(spark, small_tables, str(tmp_path))
     files = sorted(Path(tmp_path).rglob("*"))
