@@ -7,6 +7,7 @@ from sunloam.functions.climate import CLIMATE_THRESHOLDS, ClimateThresholds, cel
 from sunloam.functions.coordinates import tenths_half_even
 from sunloam.operators.regions import connected_regions
 from sunloam.operators.series import CELL, GRID_KEYS, resample_monthly, run_id
+from sunloam.runtime import GROUPED_ROWS_PER_TASK, tasks_for
 
 
 def daily_gdd(readings: DataFrame, thresholds: ClimateThresholds = CLIMATE_THRESHOLDS) -> DataFrame:
@@ -35,10 +36,15 @@ def stress_hours(
 
     An hour's temperature is the mean over its repeats and ensemble members. The month's is the
     mean of all readings, as everywhere else, so hours pass on their sums and counts.
+
+    Most hours have one reading, so grouping them where they are read would hold a whole file split
+    in memory. They are first dealt out by cell and month, which has 744 hours at most.
     """
     hours = (
         readings.where(F.isnotnull("t2m"))
-        .groupBy(*GRID_KEYS)
+        .withColumn("share", F.hash(F.last_day("time"), *CELL))
+        .repartition(tasks_for(readings, GROUPED_ROWS_PER_TASK), "share")
+        .groupBy(*GRID_KEYS, "share")
         .agg(F.sum("t2m").alias("total"), F.count("*").alias("readings"))
     )
     hourly, monthly = celsius(F.col("total") / F.col("readings")), F.col("Temp")

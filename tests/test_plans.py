@@ -7,7 +7,7 @@ import pytest
 from sunloam.cli import named_queries
 from sunloam.functions.coordinates import HOME_BOX
 from sunloam.operators.lookup import look_up
-from sunloam.plans import climate, crops, history, matrix, solar, surfaces
+from sunloam.plans import climate, crops, history, matrix, solar, stress, surfaces
 from sunloam.sources.inputs import Inputs
 from tests.compare import assert_same, count, executed, settings_of, shuffled_rows, stated
 
@@ -122,3 +122,13 @@ def test_regridding_gives_each_task_a_bounded_share_of_tiles(spark, small_tables
         tasks = math.ceil(grid.count() / 500)
         assert count(operators, rf"Exchange hashpartitioning.*lon_tile\S+, {tasks}\)") == 1
     assert_same(found, stated("regrid_by_overlap", small_tables))
+
+
+def test_hours_are_grouped_only_in_tasks_of_bounded_size(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(stress, "GROUPED_ROWS_PER_TASK", 500)
+    tasks = math.ceil(Inputs(spark, small_tables).land().count() / 500)
+    found = QUERIES["hidden_stress_hours"](spark, small_tables)
+    *_, first = (one for one in executed(found) if one.startswith(("Exchange", "HashAggregate")))
+    assert count([first], rf"Exchange hashpartitioning.*, {tasks}\)") == 1
+    assert_same(found, stated("hidden_stress_hours", small_tables))
