@@ -4,6 +4,7 @@ A table remembers the input files that it has taken in, so rows may arrive in an
 for combining rows is associative and commutative, so the order of deliveries doesn't matter either.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from sunloam.functions.columns import named
 from sunloam.functions.dates import moment
 from sunloam.operators.series import CELL, GRID_KEYS
+from sunloam.runtime import SORTED_ROWS_PER_TASK, cores
 from sunloam.sources.archive import Archive, file_table
 from sunloam.sources.inputs import LAND_AXES
 from sunloam.sources.schemas import LAND_VARIABLES
@@ -25,6 +27,8 @@ from sunloam.sources.versioned import Delivery, VersionedTable
 MONTH = "month"
 
 _READING_KEY = ("valid_time", "latitude", "longitude", "number")
+_READING_COLUMNS = (*_READING_KEY, *LAND_VARIABLES, "received_at")
+_READING_RANK = ("received_at", *LAND_VARIABLES)
 
 Merge = Callable[[VersionedTable, Delivery, DataFrame], None]
 
@@ -74,14 +78,25 @@ def highest_per_key(rows: DataFrame, key: Sequence[str], rank_by: Sequence[str])
 
 def latest_readings(readings: DataFrame) -> DataFrame:
     """The latest version of every reading. A reading without a member belongs to member 0."""
-    rows = readings.fillna(0, "number").select(*_READING_KEY, *LAND_VARIABLES, "received_at")
-    return highest_per_key(rows, _READING_KEY, ("received_at", *LAND_VARIABLES))
+    return highest_per_key(_versions(readings), _READING_KEY, _READING_RANK)
+
+
+def _versions(readings: DataFrame) -> DataFrame:
+    return readings.fillna(0, "number").select(*_READING_COLUMNS)
 
 
 def merge_land_readings(table: VersionedTable, delivery: Delivery, readings: DataFrame) -> None:
-    """Store new and revised readings. This writes no more than the delivery."""
-    dated = latest_readings(readings).withColumn(MONTH, F.last_day("valid_time"))
-    table.append(delivery, dated, [MONTH])
+    """Store new and revised readings. This writes no more than the delivery.
+
+    One shuffle and one sort serve both to pick the latest versions and to write them by month. A
+    large delivery's months are cut into shares by cell and member; a small one's get a file each.
+    """
+    shares = max(math.ceil(readings.count() / SORTED_ROWS_PER_TASK), 1)
+    time, *series = _READING_KEY
+    place = {MONTH: F.last_day(time), "share": F.pmod(F.xxhash64(*series), shares)}
+    dealt = _versions(readings).withColumns(place).repartition(max(shares, cores(readings)), *place)
+    latest = highest_per_key(dealt, [*place, *series, time], _READING_RANK)
+    table.append(delivery, latest.drop("share"), [MONTH], rebalance=False)
 
 
 def upsert_land_readings(table: VersionedTable, archive: Archive, before: datetime | None) -> None:

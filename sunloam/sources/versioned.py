@@ -62,13 +62,22 @@ class VersionedTable:
         reader = self.spark.read.schema(self._schema).option("basePath", data)
         return reader.parquet(*(f"{data}/{name}" for name in chosen)).select(*self._schema.names)
 
-    def append(self, delivery: Delivery, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add ``rows``, unless the delivery is known."""
+    def append(
+        self,
+        delivery: Delivery,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        rebalance: bool = True,
+    ) -> None:
+        """Add ``rows``, unless the delivery is known.
+
+        Rows that are already dealt to tasks by their partition need no ``rebalance``.
+        """
         if delivery.name in self.deliveries():
             return
         folder = f"delivery={len(self._deliveries) + 1}_{uuid.uuid4().hex}"
         # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        dealt = rows.hint("rebalance", *partition_by) if partition_by else rows
+        dealt = rows.hint("rebalance", *partition_by) if partition_by and rebalance else rows
         dealt.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
         note = vars(delivery) | {"folder": folder, "schema": rows.schema.jsonValue()}
         self._notes.write_json(self._next_note(), note)

@@ -17,7 +17,7 @@ from sunloam.sources.inputs import Inputs
 from sunloam.sources.schemas import LIGHT_GRID
 from sunloam.sources.tiles import rejected_tiles
 from sunloam.sources.versioned import Delivery, VersionedTable
-from tests.compare import assert_same, stated, stopped_at
+from tests.compare import assert_same, count, executed, stated, stopped_at
 from tests.samples import GrowingInputs
 
 
@@ -39,6 +39,23 @@ def test_land_readings_in_any_order(inputs, table):
     assert_same(updates.read_land_readings(table), stated("land_grid_upsert", inputs.folder))
 
 
+@pytest.mark.parametrize("rows_per_task", [1_000, 1_000_000])
+def test_readings_are_stored_after_one_shuffle_and_one_sort(
+    inputs, table, monkeypatch, rows_per_task
+):
+    readings, written = inputs.land_deliveries(), []
+    writer = type(readings).write.fget
+    watched = property(lambda rows: written.append(rows) or writer(rows))
+    monkeypatch.setattr(type(readings), "write", watched)
+    monkeypatch.setattr(updates, "SORTED_ROWS_PER_TASK", rows_per_task)
+    updates.merge_land_readings(table, Delivery("all"), readings)
+    operators = executed(*written)
+    assert (count(operators, "Exchange"), count(operators, "Sort ")) == (1, 1)
+    months = [file.parent for file in Path(table.path).rglob("*.parquet")]
+    assert (len(months) > len(set(months))) == (readings.count() > rows_per_task)
+    assert_same(updates.read_land_readings(table), stated("land_grid_upsert", inputs.folder))
+
+
 def test_light_tiles_in_any_order(inputs, table):
     tiles = inputs.light_tiles()
     updates.merge_light_grid(table, Archive(inputs, "light_grid", LIGHT_GRID))
