@@ -29,18 +29,27 @@ class Reliance(NamedTuple):
 
 
 def with_donors(
-    rows: DataFrame, key: Sequence[str], columns: Sequence[str], repeats: int, seed: int = 0
+    rows: DataFrame,
+    key: Sequence[str],
+    columns: Sequence[str],
+    repeats: int,
+    seed: int = 0,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Every row once per ``repeat``, with the ``columns`` of a random row as its ``donor``.
 
     Within a repeat, every row is a donor exactly once. Rows are numbered in two random orders and
     joined by number, so the permutation spans all partitions and no task sees more than a slice.
+    With ``tasks``, the join is shared among that many, and so is any costly work that follows it.
     """
     copies = rows.withColumn("repeat", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
     given = copies.select("repeat", *key, F.struct(*map(quoted, columns)).alias("donor"))
     takers = shuffled_places(copies, ["repeat"], key, 2 * seed, "_place")
     donors = shuffled_places(given, ["repeat"], key, 2 * seed + 1, "_place").drop(*key)
-    return takers.join(donors, ["repeat", "_place"]).drop("_place")
+    place = ["repeat", "_place"]
+    if tasks:
+        takers, donors = (side.repartition(tasks, *place) for side in (takers, donors))
+    return takers.join(donors, place).drop("_place")
 
 
 def permutation_reliance(
@@ -74,7 +83,7 @@ def permutation_reliance(
     increases = dict.fromkeys(groups, 0.0)
     if numbers:
         tasks = max(cores(scored), math.ceil(count * repeats / _ROWS_PER_TASK))
-        paired = with_donors(scored, key, list(numbers), repeats, seed).repartition(tasks, *key)
+        paired = with_donors(scored, key, list(numbers), repeats, seed, tasks)
         copies = _one_copy_per_group(paired, len(names), numbers)
         variants = with_error(copies).groupBy("_group", "repeat")
         for place, _, added in sorted(variants.agg(F.avg(squared - F.col("_base"))).collect()):

@@ -91,6 +91,23 @@ def test_a_group_without_columns_costs_no_prediction(spark):
     assert predicted == [20, 20] and found.increases["a"] > found.increases["none"] == 0
 
 
+def test_features_that_reach_no_split_are_not_shuffled(spark, monkeypatch):
+    carried = []
+
+    def watched(rows, *arguments):
+        carried.extend(rows.columns)
+        return permutation_reliance(rows, *arguments)
+
+    monkeypatch.setattr(crop_scores, "permutation_reliance", watched)
+    signal = F.expr("double(trial_id % 2)")
+    columns = dict.fromkeys(crop_scores.FEATURES, F.lit(1.0)) | {"rmin": signal, "score": signal}
+    trials = spark.range(200).toDF("trial_id").withColumns(columns)
+    first, *others = crop_scores.heldout_reliance(trials, 1, crop_scores.FEATURE_GROUPS).collect()
+    assert first.feature == "crop_rain" and first.rmse_increase > 0.5
+    assert {row.rmse_increase for row in others} == {0}
+    assert "rmin" in carried and len(carried) < 15
+
+
 def test_every_feature_has_one_subject_but_for_the_joint_flag(spark):
     grouped = Counter(name for group in crop_scores.FEATURE_GROUPS.values() for name in group)
     assert grouped == Counter([*crop_scores.FEATURES, "Joint_Suitability_Flag"])
