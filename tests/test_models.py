@@ -76,6 +76,20 @@ def test_the_model_carries_over_to_unseen_places(spark, tables, rated):
         assert error_ratio(rows) < 0.5
 
 
+def test_trials_are_joined_as_arrays_and_give_the_same_vectors(
+    spark, awkward_tables, odd_trials, monkeypatch
+):
+    monkeypatch.setattr(crop_scores, "spatial_validation", lambda trials: trials)
+    joined = learning.crop_model_spatial_validation(spark, awkward_tables)
+    assert len(joined.columns) < 20
+    kept = "trial_id", "score", "lat", "lon", "features"
+    found, expected = (
+        sorted(crop_scores.with_features(trials).select(*kept).collect())
+        for trials in (joined, odd_trials)
+    )
+    assert found == expected != []
+
+
 def test_temperature_and_its_limits_matter_most(spark, tables, rated, tmp_path):
     ranking = local(learning.feature_importance(spark, tables, str(tmp_path)))
     ranking = ranking.sort_values(["importance", "feature"], ascending=[False, True])
