land_grid_upsert: sort readings only in tasks of bounded size

Symptom: Storing a large delivery of readings spilled to disk, and reading the table back sorted every scanned file in memory.
Evidence: The shares of a month were hashed onto tasks, so some tasks got several. On 6.1 million readings the largest writing task held 151 MB, and the sort before the reading shuffle held 134 MB to drop 2,511 of 6,007,429 rows.
Fix: Shares go to the tasks in turn, so no task gets two of one month. Reading deals the rows out the same way and sorts them once, in a number of tasks that grows with the rows.
Effect: at 1 GB of input CPU 647 -> 550 s, shuffle 3.74 -> 3.50 GB, spill 0.62 -> 0.00 GB, read 1.50 -> 1.51 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 940 -> 302 MB; at 6 GB of input CPU 2953 -> 2679 s, shuffle 23.91 -> 22.31 GB, spill 4.22 -> 2.56 GB, read 9.25 -> 9.31 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 1074 -> 906 MB; with hot keys, at 1 GB of input CPU 601 -> 595 s, shuffle 3.74 -> 3.50 GB, spill 0.62 -> 0.00 GB, read 1.50 -> 1.51 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 940 -> 302 MB.

@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunloam.functions.columns import named
-from sunloam.functions.dates import moment
+from sunloam.functions.dates import moment, month_number
 from sunloam.operators.series import CELL, GRID_KEYS
-from sunloam.runtime import SORTED_ROWS_PER_TASK, cores
+from sunloam.runtime import GROUPED_ROWS_PER_TASK, SORTED_ROWS_PER_TASK, cores
 from sunloam.sources.archive import Archive, file_table
 from sunloam.sources.inputs import LAND_AXES
 from sunloam.sources.schemas import LAND_VARIABLES
@@ -76,8 +76,13 @@ def highest_per_key(rows: DataFrame, key: Sequence[str], rank_by: Sequence[str])
     return rows.withColumn("place", F.row_number().over(ranking)).where("place = 1").drop("place")
 
 
-def latest_readings(readings: DataFrame) -> DataFrame:
-    """The latest version of every reading. A reading without a member belongs to member 0."""
+def latest_readings(readings: DataFrame, rows_per_task: int | None = None) -> DataFrame:
+    """The latest version of every reading. A reading without a member belongs to member 0.
+
+    With ``rows_per_task``, the rows are counted at once, and sorted only after they are dealt out.
+    """
+    if rows_per_task:
+        return _latest_by_month(readings, rows_per_task).drop(MONTH)
     return highest_per_key(_versions(readings), _READING_KEY, _READING_RANK)
 
 
@@ -85,18 +90,30 @@ def _versions(readings: DataFrame) -> DataFrame:
     return readings.fillna(0, "number").select(*_READING_COLUMNS)
 
 
+def _latest_by_month(readings: DataFrame, rows_per_task: int) -> DataFrame:
+    """The latest versions, sorted by their ``MONTH`` in tasks of about ``rows_per_task`` at most.
+
+    Every month is cut into equal shares by cell and member, which go to the tasks in turn. Dealt by
+    hash, several shares of a large month would meet in one task while others stayed empty.
+    """
+    shares = max(math.ceil(readings.count() / rows_per_task), 1)
+    tasks = max(shares, cores(readings))
+    time, *series = _READING_KEY
+    month = F.zeroifnull(month_number(F.col(time))).cast("long")
+    turn = month * shares + F.pmod(F.xxhash64(*series), shares)
+    place = {MONTH: F.last_day(time), "task": F.pmod(turn, tasks).cast("int")}
+    dealt = _versions(readings).withColumns(place).repartitionById(tasks, "task")
+    return highest_per_key(dealt, [*place, *series, time], _READING_RANK).drop("task")
+
+
 def merge_land_readings(table: VersionedTable, delivery: Delivery, readings: DataFrame) -> None:
     """Store new and revised readings. This writes no more than the delivery.
 
     One shuffle and one sort serve both to pick the latest versions and to write them by month. A
     large delivery's months are cut into shares by cell and member; a small one's get a file each.
     """
-    shares = max(math.ceil(readings.count() / SORTED_ROWS_PER_TASK), 1)
-    time, *series = _READING_KEY
-    place = {MONTH: F.last_day(time), "share": F.pmod(F.xxhash64(*series), shares)}
-    dealt = _versions(readings).withColumns(place).repartition(max(shares, cores(readings)), *place)
-    latest = highest_per_key(dealt, [*place, *series, time], _READING_RANK)
-    table.append(delivery, latest.drop("share"), [MONTH], rebalance=False)
+    latest = _latest_by_month(readings, SORTED_ROWS_PER_TASK)
+    table.append(delivery, latest, [MONTH], rebalance=False)
 
 
 def upsert_land_readings(table: VersionedTable, archive: Archive, before: datetime | None) -> None:
@@ -110,8 +127,12 @@ def upsert_land_readings(table: VersionedTable, archive: Archive, before: dateti
 
 
 def read_land_readings(table: VersionedTable) -> DataFrame:
-    """The latest stored version of every reading."""
-    return latest_readings(table.read())
+    """The latest stored version of every reading.
+
+    A delivery holds each reading once, so ranking the rows as they are scanned would sort whole
+    files to drop almost nothing.
+    """
+    return latest_readings(table.read(), GROUPED_ROWS_PER_TASK)
 
 
 def averaged_light(pixels: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Neither the cut between deliveries, nor their order, nor repeating one changes a table."""
 
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -14,7 +14,7 @@ from sunloam.queries import deliveries
 from sunloam.sources.archive import Archive
 from sunloam.sources.folder import Folder
 from sunloam.sources.inputs import Inputs
-from sunloam.sources.schemas import LIGHT_GRID
+from sunloam.sources.schemas import LAND_VARIABLES, LIGHT_GRID
 from sunloam.sources.tiles import rejected_tiles
 from sunloam.sources.versioned import Delivery, VersionedTable
 from tests.compare import assert_same, count, executed, stated, stopped_at
@@ -56,6 +56,57 @@ def test_readings_are_stored_after_one_shuffle_and_one_sort(
     assert_same(updates.read_land_readings(table), stated("land_grid_upsert", inputs.folder))
 
 
+def one_month_of_readings(spark, rows):
+    """Made-up readings: one hour of so many cells."""
+    return spark.range(rows).selectExpr(
+        "TIMESTAMP_NTZ '2025-03-01' AS valid_time",
+        "(id div 100) / 10 AS latitude",
+        "(id % 100) / 10 AS longitude",
+        "0L AS number",
+        *(f"1D AS {name}" for name in LAND_VARIABLES),
+        "TIMESTAMP_NTZ '2025-03-06' AS received_at",
+    )
+
+
+def test_a_large_month_is_shared_evenly_among_the_writing_tasks(spark, table, monkeypatch):
+    monkeypatch.setattr(updates, "SORTED_ROWS_PER_TASK", 1_000)
+    updates.merge_land_readings(table, Delivery("march"), one_month_of_readings(spark, 20_000))
+    sizes = [pq.read_metadata(file).num_rows for file in Path(table.path).rglob("*.parquet")]
+    assert sum(sizes) == 20_000
+    assert max(sizes) < 1_200
+
+
+def test_stored_readings_are_sorted_once_in_tasks_of_bounded_size(spark, table, monkeypatch):
+    monkeypatch.setattr(updates, "GROUPED_ROWS_PER_TASK", 1_000)
+    for delivery in ("march", "march again"):
+        updates.merge_land_readings(table, Delivery(delivery), one_month_of_readings(spark, 10_000))
+    latest = updates.read_land_readings(table)
+    operators = executed(latest)
+    assert (count(operators, "Exchange"), count(operators, "Sort ")) == (1, 1)
+    sizes = [row["count"] for row in latest.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 10_000
+    assert max(sizes) < 600
+
+
+@pytest.mark.parametrize("rows_per_task", [1, 1_000])
+def test_readings_with_odd_keys_are_settled_like_any_others(
+    frame, table, monkeypatch, rows_per_task
+):
+    monkeypatch.setattr(updates, "SORTED_ROWS_PER_TASK", rows_per_task)
+    monkeypatch.setattr(updates, "GROUPED_ROWS_PER_TASK", rows_per_task)
+    hour, later = datetime(2025, 3, 1), datetime(2025, 3, 6)
+    schema = "valid_time timestamp_ntz, latitude double, number long, received_at timestamp_ntz"
+    first = [(None, 1.0, 0), (hour, None, 0), (hour, 0.0, None), (hour, float("nan"), 1)]
+    revised = [(None, 1.0, None), (hour, None, 0), (hour, -0.0, 0), (hour, float("nan"), 1)]
+    arrivals = [([], hour), (2 * revised, later), (first, hour), (first, None)]
+    others = dict.fromkeys(("longitude", *LAND_VARIABLES), F.lit(5.0))
+    for delivery, (keys, received) in enumerate(arrivals):
+        rows = frame(schema, [(*key, received) for key in keys]).withColumns(others)
+        updates.merge_land_readings(table, Delivery(str(delivery)), rows)
+    latest = updates.read_land_readings(table).select("number", "received_at").collect()
+    assert sorted(latest) == [(0, later), (0, later), (0, later), (1, later)]
+
+
 def test_light_tiles_in_any_order(inputs, table):
     tiles = inputs.light_tiles()
     updates.merge_light_grid(table, Archive(inputs, "light_grid", LIGHT_GRID))
