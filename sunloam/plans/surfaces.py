seasonal_harmonics: bring a cell's points together before fitting

Symptom: The query shuffled several times as many bytes as it read.
Evidence: After the daily means, a cell's points lay scattered over all tasks, so each task sent a wide partial fit for only a few points. On 6.1 million readings and 1.7 million pixels, these fits were 125 of the 198 MB shuffled.
Fix: The narrow daily and monthly points are shuffled by cell, and each wave is fitted where its points land. Readings are still reduced to days before any shuffle, so a crowded cell sends one row a day to its task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 268 -> 303 s, shuffle 2.08 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 503 -> 302 MB; at 6 GB of input CPU 1116 -> 847 s, shuffle 21.15 -> 7.29 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 1.73 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 940 -> 302 MB; with hot keys, at 1 GB of input CPU 280 -> 237 s, shuffle 2.08 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 302 MB.

@@ -41,9 +41,19 @@ def seasonal_waves(pixels: DataFrame, readings: DataFrame) -> DataFrame:
         celsius(_steady_mean("t2m")).alias("Temp"), _steady_mean("swvl2").alias("SWVL2")
     )
     light = daily_light(pixels).withColumn("time", F.col("time").cast("date"))
-    land_points = days.unpivot(list(GRID_KEYS), ["Temp", "SWVL2"], "variable", "value")
-    points = land_points.union(light.select(*GRID_KEYS, F.lit("DLI"), "DLI"))
-    return annual_waves(points, ["variable", *CELL], "value")
+    return _cell_waves(days, ["Temp", "SWVL2"]).union(_cell_waves(light, ["DLI"]))
+
+
+def _cell_waves(points: DataFrame, variables: Sequence[str]) -> DataFrame:
+    """The waves of some columns of a table that has one row per cell and day or month.
+
+    A cell's rows lie scattered over the tasks, and a partial fit is many times as wide as a row,
+    so the rows are brought together first. ``unpivot`` would make Spark shuffle them once more.
+    """
+    by_cell = points.select(*GRID_KEYS, *variables).repartition(*CELL)
+    values = (part for name in variables for part in (F.lit(name), name))
+    stacked = F.stack(F.lit(len(variables)), *values).alias("variable", "value")
+    return annual_waves(by_cell.select(*GRID_KEYS, stacked), ["variable", *CELL], "value")
 
 
 def _steady_mean(name: str) -> Column:

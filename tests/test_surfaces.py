@@ -16,6 +16,7 @@ from sunloam.operators.harmonics import annual_waves
 from sunloam.operators.intervals import totals_at
 from sunloam.operators.overlap import Squares, regrid_by_area
 from sunloam.plans.history import weather_history
+from sunloam.plans.surfaces import seasonal_waves
 from sunloam.queries import combined
 from sunloam.sources.schemas import CROP_TRIALS, LAND_DELIVERIES, ddl
 from tests.compare import count, executed, stated
@@ -103,6 +104,26 @@ def test_seasonal_harmonics_equal_a_fit_of_each_series(spark, request, inputs):
     assert not found
 
 
+def test_seasonal_harmonics_shuffle_points_instead_of_partial_fits(spark, small_tables):
+    operators = executed(combined.seasonal_harmonics(spark, small_tables))
+    assert count(operators, "Exchange.*variable") == 0
+    assert count(operators, r"Exchange hashpartitioning\(lat#\d+, lon#\d+, \d+\)") == 2
+
+
+def test_cells_with_odd_keys_get_one_wave_each(frame):
+    # Made-up readings: every cell comes twice, and two of them under different spellings.
+    lats = (None, None, 0.0, -0.0, math.nan, -math.nan)
+    times = [None, *(datetime(2025, month, 1) for month in range(1, 13))]
+    rows = [(time, lat, 5.0, None, 0.25) for time, lat in product(times, lats)]
+    grid = "time timestamp_ntz, lat double, lon double"
+    pixels = frame(f"{grid}, par double", [])
+    readings = frame(f"{grid}, t2m double, swvl2 double", rows).repartition(3)
+    found = seasonal_waves(pixels, readings).collect()
+    assert sorted(str(row.lat) for row in found) == ["0.0", "None", "nan"]
+    assert {(row.variable, *row[3:]) for row in found} == {("SWVL2", 13, 12, 0.25, 0, None, 0)}
+    assert not seasonal_waves(pixels, readings.limit(0)).collect()
+
+
 def test_totals_equal_those_of_the_intervals_that_hold_each_point(frame):
     chance = random.Random(5)
     moments = [*range(40), *(chance.randrange(2**bits) for bits in range(6, 62) for _ in range(3))]
