null_audit: pair the tables and fill gradients with one shuffle

Symptom: The audit shuffled several times as many bytes as it read.
Evidence: The solar and climate tables were shuffled by month and cell for their join, and all 46 columns were then shuffled again by cell to fill three gradients. On 6.1 million readings and 1.7 million pixels, the join took 78 and the filling 87 of the 238 MB written.
Fix: Both tables are dealt out by cell and joined latest month first, so the filling reuses the join's partitions and order. A cell's repeated annual figures now lie together and compress better. The whole matrix is still computed; other queries keep their plans unless they ask aligned_matrix for by_cell.
Effect: at 1 GB of input CPU 374 -> 348 s, shuffle 2.57 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1205 -> 964 s, shuffle 15.77 -> 8.13 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.40 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 353 -> 344 s, shuffle 2.57 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -68,13 +68,14 @@ def rolling_sum(value: Column, length: int) -> Column:
     return F.when(F.count(value).over(recent) == length, F.sum(value).over(recent))
 
 
-def backfill(value: Column, cell: Sequence[str] = CELL) -> Column:
+def backfill(value: Column, cell: Sequence[str] = CELL, age: str | None = None) -> Column:
     """The value or, in place of a null, the cell's earliest later one.
 
     Walking backward lets Spark carry one value along; a frame that reaches forward would be
-    scanned anew for every row.
+    scanned anew for every row. Rows that are already sorted by a column which falls as time goes
+    on need no further sort if it is named as their ``age``.
     """
-    backward = Window.partitionBy(*cell).orderBy(F.desc("time"))
+    backward = Window.partitionBy(*cell).orderBy(age or F.desc("time"))
     so_far = backward.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return F.last(value, ignorenulls=True).over(so_far)
 

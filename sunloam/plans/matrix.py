@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sunloam.functions.coordinates import tenths_half_even, tenths_half_up
-from sunloam.functions.dates import moment, month_start, shift_days
+from sunloam.functions.dates import moment, month_number, month_start, shift_days
 from sunloam.operators.series import CELL, GRID_KEYS, backfill, run_id
 from sunloam.plans.climate import GRADIENTS, climate_table, monthly_features, monthly_means
 from sunloam.plans.solar import daily_light, solar_table
@@ -19,6 +19,7 @@ from sunloam.sources.schemas import CLIMATE_FEATURES, MATRIX
 
 _TENTHS = {"half_even": tenths_half_even, "half_up": tenths_half_up}
 _CELL_TENTHS = ("lat_tenths", "lon_tenths")
+_HASHED_CELL = ("cell_hash", *CELL)
 
 
 @dataclass(frozen=True)
@@ -76,19 +77,39 @@ def shifted_in(year: int | None) -> Pairing:
     return replace(SHIFTED, start=SHIFTED.start.replace(year=year or SHIFTED.start.year))
 
 
-def pair_rows(solar: DataFrame, climate: DataFrame, pairing: Pairing) -> DataFrame:
-    """Every pair of a solar and a climate row with equal keys. Unmatched rows vanish."""
+def pair_rows(
+    solar: DataFrame, climate: DataFrame, pairing: Pairing, by_cell: bool = False
+) -> DataFrame:
+    """Every pair of a solar and a climate row with equal keys. Unmatched rows vanish.
+
+    With ``by_cell``, all the pairs of a cell are made in one task, latest month first. They then
+    also have the ``cell_hash`` that chose the task and the ``age`` that they are sorted by.
+    """
     light = solar.withColumns(pairing.solar_keys()).where(pairing.in_period())
     # For a nullable join key Spark pushes a not-null filter down to the land scan. That scan would
     # then no longer be shared with the count of months that finds the complete cells.
     never_null = {axis: F.coalesce(axis, F.lit(math.inf)) for axis in CELL}
     land = climate.withColumns(pairing.climate_keys()).withColumns(never_null)
+    if by_cell:
+        return _by_cell(light).join(_by_cell(land), [*_HASHED_CELL, "age", "time"])
     return light.join(land, list(GRID_KEYS))
 
 
-def fill_gradients(pairs: DataFrame, cell: Sequence[str] = CELL) -> DataFrame:
+def _by_cell(rows: DataFrame) -> DataFrame:
+    """Deal whole cells to as many tasks as a join would start with.
+
+    A join keeps partitions that were chosen by id. Hashed ones it would redo on all its keys.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    place = {"cell_hash": F.hash(*CELL), "age": -month_number(F.col("time"))}
+    return rows.withColumns(place).repartitionById(tasks, "cell_hash")
+
+
+def fill_gradients(
+    pairs: DataFrame, cell: Sequence[str] = CELL, age: str | None = None
+) -> DataFrame:
     """Give a month without climate gradients, such as a cell's first, those of its next month."""
-    filled = {name: backfill(F.col(name), cell) for name in GRADIENTS}
+    filled = {name: backfill(F.col(name), cell, age) for name in GRADIENTS}
     return pairs.withColumns(filled).select(*MATRIX)
 
 
@@ -140,9 +161,14 @@ def full_extent_tables(pixels: DataFrame, readings: DataFrame) -> list[DataFrame
     )
 
 
-def aligned_matrix(pixels: DataFrame, readings: DataFrame) -> DataFrame:
-    """The aligned matrix of two grids as a plan, so a query computes only the columns it needs."""
-    return fill_gradients(pair_rows(*full_extent_tables(pixels, readings), ALIGNED))
+def aligned_matrix(pixels: DataFrame, readings: DataFrame, by_cell: bool = False) -> DataFrame:
+    """The aligned matrix of two grids as a plan, so a query computes only the columns it needs.
+
+    ``by_cell`` gives the same rows, but pairs them and fills their gradients with one shuffle and
+    one sort. That only pays if the gradients are read, since otherwise they are not filled at all.
+    """
+    pairs = pair_rows(*full_extent_tables(pixels, readings), ALIGNED, by_cell)
+    return fill_gradients(pairs, _HASHED_CELL, "age") if by_cell else fill_gradients(pairs)
 
 
 def changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -19,8 +19,8 @@ def _grids(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
     return inputs.light(), inputs.land()
 
 
-def _aligned(spark: SparkSession, source: Source) -> DataFrame:
-    return matrix.aligned_matrix(*_grids(spark, source))
+def _aligned(spark: SparkSession, source: Source, by_cell: bool = False) -> DataFrame:
+    return matrix.aligned_matrix(*_grids(spark, source), by_cell)
 
 
 def _field_results(spark: SparkSession, source: Source) -> dict[str, dict[str, DataFrame]]:
@@ -118,7 +118,7 @@ def merge_key_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def null_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The values still missing in the aligned matrix, per column and in total."""
-    columns = profile.column_profile(_aligned(spark, source))
+    columns = profile.column_profile(_aligned(spark, source, by_cell=True))
     return columns.select("column_name", "null_count", "total_null_count", "row_count")
 
 

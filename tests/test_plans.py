@@ -1,8 +1,10 @@
 """Properties of the executed plans that the jobs' cost at scale depends on."""
 
 import math
+from itertools import takewhile
 
 import pytest
+from pyspark.sql import functions as F
 
 from sunloam.cli import named_queries
 from sunloam.functions.coordinates import HOME_BOX
@@ -79,6 +81,27 @@ def test_the_stored_aligned_matrix_takes_five_shuffles_and_no_join(spark, small_
     assert count(operators, r"\w*Join") == 0
 
 
+def test_the_null_audit_neither_shuffles_nor_sorts_the_paired_rows(spark, small_tables):
+    found = QUERIES["null_audit"](spark, small_tables)
+    after_join = list(takewhile(lambda one: not one.startswith("SortMergeJoin"), executed(found)))
+    assert count(after_join, "Window") == 1
+    assert count(after_join, "Sort |Exchange (?!SinglePartition)") == 0
+    assert_same(found, stated("null_audit", small_tables))
+
+
+@pytest.mark.parametrize("folder", ["awkward_tables", "empty_tables"])
+def test_pairing_by_cell_gives_the_same_matrix(spark, request, folder):
+    inputs = Inputs(spark, request.getfixturevalue(folder))
+    pixels, readings = inputs.light(), inputs.land()
+    # Made-up cells: one more within each tenth of a degree, and some without a longitude.
+    repeated = readings.withColumn("lat", F.col("lat") + 0.01)
+    unplaced = readings.withColumn("lon", F.lit(None).cast("double"))
+    grids = pixels.where(F.month("time") != 2), readings.union(repeated).union(unplaced)
+    expected = matrix.aligned_matrix(*grids).toArrow()
+    assert bool(len(expected)) == (folder == "awkward_tables")
+    assert_same(matrix.aligned_matrix(*grids, by_cell=True), expected)
+
+
 @pytest.mark.parametrize(("limit", "shuffled"), [(3, False), (2, True)])
 def test_a_small_batch_does_not_shuffle_its_lookup(spark, frame, limit, shuffled):
     lookup = spark.range(1000).selectExpr("id AS key", "-id AS value")
